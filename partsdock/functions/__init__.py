@@ -1,0 +1,5 @@
+"""Scalar building blocks. Each takes and returns Spark SQL expression text, for `selectExpr`, `where` or `expr`.
+
+A form has 91 fields. As text, an expression over all of them reaches the JVM in one call; built from `Column`
+objects it would take thousands. Everything here uses built-in functions only and ignores the session's time zone.
+"""

@@ -1,0 +1,48 @@
+"""Dates typed as text, and the UTC spellings of a timestamp that names and reports use."""
+
+from partsdock.functions.text import matches
+
+_DAY_SHAPE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+PATH_TIME_SHAPE = f"{_DAY_SHAPE}_[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}"
+
+
+def proper_date(text: str) -> str:
+    """The date if `text` is exactly `yyyy-MM-dd` and a real day, else null."""
+    return f"CASE WHEN {matches(text, f'(?!0000){_DAY_SHAPE}')} THEN try_cast({text} AS date) END"
+
+
+def _utc_clock(timestamp: str) -> str:
+    return f"timestampadd(SECOND, unix_seconds({timestamp}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+
+
+def utc_day(timestamp: str) -> str:
+    return f"date({_utc_clock(timestamp)})"
+
+
+def utc_month(timestamp: str) -> str:
+    """Like 2025-03."""
+    return f"left(string({utc_day(timestamp)}), 7)"
+
+
+def path_time(timestamp: str) -> str:
+    """Like 2025-03-04_05-06-07."""
+    return f"translate(string({_utc_clock(timestamp)}), ' :', '_-')"
+
+
+def compact_time(timestamp: str) -> str:
+    """Like 20250304_050607."""
+    return f"replace({path_time(timestamp)}, '-')"
+
+
+def iso_time(timestamp: str) -> str:
+    """Like 2025-03-04T05:06:07.000000Z."""
+    micros = f"lpad(string(pmod(unix_micros({timestamp}), 1000000)), 6, '0')"
+    return f"concat(replace(string({_utc_clock(timestamp)}), ' ', 'T'), '.', {micros}, 'Z')"
+
+
+def path_time_seconds(text: str) -> str:
+    """Seconds since 1970 of a real time spelled as `path_time` does, else null."""
+    real_clock = matches(text, f"{_DAY_SHAPE}_(?:[01][0-9]|2[0-3])-[0-5][0-9]-[0-5][0-9]")
+    hours, minutes, seconds = (f"try_cast(substr({text}, {at}, 2) AS int)" for at in (12, 15, 18))
+    day = f"unix_date({proper_date(f'left({text}, 10)')})"
+    return f"CASE WHEN {real_clock} THEN {day} * 86400L + {hours} * 3600 + {minutes} * 60 + {seconds} END"

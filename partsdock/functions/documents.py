@@ -1,0 +1,39 @@
+"""Strict reading of the small JSON documents that lie in the lake."""
+
+from collections.abc import Iterable
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
+
+
+def parse_object(content: str, members: Iterable[str]) -> str:
+    """The named members of a JSON object as a struct of variants; null unless the bytes are one whole object in UTF-8.
+
+    Spark's parser stops after the first value and would overlook anything behind it. So the text is parsed as the
+    first item of a list whose second item is the text's own digest, which the text can't have supplied itself.
+    """
+    text = f"try_validate_utf8(string({content}))"
+    seal = f"md5({content})"
+    fields = ", ".join(f"`{member}` variant" for member in (*members, "end of text"))
+    parsed = f"""from_json(
+        concat('{{"items": [', {text}, ', {{"end of text": "', {seal}, '"}}]}}'),
+        'items array<struct<{fields}>>, damage string',
+        {_STRICT})"""
+    return f"""transform(array({parsed}), parsed -> CASE
+        WHEN parsed.damage IS NULL AND {text_member("get(parsed.items, 1)", "end of text")} = {seal}
+        THEN get(parsed.items, 0) END)[0]"""
+
+
+def text_member(document: str, member: str) -> str:
+    """The member if it is a JSON string, else null."""
+    value = f"{document}.`{member}`"
+    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN try_cast({value} AS string) END"
+
+
+def list_member(document: str, member: str) -> str:
+    """The member's entries as text if it is a JSON list, else null."""
+    return f"try_cast({document}.`{member}` AS array<string>)"
+
+
+def any_member(document: str, member: str) -> str:
+    """The member as text whatever its type; null if it is absent or JSON null."""
+    return f"try_cast({document}.`{member}` AS string)"

@@ -1,0 +1,23 @@
+"""Parallel lists. A null list is an empty one."""
+
+from collections.abc import Iterable, Sequence
+
+
+def length_of(values: str) -> str:
+    return f"coalesce(array_size({values}), 0)"
+
+
+def shortest(lists: Sequence[str]) -> str:
+    return f"least({', '.join(map(length_of, lists))})"
+
+
+def longest(lists: Sequence[str]) -> str:
+    return f"greatest({', '.join(map(length_of, lists))})"
+
+
+def array_of(values: Iterable[str]) -> str:
+    return f"array({', '.join(values)})"
+
+
+def struct_of(values: Iterable[str]) -> str:
+    return f"struct({', '.join(values)})"

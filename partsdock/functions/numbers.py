@@ -1,0 +1,84 @@
+"""Numbers that arrive, and mostly stay, as text."""
+
+from partsdock.functions.text import matches
+
+MONEY = "decimal(18,4)"
+
+# Possessive quantifiers keep very long digit strings from exhausting the regex engine's stack.
+_DIGITS = "[0-9]++(?:_[0-9]++)*+"
+_FINITE = f"[+-]?(?:{_DIGITS}(?:[.](?:{_DIGITS})?)?|[.]{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
+_INFINITE = "[+-]?(?i:inf|infinity)"
+_NAN = "[+-]?(?i:nan)"
+
+_LIMB_DIGITS = 18
+_LIMBS = 18
+
+
+def is_numeric(text: str) -> str:
+    """Whether trimmed `text` is a floating-point literal: `.5`, `5.`, `1e3`, `1_000`, `-inf` and `nan` are."""
+    return matches(text, f"{_FINITE}|{_INFINITE}|{_NAN}")
+
+
+def to_double(text: str) -> str:
+    """The value of numeric text, else null. A bare cast would take `1d` and `0x1p3` and refuse `1_000`."""
+    return f"""CASE WHEN {matches(text, f"{_FINITE}|{_INFINITE}")} THEN try_cast(replace({text}, '_') AS double)
+                    WHEN {matches(text, _NAN)} THEN double('NaN') END"""
+
+
+def to_money(text: str) -> str:
+    """Finite numeric text rounded to four places, halves away from zero; null if it is anything else or too big.
+
+    The size is judged on a double first, because the decimal cast can't cope with extreme exponents.
+    """
+    digits = f"replace({text}, '_')"
+    size = f"abs(try_cast({digits} AS double))"
+    return f"""CASE WHEN NOT {matches(text, _FINITE)} THEN NULL
+                    WHEN {size} < 1e-6 THEN CAST(0 AS {MONEY})
+                    WHEN {size} < 1e15 THEN try_cast({digits} AS {MONEY}) END"""
+
+
+def is_plain(text: str) -> str:
+    """Whether `text` is an unsigned number of at most 12 digits and 4 decimals, with nothing around it."""
+    return matches(text, "[0-9]{1,12}(?:[.][0-9]{1,4})?")
+
+
+def plain_amount(text: str) -> str:
+    return f"CASE WHEN {is_plain(text)} THEN try_cast({text} AS {MONEY}) END"
+
+
+def _ten_thousandths(fraction: str) -> str:
+    """`fraction` times 10,000, rounded as if the product were exact.
+
+    The floating-point product misleads only when it lands on a half. Multiplying the high and low bits
+    apart loses nothing and tells on which side of that half the true product lies.
+    """
+    product = f"({fraction} * 10000)"
+    low = f"({fraction} % pow(2, -30))"
+    error = f"(({fraction} - {low}) * 10000 - {product} + {low} * 10000)"
+    return f"int(rint({product} + if({product} % 1 = 0.5, sign({error}) / 4, 0)))"
+
+
+def _huge_digits(size: str) -> str:
+    """All digits of a double beyond bigint: its top 60 bits, doubled in decimal limbs once per remaining bit."""
+    base = f"{10**_LIMB_DIGITS}L"
+    shift = f"(int(log2({size})) - 60)"
+    top = f"bigint({size} / pow(2, {shift}))"
+    limbs = f"""aggregate(
+        sequence(1, {shift}),
+        concat(array_repeat(0L, {_LIMBS - 2}), array({top} DIV {base}, {top} % {base})),
+        (limbs, bit) -> transform(limbs, (limb, i) -> limb * 2 % {base} + coalesce(get(limbs, i + 1) * 2 DIV {base}, 0))
+    )"""
+    return f"trim(LEADING '0' FROM array_join(transform({limbs}, limb -> lpad(string(limb), {_LIMB_DIGITS}, '0')), ''))"
+
+
+def four_places(number: str) -> str:
+    """The exact binary value of a double column as text with four decimals, ties to even, as C's `%.4f` prints it.
+
+    Spark's formatters start from the shortest decimal form of a double and so move some prices by 0.0001.
+    """
+    size = f"abs({number})"
+    return f"""CASE WHEN isnan({number}) THEN 'nan' WHEN {number} IS NOT NULL THEN concat(
+        if({number} < 0 OR ({number} = 0 AND startswith(string({number}), '-')), '-', ''),
+        CASE WHEN {size} < 9e18 THEN string(bigint({size}) + {_ten_thousandths(f"({size} % 1)")} * 0.0001)
+             WHEN {size} = double('inf') THEN 'inf'
+             ELSE concat({_huge_digits(size)}, '.0000') END) END"""

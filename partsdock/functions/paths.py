@@ -1,0 +1,90 @@
+"""The layout of the file lake. An object path is `container/key`; a blob path is a key in the bronze container."""
+
+from partsdock.functions.dates import compact_time, path_time
+from partsdock.functions.text import ascii_lower, or_empty, trimmed
+
+BRONZE = "bronze/"
+RAW_KEYS = "raw/vendor="
+RAW = BRONZE + RAW_KEYS
+APPROVED = "silver/approved/vendor="
+MARKERS = BRONZE + "raw/notifymarker/"
+
+# The extension under which each kind of feed is stored, whatever the uploaded file was called.
+FEED_EXTENSIONS = {"product": "xml", "pricing": "xlsx", "unified": "xlsx"}
+
+
+def _has_separator(name: str) -> str:
+    return rf"({name} RLIKE r'[/\\]')"
+
+
+def vendor_problem(vendor: str) -> str:
+    """Why `vendor` can't name a lake folder; null if it can."""
+    return f"""CASE WHEN {or_empty(vendor)} = '' THEN 'no_vendor'
+                    WHEN {vendor} = '..' OR {_has_separator(vendor)} THEN 'unsafe_vendor' END"""
+
+
+def feed_path(layer: str, kind: str, vendor: str, timestamp: str) -> str:
+    return f"concat('{layer}', {vendor}, '/{kind}/', {path_time(timestamp)}, '_{kind}.{FEED_EXTENSIONS[kind]}')"
+
+
+def manifest_path(vendor: str, timestamp: str) -> str:
+    spelled = f"replace({trimmed(vendor)}, ' ', '_')"
+    return f"concat('{RAW}', {vendor}, '/logs/manifest-', {spelled}, '-', {path_time(timestamp)}, '.json')"
+
+
+def marker_path(vendor: str, time_text: str) -> str:
+    return f"concat('{MARKERS}', {vendor}, '_', {time_text}, '.json')"
+
+
+def archive_blob_path(vendor: str, timestamp: str, filename: str) -> str:
+    """Where a newly chosen archive goes; null if the vendor or the name would lead outside the vendor's folder."""
+    return f"""CASE WHEN {vendor_problem(vendor)} IS NULL AND {filename} <> '' AND NOT {_has_separator(filename)}
+                    THEN concat('{RAW_KEYS}', {vendor}, '/assets/', {compact_time(timestamp)}, '_', {filename}) END"""
+
+
+def pushed_archive_path(vendor: str) -> str:
+    return f"concat('{RAW}', {vendor}, '/assets/assets.zip')"
+
+
+def to_blob_path(object_path: str) -> str:
+    return f"substr({object_path}, {len(BRONZE) + 1})"
+
+
+def to_object_path(blob_path: str) -> str:
+    return f"concat('{BRONZE}', {blob_path})"
+
+
+def in_raw_folder(object_path: str, kind: str) -> str:
+    """Whether the object lies under some vendor's raw `kind` folder. The prefix test reaches the scan."""
+    return f"(startswith({object_path}, '{RAW}') AND {object_path} RLIKE '^{RAW}[^/]*/{kind}/')"
+
+
+def container_of(object_path: str) -> str:
+    return f"substring_index({object_path}, '/', 1)"
+
+
+def file_name_of(object_path: str) -> str:
+    return f"substring_index({object_path}, '/', -1)"
+
+
+_VENDOR_FOLDER = "^[^/]*/(?:raw|approved)/vendor=([^/]*)/"
+
+
+def _extract(text: str, pattern: str, group: int) -> str:
+    return f"get(regexp_extract_all({text}, '{pattern}', {group}), 0)"
+
+
+def vendor_of(object_path: str) -> str:
+    """The vendor's folder name as it stands, or null outside vendor folders."""
+    return _extract(object_path, _VENDOR_FOLDER, 1)
+
+
+def kind_of(object_path: str) -> str:
+    below_vendor = _extract(object_path, f"{_VENDOR_FOLDER}([^/]*)/", 2)
+    return f"if(startswith({object_path}, '{MARKERS}'), 'notifymarker', {below_vendor})"
+
+
+def file_extension(filename: str) -> str:
+    """The text after the last dot, in lower case; null without a dot."""
+    last_part = f"substring_index({filename}, '.', -1)"
+    return f"CASE WHEN contains({filename}, '.') THEN {ascii_lower(last_part)} END"

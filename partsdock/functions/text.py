@@ -1,0 +1,69 @@
+"""Text as typed into a form: missing means empty, and white space is Unicode white space."""
+
+import re
+import string
+from collections.abc import Iterable
+
+WHITE_SPACE = "".join(chr(code) for code in range(0x3001) if chr(code).isspace())
+
+_NEEDS_ESCAPE = re.compile(r"['\\$]|[^ -~]")
+
+
+def _escape(found: re.Match) -> str:
+    code = ord(found.group())
+    return f"\\u{code:04x}" if code <= 0xFFFF else f"\\U{code:08x}"
+
+
+def quote(value: str) -> str:
+    """A SQL literal holding exactly `value`, whatever its characters."""
+    return f"'{_NEEDS_ESCAPE.sub(_escape, value)}'"
+
+
+_WHITE_SPACE_LITERAL = quote(WHITE_SPACE)
+
+
+def one_of(text: str, values: Iterable[str]) -> str:
+    listed = ", ".join(map(quote, values))
+    return f"({text} IN ({listed}))" if listed else "false"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions)})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return f"({' AND '.join(conditions)})"
+
+
+def case_of(selector: str, branches: dict[str, str], otherwise: str = "NULL") -> str:
+    """The expression that `branches` holds for the text `selector`."""
+    whens = " ".join(f"WHEN {quote(key)} THEN {value}" for key, value in branches.items())
+    return f"CASE {selector} {whens} ELSE {otherwise} END" if branches else otherwise
+
+
+def or_empty(text: str) -> str:
+    return f"coalesce({text}, '')"
+
+
+def filled(*columns: str) -> list[str]:
+    """A select list that keeps the columns' names and turns their nulls into ''."""
+    return [f"{or_empty(column)} AS {column}" for column in columns]
+
+
+def trimmed(text: str) -> str:
+    """`text` without white space at its ends; never null."""
+    return f"btrim({or_empty(text)}, {_WHITE_SPACE_LITERAL})"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether all of `text` matches. `$` would let a final line break through, hence `\\z`."""
+    whole = quote(rf"\A(?:{pattern})\z")
+    return f"({text} RLIKE {whole})"
+
+
+def ascii_upper(text: str) -> str:
+    return f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+
+def ascii_lower(text: str) -> str:
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

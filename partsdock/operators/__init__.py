@@ -1,0 +1 @@
+"""Functions from DataFrames to DataFrames. None of them publishes a table or touches the lake."""

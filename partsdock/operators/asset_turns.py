@@ -1,0 +1,143 @@
+"""Syncing a vendor's selections one after another, each against the archives that the earlier ones left.
+
+Whether a file is reused depends on the exact paths and hashes present at that moment, so this is a true sequence.
+Spark does the wide work: it hashes the files, picks out the stored archives that any of them could match or
+overwrite, and counts the rest. What a task then walks through, as a sorted stream, is names and hashes only.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from partsdock.functions.paths import archive_blob_path, to_object_path
+from partsdock.operators.assets import reject_reason
+from partsdock.operators.groups import aggregate, lookup, union_all
+from partsdock.session import materialize
+
+_ROWS_PER_BATCH = 10_000
+
+# A task reports an outcome per selection, and the archives that the vendor is left with, whose outcome is null.
+_REPORT = pa.schema(
+    [
+        ("vendor", pa.string()),
+        ("selection_id", pa.int64()),
+        ("outcome", pa.string()),
+        *((name, pa.int64()) for name in ("reused", "uploaded", "deleted")),
+        ("pos", pa.int32()),
+        ("object_path", pa.string()),
+        ("sha256", pa.string()),
+    ]
+)
+
+
+class SyncResult(NamedTuple):
+    """Each selection's outcome, and the net change: an archive uploaded and deleted again is in neither list."""
+
+    outcomes: DataFrame
+    uploads: DataFrame
+    deletions: DataFrame
+
+
+class _Shelf:
+    """A vendor's archives. `bystanders` counts those that no arriving file can match or overwrite."""
+
+    def __init__(self):
+        self.archives: dict[str, dict] = {}
+        self.bystanders = 0
+        self._paths_by_hash: dict[str, set[str]] = defaultdict(set)
+
+    def put(self, archive: dict) -> None:
+        path = archive["object_path"]
+        if path in self.archives:
+            self._paths_by_hash[self.archives[path]["sha256"]].remove(path)
+        self.archives[path] = archive
+        self._paths_by_hash[archive["sha256"]].add(path)
+
+    def find(self, filename: str | None, file_hash: str | None) -> str | None:
+        same_bytes = self._paths_by_hash.get(file_hash, ()) if filename else ()
+        return min((path for path in same_bytes if path.endswith(filename)), default=None)
+
+    def keep_only(self, paths: set[str]) -> int:
+        """Drop all other archives and return how many they were."""
+        kept, dropped = [self.archives[path] for path in paths], self.bystanders + len(self.archives) - len(paths)
+        self.archives, self.bystanders = {}, 0
+        self._paths_by_hash.clear()
+        for archive in kept:
+            self.put(archive)
+        return dropped
+
+    def sync(self, selection_id: int, files: list[dict]) -> dict:
+        report, needed = {"selection_id": selection_id, "reused": 0, "uploaded": 0, "deleted": 0}, set()
+        for pos, file in enumerate(files):
+            if path := self.find(file["filename"], file["file_hash"]):
+                report["reused"] += 1
+            elif (path := file["target"]) and file["sha256"]:
+                self.put({"object_path": path, "sha256": file["sha256"], "selection_id": selection_id, "pos": pos})
+                report["uploaded"] += 1
+            else:
+                return report | {"outcome": "failed"}
+            needed.add(path)
+        if not report["uploaded"]:
+            return report | {"outcome": "unchanged"}
+        return report | {"outcome": "synced", "deleted": self.keep_only(needed)}
+
+
+def _sync_vendor(vendor: str, rows: Iterable[dict]) -> Iterator[dict]:
+    shelf = _Shelf()
+    for row in rows:
+        if row["files"] is not None:
+            yield shelf.sync(row["selection_id"], row["files"]) | {"vendor": vendor}
+        elif row["object_path"] is not None:
+            shelf.put({"object_path": row["object_path"], "sha256": row["sha256"]})
+        else:
+            shelf.bystanders = row["archives"]
+    yield from (archive | {"vendor": vendor} for archive in shelf.archives.values())
+
+
+def _sync_vendors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    reports = chain.from_iterable(_sync_vendor(vendor, own) for vendor, own in groupby(rows, itemgetter("vendor")))
+    while part := list(islice(reports, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(part, _REPORT)
+
+
+def _archives_in_play(archives: DataFrame, running: DataFrame) -> DataFrame:
+    """The archives that matter one by one, and per vendor one row without a path that counts the others."""
+    files = running.selectExpr("vendor", "inline(files)")
+    claimed = files.selectExpr("vendor", "file_hash AS sha256", "true AS claimed").distinct()
+    targeted = files.selectExpr("target AS object_path", "true AS targeted").distinct()
+    marked = lookup(archives, claimed, ["vendor", "sha256"]).join(targeted, "object_path", "left")
+    shown = (f"if(claimed OR targeted, {column}, NULL) AS {column}" for column in ("object_path", "sha256"))
+    return aggregate(marked.selectExpr("vendor", *shown), ["vendor", "object_path", "sha256"], archives="count(*)")
+
+
+def sync_in_turn(selections: DataFrame, archives_of: Callable[[DataFrame], DataFrame]) -> SyncResult:
+    """Run selections in `selection_id` order. `archives_of` is given a `vendor` table and returns their archives."""
+    target = to_object_path(archive_blob_path("vendor", "received_at", "file.filename"))
+    files = f"""transform(files, file -> struct(
+        file.filename AS filename, file.file_hash AS file_hash, {target} AS target, sha2(file.file_bytes, 256) AS sha256))"""
+    hashed = materialize(
+        selections.selectExpr("selection_id", "vendor", f"{reject_reason()} IS NOT NULL AS rejected", f"{files} AS files").distinct()
+    )
+    running = hashed.where("NOT rejected").drop("rejected")
+    archives = archives_of(running.select("vendor").distinct())
+    turns = union_all([_archives_in_play(archives, running), running])
+    report = materialize(
+        turns.repartition("vendor").sortWithinPartitions("vendor", "selection_id").mapInArrow(_sync_vendors, from_arrow_schema(_REPORT))
+    )
+
+    counts = ("reused", "uploaded", "deleted")
+    rejected = hashed.where("rejected").selectExpr("selection_id", "'rejected' AS outcome", *(f"0L AS {name}" for name in counts))
+    remaining = report.where("outcome IS NULL")
+    cleaned = lookup(archives, report.where("outcome = 'synced'").select("vendor").distinct(), ["vendor"], "left_semi")
+    return SyncResult(
+        outcomes=report.where("outcome IS NOT NULL").select("selection_id", "outcome", *counts).unionByName(rejected),
+        uploads=remaining.where("selection_id IS NOT NULL").select("vendor", "object_path", "sha256", "selection_id", "pos"),
+        deletions=cleaned.join(remaining, "object_path", "left_anti").select("vendor", "object_path"),
+    )

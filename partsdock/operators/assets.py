@@ -1,0 +1,202 @@
+"""Vendors' media archives: which to reuse, which to upload and which to delete.
+
+`archives` always means the objects under the vendors' `assets` folders, with `vendor` and `object_path`, and
+`sha256` or `size_bytes` where those matter. Nothing here shuffles the content of an archive.
+"""
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.lists import length_of
+from partsdock.functions.paths import archive_blob_path, pushed_archive_path, to_blob_path, to_object_path, vendor_problem
+from partsdock.operators.groups import Groups, aggregate, latest, lookup, total, union_all
+from partsdock.session import materialize
+
+# 1.98 GiB, the largest archive that a browser uploads reliably.
+MAX_ARCHIVE_BYTES = 2_126_008_811
+
+
+def reject_reason(limit: int = MAX_ARCHIVE_BYTES) -> str:
+    """SQL: why a whole selection is turned away, or null. One file that claims to exceed `limit` is enough."""
+    return f"""CASE WHEN {length_of("files.size_bytes")} = 0 THEN 'no_files'
+                    WHEN array_max(files.size_bytes) > {limit} THEN 'too_large'
+                    ELSE {vendor_problem("vendor")} END"""
+
+
+def screen_selections(selections: DataFrame, limit: int = MAX_ARCHIVE_BYTES) -> DataFrame:
+    """A row per selection with its `reject_reason` and the first file, if any, that is too large."""
+    oversized = f"nullif(int(array_position(transform(files.size_bytes, size -> size > {limit}), true)), 0) - 1"
+    return selections.selectExpr(
+        "selection_id",
+        "vendor",
+        f"{length_of('files.size_bytes')} AS file_count",
+        "array_max(files.size_bytes) AS largest_bytes",
+        f"{oversized} AS oversized_pos",
+        f"get(files.filename, {oversized}) AS oversized_name",
+        f"{reject_reason(limit)} AS reject_reason",
+    ).distinct()
+
+
+def chosen_files(selections: DataFrame, **from_bytes: str) -> DataFrame:
+    """A row per chosen file with `target`, the timestamped blob path it would be stored at, if it can have one.
+
+    `from_bytes` are further columns computed from `file_bytes`; without any, the bytes aren't read.
+    Repeated selections give repeated rows.
+    """
+    fields = ["filename", "file_hash", *(["file_bytes"] if from_bytes else [])]
+    lists = selections.selectExpr("selection_id", "vendor", "received_at", *(f"files.{name} AS {name}" for name in fields))
+    files = lists.selectExpr("selection_id", "vendor", "received_at", f"posexplode(arrays_zip({', '.join(fields)})) AS (pos, file)")
+    return files.selectExpr("* EXCEPT (file)", "file.*").selectExpr(
+        "selection_id",
+        "pos",
+        "vendor",
+        "filename",
+        "file_hash",
+        f"{archive_blob_path('vendor', 'received_at', 'filename')} AS target",
+        *(f"{sql} AS {name}" for name, sql in from_bytes.items()),
+    )
+
+
+def match_existing(files: DataFrame, archives: DataFrame) -> DataFrame:
+    """Add `existing`: the first of the vendor's archives that has the claimed hash and ends with the file's name.
+
+    Testing every file against every archive with its hash would pair up all copies of a popular archive. Instead,
+    an archive offers its ending in each length that some name has, and endings are joined on equality.
+    """
+    claim = ["vendor", "file_hash"]
+    askers = files.where(f"{vendor_problem('vendor')} IS NULL AND filename <> ''")
+    name_lengths = aggregate(askers, claim, lengths="collect_set(length(filename))")
+    asked_for = lookup(archives.selectExpr("vendor", "sha256 AS file_hash", "object_path"), name_lengths, claim, "inner")
+    endings = asked_for.selectExpr(*claim, "object_path", "explode(transform(lengths, n -> right(object_path, n))) AS filename")
+    first = aggregate(endings, [*claim, "filename"], existing=to_blob_path("min(object_path)"))
+    return lookup(files, first, [*claim, "filename"])
+
+
+def file_actions(selections: DataFrame, archives: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Each file's `plan_action` ('reuse', 'upload' or 'failed') and `blob_path`, up to the selection's first failure.
+
+    `only` restricts this to some values of `selection_id`.
+    """
+    files = chosen_files(selections, arrives="file_bytes IS NOT NULL")
+    files = files if only is None else files.join(only, "selection_id", "left_semi")
+    judged = match_existing(materialize(files.distinct()), archives).selectExpr(
+        "selection_id", "vendor", "pos", "existing", "coalesce(existing, if(arrives, target, NULL)) AS blob_path"
+    )
+    # A selection is one input row, so this window is as small as that row.
+    first_failure = "min(if(blob_path IS NULL, pos, NULL)) OVER (PARTITION BY selection_id)"
+    reached = judged.selectExpr("*", f"{first_failure} AS failed_at").where("failed_at IS NULL OR pos <= failed_at")
+    return reached.selectExpr(
+        "selection_id",
+        "vendor",
+        "CASE WHEN existing IS NOT NULL THEN 'reuse' WHEN blob_path IS NOT NULL THEN 'upload' ELSE 'failed' END AS plan_action",
+        "pos",
+        "blob_path",
+    )
+
+
+def keep_sets(actions: DataFrame) -> DataFrame:
+    """Per selection: its archives' blob paths in file order, whether any was uploaded and whether all succeeded."""
+    return aggregate(
+        actions,
+        ["selection_id", "vendor"],
+        keep_blob_paths="sort_array(collect_list(struct(pos, blob_path))).blob_path",
+        any_upload="bool_or(plan_action = 'upload')",
+        succeeded="bool_and(plan_action <> 'failed')",
+    )
+
+
+def find_stale(archives: DataFrame, keeps: DataFrame) -> DataFrame:
+    """The archives missing from their vendor's keep set, for `keeps` with one row per vendor. Others are left alone."""
+    kept = keeps.selectExpr("explode(keep_blob_paths) AS blob_path").selectExpr(f"{to_object_path('blob_path')} AS object_path")
+    owned = lookup(archives, keeps.select("vendor", "selection_id"), ["vendor"], "inner")
+    return owned.join(kept, "object_path", "left_anti")
+
+
+def plan_sync(selections: DataFrame, archives: DataFrame, done: DataFrame | None = None) -> DataFrame:
+    """The steps that bring each vendor's archives in line with its latest acceptable selection.
+
+    Stale archives are deleted only if something was uploaded and nothing failed. Selections whose ids are in `done`
+    get no steps, but still supersede older ones.
+    """
+    screened = screen_selections(selections).select("selection_id", "vendor", "reject_reason")
+    running = aggregate(screened.where("reject_reason IS NULL"), ["vendor"], selection_id="max(selection_id)").drop("vendor")
+    if done is not None:
+        screened, running = (rows.join(done, "selection_id", "left_anti") for rows in (screened, running))
+    idle = screened.join(running, "selection_id", "left_anti").selectExpr(
+        "selection_id", "vendor", "if(reject_reason IS NULL, 'superseded', 'reject') AS plan_action"
+    )
+    actions = materialize(file_actions(selections, archives, only=running))
+    stale = find_stale(archives.select("vendor", "object_path"), keep_sets(actions).where("succeeded AND any_upload"))
+    deletions = stale.selectExpr("selection_id", "vendor", "'delete' AS plan_action", f"{to_blob_path('object_path')} AS blob_path")
+    return union_all([actions, deletions, idle])
+
+
+def gate_uploads(uploads: DataFrame, screened: DataFrame, keeps: DataFrame) -> DataFrame:
+    """Each upload's `gate`: a vendor submission may go ahead only if the sync of its selection succeeds."""
+    results = screened.join(keeps, "selection_id", "left").selectExpr(
+        "selection_id", "(reject_reason IS NULL AND succeeded) IS TRUE AS passes", "keep_blob_paths"
+    )
+    requests = uploads.selectExpr("upload_id", "selection_id", "submission_type <=> 'vendor' AS needs_assets").distinct()
+    return lookup(requests, results, ["selection_id"]).selectExpr(
+        "upload_id",
+        "selection_id",
+        """CASE WHEN NOT needs_assets THEN 'exempt'
+                WHEN passes THEN 'passed'
+                WHEN NOT passes THEN 'assets_failed'
+                ELSE 'no_assets' END AS gate""",
+        "CASE WHEN needs_assets AND passes THEN keep_blob_paths END AS asset_blob_paths",
+    )
+
+
+def _compare_with_manifest(files: DataFrame, manifests: DataFrame) -> DataFrame:
+    compared = lookup(files, manifests.selectExpr("vendor", "assets_hash AS last_hash"), ["vendor"])
+    return compared.selectExpr("*", "(new_hash = last_hash) IS TRUE AS unchanged")
+
+
+def detect_changes(selections: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Whether each file's real hash is the one in its vendor's latest manifest. Without either, it has changed."""
+    files = chosen_files(selections, new_hash="sha2(file_bytes, 256)").select("selection_id", "pos", "vendor", "new_hash")
+    return _compare_with_manifest(files.distinct(), manifests).drop("vendor")
+
+
+def plan_pushes(selections: DataFrame, manifests: DataFrame) -> DataFrame:
+    """One push per vendor, the first file of its latest selection, with its `outcome` and `object_path`."""
+    offers = selections.where(f"{vendor_problem('vendor')} IS NULL AND {length_of('files')} > 0").selectExpr(
+        "vendor", "selection_id", "sha2(files[0].file_bytes, 256) AS new_hash"
+    )
+    return _compare_with_manifest(latest(offers, ["vendor"], ["selection_id"]), manifests).selectExpr(
+        "vendor",
+        "selection_id",
+        "CASE WHEN new_hash IS NULL THEN 'failed' WHEN unchanged THEN 'unchanged' ELSE 'uploaded' END AS outcome",
+        f"{pushed_archive_path('vendor')} AS object_path",
+    )
+
+
+def expire_old(archives: DataFrame) -> DataFrame:
+    """Keep-latest retention: all of a vendor's archives but `kept_path`, the one with the greatest name."""
+    newest = aggregate(archives, ["vendor"], kept_path="max(object_path)")
+    expired = lookup(archives, newest, ["vendor"], "inner").where("object_path <> kept_path")
+    return expired.select("object_path", "vendor", "kept_path", "size_bytes")
+
+
+def serve_cleanup_requests(requests: DataFrame, archives: DataFrame) -> DataFrame:
+    """Each archive that gets deleted, with the first of its vendor's requests that doesn't keep it.
+
+    That request is the vendor's first, or comes right after one that keeps the archive. Only those are looked at,
+    so the work follows the length of the keep lists, not archives times requests.
+    """
+    named = requests.where("vendor <> ''")
+    heads = named.selectExpr("request_id", "vendor", f"{length_of('array_compact(keep_blob_paths)')} = 0 AS keeps_nothing").distinct()
+    turns = materialize(
+        Groups.of(named, "vendor").in_order(heads, ["request_id"], lambda rows, timeline: timeline.before(rows, turn=total("1")))
+    )
+    kept = named.selectExpr("request_id", "explode(keep_blob_paths) AS blob_path").join(turns, "request_id")
+    kept = kept.selectExpr("vendor", f"{to_object_path('blob_path')} AS object_path", "turn")
+
+    place = ["vendor", "object_path"]
+    steps = kept.selectExpr(*place, "posexplode(array(turn, turn + 1)) AS (ahead, turn)")
+    visited = aggregate(steps, [*place, "turn"], is_kept="bool_or(ahead = 0)")
+    reprieves = aggregate(visited, place, turn="if(min(turn) = 0, min(turn) FILTER (WHERE NOT is_kept), 0)")
+    due = archives.join(reprieves, place, "left").selectExpr(*place, "size_bytes", "coalesce(turn, 0) AS turn")
+    return lookup(due, turns, ["vendor", "turn"], "inner").select(
+        "object_path", "vendor", "size_bytes", "request_id", "keeps_nothing"
+    )

@@ -1,0 +1,94 @@
+"""Admission to batches. A batch holds valid products of one vendor, each SKU once, in order of arrival."""
+
+from pyspark.sql import DataFrame
+
+from partsdock.operators.groups import Groups, aggregate, total, union_all
+
+# Of two rows with this struct, the smaller came first: items a batch already holds, then new forms.
+_TURN = "is_new, submission_id"
+
+
+def lock_batch_vendor(candidates: DataFrame, batches: Groups) -> DataFrame:
+    """Add `opener`: the `submission_id` and `vendor` of the batch's first valid product."""
+    return batches.with_totals(candidates, opener=f"min(if(ok, struct({_TURN}, vendor), NULL))")
+
+
+def first_sku_wins(candidates: DataFrame, batches: Groups) -> DataFrame:
+    """Add `holder`: the first product with this SKU that may enter the batch. Rejected forms reserve nothing."""
+    may_enter = "NOT is_new OR (ok AND vendor = opener.vendor)"
+    return batches.refined(candidates, "sku").with_totals(candidates, holder=f"min(if({may_enter}, struct({_TURN}), NULL))")
+
+
+def admit(judged: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Add `outcome` and `blocked_by` to judged forms; the first gate that a form fails decides.
+
+    `held` lists the items (`submission_id`, `batch_id`, `vendor`, `sku`) that batches already hold.
+    `judged` is read more than once and should be a written table.
+    """
+    candidates = judged.selectExpr("*", "true AS is_new")
+    if held is not None:
+        items = held.selectExpr("submission_id", "batch_id", "vendor", "sku", "true AS ok", "false AS is_new")
+        candidates = union_all([candidates, items])
+    batches = Groups.of(candidates, "batch_id")
+    gated = first_sku_wins(lock_batch_vendor(candidates, batches), batches).where("is_new")
+    decided = gated.selectExpr(
+        "*",
+        f"""CASE WHEN NOT ok THEN 'invalid'
+                 WHEN vendor <> opener.vendor THEN 'vendor_mismatch'
+                 WHEN holder <> struct({_TURN}) THEN 'duplicate_sku'
+                 ELSE 'accepted' END AS outcome""",
+    )
+    return decided.selectExpr(
+        *judged.columns,
+        "outcome",
+        """CASE outcome WHEN 'vendor_mismatch' THEN opener.submission_id
+                        WHEN 'duplicate_sku' THEN holder.submission_id END AS blocked_by""",
+    )
+
+
+def number_entries(entries: DataFrame) -> DataFrame:
+    """Add `entry_no`, an item's place in its batch from 1: by `arrival`, the load that brought it, then by id."""
+    numbered = Groups.of(entries, "batch_id").in_order(
+        entries, ["arrival", "submission_id"], lambda rows, timeline: timeline.before(rows, earlier=total("1"))
+    )
+    return numbered.selectExpr("* EXCEPT (earlier)", "earlier + 1 AS entry_no")
+
+
+def _row_marks(items: DataFrame, prices: DataFrame, details: DataFrame) -> DataFrame:
+    """The three stored tables as one list of distinct rows, each marked with the table it comes from."""
+    place = ("batch_id", "submission_id")
+    lines = union_all(
+        [prices.selectExpr(*place, "pos", "'price' AS mark"), details.selectExpr(*place, "pos", "sheet", "'detail' AS mark")]
+    )
+    return union_all([items.selectExpr(*place, "vendor", "sku", "'item' AS mark"), lines.distinct()])
+
+
+_ROW_COUNTS = {f"{mark}_rows": f"count_if(mark = '{mark}')" for mark in ("item", "price", "detail")}
+
+
+def stored_entries(items: DataFrame, prices: DataFrame, details: DataFrame) -> DataFrame:
+    """Each stored item with the number of detail and price rows stored under its `submission_id`."""
+    counts = aggregate(_row_marks(items, prices, details).where("mark <> 'item'"), ["submission_id"], **_ROW_COUNTS)
+    return items.join(counts, "submission_id", "left").selectExpr(
+        "submission_id",
+        "batch_id",
+        "vendor",
+        "sku",
+        "coalesce(detail_rows, 0) AS detail_rows",
+        "coalesce(price_rows, 0) AS price_rows",
+    )
+
+
+def exportable_batches(items: DataFrame, prices: DataFrame, details: DataFrame) -> DataFrame:
+    """Per stored batch: its row counts, whether it has prices to export, and what half-finished writes left."""
+    per_product = aggregate(_row_marks(items, prices, details), ["batch_id", "submission_id"], **_ROW_COUNTS)
+    return aggregate(
+        per_product,
+        ["batch_id"],
+        item_rows="sum(item_rows)",
+        price_rows="sum(price_rows)",
+        detail_rows="sum(detail_rows)",
+        exportable="sum(price_rows) > 0",
+        unpriced_items="sum(if(price_rows = 0, item_rows, 0))",
+        orphan_rows="sum(if(item_rows = 0, price_rows + detail_rows, 0))",
+    )

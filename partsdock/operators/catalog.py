@@ -1,0 +1,124 @@
+"""The eight catalog tables, made from forms or from stored batches, and the shapes in which they are exported.
+
+A catalog is a dict from sheet name to table. Besides its sheet's columns, every table has `submission_id`,
+`batch_id`, `pos` and `vendor`, because files have no row order and hold many vendors.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.dates import path_time, proper_date
+from partsdock.functions.lists import array_of
+from partsdock.functions.numbers import to_money
+from partsdock.functions.text import case_of, filled, one_of, or_empty, quote, trimmed
+from partsdock.model import EHC_FEES, ITEM_MASTER, PRICING, SECTIONS, SHEETS, Section, Sheet
+from partsdock.operators.forms import item_master, section_table
+from partsdock.operators.groups import union_all
+from partsdock.operators.pricing import pricing_table
+from partsdock.sources.codes import CodeLists
+
+Catalog = dict[str, DataFrame]
+
+AMOUNT_COLUMNS = (
+    "moq",
+    "list_price",
+    "jobber_price",
+    "discount_pct",
+    "pricing_amount",
+    "tier_min_qty",
+    "tier_max_qty",
+    "core_cost",
+)
+DATE_COLUMNS = ("effective_date", "start_date", "end_date")
+
+SHEET_NUMBERS = {sheet.name: number for number, sheet in enumerate(SHEETS)}
+
+
+def catalog_tables(forms: DataFrame, codes: CodeLists) -> Catalog:
+    """Split forms into the eight tables. Each is a projection that reads only its own lists."""
+    return {
+        ITEM_MASTER.name: item_master(forms).selectExpr("submission_id", "batch_id", "0 AS pos", *ITEM_MASTER.columns),
+        **{section.sheet_name: section_table(forms, section) for section in SECTIONS},
+        PRICING.name: pricing_table(forms, codes),
+    }
+
+
+def _stored_cells(section: Section) -> list[str]:
+    return [or_empty(f"get(cells, {at})") for at in range(len(section.columns))]
+
+
+def stored_section(details: DataFrame, section: Section) -> DataFrame:
+    """One sheet of `stored_details` with its cells as columns: missing ones are '', surplus ones dropped."""
+    cells = (f"{cell} AS {column}" for cell, column in zip(_stored_cells(section), section.columns))
+    rows = details.where(f"sheet = {quote(section.sheet_name)}")
+    return rows.selectExpr("submission_id", "batch_id", "stored_at", "pos", "vendor", "sku", *cells)
+
+
+def stored_tables(items: DataFrame, prices: DataFrame, details: DataFrame) -> Catalog:
+    """The stored batches as a catalog, each row once."""
+    return {
+        ITEM_MASTER.name: items.selectExpr("submission_id", "batch_id", "0 AS pos", *filled(*ITEM_MASTER.columns)),
+        **{section.sheet_name: stored_section(details, section).drop("stored_at").distinct() for section in SECTIONS},
+        PRICING.name: prices.selectExpr("submission_id", "batch_id", "pos", *filled(*PRICING.columns)).distinct(),
+    }
+
+
+def with_headers(table: DataFrame, sheet: Sheet) -> DataFrame:
+    """The sheet's columns under their headings, then the three columns that place a row."""
+    headed = (f"{or_empty(column)} AS `{heading}`" for column, heading in sheet.headers.items())
+    return table.selectExpr(*headed, "batch_id", "submission_id", "pos")
+
+
+def sheet_rows(catalog: Catalog) -> DataFrame:
+    """All tables as one, for workbooks: `submission_id`, `sheet_no`, `pos` and the row's `cells`."""
+    return union_all(
+        catalog[sheet.name].selectExpr("submission_id", f"{number} AS sheet_no", "pos", f"{array_of(sheet.columns)} AS cells")
+        for number, sheet in enumerate(SHEETS)
+    )
+
+
+def _stacked(items: DataFrame, prices: DataFrame, details: DataFrame, payload: Callable[[str], str]) -> DataFrame:
+    """The stored tables as one list of distinct rows, from one scan of each. `payload` is given the SQL of the cells."""
+    place = ("batch_id", "submission_id")
+
+    def whole_sheet(table: DataFrame, sheet: Sheet, pos: str) -> DataFrame:
+        cells = array_of(map(or_empty, sheet.columns))
+        return table.selectExpr(*place, f"{SHEET_NUMBERS[sheet.name]} AS sheet_no", f"{pos} AS pos", payload(cells))
+
+    number = case_of("sheet", {section.sheet_name: str(SHEET_NUMBERS[section.sheet_name]) for section in SECTIONS})
+    cells = case_of("sheet", {section.sheet_name: array_of(["sku", *_stored_cells(section)]) for section in SECTIONS})
+    repeatable = [details.selectExpr(*place, f"{number} AS sheet_no", "pos", payload(cells)), whole_sheet(prices, PRICING, "pos")]
+    return union_all([whole_sheet(items, ITEM_MASTER, "0"), union_all(repeatable).distinct()])
+
+
+def stored_sheet_rows(items: DataFrame, prices: DataFrame, details: DataFrame) -> DataFrame:
+    """`sheet_rows` of the stored batches, with `batch_id`."""
+    return _stacked(items, prices, details, lambda cells: f"{cells} AS cells").where("sheet_no IS NOT NULL")
+
+
+def stored_row_places(items: DataFrame, prices: DataFrame, details: DataFrame) -> DataFrame:
+    """The same rows with `stored_at` instead of cells. Rows of unknown sheets are included, with a null `sheet_no`."""
+    return _stacked(items, prices, details, lambda cells: "stored_at")
+
+
+def workbook_name(timestamp: str) -> str:
+    return f"concat('single_products_batch_', {path_time(timestamp)}, '.xlsx')"
+
+
+def typed_prices(prices: DataFrame) -> DataFrame:
+    """The stored Pricing table with decimals and dates. `lost` lists the cells that held something else."""
+    converters = {**dict.fromkeys((*AMOUNT_COLUMNS, *EHC_FEES), to_money), **dict.fromkeys(DATE_COLUMNS, proper_date)}
+    place = ("submission_id", "batch_id", "pos")
+    texts = prices.selectExpr(
+        *place, *(f"nullif({trimmed(name)}, '') AS {name}_text" if name in converters else name for name in PRICING.columns)
+    ).distinct()
+    typed = texts.selectExpr(
+        "*",
+        *(f"CASE WHEN {name}_text IS NOT NULL THEN {convert(f'{name}_text')} END AS {name}" for name, convert in converters.items()),
+    )
+    losses = array_of(
+        f"CASE WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN struct('{name}' AS column_name, {name}_text AS value) END"
+        for name in converters
+    )
+    return typed.selectExpr(*place, *PRICING.columns, f"array_compact({losses}) AS lost")

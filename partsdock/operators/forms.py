@@ -1,0 +1,156 @@
+"""From posted name/value pairs to forms, and from forms to the item and detail tables."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.lists import array_of, length_of, longest, shortest
+from partsdock.functions.text import all_of, any_of, or_empty, quote, trimmed
+from partsdock.model import FORM_LISTS, FORM_SCALARS, ITEM_FIELDS, LEVEL_LISTS, SECTIONS, Section
+from partsdock.operators.groups import aggregate
+from partsdock.sources.codes import CodeLists
+
+# The select list that says whose row it is.
+OWNER = ("submission_id", "batch_id", f"{trimmed('vendor_name')} AS vendor", f"{trimmed('sku')} AS sku")
+
+# Form lists that offer codes which validation doesn't enforce, and their code lists.
+UNENFORCED_LISTS = {
+    **{name: "change_type" for name in FORM_LISTS if name.endswith("change_type")},
+    "pack_uom": "package_uom",
+    "pack_weight_uom": "weight_uom",
+    "pack_dim_uom": "dimension_uom",
+    "asset_media_type": "media_type",
+}
+
+
+def entry_at_i(form_list: str) -> str:
+    """SQL: the list's entry inside a lambda whose index is `i`; null past its end."""
+    return f"get({form_list}, i)"
+
+
+def assemble_forms(fields: DataFrame) -> DataFrame:
+    """One form per submission, shaped like `product_forms`, plus the count of `unknown_fields`.
+
+    A scalar takes its first value; a list, posted as `name[]`, takes all its values in order. Names become small
+    numbers before the one shuffle. Sorted by that number, a form's values lie in one array with a slice per field.
+    """
+    posted_names = array_of(map(quote, (*FORM_SCALARS, *(f"{name}[]" for name in FORM_LISTS))))
+    slot_of = {name: slot for slot, name in enumerate((*FORM_SCALARS, *FORM_LISTS), start=1)}
+    slotted = fields.selectExpr("*", f"int(coalesce(array_position({posted_names}, field_name), 0)) AS slot")
+    gathered = aggregate(
+        slotted,
+        ["submission_id"],
+        opening="min(struct(pos, batch_id, submitted_at))",
+        posts=f"sort_array(collect_list(struct(slot, pos, if(slot = 0, '', {or_empty('field_value')}) AS value)))",
+    )
+    once = gathered.selectExpr(
+        "submission_id",
+        "opening.batch_id",
+        "opening.submitted_at",
+        "filter(posts, (post, i) -> i = 0 OR post.pos <> posts[i - 1].pos) AS posts",
+    )
+    columns = once.selectExpr(
+        "* EXCEPT (posts)", "posts.value AS entries", "posts.slot AS slots", "reverse(posts.slot) AS slots_backwards"
+    )
+    # The generator makes the three arrays once per form; plain projections would be merged and repeat them per field.
+    columns = columns.selectExpr("inline(array(struct(*)))")
+
+    def values(name: str) -> str:
+        first = f"int(array_position(slots, {slot_of[name]}))"
+        last = f"size(slots) + 1 - int(array_position(slots_backwards, {slot_of[name]}))"
+        return f"if({first} = 0, array(), slice(entries, {first}, {last} - {first} + 1))"
+
+    return columns.selectExpr(
+        "submission_id",
+        "batch_id",
+        "submitted_at",
+        *(f"{or_empty(f'get(entries, int(array_position(slots, {slot_of[name]})) - 1)')} AS {name}" for name in FORM_SCALARS),
+        *(f"{values(name)} AS {name}" for name in FORM_LISTS),
+        "bigint(size(slots) - size(array_remove(slots, 0))) AS unknown_fields",
+    )
+
+
+def outline_forms(forms: DataFrame) -> DataFrame:
+    """Assembled forms with their 81 lists counted and spelled out in one text, `name=a|b;name=c`."""
+    spelled = (f"if(size({name}) > 0, concat('{name}=', array_join({name}, '|')), NULL)" for name in FORM_LISTS)
+    return forms.selectExpr(
+        "submission_id",
+        "batch_id",
+        "submitted_at",
+        *FORM_SCALARS,
+        f"aggregate({array_of(map(length_of, FORM_LISTS))}, 0L, (entries, n) -> entries + n) AS list_entries",
+        "unknown_fields",
+        f"concat_ws(';', {', '.join(spelled)}) AS lists_text",
+    )
+
+
+def item_master(forms: DataFrame) -> DataFrame:
+    """Each form's ten single values, trimmed and never null."""
+    cleaned = (f"{trimmed(field)} AS {column}" for field, column, _ in ITEM_FIELDS)
+    return forms.selectExpr("submission_id", "batch_id", *cleaned)
+
+
+def align_lists(forms: DataFrame, lists: Sequence[str], length: str) -> DataFrame:
+    """A row per position below `length`, with the owner, `pos` and each list's untrimmed entry under its name."""
+    zipped = f"arrays_zip(sequence(0, {length}), {', '.join(f'coalesce({name}, array())' for name in lists)})"
+    # Zipping the positions in lets `inline` yield plain columns. With a struct per entry, a filter over many of its
+    # fields takes the optimizer exponential time.
+    entries = f"inline(slice({zipped}, 1, {length})) AS (pos, {', '.join(lists)})"
+    return forms.selectExpr(*OWNER, *lists).selectExpr("submission_id", "batch_id", "vendor", "sku", entries)
+
+
+def _is_entered(section: Section, value: Callable[[str], str]) -> str:
+    """Tested before trimming: an entry of mere white space counts as entered."""
+    if section.needs:
+        return all_of(f"{value(name)} <> ''" for name in section.needs)
+    return any_of(f"{value(name)} <> ''" for name in section.lists)
+
+
+def section_table(forms: DataFrame, section: Section) -> DataFrame:
+    """A detail table. Lists are cut to the shortest, blank entries are skipped and `pos` counts them anyway."""
+    entries = align_lists(forms, section.lists, shortest(section.lists)).where(_is_entered(section, str))
+    cells = (f"{trimmed(name)} AS {column}" for name, column in zip(section.lists, section.columns))
+    return entries.selectExpr("submission_id", "batch_id", "pos", "vendor", "sku", *cells)
+
+
+def detail_row_count() -> str:
+    """SQL: how many rows a form gives to the six detail tables together."""
+    counts = (
+        length_of(
+            f"filter(slice({section.lists[0]}, 1, {shortest(section.lists)}), "
+            f"(entry, i) -> {_is_entered(section, entry_at_i)})"
+        )
+        for section in SECTIONS
+    )
+    return f"bigint({' + '.join(counts)})"
+
+
+def ragged_list_losses(forms: DataFrame) -> DataFrame:
+    """Per form and section, the typed values that alignment cuts off because the lists differ in length."""
+
+    def losses(prefix: str, lists: Sequence[str], kept: str) -> str:
+        surplus = f"filter(slice(list, {kept} + 1, {length_of('list')}), value -> {trimmed('value')} <> '')"
+        lost = f"aggregate({array_of(lists)}, 0L, (lost, list) -> lost + {length_of(surplus)})"
+        return f"""CASE WHEN {longest(lists)} > {kept} THEN struct(
+            '{prefix}' AS section_name, {kept} AS kept_entries, {longest(lists)} AS longest_list, {lost} AS lost_values
+        ) END"""
+
+    sections = [losses(section.prefix, section.lists, shortest(section.lists)) for section in SECTIONS]
+    sections.append(losses("level", LEVEL_LISTS, length_of("level_type")))
+    return forms.selectExpr("submission_id", f"inline(filter({array_of(sections)}, section -> section.lost_values > 0))")
+
+
+def audit_unenforced_codes(forms: DataFrame, codes: CodeLists) -> DataFrame:
+    """Count the change types, package units and media types that are not in their code lists."""
+    strays = (
+        f"""transform(
+            filter(coalesce({name}, array()), value -> value <> '' AND NOT {codes.contains(list_name, trimmed("value"))}),
+            value -> struct('{name}' AS field_name, {trimmed("value")} AS bad_value))"""
+        for name, list_name in UNENFORCED_LISTS.items()
+    )
+    entries = forms.selectExpr(
+        "submission_id", f"nullif({trimmed('vendor_name')}, '') AS vendor", f"inline(concat({', '.join(strays)}))"
+    ).where("bad_value <> ''")
+    stray = ["field_name", "bad_value"]
+    per_vendor = aggregate(entries, [*stray, "vendor"], entries="count(*)", forms="count(DISTINCT submission_id)")
+    return aggregate(per_vendor, stray, entries="sum(entries)", forms="sum(forms)", vendor_count="count(vendor)")

@@ -1,0 +1,154 @@
+"""Components and nearest sources in an undirected graph, given as text-keyed links `(node, other)`.
+
+Every pass is written to the shared work folder, which keeps plans short and survives the loss of executors.
+"""
+
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
+from itertools import chain, count, groupby, islice
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from partsdock.operators.groups import Groups, aggregate, lookup, union_all
+from partsdock.session import materialize, materialize_and_count
+
+BLOCK_LINKS_SETTING = "spark.partsdock.graphBlockLinks"
+DEFAULT_BLOCK_LINKS = 1_000_000
+
+_NEAREST = pa.schema([("node", pa.string()), ("source", pa.string()), ("hops", pa.int32())])
+_ROWS_PER_BATCH = 10_000
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        while sum(map(len, pending)) >= size:
+            table = pa.Table.from_batches(pending)
+            yield table.slice(0, size)
+            pending = table.slice(size).to_batches()
+    if sum(map(len, pending)):
+        yield pa.Table.from_batches(pending)
+
+
+def _block_leaders(block: pa.Table) -> pa.RecordBatch:
+    """Each node of a block of links with its `leader`: the lowest-ranked node that the block connects it to."""
+    ends = pa.concat_arrays(block["node"].chunks + block["other"].chunks).dictionary_encode()
+    ranks = np.empty(len(ends.dictionary), np.int64)
+    ranks[ends.indices.to_numpy()] = np.concatenate([block["node_rank"].to_numpy(), block["other_rank"].to_numpy()])
+    by_rank = np.argsort(ranks, kind="stable")
+    left, right = np.split(np.argsort(by_rank)[ends.indices.to_numpy()], 2)
+
+    leader = np.arange(len(ranks))
+    while (leader[left] != leader[right]).any():
+        np.minimum.at(leader, np.maximum(leader[left], leader[right]), np.minimum(leader[left], leader[right]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    names = ends.dictionary.take(by_rank)
+    return pa.record_batch({"node": names, "leader": names.take(leader), "leader_rank": ranks[by_rank][leader]})
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each `node` with its `component`, named after one of the component's nodes.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes get pseudo-random ranks and merge into the
+    lowest-ranked node near them, and the links that remain form a graph smaller by a constant factor. So even a long
+    chain takes a logarithmic number of passes. "Near" reaches as far as a task's block of links connects, which
+    works like a combiner: a hub gives one row per block, however many links it has.
+    """
+    block_links = int(links.sparkSession.conf.get(BLOCK_LINKS_SETTING, str(DEFAULT_BLOCK_LINKS)))
+    merges = []
+    for seed in count():
+        ranked = links.selectExpr(
+            "node", "other", f"xxhash64({seed}, node) AS node_rank", f"xxhash64({seed}, other) AS other_rank"
+        )
+        stars = materialize(
+            ranked.mapInArrow(
+                lambda batches: map(_block_leaders, _blocks(batches, block_links)),
+                "node string, leader string, leader_rank bigint",
+            )
+        )
+        merged, torn = materialize_and_count(
+            aggregate(stars, ["node"], component="min(struct(leader_rank, leader)).leader", torn="min(leader) <> max(leader)"),
+            "torn",
+        )
+        merges.append(merged.drop("torn"))
+        if not torn:
+            break
+        moved = stars.join(merged, "node").selectExpr("component AS other", "leader AS node").distinct()
+        links = lookup(moved, merged, ["node"]).where("component <> other").selectExpr("component AS node", "other").distinct()
+
+    components = merges.pop()
+    for merged in reversed(merges):
+        final = components.selectExpr("node AS component", "component AS final")
+        components = lookup(merged, final, ["component"]).selectExpr("node", "coalesce(final, component) AS component")
+    return materialize(components) if merges else components
+
+
+def _search_component(rows: Iterable[tuple[str, str, str, bool, bool]]) -> Iterator[dict]:
+    neighbours, sources, seekers = defaultdict(list), set(), set()
+    for _, node, other, is_source, is_seeker in rows:
+        neighbours[node].append(other)
+        if is_source:
+            sources.add(node)
+        if is_seeker:
+            seekers.add(node)
+    # Sources enter the queue in order, so of equally near sources the smallest arrives first.
+    queue, seen = deque((source, source, 0) for source in sorted(sources)), set(sources)
+    while queue:
+        node, source, hops = queue.popleft()
+        if node in seekers:
+            yield {"node": node, "source": source, "hops": hops}
+        for other in neighbours[node]:
+            if other not in seen:
+                seen.add(other)
+                queue.append((other, source, hops + 1))
+
+
+def _search_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    found = chain.from_iterable(_search_component(links) for _, links in groupby(rows, itemgetter(0)))
+    while part := list(islice(found, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(part, _NEAREST)
+
+
+def _search_by_joins(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Breadth-first search with one join per hop. In an undirected graph a new layer can only touch the last two."""
+    seekers = nodes.where("is_seeker").select("node", "is_seeker")
+    waiting = seekers.count()
+    layers = [nodes.where("is_source").selectExpr("node", "node AS source", "0 AS hops", "is_seeker")]
+    while waiting:
+        offers = steps.join(layers[-1].select("node", "source"), "node").selectExpr("other AS node", "source")
+        reached = aggregate(offers, ["node"], source="min(source)").join(union_all(layers[-2:]), "node", "left_anti")
+        layer, found = materialize_and_count(
+            reached.selectExpr("*", f"{len(layers)} AS hops").join(seekers, "node", "left"), "is_seeker"
+        )
+        if not found and layer.isEmpty():
+            break
+        layers.append(layer)
+        waiting -= found
+    return union_all(layers).where("is_seeker").select("node", "source", "hops")
+
+
+def nearest_sources(links: DataFrame, roles: DataFrame) -> DataFrame:
+    """For each seeker that can reach a source: the nearest `source`, the smallest among equals, and its `hops`.
+
+    `roles` marks nodes as either `is_source` or `is_seeker`. Components without both are dropped. Those that fit
+    a task are searched there in one go, whatever their depth; hot ones are searched by the whole cluster.
+    """
+    nodes = materialize(connected_components(links).join(roles, "node", "left"))
+    mixed = aggregate(nodes, ["component"], has_both="bool_or(is_source) AND bool_or(is_seeker)").where("has_both")
+    nodes = lookup(nodes, mixed, ["component"], "left_semi")
+    both_ways = links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
+    steps = materialize(lookup(both_ways, nodes, ["node"], "inner").select("component", "node", "other", "is_source", "is_seeker"))
+
+    components = Groups.of(steps, "component")
+    small = steps.where(f"NOT {components.is_hot}").repartition("component").sortWithinPartitions("component")
+    found = small.mapInArrow(_search_components, "node string, source string, hops int")
+    if not components.hot:
+        return found
+    hot_steps = steps.where(components.is_hot).select("node", "other")
+    return found.unionByName(_search_by_joins(hot_steps, materialize(nodes.where(components.is_hot))))

@@ -1,0 +1,170 @@
+"""Joins, totals and ordered scans that stay parallel when one group holds a large share of all rows.
+
+A window sends each group to a single task. That is the best plan for nearly all batches, sessions and products,
+and a hopeless one for a scripted session with a billion requests. `Groups` therefore finds the hot groups first.
+All others get plain windows. Hot groups are cut into ordered slices that are scanned side by side, each starting
+from a summary of the slices before it. Both ways give the same rows.
+"""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from partsdock.functions.lists import struct_of
+from partsdock.session import materialize, shuffle_partitions
+
+HOT_ROWS_SETTING = "spark.partsdock.hotGroupRows"
+DEFAULT_HOT_ROWS = 250_000
+
+# Bounds what is collected and broadcast. A group outside the largest 10,000 has under 0.01% of the rows.
+MAX_HOT_GROUPS = 10_000
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that some frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
+    """Each group's last row by `order`, with further aggregates of the group. Combines before the shuffle."""
+    others = [column for column in rows.columns if column not in keys and column not in aggregates]
+    newest = aggregate(rows, keys, newest=f"max_by({struct_of(others)}, {struct_of(order)})", **aggregates)
+    return newest.select(*keys, "newest.*", *aggregates)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows`, which may crowd on one key, to a `table` of any size that has one row per key.
+
+    Spark broadcasts the table if it measures it as small, and otherwise splits crowded partitions, but it splits
+    only where both sides come straight from a shuffle. A table just aggregated by `keys` would skip its shuffle;
+    joining on a hash of the keys as well prevents that.
+    """
+    hashed = F.expr(f"xxhash64({', '.join(keys)})")
+    joined = rows.withColumn("_hash", hashed).join(table.withColumn("_hash", hashed), ["_hash", *keys], how)
+    return joined.drop("_hash")
+
+
+@dataclass(frozen=True)
+class Fold:
+    """An associative summary of a run of rows. `merge` joins the summaries of a farther and a nearer run."""
+
+    value: str
+    over_window: str
+    over_slice: str
+    merge: str
+
+
+def total(value: str) -> Fold:
+    """The sum, 0 over no rows."""
+    return Fold(value, "coalesce(sum({value}) OVER ({window}), 0)", "sum({value})", "{far} + {near}")
+
+
+def greatest(value: str) -> Fold:
+    return Fold(value, "max({value}) OVER ({window})", "max({value})", "greatest({far}, {near})")
+
+
+def nearest(value: str) -> Fold:
+    """The non-null value closest to the current row."""
+    return Fold(
+        value,
+        "last({value}, true) OVER ({window})",
+        "{last_by}({value}, {order}) FILTER (WHERE ({value}) IS NOT NULL)",
+        "coalesce({near}, {far})",
+    )
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Looks back and ahead within each group, along an order that has no ties and no nulls."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    sliced: bool = False
+
+    def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column per fold that summarises the group's earlier rows, without the row itself."""
+        return self._scan(rows, folds, "ASC")
+
+    def after(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column per fold that summarises the group's later rows, without the row itself."""
+        return self._scan(rows, folds, "DESC")
+
+    def _scan(self, rows: DataFrame, folds: dict[str, Fold], direction: str) -> DataFrame:
+        def window(keys: Sequence[str], order: Sequence[str]) -> str:
+            ordering = ", ".join(f"{column} {direction}" for column in order)
+            return f"PARTITION BY {', '.join(keys)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+        own_rows = window(("_group", "_slice") if self.sliced else self.keys, self.order)
+        near = {name: fold.over_window.format(value=fold.value, window=own_rows) for name, fold in folds.items()}
+        if not self.sliced:
+            return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in near.items()))
+
+        ends = {"last_by": "max_by" if direction == "ASC" else "min_by", "order": struct_of(self.order)}
+        summaries = aggregate(
+            rows,
+            ["_group", "_slice"],
+            **{name: fold.over_slice.format(value=fold.value, **ends) for name, fold in folds.items()},
+        )
+        other_slices = window(["_group"], ["_slice"])
+        far = [f"{fold.over_window.format(value=name, window=other_slices)} AS _{name}" for name, fold in folds.items()]
+        # Slices are ranges, so there are no more summaries than hot groups plus shuffle partitions.
+        carried = rows.join(F.broadcast(summaries.selectExpr("_group", "_slice", *far)), ["_group", "_slice"])
+        merged = [f"{fold.merge.format(far=f'_{name}', near=near[name])} AS {name}" for name, fold in folds.items()]
+        return materialize(carried.selectExpr(*rows.columns, *merged))
+
+
+@dataclass(frozen=True)
+class Groups:
+    """A grouping key, and the hashes of the groups that are too large for one task."""
+
+    keys: tuple[str, ...]
+    hot: tuple[int, ...] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> "Groups":
+        """Count the groups of `rows`. This runs a job, which reads the key columns only."""
+        hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        sizes = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hash").groupBy("hash").count()
+        largest = sizes.where(f"count > {hot_rows}").orderBy("count", ascending=False).take(MAX_HOT_GROUPS)
+        return cls(keys, tuple(row["hash"] for row in largest))
+
+    def refined(self, rows: DataFrame, *more_keys: str) -> "Groups":
+        """The same rows grouped more finely. Parts of groups that aren't hot need no counting."""
+        return Groups.of(rows, *self.keys, *more_keys) if self.hot else Groups((*self.keys, *more_keys))
+
+    @property
+    def is_hot(self) -> str:
+        """SQL: whether a row belongs to a hot group."""
+        hashes = ", ".join(f"{value}L" for value in self.hot)
+        return f"(xxhash64({', '.join(self.keys)}) IN ({hashes}))" if self.hot else "false"
+
+    def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
+        """Add to every row aggregates of its whole group, each given as one call such as `min(x)`."""
+        windowed = [f"{sql} OVER (PARTITION BY {', '.join(self.keys)}) AS {name}" for name, sql in aggregates.items()]
+        if not self.hot:
+            return rows.selectExpr("*", *windowed)
+        hot = self._hot_rows(rows)
+        hot = hot.join(F.broadcast(aggregate(hot, ["_group"], **aggregates)), "_group").drop("_group")
+        return materialize(rows.where(f"NOT {self.is_hot}").selectExpr("*", *windowed).unionByName(hot))
+
+    def in_order(
+        self, rows: DataFrame, order: Sequence[str], work: Callable[[DataFrame, Timeline], DataFrame]
+    ) -> DataFrame:
+        """Apply `work`, which may add columns and drop rows, giving it each group's timeline along `order`."""
+        plain = Timeline(self.keys, tuple(order))
+        if not self.hot:
+            return work(rows, plain)
+        ranges = self._hot_rows(rows).repartitionByRange(shuffle_partitions(rows.sparkSession), *self.keys, *order)
+        slices = materialize(ranges.selectExpr("*", "spark_partition_id() AS _slice"))
+        hot = work(slices, Timeline(self.keys, tuple(order), sliced=True)).drop("_group", "_slice")
+        return materialize(work(rows.where(f"NOT {self.is_hot}"), plain).unionByName(hot))
+
+    def _hot_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.is_hot).selectExpr("*", f"{struct_of(self.keys)} AS _group")

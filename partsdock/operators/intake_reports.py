@@ -1,0 +1,63 @@
+"""Feedback for vendors on how their forms fare."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from partsdock.functions.dates import utc_month
+from partsdock.functions.text import trimmed
+from partsdock.model import PRODUCT_KEY
+from partsdock.operators.groups import Groups, Timeline, aggregate, nearest, total
+from partsdock.operators.validation import broken_rules
+
+OUTCOMES = ("accepted", "invalid", "vendor_mismatch", "duplicate_sku")
+
+
+def intake_scorecard(admitted: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Outcomes per vendor and month, per vendor and overall. Unregistered vendors are pooled as '(unlisted)'."""
+    forms = admitted.join(vendors.selectExpr("vendor", "true AS listed"), "vendor", "left").selectExpr(
+        "if(listed, vendor, '(unlisted)') AS vendor",
+        f"{utc_month('submitted_at')} AS intake_month",
+        "outcome",
+        "if(outcome = 'accepted', struct(vendor, sku), NULL) AS product",
+    )
+    figures = [
+        "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'vendor' ELSE 'all' END AS grain",
+        "count(*) AS forms",
+        *(f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in OUTCOMES),
+        "count(DISTINCT product) AS accepted_products",
+    ]
+    totals = forms.rollup("vendor", "intake_month").agg(*map(F.expr, figures))
+    return totals.selectExpr("grain", "* EXCEPT (grain)", "accepted / forms AS acceptance_rate")
+
+
+def rank_rule_failures(checked: DataFrame, top: int = 3) -> DataFrame:
+    """The rules that reject most of each vendor's forms. The ranking sees one row per rule, not per form."""
+    rules = aggregate(
+        broken_rules(checked, f"{trimmed('vendor_name')} AS vendor"),
+        ["vendor", "field_name", "check_name"],
+        failures="sum(failures)",
+        forms="count(*)",
+        sole_cause_forms="count_if(sole_cause)",
+    )
+    place = "row_number() OVER (PARTITION BY vendor ORDER BY forms DESC, field_name, check_name)"
+    return rules.selectExpr("vendor", f"{place} AS place", "* EXCEPT (vendor)").where(f"place <= {top}")
+
+
+def _next_valid_form(forms: DataFrame, timeline: Timeline) -> DataFrame:
+    counted = timeline.after(forms, following=total("1"))
+    return timeline.after(counted, fix=nearest("if(ok, struct(submission_id, seconds, following), NULL)"))
+
+
+def resubmission_recovery(judged: DataFrame) -> DataFrame:
+    """For each invalid form, the next valid form of the same product, the failures in between and the wait."""
+    forms = judged.where("vendor <> '' AND sku <> ''").selectExpr(
+        "submission_id", *PRODUCT_KEY, "ok", "unix_seconds(submitted_at) AS seconds"
+    )
+    followed = Groups.of(forms, *PRODUCT_KEY).in_order(forms, ["submission_id"], _next_valid_form)
+    return followed.where("NOT ok").selectExpr(
+        "submission_id",
+        *PRODUCT_KEY,
+        "fix.submission_id AS fixed_by",
+        "following - fix.following - 1 AS failed_between",
+        "fix.seconds - seconds AS wait_seconds",
+    )

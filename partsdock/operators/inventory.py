@@ -1,0 +1,105 @@
+"""What lies in the lake: objects, their fingerprints, and the manifests and markers among them."""
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.documents import any_member, list_member, parse_object, text_member
+from partsdock.functions.paths import MARKERS, container_of, file_name_of, in_raw_folder, kind_of, vendor_of
+from partsdock.operators.groups import aggregate, latest
+
+# Manifest members and their columns. Only manifests of the older shape name an archive and its hash.
+MANIFEST_MEMBERS = {
+    "vendor": "vendor",
+    "timestamp": "manifest_time",
+    "azure_xml_blob": "azure_xml_blob",
+    "azure_pricing_blob": "azure_pricing_blob",
+    "azure_unified_blob": "azure_unified_blob",
+    "azure_assets_blob": "azure_assets_blob",
+    "assets_hash": "assets_hash",
+    "assets_uploaded_via": "assets_uploaded_via",
+}
+
+# The members of all kinds of marker, and how each is read.
+MARKER_MEMBERS = {
+    "submission_type": text_member,
+    "vendor": text_member,
+    "uploaded_at": text_member,
+    "vendor_type": text_member,
+    "uploaded_files": list_member,
+    "raw_vendor_path": text_member,
+    "next_step": text_member,
+    "uploaded_file": any_member,
+    "reviewed_pricing_path": text_member,
+    "action_required": text_member,
+}
+
+
+def fingerprint_objects(objects: DataFrame) -> DataFrame:
+    """Replace `file_bytes` by `size_bytes` and `sha256`, so that no later shuffle carries content."""
+    # A digest that is declared non-null keeps joins from adding a null test, which would hash everything twice.
+    return objects.selectExpr(
+        "* EXCEPT (file_bytes)", "bigint(octet_length(file_bytes)) AS size_bytes", "coalesce(sha2(file_bytes, 256), '') AS sha256"
+    )
+
+
+def locate_objects(objects: DataFrame) -> DataFrame:
+    """Add what each `object_path` tells: `container`, `vendor`, `kind` and `file_name`."""
+    return objects.selectExpr(
+        "object_path",
+        f"{container_of('object_path')} AS container",
+        f"{vendor_of('object_path')} AS vendor",
+        f"{kind_of('object_path')} AS kind",
+        f"{file_name_of('object_path')} AS file_name",
+        "* EXCEPT (object_path)",
+    )
+
+
+def raw_folder(objects: DataFrame, kind: str, vendor_column: str = "vendor") -> DataFrame:
+    """The objects anywhere under the vendors' raw `kind` folders, with the vendor's folder name."""
+    inside = objects.where(in_raw_folder("object_path", kind))
+    return inside.selectExpr("*", f"coalesce({vendor_of('object_path')}, '') AS {vendor_column}")
+
+
+def parse_manifests(files: DataFrame) -> DataFrame:
+    """Replace `file_bytes` by `readable` and the members of a manifest of either shape."""
+    documents = files.selectExpr("* EXCEPT (file_bytes)", f"explode(array({parse_object('file_bytes', MANIFEST_MEMBERS)})) AS document")
+    members = (f"{text_member('document', member)} AS {column}" for member, column in MANIFEST_MEMBERS.items())
+    return documents.selectExpr("* EXCEPT (document)", "document IS NOT NULL AS readable", *members)
+
+
+def _manifest_files(objects: DataFrame) -> DataFrame:
+    return raw_folder(objects, "logs", "folder_vendor").select("object_path", "folder_vendor", "file_bytes")
+
+
+def read_manifests(objects: DataFrame) -> DataFrame:
+    """A row per file in a vendor's `logs` folder. One that is no whole JSON object isn't `readable` and has nulls."""
+    return parse_manifests(_manifest_files(objects))
+
+
+def latest_manifests(objects: DataFrame) -> DataFrame:
+    """Each vendor's manifest with the greatest name, readable or not. Only that one is parsed."""
+    files = latest(_manifest_files(objects), ["folder_vendor"], ["object_path"], manifest_count="count(*)")
+    return parse_manifests(files).selectExpr(
+        "folder_vendor AS vendor", "object_path", "manifest_count", "readable", "manifest_time", "assets_hash"
+    )
+
+
+def read_markers(objects: DataFrame) -> DataFrame:
+    """A row per file in the marker folder, with `readable` and a column for every member a marker can have."""
+    files = objects.where(f"startswith(object_path, '{MARKERS}')")
+    documents = files.selectExpr("* EXCEPT (file_bytes)", f"explode(array({parse_object('file_bytes', MARKER_MEMBERS)})) AS document")
+    members = (f"{read('document', member)} AS {member}" for member, read in MARKER_MEMBERS.items())
+    return documents.selectExpr("* EXCEPT (document)", "document IS NOT NULL AS readable", *members)
+
+
+def contested_paths(claims: DataFrame, rank: str) -> DataFrame:
+    """The paths that several rows want to write, each with the highest `rank` among them as `winner`."""
+    counted = aggregate(claims, ["object_path"], winner=f"max({rank})", writers="count(*)")
+    return counted.where("writers > 1").drop("writers")
+
+
+def without_losers(files: DataFrame, contested: DataFrame, rank: str) -> DataFrame:
+    """Drop the files that a later one would overwrite, so that the result doesn't depend on the order of tasks.
+
+    Few paths are contested. Once written, they are normally small enough to broadcast, and no content is shuffled.
+    """
+    return files.join(contested, "object_path", "left").where(f"winner IS NULL OR winner = {rank}").drop("winner")

@@ -1,0 +1,105 @@
+"""Audits of the file lake. They change nothing."""
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.dates import PATH_TIME_SHAPE, path_time_seconds, utc_month
+from partsdock.functions.paths import APPROVED, FEED_EXTENSIONS, RAW, marker_path
+from partsdock.functions.text import filled, matches, one_of, quote
+from partsdock.operators.groups import Groups, aggregate, greatest, latest, lookup, nearest, union_all
+from partsdock.operators.inventory import locate_objects
+from partsdock.session import materialize
+
+_FEED_MEMBERS = ("azure_xml_blob", "azure_pricing_blob", "azure_unified_blob")
+_LISTED = f"array_distinct(array_compact(array({', '.join(_FEED_MEMBERS)})))"
+
+
+def _absent(expected: DataFrame, objects: DataFrame) -> DataFrame:
+    return expected.join(objects.selectExpr("object_path AS related_path"), "related_path", "left_anti")
+
+
+def integrity_findings(objects: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Where feed files, manifests and markers disagree: uploads that stopped halfway and files that went missing."""
+    listed = manifests.selectExpr("'missing_file' AS finding", "object_path", f"explode({_LISTED}) AS related_path")
+    announced = manifests.where("manifest_time IS NOT NULL").selectExpr(
+        "'no_marker' AS finding", "object_path", f"{marker_path('folder_vendor', 'manifest_time')} AS related_path"
+    )
+    feeds = locate_objects(objects).where(f"container = 'bronze' AND {one_of('kind', FEED_EXTENSIONS)}")
+    unlisted = feeds.join(listed.selectExpr("related_path AS object_path").distinct(), "object_path", "left_anti")
+    return union_all(
+        [
+            _absent(union_all([listed, announced]), objects).select("finding", "object_path", "related_path"),
+            manifests.where("NOT readable").selectExpr("'unreadable_manifest' AS finding", "object_path", "'' AS related_path"),
+            unlisted.selectExpr("'no_manifest' AS finding", "object_path", "'' AS related_path"),
+        ]
+    )
+
+
+def duplicate_content(inventory: DataFrame) -> DataFrame:
+    """Bytes that a vendor stores more than once within one kind, and the space that the extra copies take."""
+    groups = aggregate(
+        inventory.where("size_bytes > 0 AND vendor IS NOT NULL AND kind IS NOT NULL"),
+        ["container", "vendor", "kind", "sha256"],
+        copies="count(*)",
+        size_bytes="max(size_bytes)",
+        first_path="min(object_path)",
+        last_path="max(object_path)",
+    )
+    return groups.where("copies > 1").selectExpr("*", "size_bytes * (copies - 1) AS reclaimable_bytes")
+
+
+def storage_growth(inventory: DataFrame) -> DataFrame:
+    """Files and bytes per folder and month. The running total is taken over months, never over files."""
+    folder = ["container", "vendor", "kind"]
+    dated = inventory.selectExpr(*filled(*folder), f"{utc_month('modified_at')} AS storage_month", "size_bytes")
+    months = aggregate(dated, [*folder, "storage_month"], file_count="count(*)", total_bytes="sum(size_bytes)")
+    return months.selectExpr(
+        "*", f"sum(total_bytes) OVER (PARTITION BY {', '.join(folder)} ORDER BY storage_month) AS running_bytes"
+    )
+
+
+def review_lag(objects: DataFrame) -> DataFrame:
+    """Each landed price feed with its vendor's next reviewed pricing file: an as-of join on the times in their names."""
+    shapes = "|".join(
+        f"{layer}[^/]*/{kind}/{PATH_TIME_SHAPE}_{kind}[.]xlsx"
+        for layer, kind in ((RAW, "pricing"), (RAW, "unified"), (APPROVED, "pricing"))
+    )
+    files = locate_objects(objects.where(matches("object_path", shapes)))
+    timed = files.selectExpr(
+        "object_path",
+        "vendor",
+        "container = 'silver' AS is_review",
+        "explode(array(left(file_name, 19))) AS time_text",
+    ).selectExpr("* EXCEPT (time_text)", f"{path_time_seconds('time_text')} AS seconds")
+    ahead = Groups.of(files, "vendor").in_order(
+        timed.where("seconds IS NOT NULL"),
+        ["seconds", "is_review", "object_path"],
+        lambda rows, timeline: timeline.after(
+            rows,
+            review=nearest("if(is_review, struct(object_path, seconds), NULL)"),
+            last_feed=greatest("if(is_review, NULL, seconds)"),
+        ),
+    )
+    return ahead.where("NOT is_review").selectExpr(
+        "object_path",
+        "vendor",
+        "review.object_path AS review_path",
+        "review.seconds - seconds AS lag_seconds",
+        "CASE WHEN review IS NOT NULL THEN 'reviewed' WHEN last_feed > seconds THEN 'superseded' ELSE 'waiting' END AS status",
+    )
+
+
+def feed_snapshot(objects: DataFrame, manifests: DataFrame, moment: str) -> DataFrame:
+    """Each vendor's last manifest up to `moment` (like 2024-09-01_00-00-00) whose files all still exist."""
+    in_time = f"{matches('manifest_time', PATH_TIME_SHAPE)} AND manifest_time <= {quote(moment)}"
+    taken = materialize(
+        manifests.where(in_time).selectExpr("folder_vendor AS vendor", "object_path AS manifest_path", "manifest_time", *_FEED_MEMBERS)
+    )
+    # A manifest that lists nothing gets one null path, which no object has.
+    listed = taken.selectExpr("vendor", "manifest_path", "manifest_time", f"explode_outer({_LISTED}) AS related_path")
+    incomplete = _absent(listed, objects).drop("related_path").distinct()
+    complete = taken.join(incomplete.select("manifest_path"), "manifest_path", "left_anti")
+    chosen = materialize(latest(complete, ["vendor"], ["manifest_time", "manifest_path"]))
+
+    rivals = lookup(incomplete, chosen.selectExpr("vendor", "manifest_time AS chosen_time"), ["vendor"], "inner")
+    skipped = aggregate(rivals.where("manifest_time > chosen_time"), ["vendor"], skipped="count(*)")
+    return chosen.join(skipped, "vendor", "left").selectExpr(*chosen.columns, "coalesce(skipped, 0) AS skipped_newer")

@@ -1,0 +1,115 @@
+"""The current state of each product across all batches, and flaws that only show across batches."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.lists import struct_of
+from partsdock.functions.text import ascii_upper, filled, matches, one_of, or_empty
+from partsdock.model import ATTRIBUTES, DESCRIPTIONS, EXTENDED_INFO, ITEM_MASTER, PRICE_LINE_KEY, PRODUCT_KEY
+from partsdock.operators.groups import Groups, Timeline, aggregate, latest, lookup, nearest, total, union_all
+
+ITEM_CELLS = tuple(column for column in ITEM_MASTER.columns if column not in PRODUCT_KEY)
+
+
+def current_items(items: DataFrame, cells: Sequence[str] = ITEM_CELLS) -> DataFrame:
+    """Each product's version with the highest `submission_id`, reduced to `cells`."""
+    return latest(items.selectExpr(*PRODUCT_KEY, "submission_id", *filled(*cells)), PRODUCT_KEY, ["submission_id"])
+
+
+def merge_actions(master: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The arriving current items, each with what upserting it does to the master, as `merge_action`."""
+    old = master.selectExpr(*PRODUCT_KEY, f"{struct_of(ITEM_CELLS)} AS old")
+    return arriving.join(old, list(PRODUCT_KEY), "left").selectExpr(
+        *arriving.columns,
+        f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {struct_of(ITEM_CELLS)} THEN 'unchanged' ELSE 'updated' END AS merge_action",
+    )
+
+
+@dataclass(frozen=True)
+class Marks:
+    """Rows that add ('A'), modify ('M' or '') or delete ('D') the line with their `key`, by `submission_id` and `pos`.
+
+    `place` identifies a row. A row whose `name` column is empty addresses no line.
+    """
+
+    rows: DataFrame
+    key: tuple[str, ...]
+    place: tuple[str, ...]
+    name: str
+
+    @property
+    def set_aside_reason(self) -> str:
+        return f"""CASE WHEN change_type NOT IN ('A', 'M', 'D', '') THEN 'unknown_change_type'
+                        WHEN {self.name} = '' THEN 'no_{self.name}' END"""
+
+
+def price_marks(prices: DataFrame) -> Marks:
+    cells = filled("pricing_amount", "core_cost", "effective_date", "start_date", "end_date")
+    rows = prices.selectExpr(
+        *filled(*PRICE_LINE_KEY), "submission_id", "pos", *cells, f"{or_empty('pricing_change_type')} AS change_type"
+    )
+    return Marks(rows, PRICE_LINE_KEY, ("submission_id", "pos"), "pricing_method")
+
+
+def detail_marks(details: DataFrame) -> Marks:
+    """The three sheets whose rows start with a change type, a name and a value."""
+    sheets = [section.sheet_name for section in (DESCRIPTIONS, EXTENDED_INFO, ATTRIBUTES)]
+    cells = (f"{or_empty(f'get(cells, {at})')} AS {name}" for at, name in enumerate(("change_type", "entry_name", "entry_value")))
+    rows = details.where(one_of("sheet", sheets)).selectExpr(*PRODUCT_KEY, "sheet", *cells, "submission_id", "pos")
+    return Marks(rows, (*PRODUCT_KEY, "sheet", "entry_name"), ("submission_id", "sheet", "pos"), "entry_name")
+
+
+def fold_marks(rows: DataFrame, key: Sequence[str], lines: DataFrame | None = None) -> DataFrame:
+    """Each line's last mark and its number of `changes`, continuing from earlier `lines`.
+
+    Only the last mark matters. Deleted lines stay as such, so that a late, older mark can't bring one back.
+    """
+    history = union_all([rows.selectExpr("*", "1L AS changes"), *([] if lines is None else [lines])])
+    return latest(history, key, ["submission_id", "pos"], changes="sum(changes)")
+
+
+def existing_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("change_type <> 'D'").drop("change_type")
+
+
+def _status_runs(versions: DataFrame, timeline: Timeline) -> DataFrame:
+    counted = timeline.before(timeline.after(versions, following=total("1")), previous=nearest("product_status"))
+    starts = timeline.before(counted.where("previous IS DISTINCT FROM product_status"), earlier_runs=total("1"))
+    return timeline.after(starts, next_run=nearest("struct(stored_at, following)"))
+
+
+def status_history(items: DataFrame) -> DataFrame:
+    """Each product's runs of equal status as periods of validity, in order of storage time."""
+    versions = items.where("product_status <> ''").select(*PRODUCT_KEY, "product_status", "stored_at", "submission_id")
+    runs = Groups.of(versions, *PRODUCT_KEY).in_order(versions, ["stored_at", "submission_id"], _status_runs)
+    return runs.selectExpr(
+        *PRODUCT_KEY,
+        "int(earlier_runs + 1) AS version_no",
+        "product_status",
+        "stored_at AS valid_from",
+        "next_run.stored_at AS valid_to",
+        "following - coalesce(next_run.following, -1) AS submissions",
+    )
+
+
+def barcode_conflicts(items: DataFrame) -> DataFrame:
+    """Current products whose barcode, padded to a 14-digit GTIN, another current product has too."""
+    coded = current_items(items, ["barcode_number"]).where(matches("barcode_number", "[0-9]{12}|[0-9]{14}"))
+    products = coded.selectExpr(*PRODUCT_KEY, "lpad(barcode_number, 14, '0') AS gtin")
+    claims = aggregate(products, ["gtin"], product_count="count(*)", vendor_count="count(DISTINCT vendor)")
+    shared = lookup(products, claims.where("product_count > 1"), ["gtin"], "inner")
+    return shared.select(*PRODUCT_KEY, "gtin", "product_count", "vendor_count")
+
+
+def sku_spelling_variants(items: DataFrame) -> DataFrame:
+    """A vendor's SKUs that differ only in case, spaces or punctuation, with the spelling it uses most."""
+    bare = "translate(sku, ' -._/', '')"
+    spellings = aggregate(items, PRODUCT_KEY, submissions="count(*)").selectExpr("*", f"{ascii_upper(bare)} AS sku_key")
+    spellings = spellings.where("sku_key <> ''")
+    families = aggregate(
+        spellings, ["vendor", "sku_key"], spellings="count(*)", preferred_sku="min_by(sku, struct(-submissions, sku))"
+    )
+    variants = lookup(spellings, families.where("spellings > 1"), ["vendor", "sku_key"], "inner")
+    return variants.select(*PRODUCT_KEY, "sku_key", "submissions", "spellings", "preferred_sku")

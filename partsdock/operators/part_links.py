@@ -1,0 +1,101 @@
+"""Following the links between parts: cross-references to other brands, and returnable cores."""
+
+from pyspark.sql import DataFrame
+
+from partsdock.model import PART_INTERCHANGE, PRODUCT_KEY
+from partsdock.operators.catalog import stored_section
+from partsdock.operators.graphs import connected_components, nearest_sources
+from partsdock.operators.groups import aggregate, latest, lookup, union_all
+from partsdock.operators.master import current_items
+from partsdock.session import materialize, materialize_and_count
+
+# A brand and a part number make one node name that sorts like the pair: NUL is escaped and two NULs separate them.
+_NUL, _ESCAPED_NUL, _SEPARATOR = r"'\u0000'", r"'\u0000\u0001'", r"'\u0000\u0000'"
+
+
+def _node(brand: str, part_number: str) -> str:
+    return f"concat(replace({brand}, {_NUL}, {_ESCAPED_NUL}), {_SEPARATOR}, {part_number})"
+
+
+def _brand(node: str) -> str:
+    return f"replace(substring_index({node}, {_SEPARATOR}, 1), {_ESCAPED_NUL}, {_NUL})"
+
+
+def _part_number(node: str) -> str:
+    return f"substr({node}, instr({node}, {_SEPARATOR}) + 2)"
+
+
+def interchange_links(details: DataFrame) -> DataFrame:
+    """A link from the product to each number it is cross-referenced with. Placeholders and deletions link nothing."""
+    rows = stored_section(details, PART_INTERCHANGE)
+    named = rows.where("change_type <> 'D' AND brand_label <> '' AND part_number NOT IN ('', 'N/A')")
+    return named.selectExpr(f"{_node('vendor', 'sku')} AS node", f"{_node('brand_label', 'part_number')} AS other")
+
+
+def interchange_groups(details: DataFrame) -> DataFrame:
+    """Every part with the smallest member and the size of its group of interchangeable parts."""
+    components = connected_components(interchange_links(details))
+    groups = aggregate(components, ["component"], smallest="min(node)", group_size="count(*)")
+    return lookup(components, groups, ["component"]).selectExpr(
+        f"{_brand('node')} AS brand",
+        f"{_part_number('node')} AS part_number",
+        f"{_brand('smallest')} AS group_brand",
+        f"{_part_number('smallest')} AS group_part_number",
+        "group_size",
+    )
+
+
+def active_substitutes(details: DataFrame, items: DataFrame) -> DataFrame:
+    """For every obsolete product, the active one that the fewest cross-references lead to, if any."""
+    products = materialize(
+        current_items(items, ["product_status"])
+        .where("product_status IN ('Active', 'Obsolete')")
+        .selectExpr(f"{_node('vendor', 'sku')} AS node", "product_status = 'Active' AS is_source", "product_status = 'Obsolete' AS is_seeker")
+    )
+    found = nearest_sources(interchange_links(details).distinct(), products)
+    return products.where("is_seeker").join(found, "node", "left").selectExpr(
+        f"{_brand('node')} AS vendor",
+        f"{_part_number('node')} AS sku",
+        f"{_brand('source')} AS substitute_vendor",
+        f"{_part_number('source')} AS substitute_sku",
+        "hops",
+    )
+
+
+def core_part_chains(prices: DataFrame) -> DataFrame:
+    """Follow each product's core part number, through the same vendor's products, to the final core.
+
+    In each pass a walk continues with the whole walk of the part it has reached, so its length doubles. While a
+    finite walk is unfinished, some walk ends in every pass; after a pass that ends none, the rest are circular.
+    """
+    cores = prices.where("pricing_method = 'Core Pricing' AND core_part_number <> ''")
+    decided = latest(
+        cores.select(*PRODUCT_KEY, "submission_id", "pos", "core_part_number", "pricing_change_type"),
+        PRODUCT_KEY,
+        ["submission_id", "pos"],
+    )
+    walking = materialize(
+        decided.where("pricing_change_type IS DISTINCT FROM 'D'").selectExpr(
+            *PRODUCT_KEY, "core_part_number", "core_part_number AS reached", "1L AS hops", "false AS ended"
+        )
+    )
+    finished, newly_ended = [], True
+    while newly_ended:
+        onward = union_all([walking, *finished]).selectExpr("vendor", "sku AS reached", "struct(reached, hops, ended) AS onward")
+        longer = walking.join(onward, ["vendor", "reached"], "left").selectExpr(
+            *PRODUCT_KEY,
+            "core_part_number",
+            "coalesce(onward.reached, reached) AS reached",
+            "hops + coalesce(onward.hops, 0) AS hops",
+            "coalesce(onward.ended, true) AS ended",
+        )
+        longer, newly_ended = materialize_and_count(longer, "ended")
+        finished.append(longer.where("ended"))
+        walking = longer.where("NOT ended")
+    return union_all([walking, *finished]).selectExpr(
+        *PRODUCT_KEY,
+        "core_part_number",
+        "if(ended, reached, NULL) AS final_core",
+        "int(if(ended, hops, NULL)) AS hops",
+        "NOT ended AS circular",
+    )

@@ -1,0 +1,153 @@
+"""Questions that pricing review asks of the stored Pricing table. Null and '' mean the same throughout."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.dates import proper_date
+from partsdock.functions.lists import array_of
+from partsdock.functions.numbers import MONEY, is_plain
+from partsdock.functions.text import filled, matches, or_empty
+from partsdock.model import PRICE_LINE_KEY, PRODUCT_KEY
+from partsdock.operators.groups import Groups, aggregate, greatest, latest, lookup, nearest, total
+from partsdock.session import materialize, shuffle_partitions
+
+_NOT_DELETED = "pricing_change_type IS DISTINCT FROM 'D'"
+
+# Lengths in days of the calendar blocks on which offers meet. The last one is longer than any period.
+_BLOCK_DAYS = (16, 256, 4096, 2**22)
+
+
+def with_amounts(prices: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose `pricing_amount` is a plain number, as their place, `amount` and the given select list."""
+    priced = prices.where(is_plain("pricing_amount"))
+    return priced.selectExpr("submission_id", "pos", f"try_cast(pricing_amount AS {MONEY}) AS amount", *columns)
+
+
+def effective_prices(prices: DataFrame, day: date) -> DataFrame:
+    """The regular price of every product, level and tier on `day`, with the lowest promotion running then."""
+    today = f"DATE '{day.isoformat()}'"
+    offer = [*PRODUCT_KEY, "pricing_type", "currency"]
+    tier = [*offer, "tier_min_qty"]
+
+    dated = with_amounts(prices, *filled(*tier), f"{proper_date('effective_date')} AS effective_date", f"{_NOT_DELETED} AS stands")
+    regular = latest(dated.where(f"effective_date <= {today}"), tier, ["effective_date", "submission_id", "pos"])
+    running = prices.where(
+        f"pricing_method = 'Promo Pricing' AND {_NOT_DELETED} AND {today} BETWEEN {proper_date('start_date')} AND {proper_date('end_date')}"
+    )
+    promotions = aggregate(with_amounts(running, *filled(*offer)), offer, promo_price="min(amount)")
+    return lookup(regular.where("stands"), promotions, offer).selectExpr(
+        *tier, "submission_id", "effective_date", "amount AS regular_price", "promo_price"
+    )
+
+
+def price_changes(prices: DataFrame) -> DataFrame:
+    """Every price that differs from the same price line in the vendor's previous submission of it."""
+    quoted = with_amounts(prices.where(_NOT_DELETED), *filled(*PRICE_LINE_KEY))
+    final = latest(quoted, [*PRICE_LINE_KEY, "submission_id"], ["pos"])
+    paired = Groups.of(quoted, *PRICE_LINE_KEY).in_order(
+        final, ["submission_id"], lambda rows, timeline: timeline.before(rows, old=nearest("struct(submission_id, amount)"))
+    )
+    return paired.where("amount <> old.amount").selectExpr(
+        "submission_id",
+        "pos",
+        *PRODUCT_KEY,
+        "old.submission_id AS previous_submission_id",
+        "old.amount AS old_amount",
+        "amount AS new_amount",
+        "try_divide(double(amount - old.amount), double(old.amount)) AS change_ratio",
+    )
+
+
+def overlapping_offers(prices: DataFrame) -> DataFrame:
+    """Each pair of like offers for a product that share a day.
+
+    Two periods overlap if the later start falls inside the other period. Each period is filed under the one or two
+    calendar blocks that it touches, in a block length that suits it, and each start under its block of every length.
+    So only neighbours in time are compared, however long the history or a period is.
+    """
+    alike = [*PRODUCT_KEY, "pricing_method", "pricing_type", "currency"]
+    dated = prices.where(f"{_NOT_DELETED} AND start_date <> '' AND start_date <= end_date").selectExpr(
+        *filled(*alike),
+        f"unix_date({proper_date('start_date')}) AS first_day",
+        f"unix_date({proper_date('end_date')}) AS last_day",
+        "struct(submission_id, pos) AS place",
+    )
+    offers = materialize(dated.where("first_day <= last_day").distinct())
+
+    def block(day: str, days: object) -> str:
+        return f"struct({days} AS days, floor({day} / {days}) AS number)"
+
+    # In a hot group the starts are dealt out to lanes, and every period visits each lane.
+    lanes = f"if({Groups.of(offers, *alike).is_hot}, {shuffle_partitions(prices.sparkSession)}, 1)"
+    fitting = " ".join(f"WHEN last_day - first_day < {days} THEN {days}" for days in _BLOCK_DAYS)
+    periods = (
+        offers.selectExpr("*", f"CASE {fitting} END AS days")
+        .selectExpr("*", f"explode(array_distinct(array({block('first_day', 'days')}, {block('last_day', 'days')}))) AS block")
+        .selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lane")
+    )
+    starts = offers.selectExpr(
+        *alike,
+        f"explode({array_of(block('first_day', days) for days in _BLOCK_DAYS)}) AS block",
+        f"pmod(hash(place), {lanes}) AS lane",
+        "struct(first_day, last_day, place) AS later",
+    )
+    pairs = periods.join(starts, [*alike, "block", "lane"]).where(
+        "later.first_day <= last_day AND (first_day < later.first_day OR (first_day = later.first_day AND place < later.place))"
+    )
+    return pairs.selectExpr(
+        "least(place, later.place).submission_id AS submission_id",
+        "least(place, later.place).pos AS pos",
+        "greatest(place, later.place).submission_id AS other_submission_id",
+        "greatest(place, later.place).pos AS other_pos",
+        *PRODUCT_KEY,
+        "date_from_unix_date(later.first_day) AS overlap_start",
+        "least(last_day, later.last_day) - later.first_day + 1 AS overlap_days",
+    )
+
+
+def tier_conflicts(prices: DataFrame) -> DataFrame:
+    """Quantity tiers of one submission that are inverted, overlap earlier tiers or leave a gap after them."""
+    ladder = ["submission_id", "pricing_method", "pricing_type", "currency"]
+    whole = f"{matches('tier_min_qty', '[0-9]{1,12}')} AND {matches(or_empty('tier_max_qty'), '[0-9]{0,12}')}"
+    tiers = prices.where(whole).selectExpr(
+        "submission_id",
+        "pos",
+        *PRODUCT_KEY,
+        *filled(*ladder[1:]),
+        "try_cast(tier_min_qty AS bigint) AS tier_min",
+        "try_cast(nullif(tier_max_qty, '') AS bigint) AS tier_max",
+    )
+    covers = f"if(tier_max < tier_min, NULL, coalesce(tier_max, {10**12}))"
+    climbed = Groups.of(tiers, *ladder).in_order(
+        tiers.distinct(), ["tier_min", "pos"], lambda rows, timeline: timeline.before(rows, reach=greatest(covers))
+    )
+    finding = """CASE WHEN tier_max < tier_min THEN 'inverted'
+                      WHEN tier_min <= reach THEN 'overlap'
+                      WHEN tier_min > reach + 1 THEN 'gap' END"""
+    found = climbed.selectExpr("submission_id", "pos", *PRODUCT_KEY, f"{finding} AS finding", "tier_min", "tier_max")
+    return found.where("finding IS NOT NULL")
+
+
+def price_outliers(prices: DataFrame, items: DataFrame, factor: int = 5, min_peers: int = 10) -> DataFrame:
+    """Prices more than `factor` times above or below the exact lower median of their commodity class.
+
+    The median is read off running counts of the distinct amounts, so no class is gathered in one place.
+    """
+    peers = ["unspsc", "currency", "pricing_type"]
+    quoted = with_amounts(prices, *PRODUCT_KEY, *filled("currency", "pricing_type")).where("amount > 0").distinct()
+    classed = materialize(quoted.join(items.where("unspsc <> ''").select("submission_id", "unspsc"), "submission_id"))
+
+    ranked = Groups.of(classed, *peers).in_order(
+        aggregate(classed, [*peers, "amount"], prices="count(*)"),
+        ["amount"],
+        lambda rows, timeline: timeline.after(timeline.before(rows, cheaper=total("prices")), dearer=total("prices")),
+    )
+    medians = ranked.where("cheaper < prices + dearer AND dearer <= cheaper + prices").selectExpr(
+        *peers, "amount AS peer_median", "cheaper + prices + dearer AS peer_count"
+    )
+    compared = lookup(classed, medians.where(f"peer_count >= {min_peers}"), peers, "inner")
+    finding = f"CASE WHEN amount > peer_median * {factor} THEN 'high' WHEN amount * {factor} < peer_median THEN 'low' END"
+    return compared.selectExpr(
+        "submission_id", "pos", *PRODUCT_KEY, "unspsc", "amount", "peer_median", "peer_count", f"{finding} AS finding"
+    ).where("finding IS NOT NULL")

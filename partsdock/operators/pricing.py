@@ -1,0 +1,162 @@
+"""The Pricing table: a row per price level, filled according to the level's pricing method."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.lists import length_of
+from partsdock.functions.numbers import four_places, to_double
+from partsdock.functions.text import any_of, case_of, one_of, or_empty, trimmed
+from partsdock.model import EHC_FEES, LEVEL_LISTS, PRICING, PRODUCT_KEY
+from partsdock.operators.forms import OWNER, align_lists, entry_at_i
+from partsdock.sources.codes import CodeLists
+
+# Pricing columns that every level fills, and the form lists they come from.
+HEADER_CELLS = {
+    "currency": "level_currency",
+    "moq_unit": "level_moq_uom",
+    "moq": "level_moq_qty",
+    "pricing_change_type": "level_price_change_type",
+    "pricing_type": "level_type",
+    "tier_min_qty": "level_tier_min_qty",
+    "tier_max_qty": "level_tier_max_qty",
+}
+
+# Pricing columns that each method fills. A discount level's amount is its base price until the discount is applied.
+METHOD_CELLS = {
+    "net_cost": {
+        "list_price": "level_net_list_price",
+        "pricing_amount": "level_net_net_cost",
+        "effective_date": "level_net_effective_date",
+    },
+    "price_levels": {
+        "list_price": "level_pl_list_price",
+        "jobber_price": "level_pl_jobber_price",
+        "pricing_amount": "level_pl_net_cost",
+        "effective_date": "level_pl_effective_date",
+    },
+    "discount_based": {
+        "list_price": "level_db_list_price_opt",
+        "discount_pct": "level_db_discount_pct",
+        "pricing_amount": "level_db_base_price",
+        "effective_date": "level_db_effective_date",
+    },
+    "ehc_based": {"pricing_amount": "level_ehc_base_price", **{fee: f"level_{fee}" for fee in EHC_FEES}},
+    "promo_pricing": {
+        "pricing_amount": "level_pr_promo_price",
+        "start_date": "level_pr_start_date",
+        "end_date": "level_pr_end_date",
+    },
+    "quote_pricing": {
+        "pricing_amount": "level_qt_price",
+        "start_date": "level_qt_start_date",
+        "end_date": "level_qt_end_date",
+        "notes": "level_qt_number",
+    },
+    "tender_pricing": {
+        "pricing_amount": "level_td_price",
+        "start_date": "level_td_start_date",
+        "end_date": "level_td_end_date",
+        "notes": "level_td_number",
+    },
+    "core_pricing": {"core_part_number": "level_core_part_number", "core_cost": "level_core_list_price"},
+}
+
+# Cells that a method words or computes from the values copied above.
+METHOD_RESULTS = {
+    "discount_based": {"pricing_amount": f"coalesce({four_places('discounted')}, pricing_amount)"},
+    "ehc_based": {"notes": "'EHC fees provided by region.'"},
+    "quote_pricing": {"notes": "if(notes = '', '', concat('Quote #: ', notes))"},
+    "tender_pricing": {"notes": "if(notes = '', '', concat('Tender #: ', notes))"},
+}
+
+# A level is in use if one of the first lists has more than white space, or one of the second has anything at all.
+_USED_IF_FILLED = ("level_type", "level_pricing_method", "level_currency", "level_moq_uom", "level_moq_qty")
+_USED_IF_TOUCHED = (
+    *METHOD_CELLS["net_cost"].values(),
+    *METHOD_CELLS["price_levels"].values(),
+    "level_db_base_price",
+    "level_db_discount_pct",
+    "level_db_effective_date",
+    "level_ehc_base_price",
+    "level_pr_promo_price",
+    "level_qt_price",
+    "level_td_price",
+)
+
+
+def is_used(value: Callable[[str], str]) -> str:
+    """SQL, never null: whether a level is subject to validation. `value` gives the level's entry of a list."""
+    signs = [*(trimmed(value(name)) for name in _USED_IF_FILLED), *(or_empty(value(name)) for name in _USED_IF_TOUCHED)]
+    return any_of(f"{sign} <> ''" for sign in signs)
+
+
+def _is_priced(value: Callable[[str], str]) -> str:
+    """A level with nothing but a core charge escapes validation and still gets its Pricing row."""
+    return any_of([is_used(value), *(f"{value(name)} <> ''" for name in METHOD_CELLS["core_pricing"].values())])
+
+
+def price_row_count() -> str:
+    """SQL: how many rows a form gives to the Pricing table."""
+    return f"bigint({length_of(f'filter(level_type, (level, i) -> {_is_priced(entry_at_i)})')})"
+
+
+def align_price_levels(forms: DataFrame, lists: Sequence[str] = LEVEL_LISTS) -> DataFrame:
+    """A row per entry of `level_type`, with its trimmed `method_code`. Shorter lists are padded with nulls."""
+    lists = list(dict.fromkeys(("level_type", "level_pricing_method", *lists)))
+    levels = align_lists(forms, lists, length_of("level_type"))
+    return levels.selectExpr("*", f"{trimmed('level_pricing_method')} AS method_code")
+
+
+def _method_lists(methods: Sequence[str]) -> list[str]:
+    return [name for method in methods for name in METHOD_CELLS[method].values()]
+
+
+def _method_columns(methods: Sequence[str]) -> list[str]:
+    used = {column for method in methods for column in (*METHOD_CELLS[method], *METHOD_RESULTS.get(method, ()))}
+    return [column for column in PRICING.columns if column in used]
+
+
+def _apply_methods(levels: DataFrame, methods: Sequence[str]) -> DataFrame:
+    """Add the columns that `methods` fill. The method picks a list before any trimming, so each cell is trimmed once."""
+
+    def by_method(table: dict[str, dict[str, str]], column: str, otherwise: str) -> str:
+        branches = {method: table[method][column] for method in methods if column in table.get(method, ())}
+        return case_of("method_code", branches, otherwise)
+
+    columns = _method_columns(methods)
+    copied = levels.selectExpr("*", *(f"{trimmed(by_method(METHOD_CELLS, name, 'NULL'))} AS {name}" for name in columns))
+    if "discount_based" in methods:
+        net = f"{to_double('pricing_amount')} * (1 - if(discount_pct = '', 0, {to_double('discount_pct')}))"
+        copied = copied.selectExpr("*", f"CASE WHEN method_code = 'discount_based' THEN {net} END AS discounted")
+    return copied.selectExpr(*levels.columns, *(f"{by_method(METHOD_RESULTS, name, name)} AS {name}" for name in columns))
+
+
+def method_prices(forms: DataFrame, *methods: str) -> DataFrame:
+    """The levels of some pricing methods with just the columns those fill. Other methods' lists aren't read."""
+    levels = align_price_levels(forms, _method_lists(methods)).where(one_of("method_code", methods))
+    return _apply_methods(levels, methods).selectExpr("submission_id", "pos", "method_code", *_method_columns(methods))
+
+
+def pricing_table(forms: DataFrame, codes: CodeLists) -> DataFrame:
+    """All 35 Pricing columns for every level that holds something. Cells that a method doesn't fill are ''."""
+    methods = list(METHOD_CELLS)
+    levels = align_price_levels(forms, [*HEADER_CELLS.values(), *_method_lists(methods)]).where(_is_priced(str))
+    cells = {
+        **{column: column for column in (*PRODUCT_KEY, *_method_columns(methods))},
+        **{column: trimmed(name) for column, name in HEADER_CELLS.items()},
+        "pricing_method": codes.label("pricing_method", "method_code"),
+    }
+    cells["pricing_change_type"] = f"coalesce(nullif({cells['pricing_change_type']}, ''), 'A')"
+    projection = (f"{cells[column]} AS {column}" if column in cells else f"'' AS {column}" for column in PRICING.columns)
+    return _apply_methods(levels, methods).selectExpr("submission_id", "batch_id", "pos", *projection)
+
+
+def product_summary(forms: DataFrame, codes: CodeLists) -> DataFrame:
+    """A line per form: whose product it is, its status, and the labels of its pricing methods in order."""
+    methods = f"transform(level_type, (level, i) -> if({_is_priced(entry_at_i)}, {trimmed(entry_at_i('level_pricing_method'))}, NULL))"
+    labels = f"transform({methods}, code -> {codes.label('pricing_method', 'code')})"
+    listed = f"array_join(sort_array(array_distinct({labels})), ', ')"
+    return forms.selectExpr(
+        *OWNER, f"{trimmed('product_status')} AS product_status", f"{or_empty(listed)} AS pricing_methods"
+    )

@@ -1,0 +1,177 @@
+"""The rule book for product forms, in the order in which errors are reported."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from enum import Enum
+
+from partsdock.functions.dates import utc_day
+from partsdock.functions.numbers import is_numeric, to_double
+from partsdock.functions.text import matches, quote, trimmed
+from partsdock.model import EHC_FEES
+from partsdock.sources.codes import CodeLists
+
+
+class Topic(Enum):
+    """Groups of rules that can be applied on their own."""
+
+    ITEM_FIELDS = "item fields"
+    BARCODE = "barcode"
+    QUANTITIES = "quantities"
+    DESCRIPTION_LENGTH = "description length"
+    PRICING_PRESENT = "pricing present"
+    LEVEL_HEADER = "level header"
+    COST_METHODS = "cost methods"
+    EHC = "environmental charges"
+    DATED_OFFERS = "dated offers"
+
+
+@dataclass(frozen=True)
+class Cell:
+    """What a check may look at, as SQL: a field's trimmed value and the other fields of the same form or level."""
+
+    field: str
+    raw: Callable[[str], str]
+    codes: CodeLists
+
+    @property
+    def value(self) -> str:
+        return self.beside(self.field)
+
+    def beside(self, field: str) -> str:
+        return trimmed(self.raw(field))
+
+
+@dataclass(frozen=True)
+class Check:
+    name: str
+    fails: Callable[[Cell], str]
+
+
+@dataclass(frozen=True)
+class FieldRule:
+    """An empty value fails only if it is required. Any other value is reported under the first check it fails."""
+
+    topic: Topic
+    field: str
+    required: bool
+    checks: tuple[Check, ...]
+
+
+def required(topic: Topic, field: str, *checks: Check) -> FieldRule:
+    return FieldRule(topic, field, True, checks)
+
+
+def optional(topic: Topic, field: str, *checks: Check) -> FieldRule:
+    return FieldRule(topic, field, False, checks)
+
+
+def listed(list_name: str) -> Check:
+    return Check("not_listed", lambda cell: f"NOT {cell.codes.contains(list_name, cell.value)}")
+
+
+def shaped(name: str, pattern: str) -> Check:
+    return Check(name, lambda cell: f"NOT {matches(cell.value, pattern)}")
+
+
+def barcode_length(name: str, barcode_type: str, *lengths: int) -> Check:
+    allowed = ", ".join(map(str, lengths))
+    return Check(
+        name,
+        lambda cell: f"{cell.beside('barcode_type')} = {quote(barcode_type)} AND length({cell.value}) NOT IN ({allowed})",
+    )
+
+
+def not_before(start_field: str) -> Check:
+    return Check("before_start", lambda cell: f"{cell.value} < {cell.beside(start_field)}")
+
+
+NUMBER = Check("not_numeric", lambda cell: f"NOT {is_numeric(cell.value)}")
+# Spark ranks NaN above every number; as a discount it is neither too small nor too large.
+FRACTION = Check("out_of_range", lambda cell: f"nanvl({to_double(cell.value)}, 0D) NOT BETWEEN 0 AND 1")
+# Dates are compared as text and never parsed.
+NOT_PAST = Check("in_past", lambda cell: f"{cell.value} < string({utc_day('submitted_at')})")
+
+
+def _cost_rules(prefix: str, *prices: str, fraction: str | None = None) -> tuple[FieldRule, ...]:
+    return (
+        *(required(Topic.COST_METHODS, f"{prefix}_{price}", NUMBER) for price in prices),
+        *([required(Topic.COST_METHODS, f"{prefix}_{fraction}", NUMBER, FRACTION)] if fraction else []),
+        required(Topic.COST_METHODS, f"{prefix}_effective_date", NOT_PAST),
+    )
+
+
+def _offer_rules(prefix: str, price: str) -> tuple[FieldRule, ...]:
+    return (
+        required(Topic.DATED_OFFERS, f"{prefix}_{price}", NUMBER),
+        required(Topic.DATED_OFFERS, f"{prefix}_start_date"),
+        required(Topic.DATED_OFFERS, f"{prefix}_end_date", not_before(f"{prefix}_start_date")),
+    )
+
+
+# Whether a vendor is registered is a join, not a check; see `validation.with_violations`.
+ITEM_RULES = (
+    required(Topic.ITEM_FIELDS, "vendor_name"),
+    required(Topic.ITEM_FIELDS, "sku"),
+    optional(Topic.ITEM_FIELDS, "unspsc_code", shaped("format", "[0-9]{8}")),
+    optional(Topic.ITEM_FIELDS, "hazmat_flag", listed("hazmat_flag")),
+    optional(Topic.ITEM_FIELDS, "product_status", listed("product_status")),
+    optional(
+        Topic.BARCODE,
+        "barcode_number",
+        shaped("not_digits", "[0-9]+"),
+        barcode_length("upc_length", "UPC", 12),
+        barcode_length("ean_length", "EAN", 14),
+        barcode_length("untyped_length", "", 12, 14),
+    ),
+    optional(Topic.ITEM_FIELDS, "barcode_type", listed("barcode_type")),
+    optional(Topic.ITEM_FIELDS, "quantity_uom", listed("quantity_uom")),
+    optional(Topic.QUANTITIES, "quantity_size", NUMBER),
+)
+
+# Description codes whose text must be short, and how short.
+SHORT_DESCRIPTION_CODES = ("DES", "SHO")
+SHORT_DESCRIPTION_LENGTH = 40
+
+LEVEL_RULES = (
+    required(Topic.LEVEL_HEADER, "level_type", listed("level_type")),
+    required(Topic.LEVEL_HEADER, "level_pricing_method", listed("pricing_method")),
+    required(Topic.LEVEL_HEADER, "level_currency", listed("currency")),
+    optional(Topic.QUANTITIES, "level_moq_qty", NUMBER),
+    optional(Topic.QUANTITIES, "level_moq_uom", listed("quantity_uom")),
+    optional(Topic.QUANTITIES, "level_tier_min_qty", NUMBER),
+    optional(Topic.QUANTITIES, "level_tier_max_qty", NUMBER),
+)
+
+METHOD_RULES = {
+    "net_cost": _cost_rules("level_net", "list_price", "net_cost"),
+    "price_levels": _cost_rules("level_pl", "list_price", "jobber_price", "net_cost"),
+    "discount_based": _cost_rules("level_db", "base_price", fraction="discount_pct"),
+    "ehc_based": (
+        required(Topic.EHC, "level_ehc_base_price", NUMBER),
+        *(
+            optional(Topic.EHC, f"level_{figure}", NUMBER)
+            for figure in ("ehc_canadian_blue", "ehc_qty_case", "ehc_moq", *EHC_FEES)
+        ),
+    ),
+    "promo_pricing": _offer_rules("level_pr", "promo_price"),
+    "quote_pricing": _offer_rules("level_qt", "price"),
+    "tender_pricing": _offer_rules("level_td", "price"),
+}
+
+# What the vendor is told. The first argument is the field and the second its value.
+MESSAGES = {
+    "required": "please fill in %1$s.",
+    "not_listed": '%1$s "%2$s" is not one of the allowed values.',
+    "format": '%1$s "%2$s" should be eight digits.',
+    "not_digits": '%1$s "%2$s" may hold digits only.',
+    "upc_length": '%1$s "%2$s" needs 12 digits to be a UPC.',
+    "ean_length": '%1$s "%2$s" needs 14 digits to be an EAN.',
+    "untyped_length": '%1$s "%2$s" needs 12 or 14 digits.',
+    "not_numeric": '%1$s "%2$s" is not a number.',
+    "too_long": f'%1$s "%2$s" is longer than the {SHORT_DESCRIPTION_LENGTH} characters of a short description.',
+    "no_levels": "the product has no price level.",
+    "none_used": "all price levels are blank.",
+    "out_of_range": '%1$s "%2$s" should be a fraction from 0 to 1.',
+    "in_past": '%1$s "%2$s" lies before the day of submission.',
+    "before_start": '%1$s "%2$s" lies before the start date.',
+}

@@ -1,0 +1,140 @@
+"""Form-entry sessions: requests that add a product, generate a workbook, download it or reset the page.
+
+    add        a valid product of the batch's vendor with a new SKU joins the open batch
+    generate   exports and empties the batch, unless it is empty
+    download   takes the pending export, if there is one, and discards what was added since
+    reset      forgets the export and discards the batch
+
+Each request depends on all earlier ones, yet no session is walked in a loop: the replay is a handful of running
+aggregates, so one enormous session is spread over the cluster like any other data.
+"""
+
+from pyspark.sql import DataFrame
+
+from partsdock.operators.groups import Groups, Timeline, aggregate, nearest, total, union_all
+
+OUTCOME_COLUMNS = ("event_id", "session_id", "outcome", "batch_no", "batch_size")
+
+# A resumed session starts with one row for its state and a row per product it holds; its new requests follow.
+_STATE, _HELD, _NEW = range(3)
+_ORDER = ("stage", "event_id")
+
+
+def with_forms(events: DataFrame, judged: DataFrame) -> DataFrame:
+    """Each request once; an add of a valid form has that form's `vendor` and `sku`, all others have nulls."""
+    requests = events.selectExpr(
+        "event_id", "session_id", "event_at", "coalesce(action_name, '') AS action", "submission_id"
+    ).distinct()
+    return requests.join(judged.where("ok").select("submission_id", "vendor", "sku"), "submission_id", "left")
+
+
+def _track_batches(requests: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add the state that each request meets: `has_export`, `has_products`, `batch_no` and `locked_vendor`.
+
+    Generates and resets cut a session into stretches that begin with an empty batch. Before a stretch's first
+    download, the batch has products if any were added, and only the pending export is in doubt. After it there is
+    no export, and only the products are in doubt. So one bit is unknown at any time. Every request leaves that bit
+    alone, sets it or flips it, which makes it the value last set plus the flips since, modulo two.
+    """
+    opens_stretch = f"action IN ('generate', 'reset') OR stage = {_STATE}"
+    marked = timeline.before(
+        requests,
+        last_download=nearest(f"CASE WHEN action = 'download' THEN true WHEN {opens_stretch} THEN false END"),
+        last_add=nearest(f"CASE WHEN vendor IS NOT NULL THEN true WHEN {opens_stretch} THEN false END"),
+    ).selectExpr("*", "last_download IS TRUE AS asked", "last_add IS TRUE AS added")
+
+    flipped = timeline.before(marked, flips=total("int(action = 'download' AND NOT asked AND added)"))
+    sets_bit = f"""CASE WHEN stage = {_STATE} THEN int(export_pending)
+                        WHEN action = 'reset' THEN 0
+                        WHEN action = 'download' AND NOT asked AND NOT added THEN 0
+                        WHEN action = 'generate' AND NOT asked AND added THEN 1
+                        WHEN vendor IS NOT NULL AND asked THEN 1 END"""
+    bit = "pmod(flips + coalesce(last_set, 0), 2) = 1"
+    known = timeline.before(flipped, last_set=nearest(f"{sets_bit} - flips")).selectExpr(
+        "*", f"NOT asked AND {bit} AS has_export", f"if(asked, {bit}, added) AS has_products"
+    )
+
+    empties = "(action IN ('generate', 'reset') OR (action = 'download' AND has_export))"
+    return timeline.before(
+        known.selectExpr("*", f"has_products AND {empties} AS closes_batch"),
+        closed=total(f"if(stage = {_STATE}, open_batch_no - 1, int(closes_batch))"),
+        locked_vendor=nearest("if(has_products, NULL, vendor)"),
+    ).selectExpr("*", "int(closed + 1) AS batch_no")
+
+
+def replay(requests: DataFrame, states: DataFrame | None = None, held: DataFrame | None = None) -> DataFrame:
+    """Add each request's `outcome`, `batch_no`, `closes_batch`, and `batch_size` and `export_pending` after it.
+
+    `requests` come from `with_forms` and should be a written table. To continue earlier sessions, pass their
+    `session_states` and the accepted requests of their open batches.
+    """
+    parts = [requests.selectExpr("*", f"{_NEW} AS stage", "int(NULL) AS open_batch_no", "false AS export_pending")]
+    if states is not None:
+        parts.append(states.selectExpr("*", f"{_STATE} AS stage", "0L AS event_id", "'' AS action"))
+        parts.append(held.selectExpr("session_id", "event_id", "vendor", "sku", f"{_HELD} AS stage", "'add' AS action"))
+    history = union_all(parts)
+
+    sessions = Groups.of(history, "session_id")
+    tracked = sessions.in_order(history, _ORDER, _track_batches).selectExpr(
+        "*", "if(has_products AND vendor <> locked_vendor, NULL, sku) AS claimed_sku"
+    )
+    claimed = sessions.refined(tracked, "batch_no", "claimed_sku").with_totals(
+        tracked, first_claim="min(struct(stage, event_id))"
+    )
+    decided = claimed.selectExpr(
+        *requests.columns,
+        "stage",
+        "batch_no",
+        "closes_batch",
+        "has_export",
+        """CASE action
+            WHEN 'add' THEN CASE WHEN vendor IS NULL THEN 'invalid'
+                                 WHEN claimed_sku IS NULL THEN 'vendor_mismatch'
+                                 WHEN first_claim <> struct(stage, event_id) THEN 'duplicate_sku'
+                                 ELSE 'accepted' END
+            WHEN 'generate' THEN if(has_products, 'exported', 'empty_batch')
+            WHEN 'download' THEN if(has_export, 'downloaded', 'no_export')
+            WHEN 'reset' THEN 'reset'
+            ELSE 'unknown_action' END AS outcome""",
+    )
+    sized = sessions.refined(decided, "batch_no").in_order(
+        decided, _ORDER, lambda rows, timeline: timeline.before(rows, products=total("int(outcome = 'accepted')"))
+    )
+    return sized.where(f"stage = {_NEW}").selectExpr(
+        *requests.columns,
+        "outcome",
+        "batch_no",
+        "closes_batch",
+        "if(closes_batch, 0, products + int(outcome = 'accepted')) AS batch_size",
+        "outcome = 'exported' OR (has_export AND outcome NOT IN ('downloaded', 'reset')) AS export_pending",
+    )
+
+
+def session_states(replayed: DataFrame) -> DataFrame:
+    """Where each session stands after its last request: its `open_batch_no` and whether an export is pending."""
+    return aggregate(
+        replayed,
+        ["session_id"],
+        open_batch_no="max(batch_no + int(closes_batch))",
+        export_pending="max_by(export_pending, event_id)",
+    )
+
+
+def batch_fates(replayed: DataFrame) -> DataFrame:
+    """What became of every batch that ever held a product."""
+    # A successful download takes the export of the batch before its own, so it is counted there as well.
+    credited = replayed.selectExpr(
+        "* EXCEPT (batch_no)",
+        "posexplode(if(outcome = 'downloaded', array(batch_no, batch_no - 1), array(batch_no))) AS (credit, batch_no)",
+    )
+    closing = "FILTER (WHERE closes_batch AND credit = 0)"
+    return aggregate(
+        credited,
+        ["session_id", "batch_no"],
+        vendor="max(vendor) FILTER (WHERE outcome = 'accepted')",
+        products="count_if(outcome = 'accepted')",
+        rejected_adds="count_if(outcome IN ('invalid', 'vendor_mismatch', 'duplicate_sku'))",
+        fate=f"coalesce(max(if(outcome = 'downloaded', 'lost_on_download', outcome)) {closing}, 'open')",
+        closed_by=f"max(event_id) {closing}",
+        downloaded="bool_or(credit = 1)",
+    ).where("products > 0")

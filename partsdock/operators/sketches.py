@@ -1,0 +1,68 @@
+"""Figures over the whole catalog that come from small, mergeable summaries."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from partsdock.functions.dates import utc_month
+from partsdock.functions.numbers import MONEY
+from partsdock.functions.text import filled
+from partsdock.model import ATTRIBUTES
+from partsdock.operators.catalog import stored_section
+from partsdock.operators.forms import OWNER
+from partsdock.operators.groups import aggregate
+from partsdock.operators.price_review import with_amounts
+
+# 2^14 retained hashes: exact up to that many products, with a standard error of 0.8% beyond.
+_SKETCH_BITS = 14
+_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+_QUANTILE_ACCURACY = 1_000
+
+
+def product_sketches(forms: DataFrame) -> DataFrame:
+    """Per vendor and month, the number of forms and a theta sketch of their products.
+
+    A union of theta sketches depends only on the set of products, not on how often or in what order they came.
+    """
+    named = forms.selectExpr(*OWNER, f"{utc_month('submitted_at')} AS intake_month").where("vendor <> '' AND sku <> ''")
+    product = "concat(string(length(vendor)), ':', vendor, sku)"
+    return aggregate(named, ["vendor", "intake_month"], forms="count(*)", products=f"theta_sketch_agg({product}, {_SKETCH_BITS})")
+
+
+def distinct_products(sketches: DataFrame) -> DataFrame:
+    """Estimates per vendor, per month and overall, from any number of `product_sketches` rows."""
+    grains = sketches.groupingSets([["vendor"], ["intake_month"], []], "vendor", "intake_month").agg(
+        F.expr("CASE grouping_id() WHEN 1 THEN 'vendor' WHEN 2 THEN 'month' ELSE 'all' END AS grain"),
+        F.expr("sum(forms) AS forms"),
+        F.expr(f"theta_sketch_estimate(theta_union_agg(products, {_SKETCH_BITS})) AS approx_products"),
+    )
+    return grains.selectExpr("grain", "* EXCEPT (grain)")
+
+
+def price_quantiles(prices: DataFrame) -> DataFrame:
+    """The spread of plain amounts per method, currency and level type. Every estimate is an amount that occurs."""
+    kind = ["pricing_method", "currency", "pricing_type"]
+    # The summary holds doubles. Counted in ten-thousandths from mid-range, every plain amount is an exact double.
+    middle = f"{5 * 10**15}L"
+    estimates = f"percentile_approx(bigint(amount * 10000) - {middle}, array{tuple(_QUANTILES.values())}, {_QUANTILE_ACCURACY})"
+    spread = aggregate(
+        with_amounts(prices, *filled(*kind)).distinct(),
+        kind,
+        prices="count(*)",
+        min_amount="min(amount)",
+        max_amount="max(amount)",
+        estimates=estimates,
+    )
+    amounts = (f"CAST((estimates[{at}] + {middle}) * 0.0001 AS {MONEY}) AS {name}" for at, name in enumerate(_QUANTILES))
+    return spread.selectExpr("* EXCEPT (estimates)", *amounts)
+
+
+def frequent_attribute_values(details: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """The attribute values that make up at least `min_share` of all attribute rows.
+
+    Repeated rows must be removed by a shuffle anyway, after which exact counts cost little more than a sketch.
+    """
+    pair = ["attribute_name", "attribute_value"]
+    rows = stored_section(details, ATTRIBUTES).where("attribute_name <> '' AND attribute_value <> ''")
+    counts = aggregate(rows.select("submission_id", "pos", *pair).distinct(), pair, approx_rows="count(*)")
+    totalled = counts.withColumn("total_rows", counts.selectExpr("sum(approx_rows)").scalar())
+    return totalled.where(f"approx_rows >= total_rows * {min_share}")

@@ -1,0 +1,171 @@
+"""Models that fill gaps in the catalog: commodity codes, hazard flags and package weights.
+
+Each learns from the rows before a cut-off day and is measured on the labelled rows from that day on.
+"""
+
+from datetime import date
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from partsdock.functions.dates import utc_day
+from partsdock.functions.numbers import is_plain
+from partsdock.functions.text import case_of, matches, or_empty, trimmed
+from partsdock.model import PACKAGES
+from partsdock.operators.catalog import stored_section
+from partsdock.operators.groups import aggregate, lookup, union_all
+
+CENTIMETRES = {"IN": 2.54, "CM": 1.0, "MM": 0.1}
+KILOGRAMS = {"KG": 1.0, "G": 0.001, "LB": 0.45359237, "OZ": 0.45359237 / 16}
+
+# A word speaks for a code if at least this share of its forms have that code, so it speaks for 20 codes at most.
+MIN_CODE_SHARE = 0.05
+HAZARD_FEATURES = 2**16
+# A class or package unit gets its own density once it has this many weighed packages.
+MIN_WEIGHED = 3
+
+_WORDS = r"array_remove(array_distinct(split(lower(concat_ws(' ', desc_value)), r'[^\p{L}\p{N}]+')), '')"
+_SCORE_STEPS = 10_000
+
+
+def _split(label: str, timestamp: str, cutoff: date) -> str:
+    return f"""CASE WHEN {label} IS NULL THEN 'unlabelled'
+                    WHEN {utc_day(timestamp)} < DATE '{cutoff.isoformat()}' THEN 'train' ELSE 'test' END AS split"""
+
+
+def code_examples(forms: DataFrame, cutoff: date) -> DataFrame:
+    code = trimmed("unspsc_code")
+    labelled = forms.selectExpr("*", f"CASE WHEN {matches(code, '[0-9]{8}')} THEN {code} END AS given_code")
+    return labelled.selectExpr("submission_id", _split("given_code", "submitted_at", cutoff), "given_code", f"{_WORDS} AS words")
+
+
+def learn_codes(examples: DataFrame) -> DataFrame:
+    """The commodity model: for each word, the codes it votes for and how strongly.
+
+    As a table it grows with the words and codes that occur together, where a dense model of words times codes
+    would not fit one machine. The empty word, which every form has, casts a token vote for the commonest code.
+    """
+    train = examples.where("split = 'train'")
+    pairs = aggregate(train.selectExpr("explode(words) AS word", "given_code AS code"), ["word", "code"], forms="count(*)")
+    shares = lookup(pairs, aggregate(pairs, ["word"], uses="sum(forms)"), ["word"]).where(f"forms >= uses * {MIN_CODE_SHARE}")
+    # Whole numbers add up alike in any order. The extra use in the divisor weakens words that were rarely seen.
+    weighted = shares.selectExpr("word", "code", "bigint(1e6 * pow(forms / (uses + 1), 2)) AS weight")
+    commonest = train.groupBy("given_code").count().orderBy(["count", "given_code"], ascending=[False, True]).limit(1)
+    votes = union_all([weighted, commonest.selectExpr("'' AS word", "given_code AS code", "1L AS weight")])
+    return aggregate(votes, ["word"], votes="collect_list(struct(code, weight))")
+
+
+def suggest_codes(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """The code with the most votes for each form. `confidence` is its share of the votes, less for few votes."""
+    form = ["submission_id", "split", "given_code"]
+    words = examples.selectExpr(*form, "explode(array_append(words, '')) AS word")
+    votes = lookup(words, model, ["word"]).selectExpr(*form, "inline_outer(votes)")
+    return aggregate(
+        aggregate(votes, [*form, "code"], weight="sum(weight)"),
+        form,
+        suggested_code="max(struct(weight, code)).code",
+        confidence="max(weight) / (sum(weight) + 1e5)",
+    )
+
+
+def code_accuracy(suggestions: DataFrame) -> DataFrame:
+    tested = suggestions.where("split = 'test'")
+    return tested.selectExpr("count(*) AS test_forms", "avg(int(suggested_code <=> given_code)) AS accuracy")
+
+
+def hazard_examples(forms: DataFrame, cutoff: date) -> DataFrame:
+    flag = trimmed("hazmat_flag")
+    labelled = forms.selectExpr("*", f"CASE WHEN {flag} IN ('Y', 'N') THEN {flag} END AS given_flag")
+    evidence = f"array_append({_WORDS}, concat('unspsc:', {trimmed('unspsc_code')}))"
+    return labelled.selectExpr("submission_id", _split("given_flag", "submitted_at", cutoff), "given_flag", f"{evidence} AS words")
+
+
+def learn_hazards(examples: DataFrame) -> PipelineModel:
+    """Logistic regression on hashed words. One wordless example of each flag keeps it defined on any data."""
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("CAST(array() AS array<string>) AS words", "double(id) AS label")
+    train = examples.where("split = 'train'").selectExpr("words", "double(given_flag = 'Y') AS label")
+    stages = [
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HAZARD_FEATURES, binary=True),
+        LogisticRegression(maxIter=15, regParam=0.02),
+    ]
+    return Pipeline(stages=stages).fit(train.unionByName(prior))
+
+
+def score_hazards(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each form's probability of being hazardous; it `needs_review` if that is likely and the form doesn't say so."""
+    scored = model.transform(examples).withColumn("hazard_score", vector_to_array("probability")[1])
+    return scored.selectExpr(
+        "submission_id", "split", "given_flag", "hazard_score", "hazard_score >= 0.5 AND given_flag IS DISTINCT FROM 'Y' AS needs_review"
+    )
+
+
+def hazard_quality(scores: DataFrame) -> DataFrame:
+    """The area under the ROC curve on the test forms, from a histogram of their scores."""
+    steps = aggregate(
+        scores.where("split = 'test'").selectExpr("split", "given_flag", f"int(hazard_score * {_SCORE_STEPS}) AS step"),
+        ["split", "step"],
+        hazardous="count_if(given_flag = 'Y')",
+        harmless="count_if(given_flag = 'N')",
+    )
+    outranked = steps.selectExpr("*", "sum(harmless) OVER (PARTITION BY split ORDER BY step) - harmless / 2 AS outranked")
+    return outranked.selectExpr(
+        "coalesce(sum(hazardous + harmless), 0) AS test_forms",
+        "try_divide(sum(hazardous * outranked), double(sum(hazardous)) * sum(harmless)) AS area_under_roc",
+    )
+
+
+def package_examples(details: DataFrame, items: DataFrame, cutoff: date) -> DataFrame:
+    """The packages with usable dimensions, in metric units, with their item's commodity class."""
+
+    def measure(value: str, unit: str, units: dict[str, float]) -> str:
+        factor = case_of(unit, {name: f"{factor!r}D" for name, factor in units.items()})
+        return f"(CASE WHEN {is_plain(value)} THEN nullif(try_cast({value} AS double), 0) END * {factor})"
+
+    sides = (measure(f"merch_{side}", "dimension_uom", CENTIMETRES) for side in ("length", "width", "height"))
+    packages = stored_section(details, PACKAGES).selectExpr(
+        "submission_id",
+        "pos",
+        "stored_at",
+        "package_uom",
+        "qty_each",
+        f"{' * '.join(sides)} AS volume_cm3",
+        f"{measure('weight', 'weight_uom', KILOGRAMS)} AS given_kg",
+    )
+    classed = packages.where("volume_cm3 IS NOT NULL").distinct().join(items.select("submission_id", "unspsc"), "submission_id", "left")
+    return classed.selectExpr("* EXCEPT (stored_at, unspsc)", f"{or_empty('unspsc')} AS unspsc", _split("given_kg", "stored_at", cutoff))
+
+
+def learn_densities(examples: DataFrame) -> DataFrame:
+    """The weight model: median densities per class and packing, per class, and overall (null keys).
+
+    Medians shrug off the wrong units and misplaced decimal points that would drag a least-squares fit along.
+    """
+    train = examples.where("split = 'train'")
+    keys = ["unspsc", "package_uom", "qty_each"]
+    levels = train.groupingSets([keys, keys[:1], []], *keys).agg(
+        F.expr("percentile_approx(given_kg / volume_cm3, 0.5, 1000) AS density"), F.expr("count(*) AS weighed")
+    )
+    return levels.where(f"unspsc IS NULL OR weighed >= {MIN_WEIGHED}")
+
+
+def estimate_weights(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Volume times the most specific density that the model has."""
+    packing = ["unspsc", "package_uom", "qty_each"]
+    by_packing = model.where("package_uom IS NOT NULL").selectExpr(*packing, "density AS of_packing")
+    by_class = model.where("unspsc IS NOT NULL AND package_uom IS NULL").selectExpr("unspsc", "density AS of_class")
+    overall = model.where("unspsc IS NULL").selectExpr("max(density)").scalar()
+    known = lookup(lookup(examples, by_packing, packing), by_class, ["unspsc"]).withColumn("of_all", overall)
+    return known.selectExpr(
+        "submission_id", "pos", "split", "volume_cm3", "given_kg", "volume_cm3 * coalesce(of_packing, of_class, of_all) AS estimated_kg"
+    )
+
+
+def weight_error(estimates: DataFrame) -> DataFrame:
+    errors = estimates.where("split = 'test'").selectExpr("abs(estimated_kg / given_kg - 1) AS error")
+    return errors.selectExpr(
+        "count(*) AS test_rows", "percentile_approx(error, 0.5) AS median_error", "avg(int(error <= 0.25)) AS share_within_quarter"
+    )

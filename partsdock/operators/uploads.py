@@ -1,0 +1,249 @@
+"""Bulk uploads: their route, the files each route needs, and everything that landing them writes."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from partsdock.functions.dates import iso_time, path_time
+from partsdock.functions.lists import array_of
+from partsdock.functions.paths import (
+    APPROVED,
+    RAW,
+    RAW_KEYS,
+    feed_path,
+    file_extension,
+    manifest_path,
+    marker_path,
+    vendor_problem,
+)
+from partsdock.functions.text import case_of, one_of, quote
+from partsdock.operators.groups import aggregate, lookup
+from partsdock.operators.inventory import contested_paths
+from partsdock.session import materialize
+
+REVIEW = "pricing_review"
+ALLOWED_EXTENSIONS = ("xml", "xlsx")
+OUTCOME_COLUMNS = (
+    "upload_id",
+    "route",
+    "outcome",
+    "reject_reason",
+    "files_landed",
+    "bytes_landed",
+    "manifest_path",
+    "marker_path",
+)
+
+
+class NeededFile(NamedTuple):
+    role: str
+    layer: str
+    kind: str
+    manifest_member: str | None = None
+
+
+# The files that each route needs, in the order in which they are stored.
+ROUTES = {
+    "opticat": (
+        NeededFile("product_file", RAW, "product", "azure_xml_blob"),
+        NeededFile("pricing_file", RAW, "pricing", "azure_pricing_blob"),
+    ),
+    "non-opticat": (NeededFile("non_opticat_file", RAW, "unified", "azure_unified_blob"),),
+    REVIEW: (NeededFile("approved_pricing_file", APPROVED, "pricing"),),
+}
+
+
+def _per_needed_file(describe: Callable[[NeededFile], str]) -> str:
+    return case_of("route", {route: array_of(map(describe, needed)) for route, needed in ROUTES.items()})
+
+
+def _sent(field: str) -> str:
+    """That field of the first entry with each needed role. Field by field, so the scan can skip unused bytes."""
+    return _per_needed_file(lambda file: f"get(files.{field}, int(array_position(files.file_role, '{file.role}')) - 1)")
+
+
+def route_uploads(uploads: DataFrame) -> DataFrame:
+    """Add `route`, `reject_reason` and, as parallel lists, the needed files' roles, names, lake paths and contents."""
+    feeds = [route for route in ROUTES if route != REVIEW]
+    routed = uploads.selectExpr(
+        "*", f"CASE WHEN submission_type = '{REVIEW}' THEN '{REVIEW}' WHEN {one_of('vendor_type', feeds)} THEN vendor_type END AS route"
+    )
+    return routed.selectExpr(
+        "* EXCEPT (files)",
+        f"{_per_needed_file(lambda file: quote(file.role))} AS file_roles",
+        f"{_sent('filename')} AS filenames",
+        f"{_per_needed_file(lambda file: feed_path(file.layer, file.kind, 'vendor', 'received_at'))} AS file_paths",
+        f"{_sent('file_bytes')} AS contents",
+    ).selectExpr(
+        "*",
+        f"""CASE WHEN route IS NULL THEN 'unknown_type' ELSE coalesce(
+            {vendor_problem("vendor")},
+            CASE WHEN exists(filenames, name -> coalesce(name, '') = '') THEN 'missing_file' END) END AS reject_reason""",
+    )
+
+
+# Null bytes mean that the transfer fails, which stops the upload. This many files come before the first such one.
+_ARRIVING = "int(array_position(concat(transform(contents, content -> content IS NULL), array(true)), true)) - 1"
+
+
+def plan_landing(uploads: DataFrame) -> DataFrame:
+    """A row per upload, without any content: the `stored_paths` and `sizes` of its files, and what follows them."""
+    sized = route_uploads(uploads).selectExpr(
+        "upload_id",
+        "vendor",
+        "received_at",
+        "route",
+        "reject_reason",
+        "filenames",
+        f"if(reject_reason IS NULL, slice(file_paths, 1, {_ARRIVING}), array()) AS stored_paths",
+        "transform(contents, content -> bigint(octet_length(content))) AS sizes",
+    )
+    complete = "size(stored_paths) = array_size(filenames)"
+    return sized.distinct().selectExpr(
+        "*",
+        f"CASE WHEN {complete} AND route <> '{REVIEW}' THEN {manifest_path('vendor', 'received_at')} END AS manifest_path",
+        f"CASE WHEN {complete} THEN {marker_path('vendor', path_time('received_at'))} END AS marker_path",
+        f"CASE WHEN reject_reason IS NULL AND NOT {complete} THEN 'Transfer failed' END AS failure",
+    )
+
+
+def claimed_paths(plan: DataFrame) -> DataFrame:
+    """Every object that an upload writes, with its `step`: the files, then the manifest, then the marker."""
+    steps = "posexplode(concat(stored_paths, array(manifest_path, marker_path))) AS (step, object_path)"
+    return plan.selectExpr("upload_id", steps).where("object_path IS NOT NULL")
+
+
+def stop_refused(plan: DataFrame, refused: DataFrame) -> DataFrame:
+    """End each upload's plan at the first object that the storage refused."""
+    stops = aggregate(
+        claimed_paths(plan).join(refused, "object_path"), ["upload_id"], stop="min(step)", refusal="min_by(refusal, step)"
+    )
+    return plan.join(stops, "upload_id", "left").selectExpr(
+        "* EXCEPT (stored_paths, manifest_path, marker_path, failure, stop, refusal)",
+        "slice(stored_paths, 1, coalesce(stop, size(stored_paths))) AS stored_paths",
+        "if(stop <= size(stored_paths), NULL, manifest_path) AS manifest_path",
+        "if(stop IS NULL, marker_path, NULL) AS marker_path",
+        "coalesce(refusal, failure) AS failure",
+    )
+
+
+def landing_outcomes(plan: DataFrame) -> DataFrame:
+    """Each upload's fate, with `failure` telling why a failed one stopped."""
+    return plan.selectExpr(
+        "upload_id",
+        "route",
+        "CASE WHEN reject_reason IS NOT NULL THEN 'rejected' WHEN failure IS NOT NULL THEN 'failed' ELSE 'landed' END AS outcome",
+        "reject_reason",
+        "size(stored_paths) AS files_landed",
+        "coalesce(aggregate(slice(sizes, 1, size(stored_paths)), 0L, (bytes, size) -> bytes + size), 0) AS bytes_landed",
+        "manifest_path",
+        "marker_path",
+        "failure",
+    )
+
+
+def feed_files(uploads: DataFrame) -> DataFrame:
+    """`upload_id`, `object_path` and `file_bytes` of the files to store. Repeated uploads give repeated rows."""
+    accepted = route_uploads(uploads).where("reject_reason IS NULL")
+    return accepted.selectExpr(
+        "upload_id", f"inline(slice(arrays_zip(file_paths, contents), 1, {_ARRIVING})) AS (object_path, file_bytes)"
+    )
+
+
+def _documents(plan: DataFrame, path_column: str, members: dict[str, str]) -> DataFrame:
+    fields = ", ".join(f"{quote(name)}, {value}" for name, value in members.items())
+    document = f"binary(to_json(named_struct({fields}), map('ignoreNullFields', 'true')))"
+    return plan.where(f"{path_column} IS NOT NULL").selectExpr(
+        "upload_id", f"{path_column} AS object_path", f"{document} AS file_bytes"
+    )
+
+
+def manifest_files(plan: DataFrame) -> DataFrame:
+    """The audit record of each complete feed: who sent it, when, and where its files are."""
+    stored = {
+        file.manifest_member: f"CASE WHEN route = '{route}' THEN stored_paths[{at}] END"
+        for route, needed in ROUTES.items()
+        for at, file in enumerate(needed)
+        if file.manifest_member
+    }
+    members = {"vendor": "vendor", "timestamp": path_time("received_at"), **stored, "assets_uploaded_via": "'browser_sas'"}
+    return _documents(plan, "manifest_path", members)
+
+
+def marker_files(plan: DataFrame) -> DataFrame:
+    """The hand-off note of each complete upload, which tells the ingestion or the pricing team what to do next."""
+    for_feeds = {
+        "vendor_type": "route",
+        "uploaded_files": "filenames",
+        "raw_vendor_path": f"concat('{RAW_KEYS}', vendor)",
+        "next_step": "'Data team to run vendor ingestion pipeline'",
+    }
+    for_reviews = {
+        "uploaded_file": "filenames[0]",
+        "reviewed_pricing_path": f"concat('{APPROVED}', vendor, '/pricing')",
+        "action_required": "'Run pricing pipeline'",
+    }
+    members = {
+        "submission_type": f"if(route = '{REVIEW}', route, 'vendor_submission')",
+        "vendor": "vendor",
+        "uploaded_at": iso_time("received_at"),
+        **{name: f"CASE WHEN route <> '{REVIEW}' THEN {value} END" for name, value in for_feeds.items()},
+        **{name: f"CASE WHEN route = '{REVIEW}' THEN {value} END" for name, value in for_reviews.items()},
+    }
+    return _documents(plan, "marker_path", members)
+
+
+def screen_file_types(uploads: DataFrame, allowed: tuple[str, ...] = ALLOWED_EXTENSIONS) -> DataFrame:
+    """Every uploaded file name with its last extension and whether that is allowed. Content is never inspected."""
+    names = uploads.selectExpr("upload_id", "files.filename AS filenames").distinct()
+    files = names.selectExpr("upload_id", "posexplode(filenames) AS (pos, filename)")
+    return files.selectExpr("*", f"{file_extension('filename')} AS file_extension").selectExpr(
+        "*", f"{one_of('file_extension', allowed)} IS TRUE AS allowed"
+    )
+
+
+def _decompose(names: pd.Series) -> pd.Series:
+    return names.str.normalize("NFKD")
+
+
+def plan_staging_paths(uploads: DataFrame) -> DataFrame:
+    """A harmless ASCII name and a staging path for every needed file, flagging those a later file would overwrite."""
+    accepted = route_uploads(uploads).where("reject_reason IS NULL")
+    files = accepted.selectExpr("upload_id", "vendor", "route", "file_roles", "filenames").distinct()
+    files = files.selectExpr("*", "posexplode(filenames) AS (pos, filename)")
+    # Spark has no Unicode normalisation. Only names with non-ASCII characters are handed to Python for it.
+    foreign = F.expr(r"CASE WHEN filename RLIKE r'[^\x00-\x7f]' THEN filename END")
+    files = files.withColumn("decomposed", F.pandas_udf(_decompose, "string")(foreign))
+
+    safe_name = "coalesce(decomposed, filename)"
+    for pattern, replacement in (
+        (r"[^\x00-\x7f]+", ""),
+        (r"[/\s\x1c-\x1f]+", "_"),
+        (r"[^A-Za-z0-9_.-]+", ""),
+    ):
+        safe_name = f"regexp_replace({safe_name}, {quote(pattern)}, {quote(replacement)})"
+    named = files.selectExpr("upload_id", "pos", "vendor", "route", "file_roles[pos] AS file_role", f"btrim({safe_name}, '._') AS safe_name")
+    staged = materialize(
+        named.selectExpr("*", "concat(vendor, '/', replace(route, '-', '_'), '/', nullif(safe_name, '')) AS object_path")
+    )
+    turn = "struct(upload_id, pos)"
+    return lookup(staged, contested_paths(staged, turn), ["object_path"]).selectExpr(
+        "upload_id", "file_role", "safe_name", "object_path AS staging_path", f"(winner > {turn}) IS TRUE AS overwritten"
+    )
+
+
+def classify_vendors(uploads: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Compare the feed type that each upload declares with the one registered for its vendor."""
+    declared = uploads.select("upload_id", "vendor", "submission_type", "vendor_type").distinct()
+    return declared.join(vendors, "vendor", "left").selectExpr(
+        "upload_id",
+        "vendor",
+        "feed_type",
+        f"""CASE WHEN feed_type IS NULL THEN 'unknown_vendor'
+                 WHEN submission_type = '{REVIEW}' THEN 'review'
+                 WHEN vendor_type = feed_type THEN 'agrees'
+                 ELSE 'differs' END AS finding""",
+    )

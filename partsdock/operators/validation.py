@@ -1,0 +1,177 @@
+"""Apply the rule book to forms.
+
+All rules together are one projection that gives each form an ordered array of violations. It needs no shuffle,
+no Python and no state, so the same code validates a table and a stream.
+"""
+
+from collections.abc import Callable, Collection, Iterable
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.lists import array_of, length_of
+from partsdock.functions.text import case_of, one_of, quote, trimmed
+from partsdock.operators.forms import OWNER, entry_at_i
+from partsdock.operators.pricing import is_used
+from partsdock.operators.rules import (
+    ITEM_RULES,
+    LEVEL_RULES,
+    MESSAGES,
+    METHOD_RULES,
+    SHORT_DESCRIPTION_CODES,
+    SHORT_DESCRIPTION_LENGTH,
+    Cell,
+    FieldRule,
+    Topic,
+)
+from partsdock.sources.codes import CodeLists
+
+_NONE = "CAST(array() AS array<struct<level_no int, field_name string, check_name string, value string>>)"
+
+OK = "size(violations) = 0"
+ERRORS = "array_join(transform(violations, v -> concat_ws(':', string(v.level_no), v.field_name, v.check_name)), ';')"
+
+_LONG_DESCRIPTIONS = f"""filter(
+    transform(coalesce(desc_value, array()), (value, i) -> struct(i AS pos, {trimmed(entry_at_i("desc_code"))} AS code, value AS value)),
+    entry -> {one_of("entry.code", SHORT_DESCRIPTION_CODES)}
+        AND octet_length(entry.value) > {SHORT_DESCRIPTION_LENGTH}
+        AND length({trimmed("entry.value")}) > {SHORT_DESCRIPTION_LENGTH})"""
+
+_MISSING_PRICING = f"""CASE WHEN {length_of("level_type")} = 0 THEN 'no_levels'
+    WHEN size(filter(level_type, (level, i) -> {is_used(entry_at_i)})) = 0 THEN 'none_used' END"""
+
+
+def _violation(level_no: str, field: str, check_name: str, value: str) -> str:
+    return f"struct({level_no} AS level_no, '{field}' AS field_name, {check_name} AS check_name, {value} AS value)"
+
+
+def _failed(findings: Iterable[str]) -> str:
+    findings = list(findings)
+    return f"filter({array_of(findings)}, finding -> finding.check_name IS NOT NULL)" if findings else _NONE
+
+
+def _findings(rules: Iterable[FieldRule], level_no: str, raw: Callable[[str], str], codes: CodeLists) -> str:
+    def finding(rule: FieldRule) -> str:
+        cell = Cell(rule.field, raw, codes)
+        if_empty = "'required'" if rule.required else "string(NULL)"
+        checks = " ".join(f"WHEN {check.fails(cell)} THEN '{check.name}'" for check in rule.checks)
+        return _violation(level_no, rule.field, f"CASE WHEN {cell.value} = '' THEN {if_empty} {checks} END", raw(rule.field))
+
+    return _failed(map(finding, rules))
+
+
+def _level_violations(codes: CodeLists, topics: Collection[Topic]) -> str:
+    def findings(rules: Iterable[FieldRule]) -> str:
+        return _findings((rule for rule in rules if rule.topic in topics), "i + 1", entry_at_i, codes)
+
+    common = findings(LEVEL_RULES)
+    by_method = {method: sql for method, rules in METHOD_RULES.items() if (sql := findings(rules)) != _NONE}
+    if common == _NONE and not by_method:
+        return _NONE
+    # A level that names a method is in use by that alone.
+    common = common if common == _NONE else f"if({is_used(entry_at_i)}, {common}, {_NONE})"
+    methods = f"transform(coalesce(level_type, array()), (level, i) -> {trimmed(entry_at_i('level_pricing_method'))})"
+    return f"flatten(transform({methods}, (method, i) -> concat({common}, {case_of('method', by_method, _NONE)})))"
+
+
+def with_violations(
+    forms: DataFrame,
+    vendors: DataFrame | None,
+    codes: CodeLists,
+    topics: Collection[Topic] = tuple(Topic),
+    extra_rules: Iterable[FieldRule] = (),
+) -> DataFrame:
+    """Add `violations`, the form's failed checks in reporting order. Only the fields that `topics` need are read.
+
+    `vendors` is the registry; None leaves vendor names unchecked. It is joined after the rules have run, so that
+    the lists aren't shuffled if the registry outgrows a broadcast. `extra_rules` are a caller's own item rules.
+    """
+    item_rules = [*(rule for rule in ITEM_RULES if rule.topic in topics), *extra_rules]
+    parts = [_findings(item_rules, "0", str, codes)]
+    if Topic.DESCRIPTION_LENGTH in topics:
+        too_long = _violation("0", "desc_value", "'too_long'", "entry.value")
+        parts.append(f"transform({_LONG_DESCRIPTIONS}, entry -> {too_long})")
+    if Topic.PRICING_PRESENT in topics:
+        parts.append(_failed([_violation("0", "level_type", _MISSING_PRICING, "''")]))
+    parts.append(_level_violations(codes, topics))
+    checked = forms.selectExpr("*", f"concat({', '.join(parts)}) AS violations", f"{trimmed('vendor_name')} AS _vendor")
+    if vendors is None or Topic.ITEM_FIELDS not in topics:
+        return checked.drop("_vendor")
+
+    unlisted = _violation("0", "vendor_name", "'not_listed'", "_vendor")
+    return checked.join(vendors.selectExpr("vendor AS _vendor", "true AS _listed"), "_vendor", "left").selectExpr(
+        "* EXCEPT (_vendor, _listed, violations)",
+        f"if(_listed OR _vendor = '', violations, concat(array({unlisted}), violations)) AS violations",
+    )
+
+
+def message(violation: str) -> str:
+    """SQL: a violation in words for the vendor; null for a null violation."""
+    wording = case_of(f"{violation}.check_name", {name: quote(text) for name, text in MESSAGES.items()}, quote('%1$s "%2$s" is not accepted.'))
+    place = f"if({violation}.level_no = 0, 'Product', concat('Price level ', {violation}.level_no))"
+    return f"concat({place}, ': ', format_string({wording}, {violation}.field_name, {trimmed(f'{violation}.value')}))"
+
+
+def violation_rows(checked: DataFrame) -> DataFrame:
+    """A row per violation of forms that went through `with_violations`; `error_no` is its order, from 1."""
+    # The outer form keeps the optimizer from adding an emptiness filter, which would run all rules a second time.
+    exploded = checked.selectExpr("submission_id", "posexplode_outer(violations) AS (pos, violation)")
+    return exploded.where("pos IS NOT NULL").selectExpr(
+        "submission_id",
+        "pos + 1 AS error_no",
+        "violation.level_no",
+        "violation.field_name",
+        "violation.check_name",
+        f"{trimmed('violation.value')} AS bad_value",
+        f"{message('violation')} AS message",
+    )
+
+
+def verdicts(checked: DataFrame) -> DataFrame:
+    """A row per form that went through `with_violations`. A single error rejects the whole form."""
+    return checked.selectExpr(
+        "submission_id",
+        f"{OK} AS ok",
+        "size(violations) AS error_count",
+        f"{ERRORS} AS errors",
+        f"{message('get(violations, 0)')} AS first_message",
+    )
+
+
+def judge(forms: DataFrame, vendors: DataFrame, codes: CodeLists, *carried: str) -> DataFrame:
+    """Reduce each form to its owner, `ok`, `errors` and the `carried` expressions: all that later shuffles need."""
+    return with_violations(forms, vendors, codes).selectExpr(*OWNER, f"{OK} AS ok", f"{ERRORS} AS errors", *carried)
+
+
+def long_descriptions(forms: DataFrame) -> DataFrame:
+    """Short-form descriptions that are too long, including entries that the Descriptions table cuts off."""
+    return forms.selectExpr("submission_id", f"inline({_LONG_DESCRIPTIONS})").selectExpr(
+        "submission_id",
+        "pos",
+        "'desc_value' AS field_name",
+        "'too_long' AS check_name",
+        "code AS desc_code",
+        f"length({trimmed('value')}) AS value_length",
+    )
+
+
+def unpriced_forms(forms: DataFrame) -> DataFrame:
+    """Forms that have no price level, or only blank ones."""
+    return forms.selectExpr(
+        "submission_id",
+        "'level_type' AS field_name",
+        f"{_MISSING_PRICING} AS check_name",
+        f"{length_of('level_type')} AS level_count",
+    ).where("check_name IS NOT NULL")
+
+
+def broken_rules(checked: DataFrame, *carried: str) -> DataFrame:
+    """A row per form and rule it breaks, whatever the level: how often, and whether it is the form's only rule.
+
+    Counting within the form lets reports count distinct forms with a plain, combinable `count`.
+    """
+    rules = "transform(violations, v -> struct(v.field_name AS field_name, v.check_name AS check_name))"
+    repeats = "size(filter(violations, v -> v.field_name = rule.field_name AND v.check_name = rule.check_name))"
+    tallies = f"""transform(array_distinct({rules}), rule -> struct(
+        rule.field_name AS field_name, rule.check_name AS check_name,
+        {repeats} AS failures, {repeats} = size(violations) AS sole_cause))"""
+    return checked.selectExpr(*carried, f"inline({tallies})")

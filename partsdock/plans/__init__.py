@@ -1,0 +1,4 @@
+"""Batch jobs. Each reads the tables in a `source` folder and commits its results to an `output` folder.
+
+A job returns that folder's `Store`. It can be stopped at any point and run again.
+"""

@@ -1,0 +1,159 @@
+"""Jobs that change the vendors' media archives. All record their plan first and delete only after uploading."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.functions.paths import to_object_path
+from partsdock.operators import assets, inventory
+from partsdock.operators.groups import aggregate, union_all
+from partsdock.plans.landing import Landing
+from partsdock.session import materialize
+from partsdock.sources.lake import Lake
+from partsdock.sources.store import Store
+from partsdock.sources.tables import Tables
+
+
+def current_archives(tables: Tables, lake: str | None, hashed: bool = True) -> DataFrame:
+    """The archives in the lake folder, or without a folder those in the source's `lake_objects` table."""
+    if lake is None:
+        archives = inventory.fingerprint_objects(inventory.raw_folder(tables["lake_objects"], "assets"))
+        return archives if hashed else archives.drop("sha256")
+    folder = Lake(tables.spark, lake)
+    archives = inventory.raw_folder(folder.list(kind="assets"), "assets")
+    return materialize(folder.fingerprint(archives) if hashed else archives)
+
+
+def _lake_to_change(spark: SparkSession, lake: str | None) -> Lake:
+    if lake is None:
+        raise ValueError("A plan can only be applied to a lake folder.")
+    return Lake(spark, lake)
+
+
+def upload_archives(selections: DataFrame, uploads: DataFrame, lake: Lake) -> DataFrame | None:
+    """Store the files (`selection_id`, `pos`, `object_path`) of `uploads`; of two with one path, the later.
+
+    Returns the uploads that the storage refused, or None.
+    """
+    last = materialize(aggregate(uploads, ["object_path"], file="max(struct(selection_id, pos))").select("object_path", "file.*"))
+    contents = selections.selectExpr("selection_id", "posexplode(files.file_bytes) AS (pos, file_bytes)")
+    refused = lake.put(contents.join(last, ["selection_id", "pos"]))
+    return None if refused is None else uploads.join(refused, "object_path")
+
+
+def _steps(plan: DataFrame, action: str) -> DataFrame:
+    return plan.where(f"plan_action = '{action}'").selectExpr("selection_id", "pos", f"{to_object_path('blob_path')} AS object_path")
+
+
+def _apply_sync(selections: DataFrame, store: Store, lake: Lake) -> None:
+    plan = store["plan"]
+    refused = upload_archives(selections, _steps(plan, "upload"), lake)
+    stale = _steps(plan, "delete")
+    lake.delete(stale if refused is None else stale.join(refused, "selection_id", "left_anti"))
+    with store.commit(applying=False) as commit:
+        commit.append("applied", plan)
+        if refused is not None:
+            commit.append("refused", refused)
+
+
+def sync_assets(spark: SparkSession, source: str, output: str, lake: str | None = None, apply: bool = False) -> Store:
+    """Write the `plan` of every vendor's asset sync, and carry it out only if told to `apply` it.
+
+    A run that stopped halfway is finished from its recorded plan, because planning again would mistake its own
+    uploads for reusable archives and then delete nothing. Selections in the `applied` history aren't planned again.
+    """
+    tables, store = Tables(spark, source), Store(spark, output)
+    selections = tables["asset_selections"]
+    folder = _lake_to_change(spark, lake) if apply else None
+    if store.notes.get("applying"):
+        if not apply:
+            return store
+        _apply_sync(selections, store, folder)
+
+    done = store["applied"].select("selection_id").distinct() if "applied" in store else None
+    with store.commit(applying=apply) as commit:
+        commit.replace("plan", assets.plan_sync(selections, current_archives(tables, lake), done))
+    if apply:
+        _apply_sync(selections, store, folder)
+    return store
+
+
+def push_archives(spark: SparkSession, source: str, output: str, lake: str) -> Store:
+    """Push one archive per vendor unless its latest manifest has that hash, keep a single archive, list the `pushes`."""
+    tables, folder = Tables(spark, source), Lake(spark, lake)
+    selections = tables["asset_selections"]
+    newest_logs = aggregate(inventory.raw_folder(folder.list(kind="logs"), "logs"), ["vendor"], object_path="max(object_path)")
+    manifests = inventory.latest_manifests(folder.read(newest_logs.drop("vendor")))
+    pushes = materialize(assets.plan_pushes(selections, manifests))
+
+    refused = upload_archives(selections, pushes.where("outcome = 'uploaded'").selectExpr("selection_id", "0 AS pos", "object_path"), folder)
+    if refused is not None:
+        pushes = pushes.join(refused.select("selection_id", "refusal"), "selection_id", "left").selectExpr(
+            "* EXCEPT (outcome, refusal)", "if(refusal IS NULL, outcome, 'failed') AS outcome"
+        )
+
+    renewed = current_archives(tables, lake, hashed=False).join(pushes.where("outcome = 'uploaded'"), "vendor", "left_semi")
+    folder.delete(assets.expire_old(renewed))
+    survivors = aggregate(renewed, ["vendor"], kept_path="max(object_path)", deleted="count(*) - 1")
+    report = pushes.join(survivors, "vendor", "left").selectExpr(
+        "vendor", "selection_id", "outcome", "kept_path", "coalesce(deleted, 0) AS deleted_files"
+    )
+    store = Store(spark, output)
+    with store.commit() as commit:
+        commit.replace("pushes", report)
+    return store
+
+
+def submit_with_assets(spark: SparkSession, source: str, output: str, lake: str, scan_lake: bool = False) -> Store:
+    """Land each vendor submission only once its archives are in place, and record all `outcomes`.
+
+    Archives to reuse are looked up in the source's `lake_objects` table, or with `scan_lake` in the lake folder.
+    """
+    tables, folder = Tables(spark, source), Lake(spark, lake)
+    uploads, selections = tables["feed_uploads"], tables["asset_selections"]
+    actions = materialize(assets.file_actions(selections, current_archives(tables, lake if scan_lake else None)))
+    gates = materialize(assets.gate_uploads(uploads, assets.screen_selections(selections), assets.keep_sets(actions)))
+
+    needed = _steps(actions, "upload").join(gates.where("gate = 'passed'").select("selection_id").distinct(), "selection_id")
+    refused = upload_archives(selections, needed, folder)
+    if refused is not None:
+        keeps = assets.keep_sets(actions).join(refused, "selection_id", "left_anti")
+        gates = materialize(assets.gate_uploads(uploads, assets.screen_selections(selections), keeps))
+
+    held = gates.where("gate NOT IN ('exempt', 'passed')")
+    landing = Landing(uploads.join(held, "upload_id", "left_anti"), folder).run()
+    outcomes = union_all([landing.outcomes(), held.selectExpr("upload_id", "'held' AS outcome")])
+    store = Store(spark, output)
+    with store.commit() as commit:
+        commit.replace("outcomes", gates.join(outcomes, "upload_id"))
+    return store
+
+
+def _record_deletions(spark: SparkSession, deletions: DataFrame, output: str) -> Store:
+    store = Store(spark, output)
+    with store.commit() as commit:
+        commit.replace("deletions", deletions)
+    return store
+
+
+def cleanup_stale_assets(
+    spark: SparkSession, source: str, output: str, lake: str | None = None, apply: bool = False, allow_empty_keep_list: bool = False
+) -> Store:
+    """Plan the `deletions` that the cleanup requests ask for, and make them only if told to `apply`.
+
+    An empty keep list wipes out a vendor's archives and is more often a mistake, so it must be allowed explicitly.
+    """
+    tables = Tables(spark, source)
+    folder = _lake_to_change(spark, lake) if apply else None
+    deletions = assets.serve_cleanup_requests(tables["cleanup_requests"], current_archives(tables, lake, hashed=False))
+    store = _record_deletions(spark, deletions, output)
+    if apply:
+        folder.delete(store["deletions"] if allow_empty_keep_list else store["deletions"].where("NOT keeps_nothing"))
+    return store
+
+
+def expire_old_assets(spark: SparkSession, source: str, output: str, lake: str | None = None, apply: bool = False) -> Store:
+    """Plan the `deletions` that leave each vendor one archive, and make them only if told to `apply`."""
+    folder = _lake_to_change(spark, lake) if apply else None
+    store = _record_deletions(spark, assets.expire_old(current_archives(Tables(spark, source), lake, hashed=False)), output)
+    if apply:
+        folder.delete(store["deletions"])
+    return store

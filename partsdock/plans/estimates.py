@@ -1,0 +1,57 @@
+"""Jobs that keep something for later use: product sketches, and models with their scores and quality."""
+
+import uuid
+from datetime import date
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from partsdock.operators import sketches, suggestions
+from partsdock.session import materialize
+from partsdock.sources.store import Store
+from partsdock.sources.tables import Tables
+
+
+def sketch_products(spark: SparkSession, source: str, output: str) -> Store:
+    """Add the source's months to the product `sketches`. A vendor's month that is already there is replaced."""
+    store = Store(spark, output)
+    with store.commit() as commit:
+        commit.upsert("sketches", sketches.product_sketches(Tables(spark, source)["product_forms"]), ["vendor", "intake_month"])
+    return store
+
+
+def suggest_commodity_codes(spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False) -> Store:
+    """Learn the `model`, or reuse the saved one, and write every form's `suggestions` and their `quality`."""
+    examples = materialize(suggestions.code_examples(Tables(spark, source)["product_forms"], cutoff))
+    store = Store(spark, output)
+    with store.commit() as commit:
+        model = store["model"] if keep_model else commit.replace("model", suggestions.learn_codes(examples))
+        suggested = commit.replace("suggestions", suggestions.suggest_codes(examples, model))
+        commit.replace("quality", suggestions.code_accuracy(suggested))
+    return store
+
+
+def suggest_hazmat_flags(spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False) -> Store:
+    """Learn and save the hazard model, or reuse the saved one, and write every form's `scores` and their `quality`."""
+    examples = materialize(suggestions.hazard_examples(Tables(spark, source)["product_forms"], cutoff))
+    store = Store(spark, output)
+    folder = store.notes["model"] if keep_model else f"model/{uuid.uuid4().hex}"
+    if not keep_model:
+        suggestions.learn_hazards(examples).save(f"{store.root}/{folder}")
+    # Scoring always uses the saved copy. A freshly fitted model holds on to its session, which tasks can't be sent.
+    model = PipelineModel.load(f"{store.root}/{folder}")
+    with store.commit(model=folder) as commit:
+        scores = commit.replace("scores", suggestions.score_hazards(examples, model))
+        commit.replace("quality", suggestions.hazard_quality(scores))
+    return store
+
+
+def estimate_package_weights(spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False) -> Store:
+    """Learn the `model`, or reuse the saved one, and write every package's weight `estimates` and their `quality`."""
+    tables, store = Tables(spark, source), Store(spark, output)
+    examples = materialize(suggestions.package_examples(tables["stored_details"], tables["stored_items"], cutoff))
+    with store.commit() as commit:
+        model = store["model"] if keep_model else commit.replace("model", suggestions.learn_densities(examples))
+        estimates = commit.replace("estimates", suggestions.estimate_weights(examples, model))
+        commit.replace("quality", suggestions.weight_error(estimates))
+    return store

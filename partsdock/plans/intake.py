@@ -1,0 +1,115 @@
+"""Product intake: from posted fields or forms to verdicts and the eight catalog tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators import batches, catalog, forms, pricing, validation
+from partsdock.operators.groups import union_all
+from partsdock.session import materialize
+from partsdock.sources.codes import CodeLists
+from partsdock.sources.store import Store
+from partsdock.sources.tables import Tables
+
+OUTCOME_COLUMNS = ("submission_id", "batch_id", "vendor", "sku", "outcome", "blocked_by", "detail_rows", "price_rows")
+QUARANTINE_COLUMNS = ("submission_id", "batch_id", "vendor", "sku", "outcome", "blocked_by", "errors")
+ENTRY_COLUMNS = ("submission_id", "batch_id", "vendor", "sku", "detail_rows", "price_rows")
+
+
+def assemble_forms(spark: SparkSession, source: str, output: str) -> Store:
+    """Gather posted name/value pairs into `product_forms`, and count the names no form has in `unknown_fields`."""
+    assembled = materialize(forms.assemble_forms(Tables(spark, source)["form_fields"]))
+    store = Store(spark, output)
+    with store.commit() as commit:
+        commit.replace_all(
+            {
+                "product_forms": assembled.drop("unknown_fields"),
+                "unknown_fields": assembled.select("submission_id", "unknown_fields").where("unknown_fields > 0"),
+            }
+        )
+    return store
+
+
+def validate_products(spark: SparkSession, source: str, output: str) -> Store:
+    """Sort forms into the folders `valid` and `quarantined` of the table `forms`, and list all `violations`."""
+    tables = Tables(spark, source)
+    checked = validation.with_violations(tables["product_forms"], tables["vendor_registry"], tables.codes())
+    store = Store(spark, output)
+    with store.commit() as commit:
+        sorted_forms = checked.selectExpr("*", f"if({validation.OK}, 'valid', 'quarantined') AS verdict")
+        written = commit.replace("forms", sorted_forms, partition_by=["verdict"])
+        commit.replace("violations", validation.violation_rows(written.where("verdict = 'quarantined'")))
+    return store
+
+
+def _judge(submitted: DataFrame, vendors: DataFrame, codes: CodeLists) -> DataFrame:
+    counts = (f"{forms.detail_row_count()} AS detail_rows", f"{pricing.price_row_count()} AS price_rows")
+    return materialize(validation.judge(submitted, vendors, codes, *counts))
+
+
+def _outcomes(judged: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    written = (f"if(outcome = 'accepted', {rows}, 0) AS {rows}" for rows in ("detail_rows", "price_rows"))
+    return batches.admit(judged, held).selectExpr(*QUARANTINE_COLUMNS, *written)
+
+
+def _publish_catalog(submitted: DataFrame, tables: Tables, output: str) -> Store:
+    """Admission is decided on a few narrow columns. Each table then reads only its own lists of the accepted forms."""
+    codes = tables.codes()
+    judged = _judge(submitted, tables["vendor_registry"], codes)
+    store = Store(tables.spark, output)
+    with store.commit() as commit:
+        rejected = commit.replace("outcomes", _outcomes(judged)).where("outcome <> 'accepted'")
+        accepted = submitted.join(rejected.select("submission_id"), "submission_id", "left_anti")
+        commit.replace_all(
+            {
+                **catalog.catalog_tables(accepted, codes),
+                "summary": pricing.product_summary(accepted, codes),
+                "quarantine": rejected.select(*QUARANTINE_COLUMNS),
+            }
+        )
+    return store
+
+
+def build_catalog(spark: SparkSession, source: str, output: str) -> Store:
+    """Turn forms into the eight catalog tables, a product `summary`, all `outcomes` and a `quarantine`."""
+    tables = Tables(spark, source)
+    return _publish_catalog(tables["product_forms"], tables, output)
+
+
+def intake_posted_fields(spark: SparkSession, source: str, output: str) -> Store:
+    """Do what `build_catalog` does, starting from raw posted name/value pairs."""
+    tables = Tables(spark, source)
+    return _publish_catalog(materialize(forms.assemble_forms(tables["form_fields"])), tables, output)
+
+
+def _copy_stored_batches(tables: Tables, store: Store) -> None:
+    stored = tables["stored_items"], tables["stored_prices"], tables["stored_details"]
+    copies = catalog.stored_tables(*stored) | {"entries": batches.stored_entries(*stored)}
+    with store.commit() as commit:
+        commit.append_all({name: table.selectExpr("*", "0 AS arrival") for name, table in copies.items()})
+
+
+def append_to_batches(spark: SparkSession, source: str, output: str) -> Store:
+    """Append forms to a copy of the stored batches, honouring each batch's vendor and the SKUs it already has.
+
+    `entries` lists all items. In every table `arrival` is 0 for stored rows and rises with each run. Forms that
+    an earlier run has appended or put in `quarantine` are skipped.
+    """
+    tables, store = Tables(spark, source), Store(spark, output)
+    if "entries" not in store:
+        _copy_stored_batches(tables, store)
+
+    codes, submitted = tables.codes(), tables["product_forms"]
+    judged = _judge(submitted, tables["vendor_registry"], codes)
+    if "quarantine" in store:
+        decided = union_all([store["entries"].where("arrival > 0"), store["quarantine"]])
+        judged = judged.join(decided, "submission_id", "left_anti")
+    outcomes = materialize(_outcomes(judged, held=store["entries"]))
+
+    entries = outcomes.where("outcome = 'accepted'").select(*ENTRY_COLUMNS)
+    accepted = submitted.join(entries, "submission_id", "left_semi")
+    additions = catalog.catalog_tables(accepted, codes) | {"entries": entries}
+    with store.commit() as commit:
+        commit.append_all(
+            {name: table.selectExpr("*", f"{store.version} AS arrival") for name, table in additions.items()}
+            | {"quarantine": outcomes.where("outcome <> 'accepted'").select(*QUARANTINE_COLUMNS)}
+        )
+    return store

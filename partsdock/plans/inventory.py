@@ -1,0 +1,37 @@
+"""Jobs that take stock of the lake, from a lake folder or from the source's `lake_objects` table."""
+
+from pyspark.sql import SparkSession
+
+from partsdock.operators import inventory
+from partsdock.sources.lake import Lake, within
+from partsdock.sources.store import Store
+from partsdock.sources.tables import Tables
+
+
+def scan_objects(
+    spark: SparkSession, source: str, output: str, lake: str | None = None, vendor: str | None = None, kind: str | None = None
+) -> Store:
+    """Write the `inventory`: every object, or those of one vendor or kind, with its place, size and SHA-256."""
+    if lake is None:
+        objects = inventory.fingerprint_objects(within(Tables(spark, source)["lake_objects"], vendor, kind))
+    else:
+        folder = Lake(spark, lake)
+        objects = folder.fingerprint(folder.list(vendor, kind))
+    store = Store(spark, output)
+    with store.commit() as commit:
+        commit.replace("inventory", inventory.locate_objects(objects))
+    return store
+
+
+def load_manifests(spark: SparkSession, source: str, output: str, lake: str | None = None) -> Store:
+    """Load all `manifests` into one table, and list the damaged ones in `quarantine`."""
+    if lake is None:
+        objects = Tables(spark, source)["lake_objects"]
+    else:
+        folder = Lake(spark, lake)
+        objects = folder.read(folder.list(kind="logs"))
+    store = Store(spark, output)
+    with store.commit() as commit:
+        manifests = commit.replace("manifests", inventory.read_manifests(objects))
+        commit.replace("quarantine", manifests.where("NOT readable").select("object_path", "folder_vendor"))
+    return store

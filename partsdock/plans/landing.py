@@ -1,0 +1,64 @@
+"""Landing bulk uploads in the lake: the files, then the manifest, then the marker that sets others to work."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators import uploads as upload_rules
+from partsdock.operators.groups import aggregate, union_all
+from partsdock.operators.inventory import contested_paths, without_losers
+from partsdock.session import materialize
+from partsdock.sources.lake import Lake
+from partsdock.sources.store import Store
+from partsdock.sources.tables import Tables
+
+
+class Landing:
+    """The landing of some uploads. It is planned in full first; each step is then one Spark job over all uploads.
+
+    Paths and contents depend on the uploads alone, so repeating a step changes nothing. Where uploads share a path
+    the highest `upload_id` wins, also against the `earlier` claims (`object_path`, `upload_id`) of other landings.
+    """
+
+    def __init__(self, uploads: DataFrame, lake: Lake, earlier: DataFrame | None = None):
+        self._uploads, self._lake = uploads, lake
+        self.plan = materialize(upload_rules.plan_landing(uploads))
+        claims = self.claims()
+        if earlier is not None:
+            claims = union_all([claims, earlier.join(claims.select("object_path").distinct(), "object_path", "left_semi")])
+        self._contested = materialize(contested_paths(claims, "upload_id"))
+
+    def store_files(self) -> "Landing":
+        return self._put(upload_rules.feed_files(self._uploads))
+
+    def write_manifests(self) -> "Landing":
+        return self._put(upload_rules.manifest_files(self.plan))
+
+    def emit_markers(self) -> "Landing":
+        return self._put(upload_rules.marker_files(self.plan))
+
+    def run(self) -> "Landing":
+        return self.store_files().write_manifests().emit_markers()
+
+    def outcomes(self) -> DataFrame:
+        return upload_rules.landing_outcomes(self.plan)
+
+    def claims(self) -> DataFrame:
+        return upload_rules.claimed_paths(self.plan).drop("step")
+
+    def objects(self) -> DataFrame:
+        """Each path, with the number of `writers` among these uploads and the highest of them as `upload_id`."""
+        return aggregate(self.claims(), ["object_path"], upload_id="max(upload_id)", writers="count(*)")
+
+    def _put(self, files: DataFrame) -> "Landing":
+        refused = self._lake.put(without_losers(files, self._contested, "upload_id"))
+        if refused is not None:
+            self.plan = materialize(upload_rules.stop_refused(self.plan, refused))
+        return self
+
+
+def ingest_uploads(spark: SparkSession, source: str, output: str, lake: str) -> Store:
+    """Land all uploads in the lake and record their `outcomes`, with the reason for each rejection or failure."""
+    landing = Landing(Tables(spark, source)["feed_uploads"], Lake(spark, lake)).run()
+    store = Store(spark, output)
+    with store.commit() as commit:
+        commit.replace("outcomes", landing.outcomes())
+    return store

@@ -1,0 +1,57 @@
+"""Jobs that keep one current version of every item, price and detail across all batches."""
+
+from pyspark.sql import SparkSession
+
+from partsdock.functions.text import trimmed
+from partsdock.model import ITEM_FIELDS, PRODUCT_KEY
+from partsdock.operators import batches, master, validation
+from partsdock.session import in_parallel, materialize
+from partsdock.sources.store import Store
+from partsdock.sources.tables import Tables
+
+
+def merge_item_master(spark: SparkSession, source: str, output: str) -> Store:
+    """Upsert the accepted forms into `items`, which starts from the stored items. `actions` says what that did."""
+    tables, store = Tables(spark, source), Store(spark, output)
+    if "items" not in store:
+        with store.commit() as commit:
+            commit.upsert("items", master.current_items(tables["stored_items"]), PRODUCT_KEY)
+
+    cells = [f"{trimmed(field)} AS {column}" for field, column, _ in ITEM_FIELDS if column not in PRODUCT_KEY]
+    judged = materialize(validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes(), *cells))
+    arriving = master.current_items(batches.admit(judged).where("outcome = 'accepted'"))
+    with store.commit() as commit:
+        actions = commit.replace("actions", master.merge_actions(store["items"], arriving))
+        commit.upsert("items", actions.drop("merge_action"), PRODUCT_KEY)
+    return store
+
+
+def apply_marks(marks: master.Marks, store: Store) -> Store:
+    """Merge marks into the table `lines`, in any number of runs and any order. Only touched lines are rewritten.
+
+    `seen` remembers which rows were taken, so that none counts twice; those that can't be applied go to `quarantine`.
+    """
+    fresh = marks.rows.distinct()
+    if "seen" in store:
+        fresh = fresh.join(store["seen"], list(marks.place), "left_anti")
+    fresh = materialize(fresh.selectExpr(*marks.rows.columns, f"{marks.set_aside_reason} AS reason"))
+    usable = fresh.where("reason IS NULL").drop("reason")
+    lines = master.fold_marks(usable, marks.key, store.get("lines", matching=usable.select(*marks.key).distinct()))
+    with store.commit() as commit:
+        writes = (
+            lambda: commit.upsert("lines", lines, marks.key),
+            lambda: commit.append("seen", fresh.select(*marks.place)),
+            lambda: commit.append("quarantine", fresh.where("reason IS NOT NULL")),
+        )
+        in_parallel(store.spark, lambda write: write(), writes)
+    return store
+
+
+def apply_price_changes(spark: SparkSession, source: str, output: str) -> Store:
+    """Apply the add, modify and delete marks of the stored prices to the current price list."""
+    return apply_marks(master.price_marks(Tables(spark, source)["stored_prices"]), Store(spark, output))
+
+
+def apply_detail_changes(spark: SparkSession, source: str, output: str) -> Store:
+    """Apply the marks of stored descriptions, extended info and attributes to their current versions."""
+    return apply_marks(master.detail_marks(Tables(spark, source)["stored_details"]), Store(spark, output))

@@ -1,0 +1,17 @@
+"""One-call answers. Every function takes a session and the folder of input tables and returns a DataFrame.
+
+A query that stands for a job runs the whole job, with its output and lake in new folders under the shared work
+folder, and returns what the job wrote. To choose those locations, call the job in `plans` or `streaming`.
+"""
+
+import re
+from importlib.resources import files
+
+
+def duckdb_sql(name: str) -> str:
+    """DuckDB SQL that states the result of a query independently, over views named like the input tables.
+
+    In the files of the `sql` folder, `{{other}}` stands for the text of `other.sql` in parentheses.
+    """
+    text = (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8").strip()
+    return re.sub(r"\{\{(\w+)\}\}", lambda used: f"({duckdb_sql(used.group(1))})", text)

@@ -1,0 +1,91 @@
+"""Media archives: screening and matching selections, syncing, pushing and retention."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.functions.paths import in_raw_folder, to_object_path
+from partsdock.functions.text import any_of
+from partsdock.operators import assets, inventory
+from partsdock.operators.groups import aggregate
+from partsdock.plans import assets as jobs
+from partsdock.session import work_folder
+from partsdock.sources.lake import Lake
+from partsdock.sources.tables import Tables
+
+
+def _working_lake(tables: Tables, *kinds: str) -> str:
+    """A new lake folder holding the source's objects of these kinds, for jobs that change a lake."""
+    lake = Lake(tables.spark, work_folder(tables.spark, "lake"))
+    lake.restore(tables["lake_objects"].where(any_of(in_raw_folder("object_path", kind) for kind in kinds)))
+    return lake.root
+
+
+def screen_asset_selections(spark: SparkSession, source: str) -> DataFrame:
+    """Which selections are turned away as empty, too large or without a usable vendor."""
+    return assets.screen_selections(Tables(spark, source)["asset_selections"]).drop("vendor")
+
+
+def match_existing_assets(spark: SparkSession, source: str) -> DataFrame:
+    """For each chosen file, the identical archive already stored, or else its new path."""
+    tables = Tables(spark, source)
+    files = assets.chosen_files(tables["asset_selections"]).distinct()
+    return assets.match_existing(files, jobs.current_archives(tables, lake=None)).selectExpr(
+        "selection_id",
+        "pos",
+        "existing IS NOT NULL AS skip_upload",
+        "existing AS existing_blob_path",
+        "if(existing IS NULL, target, NULL) AS new_blob_path",
+    )
+
+
+def asset_keep_sets(spark: SparkSession, source: str) -> DataFrame:
+    """The archives that each acceptable selection would keep, and whether it would set off a cleanup."""
+    tables = Tables(spark, source)
+    selections = tables["asset_selections"].where(f"{assets.reject_reason()} IS NULL")
+    return assets.keep_sets(assets.file_actions(selections, jobs.current_archives(tables, lake=None))).selectExpr(
+        "selection_id", "vendor", "array_join(keep_blob_paths, '|') AS keep_blob_paths", "succeeded", "succeeded AND any_upload AS cleans_up"
+    )
+
+
+def detect_asset_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each chosen file differs from the archive in its vendor's latest manifest."""
+    tables = Tables(spark, source)
+    return assets.detect_changes(tables["asset_selections"], inventory.latest_manifests(tables["lake_objects"]))
+
+
+def sync_assets(spark: SparkSession, source: str) -> DataFrame:
+    """The plan of every vendor's asset sync. The lake stays as it is."""
+    return jobs.sync_assets(spark, source, work_folder(spark, "sync"))["plan"]
+
+
+def apply_asset_sync(spark: SparkSession, source: str) -> DataFrame:
+    """Carry out the asset sync on a copy of the archives; returns those in the lake afterwards."""
+    tables = Tables(spark, source)
+    lake = _working_lake(tables, "assets")
+    plan = jobs.sync_assets(spark, source, work_folder(spark, "sync"), lake, apply=True)["plan"]
+    used = plan.where("plan_action IN ('upload', 'reuse')").selectExpr(f"{to_object_path('blob_path')} AS object_path", "plan_action")
+    origins = aggregate(used, ["object_path"], origin="if(bool_or(plan_action = 'upload'), 'uploaded', 'reused')")
+    return jobs.current_archives(tables, lake).join(origins, "object_path", "left").selectExpr(
+        "object_path", "vendor", "coalesce(origin, 'untouched') AS origin", "size_bytes", "sha256"
+    )
+
+
+def push_asset_archives(spark: SparkSession, source: str) -> DataFrame:
+    """Push one archive per vendor into a copy of the lake; returns what each push did."""
+    lake = _working_lake(Tables(spark, source), "assets", "logs")
+    return jobs.push_archives(spark, source, work_folder(spark, "push"), lake)["pushes"]
+
+
+def submit_with_assets(spark: SparkSession, source: str) -> DataFrame:
+    """Store archives, then land the submissions that have theirs; returns each upload's gate and outcome."""
+    store = jobs.submit_with_assets(spark, source, work_folder(spark, "submissions"), work_folder(spark, "lake"))
+    return store["outcomes"].selectExpr("upload_id", "gate", "outcome", "array_join(asset_blob_paths, '|') AS asset_blob_paths")
+
+
+def cleanup_stale_assets(spark: SparkSession, source: str) -> DataFrame:
+    """The archives that the cleanup requests delete, each with the request responsible."""
+    return jobs.cleanup_stale_assets(spark, source, work_folder(spark, "cleanup"))["deletions"]
+
+
+def expire_old_assets(spark: SparkSession, source: str) -> DataFrame:
+    """The archives that keep-latest retention deletes."""
+    return jobs.expire_old_assets(spark, source, work_folder(spark, "retention"))["deletions"]

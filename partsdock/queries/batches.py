@@ -1,0 +1,66 @@
+"""Batches and sessions: what is admitted, what becomes of it, and how vendors fare."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators import batches, intake_reports, sessions, validation
+from partsdock.plans import exports, intake
+from partsdock.session import materialize, work_folder
+from partsdock.sources.tables import Tables
+
+
+def _judged(tables: Tables) -> DataFrame:
+    judged = validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes(), "submitted_at")
+    return materialize(judged.drop("errors"))
+
+
+def build_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Build the eight catalog tables from the forms; returns each form's outcome and row counts."""
+    return intake.build_catalog(spark, source, work_folder(spark, "catalog"))["outcomes"].select(*intake.OUTCOME_COLUMNS)
+
+
+def intake_posted_fields(spark: SparkSession, source: str) -> DataFrame:
+    """Build the catalog from raw posted pairs; returns each submission's outcome and row counts."""
+    store = intake.intake_posted_fields(spark, source, work_folder(spark, "catalog"))
+    return store["outcomes"].select(*intake.OUTCOME_COLUMNS)
+
+
+def append_to_batch(spark: SparkSession, source: str) -> DataFrame:
+    """Append the forms to the stored batches; returns every item of every batch afterwards, numbered."""
+    entries = intake.append_to_batches(spark, source, work_folder(spark, "batches"))["entries"]
+    return batches.number_entries(entries).selectExpr(
+        "if(arrival = 0, 'stored', 'new') AS origin", "submission_id", "batch_id", "entry_no", "vendor", "sku", "detail_rows", "price_rows"
+    )
+
+
+def exportable_batches(spark: SparkSession, source: str) -> DataFrame:
+    """Which stored batches have prices to export, and the loose ends in each."""
+    tables = Tables(spark, source)
+    return batches.exportable_batches(tables["stored_items"], tables["stored_prices"], tables["stored_details"])
+
+
+def replay_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Every session request with its outcome, its batch and that batch's size afterwards."""
+    return exports.replay_sessions(Tables(spark, source)).select(*sessions.OUTCOME_COLUMNS)
+
+
+def session_batch_fates(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each batch typed in a session was exported, discarded or left open."""
+    return sessions.batch_fates(exports.replay_sessions(Tables(spark, source)))
+
+
+def vendor_intake_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    """How many forms were accepted and why the rest weren't, by vendor and month with subtotals."""
+    tables = Tables(spark, source)
+    return intake_reports.intake_scorecard(batches.admit(_judged(tables)), tables["vendor_registry"])
+
+
+def rule_failure_ranking(spark: SparkSession, source: str) -> DataFrame:
+    """The three rules that reject most of each vendor's forms."""
+    tables = Tables(spark, source)
+    checked = validation.with_violations(tables["product_forms"], tables["vendor_registry"], tables.codes())
+    return intake_reports.rank_rule_failures(checked)
+
+
+def resubmission_recovery(spark: SparkSession, source: str) -> DataFrame:
+    """Whether and how soon each invalid form was followed by a valid one."""
+    return intake_reports.resubmission_recovery(_judged(Tables(spark, source)))

@@ -1,0 +1,68 @@
+"""Validation of product forms, as a whole and topic by topic."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators import validation
+from partsdock.operators.rules import Topic
+from partsdock.plans import intake
+from partsdock.session import work_folder
+from partsdock.sources.codes import CodeLists
+from partsdock.sources.tables import Tables
+
+
+def _failures(tables: Tables, topic: Topic, codes: CodeLists = CodeLists(), vendors: DataFrame | None = None) -> DataFrame:
+    checked = validation.with_violations(tables["product_forms"], vendors, codes, [topic])
+    return validation.violation_rows(checked).select("submission_id", "level_no", "field_name", "check_name", "bad_value")
+
+
+def validate_products(spark: SparkSession, source: str) -> DataFrame:
+    """Every form's verdict under all rules, with its errors in order and the first one in words."""
+    return validation.verdicts(intake.validate_products(spark, source, work_folder(spark, "validation"))["forms"])
+
+
+def check_item_fields(spark: SparkSession, source: str) -> DataFrame:
+    """Missing or unregistered vendors, missing SKUs, malformed commodity codes and unlisted item codes."""
+    tables = Tables(spark, source)
+    return _failures(tables, Topic.ITEM_FIELDS, tables.codes(), tables["vendor_registry"]).drop("level_no")
+
+
+def check_barcode(spark: SparkSession, source: str) -> DataFrame:
+    """Barcodes that hold more than digits or don't have the length of their type."""
+    return _failures(Tables(spark, source), Topic.BARCODE).drop("level_no")
+
+
+def check_quantities(spark: SparkSession, source: str) -> DataFrame:
+    """Pack sizes, minimum orders and tier bounds that are no numbers, and unlisted order units."""
+    tables = Tables(spark, source)
+    return _failures(tables, Topic.QUANTITIES, tables.codes())
+
+
+def check_description_length(spark: SparkSession, source: str) -> DataFrame:
+    """Short-form descriptions of more than 40 characters."""
+    return validation.long_descriptions(Tables(spark, source)["product_forms"])
+
+
+def check_pricing_present(spark: SparkSession, source: str) -> DataFrame:
+    """Forms without a price level in use."""
+    return validation.unpriced_forms(Tables(spark, source)["product_forms"])
+
+
+def check_level_header(spark: SparkSession, source: str) -> DataFrame:
+    """Price levels with a missing or unlisted type, method or currency."""
+    tables = Tables(spark, source)
+    return _failures(tables, Topic.LEVEL_HEADER, tables.codes())
+
+
+def check_cost_methods(spark: SparkSession, source: str) -> DataFrame:
+    """Bad prices, discounts and effective dates on net-cost, price-level and discount levels."""
+    return _failures(Tables(spark, source), Topic.COST_METHODS)
+
+
+def check_ehc(spark: SparkSession, source: str) -> DataFrame:
+    """Bad base prices, packaging figures and regional fees on environmental-charge levels."""
+    return _failures(Tables(spark, source), Topic.EHC)
+
+
+def check_dated_offers(spark: SparkSession, source: str) -> DataFrame:
+    """Bad prices and periods on promo, quote and tender levels."""
+    return _failures(Tables(spark, source), Topic.DATED_OFFERS)

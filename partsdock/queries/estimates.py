@@ -1,0 +1,40 @@
+"""Approximate figures and learned suggestions."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators import sketches
+from partsdock.plans import estimates as jobs
+from partsdock.session import work_folder
+from partsdock.sources.tables import Tables
+
+
+def approx_distinct_products(spark: SparkSession, source: str) -> DataFrame:
+    """About how many different products were submitted per vendor, per month and overall."""
+    return sketches.distinct_products(jobs.sketch_products(spark, source, work_folder(spark, "sketches"))["sketches"])
+
+
+def approx_price_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    """The spread of prices per method, currency and level type."""
+    return sketches.price_quantiles(Tables(spark, source)["stored_prices"])
+
+
+def frequent_attribute_values(spark: SparkSession, source: str) -> DataFrame:
+    """The commonest free-text attribute values, as candidates for new code lists."""
+    return sketches.frequent_attribute_values(Tables(spark, source)["stored_details"])
+
+
+def suggest_unspsc(spark: SparkSession, source: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+    """A commodity code for every form, learned from the descriptions of the forms before `cutoff`."""
+    return jobs.suggest_commodity_codes(spark, source, work_folder(spark, "model"), cutoff)["suggestions"]
+
+
+def suggest_hazmat_flag(spark: SparkSession, source: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
+    """How likely each form's product is hazardous, learned from the forms before `cutoff`."""
+    return jobs.suggest_hazmat_flags(spark, source, work_folder(spark, "model"), cutoff)["scores"]
+
+
+def estimate_package_weight(spark: SparkSession, source: str, cutoff: date = date(2024, 9, 1)) -> DataFrame:
+    """A weight in kilograms for every measured package, learned from the packages stored before `cutoff`."""
+    return jobs.estimate_package_weights(spark, source, work_folder(spark, "model"), cutoff)["estimates"]

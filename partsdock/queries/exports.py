@@ -1,0 +1,52 @@
+"""Exports, each reported on from the files it wrote."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.functions.lists import array_of
+from partsdock.functions.text import one_of, or_empty
+from partsdock.model import SHEETS
+from partsdock.operators.catalog import AMOUNT_COLUMNS, DATE_COLUMNS
+from partsdock.operators.groups import aggregate, union_all
+from partsdock.plans import exports
+from partsdock.session import work_folder
+from partsdock.sources.store import FILE_FORMATS
+
+
+def export_catalog(spark: SparkSession, source: str) -> DataFrame:
+    """Export the stored catalog as Parquet and CSV; returns rows, filled cells and characters per sheet and batch."""
+    store = exports.export_catalog(spark, source, work_folder(spark, "export"))
+    rows = union_all(
+        store[f"{file_format}/{sheet.name}"].selectExpr(
+            f"'{file_format}' AS file_format",
+            f"'{sheet.name}' AS sheet",
+            "batch_id",
+            f"{array_of(or_empty(f'`{heading}`') for heading in sheet.headers.values())} AS cells",
+        )
+        for file_format in FILE_FORMATS
+        for sheet in SHEETS
+    )
+    return aggregate(
+        rows,
+        ["file_format", "sheet", "batch_id"],
+        data_rows="count(*)",
+        filled_cells="sum(size(array_remove(cells, '')))",
+        total_length="sum(length(concat_ws('', cells)))",
+    )
+
+
+def export_typed_prices(spark: SparkSession, source: str) -> DataFrame:
+    """Publish typed prices; returns each row's amounts and dates and how many of them didn't convert."""
+    store = exports.export_typed_prices(spark, source, work_folder(spark, "export"))
+    place, shown = ["submission_id", "pos"], (*AMOUNT_COLUMNS, *DATE_COLUMNS)
+    lost = aggregate(store["lost_values"].where(one_of("column_name", shown)), place, lost="count(*)")
+    return store["prices"].join(lost, place, "left").selectExpr(*place, *shown, "int(coalesce(lost, 0)) AS lost_values")
+
+
+def export_batch_workbooks(spark: SparkSession, source: str) -> DataFrame:
+    """Write a workbook per stored batch; returns every sheet's status, rows and digest."""
+    return exports.export_batch_workbooks(spark, source, work_folder(spark, "export"))["sheets"]
+
+
+def export_session_workbooks(spark: SparkSession, source: str) -> DataFrame:
+    """Write a workbook per batch that a session generated; returns what each holds."""
+    return exports.export_session_workbooks(spark, source, work_folder(spark, "export"))["exports"]

@@ -1,0 +1,47 @@
+"""Products across all batches: their current state, their history and the links between them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.model import PRODUCT_KEY
+from partsdock.operators import master, part_links
+from partsdock.plans import master as jobs
+from partsdock.session import work_folder
+from partsdock.sources.tables import Tables
+
+
+def merge_item_master(spark: SparkSession, source: str) -> DataFrame:
+    """The item master after upserting the accepted forms, with what the merge did to each product."""
+    store = jobs.merge_item_master(spark, source, work_folder(spark, "items"))
+    merged = store["items"].join(store["actions"].select(*PRODUCT_KEY, "merge_action"), list(PRODUCT_KEY), "left")
+    return merged.selectExpr(*PRODUCT_KEY, "coalesce(merge_action, 'kept') AS merge_action", "submission_id", *master.ITEM_CELLS)
+
+
+def apply_detail_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Each product's current descriptions, extended info and attributes, after all marks."""
+    return master.existing_lines(jobs.apply_detail_changes(spark, source, work_folder(spark, "details"))["lines"]).drop("pos", "changes")
+
+
+def item_status_history(spark: SparkSession, source: str) -> DataFrame:
+    """Each product's statuses as periods of validity."""
+    return master.status_history(Tables(spark, source)["stored_items"])
+
+
+def barcode_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Current products that share a barcode."""
+    return master.barcode_conflicts(Tables(spark, source)["stored_items"])
+
+
+def sku_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """SKUs that slip past the exact duplicate check by case, spaces or punctuation."""
+    return master.sku_spelling_variants(Tables(spark, source)["stored_items"])
+
+
+def interchange_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of parts that are interchangeable through any chain of cross-references."""
+    return part_links.interchange_groups(Tables(spark, source)["stored_details"])
+
+
+def active_substitutes(spark: SparkSession, source: str) -> DataFrame:
+    """The nearest active stand-in for every obsolete product."""
+    tables = Tables(spark, source)
+    return part_links.active_substitutes(tables["stored_details"], tables["stored_items"])

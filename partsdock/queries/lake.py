@@ -1,0 +1,58 @@
+"""Inventories and audits of the file lake."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators import inventory, lake_reports
+from partsdock.plans import inventory as jobs
+from partsdock.session import materialize, work_folder
+from partsdock.sources.tables import Tables
+
+
+def _objects(spark: SparkSession, source: str) -> DataFrame:
+    return Tables(spark, source)["lake_objects"]
+
+
+def _inventory(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.locate_objects(inventory.fingerprint_objects(_objects(spark, source)))
+
+
+def scan_objects(spark: SparkSession, source: str) -> DataFrame:
+    """Every object with its container, vendor, kind, size and SHA-256."""
+    return jobs.scan_objects(spark, source, work_folder(spark, "inventory"))["inventory"].drop("modified_at")
+
+
+def read_manifests(spark: SparkSession, source: str) -> DataFrame:
+    """All manifests, of either shape, with the damaged ones marked."""
+    return jobs.load_manifests(spark, source, work_folder(spark, "manifests"))["manifests"]
+
+
+def latest_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Each vendor's latest manifest and the archive hash it records."""
+    return inventory.latest_manifests(_objects(spark, source))
+
+
+def lake_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Unreadable manifests, missing files, and uploads that never got their manifest or marker."""
+    objects = _objects(spark, source)
+    return lake_reports.integrity_findings(objects.select("object_path"), materialize(inventory.read_manifests(objects)))
+
+
+def duplicate_content(spark: SparkSession, source: str) -> DataFrame:
+    """Files that a vendor has stored more than once, and the space to be had back."""
+    return lake_reports.duplicate_content(_inventory(spark, source))
+
+
+def lake_storage_growth(spark: SparkSession, source: str) -> DataFrame:
+    """Files and bytes per vendor, kind and month, with running totals."""
+    return lake_reports.storage_growth(_inventory(spark, source))
+
+
+def pricing_review_lag(spark: SparkSession, source: str) -> DataFrame:
+    """How long each price feed waited for its review, and which are still waiting."""
+    return lake_reports.review_lag(_objects(spark, source))
+
+
+def feed_snapshot_as_of(spark: SparkSession, source: str, moment: str = "2024-09-01_00-00-00") -> DataFrame:
+    """Each vendor's last complete feed at a past moment."""
+    objects = _objects(spark, source)
+    return lake_reports.feed_snapshot(objects.select("object_path"), inventory.read_manifests(objects), moment)

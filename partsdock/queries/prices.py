@@ -1,0 +1,49 @@
+"""Pricing review over all stored batches."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators import master, part_links, price_review
+from partsdock.plans import master as jobs
+from partsdock.session import work_folder
+from partsdock.sources.tables import Tables
+
+
+def _prices(spark: SparkSession, source: str) -> DataFrame:
+    return Tables(spark, source)["stored_prices"]
+
+
+def apply_price_changes(spark: SparkSession, source: str) -> DataFrame:
+    """The current price list, after all add, modify and delete marks."""
+    return master.existing_lines(jobs.apply_price_changes(spark, source, work_folder(spark, "prices"))["lines"])
+
+
+def effective_prices(spark: SparkSession, source: str, day: date = date(2025, 3, 1)) -> DataFrame:
+    """Each product's regular price on a day, with the best promotion running then."""
+    return price_review.effective_prices(_prices(spark, source), day)
+
+
+def price_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Prices that differ from the vendor's previous submission."""
+    return price_review.price_changes(_prices(spark, source))
+
+
+def overlapping_offers(spark: SparkSession, source: str) -> DataFrame:
+    """Promos, quotes or tenders of one product that run at the same time."""
+    return price_review.overlapping_offers(_prices(spark, source))
+
+
+def tier_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Quantity tiers that are inverted, overlap or leave gaps."""
+    return price_review.tier_conflicts(_prices(spark, source))
+
+
+def price_outliers(spark: SparkSession, source: str) -> DataFrame:
+    """Prices far from the median of their commodity class, such as misplaced decimal points."""
+    return price_review.price_outliers(_prices(spark, source), Tables(spark, source)["stored_items"])
+
+
+def core_part_chains(spark: SparkSession, source: str) -> DataFrame:
+    """The final returnable core behind each core charge, and the chains that go in circles."""
+    return part_links.core_part_chains(_prices(spark, source))

@@ -1,0 +1,100 @@
+"""The catalog tables of all submitted forms, whether or not they would be accepted."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock import model
+from partsdock.operators import forms, pricing
+from partsdock.plans import intake
+from partsdock.session import work_folder
+from partsdock.sources.tables import Tables
+
+
+def _forms(spark: SparkSession, source: str) -> DataFrame:
+    return Tables(spark, source)["product_forms"]
+
+
+def assemble_forms(spark: SparkSession, source: str) -> DataFrame:
+    """Posted name/value pairs gathered into one form per submission."""
+    store = intake.assemble_forms(spark, source, work_folder(spark, "forms"))
+    counted = store["product_forms"].join(store["unknown_fields"], "submission_id", "left")
+    return forms.outline_forms(counted).fillna(0, "unknown_fields")
+
+
+def item_master(spark: SparkSession, source: str) -> DataFrame:
+    """The cleaned single values of every form."""
+    return forms.item_master(_forms(spark, source))
+
+
+def descriptions(spark: SparkSession, source: str) -> DataFrame:
+    """A row per description text."""
+    return forms.section_table(_forms(spark, source), model.DESCRIPTIONS).drop("batch_id")
+
+
+def extended_info(spark: SparkSession, source: str) -> DataFrame:
+    """A row per coded extra fact."""
+    return forms.section_table(_forms(spark, source), model.EXTENDED_INFO).drop("batch_id")
+
+
+def attributes(spark: SparkSession, source: str) -> DataFrame:
+    """A row per name/value specification."""
+    return forms.section_table(_forms(spark, source), model.ATTRIBUTES).drop("batch_id")
+
+
+def part_interchange(spark: SparkSession, source: str) -> DataFrame:
+    """A row per cross-reference to another brand's number."""
+    return forms.section_table(_forms(spark, source), model.PART_INTERCHANGE).drop("batch_id")
+
+
+def packages(spark: SparkSession, source: str) -> DataFrame:
+    """A row per package, with its weight and dimensions as typed."""
+    return forms.section_table(_forms(spark, source), model.PACKAGES).drop("batch_id")
+
+
+def digital_assets(spark: SparkSession, source: str) -> DataFrame:
+    """A row per media file that has both a type and a name."""
+    return forms.section_table(_forms(spark, source), model.DIGITAL_ASSETS).drop("batch_id")
+
+
+def product_summary(spark: SparkSession, source: str) -> DataFrame:
+    """A line per product with its status and the pricing methods it uses."""
+    return pricing.product_summary(_forms(spark, source), Tables(spark, source).codes()).drop("batch_id")
+
+
+def ragged_list_losses(spark: SparkSession, source: str) -> DataFrame:
+    """Typed values that get lost because the lists of a section differ in length."""
+    return forms.ragged_list_losses(_forms(spark, source))
+
+
+def audit_unenforced_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Unlisted change types, package units and media types, which validation lets through."""
+    return forms.audit_unenforced_codes(_forms(spark, source), Tables(spark, source).codes())
+
+
+def pricing_table(spark: SparkSession, source: str) -> DataFrame:
+    """The 35-column Pricing table under all eight pricing methods."""
+    return pricing.pricing_table(_forms(spark, source), Tables(spark, source).codes()).drop("batch_id")
+
+
+def price_net_costs(spark: SparkSession, source: str) -> DataFrame:
+    """Levels on which the vendor states the net cost, with or without a jobber price."""
+    return pricing.method_prices(_forms(spark, source), "net_cost", "price_levels")
+
+
+def price_discount(spark: SparkSession, source: str) -> DataFrame:
+    """Net prices computed from a base price and a discount, to four decimals."""
+    return pricing.method_prices(_forms(spark, source), "discount_based").drop("method_code")
+
+
+def price_ehc_fees(spark: SparkSession, source: str) -> DataFrame:
+    """Base prices beside their environmental handling charges per region."""
+    return pricing.method_prices(_forms(spark, source), "ehc_based").drop("method_code")
+
+
+def price_dated_offers(spark: SparkSession, source: str) -> DataFrame:
+    """Promo, quote and tender prices with their periods and numbers."""
+    return pricing.method_prices(_forms(spark, source), "promo_pricing", "quote_pricing", "tender_pricing")
+
+
+def price_core(spark: SparkSession, source: str) -> DataFrame:
+    """Deposits on returnable goods, with the part number of the core to return."""
+    return pricing.method_prices(_forms(spark, source), "core_pricing").drop("method_code")

@@ -1,0 +1,45 @@
+"""The streaming jobs, run until they have caught up with the source."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators.sessions import OUTCOME_COLUMNS as REQUEST_OUTCOME
+from partsdock.operators.uploads import OUTCOME_COLUMNS as UPLOAD_OUTCOME
+from partsdock.session import work_folder
+from partsdock.streaming import assets, forms, uploads
+
+
+def stream_batches(spark: SparkSession, source: str) -> DataFrame:
+    """The outcome of every session request, answered as it arrived."""
+    return forms.stream_batches(spark, source, work_folder(spark, "stream"))["outcomes"].select(*REQUEST_OUTCOME)
+
+
+def stream_catalog_intake(spark: SparkSession, source: str) -> DataFrame:
+    """The latest accepted version of every product."""
+    return forms.stream_catalog_intake(spark, source, work_folder(spark, "stream"))["products"].drop("submitted_at")
+
+
+def stream_rule_failures(spark: SparkSession, source: str) -> DataFrame:
+    """Validation failures per day and rule."""
+    return forms.stream_rule_failures(spark, source, work_folder(spark, "stream"))["daily_failures"]
+
+
+def stream_uploads(spark: SparkSession, source: str) -> DataFrame:
+    """The fate of every upload, landed as it arrived."""
+    store = uploads.stream_uploads(spark, source, work_folder(spark, "stream"), work_folder(spark, "lake"))
+    return store["outcomes"].select(*UPLOAD_OUTCOME)
+
+
+def stream_marker_feed(spark: SparkSession, source: str) -> DataFrame:
+    """The work that markers have queued up, per vendor and kind of submission."""
+    return uploads.stream_marker_feed(spark, source, work_folder(spark, "stream"))["queue"]
+
+
+def stream_upload_asset_pairs(spark: SparkSession, source: str) -> DataFrame:
+    """Every vendor submission with its archive selection, or what is wrong with that."""
+    store = uploads.stream_upload_asset_pairs(spark, source, work_folder(spark, "stream"))
+    return store["pairs"].select("upload_id", "selection_id", "wait_seconds", "status")
+
+
+def stream_asset_sync(spark: SparkSession, source: str) -> DataFrame:
+    """What every selection reused, uploaded and deleted when its turn came."""
+    return assets.stream_asset_sync(spark, source, work_folder(spark, "stream"), work_folder(spark, "lake"))["outcomes"]

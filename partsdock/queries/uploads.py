@@ -1,0 +1,78 @@
+"""Bulk uploads: screening them, and landing them in an empty lake."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.functions.paths import FEED_EXTENSIONS, kind_of
+from partsdock.functions.text import one_of
+from partsdock.operators import inventory, uploads
+from partsdock.plans import landing
+from partsdock.plans.landing import Landing
+from partsdock.session import work_folder
+from partsdock.sources.lake import Lake, within
+from partsdock.sources.tables import Tables
+
+
+def _uploads(spark: SparkSession, source: str) -> DataFrame:
+    return Tables(spark, source)["feed_uploads"]
+
+
+def _empty_lake(spark: SparkSession) -> Lake:
+    return Lake(spark, work_folder(spark, "lake"))
+
+
+def route_uploads(spark: SparkSession, source: str) -> DataFrame:
+    """Each upload's route, or why it is turned away."""
+    return uploads.route_uploads(_uploads(spark, source)).select("upload_id", "route", "reject_reason").distinct()
+
+
+def screen_file_types(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each uploaded file is named as XML or XLSX."""
+    return uploads.screen_file_types(_uploads(spark, source))
+
+
+def plan_staging_paths(spark: SparkSession, source: str) -> DataFrame:
+    """Safe staging names for uploaded files, and which of them a later file would overwrite."""
+    return uploads.plan_staging_paths(_uploads(spark, source))
+
+
+def classify_vendors(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each upload's vendor is registered, and for the feed type it declares."""
+    return uploads.classify_vendors(_uploads(spark, source), Tables(spark, source)["vendor_registry"])
+
+
+def ingest_uploads(spark: SparkSession, source: str) -> DataFrame:
+    """Land all uploads with their manifests and markers; returns each upload's fate."""
+    store = landing.ingest_uploads(spark, source, work_folder(spark, "landing"), work_folder(spark, "lake"))
+    return store["outcomes"].select(*uploads.OUTCOME_COLUMNS)
+
+
+def land_feed_files(spark: SparkSession, source: str) -> DataFrame:
+    """Store the split and unified feed files in the bronze layer; returns each file as read back."""
+    lake = _empty_lake(spark)
+    feeds = _uploads(spark, source).where(f"submission_type IS DISTINCT FROM '{uploads.REVIEW}'")
+    stored = Landing(feeds, lake).store_files().objects()
+    return lake.fingerprint(stored.where(one_of(kind_of("object_path"), FEED_EXTENSIONS)))
+
+
+def promote_reviewed_pricing(spark: SparkSession, source: str) -> DataFrame:
+    """Store reviewed pricing files in the silver layer and announce them; returns each file as read back."""
+    lake = _empty_lake(spark)
+    promoted = Landing(_uploads(spark, source).where(f"submission_type = '{uploads.REVIEW}'"), lake).store_files().emit_markers()
+    senders = promoted.plan.selectExpr("upload_id", "vendor", "filenames[0] AS filename", "marker_path")
+    stored = lake.fingerprint(within(promoted.objects(), kind="pricing").join(senders, "upload_id"))
+    return stored.select("object_path", "upload_id", "vendor", "filename", "size_bytes", "sha256", "marker_path")
+
+
+def write_manifests(spark: SparkSession, source: str) -> DataFrame:
+    """Write the manifest of every complete feed; returns each as read back."""
+    lake = _empty_lake(spark)
+    written = within(Landing(_uploads(spark, source), lake).write_manifests().objects(), kind="logs")
+    return inventory.parse_manifests(lake.read(written.drop("writers"))).drop("readable", "azure_assets_blob", "assets_hash")
+
+
+def emit_markers(spark: SparkSession, source: str) -> DataFrame:
+    """Write the marker of every complete upload; returns each as read back."""
+    lake = _empty_lake(spark)
+    written = within(Landing(_uploads(spark, source), lake).emit_markers().objects(), kind="notifymarker")
+    members = (f"array_join({name}, '|') AS {name}" if name == "uploaded_files" else name for name in inventory.MARKER_MEMBERS)
+    return inventory.read_markers(lake.read(written)).selectExpr("object_path", "upload_id", *members)

@@ -1,0 +1,60 @@
+"""The input tables and their declared schemas."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.model import FORM_LISTS, FORM_SCALARS, ITEM_MASTER, PRICING, PRODUCT_KEY
+from partsdock.sources.codes import CodeLists
+
+
+def _typed(names, data_type: str = "string") -> str:
+    return ", ".join(f"{name} {data_type}" for name in names)
+
+
+_SUBMITTED = "submission_id bigint, batch_id bigint, submitted_at timestamp"
+_STORED = "submission_id bigint, batch_id bigint, stored_at timestamp, vendor string, sku string"
+_RECEIVED = "received_at timestamp, vendor string"
+
+SCHEMAS = {
+    "product_forms": f"{_SUBMITTED}, {_typed(FORM_SCALARS)}, {_typed(FORM_LISTS, 'array<string>')}",
+    "form_fields": f"{_SUBMITTED}, pos int, field_name string, field_value string",
+    "session_events": "event_id bigint, session_id string, event_at timestamp, action_name string, submission_id bigint",
+    "stored_items": f"{_STORED}, {_typed(name for name in ITEM_MASTER.columns if name not in PRODUCT_KEY)}",
+    "stored_prices": (
+        f"{_STORED}, pos int, {_typed(name for name in PRICING.columns if name not in PRODUCT_KEY)}, net_price string"
+    ),
+    "stored_details": f"{_STORED}, sheet string, pos int, cells array<string>",
+    "feed_uploads": (
+        f"upload_id bigint, {_RECEIVED}, submission_type string, vendor_type string, selection_id bigint, "
+        "files array<struct<file_role string, filename string, file_bytes binary>>"
+    ),
+    "asset_selections": (
+        f"selection_id bigint, {_RECEIVED}, "
+        "files array<struct<filename string, size_bytes bigint, file_hash string, file_bytes binary>>"
+    ),
+    "cleanup_requests": f"request_id bigint, {_RECEIVED}, keep_blob_paths array<string>",
+    "lake_objects": "object_path string, modified_at timestamp, file_bytes binary",
+    "vendor_registry": "vendor string, feed_type string",
+    "code_lists": "list_name string, code string, code_label string",
+}
+
+
+@dataclass(frozen=True)
+class Tables:
+    """A folder that holds each input table as `<name>.parquet`, be it one file or a folder of files."""
+
+    spark: SparkSession
+    folder: str
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def stream(self, name: str, **options: str) -> DataFrame:
+        """The table as a stream of the files that arrive in it. `options` such as `maxFilesPerTrigger` pace it."""
+        # As a glob, the location may be a single file as well as a folder.
+        location = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(location)
+
+    def codes(self) -> CodeLists:
+        return CodeLists.load(self["code_lists"])

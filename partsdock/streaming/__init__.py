@@ -1,0 +1 @@
+"""Jobs that follow a source as files arrive in it. They resume after a stop without losing or repeating a row."""

@@ -1,0 +1,61 @@
+"""Running a stream into a store, exactly once."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from partsdock.sources.store import Commit, Store
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a stream is consumed.
+
+    Without `every` (such as "1 minute") a job handles what has arrived and returns. A micro-batch takes at most
+    `max_files` files if that is given, else at most `max_bytes`. Spark keeps its progress in `checkpoint`, by default
+    the folder `_checkpoint` of the output.
+    """
+
+    checkpoint: str | None = None
+    every: str | None = None
+    max_files: int | None = None
+    max_bytes: int = 256 << 30
+
+    @property
+    def source_options(self) -> dict[str, str]:
+        if self.max_files is None:
+            return {"maxBytesPerTrigger": str(self.max_bytes)}
+        return {"maxFilesPerTrigger": str(self.max_files)}
+
+
+def run_stream(
+    stream: DataFrame, store: Store, pace: Pace, handle: Callable[[DataFrame, Commit], None], output_mode: str = "append"
+) -> Store:
+    """Call `handle` for each micro-batch and publish all it writes in one commit.
+
+    The commit also notes the micro-batch's number. Spark repeats the last micro-batch after a crash, and the note
+    tells whether that one was already published.
+    """
+    checkpoint = pace.checkpoint or f"{store.root}/_checkpoint"
+
+    def publish(batch: DataFrame, number: int) -> None:
+        if store.notes.get("micro_batch") != [checkpoint, number]:
+            with store.commit(micro_batch=[checkpoint, number]) as commit:
+                handle(batch, commit)
+        else:
+            # Spark's own state only advances if the micro-batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+    return store
+
+
+def unseen(batch: DataFrame, store: Store, table: str, id_column: str) -> DataFrame:
+    """The rows whose id isn't in `table` yet. Ids mostly rise, so file statistics skip most of a long history."""
+    if table not in store:
+        return batch
+    lowest = batch.selectExpr(f"coalesce(min({id_column}), 0)").first()[0]
+    return batch.join(store[table].where(f"{id_column} >= {lowest}L").select(id_column), id_column, "left_anti")

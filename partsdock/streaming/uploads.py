@@ -1,0 +1,100 @@
+"""Streams of bulk uploads and of the markers that announce them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.functions.text import filled
+from partsdock.operators import inventory
+from partsdock.operators.groups import aggregate, lookup, union_all
+from partsdock.plans.landing import Landing
+from partsdock.session import materialize
+from partsdock.sources.lake import Lake
+from partsdock.sources.store import Commit, Store
+from partsdock.sources.tables import Tables
+from partsdock.streaming.runner import Pace, run_stream, unseen
+
+# Archives chosen longer than this before the submission are stale.
+MAX_WAIT_SECONDS = 3600
+
+_USABLE_MARKER = "(vendor <> '' AND uploaded_at <> '' AND submission_type IN ('vendor_submission', 'pricing_review')) IS TRUE"
+
+
+def stream_uploads(spark: SparkSession, source: str, output: str, lake: str, pace: Pace = Pace()) -> Store:
+    """Land uploads as they arrive, in any order, appending to `outcomes`.
+
+    `claims` remembers who wrote which path, so that a late upload doesn't overwrite one with a higher id.
+    """
+    store, folder = Store(spark, output), Lake(spark, lake)
+
+    def land(uploads: DataFrame, commit: Commit) -> None:
+        landing = Landing(unseen(uploads, store, "outcomes", "upload_id"), folder, earlier=store.get("claims")).run()
+        commit.append_all({"outcomes": landing.outcomes(), "claims": landing.claims()})
+
+    return run_stream(Tables(spark, source).stream("feed_uploads", **pace.source_options), store, pace, land)
+
+
+def stream_marker_feed(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> Store:
+    """Keep a work `queue` per vendor and kind of submission as markers arrive; unusable ones go to `quarantine`."""
+    store = Store(spark, output)
+    key = ["vendor", "submission_type"]
+    markers = inventory.read_markers(Tables(spark, source).stream("lake_objects", **pace.source_options)).selectExpr(
+        *key,
+        "1L AS markers",
+        "bigint(coalesce(array_size(uploaded_files), 0) + int(uploaded_file IS NOT NULL)) AS announced_files",
+        "uploaded_at AS first_uploaded_at",
+        "uploaded_at AS last_uploaded_at",
+        "object_path AS latest_marker",
+        f"CASE WHEN NOT readable THEN 'unreadable' WHEN NOT ({_USABLE_MARKER}) THEN 'incomplete' END AS reason",
+    )
+
+    def enqueue(arrived: DataFrame, commit: Commit) -> None:
+        arrived = materialize(arrived)
+        work = arrived.where("reason IS NULL").drop("reason")
+        queued = store.get("queue", matching=work.select(*key).distinct())
+        merged = aggregate(
+            work if queued is None else union_all([work, queued]),
+            key,
+            markers="sum(markers)",
+            announced_files="sum(announced_files)",
+            first_uploaded_at="min(first_uploaded_at)",
+            last_uploaded_at="max(last_uploaded_at)",
+            latest_marker="max(struct(last_uploaded_at, latest_marker)).latest_marker",
+        )
+        commit.upsert("queue", merged, key)
+        commit.append("quarantine", arrived.where("reason IS NOT NULL").selectExpr("latest_marker AS object_path", "reason"))
+
+    return run_stream(markers, store, pace, enqueue)
+
+
+def stream_upload_asset_pairs(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> Store:
+    """Keep `pairs` of vendor submissions and their archive selections, whichever arrives first.
+
+    A join of two streams could report a missing selection only by giving up on it after a watermark. Here the
+    upload is reported at once as 'no_selection', and its row is replaced whenever the selection turns up.
+    """
+    tables, store = Tables(spark, source), Store(spark, output)
+    facts = ("selection_id", *filled("vendor"), "unix_seconds(received_at) AS seconds")
+    uploads = tables.stream("feed_uploads", **pace.source_options).where("submission_type = 'vendor'")
+    selections = tables.stream("asset_selections", **pace.source_options)
+    arrivals = union_all([uploads.selectExpr("upload_id", *facts), selections.selectExpr(*facts)])
+
+    def pair(arrived: DataFrame, commit: Commit) -> None:
+        arrived = materialize(arrived.distinct())
+        waiting = arrived.where("upload_id IS NOT NULL")
+        chosen = commit.upsert("selections", arrived.where("upload_id IS NULL").drop("upload_id"), ["selection_id"])
+        if "pairs" in store:
+            unpaired = store["pairs"].where("status = 'no_selection'").join(chosen, "selection_id", "left_semi")
+            earlier = store.get("selections", matching=waiting.select("selection_id").distinct())
+            waiting = union_all([waiting, unpaired.select(*waiting.columns)]).distinct()
+            chosen = union_all([chosen, earlier]).distinct()
+        met = lookup(waiting, chosen.selectExpr("selection_id", "struct(vendor, seconds) AS selection"), ["selection_id"])
+        pairs = met.selectExpr("*", "seconds - selection.seconds AS wait_seconds").selectExpr(
+            "* EXCEPT (selection)",
+            f"""CASE WHEN selection IS NULL THEN 'no_selection'
+                     WHEN selection.vendor <> vendor THEN 'other_vendor'
+                     WHEN wait_seconds < 0 THEN 'too_early'
+                     WHEN wait_seconds > {MAX_WAIT_SECONDS} THEN 'stale'
+                     ELSE 'paired' END AS status""",
+        )
+        commit.upsert("pairs", pairs, ["upload_id"])
+
+    return run_stream(arrivals, store, pace, pair)
