@@ -1,0 +1,2 @@
+-- The shape of a proper date, from the year 1 on.
+'([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])-[0-9]{2}-[0-9]{2}'
