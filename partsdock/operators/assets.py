@@ -24,7 +24,7 @@ def reject_reason(limit: int = MAX_ARCHIVE_BYTES) -> str:
 
 def screen_selections(selections: DataFrame, limit: int = MAX_ARCHIVE_BYTES) -> DataFrame:
     """A row per selection with its `reject_reason` and the first file, if any, that is too large."""
-    oversized = f"nullif(int(array_position(transform(files.size_bytes, size -> size > {limit}), true)), 0) - 1"
+    oversized = f"array_min(transform(files.size_bytes, (size, pos) -> if(size > {limit}, pos, NULL)))"
     return selections.selectExpr(
         "selection_id",
         "vendor",

@@ -4,7 +4,7 @@ A catalog is a dict from sheet name to table. Besides its sheet's columns, every
 `batch_id`, `pos` and `vendor`, because files have no row order and hold many vendors.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,7 @@ from partsdock.functions.dates import path_time, proper_date
 from partsdock.functions.lists import array_of
 from partsdock.functions.numbers import to_money
 from partsdock.functions.text import case_of, filled, one_of, or_empty, quote, trimmed
-from partsdock.model import EHC_FEES, ITEM_MASTER, PRICING, SECTIONS, SHEETS, Section, Sheet
+from partsdock.model import EHC_FEES, ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS, Section, Sheet
 from partsdock.operators.forms import item_master, section_table
 from partsdock.operators.groups import union_all
 from partsdock.operators.pricing import pricing_table
@@ -32,8 +32,6 @@ AMOUNT_COLUMNS = (
 )
 DATE_COLUMNS = ("effective_date", "start_date", "end_date")
 
-SHEET_NUMBERS = {sheet.name: number for number, sheet in enumerate(SHEETS)}
-
 
 def catalog_tables(forms: DataFrame, codes: CodeLists) -> Catalog:
     """Split forms into the eight tables. Each is a projection that reads only its own lists."""
@@ -106,10 +104,9 @@ def workbook_name(timestamp: str) -> str:
     return f"concat('single_products_batch_', {path_time(timestamp)}, '.xlsx')"
 
 
-def typed_prices(prices: DataFrame) -> DataFrame:
-    """The stored Pricing table with decimals and dates. `lost` lists the cells that held something else."""
+def typed_prices(prices: DataFrame, place: Sequence[str] = ("submission_id", "batch_id", "pos")) -> DataFrame:
+    """A Pricing table with decimals and dates, each `place` once. `lost` lists the cells that held something else."""
     converters = {**dict.fromkeys((*AMOUNT_COLUMNS, *EHC_FEES), to_money), **dict.fromkeys(DATE_COLUMNS, proper_date)}
-    place = ("submission_id", "batch_id", "pos")
     texts = prices.selectExpr(
         *place, *(f"nullif({trimmed(name)}, '') AS {name}_text" if name in converters else name for name in PRICING.columns)
     ).distinct()

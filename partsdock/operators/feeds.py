@@ -1,0 +1,92 @@
+"""From the rows of vendor feeds to validated products. A `feed` is identified by the path of its marker."""
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.dates import path_time_seconds
+from partsdock.functions.lists import array_of
+from partsdock.functions.paths import feed_path
+from partsdock.functions.text import case_of, or_empty
+from partsdock.model import ITEM_FIELDS, ITEM_MASTER, LEVEL_LISTS, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS, Sheet
+from partsdock.operators.catalog import Catalog
+from partsdock.operators.groups import aggregate
+from partsdock.operators.pricing import HEADER_CELLS, METHOD_CELLS
+from partsdock.operators.uploads import REVIEW, ROUTES
+from partsdock.operators.validation import ERRORS, OK, with_violations
+from partsdock.sources.codes import CodeLists
+
+
+def announced_files(markers: DataFrame) -> DataFrame:
+    """The files that the markers of vendor submissions announce. A marker and its files have the same time in their names."""
+    timed = markers.where("submission_type = 'vendor_submission' AND vendor <> ''").selectExpr(
+        "object_path AS feed",
+        "vendor",
+        "vendor_type",
+        f"timestamp_seconds({path_time_seconds('left(right(object_path, 24), 19)')}) AS submitted_at",
+    )
+    paths = {
+        route: array_of(feed_path(file.layer, file.kind, "vendor", "submitted_at") for file in needed)
+        for route, needed in ROUTES.items()
+        if route != REVIEW
+    }
+    files = timed.selectExpr("feed", "vendor", "submitted_at", f"explode({case_of('vendor_type', paths)}) AS object_path")
+    return files.where("object_path IS NOT NULL")
+
+
+def _cell(row: str, sheet: Sheet, column: str) -> str:
+    return f"{row}[{sheet.columns.index(column)}]"
+
+
+def gather_products(rows: DataFrame) -> DataFrame:
+    """A row per `feed` and `sku`, with a column per sheet that holds the product's rows of cells, in order."""
+    sku = case_of("string(sheet_no)", {str(SHEET_NUMBERS[sheet.name]): _cell("cells", sheet, "sku") for sheet in SHEETS})
+    gathered = aggregate(
+        rows.selectExpr("*", f"{sku} AS sku"),
+        ["feed", "vendor", "submitted_at", "sku"],
+        own="sort_array(collect_list(struct(sheet_no, row_no, cells)))",
+    )
+    sheets = (f"filter(own, row -> row.sheet_no = {number}).cells AS {name}" for name, number in SHEET_NUMBERS.items())
+    return gathered.selectExpr("* EXCEPT (own)", *sheets)
+
+
+def _form_fields(codes: CodeLists) -> list[str]:
+    """The select list of the form that a gathered product amounts to. The vendor is whoever sent the feed."""
+    fields = {field: or_empty(_cell(f"get({ITEM_MASTER.name}, 0)", ITEM_MASTER, column)) for field, column, _ in ITEM_FIELDS}
+    fields |= {"vendor_name": "vendor"} | dict.fromkeys(LEVEL_LISTS, "CAST(NULL AS array<string>)")
+    for section in SECTIONS:
+        for name, column in zip(section.lists, section.columns):
+            fields[name] = f"transform({section.sheet_name}, row -> {_cell('row', section.sheet, column)})"
+    # Every method's lists may show every row, because the rules of a level look at its own method only.
+    for cells in (HEADER_CELLS, *METHOD_CELLS.values()):
+        fields |= {name: f"transform({PRICING.name}, row -> {_cell('row', PRICING, column)})" for column, name in cells.items()}
+    method = codes.code("pricing_method", _cell("row", PRICING, "pricing_method"))
+    fields["level_pricing_method"] = f"transform({PRICING.name}, row -> {method})"
+    return [f"{sql} AS {field}" for field, sql in fields.items() if field != "sku"]
+
+
+def judge_products(products: DataFrame, vendors: DataFrame, codes: CodeLists) -> DataFrame:
+    """Add `outcome` and `errors`. A feed must list a product once, and the product must pass all rules for forms."""
+    checked = with_violations(products.selectExpr("*", *_form_fields(codes)), vendors, codes)
+    return checked.selectExpr(
+        *products.columns,
+        f"""CASE WHEN size({ITEM_MASTER.name}) = 0 THEN 'no_item'
+                 WHEN size({ITEM_MASTER.name}) > 1 THEN 'duplicate_sku'
+                 WHEN {OK} THEN 'accepted' ELSE 'invalid' END AS outcome""",
+        f"{ERRORS} AS errors",
+    )
+
+
+def product_tables(products: DataFrame) -> Catalog:
+    """Gathered products as the eight tables, with `feed` in place of a submission and a batch."""
+
+    def table(sheet: Sheet) -> DataFrame:
+        rows = products.selectExpr("feed", "vendor", "sku", f"posexplode({sheet.name}) AS (pos, cells)")
+        cells = (f"{_cell('cells', sheet, column)} AS {column}" for column in sheet.columns if column not in rows.columns)
+        return rows.selectExpr("* EXCEPT (cells)", *cells)
+
+    return {sheet.name: table(sheet) for sheet in SHEETS}
+
+
+def price_list(rows: DataFrame) -> DataFrame:
+    """The Pricing rows among sheet rows, as columns, for the `vendor` whose folder the file lies in."""
+    cells = (f"{_cell('cells', PRICING, column)} AS {column}" for column in PRICING.columns if column != "vendor")
+    return rows.where(f"sheet_no = {SHEET_NUMBERS[PRICING.name]}").selectExpr("object_path", "row_no AS pos", "vendor", *cells)

@@ -57,21 +57,23 @@ def storage_growth(inventory: DataFrame) -> DataFrame:
     )
 
 
-def review_lag(objects: DataFrame) -> DataFrame:
-    """Each landed price feed with its vendor's next reviewed pricing file: an as-of join on the times in their names."""
+def price_files(objects: DataFrame) -> DataFrame:
+    """The price feeds and reviewed pricing files, with `vendor`, `is_review` and the time in their names as `seconds`."""
     shapes = "|".join(
         f"{layer}[^/]*/{kind}/{PATH_TIME_SHAPE}_{kind}[.]xlsx"
         for layer, kind in ((RAW, "pricing"), (RAW, "unified"), (APPROVED, "pricing"))
     )
     files = locate_objects(objects.where(matches("object_path", shapes)))
-    timed = files.selectExpr(
-        "object_path",
-        "vendor",
-        "container = 'silver' AS is_review",
-        "explode(array(left(file_name, 19))) AS time_text",
-    ).selectExpr("* EXCEPT (time_text)", f"{path_time_seconds('time_text')} AS seconds")
+    seconds = path_time_seconds("left(file_name, 19)")
+    timed = files.selectExpr("object_path", "vendor", "container = 'silver' AS is_review", f"explode(array({seconds})) AS seconds")
+    return timed.where("seconds IS NOT NULL")
+
+
+def review_lag(objects: DataFrame) -> DataFrame:
+    """Each landed price feed with its vendor's next reviewed pricing file: an as-of join on the times in their names."""
+    files = price_files(objects)
     ahead = Groups.of(files, "vendor").in_order(
-        timed.where("seconds IS NOT NULL"),
+        files,
         ["seconds", "is_review", "object_path"],
         lambda rows, timeline: timeline.after(
             rows,

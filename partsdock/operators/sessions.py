@@ -23,7 +23,11 @@ _ORDER = ("stage", "event_id")
 def with_forms(events: DataFrame, judged: DataFrame) -> DataFrame:
     """Each request once; an add of a valid form has that form's `vendor` and `sku`, all others have nulls."""
     requests = events.selectExpr(
-        "event_id", "session_id", "event_at", "coalesce(action_name, '') AS action", "submission_id"
+        "event_id",
+        "session_id",
+        "event_at",
+        "coalesce(action_name, '') AS action",
+        "if(action_name = 'add', submission_id, NULL) AS submission_id",
     ).distinct()
     return requests.join(judged.where("ok").select("submission_id", "vendor", "sku"), "submission_id", "left")
 

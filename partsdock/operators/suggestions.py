@@ -18,12 +18,13 @@ from partsdock.functions.text import case_of, matches, or_empty, trimmed
 from partsdock.model import PACKAGES
 from partsdock.operators.catalog import stored_section
 from partsdock.operators.groups import aggregate, lookup, union_all
+from partsdock.session import materialize
 
 CENTIMETRES = {"IN": 2.54, "CM": 1.0, "MM": 0.1}
 KILOGRAMS = {"KG": 1.0, "G": 0.001, "LB": 0.45359237, "OZ": 0.45359237 / 16}
 
-# A word speaks for a code if at least this share of its forms have that code, so it speaks for 20 codes at most.
-MIN_CODE_SHARE = 0.05
+# A word votes for a code if it raises that code's share of forms by this much, so it votes for 20 codes at most.
+MIN_LIFT = 0.05
 HAZARD_FEATURES = 2**16
 # A class or package unit gets its own density once it has this many weighed packages.
 MIN_WEIGHED = 3
@@ -49,20 +50,28 @@ def learn_codes(examples: DataFrame) -> DataFrame:
     As a table it grows with the words and codes that occur together, where a dense model of words times codes
     would not fit one machine. The empty word, which every form has, casts a token vote for the commonest code.
     """
-    train = examples.where("split = 'train'")
-    pairs = aggregate(train.selectExpr("explode(words) AS word", "given_code AS code"), ["word", "code"], forms="count(*)")
-    shares = lookup(pairs, aggregate(pairs, ["word"], uses="sum(forms)"), ["word"]).where(f"forms >= uses * {MIN_CODE_SHARE}")
-    # Whole numbers add up alike in any order. The extra use in the divisor weakens words that were rarely seen.
-    weighted = shares.selectExpr("word", "code", "bigint(1e6 * pow(forms / (uses + 1), 2)) AS weight")
-    commonest = train.groupBy("given_code").count().orderBy(["count", "given_code"], ascending=[False, True]).limit(1)
-    votes = union_all([weighted, commonest.selectExpr("'' AS word", "given_code AS code", "1L AS weight")])
+    train = examples.where("split = 'train'").selectExpr("explode(array_append(words, '')) AS word", "given_code AS code")
+    pairs = materialize(aggregate(train, ["word", "code"], forms="count(*)"))
+    # The extra use in the divisor weakens words that were rarely seen.
+    uses = aggregate(pairs, ["word"], uses="sum(forms) + 1")
+    shares = lookup(pairs, uses, ["word"]).selectExpr("word", "code", "forms / uses AS share")
+    usual = shares.where("word = ''").selectExpr("code", "share AS usual_share")
+    telling = lookup(shares, usual, ["code"]).where(f"share - usual_share >= {MIN_LIFT}")
+    commonest = usual.orderBy(["usual_share", "code"], ascending=[False, True]).limit(1)
+    # Whole numbers add up alike in any order, so equal descriptions get equal suggestions.
+    votes = union_all(
+        [
+            telling.selectExpr("word", "code", "bigint(1e6 * (share - usual_share)) AS weight"),
+            commonest.selectExpr("'' AS word", "code", "1L AS weight"),
+        ]
+    )
     return aggregate(votes, ["word"], votes="collect_list(struct(code, weight))")
 
 
 def suggest_codes(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The code with the most votes for each form. `confidence` is its share of the votes, less for few votes."""
-    form = ["submission_id", "split", "given_code"]
-    words = examples.selectExpr(*form, "explode(array_append(words, '')) AS word")
+    form = ["submission_id", "split", "given_code", "described"]
+    words = examples.selectExpr("* EXCEPT (words)", "size(words) > 0 AS described", "explode(array_append(words, '')) AS word")
     votes = lookup(words, model, ["word"]).selectExpr(*form, "inline_outer(votes)")
     return aggregate(
         aggregate(votes, [*form, "code"], weight="sum(weight)"),
@@ -73,8 +82,11 @@ def suggest_codes(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def code_accuracy(suggestions: DataFrame) -> DataFrame:
-    tested = suggestions.where("split = 'test'")
-    return tested.selectExpr("count(*) AS test_forms", "avg(int(suggested_code <=> given_code)) AS accuracy")
+    """The share of right suggestions among all test forms, and among those that have a description to go by."""
+    right = "avg(int(suggested_code <=> given_code))"
+    return suggestions.where("split = 'test'").selectExpr(
+        "count(*) AS test_forms", f"{right} AS accuracy", f"{right} FILTER (WHERE described) AS accuracy_if_described"
+    )
 
 
 def hazard_examples(forms: DataFrame, cutoff: date) -> DataFrame:

@@ -61,18 +61,23 @@ def _per_needed_file(describe: Callable[[NeededFile], str]) -> str:
 
 
 def _sent(field: str) -> str:
-    """That field of the first entry with each needed role. Field by field, so the scan can skip unused bytes."""
-    return _per_needed_file(lambda file: f"get(files.{field}, int(array_position(files.file_role, '{file.role}')) - 1)")
+    """That field of the first entry with each needed role."""
+    return _per_needed_file(lambda file: f"get(sent_{field}, int(array_position(sent_file_role, '{file.role}')) - 1)")
 
 
 def route_uploads(uploads: DataFrame) -> DataFrame:
     """Add `route`, `reject_reason` and, as parallel lists, the needed files' roles, names, lake paths and contents."""
     feeds = [route for route in ROUTES if route != REVIEW]
+    # Taking the entries apart at once lets the scan skip the bytes whenever `contents` isn't used.
+    fields = ("file_role", "filename", "file_bytes")
     routed = uploads.selectExpr(
-        "*", f"CASE WHEN submission_type = '{REVIEW}' THEN '{REVIEW}' WHEN {one_of('vendor_type', feeds)} THEN vendor_type END AS route"
+        "* EXCEPT (files)",
+        f"""CASE WHEN submission_type = '{REVIEW}' THEN '{REVIEW}'
+                 WHEN {one_of("vendor_type", feeds)} THEN vendor_type END AS route""",
+        *(f"files.{field} AS sent_{field}" for field in fields),
     )
     return routed.selectExpr(
-        "* EXCEPT (files)",
+        f"* EXCEPT ({', '.join(f'sent_{field}' for field in fields)})",
         f"{_per_needed_file(lambda file: quote(file.role))} AS file_roles",
         f"{_sent('filename')} AS filenames",
         f"{_per_needed_file(lambda file: feed_path(file.layer, file.kind, 'vendor', 'received_at'))} AS file_paths",

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.functions.lists import array_of
 from partsdock.functions.text import quote
-from partsdock.model import ITEM_MASTER, PRICING, SECTIONS, SHEETS
+from partsdock.model import ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS
 from partsdock.operators import catalog, sessions, validation
-from partsdock.operators.catalog import SHEET_NUMBERS
 from partsdock.operators.groups import aggregate, lookup
 from partsdock.session import in_parallel, materialize
 from partsdock.sources.store import FILE_FORMATS, Store

@@ -1,0 +1,85 @@
+"""The work that markers hand over: ingesting landed feeds, and loading reviewed price lists."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.model import PRODUCT_KEY
+from partsdock.operators import catalog, feeds, inventory, lake_reports
+from partsdock.operators.groups import aggregate, latest, union_all
+from partsdock.session import materialize
+from partsdock.sources.feeds import workbook_rows, xml_rows
+from partsdock.sources.store import Store
+from partsdock.sources.tables import Tables
+
+
+def _feed_statuses(files: DataFrame, objects: DataFrame, rows: DataFrame) -> DataFrame:
+    checked = files.join(objects.selectExpr("object_path", "true AS present"), "object_path", "left").join(
+        rows.where("problem IS NOT NULL").select("object_path", "problem").distinct(), "object_path", "left"
+    )
+    status = "coalesce(min(if(present, problem, 'missing_file')), 'parsed')"
+    return aggregate(checked, ["feed", "vendor", "submitted_at"], status=status)
+
+
+def merge_feeds(objects: DataFrame, tables: Tables, store: Store) -> Store:
+    """Merge the products of all announced feeds among `objects` into the eight catalog tables of `store`.
+
+    A product's latest valid version replaces all its rows; `products` tells which feed that came from. A feed with
+    a missing or damaged file is left out whole, listed in `feeds` and tried again next time. Parsed feeds are not.
+    """
+    files = feeds.announced_files(inventory.read_markers(objects))
+    if "feeds" in store:
+        files = files.join(store["feeds"].where("status = 'parsed'"), "feed", "left_anti")
+    files = materialize(files)
+
+    def contents(extension: str) -> DataFrame:
+        return objects.where(f"endswith(object_path, '.{extension}')").join(files, "object_path", "left_semi")
+
+    rows = materialize(union_all([xml_rows(contents("xml")), workbook_rows(contents("xlsx"))]))
+    with store.commit() as commit:
+        statuses = commit.upsert("feeds", _feed_statuses(files, objects, rows), ["feed"])
+        whole = files.join(statuses.where("status = 'parsed'"), "feed", "left_semi")
+        gathered = materialize(feeds.gather_products(rows.join(whole, "object_path")))
+        product = ["feed", *PRODUCT_KEY]
+        judged = feeds.judge_products(gathered, tables["vendor_registry"], tables.codes())
+        judged = materialize(judged.select(*product, "submitted_at", "outcome", "errors"))
+        commit.append("quarantine", judged.where("outcome <> 'accepted'"))
+
+        offered = judged.where("outcome = 'accepted'").select(*product, "submitted_at")
+        known = store.get("products", matching=offered.select(*PRODUCT_KEY).distinct())
+        versions = offered if known is None else union_all([offered, known])
+        newest = commit.upsert("products", latest(versions, PRODUCT_KEY, ["submitted_at", "feed"]), PRODUCT_KEY)
+        winners = materialize(gathered.join(newest, product, "left_semi"))
+        commit.replace_all(
+            {
+                name: union_all([table, store[name].join(winners, list(PRODUCT_KEY), "left_anti")]) if name in store else table
+                for name, table in feeds.product_tables(winners).items()
+            }
+        )
+    return store
+
+
+def parse_landed_feeds(spark: SparkSession, source: str, output: str) -> Store:
+    """Read the feeds that markers announce, validate their products and merge them into the eight catalog tables."""
+    tables = Tables(spark, source)
+    return merge_feeds(tables["lake_objects"], tables, Store(spark, output))
+
+
+def publish_reviewed_prices(objects: DataFrame, store: Store) -> Store:
+    """Write the typed `approved_prices` from each vendor's latest reviewed workbook among `objects`.
+
+    `reviews` lists those workbooks. A vendor whose latest one is damaged has no approved prices: an older list has
+    been withdrawn and must not stand in for it.
+    """
+    reviewed = lake_reports.price_files(objects).where("is_review")
+    current = materialize(aggregate(reviewed, ["vendor"], object_path="max_by(object_path, seconds)"))
+    rows = materialize(workbook_rows(objects.join(current, "object_path", "left_semi")))
+    problems = rows.where("problem IS NOT NULL").select("object_path", "problem")
+    with store.commit() as commit:
+        reviews = commit.replace("reviews", current.join(problems, "object_path", "left"))
+        prices = feeds.price_list(rows.join(reviews.where("problem IS NULL").drop("problem"), "object_path"))
+        commit.replace("approved_prices", catalog.typed_prices(prices, place=["object_path", "pos"]))
+    return store
+
+
+def load_reviewed_pricing(spark: SparkSession, source: str, output: str) -> Store:
+    """Load each vendor's latest reviewed pricing workbook from the silver layer as its approved price list."""
+    return publish_reviewed_prices(Tables(spark, source)["lake_objects"], Store(spark, output))

@@ -71,3 +71,8 @@ class CodeLists:
         """SQL: the label of the code `text`; a code without one is its own label."""
         labels = {code: quote(label) for code, label in self.lists.get(list_name, {}).items() if label is not None}
         return case_of(text, labels, otherwise=text)
+
+    def code(self, list_name: str, text: str) -> str:
+        """SQL: the code whose label is `text`; any other text is taken as a code already."""
+        codes = {label: quote(code) for code, label in self.lists.get(list_name, {}).items() if label is not None}
+        return case_of(text, codes, otherwise=text)

@@ -1,0 +1,96 @@
+"""Reading the content of vendor feeds into the rows of the catalog sheets.
+
+A workbook feed uses the sheet names and headings of the catalog export; sheets and columns may be missing or in any
+order. A product feed is XML whose attributes are named like the catalog columns:
+
+    <Catalog>
+      <Product sku="A-1" product_status="Active">
+        <Descriptions change_type="A" description_code="DES" description_value="Brake drum"/>
+      </Product>
+    </Catalog>
+
+Both readers give `object_path`, `sheet_no`, `row_no` and `cells`, or a row with a `problem` for a damaged file.
+"""
+
+import zipfile
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from partsdock.functions.lists import array_of
+from partsdock.functions.text import trimmed
+from partsdock.model import ITEM_MASTER, SECTIONS, SHEET_NUMBERS, SHEETS
+from partsdock.sources.workbooks import read_sheets
+
+_ROWS = pa.schema(
+    [
+        ("object_path", pa.string()),
+        ("sheet_no", pa.int32()),
+        ("row_no", pa.int32()),
+        ("cells", pa.list_(pa.string())),
+        ("problem", pa.string()),
+    ]
+)
+_ROWS_PER_BATCH = 10_000
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, TypeError, ValueError)
+_TRIMMED_CELLS = f"transform(cells, cell -> {trimmed('cell')}) AS cells"
+
+
+def _book_rows(path: str, content: pa.Buffer) -> Iterator[dict]:
+    try:
+        for name, rows in read_sheets(pa.BufferReader(content)):
+            if name in SHEET_NUMBERS:
+                headings = [heading.strip() for heading in next(rows, [])]
+                wanted = SHEETS[SHEET_NUMBERS[name]].headers.values()
+                for row_no, cells in enumerate(rows):
+                    if any(cells):
+                        cells = list(map(dict(zip(headings, cells)).get, wanted))
+                        yield {"object_path": path, "sheet_no": SHEET_NUMBERS[name], "row_no": row_no, "cells": cells}
+    except _DAMAGE:
+        yield {"object_path": path, "problem": "unreadable"}
+
+
+def _books_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = chain.from_iterable(zip(*batch.columns) for batch in batches)
+    rows = chain.from_iterable(_book_rows(path.as_py(), content.as_buffer()) for path, content in files)
+    while part := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(part, _ROWS)
+
+
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """The rows of XLSX files. A file that breaks off gives the rows before the damage as well as its problem."""
+    rows = files.select("object_path", "file_bytes").mapInArrow(_books_rows, from_arrow_schema(_ROWS))
+    return rows.selectExpr("object_path", "sheet_no", "row_no", _TRIMMED_CELLS, "problem")
+
+
+def xml_rows(files: DataFrame) -> DataFrame:
+    """The rows of product XML files."""
+
+    def attributes(columns: Iterable[str]) -> str:
+        return ", ".join(f"_{column} string" for column in columns)
+
+    children = ", ".join(f"{section.sheet_name} array<struct<{attributes(section.columns)}>>" for section in SECTIONS)
+    schema = f"Product array<struct<{attributes(ITEM_MASTER.columns)}, {children}>>, damage string"
+    parsed = f"from_xml(try_validate_utf8(string(file_bytes)), '{schema}', map('columnNameOfCorruptRecord', 'damage'))"
+    documents = files.selectExpr("object_path", f"explode(array({parsed})) AS document")
+    products = documents.selectExpr(
+        "object_path",
+        "if(document IS NULL OR document.damage IS NOT NULL, 'unreadable', NULL) AS problem",
+        "posexplode_outer(document.Product) AS (product_no, product)",
+    )
+
+    item = array_of(f"product._{column}" for column in ITEM_MASTER.columns)
+    sheets = [f"array(struct({SHEET_NUMBERS[ITEM_MASTER.name]} AS sheet_no, product_no AS row_no, {item} AS cells))"]
+    for section in SECTIONS:
+        cells = array_of(["product._sku", *(f"entry._{column}" for column in section.columns)])
+        row = f"struct({SHEET_NUMBERS[section.sheet_name]} AS sheet_no, i AS row_no, {cells} AS cells)"
+        sheets.append(f"coalesce(transform(product.{section.sheet_name}, (entry, i) -> {row}), array())")
+    rows = products.where("product IS NOT NULL OR problem IS NOT NULL").selectExpr(
+        "object_path", "problem", f"inline_outer(if(problem IS NULL, concat({', '.join(sheets)}), NULL))"
+    )
+    return rows.selectExpr("object_path", "sheet_no", "row_no", _TRIMMED_CELLS, "problem")

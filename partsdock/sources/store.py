@@ -24,7 +24,7 @@ _COMMITS = "_commits"
 # A table is rewritten into one folder after this many appends or upserts, to keep reading it cheap.
 MAX_FOLDERS = 64
 
-# With these, any text survives CSV: blanks, quotes and all kinds of line break.
+# With these, any text survives CSV: blanks, quotes and all kinds of line break. Only null becomes ''.
 # Such files can't be split for reading, so their length is limited instead.
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -73,6 +73,8 @@ class Store:
     def load(self, table: dict, matching: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"])).options(**_FORMAT_OPTIONS[table["format"]])
         rows = reader.load([f"{self.root}/{folder}" for folder in table["folders"]], format=table["format"])
+        if table["format"] == "csv":
+            rows = rows.fillna("")
         columns, has_versions = rows.columns, table["key"] and len(table["folders"]) > 1
         if has_versions:
             rows = rows.selectExpr("*", "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]*/[^/]*$')) AS _version")
