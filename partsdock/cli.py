@@ -6,14 +6,27 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from partsdock.plans import assets, estimates, exports, feeds, intake, inventory, landing, master
+from partsdock.queries import all_queries
 from partsdock.session import build_session
+from partsdock.sources.scratch import scratch_space
 from partsdock.sources.store import Store
 from partsdock.streaming import assets as asset_streams
 from partsdock.streaming import forms as form_streams
 from partsdock.streaming import uploads as upload_streams
 from partsdock.streaming.runner import Pace
 
+
+def save_query(spark: SparkSession, name: str, source: str, output: str) -> Store:
+    """Write the result of any query as a table of that name."""
+    store = Store(spark, output)
+    with scratch_space(), store.commit() as commit:
+        commit.replace(name, all_queries()[name](spark, source))
+    return store
+
+
 JOBS: tuple[Callable[..., Store], ...] = (
     intake.assemble_forms,
     intake.validate_products,
@@ -73,11 +86,23 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="partsdock", description="Supplier catalog intake on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in JOBS:
-        purpose = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=purpose.splitlines()[0], description=purpose)
+
+    def add_command(job: Callable, **options) -> argparse.ArgumentParser:
+        name, purpose = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        layout = argparse.RawDescriptionHelpFormatter
+        command = commands.add_parser(
+            name, help=purpose.splitlines()[0], description=purpose, formatter_class=layout, **options
+        )
         command.set_defaults(job=job)
-        _add_parameters(command, job)
+        return command
+
+    for job in JOBS:
+        _add_parameters(add_command(job), job)
+    queries = all_queries()
+    saving = add_command(save_query, epilog="\n".join(f"{name:27} {query.__doc__}" for name, query in queries.items()))
+    saving.add_argument("name", choices=queries, metavar="name")
+    saving.add_argument("source")
+    saving.add_argument("output")
     return parser
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 
+from partsdock.functions.lists import let
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage')"
 
 
@@ -18,9 +20,8 @@ def parse_object(content: str, members: Iterable[str]) -> str:
         concat('{{"items": [', {text}, ', {{"end of text": "', {seal}, '"}}]}}'),
         'items array<struct<{fields}>>, damage string',
         {_STRICT})"""
-    return f"""transform(array({parsed}), parsed -> CASE
-        WHEN parsed.damage IS NULL AND {text_member("get(parsed.items, 1)", "end of text")} = {seal}
-        THEN get(parsed.items, 0) END)[0]"""
+    sealed = f"{text_member('get(parsed.items, 1)', 'end of text')} = {seal}"
+    return let("parsed", parsed, f"if(parsed.damage IS NULL AND {sealed}, get(parsed.items, 0), NULL)")
 
 
 def text_member(document: str, member: str) -> str:

@@ -21,3 +21,8 @@ def array_of(values: Iterable[str]) -> str:
 
 def struct_of(values: Iterable[str]) -> str:
     return f"struct({', '.join(values)})"
+
+
+def let(name: str, value: str, result: str) -> str:
+    """`result`, in which `name` stands for `value`. The value is computed once, however often it is used."""
+    return f"transform(array({value}), {name} -> {result})[0]"

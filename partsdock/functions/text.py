@@ -27,6 +27,12 @@ def one_of(text: str, values: Iterable[str]) -> str:
     return f"({text} IN ({listed}))" if listed else "false"
 
 
+def is_member(text: str, values: Iterable[str]) -> str:
+    """Like `one_of`, but false for null, and several times faster inside a lambda, where `IN` isn't compiled."""
+    entries = ", ".join(f"{quote(value)}, true" for value in values)
+    return f"(map({entries})[{text}] IS NOT NULL)" if entries else "false"
+
+
 def any_of(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions)})"
 

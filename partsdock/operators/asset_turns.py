@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from partsdock.functions.paths import archive_blob_path, to_object_path
 from partsdock.operators.assets import reject_reason
 from partsdock.operators.groups import aggregate, lookup, union_all
-from partsdock.session import materialize
+from partsdock.sources.scratch import materialize
 
 _ROWS_PER_BATCH = 10_000
 
@@ -121,23 +121,32 @@ def sync_in_turn(selections: DataFrame, archives_of: Callable[[DataFrame], DataF
     """Run selections in `selection_id` order. `archives_of` is given a `vendor` table and returns their archives."""
     target = to_object_path(archive_blob_path("vendor", "received_at", "file.filename"))
     files = f"""transform(files, file -> struct(
-        file.filename AS filename, file.file_hash AS file_hash, {target} AS target, sha2(file.file_bytes, 256) AS sha256))"""
+        file.filename AS filename, file.file_hash AS file_hash,
+        {target} AS target, sha2(file.file_bytes, 256) AS sha256))"""
     hashed = materialize(
-        selections.selectExpr("selection_id", "vendor", f"{reject_reason()} IS NOT NULL AS rejected", f"{files} AS files").distinct()
+        selections.selectExpr(
+            "selection_id", "vendor", f"{reject_reason()} IS NOT NULL AS rejected", f"{files} AS files"
+        ).distinct()
     )
     running = hashed.where("NOT rejected").drop("rejected")
     archives = archives_of(running.select("vendor").distinct())
     turns = union_all([_archives_in_play(archives, running), running])
     report = materialize(
-        turns.repartition("vendor").sortWithinPartitions("vendor", "selection_id").mapInArrow(_sync_vendors, from_arrow_schema(_REPORT))
+        turns.repartition("vendor").sortWithinPartitions("vendor", "selection_id").mapInArrow(
+            _sync_vendors, from_arrow_schema(_REPORT)
+        )
     )
 
     counts = ("reused", "uploaded", "deleted")
-    rejected = hashed.where("rejected").selectExpr("selection_id", "'rejected' AS outcome", *(f"0L AS {name}" for name in counts))
+    rejected = hashed.where("rejected").selectExpr(
+        "selection_id", "'rejected' AS outcome", *(f"0L AS {name}" for name in counts)
+    )
     remaining = report.where("outcome IS NULL")
     cleaned = lookup(archives, report.where("outcome = 'synced'").select("vendor").distinct(), ["vendor"], "left_semi")
     return SyncResult(
         outcomes=report.where("outcome IS NOT NULL").select("selection_id", "outcome", *counts).unionByName(rejected),
-        uploads=remaining.where("selection_id IS NOT NULL").select("vendor", "object_path", "sha256", "selection_id", "pos"),
+        uploads=remaining.where("selection_id IS NOT NULL").select(
+            "vendor", "object_path", "sha256", "selection_id", "pos"
+        ),
         deletions=cleaned.join(remaining, "object_path", "left_anti").select("vendor", "object_path"),
     )

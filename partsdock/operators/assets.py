@@ -7,9 +7,15 @@
 from pyspark.sql import DataFrame
 
 from partsdock.functions.lists import length_of
-from partsdock.functions.paths import archive_blob_path, pushed_archive_path, to_blob_path, to_object_path, vendor_problem
+from partsdock.functions.paths import (
+    archive_blob_path,
+    pushed_archive_path,
+    to_blob_path,
+    to_object_path,
+    vendor_problem,
+)
 from partsdock.operators.groups import Groups, aggregate, latest, lookup, total, union_all
-from partsdock.session import materialize
+from partsdock.sources.scratch import materialize
 
 # 1.98 GiB, the largest archive that a browser uploads reliably.
 MAX_ARCHIVE_BYTES = 2_126_008_811
@@ -43,8 +49,12 @@ def chosen_files(selections: DataFrame, **from_bytes: str) -> DataFrame:
     Repeated selections give repeated rows.
     """
     fields = ["filename", "file_hash", *(["file_bytes"] if from_bytes else [])]
-    lists = selections.selectExpr("selection_id", "vendor", "received_at", *(f"files.{name} AS {name}" for name in fields))
-    files = lists.selectExpr("selection_id", "vendor", "received_at", f"posexplode(arrays_zip({', '.join(fields)})) AS (pos, file)")
+    lists = selections.selectExpr(
+        "selection_id", "vendor", "received_at", *(f"files.{name} AS {name}" for name in fields)
+    )
+    files = lists.selectExpr(
+        "selection_id", "vendor", "received_at", f"posexplode(arrays_zip({', '.join(fields)})) AS (pos, file)"
+    )
     return files.selectExpr("* EXCEPT (file)", "file.*").selectExpr(
         "selection_id",
         "pos",
@@ -65,8 +75,12 @@ def match_existing(files: DataFrame, archives: DataFrame) -> DataFrame:
     claim = ["vendor", "file_hash"]
     askers = files.where(f"{vendor_problem('vendor')} IS NULL AND filename <> ''")
     name_lengths = aggregate(askers, claim, lengths="collect_set(length(filename))")
-    asked_for = lookup(archives.selectExpr("vendor", "sha256 AS file_hash", "object_path"), name_lengths, claim, "inner")
-    endings = asked_for.selectExpr(*claim, "object_path", "explode(transform(lengths, n -> right(object_path, n))) AS filename")
+    asked_for = lookup(
+        archives.selectExpr("vendor", "sha256 AS file_hash", "object_path"), name_lengths, claim, "inner"
+    )
+    endings = asked_for.selectExpr(
+        *claim, "object_path", "explode(transform(lengths, n -> right(object_path, n))) AS filename"
+    )
     first = aggregate(endings, [*claim, "filename"], existing=to_blob_path("min(object_path)"))
     return lookup(files, first, [*claim, "filename"])
 
@@ -87,7 +101,9 @@ def file_actions(selections: DataFrame, archives: DataFrame, only: DataFrame | N
     return reached.selectExpr(
         "selection_id",
         "vendor",
-        "CASE WHEN existing IS NOT NULL THEN 'reuse' WHEN blob_path IS NOT NULL THEN 'upload' ELSE 'failed' END AS plan_action",
+        """CASE WHEN existing IS NOT NULL THEN 'reuse'
+                WHEN blob_path IS NOT NULL THEN 'upload'
+                ELSE 'failed' END AS plan_action""",
         "pos",
         "blob_path",
     )
@@ -106,7 +122,9 @@ def keep_sets(actions: DataFrame) -> DataFrame:
 
 def find_stale(archives: DataFrame, keeps: DataFrame) -> DataFrame:
     """The archives missing from their vendor's keep set, for `keeps` with one row per vendor. Others are left alone."""
-    kept = keeps.selectExpr("explode(keep_blob_paths) AS blob_path").selectExpr(f"{to_object_path('blob_path')} AS object_path")
+    kept = keeps.selectExpr("explode(keep_blob_paths) AS blob_path").selectExpr(
+        f"{to_object_path('blob_path')} AS object_path"
+    )
     owned = lookup(archives, keeps.select("vendor", "selection_id"), ["vendor"], "inner")
     return owned.join(kept, "object_path", "left_anti")
 
@@ -118,7 +136,9 @@ def plan_sync(selections: DataFrame, archives: DataFrame, done: DataFrame | None
     get no steps, but still supersede older ones.
     """
     screened = screen_selections(selections).select("selection_id", "vendor", "reject_reason")
-    running = aggregate(screened.where("reject_reason IS NULL"), ["vendor"], selection_id="max(selection_id)").drop("vendor")
+    running = aggregate(
+        screened.where("reject_reason IS NULL"), ["vendor"], selection_id="max(selection_id)"
+    ).drop("vendor")
     if done is not None:
         screened, running = (rows.join(done, "selection_id", "left_anti") for rows in (screened, running))
     idle = screened.join(running, "selection_id", "left_anti").selectExpr(
@@ -126,7 +146,9 @@ def plan_sync(selections: DataFrame, archives: DataFrame, done: DataFrame | None
     )
     actions = materialize(file_actions(selections, archives, only=running))
     stale = find_stale(archives.select("vendor", "object_path"), keep_sets(actions).where("succeeded AND any_upload"))
-    deletions = stale.selectExpr("selection_id", "vendor", "'delete' AS plan_action", f"{to_blob_path('object_path')} AS blob_path")
+    deletions = stale.selectExpr(
+        "selection_id", "vendor", "'delete' AS plan_action", f"{to_blob_path('object_path')} AS blob_path"
+    )
     return union_all([actions, deletions, idle])
 
 
@@ -135,7 +157,9 @@ def gate_uploads(uploads: DataFrame, screened: DataFrame, keeps: DataFrame) -> D
     results = screened.join(keeps, "selection_id", "left").selectExpr(
         "selection_id", "(reject_reason IS NULL AND succeeded) IS TRUE AS passes", "keep_blob_paths"
     )
-    requests = uploads.selectExpr("upload_id", "selection_id", "submission_type <=> 'vendor' AS needs_assets").distinct()
+    requests = uploads.selectExpr(
+        "upload_id", "selection_id", "submission_type <=> 'vendor' AS needs_assets"
+    ).distinct()
     return lookup(requests, results, ["selection_id"]).selectExpr(
         "upload_id",
         "selection_id",
@@ -154,7 +178,9 @@ def _compare_with_manifest(files: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def detect_changes(selections: DataFrame, manifests: DataFrame) -> DataFrame:
     """Whether each file's real hash is the one in its vendor's latest manifest. Without either, it has changed."""
-    files = chosen_files(selections, new_hash="sha2(file_bytes, 256)").select("selection_id", "pos", "vendor", "new_hash")
+    files = chosen_files(selections, new_hash="sha2(file_bytes, 256)").select(
+        "selection_id", "pos", "vendor", "new_hash"
+    )
     return _compare_with_manifest(files.distinct(), manifests).drop("vendor")
 
 
@@ -185,9 +211,13 @@ def serve_cleanup_requests(requests: DataFrame, archives: DataFrame) -> DataFram
     so the work follows the length of the keep lists, not archives times requests.
     """
     named = requests.where("vendor <> ''")
-    heads = named.selectExpr("request_id", "vendor", f"{length_of('array_compact(keep_blob_paths)')} = 0 AS keeps_nothing").distinct()
+    heads = named.selectExpr(
+        "request_id", "vendor", f"{length_of('array_compact(keep_blob_paths)')} = 0 AS keeps_nothing"
+    ).distinct()
     turns = materialize(
-        Groups.of(named, "vendor").in_order(heads, ["request_id"], lambda rows, timeline: timeline.before(rows, turn=total("1")))
+        Groups.of(named, "vendor").in_order(
+            heads, ["request_id"], lambda rows, timeline: timeline.before(rows, turn=total("1"))
+        )
     )
     kept = named.selectExpr("request_id", "explode(keep_blob_paths) AS blob_path").join(turns, "request_id")
     kept = kept.selectExpr("vendor", f"{to_object_path('blob_path')} AS object_path", "turn")

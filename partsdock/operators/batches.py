@@ -16,7 +16,9 @@ def lock_batch_vendor(candidates: DataFrame, batches: Groups) -> DataFrame:
 def first_sku_wins(candidates: DataFrame, batches: Groups) -> DataFrame:
     """Add `holder`: the first product with this SKU that may enter the batch. Rejected forms reserve nothing."""
     may_enter = "NOT is_new OR (ok AND vendor = opener.vendor)"
-    return batches.refined(candidates, "sku").with_totals(candidates, holder=f"min(if({may_enter}, struct({_TURN}), NULL))")
+    return batches.refined(candidates, "sku").with_totals(
+        candidates, holder=f"min(if({may_enter}, struct({_TURN}), NULL))"
+    )
 
 
 def admit(judged: DataFrame, held: DataFrame | None = None) -> DataFrame:
@@ -58,7 +60,10 @@ def _row_marks(items: DataFrame, prices: DataFrame, details: DataFrame) -> DataF
     """The three stored tables as one list of distinct rows, each marked with the table it comes from."""
     place = ("batch_id", "submission_id")
     lines = union_all(
-        [prices.selectExpr(*place, "pos", "'price' AS mark"), details.selectExpr(*place, "pos", "sheet", "'detail' AS mark")]
+        [
+            prices.selectExpr(*place, "pos", "'price' AS mark"),
+            details.selectExpr(*place, "pos", "sheet", "'detail' AS mark"),
+        ]
     )
     return union_all([items.selectExpr(*place, "vendor", "sku", "'item' AS mark"), lines.distinct()])
 

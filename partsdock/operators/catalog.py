@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from partsdock.functions.dates import path_time, proper_date
 from partsdock.functions.lists import array_of
 from partsdock.functions.numbers import to_money
-from partsdock.functions.text import case_of, filled, one_of, or_empty, quote, trimmed
+from partsdock.functions.text import case_of, filled, or_empty, quote, trimmed
 from partsdock.model import EHC_FEES, ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS, Section, Sheet
 from partsdock.operators.forms import item_master, section_table
 from partsdock.operators.groups import union_all
@@ -71,13 +71,15 @@ def with_headers(table: DataFrame, sheet: Sheet) -> DataFrame:
 def sheet_rows(catalog: Catalog) -> DataFrame:
     """All tables as one, for workbooks: `submission_id`, `sheet_no`, `pos` and the row's `cells`."""
     return union_all(
-        catalog[sheet.name].selectExpr("submission_id", f"{number} AS sheet_no", "pos", f"{array_of(sheet.columns)} AS cells")
+        catalog[sheet.name].selectExpr(
+            "submission_id", f"{number} AS sheet_no", "pos", f"{array_of(sheet.columns)} AS cells"
+        )
         for number, sheet in enumerate(SHEETS)
     )
 
 
 def _stacked(items: DataFrame, prices: DataFrame, details: DataFrame, payload: Callable[[str], str]) -> DataFrame:
-    """The stored tables as one list of distinct rows, from one scan of each. `payload` is given the SQL of the cells."""
+    """The stored tables as one list of distinct rows, from one scan of each. `payload` gets the SQL of the cells."""
     place = ("batch_id", "submission_id")
 
     def whole_sheet(table: DataFrame, sheet: Sheet, pos: str) -> DataFrame:
@@ -86,7 +88,10 @@ def _stacked(items: DataFrame, prices: DataFrame, details: DataFrame, payload: C
 
     number = case_of("sheet", {section.sheet_name: str(SHEET_NUMBERS[section.sheet_name]) for section in SECTIONS})
     cells = case_of("sheet", {section.sheet_name: array_of(["sku", *_stored_cells(section)]) for section in SECTIONS})
-    repeatable = [details.selectExpr(*place, f"{number} AS sheet_no", "pos", payload(cells)), whole_sheet(prices, PRICING, "pos")]
+    repeatable = [
+        details.selectExpr(*place, f"{number} AS sheet_no", "pos", payload(cells)),
+        whole_sheet(prices, PRICING, "pos"),
+    ]
     return union_all([whole_sheet(items, ITEM_MASTER, "0"), union_all(repeatable).distinct()])
 
 
@@ -108,14 +113,19 @@ def typed_prices(prices: DataFrame, place: Sequence[str] = ("submission_id", "ba
     """A Pricing table with decimals and dates, each `place` once. `lost` lists the cells that held something else."""
     converters = {**dict.fromkeys((*AMOUNT_COLUMNS, *EHC_FEES), to_money), **dict.fromkeys(DATE_COLUMNS, proper_date)}
     texts = prices.selectExpr(
-        *place, *(f"nullif({trimmed(name)}, '') AS {name}_text" if name in converters else name for name in PRICING.columns)
+        *place, *(
+            f"nullif({trimmed(name)}, '') AS {name}_text" if name in converters else name for name in PRICING.columns
+        )
     ).distinct()
     typed = texts.selectExpr(
         "*",
-        *(f"CASE WHEN {name}_text IS NOT NULL THEN {convert(f'{name}_text')} END AS {name}" for name, convert in converters.items()),
+        *(
+            f"CASE WHEN {name}_text IS NOT NULL THEN {convert(f'{name}_text')} END AS {name}"
+            for name, convert in converters.items()
+        ),
     )
     losses = array_of(
-        f"CASE WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN struct('{name}' AS column_name, {name}_text AS value) END"
+        f"if({name} IS NULL AND {name}_text IS NOT NULL, struct('{name}' AS column_name, {name}_text AS value), NULL)"
         for name in converters
     )
     return typed.selectExpr(*place, *PRICING.columns, f"array_compact({losses}) AS lost")

@@ -16,7 +16,7 @@ from partsdock.sources.codes import CodeLists
 
 
 def announced_files(markers: DataFrame) -> DataFrame:
-    """The files that the markers of vendor submissions announce. A marker and its files have the same time in their names."""
+    """The files that the markers of vendor submissions announce. Their names hold the same time as the marker's."""
     timed = markers.where("submission_type = 'vendor_submission' AND vendor <> ''").selectExpr(
         "object_path AS feed",
         "vendor",
@@ -28,7 +28,9 @@ def announced_files(markers: DataFrame) -> DataFrame:
         for route, needed in ROUTES.items()
         if route != REVIEW
     }
-    files = timed.selectExpr("feed", "vendor", "submitted_at", f"explode({case_of('vendor_type', paths)}) AS object_path")
+    files = timed.selectExpr(
+        "feed", "vendor", "submitted_at", f"explode({case_of('vendor_type', paths)}) AS object_path"
+    )
     return files.where("object_path IS NOT NULL")
 
 
@@ -38,7 +40,9 @@ def _cell(row: str, sheet: Sheet, column: str) -> str:
 
 def gather_products(rows: DataFrame) -> DataFrame:
     """A row per `feed` and `sku`, with a column per sheet that holds the product's rows of cells, in order."""
-    sku = case_of("string(sheet_no)", {str(SHEET_NUMBERS[sheet.name]): _cell("cells", sheet, "sku") for sheet in SHEETS})
+    sku = case_of(
+        "string(sheet_no)", {str(SHEET_NUMBERS[sheet.name]): _cell("cells", sheet, "sku") for sheet in SHEETS}
+    )
     gathered = aggregate(
         rows.selectExpr("*", f"{sku} AS sku"),
         ["feed", "vendor", "submitted_at", "sku"],
@@ -50,14 +54,18 @@ def gather_products(rows: DataFrame) -> DataFrame:
 
 def _form_fields(codes: CodeLists) -> list[str]:
     """The select list of the form that a gathered product amounts to. The vendor is whoever sent the feed."""
-    fields = {field: or_empty(_cell(f"get({ITEM_MASTER.name}, 0)", ITEM_MASTER, column)) for field, column, _ in ITEM_FIELDS}
+    fields = {
+        field: or_empty(_cell(f"get({ITEM_MASTER.name}, 0)", ITEM_MASTER, column)) for field, column, _ in ITEM_FIELDS
+    }
     fields |= {"vendor_name": "vendor"} | dict.fromkeys(LEVEL_LISTS, "CAST(NULL AS array<string>)")
     for section in SECTIONS:
         for name, column in zip(section.lists, section.columns):
             fields[name] = f"transform({section.sheet_name}, row -> {_cell('row', section.sheet, column)})"
     # Every method's lists may show every row, because the rules of a level look at its own method only.
     for cells in (HEADER_CELLS, *METHOD_CELLS.values()):
-        fields |= {name: f"transform({PRICING.name}, row -> {_cell('row', PRICING, column)})" for column, name in cells.items()}
+        fields |= {
+            name: f"transform({PRICING.name}, row -> {_cell('row', PRICING, column)})" for column, name in cells.items()
+        }
     method = codes.code("pricing_method", _cell("row", PRICING, "pricing_method"))
     fields["level_pricing_method"] = f"transform({PRICING.name}, row -> {method})"
     return [f"{sql} AS {field}" for field, sql in fields.items() if field != "sku"]
@@ -80,7 +88,9 @@ def product_tables(products: DataFrame) -> Catalog:
 
     def table(sheet: Sheet) -> DataFrame:
         rows = products.selectExpr("feed", "vendor", "sku", f"posexplode({sheet.name}) AS (pos, cells)")
-        cells = (f"{_cell('cells', sheet, column)} AS {column}" for column in sheet.columns if column not in rows.columns)
+        cells = (
+            f"{_cell('cells', sheet, column)} AS {column}" for column in sheet.columns if column not in rows.columns
+        )
         return rows.selectExpr("* EXCEPT (cells)", *cells)
 
     return {sheet.name: table(sheet) for sheet in SHEETS}
@@ -89,4 +99,6 @@ def product_tables(products: DataFrame) -> Catalog:
 def price_list(rows: DataFrame) -> DataFrame:
     """The Pricing rows among sheet rows, as columns, for the `vendor` whose folder the file lies in."""
     cells = (f"{_cell('cells', PRICING, column)} AS {column}" for column in PRICING.columns if column != "vendor")
-    return rows.where(f"sheet_no = {SHEET_NUMBERS[PRICING.name]}").selectExpr("object_path", "row_no AS pos", "vendor", *cells)
+    return rows.where(f"sheet_no = {SHEET_NUMBERS[PRICING.name]}").selectExpr(
+        "object_path", "row_no AS pos", "vendor", *cells
+    )

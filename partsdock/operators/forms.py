@@ -49,24 +49,22 @@ def assemble_forms(fields: DataFrame) -> DataFrame:
         "opening.submitted_at",
         "filter(posts, (post, i) -> i = 0 OR post.pos <> posts[i - 1].pos) AS posts",
     )
-    columns = once.selectExpr(
-        "* EXCEPT (posts)", "posts.value AS entries", "posts.slot AS slots", "reverse(posts.slot) AS slots_backwards"
+    runs = once.selectExpr(
+        "* EXCEPT (posts)",
+        "posts.slot AS slots",
+        "posts.value AS entries",
+        "filter(sequence(0, size(posts) - 1), i -> i = 0 OR posts[i].slot <> posts[i - 1].slot) AS starts",
     )
-    # The generator makes the three arrays once per form; plain projections would be merged and repeat them per field.
-    columns = columns.selectExpr("inline(array(struct(*)))")
-
-    def values(name: str) -> str:
-        first = f"int(array_position(slots, {slot_of[name]}))"
-        last = f"size(slots) + 1 - int(array_position(slots_backwards, {slot_of[name]}))"
-        return f"if({first} = 0, array(), slice(entries, {first}, {last} - {first} + 1))"
-
-    return columns.selectExpr(
-        "submission_id",
-        "batch_id",
-        "submitted_at",
-        *(f"{or_empty(f'get(entries, int(array_position(slots, {slot_of[name]})) - 1)')} AS {name}" for name in FORM_SCALARS),
-        *(f"{values(name)} AS {name}" for name in FORM_LISTS),
-        "bigint(size(slots) - size(array_remove(slots, 0))) AS unknown_fields",
+    run = "slice(entries, start + 1, coalesce(get(starts, n + 1), size(entries)) - start)"
+    by_slot = runs.selectExpr(
+        "* EXCEPT (slots, entries, starts)",
+        f"map_from_arrays(transform(starts, start -> slots[start]), transform(starts, (start, n) -> {run})) AS posted",
+    )
+    return by_slot.selectExpr(
+        "* EXCEPT (posted)",
+        *(f"coalesce(posted[{slot_of[name]}][0], '') AS {name}" for name in FORM_SCALARS),
+        *(f"coalesce(posted[{slot_of[name]}], array()) AS {name}" for name in FORM_LISTS),
+        f"bigint({length_of('posted[0]')}) AS unknown_fields",
     )
 
 
@@ -90,13 +88,12 @@ def item_master(forms: DataFrame) -> DataFrame:
     return forms.selectExpr("submission_id", "batch_id", *cleaned)
 
 
-def align_lists(forms: DataFrame, lists: Sequence[str], length: str) -> DataFrame:
-    """A row per position below `length`, with the owner, `pos` and each list's untrimmed entry under its name."""
-    zipped = f"arrays_zip(sequence(0, {length}), {', '.join(f'coalesce({name}, array())' for name in lists)})"
-    # Zipping the positions in lets `inline` yield plain columns. With a struct per entry, a filter over many of its
-    # fields takes the optimizer exponential time.
-    entries = f"inline(slice({zipped}, 1, {length})) AS (pos, {', '.join(lists)})"
-    return forms.selectExpr(*OWNER, *lists).selectExpr("submission_id", "batch_id", "vendor", "sku", entries)
+def align_section(forms: DataFrame, section: Section) -> DataFrame:
+    """A row per position that all lists of the section have, with the owner, `pos` and the untrimmed entries."""
+    length = shortest(section.lists)
+    zipped = f"arrays_zip(sequence(0, {length}), {', '.join(section.lists)})"
+    entries = f"inline(slice({zipped}, 1, {length})) AS (pos, {', '.join(section.lists)})"
+    return forms.selectExpr(*OWNER, *section.lists).selectExpr("submission_id", "batch_id", "vendor", "sku", entries)
 
 
 def _is_entered(section: Section, value: Callable[[str], str]) -> str:
@@ -108,7 +105,7 @@ def _is_entered(section: Section, value: Callable[[str], str]) -> str:
 
 def section_table(forms: DataFrame, section: Section) -> DataFrame:
     """A detail table. Lists are cut to the shortest, blank entries are skipped and `pos` counts them anyway."""
-    entries = align_lists(forms, section.lists, shortest(section.lists)).where(_is_entered(section, str))
+    entries = align_section(forms, section).where(_is_entered(section, str))
     cells = (f"{trimmed(name)} AS {column}" for name, column in zip(section.lists, section.columns))
     return entries.selectExpr("submission_id", "batch_id", "pos", "vendor", "sku", *cells)
 
@@ -137,14 +134,17 @@ def ragged_list_losses(forms: DataFrame) -> DataFrame:
 
     sections = [losses(section.prefix, section.lists, shortest(section.lists)) for section in SECTIONS]
     sections.append(losses("level", LEVEL_LISTS, length_of("level_type")))
-    return forms.selectExpr("submission_id", f"inline(filter({array_of(sections)}, section -> section.lost_values > 0))")
+    return forms.selectExpr(
+        "submission_id", f"inline(filter({array_of(sections)}, section -> section.lost_values > 0))"
+    )
 
 
 def audit_unenforced_codes(forms: DataFrame, codes: CodeLists) -> DataFrame:
     """Count the change types, package units and media types that are not in their code lists."""
     strays = (
         f"""transform(
-            filter(coalesce({name}, array()), value -> value <> '' AND NOT {codes.contains(list_name, trimmed("value"))}),
+            filter(coalesce({name}, array()),
+                   value -> value <> '' AND NOT {codes.contains(list_name, trimmed("value"))}),
             value -> struct('{name}' AS field_name, {trimmed("value")} AS bad_value))"""
         for name, list_name in UNENFORCED_LISTS.items()
     )

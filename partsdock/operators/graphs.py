@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from partsdock.operators.groups import Groups, aggregate, lookup, union_all
-from partsdock.session import materialize, materialize_and_count
+from partsdock.sources.scratch import materialize, materialize_and_count
 
 BLOCK_LINKS_SETTING = "spark.partsdock.graphBlockLinks"
 DEFAULT_BLOCK_LINKS = 1_000_000
@@ -72,14 +72,18 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         )
         merged, torn = materialize_and_count(
-            aggregate(stars, ["node"], component="min(struct(leader_rank, leader)).leader", torn="min(leader) <> max(leader)"),
+            aggregate(
+                stars, ["node"], component="min(struct(leader_rank, leader)).leader", torn="min(leader) <> max(leader)"
+            ),
             "torn",
         )
         merges.append(merged.drop("torn"))
         if not torn:
             break
         moved = stars.join(merged, "node").selectExpr("component AS other", "leader AS node").distinct()
-        links = lookup(moved, merged, ["node"]).where("component <> other").selectExpr("component AS node", "other").distinct()
+        links = lookup(moved, merged, ["node"]).where("component <> other").selectExpr(
+            "component AS node", "other"
+        ).distinct()
 
     components = merges.pop()
     for merged in reversed(merges):
@@ -143,7 +147,9 @@ def nearest_sources(links: DataFrame, roles: DataFrame) -> DataFrame:
     mixed = aggregate(nodes, ["component"], has_both="bool_or(is_source) AND bool_or(is_seeker)").where("has_both")
     nodes = lookup(nodes, mixed, ["component"], "left_semi")
     both_ways = links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    steps = materialize(lookup(both_ways, nodes, ["node"], "inner").select("component", "node", "other", "is_source", "is_seeker"))
+    steps = materialize(
+        lookup(both_ways, nodes, ["node"], "inner").select("component", "node", "other", "is_source", "is_seeker")
+    )
 
     components = Groups.of(steps, "component")
     small = steps.where(f"NOT {components.is_hot}").repartition("component").sortWithinPartitions("component")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsdock.functions.lists import struct_of
-from partsdock.session import materialize, shuffle_partitions
+from partsdock.session import shuffle_partitions
+from partsdock.sources.scratch import materialize
 
 HOT_ROWS_SETTING = "spark.partsdock.hotGroupRows"
 DEFAULT_HOT_ROWS = 250_000
@@ -99,7 +100,8 @@ class Timeline:
     def _scan(self, rows: DataFrame, folds: dict[str, Fold], direction: str) -> DataFrame:
         def window(keys: Sequence[str], order: Sequence[str]) -> str:
             ordering = ", ".join(f"{column} {direction}" for column in order)
-            return f"PARTITION BY {', '.join(keys)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+            return f"PARTITION BY {', '.join(keys)} ORDER BY {ordering} {frame}"
 
         own_rows = window(("_group", "_slice") if self.sliced else self.keys, self.order)
         near = {name: fold.over_window.format(value=fold.value, window=own_rows) for name, fold in folds.items()}

@@ -37,7 +37,9 @@ def fingerprint_objects(objects: DataFrame) -> DataFrame:
     """Replace `file_bytes` by `size_bytes` and `sha256`, so that no later shuffle carries content."""
     # A digest that is declared non-null keeps joins from adding a null test, which would hash everything twice.
     return objects.selectExpr(
-        "* EXCEPT (file_bytes)", "bigint(octet_length(file_bytes)) AS size_bytes", "coalesce(sha2(file_bytes, 256), '') AS sha256"
+        "* EXCEPT (file_bytes)",
+        "bigint(octet_length(file_bytes)) AS size_bytes",
+        "coalesce(sha2(file_bytes, 256), '') AS sha256",
     )
 
 
@@ -61,7 +63,9 @@ def raw_folder(objects: DataFrame, kind: str, vendor_column: str = "vendor") ->
 
 def parse_manifests(files: DataFrame) -> DataFrame:
     """Replace `file_bytes` by `readable` and the members of a manifest of either shape."""
-    documents = files.selectExpr("* EXCEPT (file_bytes)", f"explode(array({parse_object('file_bytes', MANIFEST_MEMBERS)})) AS document")
+    documents = files.selectExpr(
+        "* EXCEPT (file_bytes)", f"explode(array({parse_object('file_bytes', MANIFEST_MEMBERS)})) AS document"
+    )
     members = (f"{text_member('document', member)} AS {column}" for member, column in MANIFEST_MEMBERS.items())
     return documents.selectExpr("* EXCEPT (document)", "document IS NOT NULL AS readable", *members)
 
@@ -86,7 +90,9 @@ def latest_manifests(objects: DataFrame) -> DataFrame:
 def read_markers(objects: DataFrame) -> DataFrame:
     """A row per file in the marker folder, with `readable` and a column for every member a marker can have."""
     files = objects.where(f"startswith(object_path, '{MARKERS}')")
-    documents = files.selectExpr("* EXCEPT (file_bytes)", f"explode(array({parse_object('file_bytes', MARKER_MEMBERS)})) AS document")
+    documents = files.selectExpr(
+        "* EXCEPT (file_bytes)", f"explode(array({parse_object('file_bytes', MARKER_MEMBERS)})) AS document"
+    )
     members = (f"{read('document', member)} AS {member}" for member, read in MARKER_MEMBERS.items())
     return documents.selectExpr("* EXCEPT (document)", "document IS NOT NULL AS readable", *members)
 

@@ -7,7 +7,7 @@ from partsdock.functions.paths import APPROVED, FEED_EXTENSIONS, RAW, marker_pat
 from partsdock.functions.text import filled, matches, one_of, quote
 from partsdock.operators.groups import Groups, aggregate, greatest, latest, lookup, nearest, union_all
 from partsdock.operators.inventory import locate_objects
-from partsdock.session import materialize
+from partsdock.sources.scratch import materialize
 
 _FEED_MEMBERS = ("azure_xml_blob", "azure_pricing_blob", "azure_unified_blob")
 _LISTED = f"array_distinct(array_compact(array({', '.join(_FEED_MEMBERS)})))"
@@ -28,7 +28,9 @@ def integrity_findings(objects: DataFrame, manifests: DataFrame) -> DataFrame:
     return union_all(
         [
             _absent(union_all([listed, announced]), objects).select("finding", "object_path", "related_path"),
-            manifests.where("NOT readable").selectExpr("'unreadable_manifest' AS finding", "object_path", "'' AS related_path"),
+            manifests.where("NOT readable").selectExpr(
+                "'unreadable_manifest' AS finding", "object_path", "'' AS related_path"
+            ),
             unlisted.selectExpr("'no_manifest' AS finding", "object_path", "'' AS related_path"),
         ]
     )
@@ -58,19 +60,21 @@ def storage_growth(inventory: DataFrame) -> DataFrame:
 
 
 def price_files(objects: DataFrame) -> DataFrame:
-    """The price feeds and reviewed pricing files, with `vendor`, `is_review` and the time in their names as `seconds`."""
+    """The price feeds and reviewed pricing files, with `vendor`, `is_review` and their names' time in `seconds`."""
     shapes = "|".join(
         f"{layer}[^/]*/{kind}/{PATH_TIME_SHAPE}_{kind}[.]xlsx"
         for layer, kind in ((RAW, "pricing"), (RAW, "unified"), (APPROVED, "pricing"))
     )
     files = locate_objects(objects.where(matches("object_path", shapes)))
     seconds = path_time_seconds("left(file_name, 19)")
-    timed = files.selectExpr("object_path", "vendor", "container = 'silver' AS is_review", f"explode(array({seconds})) AS seconds")
+    timed = files.selectExpr(
+        "object_path", "vendor", "container = 'silver' AS is_review", f"explode(array({seconds})) AS seconds"
+    )
     return timed.where("seconds IS NOT NULL")
 
 
 def review_lag(objects: DataFrame) -> DataFrame:
-    """Each landed price feed with its vendor's next reviewed pricing file: an as-of join on the times in their names."""
+    """Each price feed with its vendor's next reviewed pricing file: an as-of join on the times in their names."""
     files = price_files(objects)
     ahead = Groups.of(files, "vendor").in_order(
         files,
@@ -86,7 +90,9 @@ def review_lag(objects: DataFrame) -> DataFrame:
         "vendor",
         "review.object_path AS review_path",
         "review.seconds - seconds AS lag_seconds",
-        "CASE WHEN review IS NOT NULL THEN 'reviewed' WHEN last_feed > seconds THEN 'superseded' ELSE 'waiting' END AS status",
+        """CASE WHEN review IS NOT NULL THEN 'reviewed'
+                WHEN last_feed > seconds THEN 'superseded'
+                ELSE 'waiting' END AS status""",
     )
 
 
@@ -94,7 +100,9 @@ def feed_snapshot(objects: DataFrame, manifests: DataFrame, moment: str) -> Data
     """Each vendor's last manifest up to `moment` (like 2024-09-01_00-00-00) whose files all still exist."""
     in_time = f"{matches('manifest_time', PATH_TIME_SHAPE)} AND manifest_time <= {quote(moment)}"
     taken = materialize(
-        manifests.where(in_time).selectExpr("folder_vendor AS vendor", "object_path AS manifest_path", "manifest_time", *_FEED_MEMBERS)
+        manifests.where(in_time).selectExpr(
+            "folder_vendor AS vendor", "object_path AS manifest_path", "manifest_time", *_FEED_MEMBERS
+        )
     )
     # A manifest that lists nothing gets one null path, which no object has.
     listed = taken.selectExpr("vendor", "manifest_path", "manifest_time", f"explode_outer({_LISTED}) AS related_path")

@@ -23,7 +23,9 @@ def merge_actions(master: DataFrame, arriving: DataFrame) -> DataFrame:
     old = master.selectExpr(*PRODUCT_KEY, f"{struct_of(ITEM_CELLS)} AS old")
     return arriving.join(old, list(PRODUCT_KEY), "left").selectExpr(
         *arriving.columns,
-        f"CASE WHEN old IS NULL THEN 'inserted' WHEN old = {struct_of(ITEM_CELLS)} THEN 'unchanged' ELSE 'updated' END AS merge_action",
+        f"""CASE WHEN old IS NULL THEN 'inserted'
+                 WHEN old = {struct_of(ITEM_CELLS)} THEN 'unchanged'
+                 ELSE 'updated' END AS merge_action""",
     )
 
 
@@ -56,7 +58,10 @@ def price_marks(prices: DataFrame) -> Marks:
 def detail_marks(details: DataFrame) -> Marks:
     """The three sheets whose rows start with a change type, a name and a value."""
     sheets = [section.sheet_name for section in (DESCRIPTIONS, EXTENDED_INFO, ATTRIBUTES)]
-    cells = (f"{or_empty(f'get(cells, {at})')} AS {name}" for at, name in enumerate(("change_type", "entry_name", "entry_value")))
+    cells = (
+        f"{or_empty(f'get(cells, {at})')} AS {name}"
+        for at, name in enumerate(("change_type", "entry_name", "entry_value"))
+    )
     rows = details.where(one_of("sheet", sheets)).selectExpr(*PRODUCT_KEY, "sheet", *cells, "submission_id", "pos")
     return Marks(rows, (*PRODUCT_KEY, "sheet", "entry_name"), ("submission_id", "sheet", "pos"), "entry_name")
 

@@ -7,7 +7,7 @@ from partsdock.operators.catalog import stored_section
 from partsdock.operators.graphs import connected_components, nearest_sources
 from partsdock.operators.groups import aggregate, latest, lookup, union_all
 from partsdock.operators.master import current_items
-from partsdock.session import materialize, materialize_and_count
+from partsdock.sources.scratch import materialize, materialize_and_count
 
 # A brand and a part number make one node name that sorts like the pair: NUL is escaped and two NULs separate them.
 _NUL, _ESCAPED_NUL, _SEPARATOR = r"'\u0000'", r"'\u0000\u0001'", r"'\u0000\u0000'"
@@ -50,7 +50,11 @@ def active_substitutes(details: DataFrame, items: DataFrame) -> DataFrame:
     products = materialize(
         current_items(items, ["product_status"])
         .where("product_status IN ('Active', 'Obsolete')")
-        .selectExpr(f"{_node('vendor', 'sku')} AS node", "product_status = 'Active' AS is_source", "product_status = 'Obsolete' AS is_seeker")
+        .selectExpr(
+            f"{_node('vendor', 'sku')} AS node",
+            "product_status = 'Active' AS is_source",
+            "product_status = 'Obsolete' AS is_seeker",
+        )
     )
     found = nearest_sources(interchange_links(details).distinct(), products)
     return products.where("is_seeker").join(found, "node", "left").selectExpr(
@@ -81,7 +85,9 @@ def core_part_chains(prices: DataFrame) -> DataFrame:
     )
     finished, newly_ended = [], True
     while newly_ended:
-        onward = union_all([walking, *finished]).selectExpr("vendor", "sku AS reached", "struct(reached, hops, ended) AS onward")
+        onward = union_all([walking, *finished]).selectExpr(
+            "vendor", "sku AS reached", "struct(reached, hops, ended) AS onward"
+        )
         longer = walking.join(onward, ["vendor", "reached"], "left").selectExpr(
             *PRODUCT_KEY,
             "core_part_number",

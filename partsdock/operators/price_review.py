@@ -10,7 +10,8 @@ from partsdock.functions.numbers import MONEY, is_plain
 from partsdock.functions.text import filled, matches, or_empty
 from partsdock.model import PRICE_LINE_KEY, PRODUCT_KEY
 from partsdock.operators.groups import Groups, aggregate, greatest, latest, lookup, nearest, total
-from partsdock.session import materialize, shuffle_partitions
+from partsdock.session import shuffle_partitions
+from partsdock.sources.scratch import materialize
 
 _NOT_DELETED = "pricing_change_type IS DISTINCT FROM 'D'"
 
@@ -30,11 +31,12 @@ def effective_prices(prices: DataFrame, day: date) -> DataFrame:
     offer = [*PRODUCT_KEY, "pricing_type", "currency"]
     tier = [*offer, "tier_min_qty"]
 
-    dated = with_amounts(prices, *filled(*tier), f"{proper_date('effective_date')} AS effective_date", f"{_NOT_DELETED} AS stands")
-    regular = latest(dated.where(f"effective_date <= {today}"), tier, ["effective_date", "submission_id", "pos"])
-    running = prices.where(
-        f"pricing_method = 'Promo Pricing' AND {_NOT_DELETED} AND {today} BETWEEN {proper_date('start_date')} AND {proper_date('end_date')}"
+    dated = with_amounts(
+        prices, *filled(*tier), f"{proper_date('effective_date')} AS effective_date", f"{_NOT_DELETED} AS stands"
     )
+    regular = latest(dated.where(f"effective_date <= {today}"), tier, ["effective_date", "submission_id", "pos"])
+    in_period = f"{today} BETWEEN {proper_date('start_date')} AND {proper_date('end_date')}"
+    running = prices.where(f"pricing_method = 'Promo Pricing' AND {_NOT_DELETED} AND {in_period}")
     promotions = aggregate(with_amounts(running, *filled(*offer)), offer, promo_price="min(amount)")
     return lookup(regular.where("stands"), promotions, offer).selectExpr(
         *tier, "submission_id", "effective_date", "amount AS regular_price", "promo_price"
@@ -46,7 +48,9 @@ def price_changes(prices: DataFrame) -> DataFrame:
     quoted = with_amounts(prices.where(_NOT_DELETED), *filled(*PRICE_LINE_KEY))
     final = latest(quoted, [*PRICE_LINE_KEY, "submission_id"], ["pos"])
     paired = Groups.of(quoted, *PRICE_LINE_KEY).in_order(
-        final, ["submission_id"], lambda rows, timeline: timeline.before(rows, old=nearest("struct(submission_id, amount)"))
+        final, ["submission_id"], lambda rows, timeline: timeline.before(
+            rows, old=nearest("struct(submission_id, amount)")
+        )
     )
     return paired.where("amount <> old.amount").selectExpr(
         "submission_id",
@@ -83,7 +87,9 @@ def overlapping_offers(prices: DataFrame) -> DataFrame:
     fitting = " ".join(f"WHEN last_day - first_day < {days} THEN {days}" for days in _BLOCK_DAYS)
     periods = (
         offers.selectExpr("*", f"CASE {fitting} END AS days")
-        .selectExpr("*", f"explode(array_distinct(array({block('first_day', 'days')}, {block('last_day', 'days')}))) AS block")
+        .selectExpr(
+            "*", f"explode(array_distinct(array({block('first_day', 'days')}, {block('last_day', 'days')}))) AS block"
+        )
         .selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS lane")
     )
     starts = offers.selectExpr(
@@ -93,7 +99,7 @@ def overlapping_offers(prices: DataFrame) -> DataFrame:
         "struct(first_day, last_day, place) AS later",
     )
     pairs = periods.join(starts, [*alike, "block", "lane"]).where(
-        "later.first_day <= last_day AND (first_day < later.first_day OR (first_day = later.first_day AND place < later.place))"
+        "later.first_day BETWEEN first_day AND last_day AND (first_day < later.first_day OR place < later.place)"
     )
     return pairs.selectExpr(
         "least(place, later.place).submission_id AS submission_id",
@@ -147,7 +153,8 @@ def price_outliers(prices: DataFrame, items: DataFrame, factor: int = 5, min_pee
         *peers, "amount AS peer_median", "cheaper + prices + dearer AS peer_count"
     )
     compared = lookup(classed, medians.where(f"peer_count >= {min_peers}"), peers, "inner")
-    finding = f"CASE WHEN amount > peer_median * {factor} THEN 'high' WHEN amount * {factor} < peer_median THEN 'low' END"
+    finding = f"""CASE WHEN amount > peer_median * {factor} THEN 'high'
+                       WHEN amount * {factor} < peer_median THEN 'low' END"""
     return compared.selectExpr(
         "submission_id", "pos", *PRODUCT_KEY, "unspsc", "amount", "peer_median", "peer_count", f"{finding} AS finding"
     ).where("finding IS NOT NULL")

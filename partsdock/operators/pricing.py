@@ -1,14 +1,14 @@
 """The Pricing table: a row per price level, filled according to the level's pricing method."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from partsdock.functions.lists import length_of
+from partsdock.functions.lists import length_of, let, struct_of
 from partsdock.functions.numbers import four_places, to_double
-from partsdock.functions.text import any_of, case_of, one_of, or_empty, trimmed
-from partsdock.model import EHC_FEES, LEVEL_LISTS, PRICING, PRODUCT_KEY
-from partsdock.operators.forms import OWNER, align_lists, entry_at_i
+from partsdock.functions.text import any_of, case_of, or_empty, quote, trimmed
+from partsdock.model import EHC_FEES, PRICING
+from partsdock.operators.forms import OWNER, entry_at_i
 from partsdock.sources.codes import CodeLists
 
 # Pricing columns that every level fills, and the form lists they come from.
@@ -22,7 +22,7 @@ HEADER_CELLS = {
     "tier_max_qty": "level_tier_max_qty",
 }
 
-# Pricing columns that each method fills. A discount level's amount is its base price until the discount is applied.
+# Pricing columns that each method fills, and the form lists they start from.
 METHOD_CELLS = {
     "net_cost": {
         "list_price": "level_net_list_price",
@@ -62,13 +62,8 @@ METHOD_CELLS = {
     "core_pricing": {"core_part_number": "level_core_part_number", "core_cost": "level_core_list_price"},
 }
 
-# Cells that a method words or computes from the values copied above.
-METHOD_RESULTS = {
-    "discount_based": {"pricing_amount": f"coalesce({four_places('discounted')}, pricing_amount)"},
-    "ehc_based": {"notes": "'EHC fees provided by region.'"},
-    "quote_pricing": {"notes": "if(notes = '', '', concat('Quote #: ', notes))"},
-    "tender_pricing": {"notes": "if(notes = '', '', concat('Tender #: ', notes))"},
-}
+# What the Notes column says. Where a method has a number to go with the text, no number means no note.
+NOTES = {"ehc_based": "EHC fees provided by region.", "quote_pricing": "Quote #: ", "tender_pricing": "Tender #: "}
 
 # A level is in use if one of the first lists has more than white space, or one of the second has anything at all.
 _USED_IF_FILLED = ("level_type", "level_pricing_method", "level_currency", "level_moq_uom", "level_moq_qty")
@@ -84,78 +79,96 @@ _USED_IF_TOUCHED = (
     "level_td_price",
 )
 
+_METHOD = trimmed(entry_at_i("level_pricing_method"))
 
-def is_used(value: Callable[[str], str]) -> str:
-    """SQL, never null: whether a level is subject to validation. `value` gives the level's entry of a list."""
-    signs = [*(trimmed(value(name)) for name in _USED_IF_FILLED), *(or_empty(value(name)) for name in _USED_IF_TOUCHED)]
-    return any_of(f"{sign} <> ''" for sign in signs)
+# SQL for lambdas over the levels, whose index is `i`: whether validation applies to the level. Never null.
+LEVEL_IS_USED = any_of(
+    [
+        *(f"{trimmed(entry_at_i(name))} <> ''" for name in _USED_IF_FILLED),
+        *(f"{or_empty(entry_at_i(name))} <> ''" for name in _USED_IF_TOUCHED),
+    ]
+)
+# A level with nothing but a core charge escapes validation and still gets its Pricing row.
+_LEVEL_IS_PRICED = any_of(
+    [LEVEL_IS_USED, *(f"{entry_at_i(name)} <> ''" for name in METHOD_CELLS["core_pricing"].values())]
+)
 
 
-def _is_priced(value: Callable[[str], str]) -> str:
-    """A level with nothing but a core charge escapes validation and still gets its Pricing row."""
-    return any_of([is_used(value), *(f"{value(name)} <> ''" for name in METHOD_CELLS["core_pricing"].values())])
+def for_each_level(result: str) -> str:
+    """SQL: a list of `result` for every entry of `level_type`. It may use the index `i` and the trimmed `method`."""
+    return f"transform(transform(coalesce(level_type, array()), (level, i) -> {_METHOD}), (method, i) -> {result})"
 
 
 def price_row_count() -> str:
     """SQL: how many rows a form gives to the Pricing table."""
-    return f"bigint({length_of(f'filter(level_type, (level, i) -> {_is_priced(entry_at_i)})')})"
+    return f"bigint({length_of(f'filter(level_type, (level, i) -> {_LEVEL_IS_PRICED})')})"
+
 
+def _level_cells(lists: dict[str, str]) -> dict[str, str]:
+    return {column: trimmed(entry_at_i(name)) for column, name in lists.items()}
 
-def align_price_levels(forms: DataFrame, lists: Sequence[str] = LEVEL_LISTS) -> DataFrame:
-    """A row per entry of `level_type`, with its trimmed `method_code`. Shorter lists are padded with nulls."""
-    lists = list(dict.fromkeys(("level_type", "level_pricing_method", *lists)))
-    levels = align_lists(forms, lists, length_of("level_type"))
-    return levels.selectExpr("*", f"{trimmed('level_pricing_method')} AS method_code")
 
+def _discounted(base: str, discount: str) -> str:
+    """The net price to four places. An empty discount is none; if either is no number, the base stays as typed."""
+    net = f"{to_double('given.base')} * (1 - if(given.discount = '', 0, {to_double('given.discount')}))"
+    amount = f"coalesce({let('net', net, four_places('net'))}, given.base)"
+    return let("given", f"struct({base} AS base, {discount} AS discount)", amount)
 
-def _method_lists(methods: Sequence[str]) -> list[str]:
-    return [name for method in methods for name in METHOD_CELLS[method].values()]
 
+def _method_cells(method: str) -> dict[str, str]:
+    cells = _level_cells(METHOD_CELLS[method])
+    if method == "discount_based":
+        cells["pricing_amount"] = _discounted(cells["pricing_amount"], cells["discount_pct"])
+    if method in NOTES:
+        number = f"nullif({cells['notes']}, '')" if "notes" in cells else "''"
+        cells["notes"] = or_empty(f"concat({quote(NOTES[method])}, {number})")
+    return cells
 
-def _method_columns(methods: Sequence[str]) -> list[str]:
-    used = {column for method in methods for column in (*METHOD_CELLS[method], *METHOD_RESULTS.get(method, ()))}
-    return [column for column in PRICING.columns if column in used]
 
+def _by_method(methods: Sequence[str], columns: Sequence[str], shared: dict[str, str], others: bool) -> str:
+    """The level's row as a struct. Each method has its own branch, so a level touches only that method's lists."""
 
-def _apply_methods(levels: DataFrame, methods: Sequence[str]) -> DataFrame:
-    """Add the columns that `methods` fill. The method picks a list before any trimming, so each cell is trimmed once."""
+    def row(cells: dict[str, str]) -> str:
+        return struct_of(f"{cells.get(column, quote(''))} AS {column}" for column in columns)
 
-    def by_method(table: dict[str, dict[str, str]], column: str, otherwise: str) -> str:
-        branches = {method: table[method][column] for method in methods if column in table.get(method, ())}
-        return case_of("method_code", branches, otherwise)
+    branches = {method: row(shared | _method_cells(method)) for method in methods}
+    return case_of("method", branches, otherwise=row(shared) if others else "NULL")
 
-    columns = _method_columns(methods)
-    copied = levels.selectExpr("*", *(f"{trimmed(by_method(METHOD_CELLS, name, 'NULL'))} AS {name}" for name in columns))
-    if "discount_based" in methods:
-        net = f"{to_double('pricing_amount')} * (1 - if(discount_pct = '', 0, {to_double('discount_pct')}))"
-        copied = copied.selectExpr("*", f"CASE WHEN method_code = 'discount_based' THEN {net} END AS discounted")
-    return copied.selectExpr(*levels.columns, *(f"{by_method(METHOD_RESULTS, name, name)} AS {name}" for name in columns))
+
+def _method_columns(methods: Iterable[str]) -> list[str]:
+    filled = {column for method in methods for column in _method_cells(method)}
+    return [column for column in PRICING.columns if column in filled]
 
 
 def method_prices(forms: DataFrame, *methods: str) -> DataFrame:
     """The levels of some pricing methods with just the columns those fill. Other methods' lists aren't read."""
-    levels = align_price_levels(forms, _method_lists(methods)).where(one_of("method_code", methods))
-    return _apply_methods(levels, methods).selectExpr("submission_id", "pos", "method_code", *_method_columns(methods))
+    place = {"pos": "i", "method_code": "method"}
+    rows = for_each_level(_by_method(methods, [*place, *_method_columns(methods)], place, others=False))
+    return forms.selectExpr("submission_id", f"inline(array_compact({rows}))")
 
 
 def pricing_table(forms: DataFrame, codes: CodeLists) -> DataFrame:
     """All 35 Pricing columns for every level that holds something. Cells that a method doesn't fill are ''."""
-    methods = list(METHOD_CELLS)
-    levels = align_price_levels(forms, [*HEADER_CELLS.values(), *_method_lists(methods)]).where(_is_priced(str))
+    header = _level_cells(HEADER_CELLS) | {"pos": "i", "pricing_method": codes.label("pricing_method", "method")}
+    own_columns = _method_columns(METHOD_CELLS)
+    fields = header | {"own": _by_method(list(METHOD_CELLS), own_columns, {}, others=True)}
+    rows = for_each_level(
+        f"if({_LEVEL_IS_PRICED}, {struct_of(f'{sql} AS {name}' for name, sql in fields.items())}, NULL)"
+    )
     cells = {
-        **{column: column for column in (*PRODUCT_KEY, *_method_columns(methods))},
-        **{column: trimmed(name) for column, name in HEADER_CELLS.items()},
-        "pricing_method": codes.label("pricing_method", "method_code"),
+        **{column: f"own.{column}" for column in own_columns},
+        "pricing_change_type": "if(pricing_change_type = '', 'A', pricing_change_type)",
+        "multiplier": "''",
     }
-    cells["pricing_change_type"] = f"coalesce(nullif({cells['pricing_change_type']}, ''), 'A')"
-    projection = (f"{cells[column]} AS {column}" if column in cells else f"'' AS {column}" for column in PRICING.columns)
-    return _apply_methods(levels, methods).selectExpr("submission_id", "batch_id", "pos", *projection)
+    levels = forms.selectExpr(*OWNER, f"inline(array_compact({rows}))")
+    return levels.selectExpr(
+        "submission_id", "batch_id", "pos", *(f"{cells.get(name, name)} AS {name}" for name in PRICING.columns)
+    )
 
 
 def product_summary(forms: DataFrame, codes: CodeLists) -> DataFrame:
     """A line per form: whose product it is, its status, and the labels of its pricing methods in order."""
-    methods = f"transform(level_type, (level, i) -> if({_is_priced(entry_at_i)}, {trimmed(entry_at_i('level_pricing_method'))}, NULL))"
-    labels = f"transform({methods}, code -> {codes.label('pricing_method', 'code')})"
+    labels = for_each_level(f"if({_LEVEL_IS_PRICED}, {codes.label('pricing_method', 'method')}, NULL)")
     listed = f"array_join(sort_array(array_distinct({labels})), ', ')"
     return forms.selectExpr(
         *OWNER, f"{trimmed('product_status')} AS product_status", f"{or_empty(listed)} AS pricing_methods"

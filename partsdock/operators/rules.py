@@ -27,24 +27,23 @@ class Topic(Enum):
 
 @dataclass(frozen=True)
 class Cell:
-    """What a check may look at, as SQL: a field's trimmed value and the other fields of the same form or level."""
+    """What a check may look at, as SQL: a field's value and the other fields of the same form or level."""
 
-    field: str
+    value: str
     raw: Callable[[str], str]
     codes: CodeLists
 
-    @property
-    def value(self) -> str:
-        return self.beside(self.field)
-
     def beside(self, field: str) -> str:
         return trimmed(self.raw(field))
 
 
 @dataclass(frozen=True)
 class Check:
+    """A check is `strict` if no value with white space around it can pass."""
+
     name: str
     fails: Callable[[Cell], str]
+    strict: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,26 +65,28 @@ def optional(topic: Topic, field: str, *checks: Check) -> FieldRule:
 
 
 def listed(list_name: str) -> Check:
-    return Check("not_listed", lambda cell: f"NOT {cell.codes.contains(list_name, cell.value)}")
+    return Check("not_listed", lambda cell: f"NOT {cell.codes.contains(list_name, cell.value)}", strict=True)
 
 
 def shaped(name: str, pattern: str) -> Check:
-    return Check(name, lambda cell: f"NOT {matches(cell.value, pattern)}")
+    """The whole value must match `pattern`, which allows no white space at its ends."""
+    return Check(name, lambda cell: f"NOT {matches(cell.value, pattern)}", strict=True)
 
 
 def barcode_length(name: str, barcode_type: str, *lengths: int) -> Check:
     allowed = ", ".join(map(str, lengths))
-    return Check(
-        name,
-        lambda cell: f"{cell.beside('barcode_type')} = {quote(barcode_type)} AND length({cell.value}) NOT IN ({allowed})",
-    )
+
+    def fails(cell: Cell) -> str:
+        return f"length({cell.value}) NOT IN ({allowed}) AND {cell.beside('barcode_type')} = {quote(barcode_type)}"
+
+    return Check(name, fails)
 
 
 def not_before(start_field: str) -> Check:
     return Check("before_start", lambda cell: f"{cell.value} < {cell.beside(start_field)}")
 
 
-NUMBER = Check("not_numeric", lambda cell: f"NOT {is_numeric(cell.value)}")
+NUMBER = Check("not_numeric", lambda cell: f"NOT {is_numeric(cell.value)}", strict=True)
 # Spark ranks NaN above every number; as a discount it is neither too small nor too large.
 FRACTION = Check("out_of_range", lambda cell: f"nanvl({to_double(cell.value)}, 0D) NOT BETWEEN 0 AND 1")
 # Dates are compared as text and never parsed.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsdock.functions.dates import utc_month
+from partsdock.functions.lists import array_of
 from partsdock.functions.numbers import MONEY
 from partsdock.functions.text import filled
 from partsdock.model import ATTRIBUTES
@@ -25,7 +26,9 @@ def product_sketches(forms: DataFrame) -> DataFrame:
     """
     named = forms.selectExpr(*OWNER, f"{utc_month('submitted_at')} AS intake_month").where("vendor <> '' AND sku <> ''")
     product = "concat(string(length(vendor)), ':', vendor, sku)"
-    return aggregate(named, ["vendor", "intake_month"], forms="count(*)", products=f"theta_sketch_agg({product}, {_SKETCH_BITS})")
+    return aggregate(
+        named, ["vendor", "intake_month"], forms="count(*)", products=f"theta_sketch_agg({product}, {_SKETCH_BITS})"
+    )
 
 
 def distinct_products(sketches: DataFrame) -> DataFrame:
@@ -43,7 +46,8 @@ def price_quantiles(prices: DataFrame) -> DataFrame:
     kind = ["pricing_method", "currency", "pricing_type"]
     # The summary holds doubles. Counted in ten-thousandths from mid-range, every plain amount is an exact double.
     middle = f"{5 * 10**15}L"
-    estimates = f"percentile_approx(bigint(amount * 10000) - {middle}, array{tuple(_QUANTILES.values())}, {_QUANTILE_ACCURACY})"
+    shares = array_of(map(str, _QUANTILES.values()))
+    estimates = f"percentile_approx(bigint(amount * 10000) - {middle}, {shares}, {_QUANTILE_ACCURACY})"
     spread = aggregate(
         with_amounts(prices, *filled(*kind)).distinct(),
         kind,
@@ -52,7 +56,9 @@ def price_quantiles(prices: DataFrame) -> DataFrame:
         max_amount="max(amount)",
         estimates=estimates,
     )
-    amounts = (f"CAST((estimates[{at}] + {middle}) * 0.0001 AS {MONEY}) AS {name}" for at, name in enumerate(_QUANTILES))
+    amounts = (
+        f"CAST((estimates[{at}] + {middle}) * 0.0001 AS {MONEY}) AS {name}" for at, name in enumerate(_QUANTILES)
+    )
     return spread.selectExpr("* EXCEPT (estimates)", *amounts)
 
 

@@ -18,7 +18,7 @@ from partsdock.functions.text import case_of, matches, or_empty, trimmed
 from partsdock.model import PACKAGES
 from partsdock.operators.catalog import stored_section
 from partsdock.operators.groups import aggregate, lookup, union_all
-from partsdock.session import materialize
+from partsdock.sources.scratch import materialize
 
 CENTIMETRES = {"IN": 2.54, "CM": 1.0, "MM": 0.1}
 KILOGRAMS = {"KG": 1.0, "G": 0.001, "LB": 0.45359237, "OZ": 0.45359237 / 16}
@@ -29,7 +29,7 @@ HAZARD_FEATURES = 2**16
 # A class or package unit gets its own density once it has this many weighed packages.
 MIN_WEIGHED = 3
 
-_WORDS = r"array_remove(array_distinct(split(lower(concat_ws(' ', desc_value)), r'[^\p{L}\p{N}]+')), '')"
+_WORDS = r"array_remove(array_distinct(split(lower(upper(concat_ws(' ', desc_value))), r'[^\p{L}\p{N}]+')), '')"
 _SCORE_STEPS = 10_000
 
 
@@ -41,7 +41,9 @@ def _split(label: str, timestamp: str, cutoff: date) -> str:
 def code_examples(forms: DataFrame, cutoff: date) -> DataFrame:
     code = trimmed("unspsc_code")
     labelled = forms.selectExpr("*", f"CASE WHEN {matches(code, '[0-9]{8}')} THEN {code} END AS given_code")
-    return labelled.selectExpr("submission_id", _split("given_code", "submitted_at", cutoff), "given_code", f"{_WORDS} AS words")
+    return labelled.selectExpr(
+        "submission_id", _split("given_code", "submitted_at", cutoff), "given_code", f"{_WORDS} AS words"
+    )
 
 
 def learn_codes(examples: DataFrame) -> DataFrame:
@@ -50,7 +52,9 @@ def learn_codes(examples: DataFrame) -> DataFrame:
     As a table it grows with the words and codes that occur together, where a dense model of words times codes
     would not fit one machine. The empty word, which every form has, casts a token vote for the commonest code.
     """
-    train = examples.where("split = 'train'").selectExpr("explode(array_append(words, '')) AS word", "given_code AS code")
+    train = examples.where("split = 'train'").selectExpr(
+        "explode(array_append(words, '')) AS word", "given_code AS code"
+    )
     pairs = materialize(aggregate(train, ["word", "code"], forms="count(*)"))
     # The extra use in the divisor weakens words that were rarely seen.
     uses = aggregate(pairs, ["word"], uses="sum(forms) + 1")
@@ -71,7 +75,9 @@ def learn_codes(examples: DataFrame) -> DataFrame:
 def suggest_codes(examples: DataFrame, model: DataFrame) -> DataFrame:
     """The code with the most votes for each form. `confidence` is its share of the votes, less for few votes."""
     form = ["submission_id", "split", "given_code", "described"]
-    words = examples.selectExpr("* EXCEPT (words)", "size(words) > 0 AS described", "explode(array_append(words, '')) AS word")
+    words = examples.selectExpr(
+        "* EXCEPT (words)", "size(words) > 0 AS described", "explode(array_append(words, '')) AS word"
+    )
     votes = lookup(words, model, ["word"]).selectExpr(*form, "inline_outer(votes)")
     return aggregate(
         aggregate(votes, [*form, "code"], weight="sum(weight)"),
@@ -93,12 +99,16 @@ def hazard_examples(forms: DataFrame, cutoff: date) -> DataFrame:
     flag = trimmed("hazmat_flag")
     labelled = forms.selectExpr("*", f"CASE WHEN {flag} IN ('Y', 'N') THEN {flag} END AS given_flag")
     evidence = f"array_append({_WORDS}, concat('unspsc:', {trimmed('unspsc_code')}))"
-    return labelled.selectExpr("submission_id", _split("given_flag", "submitted_at", cutoff), "given_flag", f"{evidence} AS words")
+    return labelled.selectExpr(
+        "submission_id", _split("given_flag", "submitted_at", cutoff), "given_flag", f"{evidence} AS words"
+    )
 
 
 def learn_hazards(examples: DataFrame) -> PipelineModel:
     """Logistic regression on hashed words. One wordless example of each flag keeps it defined on any data."""
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("CAST(array() AS array<string>) AS words", "double(id) AS label")
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
+        "CAST(array() AS array<string>) AS words", "double(id) AS label"
+    )
     train = examples.where("split = 'train'").selectExpr("words", "double(given_flag = 'Y') AS label")
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=HAZARD_FEATURES, binary=True),
@@ -111,7 +121,11 @@ def score_hazards(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Each form's probability of being hazardous; it `needs_review` if that is likely and the form doesn't say so."""
     scored = model.transform(examples).withColumn("hazard_score", vector_to_array("probability")[1])
     return scored.selectExpr(
-        "submission_id", "split", "given_flag", "hazard_score", "hazard_score >= 0.5 AND given_flag IS DISTINCT FROM 'Y' AS needs_review"
+        "submission_id",
+        "split",
+        "given_flag",
+        "hazard_score",
+        "hazard_score >= 0.5 AND given_flag IS DISTINCT FROM 'Y' AS needs_review",
     )
 
 
@@ -123,7 +137,9 @@ def hazard_quality(scores: DataFrame) -> DataFrame:
         hazardous="count_if(given_flag = 'Y')",
         harmless="count_if(given_flag = 'N')",
     )
-    outranked = steps.selectExpr("*", "sum(harmless) OVER (PARTITION BY split ORDER BY step) - harmless / 2 AS outranked")
+    outranked = steps.selectExpr(
+        "*", "sum(harmless) OVER (PARTITION BY split ORDER BY step) - harmless / 2 AS outranked"
+    )
     return outranked.selectExpr(
         "coalesce(sum(hazardous + harmless), 0) AS test_forms",
         "try_divide(sum(hazardous * outranked), double(sum(hazardous)) * sum(harmless)) AS area_under_roc",
@@ -147,8 +163,12 @@ def package_examples(details: DataFrame, items: DataFrame, cutoff: date) -> Data
         f"{' * '.join(sides)} AS volume_cm3",
         f"{measure('weight', 'weight_uom', KILOGRAMS)} AS given_kg",
     )
-    classed = packages.where("volume_cm3 IS NOT NULL").distinct().join(items.select("submission_id", "unspsc"), "submission_id", "left")
-    return classed.selectExpr("* EXCEPT (stored_at, unspsc)", f"{or_empty('unspsc')} AS unspsc", _split("given_kg", "stored_at", cutoff))
+    classed = packages.where("volume_cm3 IS NOT NULL").distinct().join(
+        items.select("submission_id", "unspsc"), "submission_id", "left"
+    )
+    return classed.selectExpr(
+        "* EXCEPT (stored_at, unspsc)", f"{or_empty('unspsc')} AS unspsc", _split("given_kg", "stored_at", cutoff)
+    )
 
 
 def learn_densities(examples: DataFrame) -> DataFrame:
@@ -172,12 +192,19 @@ def estimate_weights(examples: DataFrame, model: DataFrame) -> DataFrame:
     overall = model.where("unspsc IS NULL").selectExpr("max(density)").scalar()
     known = lookup(lookup(examples, by_packing, packing), by_class, ["unspsc"]).withColumn("of_all", overall)
     return known.selectExpr(
-        "submission_id", "pos", "split", "volume_cm3", "given_kg", "volume_cm3 * coalesce(of_packing, of_class, of_all) AS estimated_kg"
+        "submission_id",
+        "pos",
+        "split",
+        "volume_cm3",
+        "given_kg",
+        "volume_cm3 * coalesce(of_packing, of_class, of_all) AS estimated_kg",
     )
 
 
 def weight_error(estimates: DataFrame) -> DataFrame:
     errors = estimates.where("split = 'test'").selectExpr("abs(estimated_kg / given_kg - 1) AS error")
     return errors.selectExpr(
-        "count(*) AS test_rows", "percentile_approx(error, 0.5) AS median_error", "avg(int(error <= 0.25)) AS share_within_quarter"
+        "count(*) AS test_rows",
+        "percentile_approx(error, 0.5) AS median_error",
+        "avg(int(error <= 0.25)) AS share_within_quarter",
     )

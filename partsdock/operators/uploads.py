@@ -22,7 +22,7 @@ from partsdock.functions.paths import (
 from partsdock.functions.text import case_of, one_of, quote
 from partsdock.operators.groups import aggregate, lookup
 from partsdock.operators.inventory import contested_paths
-from partsdock.session import materialize
+from partsdock.sources.scratch import materialize
 
 REVIEW = "pricing_review"
 ALLOWED_EXTENSIONS = ("xml", "xlsx")
@@ -84,9 +84,10 @@ def route_uploads(uploads: DataFrame) -> DataFrame:
         f"{_sent('file_bytes')} AS contents",
     ).selectExpr(
         "*",
-        f"""CASE WHEN route IS NULL THEN 'unknown_type' ELSE coalesce(
+        f"""coalesce(
+            if(route IS NULL, 'unknown_type', NULL),
             {vendor_problem("vendor")},
-            CASE WHEN exists(filenames, name -> coalesce(name, '') = '') THEN 'missing_file' END) END AS reject_reason""",
+            if(exists(filenames, name -> coalesce(name, '') = ''), 'missing_file', NULL)) AS reject_reason""",
     )
 
 
@@ -109,7 +110,7 @@ def plan_landing(uploads: DataFrame) -> DataFrame:
     complete = "size(stored_paths) = array_size(filenames)"
     return sized.distinct().selectExpr(
         "*",
-        f"CASE WHEN {complete} AND route <> '{REVIEW}' THEN {manifest_path('vendor', 'received_at')} END AS manifest_path",
+        f"if({complete} AND route <> '{REVIEW}', {manifest_path('vendor', 'received_at')}, NULL) AS manifest_path",
         f"CASE WHEN {complete} THEN {marker_path('vendor', path_time('received_at'))} END AS marker_path",
         f"CASE WHEN reject_reason IS NULL AND NOT {complete} THEN 'Transfer failed' END AS failure",
     )
@@ -124,7 +125,9 @@ def claimed_paths(plan: DataFrame) -> DataFrame:
 def stop_refused(plan: DataFrame, refused: DataFrame) -> DataFrame:
     """End each upload's plan at the first object that the storage refused."""
     stops = aggregate(
-        claimed_paths(plan).join(refused, "object_path"), ["upload_id"], stop="min(step)", refusal="min_by(refusal, step)"
+        claimed_paths(plan).join(
+            refused, "object_path"
+        ), ["upload_id"], stop="min(step)", refusal="min_by(refusal, step)"
     )
     return plan.join(stops, "upload_id", "left").selectExpr(
         "* EXCEPT (stored_paths, manifest_path, marker_path, failure, stop, refusal)",
@@ -140,10 +143,12 @@ def landing_outcomes(plan: DataFrame) -> DataFrame:
     return plan.selectExpr(
         "upload_id",
         "route",
-        "CASE WHEN reject_reason IS NOT NULL THEN 'rejected' WHEN failure IS NOT NULL THEN 'failed' ELSE 'landed' END AS outcome",
+        """CASE WHEN reject_reason IS NOT NULL THEN 'rejected'
+                WHEN failure IS NOT NULL THEN 'failed'
+                ELSE 'landed' END AS outcome""",
         "reject_reason",
         "size(stored_paths) AS files_landed",
-        "coalesce(aggregate(slice(sizes, 1, size(stored_paths)), 0L, (bytes, size) -> bytes + size), 0) AS bytes_landed",
+        "coalesce(aggregate(slice(sizes, 1, size(stored_paths)), 0L, (sum, n) -> sum + n), 0) AS bytes_landed",
         "manifest_path",
         "marker_path",
         "failure",
@@ -174,7 +179,12 @@ def manifest_files(plan: DataFrame) -> DataFrame:
         for at, file in enumerate(needed)
         if file.manifest_member
     }
-    members = {"vendor": "vendor", "timestamp": path_time("received_at"), **stored, "assets_uploaded_via": "'browser_sas'"}
+    members = {
+        "vendor": "vendor",
+        "timestamp": path_time("received_at"),
+        **stored,
+        "assets_uploaded_via": "'browser_sas'",
+    }
     return _documents(plan, "manifest_path", members)
 
 
@@ -230,13 +240,21 @@ def plan_staging_paths(uploads: DataFrame) -> DataFrame:
         (r"[^A-Za-z0-9_.-]+", ""),
     ):
         safe_name = f"regexp_replace({safe_name}, {quote(pattern)}, {quote(replacement)})"
-    named = files.selectExpr("upload_id", "pos", "vendor", "route", "file_roles[pos] AS file_role", f"btrim({safe_name}, '._') AS safe_name")
+    named = files.selectExpr(
+        "upload_id", "pos", "vendor", "route", "file_roles[pos] AS file_role", f"btrim({safe_name}, '._') AS safe_name"
+    )
     staged = materialize(
-        named.selectExpr("*", "concat(vendor, '/', replace(route, '-', '_'), '/', nullif(safe_name, '')) AS object_path")
+        named.selectExpr(
+            "*", "concat(vendor, '/', replace(route, '-', '_'), '/', nullif(safe_name, '')) AS object_path"
+        )
     )
     turn = "struct(upload_id, pos)"
     return lookup(staged, contested_paths(staged, turn), ["object_path"]).selectExpr(
-        "upload_id", "file_role", "safe_name", "object_path AS staging_path", f"(winner > {turn}) IS TRUE AS overwritten"
+        "upload_id",
+        "file_role",
+        "safe_name",
+        "object_path AS staging_path",
+        f"(winner > {turn}) IS TRUE AS overwritten",
     )
 
 

@@ -8,10 +8,10 @@ from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from partsdock.functions.lists import array_of, length_of
-from partsdock.functions.text import case_of, one_of, quote, trimmed
+from partsdock.functions.lists import array_of, length_of, struct_of
+from partsdock.functions.text import any_of, case_of, is_member, quote, trimmed
 from partsdock.operators.forms import OWNER, entry_at_i
-from partsdock.operators.pricing import is_used
+from partsdock.operators.pricing import LEVEL_IS_USED, for_each_level
 from partsdock.operators.rules import (
     ITEM_RULES,
     LEVEL_RULES,
@@ -30,14 +30,14 @@ _NONE = "CAST(array() AS array<struct<level_no int, field_name string, check_nam
 OK = "size(violations) = 0"
 ERRORS = "array_join(transform(violations, v -> concat_ws(':', string(v.level_no), v.field_name, v.check_name)), ';')"
 
-_LONG_DESCRIPTIONS = f"""filter(
-    transform(coalesce(desc_value, array()), (value, i) -> struct(i AS pos, {trimmed(entry_at_i("desc_code"))} AS code, value AS value)),
-    entry -> {one_of("entry.code", SHORT_DESCRIPTION_CODES)}
-        AND octet_length(entry.value) > {SHORT_DESCRIPTION_LENGTH}
-        AND length({trimmed("entry.value")}) > {SHORT_DESCRIPTION_LENGTH})"""
+_CODE = trimmed(entry_at_i("desc_code"))
+_LONG_DESCRIPTIONS = f"""array_compact(transform(coalesce(desc_value, array()), (value, i) -> CASE
+    WHEN octet_length(value) > {SHORT_DESCRIPTION_LENGTH} AND {is_member(_CODE, SHORT_DESCRIPTION_CODES)}
+     AND length({trimmed("value")}) > {SHORT_DESCRIPTION_LENGTH}
+    THEN struct(i AS pos, {_CODE} AS code, value AS value) END))"""
 
 _MISSING_PRICING = f"""CASE WHEN {length_of("level_type")} = 0 THEN 'no_levels'
-    WHEN size(filter(level_type, (level, i) -> {is_used(entry_at_i)})) = 0 THEN 'none_used' END"""
+    WHEN size(filter(level_type, (level, i) -> {LEVEL_IS_USED})) = 0 THEN 'none_used' END"""
 
 
 def _violation(level_no: str, field: str, check_name: str, value: str) -> str:
@@ -51,10 +51,16 @@ def _failed(findings: Iterable[str]) -> str:
 
 def _findings(rules: Iterable[FieldRule], level_no: str, raw: Callable[[str], str], codes: CodeLists) -> str:
     def finding(rule: FieldRule) -> str:
-        cell = Cell(rule.field, raw, codes)
+        typed = raw(rule.field)
+        cell = Cell(trimmed(typed), raw, codes)
         if_empty = "'required'" if rule.required else "string(NULL)"
         checks = " ".join(f"WHEN {check.fails(cell)} THEN '{check.name}'" for check in rule.checks)
-        return _violation(level_no, rule.field, f"CASE WHEN {cell.value} = '' THEN {if_empty} {checks} END", raw(rule.field))
+        found = _violation(level_no, rule.field, f"CASE WHEN {cell.value} = '' THEN {if_empty} {checks} END", typed)
+        # Trimming costs more than checking, and most values are empty or right as typed.
+        if rule.checks and rule.checks[0].strict:
+            fails_as_typed = any_of(check.fails(Cell(typed, raw, codes)) for check in rule.checks)
+            found = f"if(NOT {fails_as_typed}, NULL, {found})"
+        return found if rule.required else f"if({typed} <> '', {found}, NULL)"
 
     return _failed(map(finding, rules))
 
@@ -68,9 +74,9 @@ def _level_violations(codes: CodeLists, topics: Collection[Topic]) -> str:
     if common == _NONE and not by_method:
         return _NONE
     # A level that names a method is in use by that alone.
-    common = common if common == _NONE else f"if({is_used(entry_at_i)}, {common}, {_NONE})"
-    methods = f"transform(coalesce(level_type, array()), (level, i) -> {trimmed(entry_at_i('level_pricing_method'))})"
-    return f"flatten(transform({methods}, (method, i) -> concat({common}, {case_of('method', by_method, _NONE)})))"
+    common = common if common == _NONE else f"if({LEVEL_IS_USED}, {common}, {_NONE})"
+    of_level = f"concat({common}, {case_of('method', by_method, _NONE)})"
+    return f"flatten({for_each_level(of_level)})"
 
 
 def with_violations(
@@ -106,7 +112,11 @@ def with_violations(
 
 def message(violation: str) -> str:
     """SQL: a violation in words for the vendor; null for a null violation."""
-    wording = case_of(f"{violation}.check_name", {name: quote(text) for name, text in MESSAGES.items()}, quote('%1$s "%2$s" is not accepted.'))
+    wording = case_of(
+        f"{violation}.check_name",
+        {name: quote(text) for name, text in MESSAGES.items()},
+        quote('%1$s "%2$s" is not accepted.'),
+    )
     place = f"if({violation}.level_no = 0, 'Product', concat('Price level ', {violation}.level_no))"
     return f"concat({place}, ': ', format_string({wording}, {violation}.field_name, {trimmed(f'{violation}.value')}))"
 
@@ -139,7 +149,8 @@ def verdicts(checked: DataFrame) -> DataFrame:
 
 def judge(forms: DataFrame, vendors: DataFrame, codes: CodeLists, *carried: str) -> DataFrame:
     """Reduce each form to its owner, `ok`, `errors` and the `carried` expressions: all that later shuffles need."""
-    return with_violations(forms, vendors, codes).selectExpr(*OWNER, f"{OK} AS ok", f"{ERRORS} AS errors", *carried)
+    narrowed = forms.selectExpr("*", f"{struct_of([*OWNER, *carried])} AS carried")
+    return with_violations(narrowed, vendors, codes).selectExpr("carried.*", f"{OK} AS ok", f"{ERRORS} AS errors")
 
 
 def long_descriptions(forms: DataFrame) -> DataFrame:

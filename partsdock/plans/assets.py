@@ -6,8 +6,8 @@ from partsdock.functions.paths import to_object_path
 from partsdock.operators import assets, inventory
 from partsdock.operators.groups import aggregate, union_all
 from partsdock.plans.landing import Landing
-from partsdock.session import materialize
 from partsdock.sources.lake import Lake
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -33,14 +33,18 @@ def upload_archives(selections: DataFrame, uploads: DataFrame, lake: Lake) -> Da
 
     Returns the uploads that the storage refused, or None.
     """
-    last = materialize(aggregate(uploads, ["object_path"], file="max(struct(selection_id, pos))").select("object_path", "file.*"))
+    last = materialize(
+        aggregate(uploads, ["object_path"], file="max(struct(selection_id, pos))").select("object_path", "file.*")
+    )
     contents = selections.selectExpr("selection_id", "posexplode(files.file_bytes) AS (pos, file_bytes)")
     refused = lake.put(contents.join(last, ["selection_id", "pos"]))
     return None if refused is None else uploads.join(refused, "object_path")
 
 
 def _steps(plan: DataFrame, action: str) -> DataFrame:
-    return plan.where(f"plan_action = '{action}'").selectExpr("selection_id", "pos", f"{to_object_path('blob_path')} AS object_path")
+    return plan.where(f"plan_action = '{action}'").selectExpr(
+        "selection_id", "pos", f"{to_object_path('blob_path')} AS object_path"
+    )
 
 
 def _apply_sync(selections: DataFrame, store: Store, lake: Lake) -> None:
@@ -54,6 +58,7 @@ def _apply_sync(selections: DataFrame, store: Store, lake: Lake) -> None:
             commit.append("refused", refused)
 
 
+@scratch_space()
 def sync_assets(spark: SparkSession, source: str, output: str, lake: str | None = None, apply: bool = False) -> Store:
     """Write the `plan` of every vendor's asset sync, and carry it out only if told to `apply` it.
 
@@ -76,21 +81,28 @@ def sync_assets(spark: SparkSession, source: str, output: str, lake: str | None
     return store
 
 
+@scratch_space()
 def push_archives(spark: SparkSession, source: str, output: str, lake: str) -> Store:
-    """Push one archive per vendor unless its latest manifest has that hash, keep a single archive, list the `pushes`."""
+    """Push one archive per vendor unless its latest manifest has that hash, keep just one, and list the `pushes`."""
     tables, folder = Tables(spark, source), Lake(spark, lake)
     selections = tables["asset_selections"]
-    newest_logs = aggregate(inventory.raw_folder(folder.list(kind="logs"), "logs"), ["vendor"], object_path="max(object_path)")
+    newest_logs = aggregate(
+        inventory.raw_folder(folder.list(kind="logs"), "logs"), ["vendor"], object_path="max(object_path)"
+    )
     manifests = inventory.latest_manifests(folder.read(newest_logs.drop("vendor")))
     pushes = materialize(assets.plan_pushes(selections, manifests))
 
-    refused = upload_archives(selections, pushes.where("outcome = 'uploaded'").selectExpr("selection_id", "0 AS pos", "object_path"), folder)
+    refused = upload_archives(
+        selections, pushes.where("outcome = 'uploaded'").selectExpr("selection_id", "0 AS pos", "object_path"), folder
+    )
     if refused is not None:
         pushes = pushes.join(refused.select("selection_id", "refusal"), "selection_id", "left").selectExpr(
             "* EXCEPT (outcome, refusal)", "if(refusal IS NULL, outcome, 'failed') AS outcome"
         )
 
-    renewed = current_archives(tables, lake, hashed=False).join(pushes.where("outcome = 'uploaded'"), "vendor", "left_semi")
+    renewed = current_archives(tables, lake, hashed=False).join(
+        pushes.where("outcome = 'uploaded'"), "vendor", "left_semi"
+    )
     folder.delete(assets.expire_old(renewed))
     survivors = aggregate(renewed, ["vendor"], kept_path="max(object_path)", deleted="count(*) - 1")
     report = pushes.join(survivors, "vendor", "left").selectExpr(
@@ -102,6 +114,7 @@ def push_archives(spark: SparkSession, source: str, output: str, lake: str) -> S
     return store
 
 
+@scratch_space()
 def submit_with_assets(spark: SparkSession, source: str, output: str, lake: str, scan_lake: bool = False) -> Store:
     """Land each vendor submission only once its archives are in place, and record all `outcomes`.
 
@@ -112,7 +125,9 @@ def submit_with_assets(spark: SparkSession, source: str, output: str, lake: str,
     actions = materialize(assets.file_actions(selections, current_archives(tables, lake if scan_lake else None)))
     gates = materialize(assets.gate_uploads(uploads, assets.screen_selections(selections), assets.keep_sets(actions)))
 
-    needed = _steps(actions, "upload").join(gates.where("gate = 'passed'").select("selection_id").distinct(), "selection_id")
+    needed = _steps(actions, "upload").join(
+        gates.where("gate = 'passed'").select("selection_id").distinct(), "selection_id"
+    )
     refused = upload_archives(selections, needed, folder)
     if refused is not None:
         keeps = assets.keep_sets(actions).join(refused, "selection_id", "left_anti")
@@ -134,8 +149,14 @@ def _record_deletions(spark: SparkSession, deletions: DataFrame, output: str) ->
     return store
 
 
+@scratch_space()
 def cleanup_stale_assets(
-    spark: SparkSession, source: str, output: str, lake: str | None = None, apply: bool = False, allow_empty_keep_list: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    lake: str | None = None,
+    apply: bool = False,
+    allow_empty_keep_list: bool = False,
 ) -> Store:
     """Plan the `deletions` that the cleanup requests ask for, and make them only if told to `apply`.
 
@@ -150,10 +171,15 @@ def cleanup_stale_assets(
     return store
 
 
-def expire_old_assets(spark: SparkSession, source: str, output: str, lake: str | None = None, apply: bool = False) -> Store:
+@scratch_space()
+def expire_old_assets(
+    spark: SparkSession, source: str, output: str, lake: str | None = None, apply: bool = False
+) -> Store:
     """Plan the `deletions` that leave each vendor one archive, and make them only if told to `apply`."""
     folder = _lake_to_change(spark, lake) if apply else None
-    store = _record_deletions(spark, assets.expire_old(current_archives(Tables(spark, source), lake, hashed=False)), output)
+    store = _record_deletions(
+        spark, assets.expire_old(current_archives(Tables(spark, source), lake, hashed=False)), output
+    )
     if apply:
         folder.delete(store["deletions"])
     return store

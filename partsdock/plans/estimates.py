@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from partsdock.operators import sketches, suggestions
-from partsdock.session import materialize
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -16,11 +16,16 @@ def sketch_products(spark: SparkSession, source: str, output: str) -> Store:
     """Add the source's months to the product `sketches`. A vendor's month that is already there is replaced."""
     store = Store(spark, output)
     with store.commit() as commit:
-        commit.upsert("sketches", sketches.product_sketches(Tables(spark, source)["product_forms"]), ["vendor", "intake_month"])
+        commit.upsert(
+            "sketches", sketches.product_sketches(Tables(spark, source)["product_forms"]), ["vendor", "intake_month"]
+        )
     return store
 
 
-def suggest_commodity_codes(spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False) -> Store:
+@scratch_space()
+def suggest_commodity_codes(
+    spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False
+) -> Store:
     """Learn the `model`, or reuse the saved one, and write every form's `suggestions` and their `quality`."""
     examples = materialize(suggestions.code_examples(Tables(spark, source)["product_forms"], cutoff))
     store = Store(spark, output)
@@ -31,7 +36,10 @@ def suggest_commodity_codes(spark: SparkSession, source: str, output: str, cutof
     return store
 
 
-def suggest_hazmat_flags(spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False) -> Store:
+@scratch_space()
+def suggest_hazmat_flags(
+    spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False
+) -> Store:
     """Learn and save the hazard model, or reuse the saved one, and write every form's `scores` and their `quality`."""
     examples = materialize(suggestions.hazard_examples(Tables(spark, source)["product_forms"], cutoff))
     store = Store(spark, output)
@@ -46,7 +54,10 @@ def suggest_hazmat_flags(spark: SparkSession, source: str, output: str, cutoff:
     return store
 
 
-def estimate_package_weights(spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False) -> Store:
+@scratch_space()
+def estimate_package_weights(
+    spark: SparkSession, source: str, output: str, cutoff: date, keep_model: bool = False
+) -> Store:
     """Learn the `model`, or reuse the saved one, and write every package's weight `estimates` and their `quality`."""
     tables, store = Tables(spark, source), Store(spark, output)
     examples = materialize(suggestions.package_examples(tables["stored_details"], tables["stored_items"], cutoff))

@@ -1,15 +1,17 @@
 """Exports of the catalog: workbooks, plain tables and a typed price table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.functions.lists import array_of
 from partsdock.functions.text import quote
-from partsdock.model import ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS
+from partsdock.model import ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS, Sheet
 from partsdock.operators import catalog, sessions, validation
 from partsdock.operators.groups import aggregate, lookup
-from partsdock.session import in_parallel, materialize
+from partsdock.session import in_parallel
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import FILE_FORMATS, Store
 from partsdock.sources.tables import Tables
 from partsdock.sources.workbooks import MAX_DATA_ROWS, digest_workbooks, write_workbooks
@@ -29,25 +31,29 @@ def export_catalog(spark: SparkSession, source: str, output: str, formats: Seque
     store = Store(spark, output)
     with store.commit() as commit:
 
-        def export(sheet) -> None:
+        def export(sheet: Sheet) -> None:
             rows = catalog.with_headers(stored[sheet.name], sheet)
             # Parquet goes first, and CSV is made from it, so repeated rows are removed only once.
             for file_format in sorted(formats, key=FILE_FORMATS.index):
                 rows = commit.replace(f"{file_format}/{sheet.name}", rows, file_format=file_format)
 
-        in_parallel(spark, export, SHEETS)
+        in_parallel(spark, (partial(export, sheet) for sheet in SHEETS))
     return store
 
 
+@scratch_space()
 def export_typed_prices(spark: SparkSession, source: str, output: str) -> Store:
     """Publish the stored `prices` with decimals and dates, and the `lost_values` that are neither."""
     typed = materialize(catalog.typed_prices(Tables(spark, source)["stored_prices"]))
     store = Store(spark, output)
     with store.commit() as commit:
-        commit.replace_all({"prices": typed.drop("lost"), "lost_values": typed.selectExpr("submission_id", "pos", "inline(lost)")})
+        commit.replace_all(
+            {"prices": typed.drop("lost"), "lost_values": typed.selectExpr("submission_id", "pos", "inline(lost)")}
+        )
     return store
 
 
+@scratch_space()
 def export_batch_workbooks(spark: SparkSession, source: str, output: str, max_rows: int = MAX_DATA_ROWS) -> Store:
     """Write each stored batch that has prices to `workbooks/batch_id=<id>/`, and report on its `sheets`.
 
@@ -56,14 +62,19 @@ def export_batch_workbooks(spark: SparkSession, source: str, output: str, max_ro
     tables, store = Tables(spark, source), Store(spark, output)
     stored = tables["stored_items"], tables["stored_prices"], tables["stored_details"]
     status = f"""CASE WHEN {_size_of(PRICING.name)} = 0 THEN 'no_prices'
-                      WHEN array_max(sheet_sizes) > {min(max_rows, MAX_DATA_ROWS)} THEN 'too_large' ELSE 'written' END"""
+                      WHEN array_max(sheet_sizes) > {min(max_rows, MAX_DATA_ROWS)} THEN 'too_large'
+                      ELSE 'written' END"""
     books = materialize(
-        aggregate(catalog.stored_row_places(*stored), ["batch_id"], sheet_sizes=_SHEET_SIZES, stored_at="max(stored_at)")
+        aggregate(
+            catalog.stored_row_places(*stored), ["batch_id"], sheet_sizes=_SHEET_SIZES, stored_at="max(stored_at)"
+        )
         .selectExpr("*", f"{status} AS status")
         .selectExpr("*", f"if(status = 'written', {catalog.workbook_name('stored_at')}, NULL) AS file_name")
         .selectExpr("*", "concat('workbooks/batch_id=', batch_id, '/', file_name) AS workbook")
     )
-    rows = catalog.stored_sheet_rows(*stored).join(books.where("status = 'written'").select("batch_id", "workbook"), "batch_id")
+    rows = catalog.stored_sheet_rows(*stored).join(
+        books.where("status = 'written'").select("batch_id", "workbook"), "batch_id"
+    )
     written = write_workbooks(rows, SHEETS, store.root, order=["submission_id", "pos"])
 
     names = array_of(map(quote, SHEET_NUMBERS))
@@ -80,13 +91,18 @@ def replay_sessions(tables: Tables) -> DataFrame:
     return sessions.replay(materialize(sessions.with_forms(tables["session_events"], judged)))
 
 
+@scratch_space()
 def export_session_workbooks(spark: SparkSession, source: str, output: str, max_rows: int = MAX_DATA_ROWS) -> Store:
     """Write each batch that a session generated to `workbooks/event_id=<id>/`, and list these `exports`."""
     tables, store = Tables(spark, source), Store(spark, output)
     batch = ["session_id", "batch_no"]
     replayed = materialize(replay_sessions(tables).where("outcome IN ('accepted', 'exported')"))
-    exports = replayed.where("outcome = 'exported'").selectExpr(*batch, "event_id", f"{catalog.workbook_name('event_at')} AS file_name")
-    added = replayed.where("outcome = 'accepted'").selectExpr(*batch, "event_id AS added_by", "submission_id", "vendor", "sku")
+    exports = replayed.where("outcome = 'exported'").selectExpr(
+        *batch, "event_id", f"{catalog.workbook_name('event_at')} AS file_name"
+    )
+    added = replayed.where("outcome = 'accepted'").selectExpr(
+        *batch, "event_id AS added_by", "submission_id", "vendor", "sku"
+    )
     products = lookup(added, exports, batch, "inner")
 
     form_rows = catalog.sheet_rows(catalog.catalog_tables(tables["product_forms"], tables.codes()))
@@ -109,6 +125,8 @@ def export_session_workbooks(spark: SparkSession, source: str, output: str, max_
                 f"array_max(sheet_sizes) <= {min(max_rows, MAX_DATA_ROWS)} AS written",
             ),
         )
-        books = report.where("written").selectExpr("event_id", "concat('workbooks/event_id=', event_id, '/', file_name) AS workbook")
+        books = report.where("written").selectExpr(
+            "event_id", "concat('workbooks/event_id=', event_id, '/', file_name) AS workbook"
+        )
         write_workbooks(rows.join(books, "event_id"), SHEETS, store.root, order=["added_by", "pos"])
     return store

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.functions.paths import FEED_EXTENSIONS
 from partsdock.model import PRODUCT_KEY
 from partsdock.operators import catalog, feeds, inventory, lake_reports
 from partsdock.operators.groups import aggregate, latest, union_all
-from partsdock.session import materialize
+from partsdock.plans.inventory import stored_objects
 from partsdock.sources.feeds import workbook_rows, xml_rows
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -50,17 +52,21 @@ def merge_feeds(objects: DataFrame, tables: Tables, store: Store) -> Store:
         winners = materialize(gathered.join(newest, product, "left_semi"))
         commit.replace_all(
             {
-                name: union_all([table, store[name].join(winners, list(PRODUCT_KEY), "left_anti")]) if name in store else table
+                name: union_all([table, store[name].join(winners, list(PRODUCT_KEY), "left_anti")])
+                if name in store
+                else table
                 for name, table in feeds.product_tables(winners).items()
             }
         )
     return store
 
 
-def parse_landed_feeds(spark: SparkSession, source: str, output: str) -> Store:
+@scratch_space()
+def parse_landed_feeds(spark: SparkSession, source: str, output: str, lake: str | None = None) -> Store:
     """Read the feeds that markers announce, validate their products and merge them into the eight catalog tables."""
     tables = Tables(spark, source)
-    return merge_feeds(tables["lake_objects"], tables, Store(spark, output))
+    objects = stored_objects(tables, lake, "notifymarker", *FEED_EXTENSIONS)
+    return merge_feeds(materialize(objects) if lake else objects, tables, Store(spark, output))
 
 
 def publish_reviewed_prices(objects: DataFrame, store: Store) -> Store:
@@ -80,6 +86,8 @@ def publish_reviewed_prices(objects: DataFrame, store: Store) -> Store:
     return store
 
 
-def load_reviewed_pricing(spark: SparkSession, source: str, output: str) -> Store:
+@scratch_space()
+def load_reviewed_pricing(spark: SparkSession, source: str, output: str, lake: str | None = None) -> Store:
     """Load each vendor's latest reviewed pricing workbook from the silver layer as its approved price list."""
-    return publish_reviewed_prices(Tables(spark, source)["lake_objects"], Store(spark, output))
+    objects = stored_objects(Tables(spark, source), lake, "pricing")
+    return publish_reviewed_prices(materialize(objects) if lake else objects, Store(spark, output))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.operators import batches, catalog, forms, pricing, validation
 from partsdock.operators.groups import union_all
-from partsdock.session import materialize
 from partsdock.sources.codes import CodeLists
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -14,6 +14,7 @@ QUARANTINE_COLUMNS = ("submission_id", "batch_id", "vendor", "sku", "outcome", "
 ENTRY_COLUMNS = ("submission_id", "batch_id", "vendor", "sku", "detail_rows", "price_rows")
 
 
+@scratch_space()
 def assemble_forms(spark: SparkSession, source: str, output: str) -> Store:
     """Gather posted name/value pairs into `product_forms`, and count the names no form has in `unknown_fields`."""
     assembled = materialize(forms.assemble_forms(Tables(spark, source)["form_fields"]))
@@ -68,12 +69,14 @@ def _publish_catalog(submitted: DataFrame, tables: Tables, output: str) -> Store
     return store
 
 
+@scratch_space()
 def build_catalog(spark: SparkSession, source: str, output: str) -> Store:
     """Turn forms into the eight catalog tables, a product `summary`, all `outcomes` and a `quarantine`."""
     tables = Tables(spark, source)
     return _publish_catalog(tables["product_forms"], tables, output)
 
 
+@scratch_space()
 def intake_posted_fields(spark: SparkSession, source: str, output: str) -> Store:
     """Do what `build_catalog` does, starting from raw posted name/value pairs."""
     tables = Tables(spark, source)
@@ -87,6 +90,7 @@ def _copy_stored_batches(tables: Tables, store: Store) -> None:
         commit.append_all({name: table.selectExpr("*", "0 AS arrival") for name, table in copies.items()})
 
 
+@scratch_space()
 def append_to_batches(spark: SparkSession, source: str, output: str) -> Store:
     """Append forms to a copy of the stored batches, honouring each batch's vendor and the SKUs it already has.
 

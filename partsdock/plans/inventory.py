@@ -1,15 +1,29 @@
 """Jobs that take stock of the lake, from a lake folder or from the source's `lake_objects` table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.operators import inventory
+from partsdock.operators.groups import union_all
 from partsdock.sources.lake import Lake, within
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
 
+def stored_objects(tables: Tables, lake: str | None, *kinds: str) -> DataFrame:
+    """Objects with their `file_bytes`, among them all of these kinds. A lake folder's other files aren't opened."""
+    if lake is None:
+        return tables["lake_objects"]
+    folder = Lake(tables.spark, lake)
+    return folder.read(union_all(folder.list(kind=kind) for kind in kinds))
+
+
 def scan_objects(
-    spark: SparkSession, source: str, output: str, lake: str | None = None, vendor: str | None = None, kind: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    lake: str | None = None,
+    vendor: str | None = None,
+    kind: str | None = None,
 ) -> Store:
     """Write the `inventory`: every object, or those of one vendor or kind, with its place, size and SHA-256."""
     if lake is None:
@@ -25,11 +39,7 @@ def scan_objects(
 
 def load_manifests(spark: SparkSession, source: str, output: str, lake: str | None = None) -> Store:
     """Load all `manifests` into one table, and list the damaged ones in `quarantine`."""
-    if lake is None:
-        objects = Tables(spark, source)["lake_objects"]
-    else:
-        folder = Lake(spark, lake)
-        objects = folder.read(folder.list(kind="logs"))
+    objects = stored_objects(Tables(spark, source), lake, "logs")
     store = Store(spark, output)
     with store.commit() as commit:
         manifests = commit.replace("manifests", inventory.read_manifests(objects))

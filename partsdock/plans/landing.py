@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from partsdock.operators import uploads as upload_rules
 from partsdock.operators.groups import aggregate, union_all
 from partsdock.operators.inventory import contested_paths, without_losers
-from partsdock.session import materialize
 from partsdock.sources.lake import Lake
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -23,7 +23,9 @@ class Landing:
         self.plan = materialize(upload_rules.plan_landing(uploads))
         claims = self.claims()
         if earlier is not None:
-            claims = union_all([claims, earlier.join(claims.select("object_path").distinct(), "object_path", "left_semi")])
+            claims = union_all(
+                [claims, earlier.join(claims.select("object_path").distinct(), "object_path", "left_semi")]
+            )
         self._contested = materialize(contested_paths(claims, "upload_id"))
 
     def store_files(self) -> "Landing":
@@ -55,6 +57,7 @@ class Landing:
         return self
 
 
+@scratch_space()
 def ingest_uploads(spark: SparkSession, source: str, output: str, lake: str) -> Store:
     """Land all uploads in the lake and record their `outcomes`, with the reason for each rejection or failure."""
     landing = Landing(Tables(spark, source)["feed_uploads"], Lake(spark, lake)).run()

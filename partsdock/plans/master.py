@@ -5,11 +5,13 @@ from pyspark.sql import SparkSession
 from partsdock.functions.text import trimmed
 from partsdock.model import ITEM_FIELDS, PRODUCT_KEY
 from partsdock.operators import batches, master, validation
-from partsdock.session import in_parallel, materialize
+from partsdock.session import in_parallel
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
 
+@scratch_space()
 def merge_item_master(spark: SparkSession, source: str, output: str) -> Store:
     """Upsert the accepted forms into `items`, which starts from the stored items. `actions` says what that did."""
     tables, store = Tables(spark, source), Store(spark, output)
@@ -26,6 +28,7 @@ def merge_item_master(spark: SparkSession, source: str, output: str) -> Store:
     return store
 
 
+@scratch_space()
 def apply_marks(marks: master.Marks, store: Store) -> Store:
     """Merge marks into the table `lines`, in any number of runs and any order. Only touched lines are rewritten.
 
@@ -43,7 +46,7 @@ def apply_marks(marks: master.Marks, store: Store) -> Store:
             lambda: commit.append("seen", fresh.select(*marks.place)),
             lambda: commit.append("quarantine", fresh.where("reason IS NOT NULL")),
         )
-        in_parallel(store.spark, lambda write: write(), writes)
+        in_parallel(store.spark, writes)
     return store
 
 

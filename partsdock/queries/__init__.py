@@ -4,8 +4,24 @@ A query that stands for a job runs the whole job, with its output and lake in ne
 folder, and returns what the job wrote. To choose those locations, call the job in `plans` or `streaming`.
 """
 
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    return {
+        name: query
+        for module in pkgutil.iter_modules(__path__, f"{__name__}.")
+        for name, query in getmembers(import_module(module.name), isfunction)
+        if query.__module__ == module.name and not name.startswith("_")
+    }
 
 
 def duckdb_sql(name: str) -> str:

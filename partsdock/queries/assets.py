@@ -7,8 +7,8 @@ from partsdock.functions.text import any_of
 from partsdock.operators import assets, inventory
 from partsdock.operators.groups import aggregate
 from partsdock.plans import assets as jobs
-from partsdock.session import work_folder
 from partsdock.sources.lake import Lake
+from partsdock.sources.scratch import work_folder
 from partsdock.sources.tables import Tables
 
 
@@ -42,7 +42,11 @@ def asset_keep_sets(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     selections = tables["asset_selections"].where(f"{assets.reject_reason()} IS NULL")
     return assets.keep_sets(assets.file_actions(selections, jobs.current_archives(tables, lake=None))).selectExpr(
-        "selection_id", "vendor", "array_join(keep_blob_paths, '|') AS keep_blob_paths", "succeeded", "succeeded AND any_upload AS cleans_up"
+        "selection_id",
+        "vendor",
+        "array_join(keep_blob_paths, '|') AS keep_blob_paths",
+        "succeeded",
+        "succeeded AND any_upload AS cleans_up",
     )
 
 
@@ -62,7 +66,9 @@ def apply_asset_sync(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     lake = _working_lake(tables, "assets")
     plan = jobs.sync_assets(spark, source, work_folder(spark, "sync"), lake, apply=True)["plan"]
-    used = plan.where("plan_action IN ('upload', 'reuse')").selectExpr(f"{to_object_path('blob_path')} AS object_path", "plan_action")
+    used = plan.where("plan_action IN ('upload', 'reuse')").selectExpr(
+        f"{to_object_path('blob_path')} AS object_path", "plan_action"
+    )
     origins = aggregate(used, ["object_path"], origin="if(bool_or(plan_action = 'upload'), 'uploaded', 'reused')")
     return jobs.current_archives(tables, lake).join(origins, "object_path", "left").selectExpr(
         "object_path", "vendor", "coalesce(origin, 'untouched') AS origin", "size_bytes", "sha256"
@@ -78,7 +84,9 @@ def push_asset_archives(spark: SparkSession, source: str) -> DataFrame:
 def submit_with_assets(spark: SparkSession, source: str) -> DataFrame:
     """Store archives, then land the submissions that have theirs; returns each upload's gate and outcome."""
     store = jobs.submit_with_assets(spark, source, work_folder(spark, "submissions"), work_folder(spark, "lake"))
-    return store["outcomes"].selectExpr("upload_id", "gate", "outcome", "array_join(asset_blob_paths, '|') AS asset_blob_paths")
+    return store["outcomes"].selectExpr(
+        "upload_id", "gate", "outcome", "array_join(asset_blob_paths, '|') AS asset_blob_paths"
+    )
 
 
 def cleanup_stale_assets(spark: SparkSession, source: str) -> DataFrame:

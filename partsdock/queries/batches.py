@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.operators import batches, intake_reports, sessions, validation
 from partsdock.plans import exports, intake
-from partsdock.session import materialize, work_folder
+from partsdock.sources.scratch import materialize, work_folder
 from partsdock.sources.tables import Tables
 
 
@@ -15,7 +15,9 @@ def _judged(tables: Tables) -> DataFrame:
 
 def build_catalog(spark: SparkSession, source: str) -> DataFrame:
     """Build the eight catalog tables from the forms; returns each form's outcome and row counts."""
-    return intake.build_catalog(spark, source, work_folder(spark, "catalog"))["outcomes"].select(*intake.OUTCOME_COLUMNS)
+    return intake.build_catalog(
+        spark, source, work_folder(spark, "catalog")
+    )["outcomes"].select(*intake.OUTCOME_COLUMNS)
 
 
 def intake_posted_fields(spark: SparkSession, source: str) -> DataFrame:
@@ -28,7 +30,14 @@ def append_to_batch(spark: SparkSession, source: str) -> DataFrame:
     """Append the forms to the stored batches; returns every item of every batch afterwards, numbered."""
     entries = intake.append_to_batches(spark, source, work_folder(spark, "batches"))["entries"]
     return batches.number_entries(entries).selectExpr(
-        "if(arrival = 0, 'stored', 'new') AS origin", "submission_id", "batch_id", "entry_no", "vendor", "sku", "detail_rows", "price_rows"
+        "if(arrival = 0, 'stored', 'new') AS origin",
+        "submission_id",
+        "batch_id",
+        "entry_no",
+        "vendor",
+        "sku",
+        "detail_rows",
+        "price_rows",
     )
 
 

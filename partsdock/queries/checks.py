@@ -5,14 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from partsdock.operators import validation
 from partsdock.operators.rules import Topic
 from partsdock.plans import intake
-from partsdock.session import work_folder
 from partsdock.sources.codes import CodeLists
+from partsdock.sources.scratch import work_folder
 from partsdock.sources.tables import Tables
 
 
-def _failures(tables: Tables, topic: Topic, codes: CodeLists = CodeLists(), vendors: DataFrame | None = None) -> DataFrame:
+def _failures(
+    tables: Tables, topic: Topic, codes: CodeLists = CodeLists(), vendors: DataFrame | None = None
+) -> DataFrame:
     checked = validation.with_violations(tables["product_forms"], vendors, codes, [topic])
-    return validation.violation_rows(checked).select("submission_id", "level_no", "field_name", "check_name", "bad_value")
+    return validation.violation_rows(checked).select(
+        "submission_id", "level_no", "field_name", "check_name", "bad_value"
+    )
 
 
 def validate_products(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.operators import sketches
 from partsdock.plans import estimates as jobs
-from partsdock.session import work_folder
+from partsdock.sources.scratch import work_folder
 from partsdock.sources.tables import Tables
 
 
@@ -27,7 +27,9 @@ def frequent_attribute_values(spark: SparkSession, source: str) -> DataFrame:
 
 def suggest_unspsc(spark: SparkSession, source: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:
     """A commodity code for every form, learned from the descriptions of the forms before `cutoff`."""
-    return jobs.suggest_commodity_codes(spark, source, work_folder(spark, "model"), cutoff)["suggestions"].drop("described")
+    return jobs.suggest_commodity_codes(
+        spark, source, work_folder(spark, "model"), cutoff
+    )["suggestions"].drop("described")
 
 
 def suggest_hazmat_flag(spark: SparkSession, source: str, cutoff: date = date(2025, 7, 1)) -> DataFrame:

@@ -8,7 +8,7 @@ from partsdock.model import SHEETS
 from partsdock.operators.catalog import AMOUNT_COLUMNS, DATE_COLUMNS
 from partsdock.operators.groups import aggregate, union_all
 from partsdock.plans import exports
-from partsdock.session import work_folder
+from partsdock.sources.scratch import work_folder
 from partsdock.sources.store import FILE_FORMATS
 
 

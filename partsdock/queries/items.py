@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partsdock.model import PRODUCT_KEY
 from partsdock.operators import master, part_links
 from partsdock.plans import master as jobs
-from partsdock.session import work_folder
+from partsdock.sources.scratch import work_folder
 from partsdock.sources.tables import Tables
 
 
@@ -13,12 +13,16 @@ def merge_item_master(spark: SparkSession, source: str) -> DataFrame:
     """The item master after upserting the accepted forms, with what the merge did to each product."""
     store = jobs.merge_item_master(spark, source, work_folder(spark, "items"))
     merged = store["items"].join(store["actions"].select(*PRODUCT_KEY, "merge_action"), list(PRODUCT_KEY), "left")
-    return merged.selectExpr(*PRODUCT_KEY, "coalesce(merge_action, 'kept') AS merge_action", "submission_id", *master.ITEM_CELLS)
+    return merged.selectExpr(
+        *PRODUCT_KEY, "coalesce(merge_action, 'kept') AS merge_action", "submission_id", *master.ITEM_CELLS
+    )
 
 
 def apply_detail_changes(spark: SparkSession, source: str) -> DataFrame:
     """Each product's current descriptions, extended info and attributes, after all marks."""
-    return master.existing_lines(jobs.apply_detail_changes(spark, source, work_folder(spark, "details"))["lines"]).drop("pos", "changes")
+    return master.existing_lines(
+        jobs.apply_detail_changes(spark, source, work_folder(spark, "details"))["lines"]
+    ).drop("pos", "changes")
 
 
 def item_status_history(spark: SparkSession, source: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.operators import inventory, lake_reports
 from partsdock.plans import inventory as jobs
-from partsdock.session import materialize, work_folder
+from partsdock.sources.scratch import materialize, work_folder
 from partsdock.sources.tables import Tables
 
 
@@ -34,7 +34,9 @@ def latest_manifest(spark: SparkSession, source: str) -> DataFrame:
 def lake_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """Unreadable manifests, missing files, and uploads that never got their manifest or marker."""
     objects = _objects(spark, source)
-    return lake_reports.integrity_findings(objects.select("object_path"), materialize(inventory.read_manifests(objects)))
+    return lake_reports.integrity_findings(
+        objects.select("object_path"), materialize(inventory.read_manifests(objects))
+    )
 
 
 def duplicate_content(spark: SparkSession, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.operators import master, part_links, price_review
 from partsdock.plans import master as jobs
-from partsdock.session import work_folder
+from partsdock.sources.scratch import work_folder
 from partsdock.sources.tables import Tables
 
 

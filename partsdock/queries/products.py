@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partsdock import model
 from partsdock.operators import forms, pricing
 from partsdock.plans import intake
-from partsdock.session import work_folder
+from partsdock.sources.scratch import work_folder
 from partsdock.sources.tables import Tables
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.operators.sessions import OUTCOME_COLUMNS as REQUEST_OUTCOME
 from partsdock.operators.uploads import OUTCOME_COLUMNS as UPLOAD_OUTCOME
-from partsdock.session import work_folder
+from partsdock.sources.scratch import work_folder
 from partsdock.streaming import assets, forms, uploads
 
 

@@ -7,8 +7,8 @@ from partsdock.functions.text import one_of
 from partsdock.operators import inventory, uploads
 from partsdock.plans import landing
 from partsdock.plans.landing import Landing
-from partsdock.session import work_folder
 from partsdock.sources.lake import Lake, within
+from partsdock.sources.scratch import work_folder
 from partsdock.sources.tables import Tables
 
 
@@ -57,7 +57,9 @@ def land_feed_files(spark: SparkSession, source: str) -> DataFrame:
 def promote_reviewed_pricing(spark: SparkSession, source: str) -> DataFrame:
     """Store reviewed pricing files in the silver layer and announce them; returns each file as read back."""
     lake = _empty_lake(spark)
-    promoted = Landing(_uploads(spark, source).where(f"submission_type = '{uploads.REVIEW}'"), lake).store_files().emit_markers()
+    promoted = Landing(
+        _uploads(spark, source).where(f"submission_type = '{uploads.REVIEW}'"), lake
+    ).store_files().emit_markers()
     senders = promoted.plan.selectExpr("upload_id", "vendor", "filenames[0] AS filename", "marker_path")
     stored = lake.fingerprint(within(promoted.objects(), kind="pricing").join(senders, "upload_id"))
     return stored.select("object_path", "upload_id", "vendor", "filename", "size_bytes", "sha256", "marker_path")
@@ -67,12 +69,16 @@ def write_manifests(spark: SparkSession, source: str) -> DataFrame:
     """Write the manifest of every complete feed; returns each as read back."""
     lake = _empty_lake(spark)
     written = within(Landing(_uploads(spark, source), lake).write_manifests().objects(), kind="logs")
-    return inventory.parse_manifests(lake.read(written.drop("writers"))).drop("readable", "azure_assets_blob", "assets_hash")
+    return inventory.parse_manifests(lake.read(written.drop("writers"))).drop(
+        "readable", "azure_assets_blob", "assets_hash"
+    )
 
 
 def emit_markers(spark: SparkSession, source: str) -> DataFrame:
     """Write the marker of every complete upload; returns each as read back."""
     lake = _empty_lake(spark)
     written = within(Landing(_uploads(spark, source), lake).emit_markers().objects(), kind="notifymarker")
-    members = (f"array_join({name}, '|') AS {name}" if name == "uploaded_files" else name for name in inventory.MARKER_MEMBERS)
+    members = (
+        f"array_join({name}, '|') AS {name}" if name == "uploaded_files" else name for name in inventory.MARKER_MEMBERS
+    )
     return inventory.read_markers(lake.read(written)).selectExpr("object_path", "upload_id", *members)

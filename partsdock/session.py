@@ -1,77 +1,44 @@
-"""Session settings, the shared work folder and other services that every job needs."""
+"""Session settings, and running several actions at once."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-T = TypeVar("T")
-R = TypeVar("R")
+from pyspark.sql import SparkSession
 
 CONCURRENT_ACTIONS = 8
 
+# Settings that change how fast the jobs run, never what they return.
+TUNING = {
+    # HotSpot only interprets generated methods beyond 8,000 bytes, which makes a scan of forms three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Forms compress to a few hundred bytes and take long to check, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Split a hot join key even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
-def build_session(app_name: str = "partsdock", master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """A session with the adaptive execution that the joins rely on to split hot keys."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.skewJoin.enabled": "true",
-            "spark.sql.session.timeZone": "UTC",
-            **(settings or {}),
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-@cache
-def _local_work_root() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="partsdock-", ignore_cleanup_errors=True)
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The location of a new folder under `spark.checkpoint.dir`.
-
-    Only a single-machine session may leave that setting out; it then gets a temporary folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = _local_work_root().name
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
+def build_session(app_name: str = "partsdock", master: str | None = None, settings: dict | None = None) -> SparkSession:
+    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared work folder.
 
-    The result outlives any executor, has a known size for join planning and can be read a few columns at a time.
-    """
-    location = work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the `TUNING` settings for which the session has no value of its own."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
-def materialize_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """`materialize`, counting on the way the rows that meet `condition`."""
-    seen = Observation()
-    written = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS matching")))
-    return written, seen.get["matching"]
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_parallel(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run one Spark action per item side by side, so that small tables don't leave the cluster idle."""
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run Spark actions side by side, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            running.result()

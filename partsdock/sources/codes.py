@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partsdock.functions.text import case_of, one_of, quote
+from partsdock.functions.text import case_of, is_member, quote
 
 # Code lists are settings, a few dozen rows, and are compiled into expressions. Vendors, which grow, are joined.
 MAX_CODES = 10_000
@@ -64,8 +64,8 @@ class CodeLists:
         return spark.createDataFrame(rows, "list_name string, code string, code_label string")
 
     def contains(self, list_name: str, text: str) -> str:
-        """SQL: whether `text` is a code of the list."""
-        return one_of(text, self.lists.get(list_name, ()))
+        """SQL: whether `text` is a code of the list. Empty or padded codes, which no trimmed value has, don't count."""
+        return is_member(text, (code for code in self.lists.get(list_name, ()) if code and code == code.strip()))
 
     def label(self, list_name: str, text: str) -> str:
         """SQL: the label of the code `text`; a code without one is its own label."""

@@ -37,7 +37,16 @@ _ROWS = pa.schema(
     ]
 )
 _ROWS_PER_BATCH = 10_000
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, TypeError, ValueError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    RuntimeError,
+    TypeError,
+    ValueError,
+)
 _TRIMMED_CELLS = f"transform(cells, cell -> {trimmed('cell')}) AS cells"
 
 

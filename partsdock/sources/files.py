@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,6 +14,7 @@ from pyspark.sql import SparkSession
 
 _SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:/")
 _STAGING = "_staging"
+_BUFFER_BYTES = 64 << 10
 
 
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
@@ -28,16 +30,23 @@ def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     return default.rstrip("/") + location
 
 
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified location, and the path in it."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
+
+
 class Folder:
     """The files below a qualified location, addressed by relative path. Tasks open their own."""
 
     def __init__(self, location: str):
-        if location.startswith("file:"):
-            self._files, self._root = fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-        else:
-            self._files, self._root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+        self._files, self._root = open_location(location)
         self._has_folders = self._files.type_name in ("local", "hdfs")
 
+    def exists(self, path: str) -> bool:
+        return self._files.get_file_info(f"{self._root}/{path}").is_file
+
     def open(self, path: str) -> pa.NativeFile:
         return self._files.open_input_file(f"{self._root}/{path}")
 
@@ -52,7 +61,7 @@ class Folder:
         if self._has_folders:
             self._files.create_dir(posixpath.dirname(staged))
             self._files.create_dir(posixpath.dirname(target))
-        with self._files.open_output_stream(staged, compression=None) as stream:
+        with self._files.open_output_stream(staged, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             yield stream
         self._files.move(staged, target)
 

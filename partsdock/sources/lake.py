@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from partsdock.functions.paths import kind_of, vendor_of
+from partsdock.functions.paths import MARKERS, file_name_of, kind_of, vendor_of
 from partsdock.functions.text import quote
-from partsdock.session import materialize_and_count, shuffle_partitions
+from partsdock.session import shuffle_partitions
 from partsdock.sources.files import Folder, qualify
+from partsdock.sources.scratch import materialize_and_count
 from partsdock.sources.store import Store
 
 _LEDGER = "_deletions"
@@ -32,7 +33,6 @@ _LISTING = pa.schema(
 )
 _VENDOR_DEPTH = 3
 _ROWS_PER_BATCH = 10_000
-_FILES_PER_BATCH = 256
 _CHUNK_BYTES = 4 << 20
 
 # Errors that no retry can cure. Any other error fails the task, and Spark runs it again.
@@ -95,10 +95,14 @@ def _open_folders(
 def _read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
     for batch in batches:
-        for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-            part = batch.slice(start, _FILES_PER_BATCH)
-            contents = [folder.read(path) for path in part["object_path"].to_pylist()]
-            yield part.append_column("file_bytes", pa.array(contents, pa.binary()))
+        paths, start = iter(batch["object_path"].to_pylist()), 0
+        while start < batch.num_rows:
+            contents, size = [], 0
+            while size < _CHUNK_BYTES and (path := next(paths, None)):
+                contents.append(folder.read(path))
+                size += len(contents[-1])
+            yield batch.slice(start, len(contents)).append_column("file_bytes", pa.array(contents, pa.binary()))
+            start += len(contents)
 
 
 def _hash_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +187,7 @@ class Lake:
         return listing if deleted is None else listing.join(deleted, "object_path", "left_anti")
 
     def read(self, objects: DataFrame) -> DataFrame:
-        """Add the `file_bytes` stored at each row's `object_path`. Meant for small files."""
+        """Add the `file_bytes` stored at each row's `object_path`. A file must fit in memory."""
         schema = StructType([*objects.schema]).add("file_bytes", "binary")
         return self._spread(objects).mapInArrow(partial(_read_files, self.root), schema)
 
@@ -193,6 +197,17 @@ class Lake:
         schema = StructType([*objects.schema]).add("size_bytes", "long").add("sha256", "string")
         return self._spread(objects).mapInArrow(partial(_hash_files, self.root), schema)
 
+    def watch_markers(self, **options) -> DataFrame:
+        """The marker folder as a stream of `object_path` and `file_bytes`.
+
+        This is Spark's own file source, which passes over empty files and names that begin with `_` or `.`.
+        """
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        markers = self.spark.readStream.load(f"{self.root}/{MARKERS}", "binaryFile", schema, **options)
+        return markers.selectExpr(
+            f"concat('{MARKERS}', {file_name_of('path')}) AS object_path", "content AS file_bytes"
+        )
+
     def _spread(self, objects: DataFrame) -> DataFrame:
         """A path is a tiny row that stands for much work, so the number of tasks is fixed rather than adaptive."""
         return objects.repartition(shuffle_partitions(self.spark), "object_path")

@@ -10,6 +10,7 @@ import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,13 +72,17 @@ class Store:
         return self.load(self.tables[name], matching) if name in self else None
 
     def load(self, table: dict, matching: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"])).options(**_FORMAT_OPTIONS[table["format"]])
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"])).options(
+            **_FORMAT_OPTIONS[table["format"]]
+        )
         rows = reader.load([f"{self.root}/{folder}" for folder in table["folders"]], format=table["format"])
         if table["format"] == "csv":
             rows = rows.fillna("")
         columns, has_versions = rows.columns, table["key"] and len(table["folders"]) > 1
         if has_versions:
-            rows = rows.selectExpr("*", "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]*/[^/]*$')) AS _version")
+            rows = rows.selectExpr(
+                "*", "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]*/[^/]*$')) AS _version"
+            )
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if has_versions:
@@ -92,7 +97,10 @@ class Store:
         pending = Commit(self)
         yield pending
         state = {"version": self.version + 1, "tables": self.tables | pending.tables, "notes": self.notes | notes}
-        self._folder.write(f"{_COMMITS}/{state['version']:09d}.json", json.dumps(state).encode())
+        record = f"{_COMMITS}/{state['version']:09d}.json"
+        if self._folder.exists(record):
+            raise FileExistsError(f"Another job has committed to {self.root} since this one began.")
+        self._folder.write(record, json.dumps(state).encode())
         self.version, self.tables, self.notes = state["version"], state["tables"], state["notes"]
 
 
@@ -117,10 +125,10 @@ class Commit:
         return self._extend(name, rows, key)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        in_parallel(self.store.spark, lambda name: self.replace(name, tables[name]), tables)
+        in_parallel(self.store.spark, (partial(self.replace, *table) for table in tables.items()))
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        in_parallel(self.store.spark, lambda name: self.append(name, tables[name]), tables)
+        in_parallel(self.store.spark, (partial(self.append, *table) for table in tables.items()))
 
     def _extend(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         added = self._write(name, rows, key)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.model import FORM_LISTS, FORM_SCALARS, ITEM_MASTER, PRICING, PRODUCT_KEY
+from partsdock.session import tune
 from partsdock.sources.codes import CodeLists
 
 
@@ -19,7 +20,9 @@ _RECEIVED = "received_at timestamp, vendor string"
 SCHEMAS = {
     "product_forms": f"{_SUBMITTED}, {_typed(FORM_SCALARS)}, {_typed(FORM_LISTS, 'array<string>')}",
     "form_fields": f"{_SUBMITTED}, pos int, field_name string, field_value string",
-    "session_events": "event_id bigint, session_id string, event_at timestamp, action_name string, submission_id bigint",
+    "session_events": (
+        "event_id bigint, session_id string, event_at timestamp, action_name string, submission_id bigint"
+    ),
     "stored_items": f"{_STORED}, {_typed(name for name in ITEM_MASTER.columns if name not in PRODUCT_KEY)}",
     "stored_prices": (
         f"{_STORED}, pos int, {_typed(name for name in PRICING.columns if name not in PRODUCT_KEY)}, net_price string"
@@ -47,10 +50,13 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        tune(self.spark)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, **options: str) -> DataFrame:
+    def stream(self, name: str, **options) -> DataFrame:
         """The table as a stream of the files that arrive in it. `options` such as `maxFilesPerTrigger` pace it."""
         # As a glob, the location may be a single file as well as a folder.
         location = f"{self.folder}/{{{name}.parquet}}"

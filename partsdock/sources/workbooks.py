@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from partsdock.functions.text import quote
 from partsdock.model import Sheet
-from partsdock.session import materialize, shuffle_partitions
+from partsdock.session import shuffle_partitions
 from partsdock.sources.files import Folder, qualify
+from partsdock.sources.scratch import materialize
 
 MAX_DATA_ROWS = 1_048_575
 
@@ -28,14 +29,16 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
+_TEXT_TAG, _VALUE_TAG = f"{{{_MAIN}}}t", f"{{{_MAIN}}}v"
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _CELL_START, _CELL_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 
 # The format spells characters that XML can't carry as _xHHHH_, and so must disarm text that looks like that.
 _UNCARRIED = r"\x00-\x08\x0b-\x1f\ufffe\uffff"
-_TO_SPELL = re.compile(f"[{_UNCARRIED}]|_(?=x[0-9A-Fa-f]{{4}}[_{_UNCARRIED}])")
+_TO_SPELL = re.compile(f"[_{_UNCARRIED}](?:(?<!_)|(?=x[0-9A-Fa-f]{{4}}[_{_UNCARRIED}]))")
 _SPELLED = re.compile("_x([0-9A-Fa-f]{4})_")
 
+_READ_BYTES = 256 << 10
 _ROWS_PER_CHUNK = 2_000
 # Some spreadsheet programs dislike ZIP64 entries, so only sheets beyond this size get one.
 _PLAIN_ENTRY_BYTES = 128 << 20
@@ -44,10 +47,12 @@ _PLAIN_ENTRY_BYTES = 128 << 20
 def _package_parts(sheets: Sequence[Sheet]) -> dict[str, str]:
     numbered = list(enumerate(sheets, start=1))
     types = "".join(
-        f'<Override PartName="/xl/worksheets/sheet{n}.xml" ContentType="{_CONTENT}.worksheet+xml"/>' for n, _ in numbered
+        f'<Override PartName="/xl/worksheets/sheet{n}.xml" ContentType="{_CONTENT}.worksheet+xml"/>'
+        for n, _ in numbered
     )
     links = "".join(
-        f'<Relationship Id="rId{n}" Type="{_RELATION}/worksheet" Target="worksheets/sheet{n}.xml"/>' for n, _ in numbered
+        f'<Relationship Id="rId{n}" Type="{_RELATION}/worksheet" Target="worksheets/sheet{n}.xml"/>'
+        for n, _ in numbered
     )
     tabs = "".join(f'<sheet name="{escape(sheet.name)}" sheetId="{n}" r:id="rId{n}"/>' for n, sheet in numbered)
     return {
@@ -119,24 +124,36 @@ def write_workbooks(rows: DataFrame, sheets: Sequence[Sheet], root: str, order:
     markup = (
         rows.repartition(shuffle_partitions(rows.sparkSession), "workbook")
         .sortWithinPartitions("workbook", "sheet_no", *order)
-        .selectExpr("workbook", "sheet_no", f"concat('<row>', array_join(transform(cells, cell -> {cell}), ''), '</row>') AS row")
+        .selectExpr(
+            "workbook",
+            "sheet_no",
+            f"concat('<row>', array_join(transform(cells, cell -> {cell}), ''), '</row>') AS row",
+        )
     )
     write = partial(_write_books, qualify(rows.sparkSession, root), tuple(sheets))
     return materialize(markup.mapInArrow(write, "workbook string"))
 
 
 def _text_of(holder: ElementTree.Element) -> str:
-    text = "".join([run.text or "" for run in holder.iter(f"{{{_MAIN}}}t")])
+    text = "".join([run.text or "" for run in holder.iter(_TEXT_TAG)])
     return _SPELLED.sub(lambda found: chr(int(found.group(1), 16)), text) if "_x" in text else text
 
 
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    wanted = f"{{{_MAIN}}}{tag}"
+def _children_of(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The children of the part's `tag` element, each handed out and forgotten as soon as it is complete."""
+    builder = ElementTree.TreeBuilder()
+    growing_tree, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    parent = None
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == wanted:
-                yield element
-                element.clear()
+        while chunk := stream.read(_READ_BYTES):
+            parser.feed(chunk)
+            parent = next(growing_tree.iter(f"{{{_MAIN}}}{tag}"), None)
+            if parent is not None:
+                yield from parent[:-1]
+                del parent[:-1]
+    builder.end("document")
+    parser.close()
+    yield from () if parent is None else parent
 
 
 def _cells_of(row: ElementTree.Element, shared_texts: Sequence[str]) -> list[str]:
@@ -147,11 +164,9 @@ def _cells_of(row: ElementTree.Element, shared_texts: Sequence[str]) -> list[str
             for letter in address.rstrip("0123456789")[:3]:
                 column = column * 26 + ord(letter) - ord("A") + 1
             cells.extend([""] * (column - 1 - len(cells)))
-        if cell.get("t") == "inlineStr":
-            cells.append(_text_of(cell))
-        else:
-            value = cell.findtext(f"{{{_MAIN}}}v", "")
-            cells.append(shared_texts[int(value)] if cell.get("t") == "s" else value)
+        kind = cell.get("t")
+        value = _text_of(cell) if kind == "inlineStr" else cell.findtext(_VALUE_TAG, "")
+        cells.append(shared_texts[int(value)] if kind == "s" else value)
     return cells
 
 
@@ -161,9 +176,11 @@ def read_sheets(stream: BinaryIO) -> Iterator[tuple[str, Iterator[list[str]]]]:
         links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): posixpath.join("xl", link.get("Target")).lstrip("/") for link in links}
         has_shared_texts = "xl/sharedStrings.xml" in book.namelist()
-        shared_texts = list(map(_text_of, _elements(book, "xl/sharedStrings.xml", "si"))) if has_shared_texts else []
+        shared_texts = list(
+            map(_text_of, _children_of(book, "xl/sharedStrings.xml", "sst"))
+        ) if has_shared_texts else []
         for tab in ElementTree.fromstring(book.read("xl/workbook.xml")).iter(f"{{{_MAIN}}}sheet"):
-            rows = _elements(book, parts[tab.get(f"{{{_RELATION}}}id")], "row")
+            rows = _children_of(book, parts[tab.get(f"{{{_RELATION}}}id")], "sheetData")
             yield tab.get("name"), (_cells_of(row, shared_texts) for row in rows)
 
 
@@ -189,4 +206,6 @@ def digest_workbooks(workbooks: DataFrame, root: str) -> DataFrame:
     """Read workbooks back. A sheet's `digest` is the SHA-256 of its cells joined by U+001F and its rows by U+001E."""
     spark = workbooks.sparkSession
     paths = workbooks.select("workbook").repartition(shuffle_partitions(spark), "workbook")
-    return paths.mapInArrow(partial(_digest_books, qualify(spark, root)), "workbook string, sheet string, digest string")
+    return paths.mapInArrow(
+        partial(_digest_books, qualify(spark, root)), "workbook string, sheet string, digest string"
+    )

@@ -6,6 +6,7 @@ from partsdock.operators.asset_turns import sync_in_turn
 from partsdock.operators.groups import union_all
 from partsdock.plans.assets import current_archives, upload_archives
 from partsdock.sources.lake import Lake
+from partsdock.sources.scratch import scratch_space
 from partsdock.sources.store import Commit, Store
 from partsdock.sources.tables import Tables
 from partsdock.streaming.runner import Pace, run_stream, unseen
@@ -13,6 +14,7 @@ from partsdock.streaming.runner import Pace, run_stream, unseen
 _ARCHIVE_KEY = ("vendor", "object_path")
 
 
+@scratch_space()
 def stream_asset_sync(
     spark: SparkSession, source: str, output: str, lake: str, scan_lake: bool = False, pace: Pace = Pace()
 ) -> Store:
@@ -24,17 +26,27 @@ def stream_asset_sync(
     tables, store, folder = Tables(spark, source), Store(spark, output), Lake(spark, lake)
     if "archives" not in store:
         with store.commit() as commit:
-            commit.upsert("archives", current_archives(tables, lake if scan_lake else None).select(*_ARCHIVE_KEY, "sha256"), _ARCHIVE_KEY)
+            commit.upsert(
+                "archives",
+                current_archives(tables, lake if scan_lake else None).select(*_ARCHIVE_KEY, "sha256"),
+                _ARCHIVE_KEY,
+            )
 
     def sync(selections: DataFrame, commit: Commit) -> None:
         selections = unseen(selections, store, "outcomes", "selection_id")
-        result = sync_in_turn(selections, lambda vendors: store.get("archives", matching=vendors).where("sha256 IS NOT NULL"))
+        result = sync_in_turn(
+            selections, lambda vendors: store.get("archives", matching=vendors).where("sha256 IS NOT NULL")
+        )
         refused = upload_archives(selections, result.uploads, folder)
         uploads, deletions = result.uploads, result.deletions
         if refused is not None:
             refused = commit.append("refused", refused)
-            uploads, deletions = uploads.join(refused, "object_path", "left_anti"), deletions.join(refused, "vendor", "left_anti")
-        changes = commit.upsert("archives", union_all([uploads.select(*_ARCHIVE_KEY, "sha256"), deletions]), _ARCHIVE_KEY)
+            uploads, deletions = uploads.join(refused, "object_path", "left_anti"), deletions.join(
+                refused, "vendor", "left_anti"
+            )
+        changes = commit.upsert(
+            "archives", union_all([uploads.select(*_ARCHIVE_KEY, "sha256"), deletions]), _ARCHIVE_KEY
+        )
         folder.delete(changes.where("sha256 IS NULL"))
         commit.append("outcomes", result.outcomes)
 

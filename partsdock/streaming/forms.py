@@ -12,16 +12,19 @@ from partsdock.model import PRODUCT_KEY
 from partsdock.operators import batches, sessions, validation
 from partsdock.operators.groups import aggregate, latest, lookup, union_all
 from partsdock.plans.intake import QUARANTINE_COLUMNS
-from partsdock.session import materialize
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Commit, Store
 from partsdock.sources.tables import Tables
 from partsdock.streaming.runner import Pace, run_stream, unseen
 
 
+@scratch_space()
 def stream_batches(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> Store:
     """Answer session requests as they arrive, appending to `outcomes` and keeping where `sessions` stand."""
     tables, store = Tables(spark, source), Store(spark, output)
-    judged = materialize(validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes()).drop("errors"))
+    judged = materialize(
+        validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes()).drop("errors")
+    )
 
     def answer(events: DataFrame, commit: Commit) -> None:
         requests = materialize(sessions.with_forms(unseen(events, store, "outcomes", "event_id"), judged))
@@ -29,7 +32,9 @@ def stream_batches(spark: SparkSession, source: str, output: str, pace: Pace = P
         if "sessions" in store:
             states = materialize(store.get("sessions", matching=requests.select("session_id").distinct()))
             open_batches = states.selectExpr("session_id", "open_batch_no AS batch_no")
-            held = materialize(lookup(store["outcomes"].where("outcome = 'accepted'"), open_batches, open_batches.columns, "left_semi"))
+            held = materialize(
+                lookup(store["outcomes"].where("outcome = 'accepted'"), open_batches, open_batches.columns, "left_semi")
+            )
         outcomes = commit.append("outcomes", sessions.replay(requests, states, held))
         commit.upsert("sessions", sessions.session_states(outcomes), ["session_id"])
 
@@ -53,11 +58,17 @@ def stream_catalog_intake(spark: SparkSession, source: str, output: str, pace: P
         held = store.get("entries", matching=arrived.select("batch_id").distinct())
         outcomes = materialize(batches.admit(arrived, held))
         accepted = outcomes.where("outcome = 'accepted'")
-        versions = accepted.selectExpr(*PRODUCT_KEY, "submission_id", "batch_id", *shown, "submitted_at", "1L AS versions")
+        versions = accepted.selectExpr(
+            *PRODUCT_KEY, "submission_id", "batch_id", *shown, "submitted_at", "1L AS versions"
+        )
         known = store.get("products", matching=accepted.select(*PRODUCT_KEY).distinct())
         if known is not None:
             versions = union_all([versions, known])
-        commit.upsert("products", latest(versions, PRODUCT_KEY, ["submitted_at", "submission_id"], versions="sum(versions)"), PRODUCT_KEY)
+        commit.upsert(
+            "products",
+            latest(versions, PRODUCT_KEY, ["submitted_at", "submission_id"], versions="sum(versions)"),
+            PRODUCT_KEY,
+        )
         commit.append_all(
             {
                 "entries": accepted.select("submission_id", "batch_id", *PRODUCT_KEY),
@@ -74,7 +85,9 @@ def stream_rule_failures(spark: SparkSession, source: str, output: str, pace: Pa
     There is no watermark, so a late form still counts for its day. The state is one row per day and rule.
     """
     tables = Tables(spark, source)
-    checked = validation.with_violations(tables.stream("product_forms", **pace.source_options), tables["vendor_registry"], tables.codes())
+    checked = validation.with_violations(
+        tables.stream("product_forms", **pace.source_options), tables["vendor_registry"], tables.codes()
+    )
     key = ["intake_day", "field_name", "check_name"]
     counts = aggregate(
         validation.broken_rules(checked, "submission_id", f"{utc_day('submitted_at')} AS intake_day"),
@@ -83,4 +96,10 @@ def stream_rule_failures(spark: SparkSession, source: str, output: str, pace: Pa
         forms="count(*)",
         first_submission_id="min(submission_id)",
     )
-    return run_stream(counts, Store(spark, output), pace, lambda changed, commit: commit.upsert("daily_failures", changed, key), "update")
+    return run_stream(
+        counts,
+        Store(spark, output),
+        pace,
+        lambda changed, commit: commit.upsert("daily_failures", changed, key),
+        "update",
+    )

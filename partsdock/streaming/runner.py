@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from partsdock.sources.scratch import scratch_space
 from partsdock.sources.store import Commit, Store
 
 
@@ -23,14 +24,16 @@ class Pace:
     max_bytes: int = 256 << 30
 
     @property
-    def source_options(self) -> dict[str, str]:
-        if self.max_files is None:
-            return {"maxBytesPerTrigger": str(self.max_bytes)}
-        return {"maxFilesPerTrigger": str(self.max_files)}
+    def source_options(self) -> dict[str, object]:
+        limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {"maxBytesPerTrigger": self.max_bytes}
+        # By default Spark overlooks a file that is a week older than the newest one.
+        return {"maxFileAge": "36500d", **limit}
 
 
 def run_stream(
-    stream: DataFrame, store: Store, pace: Pace, handle: Callable[[DataFrame, Commit], None], output_mode: str = "append"
+    stream: DataFrame, store: Store, pace: Pace, handle: Callable[
+        [DataFrame, Commit], None
+    ], output_mode: str = "append"
 ) -> Store:
     """Call `handle` for each micro-batch and publish all it writes in one commit.
 
@@ -41,7 +44,7 @@ def run_stream(
 
     def publish(batch: DataFrame, number: int) -> None:
         if store.notes.get("micro_batch") != [checkpoint, number]:
-            with store.commit(micro_batch=[checkpoint, number]) as commit:
+            with scratch_space(), store.commit(micro_batch=[checkpoint, number]) as commit:
                 handle(batch, commit)
         else:
             # Spark's own state only advances if the micro-batch is computed.

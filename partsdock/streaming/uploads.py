@@ -6,8 +6,8 @@ from partsdock.functions.text import filled
 from partsdock.operators import inventory
 from partsdock.operators.groups import aggregate, lookup, union_all
 from partsdock.plans.landing import Landing
-from partsdock.session import materialize
 from partsdock.sources.lake import Lake
+from partsdock.sources.scratch import materialize
 from partsdock.sources.store import Commit, Store
 from partsdock.sources.tables import Tables
 from partsdock.streaming.runner import Pace, run_stream, unseen
@@ -15,7 +15,7 @@ from partsdock.streaming.runner import Pace, run_stream, unseen
 # Archives chosen longer than this before the submission are stale.
 MAX_WAIT_SECONDS = 3600
 
-_USABLE_MARKER = "(vendor <> '' AND uploaded_at <> '' AND submission_type IN ('vendor_submission', 'pricing_review')) IS TRUE"
+_USABLE_MARKER = "vendor <> '' AND uploaded_at <> '' AND submission_type IN ('vendor_submission', 'pricing_review')"
 
 
 def stream_uploads(spark: SparkSession, source: str, output: str, lake: str, pace: Pace = Pace()) -> Store:
@@ -32,18 +32,26 @@ def stream_uploads(spark: SparkSession, source: str, output: str, lake: str, pac
     return run_stream(Tables(spark, source).stream("feed_uploads", **pace.source_options), store, pace, land)
 
 
-def stream_marker_feed(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> Store:
-    """Keep a work `queue` per vendor and kind of submission as markers arrive; unusable ones go to `quarantine`."""
-    store = Store(spark, output)
+def stream_marker_feed(
+    spark: SparkSession, source: str, output: str, lake: str | None = None, pace: Pace = Pace()
+) -> Store:
+    """Keep a work `queue` per vendor and kind of submission as markers arrive; unusable ones go to `quarantine`.
+
+    Markers come from the `lake` folder, or without one from the source's `lake_objects` table.
+    """
+    store, options = Store(spark, output), pace.source_options
     key = ["vendor", "submission_type"]
-    markers = inventory.read_markers(Tables(spark, source).stream("lake_objects", **pace.source_options)).selectExpr(
+    objects = Lake(spark, lake).watch_markers(**options) if lake else Tables(spark, source).stream(
+        "lake_objects", **options
+    )
+    markers = inventory.read_markers(objects).selectExpr(
         *key,
         "1L AS markers",
         "bigint(coalesce(array_size(uploaded_files), 0) + int(uploaded_file IS NOT NULL)) AS announced_files",
         "uploaded_at AS first_uploaded_at",
         "uploaded_at AS last_uploaded_at",
         "object_path AS latest_marker",
-        f"CASE WHEN NOT readable THEN 'unreadable' WHEN NOT ({_USABLE_MARKER}) THEN 'incomplete' END AS reason",
+        f"CASE WHEN NOT readable THEN 'unreadable' WHEN ({_USABLE_MARKER}) IS NOT TRUE THEN 'incomplete' END AS reason",
     )
 
     def enqueue(arrived: DataFrame, commit: Commit) -> None:
@@ -60,7 +68,9 @@ def stream_marker_feed(spark: SparkSession, source: str, output: str, pace: Pace
             latest_marker="max(struct(last_uploaded_at, latest_marker)).latest_marker",
         )
         commit.upsert("queue", merged, key)
-        commit.append("quarantine", arrived.where("reason IS NOT NULL").selectExpr("latest_marker AS object_path", "reason"))
+        commit.append(
+            "quarantine", arrived.where("reason IS NOT NULL").selectExpr("latest_marker AS object_path", "reason")
+        )
 
     return run_stream(markers, store, pace, enqueue)
 
@@ -86,7 +96,9 @@ def stream_upload_asset_pairs(spark: SparkSession, source: str, output: str, pac
             earlier = store.get("selections", matching=waiting.select("selection_id").distinct())
             waiting = union_all([waiting, unpaired.select(*waiting.columns)]).distinct()
             chosen = union_all([chosen, earlier]).distinct()
-        met = lookup(waiting, chosen.selectExpr("selection_id", "struct(vendor, seconds) AS selection"), ["selection_id"])
+        met = lookup(
+            waiting, chosen.selectExpr("selection_id", "struct(vendor, seconds) AS selection"), ["selection_id"]
+        )
         pairs = met.selectExpr("*", "seconds - selection.seconds AS wait_seconds").selectExpr(
             "* EXCEPT (selection)",
             f"""CASE WHEN selection IS NULL THEN 'no_selection'

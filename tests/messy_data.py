@@ -19,7 +19,21 @@ WILD_NUMBERS = ["-5", "1e3", "1_000", "+Infinity", "-inf", "1e23", "123456789012
 NON_NUMBERS = [".", "1,000", "$5", "1d", "1f", "1__0", "0x1p3", "1_", "_1", "1e", "١٢", "1 2", "infinit", "1._5"]
 DAYS = ["2025-06-01", "2025-06-02", "2025-06-05", "2026-01-01", "tomorrow", " 2027-01-01 "]
 ODD_DAYS = ["2025-05-31", "12/31/2099", "2025-6-1", "2026-02-30", "0000-01-01", "2025-03-01\n"]
-TEXTS = ["Steel", "steel", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf\r", "<b>&amp;</b>", " pad ", "_x0041_", "\x01\x00", "=1+1", "\\", "#no"]
+TEXTS = [
+    "Steel",
+    "steel",
+    "a,b",
+    'say "hi"',
+    "two\nlines",
+    "cr\r\nlf\r",
+    "<b>&amp;</b>",
+    " pad ",
+    "_x0041_",
+    "\x01\x00",
+    "=1+1",
+    "\\",
+    "#no",
+]
 CONTENTS = [b"", b"one", b"two", b"\xff\x00three"]
 ARCHIVE_NAMES = ["data.zip", "a.zip", "img.zip", "画像 50%.zip", "assets.zip", "z.zip", ".keep", "_part.gz"]
 
@@ -81,29 +95,51 @@ class _Maker:
             entries = range(self.random.randint(0, 3))
             for name in section.lists:
                 usual = {"desc_code": ["DES", " SHO", "MKT"]}.get(name, ["A", "EA", *TEXTS]) + BLANKS * 3
-                row[name] = self.ragged([self.pick(usual, long_texts * (name == "desc_value"), odds * 3) for _ in entries], 0.08)
+                row[name] = self.ragged(
+                    [self.pick(usual, long_texts * (name == "desc_value"), odds * 3) for _ in entries], 0.08
+                )
         blank = [self.random.random() < 0.15 for _ in range(self.pick([1, 2, 3, 4], [0], odds / 3))]
         for name in LEVEL_LISTS:
             stray = 0.3 if "core" in name else 0.01
-            values = [self.pick(["", None], [" ", "7"], stray) if is_blank else self.level_value(name, odds) for is_blank in blank]
+            values = [
+                self.pick(["", None], [" ", "7"], stray) if is_blank else self.level_value(name, odds)
+                for is_blank in blank
+            ]
             row[name] = self.ragged(values, odds / 4)
         return row
 
     def posted_fields(self, submission_id: int) -> list[dict]:
         source = self.form(submission_id)
         head = {name: source.pop(name) for name in ("submission_id", "batch_id", "submitted_at")}
-        pairs = self.some(lambda: (self.pick([None, "action", "sku[]", "desc_code", "vmrs_code"]), self.pick(BLANKS)), 3)
+        pairs = self.some(
+            lambda: (self.pick([None, "action", "sku[]", "desc_code", "vmrs_code"]), self.pick(BLANKS)), 3
+        )
         if self.random.random() < 0.9:
             for name, value in source.items():
                 pairs += [(f"{name}[]", entry) for entry in value] if isinstance(value, list) else [(name, value)]
-        rows = [head | {"pos": 2 * at - 3, "field_name": name, "field_value": value} for at, (name, value) in enumerate(pairs)]
-        return [*rows, head | {"batch_id": 99, "submitted_at": later(-9e6), "pos": 9999, "field_name": self.pick(["sku", "x"])}]
+        rows = [
+            head | {"pos": 2 * at - 3, "field_name": name, "field_value": value}
+            for at, (name, value) in enumerate(pairs)
+        ]
+        return [
+            *rows,
+            head | {"batch_id": 99, "submitted_at": later(-9e6), "pos": 9999, "field_name": self.pick(["sku", "x"])},
+        ]
 
     def stored_tables(self) -> dict[str, list[dict]]:
         items, prices, details = [], [], []
         vendors = ["Acme", "Acme", *VENDORS[:2], *VENDORS[-2:], ""]
         amounts = ["10", "10.00", "11", "12.5", "9.9999", "0", "2", "1.9999", "50.0001", "500", "999999999999.9999"]
-        days = ["2025-03-01", "2025-02-28", "2025-03-02", "2025-03-17", "2024-01-01", "2026-01-01", "0001-01-01", "9999-12-31"]
+        days = [
+            "2025-03-01",
+            "2025-02-28",
+            "2025-03-02",
+            "2025-03-17",
+            "2024-01-01",
+            "2026-01-01",
+            "0001-01-01",
+            "9999-12-31",
+        ]
         for submission_id in range(-5, 220):
             head = {
                 "submission_id": submission_id,
@@ -118,7 +154,9 @@ class _Maker:
                     | {
                         "unspsc": self.pick(["01234567"], ["25172504", "", None], 0.3),
                         "product_status": self.pick(["Active", "Obsolete", "Obsolete", "Inactive"], BLANKS),
-                        "barcode_number": self.pick(["0" * 12, "0" * 14, "1" * 12, "00" + "1" * 12, "1" * 13, "2" * 12 + "\n", None]),
+                        "barcode_number": self.pick(
+                            ["0" * 12, "0" * 14, "1" * 12, "00" + "1" * 12, "1" * 13, "2" * 12 + "\n", None]
+                        ),
                         "vmrs_code": self.pick([None], TEXTS),
                     }
                 )
@@ -137,7 +175,10 @@ class _Maker:
                         self.pick(list(EHC_FEES)): self.pick(NUMBERS, NON_NUMBERS),
                         "tier_min_qty": self.pick(["1", "10", "11", "020", "", None], ["1.5", "1" * 13]),
                         "tier_max_qty": self.pick(["0", "9", "10", "19", "9" * 12], ["", None, "x"], 0.3),
-                        **{name: self.pick(days, ODD_DAYS + BLANKS) for name in ("effective_date", "start_date", "end_date")},
+                        **{
+                            name: self.pick(days, ODD_DAYS + BLANKS)
+                            for name in ("effective_date", "start_date", "end_date")
+                        },
                         "core_part_number": self.pick(SKUS, ["", None, "END"], 0.3),
                         "notes": self.pick(TEXTS),
                         "net_price": "1",
@@ -145,17 +186,46 @@ class _Maker:
                 )
             for sheet in [*(section.sheet_name for section in SECTIONS), "Other", "Pricing"]:
                 for pos in range(self.pick([0, 0, 1, 2]) if self.random.random() < 0.8 else 0):
-                    cells = [self.pick(["A", "M", "D", "", None, "?"]), self.pick(TEXTS[:3], BLANKS), self.pick(TEXTS, BLANKS)]
+                    cells = [
+                        self.pick(["A", "M", "D", "", None, "?"]),
+                        self.pick(TEXTS[:3], BLANKS),
+                        self.pick(TEXTS, BLANKS),
+                    ]
                     if sheet == "Part_Interchange":
-                        cells[1:] = [self.pick(vendors, ["OEM", "O\x00", None], 0.7), self.pick([*SKUS, *map(str, range(60))], ["N/A", "", "\x00"])]
+                        cells[1:] = [
+                            self.pick(vendors, ["OEM", "O\x00", None], 0.7),
+                            self.pick([*SKUS, *map(str, range(60))], ["N/A", "", "\x00"]),
+                        ]
                     details.append(head | {"sheet": sheet, "pos": pos, "cells": self.ragged(cells, 0.15)})
         return {"stored_items": items, "stored_prices": self.repeated(prices), "stored_details": self.repeated(details)}
 
     def upload(self, upload_id: int) -> dict:
-        names = ["a.XML", ".xlsx", "xml", "a.xlsx.exe", "a.xml ", "b.", "../../up/one.xml", "tarif été ﬁn.xlsx", "表", "ａ／ｂ\x1c.İ", "a|b"]
+        names = [
+            "a.XML",
+            ".xlsx",
+            "xml",
+            "a.xlsx.exe",
+            "a.xml ",
+            "b.",
+            "../../up/one.xml",
+            "tarif été ﬁn.xlsx",
+            "表",
+            "ａ／ｂ\x1c.İ",
+            "a|b",
+        ]
         roles = ["product_file", "pricing_file", "non_opticat_file", "approved_pricing_file"]
         files = [
-            self.pick([{"file_role": role, "filename": self.pick(names, ["", None], 0.05), "file_bytes": self.pick(CONTENTS, [None])}], [None], 0.04)
+            self.pick(
+                [
+                    {
+                        "file_role": role,
+                        "filename": self.pick(names, ["", None], 0.05),
+                        "file_bytes": self.pick(CONTENTS, [None]),
+                    }
+                ],
+                [None],
+                0.04,
+            )
             for role in self.random.sample(roles, 4) + self.some(lambda: self.pick(roles, [None]), 2)
         ]
         return {
@@ -172,7 +242,9 @@ class _Maker:
         def file() -> dict | None:
             content = self.pick(CONTENTS)
             fields = {
-                "filename": self.pick(ARCHIVE_NAMES[:4], [*ARCHIVE_NAMES, "", None, "old/data.zip", "a\\b.zip", ".."], 0.2),
+                "filename": self.pick(
+                    ARCHIVE_NAMES[:4], [*ARCHIVE_NAMES, "", None, "old/data.zip", "a\\b.zip", ".."], 0.2
+                ),
                 "size_bytes": self.pick([1, None, 2_126_008_811], [2_126_008_812], 0.04),
                 "file_hash": self.pick([sha256(content)], [None, "", sha256(content).upper(), sha256(b"one")], 0.2),
                 "file_bytes": self.pick([content], [None], 0.06),
@@ -180,28 +252,75 @@ class _Maker:
             return self.pick([fields], [None], 0.02)
 
         files = self.pick([[file(), *self.some(file, 3)]], [None, []], 0.06)
-        return {"selection_id": selection_id, "received_at": self.time(), "vendor": self.pick(VENDORS, ODD_VENDORS, 0.3), "files": files}
+        return {
+            "selection_id": selection_id,
+            "received_at": self.time(),
+            "vendor": self.pick(VENDORS, ODD_VENDORS, 0.3),
+            "files": files,
+        }
 
     def document(self, members: dict) -> bytes:
         members = {name: value for name, value in members.items() if self.random.random() < 0.95}
-        text = json.dumps(members | self.pick([{}], [{"retry": {"n": [1, 2.5]}}]), indent=self.pick([None, 2]), ensure_ascii=self.pick([True, False]))
-        damaged = ["", text[:-1], text[:20], f"[{text}]", f"{text} x", text + text, f"{text},{text}", f"{text}]}}", text.replace('"', "'"), "null", '"x"', "7"]
-        return self.pick([text.encode(), f" \n{text}\r\n".encode()], [b"{}", b'{"vendor": "\xff"}', *(bad.encode() for bad in damaged)], 0.25)
+        text = json.dumps(
+            members | self.pick([{}], [{"retry": {"n": [1, 2.5]}}]),
+            indent=self.pick([None, 2]),
+            ensure_ascii=self.pick([True, False]),
+        )
+        damaged = [
+            "",
+            text[:-1],
+            text[:20],
+            f"[{text}]",
+            f"{text} x",
+            text + text,
+            f"{text},{text}",
+            f"{text}]}}",
+            text.replace('"', "'"),
+            "null",
+            '"x"',
+            "7",
+        ]
+        return self.pick(
+            [text.encode(), f" \n{text}\r\n".encode()],
+            [b"{}", b'{"vendor": "\xff"}', *(bad.encode() for bad in damaged)],
+            0.25,
+        )
 
     def lake(self) -> dict[str, bytes]:
-        files = {path: b"one" for path in ("top", "bronze/tmp/x", "bronze/raw/vendor=Acme/readme", "gold/raw/vendor=Acme/assets/data.zip")}
+        files = {
+            path: b"one"
+            for path in ("top", "bronze/tmp/x", "bronze/raw/vendor=Acme/readme", "gold/raw/vendor=Acme/assets/data.zip")
+        }
         for vendor in [*VENDORS, "", " Acme", "a%20b", "Acme\n", 'Q"uo:te*', "..", "a\\b"]:
             raw = f"bronze/raw/vendor={vendor}"
             for _ in range(self.random.randint(0, 9)):
                 prefix = self.pick(["20240101_000000_", "20240202_000000_", "20250601_120001_", "", "old/"])
                 files[f"{raw}/assets/{prefix}{self.pick(ARCHIVE_NAMES[:4], ARCHIVE_NAMES, 0.3)}"] = self.pick(CONTENTS)
-            times = ["2024-01-05_10-00-00", "2024-03-10_02-30-00", "2024-09-01_00-00-00", "2024-09-01_00-00-01", "2024-02-30_00-00-00", "2024-05-05_24-00-00", "2023"]
+            times = [
+                "2024-01-05_10-00-00",
+                "2024-03-10_02-30-00",
+                "2024-09-01_00-00-00",
+                "2024-09-01_00-00-01",
+                "2024-02-30_00-00-00",
+                "2024-05-05_24-00-00",
+                "2023",
+            ]
             for time in self.random.sample(times, 5):
-                feeds = {"xml": f"{raw}/product/{time}_product.xml", **{kind: f"{raw}/{kind}/{time}_{kind}.xlsx" for kind in ("pricing", "unified")}}
+                feeds = {
+                    "xml": f"{raw}/product/{time}_product.xml",
+                    **{kind: f"{raw}/{kind}/{time}_{kind}.xlsx" for kind in ("pricing", "unified")},
+                }
                 listed = {f"azure_{kind}_blob": path for kind, path in feeds.items() if self.random.random() < 0.6}
                 files |= {path: self.pick(CONTENTS) for path in listed.values() if self.random.random() < 0.85}
-                manifest = {"vendor": vendor, "timestamp": time, **listed, "assets_hash": self.pick([None, *map(sha256, CONTENTS)])}
-                files[f"{raw}/logs/{self.pick(['manifest-', 'manifest_'], ['sub/'])}{time}.json"] = self.document(manifest)
+                manifest = {
+                    "vendor": vendor,
+                    "timestamp": time,
+                    **listed,
+                    "assets_hash": self.pick([None, *map(sha256, CONTENTS)]),
+                }
+                files[
+                    f"{raw}/logs/{self.pick(['manifest-', 'manifest_'], ['sub/'])}{time}.json"
+                ] = self.document(manifest)
                 if self.random.random() < 0.4:
                     files[f"silver/approved/vendor={vendor}/pricing/{time}_pricing.xlsx"] = self.pick(CONTENTS)
                 marker = {
@@ -226,7 +345,9 @@ class _Maker:
             "event_id": event_id,
             "session_id": self.pick(["hot"], ["", "a", "A", "b", "c"], 0.6),
             "event_at": self.time(1),
-            "action_name": self.pick(["add"] * 8 + ["generate", "generate", "download", "download", "reset"], [None, "Add", ""], 0.05),
+            "action_name": self.pick(
+                ["add"] * 8 + ["generate", "generate", "download", "download", "reset"], [None, "Add", ""], 0.05
+            ),
             "submission_id": self.pick(list(range(30)), [None, 9999, *range(400)], 0.3),
         }
 
@@ -235,7 +356,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
     lake = make.lake()
     return {
-        "vendor_registry": [{"vendor": vendor, "feed_type": make.pick(["opticat", "non-opticat"])} for vendor in VENDORS],
+        "vendor_registry": [
+            {"vendor": vendor, "feed_type": make.pick(["opticat", "non-opticat"])} for vendor in VENDORS
+        ],
         "product_forms": [make.form(submission_id) for submission_id in make.random.sample(range(-3, 500), 503)],
         "form_fields": make.repeated([row for submission_id in range(40) for row in make.posted_fields(submission_id)]),
         "session_events": make.repeated([make.event(event_id) for event_id in range(-10, 500)]),

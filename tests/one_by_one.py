@@ -57,7 +57,9 @@ def replay_sessions(events: list[dict], valid_forms: dict[int, dict]) -> tuple[l
             exports[session] = batch if outcome == "exported" else None
             if batch.products:
                 batch.fate, batch.closed_by = outcome.replace("downloaded", "lost_on_download"), event
-        outcomes.append((event["event_id"], session, outcome, batch.number, 0 if batch.closed_by else len(batch.products)))
+        outcomes.append(
+            (event["event_id"], session, outcome, batch.number, 0 if batch.closed_by else len(batch.products))
+        )
     return outcomes, [batch for history in batches.values() for batch in history if batch.products]
 
 
@@ -71,7 +73,12 @@ def _sync_selection(selection: dict, lake: dict[str, bytes]) -> tuple[str, int,
     folder, reused, uploaded = f"bronze/raw/vendor={vendor}/assets/", [], []
     for file in files:
         name = file.get("filename") or ""
-        same = [path for path in lake if path.startswith(folder) and path.endswith(name) and sha256(lake[path]) == file.get("file_hash")]
+        same = [
+            path
+            for path in lake if path.startswith(folder) and path.endswith(name) and sha256(lake[path]) == file.get(
+                "file_hash"
+            )
+        ]
         if name and same:
             reused.append(min(same))
         elif name and not set(name) & set("/\\") and file["file_bytes"] is not None:
@@ -87,4 +94,9 @@ def _sync_selection(selection: dict, lake: dict[str, bytes]) -> tuple[str, int,
 
 def sync_assets(selections: list[dict], lake: dict[str, bytes]) -> list[tuple]:
     """Every selection's outcome row. `lake` is changed as the selections say."""
-    return [(selection["selection_id"], *_sync_selection(selection, lake)) for selection in in_id_order(selections, "selection_id")]
+    return [
+        (
+            selection["selection_id"],
+            *_sync_selection(selection, lake),
+        ) for selection in in_id_order(selections, "selection_id")
+    ]

@@ -22,7 +22,10 @@ NOON = datetime(2025, 6, 1, 12, tzinfo=UTC)
 STAMP = "2025-06-01_12-00-00"
 
 DEFAULT_TABLES = {
-    "vendor_registry": [{"vendor": "Acme", "feed_type": "opticat"}, {"vendor": "Bolt & Co", "feed_type": "non-opticat"}],
+    "vendor_registry": [
+        {"vendor": "Acme", "feed_type": "opticat"},
+        {"vendor": "Bolt & Co", "feed_type": "non-opticat"},
+    ],
     "code_lists": [
         {"list_name": name, "code": code, "code_label": label}
         for name, codes in CodeLists.standard().lists.items()
@@ -62,8 +65,16 @@ def stored(submission_id: int, **changes) -> dict:
 
 def upload(upload_id: int, vendor_type: str = "opticat", **changes) -> dict:
     roles = ("product_file", "pricing_file", "non_opticat_file", "approved_pricing_file")
-    files = [{"file_role": role, "filename": f"{role}.bin", "file_bytes": f"{role} {upload_id}".encode()} for role in roles]
-    base = {"received_at": NOON, "vendor": "Acme", "submission_type": "vendor", "vendor_type": vendor_type, "files": files}
+    files = [
+        {"file_role": role, "filename": f"{role}.bin", "file_bytes": f"{role} {upload_id}".encode()} for role in roles
+    ]
+    base = {
+        "received_at": NOON,
+        "vendor": "Acme",
+        "submission_type": "vendor",
+        "vendor_type": vendor_type,
+        "files": files,
+    }
     return {"upload_id": upload_id} | base | changes
 
 

@@ -8,7 +8,8 @@ from partsdock.sources.tables import Tables
 from tests.support import NOON, bag, chosen, files_in, lake_objects, selection, upload, write_tables
 
 FOLDER = "bronze/raw/vendor=Acme/assets/"
-DATA, IMAGES, FOREIGN = f"{FOLDER}20250101_000000_data.zip", f"{FOLDER}20250201_000000_img.zip", "bronze/raw/vendor=Other/assets/.keep"
+DATA, IMAGES = f"{FOLDER}20250101_000000_data.zip", f"{FOLDER}20250201_000000_img.zip"
+FOREIGN = "bronze/raw/vendor=Other/assets/.keep"
 NEW = f"{FOLDER}20250601_120000_new.zip"
 
 
@@ -17,7 +18,9 @@ def prepare(spark, tmp_path):
     """Given some input rows, a lake with three archives; returns the first four arguments of a job."""
 
     def make(**tables):
-        source = write_tables(tmp_path, lake_objects=lake_objects({DATA: b"one", IMAGES: b"two", FOREIGN: b""}), **tables)
+        source = write_tables(
+            tmp_path, lake_objects=lake_objects({DATA: b"one", IMAGES: b"two", FOREIGN: b""}), **tables
+        )
         Lake(spark, tmp_path / "lake").restore(Tables(spark, source)["lake_objects"])
         return spark, source, tmp_path / "out", tmp_path / "lake"
 
@@ -30,8 +33,15 @@ def listed(spark, tmp_path):
 
 
 def test_a_sync_only_plans_unless_told_to_apply(prepare, listed):
-    job = prepare(asset_selections=[selection(1, chosen("x.zip", b"x")), selection(2, chosen("a.zip", b"one"), chosen("new.zip", b"3"))])
-    steps = bag(assets.sync_assets(*job)["plan"].selectExpr("selection_id", "plan_action", "concat('bronze/', blob_path)"))
+    job = prepare(
+        asset_selections=[
+            selection(1, chosen("x.zip", b"x")),
+            selection(2, chosen("a.zip", b"one"), chosen("new.zip", b"3")),
+        ]
+    )
+    steps = bag(
+        assets.sync_assets(*job)["plan"].selectExpr("selection_id", "plan_action", "concat('bronze/', blob_path)")
+    )
     assert steps == bag([(1, "superseded", None), (2, "reuse", DATA), (2, "upload", NEW), (2, "delete", IMAGES)])
     assert listed() == {DATA, IMAGES, FOREIGN}
 
@@ -72,7 +82,9 @@ def test_a_held_submission_leaves_nothing_in_the_lake(prepare, tmp_path):
         feed_uploads=[upload(1, selection_id=1), *(upload(n, selection_id=n, vendor="Held") for n in (2, 3, 4))],
     )
     outcomes = assets.submit_with_assets(*job, scan_lake=True)["outcomes"].select("upload_id", "gate", "outcome")
-    assert bag(outcomes) == bag([(1, "passed", "landed"), (2, "assets_failed", "held"), (3, "assets_failed", "held"), (4, "no_assets", "held")])
+    assert bag(outcomes) == bag(
+        [(1, "passed", "landed"), (2, "assets_failed", "held"), (3, "assets_failed", "held"), (4, "no_assets", "held")]
+    )
     lake = files_in(tmp_path / "lake")
     assert (lake[NEW], len(lake)) == (b"3", 8)
     assert not any("Held" in path for path in lake)

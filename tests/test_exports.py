@@ -28,7 +28,14 @@ def test_both_formats_keep_every_cell(spark, messy, tmp_path):
     store = exports.export_catalog(spark, messy, tmp_path)
     rows = sql_dicts(messy, "stored_sheet_rows")
     for layout in sql_dicts(messy, "sheet_headings"):
-        expected = bag([*row["cells"], row["batch_id"], row["submission_id"], row["pos"]] for row in rows if row["sheet"] == layout["sheet"])
+        expected = bag(
+            [
+                *row["cells"],
+                row["batch_id"],
+                row["submission_id"],
+                row["pos"],
+            ] for row in rows if row["sheet"] == layout["sheet"]
+        )
         for file_format in ("parquet", "csv"):
             table = store[f"{file_format}/{layout['sheet']}"]
             assert table.columns == [*layout["headings"], "batch_id", "submission_id", "pos"]
@@ -37,7 +44,9 @@ def test_both_formats_keep_every_cell(spark, messy, tmp_path):
 
 def test_a_rerun_replaces_the_export_and_empty_tables_keep_their_header(spark, tmp_path):
     exports.export_catalog(spark, write_tables(tmp_path / "old", stored_prices=[stored(1)]), tmp_path / "out", ["csv"])
-    store = exports.export_catalog(spark, write_tables(tmp_path / "new", stored_items=[stored(2)]), tmp_path / "out", ["csv"])
+    store = exports.export_catalog(
+        spark, write_tables(tmp_path / "new", stored_items=[stored(2)]), tmp_path / "out", ["csv"]
+    )
     assert (store["csv/Item_Master"].count(), store["csv/Pricing"].count()) == (1, 0)
     (file,) = (tmp_path / "out" / store.tables["csv/Pricing"]["folders"][0]).glob("*.csv")
     assert file.read_text().startswith('"Vendor","Part Number","Pricing Method"')
@@ -71,12 +80,18 @@ def test_batch_workbooks_on_disk(spark, tmp_path):
     prices = [stored(1, notes=awkward), stored(2, batch_id=2), *(stored(3, batch_id=3, pos=pos) for pos in range(3))]
     source = write_tables(tmp_path, stored_prices=prices, stored_items=[stored(4, batch_id=4)])
     sheets = exports.export_batch_workbooks(spark, source, tmp_path / "out", max_rows=2)["sheets"]
-    assert bag(sheets.select("batch_id", "status").distinct()) == bag(enumerate(["written", "written", "too_large", "no_prices"], 1))
+    assert bag(sheets.select("batch_id", "status").distinct()) == bag(
+        enumerate(["written", "written", "too_large", "no_prices"], 1)
+    )
 
     written = sorted((tmp_path / "out").rglob("*.xlsx"))
-    assert [path.parts[-2:] for path in written] == [(f"batch_id={n}", f"single_products_batch_{STAMP}.xlsx") for n in (1, 2)]
+    assert [path.parts[-2:] for path in written] == [
+        (f"batch_id={n}", f"single_products_batch_{STAMP}.xlsx") for n in (1, 2)
+    ]
     book = read_workbook(written[0])
-    assert [(name, rows[0]) for name, rows in book.items()] == [(sheet.name, list(sheet.headers.values())) for sheet in SHEETS]
+    assert [(name, rows[0]) for name, rows in book.items()] == [
+        (sheet.name, list(sheet.headers.values())) for sheet in SHEETS
+    ]
     assert book["Pricing"][1:] == [["Acme", "S1", *[""] * 32, awkward]]
 
 
@@ -93,10 +108,16 @@ def test_session_workbooks_hold_their_batches_in_the_order_added(spark, messy, t
         if batch.fate == "exported":
             event, first, last = batch.closed_by, batch.products[0], batch.products[-1]
             name = f"single_products_batch_{event['event_at']:%Y-%m-%d_%H-%M-%S}.xlsx"
-            body = [[row for item in batch.products for row in form_rows[sheet.name, item["submission_id"]]] for sheet in SHEETS]
+            body = [
+                [
+                    row for item in batch.products for row in form_rows[sheet.name, item["submission_id"]]
+                ] for sheet in SHEETS
+            ]
             sizes = list(map(len, body))
             counts = (sizes[0], sum(sizes[1:-1]), sizes[-1], max(sizes) <= max_rows)
-            expected_report.append((event["event_id"], batch.session_id, name, first["vendor"], first["sku"], last["sku"], *counts))
+            expected_report.append(
+                (event["event_id"], batch.session_id, name, first["vendor"], first["sku"], last["sku"], *counts)
+            )
             if max(sizes) <= max_rows:
                 expected_books[f"event_id={event['event_id']}", name] = body
     assert bag(report) == bag(expected_report)
@@ -109,9 +130,15 @@ def test_workbooks_saved_by_spreadsheet_programs_can_be_read():
     relation = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     stream = io.BytesIO()
     with zipfile.ZipFile(stream, "w") as book:
-        book.writestr("xl/workbook.xml", f'<workbook {main} {relation}><sheets><sheet name="P" r:id="x"/></sheets></workbook>')
-        book.writestr("xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="x" Target="/xl/s.xml"/></Relationships>')
-        book.writestr("xl/sharedStrings.xml", f"<sst {main}><si><t>a</t></si><si><r><t>b</t></r><r><t>c</t></r></si></sst>")
+        book.writestr(
+            "xl/workbook.xml", f'<workbook {main} {relation}><sheets><sheet name="P" r:id="x"/></sheets></workbook>'
+        )
+        book.writestr(
+            "xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="x" Target="/xl/s.xml"/></Relationships>'
+        )
+        book.writestr(
+            "xl/sharedStrings.xml", f"<sst {main}><si><t>a</t></si><si><r><t>b</t></r><r><t>c</t></r></si></sst>"
+        )
         cells = '<c r="B1" t="s"><v>1</v></c><c r="AB1"><v>2.5</v></c>'
         book.writestr("xl/s.xml", f"<worksheet {main}><sheetData><row>{cells}</row></sheetData></worksheet>")
     assert [(name, list(rows)) for name, rows in read_sheets(stream)] == [("P", [["", "bc", *[""] * 25, "2.5"]])]

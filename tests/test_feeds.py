@@ -11,7 +11,16 @@ from partsdock.sources.workbooks import write_workbooks
 from tests.support import add_rows, bag, lake_objects, write_tables
 
 JUNE, JULY, AUGUST = (f"2025-{month:02}-01_00-00-00" for month in (6, 7, 8))
-PRICE_HEADINGS = ["Pricing Amount", "Part Number", "Pricing Method", "Currency", "Pricing Type", "Discount %", "Effective Date", "Extra"]
+PRICE_HEADINGS = [
+    "Pricing Amount",
+    "Part Number",
+    "Pricing Method",
+    "Currency",
+    "Pricing Type",
+    "Discount %",
+    "Effective Date",
+    "Extra",
+]
 
 
 def price(sku: str, amount: str) -> list[str]:
@@ -22,23 +31,41 @@ def price(sku: str, amount: str) -> list[str]:
 def workbook(spark, tmp_path):
     def make(**tables: list[list[str]]) -> bytes:
         sheets = [Sheet(name, dict(enumerate(rows[0]))) for name, rows in tables.items()]
-        body = [("book", number, pos, cells) for number, rows in enumerate(tables.values()) for pos, cells in enumerate(rows[1:])]
-        write_workbooks(spark.createDataFrame(body, "workbook string, sheet_no int, pos int, cells array<string>"), sheets, tmp_path, ["pos"])
+        body = [
+            ("book", number, pos, cells)
+            for number, rows in enumerate(tables.values())
+            for pos, cells in enumerate(rows[1:])
+        ]
+        write_workbooks(
+            spark.createDataFrame(body, "workbook string, sheet_no int, pos int, cells array<string>"),
+            sheets,
+            tmp_path,
+            ["pos"],
+        )
         return (tmp_path / "book").read_bytes()
 
     return make
 
 
 def feed(vendor: str, time: str, **files: bytes) -> dict[str, bytes]:
-    marker = {"submission_type": "vendor_submission", "vendor": vendor, "vendor_type": "non-opticat" if "unified" in files else "opticat"}
-    paths = {f"bronze/raw/vendor={vendor}/{kind}/{time}_{kind}.{'xml' if kind == 'product' else 'xlsx'}": files[kind] for kind in files}
+    marker = {
+        "submission_type": "vendor_submission",
+        "vendor": vendor,
+        "vendor_type": "non-opticat" if "unified" in files else "opticat",
+    }
+    paths = {
+        f"bronze/raw/vendor={vendor}/{kind}/{time}_{kind}.{'xml' if kind == 'product' else 'xlsx'}": files[kind]
+        for kind in files
+    }
     return paths | {f"bronze/raw/notifymarker/{vendor}_{time}.json": json.dumps(marker).encode()}
 
 
 def test_feeds_are_validated_and_the_latest_version_of_a_product_stays(spark, tmp_path, workbook):
     products = b"""<?xml version="1.0"?><Catalog>
-        <Product sku=" 007 " product_status="Active"><Attributes attribute_name="Size" attribute_value="1 &lt; 2"/></Product>
-        <Product sku="kept"><Descriptions description_code="DES" description_value="Drum"/><Descriptions description_value="2"/></Product>
+        <Product sku=" 007 "><Attributes attribute_name="Size" attribute_value="1 &lt; 2"/></Product>
+        <Product sku="kept" product_status="Active">
+            <Descriptions description_code="DES" description_value="Drum"/><Descriptions description_value="2"/>
+        </Product>
         <Product sku="bad" hazmat_flag="maybe"/><Product sku="twice"/><Product sku="twice"/>
     </Catalog>"""
     prices = workbook(Pricing=[PRICE_HEADINGS, *(price(sku, "9") for sku in ("007", "kept", "bad", "twice", "stray"))])
@@ -51,16 +78,33 @@ def test_feeds_are_validated_and_the_latest_version_of_a_product_stays(spark, tm
     )
     source = write_tables(tmp_path, lake_objects=lake_objects(landed))
     store = feeds.parse_landed_feeds(spark, source, tmp_path / "out")
-    assert [row.status for row in store["feeds"].orderBy("feed").collect()] == ["parsed", "unreadable", "missing_file", "unreadable"]
+    assert [row.status for row in store["feeds"].orderBy("feed").collect()] == [
+        "parsed",
+        "unreadable",
+        "missing_file",
+        "unreadable",
+    ]
     assert bag(store["Attributes"].select("vendor", "sku", "attribute_value")) == bag([("Acme", "007", "1 < 2")])
 
     def unified(sku: str, amount: str) -> bytes:
-        return workbook(Pricing=[PRICE_HEADINGS, price(sku, amount)], Item_Master=[["Vendor", "Part Number"], ["Impostor", sku]])
-
-    add_rows(source, "lake_objects", lake_objects(feed("Acme", AUGUST, unified=unified("007", "8")) | feed("Acme", JUNE, unified=unified("kept", "7"))))
+        return workbook(
+            Pricing=[PRICE_HEADINGS, price(sku, amount)], Item_Master=[["Vendor", "Part Number"], ["Impostor", sku]]
+        )
+
+    add_rows(
+        source,
+        "lake_objects",
+        lake_objects(
+            feed("Acme", AUGUST, unified=unified("007", "8")) | feed("Acme", JUNE, unified=unified("kept", "7"))
+        ),
+    )
     store = feeds.parse_landed_feeds(spark, source, tmp_path / "out")
-    assert bag(store["Pricing"].select("vendor", "sku", "pricing_amount")) == bag([("Acme", "007", "8"), ("Acme", "kept", "9")])
-    assert bag(store["Descriptions"].select("sku", "pos", "description_value")) == bag([("kept", 0, "Drum"), ("kept", 1, "2")])
+    assert bag(store["Pricing"].select("vendor", "sku", "pricing_amount")) == bag(
+        [("Acme", "007", "8"), ("Acme", "kept", "9")]
+    )
+    assert bag(store["Descriptions"].select("sku", "pos", "description_value")) == bag(
+        [("kept", 0, "Drum"), ("kept", 1, "2")]
+    )
     assert store["Attributes"].isEmpty()
     assert bag(store["quarantine"].select("sku", "outcome", "errors")) == bag(
         [("bad", "invalid", "0:hazmat_flag:not_listed"), ("twice", "duplicate_sku", ""), ("stray", "no_item", "")]
@@ -70,8 +114,13 @@ def test_feeds_are_validated_and_the_latest_version_of_a_product_stays(spark, tm
 def test_only_the_latest_review_counts(spark, tmp_path, workbook):
     old, new = (workbook(Pricing=[PRICE_HEADINGS, price("a", amount), price("b", "call")]) for amount in ("1", "2.5"))
     books = {("Acme", JUNE): old, ("Acme", JULY): new, ("Bolt & Co", JUNE): old, ("Bolt & Co", JULY): b""}
-    reviews = {f"silver/approved/vendor={vendor}/pricing/{time}_pricing.xlsx": content for (vendor, time), content in books.items()}
-    store = feeds.load_reviewed_pricing(spark, write_tables(tmp_path, lake_objects=lake_objects(reviews)), tmp_path / "out")
+    reviews = {
+        f"silver/approved/vendor={vendor}/pricing/{time}_pricing.xlsx": content
+        for (vendor, time), content in books.items()
+    }
+    store = feeds.load_reviewed_pricing(
+        spark, write_tables(tmp_path, lake_objects=lake_objects(reviews)), tmp_path / "out"
+    )
     assert bag(store["approved_prices"].selectExpr("vendor", "sku", "pricing_amount", "lost.value")) == bag(
         [("Acme", "a", Decimal("2.5"), []), ("Acme", "b", None, ["call"])]
     )

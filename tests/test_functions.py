@@ -42,23 +42,32 @@ def as_money(value: str) -> Decimal | None:
 
 
 @few_large_examples
-@given(st.lists(st.text(text.WHITE_SPACE + "a\N{ZERO WIDTH SPACE}\U0001f600\0", max_size=6), min_size=100, max_size=100))
+@given(
+    st.lists(st.text(text.WHITE_SPACE + "a\N{ZERO WIDTH SPACE}\U0001f600\0", max_size=6), min_size=100, max_size=100)
+)
 def test_trimming_is_python_strip(evaluate, values):
     assert evaluate(text.trimmed("x"), [*values, None]) == [*(value.strip() for value in values), ""]
 
 
-@pytest.mark.parametrize("value", ["", "it's", "back\\slash\\", "${spark.app.name}", "line\nbreak\0", "%_\\%", "\U0001f600é"])
+@pytest.mark.parametrize(
+    "value", ["", "it's", "back\\slash\\", "${spark.app.name}", "line\nbreak\0", "%_\\%", "\U0001f600é"]
+)
 def test_quoted_text_arrives_unchanged(evaluate, value):
     assert evaluate(text.quote(value), [""]) == [value]
 
 
-number_like = st.lists(st.sampled_from([*"0159._eE+-", "00", "inf", "NaN", "inity", "d"]), min_size=1, max_size=6).map("".join)
+number_like = st.lists(
+    st.sampled_from([*"0159._eE+-", "00", "inf", "NaN", "inity", "d"]), min_size=1, max_size=6
+).map("".join)
 
 
 @few_large_examples
 @given(st.lists(number_like, min_size=200, max_size=200))
 def test_numeric_text_is_what_python_accepts(evaluate, values):
-    values = [value.strip() for value in values + NUMBERS + WILD_NUMBERS + NON_NUMBERS] + ["1" * 20_000, "1_" * 9_000 + "1"]
+    values = [value.strip() for value in values + NUMBERS + WILD_NUMBERS + NON_NUMBERS] + [
+        "1" * 20_000,
+        "1_" * 9_000 + "1",
+    ]
     assert evaluate(numbers.is_numeric("x"), values) == [as_float(value) is not None for value in values]
     assert list(map(repr, evaluate(numbers.to_double("x"), values))) == [repr(as_float(value)) for value in values]
     assert evaluate(numbers.to_money("x"), values) == list(map(as_money, values))
@@ -66,7 +75,13 @@ def test_numeric_text_is_what_python_accepts(evaluate, values):
 
 def test_money_rounds_the_exact_decimal(evaluate):
     values = ["0.00005", "-0.00005", "0.0000" + "4" + "9" * 60, "99999999999999.99994", "99999999999999.99995", "0e99"]
-    values += ["1e-99999999999", "1e99999999999", "0" * 50 + "1.23455", "0." + "0" * 60 + "15e60", "1" + "0" * 60 + "e-59"]
+    values += [
+        "1e-99999999999",
+        "1e99999999999",
+        "0" * 50 + "1.23455",
+        "0." + "0" * 60 + "15e60",
+        "1" + "0" * 60 + "e-59",
+    ]
     assert evaluate(numbers.to_money("x"), values) == list(map(as_money, values))
 
 
@@ -79,13 +94,34 @@ def test_four_places_on_and_around_every_half(evaluate):
 @few_large_examples
 @given(st.lists(st.floats(), min_size=200, max_size=200))
 def test_four_places_for_any_double(evaluate, values):
-    values = [*values, -0.0, -1e-9, math.inf, -math.inf, math.nan, 9e18, 1e23, 123456789012345.67, 1.7976931348623157e308]
+    values = [
+        *values,
+        -0.0,
+        -1e-9,
+        math.inf,
+        -math.inf,
+        math.nan,
+        9e18,
+        1e23,
+        123456789012345.67,
+        1.7976931348623157e308,
+    ]
     values += [math.nextafter(2.0**power, toward) for power in (53, 63, 64, 500) for toward in (0, 2.0**power)]
     assert evaluate(numbers.four_places("x"), values, pa.float64()) == [f"{value:.4f}" for value in values]
 
 
 def test_proper_dates(evaluate):
-    odd = ["2025-02-29", "2025-2-28", "2025-02-28 ", "2025-02-28\n", "2025-02-28T00", "0000-01-01", "tomorrow", "", None]
+    odd = [
+        "2025-02-29",
+        "2025-2-28",
+        "2025-02-28 ",
+        "2025-02-28\n",
+        "2025-02-28T00",
+        "0000-01-01",
+        "tomorrow",
+        "",
+        None,
+    ]
     assert evaluate(dates.proper_date("x"), ["2024-02-29", *odd]) == [date(2024, 2, 29)] + [None] * len(odd)
 
 
@@ -98,14 +134,44 @@ def test_times_are_spelled_in_utc(evaluate):
         dates.utc_month: "%Y-%m",
     }
     for spell, pattern in spellings.items():
-        assert evaluate(spell("x"), moments, pa.timestamp("us", "UTC")) == [moment.strftime(pattern) for moment in moments]
+        assert evaluate(spell("x"), moments, pa.timestamp("us", "UTC")) == [
+            moment.strftime(pattern) for moment in moments
+        ]
 
 
 def test_only_one_whole_json_object_is_readable(evaluate):
     # The damaged documents are made up for this test.
-    whole = [b"{}", b' {"a": "x"}\n', b'{"a": 1, "a": [2]}', b'{"b": {"a": "deep"}, "n": 1e999}', json.dumps({"a": "\U0001f600\n"}).encode()]
-    damaged = [b"", b"null", b"[]", b'[{"a": "x"}]', b'{"a": "x"', b'{"a": "x",}', b'{"a": "x"} y', b"{}{}", b"{},{}", b"{}]}"]
-    damaged += [b"{'a': 'x'}", b'{"a": tru}', b'{"a": [1,, 2]}', b'{"b": "\\q"}', b'{"a": "\n"}', b'{"a": "\xe9"}', b'{"a": 01}', b"\xef\xbb\xbf{}"]
+    whole = [
+        b"{}",
+        b' {"a": "x"}\n',
+        b'{"a": 1, "a": [2]}',
+        b'{"b": {"a": "deep"}, "n": 1e999}',
+        json.dumps({"a": "\U0001f600\n"}).encode(),
+    ]
+    damaged = [
+        b"",
+        b"null",
+        b"[]",
+        b'[{"a": "x"}]',
+        b'{"a": "x"',
+        b'{"a": "x",}',
+        b'{"a": "x"} y',
+        b"{}{}",
+        b"{},{}",
+        b"{}]}",
+    ]
+    damaged += [
+        b"{'a': 'x'}",
+        b'{"a": tru}',
+        b'{"a": [1,, 2]}',
+        b'{"b": "\\q"}',
+        b'{"a": "\n"}',
+        b'{"a": "\xe9"}',
+        b'{"a": 01}',
+        b"\xef\xbb\xbf{}",
+    ]
     document = documents.parse_object("x", ["a"])
-    assert evaluate(f"{document} IS NOT NULL", whole + damaged, pa.binary()) == [True] * len(whole) + [False] * len(damaged)
+    assert evaluate(
+        f"{document} IS NOT NULL", whole + damaged, pa.binary()
+    ) == [True] * len(whole) + [False] * len(damaged)
     assert evaluate(documents.text_member(document, "a"), whole, pa.binary()) == [None, "x", None, None, "\U0001f600\n"]

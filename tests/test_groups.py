@@ -19,7 +19,9 @@ def rows(spark):
 def both_ways(rows, timeline):
     folds = {"sum": total("rare"), "count": total("1"), "max": greatest("rare"), "near": nearest("rare")}
     earlier = timeline.before(rows, **{f"{name}_before": fold for name, fold in folds.items()})
-    return timeline.after(earlier.where("count_before % 5 <> 1"), **{f"{name}_after": fold for name, fold in folds.items()})
+    return timeline.after(
+        earlier.where("count_before % 5 <> 1"), **{f"{name}_after": fold for name, fold in folds.items()}
+    )
 
 
 def test_sliced_groups_equal_plain_windows(rows, configured):
@@ -46,7 +48,9 @@ def test_no_slice_holds_much_of_a_hot_group(rows, configured):
 
 
 def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark, configured):
-    crowded = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS payload")
+    crowded = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS payload"
+    )
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",

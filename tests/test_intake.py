@@ -10,7 +10,10 @@ from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 from tests.support import NOON, add_rows, bag, form, run_sql, sql_dicts, stored, write_tables
 
-TABLE_SQL = {sheet.name: sheet.name.lower() for sheet in SHEETS} | {"Pricing": "pricing_table", "summary": "product_summary"}
+TABLE_SQL = {sheet.name: sheet.name.lower() for sheet in SHEETS} | {
+    "Pricing": "pricing_table",
+    "summary": "product_summary",
+}
 
 
 def contents(store: Store) -> dict:
@@ -52,22 +55,39 @@ def test_the_written_tables_hold_exactly_the_accepted_forms(spark, messy, tmp_pa
 def test_posted_fields_give_the_catalog_of_their_forms(spark, messy, messy_rows, tmp_path):
     gathered = intake.assemble_forms(spark, messy, tmp_path / "forms")["product_forms"]
     assert gathered.dtypes == Tables(spark, messy)["product_forms"].dtypes
-    source = write_tables(tmp_path, product_forms=gathered.toArrow().to_pylist(), vendor_registry=messy_rows["vendor_registry"])
+    source = write_tables(
+        tmp_path, product_forms=gathered.toArrow().to_pylist(), vendor_registry=messy_rows["vendor_registry"]
+    )
     outcomes = intake.intake_posted_fields(spark, messy, tmp_path / "out")["outcomes"]
     assert bag(outcomes.select(*intake.OUTCOME_COLUMNS)) == bag(run_sql(source, "build_catalog")[1])
 
 
 def test_a_scalar_takes_its_first_value_and_a_list_all(spark, tmp_path):
-    pairs = [("sku", None), ("sku", "late"), ("ext_code[]", "b"), ("ext_code", "stray"), ("ext_code[]", "b"), ("desc_code[]", None), (None, "x")]
+    pairs = [
+        ("sku", None),
+        ("sku", "late"),
+        ("ext_code[]", "b"),
+        ("ext_code", "stray"),
+        ("ext_code[]", "b"),
+        ("desc_code[]", None),
+        (None, "x"),
+    ]
     head = {"submission_id": 1, "batch_id": 1, "submitted_at": NOON}
     fields = [head | {"pos": pos, "field_name": name, "field_value": value} for pos, (name, value) in enumerate(pairs)]
     gathered = products.assemble_forms(spark, write_tables(tmp_path, form_fields=fields[::-1] + fields)).first()
-    assert (gathered.sku, gathered.list_entries, gathered.unknown_fields, gathered.lists_text) == ("", 3, 2, "desc_code=;ext_code=b|b")
+    assert (gathered.sku, gathered.list_entries, gathered.unknown_fields, gathered.lists_text) == (
+        "",
+        3,
+        2,
+        "desc_code=;ext_code=b|b",
+    )
 
 
 def test_a_core_charge_alone_makes_a_price_row_without_a_method(spark, tmp_path):
     source = write_tables(tmp_path, product_forms=[form(1, level_type=["Each", ""], level_core_list_price=["", "5"])])
-    rows = products.pricing_table(spark, source).select("pos", "pricing_method", "pricing_change_type", "pricing_amount", "core_cost")
+    rows = products.pricing_table(spark, source).select(
+        "pos", "pricing_method", "pricing_change_type", "pricing_amount", "core_cost"
+    )
     assert bag(rows) == bag([(0, "Net Cost Provided", "A", "10", ""), (1, "", "A", "", "")])
     assert products.product_summary(spark, source).first().pricing_methods == ", Net Cost Provided"
 
@@ -77,7 +97,12 @@ def test_appending_survives_a_stop_and_adds_nothing_twice(spark, tmp_path, stop_
         tmp_path,
         stored_items=[stored(2, sku="old"), stored(9, sku="foreign", vendor="Bolt & Co")],
         stored_prices=[stored(2, sku="old")] * 2,
-        product_forms=[form(1, vendor_name="Bolt & Co"), form(2, sku="old"), form(3, sku="new"), form(4, sku="foreign")],
+        product_forms=[
+            form(1, vendor_name="Bolt & Co"),
+            form(2, sku="old"),
+            form(3, sku="new"),
+            form(4, sku="foreign"),
+        ],
     )
     output = tmp_path / "out"
     with pytest.raises(InterruptedError), stop_before_publishing("quarantine"):
@@ -87,7 +112,9 @@ def test_appending_survives_a_stop_and_adds_nothing_twice(spark, tmp_path, stop_
     intake.append_to_batches(spark, source, output)
     add_rows(source, "product_forms", [form(0, sku="newer"), form(5, sku="new")])
     store = intake.append_to_batches(spark, source, output)
-    assert bag(batches.number_entries(store["entries"]).select("entry_no", "sku")) == bag(enumerate(["old", "foreign", "new", "newer"], 1))
+    assert bag(batches.number_entries(store["entries"]).select("entry_no", "sku")) == bag(
+        enumerate(["old", "foreign", "new", "newer"], 1)
+    )
     assert bag(store["Pricing"].select("sku")) == bag([["old"], ["new"], ["newer"]])
     assert bag(store["quarantine"].select("submission_id", "outcome", "blocked_by")) == bag(
         [(1, "vendor_mismatch", 2), (2, "duplicate_sku", 2), (4, "duplicate_sku", 9), (5, "duplicate_sku", 3)]

@@ -8,7 +8,9 @@ from partsdock.sources.store import Store
 from tests.support import bag, form, run_sql, stored, write_tables
 
 
-@pytest.mark.parametrize("job, table", [(master.apply_price_changes, "stored_prices"), (master.apply_detail_changes, "stored_details")])
+@pytest.mark.parametrize(
+    "job, table", [(master.apply_price_changes, "stored_prices"), (master.apply_detail_changes, "stored_details")]
+)
 def test_marks_in_overlapping_runs_and_any_order(spark, messy, messy_rows, tmp_path, job, table):
     rows = messy_rows[table]
     for run, part in enumerate([rows[::3], rows[::2], rows, rows]):
@@ -18,7 +20,9 @@ def test_marks_in_overlapping_runs_and_any_order(spark, messy, messy_rows, tmp_p
     assert bag(store["quarantine"]) == bag(job(spark, messy, tmp_path / "at once")["quarantine"]) != bag([])
 
 
-def test_an_interrupted_merge_leaves_the_old_master_and_a_repeated_one_the_same(spark, tmp_path, stop_before_publishing):
+def test_an_interrupted_merge_leaves_the_old_master_and_a_repeated_one_the_same(
+    spark, tmp_path, stop_before_publishing
+):
     source = write_tables(
         tmp_path,
         stored_items=[stored(8, sku="a", hazmat_flag="N"), stored(9, sku="a", hazmat_flag="Y"), stored(7, sku="b")],

@@ -1,10 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 from importlib.resources import files
-from inspect import getmembers, isfunction
 
 import pytest
 
@@ -12,10 +9,7 @@ from partsdock import queries
 from tests.support import bag, run_sql
 
 QUERIES = {
-    name: query
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    for name, query in getmembers(import_module(module.name), isfunction)
-    if query.__module__ == module.name and (files(queries) / "sql" / f"{name}.sql").is_file()
+    name: query for name, query in queries.all_queries().items() if (files(queries) / "sql" / f"{name}.sql").is_file()
 }
 
 # The queries that have a path of their own for hot groups.
@@ -41,7 +35,9 @@ def run_selected(request, spark, source: str) -> dict:
         result, (columns, rows) = QUERIES[name](spark, source), run_sql(source, name)
         return (result.columns, bag(result)), (columns, bag(rows))
 
-    selected = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [
+        item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames
+    ]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in selected}
 

@@ -24,7 +24,8 @@ def columns_read(plan: str) -> set[str]:
 
 def all_verdicts(spark, source):
     tables = Tables(spark, source)
-    return validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes()).where("ok")
+    levels = "size(level_type) AS levels"
+    return validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes(), levels).where("ok")
 
 
 @pytest.mark.parametrize("query", [all_verdicts, products.pricing_table, products.product_summary, products.packages])
@@ -34,6 +35,13 @@ def test_work_within_a_form_is_one_scan_without_shuffle_or_python(plan_of, query
     assert plan.count("product_forms.parquet") == 1
 
 
+def test_a_registry_too_big_to_broadcast_shuffles_no_lists(plan_of, configured):
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        above_the_shuffle, shuffle, _ = plan_of(all_verdicts).partition("Exchange hashpartitioning")
+    assert shuffle
+    assert "level_type#" not in above_the_shuffle
+
+
 @pytest.mark.parametrize("query", [all_verdicts, checks.check_barcode])
 def test_rules_are_evaluated_once(plan_of, query):
     assert plan_of(query).count("upc_length") == 1

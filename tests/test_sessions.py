@@ -5,7 +5,7 @@ from itertools import product
 from partsdock.operators import sessions
 from partsdock.plans import exports
 from partsdock.queries import batches
-from partsdock.session import materialize
+from partsdock.sources.scratch import materialize
 from partsdock.sources.tables import Tables
 from tests import one_by_one
 from tests.support import NOON, bag, form, read_rows, sql_dicts, write_tables
@@ -35,11 +35,23 @@ def fates(history: list[one_by_one.Batch]) -> list[tuple]:
 def test_every_session_of_seven_requests(spark, tmp_path):
     scripts = product(["add", "generate", "download", "reset"], repeat=7)
     events = [
-        {"event_id": step * 10**6 + number, "session_id": str(number), "event_at": NOON, "action_name": action, "submission_id": (step * number) % 5}
+        {
+            "event_id": step * 10**6 + number,
+            "session_id": str(number),
+            "event_at": NOON,
+            "action_name": action,
+            "submission_id": (step * number) % 5,
+        }
         for number, script in enumerate(scripts)
         for step, action in enumerate(script)
     ]
-    forms = [form(0), form(1), form(2, sku="S1"), form(3, vendor_name="Bolt & Co"), form(4, sku="S1", vendor_name="Bolt & Co")]
+    forms = [
+        form(0),
+        form(1),
+        form(2, sku="S1"),
+        form(3, vendor_name="Bolt & Co"),
+        form(4, sku="S1", vendor_name="Bolt & Co"),
+    ]
     source = write_tables(tmp_path, session_events=events, product_forms=forms)
     assert bag(batches.replay_sessions(spark, source)) == bag(expected_replay(source)[0])
 

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from partsdock.plans import inventory
-from partsdock.session import materialize, work_folder
 from partsdock.sources import store as store_module
 from partsdock.sources.lake import Lake
+from partsdock.sources.scratch import materialize, scratch_space, work_folder
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 from tests.support import bag, files_in, sha256
@@ -23,6 +23,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_removes_its_own_intermediate_results_and_nothing_else(spark):
+    def folder_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    before = folder_of(materialize(spark.range(1)))
+    with scratch_space():
+        outer = folder_of(materialize(spark.range(1)))
+        with scratch_space():
+            inner = folder_of(materialize(spark.range(1)))
+        assert (outer.exists(), inner.exists()) == (True, False)
+    assert (before.exists(), outer.exists()) == (True, False)
+
+
 def test_a_cluster_gets_no_machine_local_work_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -54,6 +67,15 @@ def test_a_failed_commit_leaves_the_old_tables(spark, tmp_path):
     assert [Store(spark, tmp_path)[name].count() for name in "ab"] == [1, 1]
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path):
+    first, second = Store(spark, tmp_path), Store(spark, tmp_path)
+    with first.commit(writer=1):
+        pass
+    with pytest.raises(FileExistsError), second.commit(writer=2):
+        pass
+    assert Store(spark, tmp_path).notes == {"writer": 1}
+
+
 @pytest.fixture(scope="module")
 def messy_lake(spark, messy, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("lake")
@@ -65,10 +87,14 @@ def test_a_restored_lake_has_every_byte(messy_lake, messy_rows):
     assert files_in(messy_lake) == {row["object_path"]: row["file_bytes"] for row in messy_rows["lake_objects"]}
 
 
-@pytest.mark.parametrize("limit", [{}, {"vendor": "Acme"}, {"kind": "notifymarker"}, {"vendor": "Pièces 100% #2", "kind": "logs"}], ids=str)
+@pytest.mark.parametrize(
+    "limit", [{}, {"vendor": "Acme"}, {"kind": "notifymarker"}, {"vendor": "Pièces 100% #2", "kind": "logs"}], ids=str
+)
 def test_a_folder_scans_like_the_table(spark, messy, messy_lake, tmp_path, limit):
     from_table = inventory.scan_objects(spark, messy, tmp_path / "a", **limit)["inventory"].drop("modified_at")
-    from_folder = inventory.scan_objects(spark, messy, tmp_path / "b", messy_lake, **limit)["inventory"].drop("modified_at")
+    from_folder = inventory.scan_objects(
+        spark, messy, tmp_path / "b", messy_lake, **limit
+    )["inventory"].drop("modified_at")
     assert bag(from_folder) == bag(from_table) != bag([])
     assert all(row[column] == value for row in from_folder.collect() for column, value in limit.items())
 

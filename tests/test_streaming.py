@@ -15,7 +15,7 @@ from partsdock.sources.tables import Tables
 from partsdock.streaming import assets, forms, uploads
 from partsdock.streaming.runner import Pace
 from tests import one_by_one
-from tests.support import add_rows, bag, files_in, read_rows, run_sql, sha256, write_tables
+from tests.support import STAMP, add_rows, bag, files_in, later, read_rows, run_sql, sha256, upload, write_tables
 from tests.test_sessions import expected_replay
 
 PIECES = 4
@@ -33,7 +33,9 @@ def feed(spark, messy_rows, tmp_path, stop_before_publishing):
 
     def run(job: Callable[..., Store], table: str, **pieces: list[list[dict]]) -> Store:
         source = write_tables(tmp_path / "in", **(messy_rows | {name: parts[0] for name, parts in pieces.items()}))
-        start = partial(job, spark, source, tmp_path / "out", pace=Pace(checkpoint=str(tmp_path / "progress"), max_files=1))
+        start = partial(
+            job, spark, source, tmp_path / "out", pace=Pace(checkpoint=str(tmp_path / "progress"), max_files=1)
+        )
         start()
         for number in range(1, PIECES):
             for name, parts in pieces.items():
@@ -81,22 +83,41 @@ def test_uploads_in_any_order_leave_the_lake_of_the_batch_job(spark, feed, messy
 
 
 def test_marker_feed(feed, messy, messy_rows):
-    store = feed(uploads.stream_marker_feed, "queue", lake_objects=[messy_rows["lake_objects"][n::PIECES] for n in range(PIECES)])
+    store = feed(
+        uploads.stream_marker_feed, "queue", lake_objects=[messy_rows["lake_objects"][n::PIECES] for n in range(PIECES)]
+    )
     assert_matches_sql(store["queue"], messy, "stream_marker_feed")
     markers = sum("/notifymarker/" in row["object_path"] for row in messy_rows["lake_objects"])
     assert store["quarantine"].count() == markers - sum(row.markers for row in store["queue"].collect()) > 0
 
 
+def test_the_marker_folder_of_a_lake_can_be_watched(spark, tmp_path):
+    for number, route in enumerate(["opticat", "non-opticat"]):
+        source = write_tables(
+            tmp_path / route, feed_uploads=[upload(number, route, vendor="é 100% #2", received_at=later(-number))]
+        )
+        landing.ingest_uploads(spark, source, tmp_path / "landed", tmp_path / "lake")
+        queue = uploads.stream_marker_feed(spark, source, tmp_path / "out", tmp_path / "lake")["queue"]
+    latest_marker = f"bronze/raw/notifymarker/é 100% #2_{STAMP}.json"
+    assert bag(queue.select("markers", "announced_files", "latest_marker")) == bag([(2, 3, latest_marker)])
+
+
 def test_uploads_meet_selections_that_come_earlier_or_later(feed, messy, messy_rows):
     pieces = {name: cut(messy_rows[name], repeats=5) for name in ("feed_uploads", "asset_selections")}
-    assert_matches_sql(feed(uploads.stream_upload_asset_pairs, "pairs", **pieces)["pairs"], messy, "stream_upload_asset_pairs")
+    assert_matches_sql(
+        feed(uploads.stream_upload_asset_pairs, "pairs", **pieces)["pairs"], messy, "stream_upload_asset_pairs"
+    )
 
 
 def test_asset_sync(spark, feed, messy, messy_rows, tmp_path):
     lake = Lake(spark, tmp_path / "lake")
     lake.restore(Tables(spark, messy)["lake_objects"])
     selections = one_by_one.in_id_order(messy_rows["asset_selections"], "selection_id")
-    store = feed(partial(assets.stream_asset_sync, lake=lake.root, scan_lake=True), "outcomes", asset_selections=cut(selections, repeats=5))
+    store = feed(
+        partial(assets.stream_asset_sync, lake=lake.root, scan_lake=True),
+        "outcomes",
+        asset_selections=cut(selections, repeats=5),
+    )
 
     files = {row["object_path"]: row["file_bytes"] for row in messy_rows["lake_objects"]}
     assert bag(store["outcomes"]) == bag(one_by_one.sync_assets(selections, files))
@@ -106,8 +127,12 @@ def test_asset_sync(spark, feed, messy, messy_rows, tmp_path):
     assert dict(store["archives"].where("sha256 IS NOT NULL").select("object_path", "sha256").collect()) == archives
 
 
-@pytest.mark.parametrize("job, table", [(uploads.stream_marker_feed, "queue"), (forms.stream_rule_failures, "daily_failures")])
-def test_a_micro_batch_that_was_published_is_not_applied_again(spark, messy, tmp_path, stop_after_publishing, job, table):
+@pytest.mark.parametrize(
+    "job, table", [(uploads.stream_marker_feed, "queue"), (forms.stream_rule_failures, "daily_failures")]
+)
+def test_a_micro_batch_that_was_published_is_not_applied_again(
+    spark, messy, tmp_path, stop_after_publishing, job, table
+):
     with pytest.raises(StreamingQueryException, match="stopped by the test"), stop_after_publishing():
         job(spark, messy, tmp_path)
     store = job(spark, messy, tmp_path)
@@ -120,4 +145,6 @@ def test_sample_data_in_one_piece(spark, sample_data):
     assert bag(streams.stream_batches(spark, source)) == bag(expected_replay(source)[0])
     assert_matches_sql(streams.stream_uploads(spark, source), source, "ingest_uploads")
     files = {row["object_path"]: row["file_bytes"] for row in read_rows(source, "lake_objects")}
-    assert bag(streams.stream_asset_sync(spark, source)) == bag(one_by_one.sync_assets(read_rows(source, "asset_selections"), files))
+    assert bag(streams.stream_asset_sync(spark, source)) == bag(
+        one_by_one.sync_assets(read_rows(source, "asset_selections"), files)
+    )
