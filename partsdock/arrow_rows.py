@@ -1,0 +1,19 @@
+"""Streaming rows into and out of `mapInArrow` tasks, a batch at a time."""
+
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import pyarrow as pa
+
+ROWS_PER_BATCH = 10_000
+
+
+def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def record_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A field that a row lacks is null."""
+    for part in batched(rows, ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(part, schema)

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from partsdock.plans import assets, estimates, exports, feeds, intake, inventory, landing, master
+from partsdock.plans import assets, estimates, exports, feeds, intake, inventory, landing, master, sessions
 from partsdock.queries import all_queries
 from partsdock.session import build_session
 from partsdock.sources.scratch import scratch_space
@@ -33,6 +33,7 @@ JOBS: tuple[Callable[..., Store], ...] = (
     intake.build_catalog,
     intake.intake_posted_fields,
     intake.append_to_batches,
+    sessions.replay_sessions,
     exports.export_catalog,
     exports.export_typed_prices,
     exports.export_batch_workbooks,

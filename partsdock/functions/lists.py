@@ -1,6 +1,6 @@
-"""Parallel lists. A null list is an empty one."""
+"""Lists and structs. A null list is an empty one."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 
 def length_of(values: str) -> str:
@@ -23,6 +23,10 @@ def struct_of(values: Iterable[str]) -> str:
     return f"struct({', '.join(values)})"
 
 
+def named_struct(fields: Mapping[str, str]) -> str:
+    return struct_of(f"{value} AS `{name}`" for name, value in fields.items())
+
+
 def let(name: str, value: str, result: str) -> str:
     """`result`, in which `name` stands for `value`. The value is computed once, however often it is used."""
     return f"transform(array({value}), {name} -> {result})[0]"

@@ -3,11 +3,14 @@
 Whether a file is reused depends on the exact paths and hashes present at that moment, so this is a true sequence.
 Spark does the wide work: it hashes the files, picks out the stored archives that any of them could match or
 overwrite, and counts the rest. What a task then walks through, as a sorted stream, is names and hashes only.
+
+A hot vendor's sequence is also cut into stretches that run side by side. A selection of nothing but new content
+replaces all archives whatever came before, so the sequence can start afresh from it.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -15,13 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from partsdock.arrow_rows import record_batches
 from partsdock.functions.paths import archive_blob_path, to_object_path
 from partsdock.operators.assets import reject_reason
-from partsdock.operators.groups import aggregate, lookup, union_all
+from partsdock.operators.groups import Groups, aggregate, lookup, total, union_all
 from partsdock.sources.scratch import materialize
 
-_ROWS_PER_BATCH = 10_000
-
 # A task reports an outcome per selection, and the archives that the vendor is left with, whose outcome is null.
 _REPORT = pa.schema(
     [
@@ -88,11 +90,15 @@ class _Shelf:
         return report | {"outcome": "synced", "deleted": self.keep_only(needed)}
 
 
-def _sync_vendor(vendor: str, rows: Iterable[dict]) -> Iterator[dict]:
+def _sync_stretch(vendor: str, rows: Iterable[dict]) -> Iterator[dict]:
     shelf = _Shelf()
     for row in rows:
         if row["files"] is not None:
-            yield shelf.sync(row["selection_id"], row["files"]) | {"vendor": vendor}
+            report = shelf.sync(row["selection_id"], row["files"])
+            if row["role"] != "opens":
+                yield report | {"vendor": vendor}
+            if row["role"] == "closes":
+                return
         elif row["object_path"] is not None:
             shelf.put({"object_path": row["object_path"], "sha256": row["sha256"]})
         else:
@@ -100,11 +106,34 @@ def _sync_vendor(vendor: str, rows: Iterable[dict]) -> Iterator[dict]:
     yield from (archive | {"vendor": vendor} for archive in shelf.archives.values())
 
 
-def _sync_vendors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sync_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-    reports = chain.from_iterable(_sync_vendor(vendor, own) for vendor, own in groupby(rows, itemgetter("vendor")))
-    while part := list(islice(reports, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(part, _REPORT)
+    stretches = groupby(rows, itemgetter("vendor", "stretch"))
+    return record_batches(chain.from_iterable(_sync_stretch(vendor, own) for (vendor, _), own in stretches), _REPORT)
+
+
+def _in_stretches(running: DataFrame, archives: DataFrame) -> DataFrame:
+    """Add `stretch` and `role`. A selection that starts afresh closes one stretch and, once more, opens the next."""
+    vendors = Groups.of(running, "vendor")
+    if not vendors.hot:
+        return running.selectExpr("*", "0L AS stretch", "string(NULL) AS role")
+
+    files = running.where(vendors.is_hot).selectExpr("vendor", "selection_id", "inline(files)")
+    sightings = union_all([files, archives.where(vendors.is_hot)]).selectExpr(
+        "vendor", "sha256 AS file_hash", "selection_id"
+    )
+    hashes = aggregate(
+        sightings, ["vendor", "file_hash"], stored="bool_or(selection_id IS NULL)", since="min(selection_id)"
+    )
+    is_new = "(stored OR since < selection_id) IS NOT TRUE AND target IS NOT NULL AND sha256 IS NOT NULL"
+    fresh = aggregate(lookup(files, hashes, ["vendor", "file_hash"]), ["selection_id"], afresh=f"bool_and({is_new})")
+    numbered = vendors.in_order(
+        materialize(running.join(fresh, "selection_id", "left")),
+        ["selection_id"],
+        lambda rows, timeline: timeline.before(rows, cuts=total("int(afresh)")),
+    )
+    roles = "if(afresh, map(cuts, 'closes', cuts + 1, 'opens'), map(cuts, NULL))"
+    return numbered.selectExpr(*running.columns, f"explode({roles}) AS (stretch, role)")
 
 
 def _archives_in_play(archives: DataFrame, running: DataFrame) -> DataFrame:
@@ -130,12 +159,10 @@ def sync_in_turn(selections: DataFrame, archives_of: Callable[[DataFrame], DataF
     )
     running = hashed.where("NOT rejected").drop("rejected")
     archives = archives_of(running.select("vendor").distinct())
-    turns = union_all([_archives_in_play(archives, running), running])
-    report = materialize(
-        turns.repartition("vendor").sortWithinPartitions("vendor", "selection_id").mapInArrow(
-            _sync_vendors, from_arrow_schema(_REPORT)
-        )
-    )
+    stored = _archives_in_play(archives, running).selectExpr("*", "0L AS stretch")
+    turns = union_all([stored, _in_stretches(running, archives)]).repartition("vendor", "stretch")
+    in_order = turns.sortWithinPartitions("vendor", "stretch", "selection_id")
+    report = materialize(in_order.mapInArrow(_sync_stretches, from_arrow_schema(_REPORT)))
 
     counts = ("reused", "uploaded", "deleted")
     rejected = hashed.where("rejected").selectExpr(

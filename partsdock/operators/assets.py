@@ -20,6 +20,8 @@ from partsdock.sources.scratch import materialize
 # 1.98 GiB, the largest archive that a browser uploads reliably.
 MAX_ARCHIVE_BYTES = 2_126_008_811
 
+KEEPS_NOTHING = f"({length_of('array_compact(keep_blob_paths)')} = 0)"
+
 
 def reject_reason(limit: int = MAX_ARCHIVE_BYTES) -> str:
     """SQL: why a whole selection is turned away, or null. One file that claims to exceed `limit` is enough."""
@@ -109,6 +111,20 @@ def file_actions(selections: DataFrame, archives: DataFrame, only: DataFrame | N
     )
 
 
+def false_hash_claims(selections: DataFrame, archives: DataFrame) -> DataFrame:
+    """Files whose claimed hash isn't that of their bytes, with the archive that the sync would wrongly reuse."""
+    files = chosen_files(selections, sha256="sha2(file_bytes, 256)").distinct()
+    false_claims = materialize(files).where("sha256 <> coalesce(file_hash, '')")
+    return match_existing(false_claims, archives).selectExpr(
+        "selection_id",
+        "pos",
+        """CASE WHEN coalesce(file_hash, '') = '' THEN 'missing'
+                WHEN lower(file_hash) = sha256 THEN 'upper_case'
+                ELSE 'other_content' END AS finding""",
+        "existing AS wrongly_reused",
+    )
+
+
 def keep_sets(actions: DataFrame) -> DataFrame:
     """Per selection: its archives' blob paths in file order, whether any was uploaded and whether all succeeded."""
     return aggregate(
@@ -212,7 +228,7 @@ def serve_cleanup_requests(requests: DataFrame, archives: DataFrame) -> DataFram
     """
     named = requests.where("vendor <> ''")
     heads = named.selectExpr(
-        "request_id", "vendor", f"{length_of('array_compact(keep_blob_paths)')} = 0 AS keeps_nothing"
+        "request_id", "vendor", f"{KEEPS_NOTHING} AS keeps_nothing"
     ).distinct()
     turns = materialize(
         Groups.of(named, "vendor").in_order(

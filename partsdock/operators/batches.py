@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from partsdock.functions.text import filled
 from partsdock.operators.groups import Groups, aggregate, total, union_all
 
 # Of two rows with this struct, the smaller came first: items a batch already holds, then new forms.
@@ -84,6 +85,15 @@ def stored_entries(items: DataFrame, prices: DataFrame, details: DataFrame) -> D
     )
 
 
+def stored_summary(items: DataFrame, prices: DataFrame) -> DataFrame:
+    """The product summary of stored items, whose forms are gone, from the labels in their price rows."""
+    labels = "array_join(sort_array(collect_set(coalesce(pricing_method, ''))), ', ')"
+    methods = aggregate(prices, ["submission_id"], pricing_methods=labels)
+    return items.join(methods, "submission_id", "left").selectExpr(
+        "submission_id", "batch_id", "vendor", "sku", *filled("product_status", "pricing_methods")
+    )
+
+
 def exportable_batches(items: DataFrame, prices: DataFrame, details: DataFrame) -> DataFrame:
     """Per stored batch: its row counts, whether it has prices to export, and what half-finished writes left."""
     per_product = aggregate(_row_marks(items, prices, details), ["batch_id", "submission_id"], **_ROW_COUNTS)

@@ -41,16 +41,12 @@ def assemble_forms(fields: DataFrame) -> DataFrame:
         slotted,
         ["submission_id"],
         opening="min(struct(pos, batch_id, submitted_at))",
-        posts=f"sort_array(collect_list(struct(slot, pos, if(slot = 0, '', {or_empty('field_value')}) AS value)))",
+        posts=f"sort_array(collect_set(struct(slot, pos, if(slot = 0, '', {or_empty('field_value')}) AS value)))",
     )
-    once = gathered.selectExpr(
+    runs = gathered.selectExpr(
         "submission_id",
         "opening.batch_id",
         "opening.submitted_at",
-        "filter(posts, (post, i) -> i = 0 OR post.pos <> posts[i - 1].pos) AS posts",
-    )
-    runs = once.selectExpr(
-        "* EXCEPT (posts)",
         "posts.slot AS slots",
         "posts.value AS entries",
         "filter(sequence(0, size(posts) - 1), i -> i = 0 OR posts[i].slot <> posts[i - 1].slot) AS starts",

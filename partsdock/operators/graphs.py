@@ -5,13 +5,14 @@ Every pass is written to the shared work folder, which keeps plans short and sur
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, groupby, islice
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from partsdock.arrow_rows import record_batches, tuples_of
 from partsdock.operators.groups import Groups, aggregate, lookup, union_all
 from partsdock.sources.scratch import materialize, materialize_and_count
 
@@ -19,7 +20,6 @@ BLOCK_LINKS_SETTING = "spark.partsdock.graphBlockLinks"
 DEFAULT_BLOCK_LINKS = 1_000_000
 
 _NEAREST = pa.schema([("node", pa.string()), ("source", pa.string()), ("hops", pa.int32())])
-_ROWS_PER_BATCH = 10_000
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -113,10 +113,8 @@ def _search_component(rows: Iterable[tuple[str, str, str, bool, bool]]) -> Itera
 
 
 def _search_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
-    found = chain.from_iterable(_search_component(links) for _, links in groupby(rows, itemgetter(0)))
-    while part := list(islice(found, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(part, _NEAREST)
+    components = groupby(tuples_of(batches), itemgetter(0))
+    return record_batches(chain.from_iterable(_search_component(links) for _, links in components), _NEAREST)
 
 
 def _search_by_joins(steps: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -104,8 +104,5 @@ def contested_paths(claims: DataFrame, rank: str) -> DataFrame:
 
 
 def without_losers(files: DataFrame, contested: DataFrame, rank: str) -> DataFrame:
-    """Drop the files that a later one would overwrite, so that the result doesn't depend on the order of tasks.
-
-    Few paths are contested. Once written, they are normally small enough to broadcast, and no content is shuffled.
-    """
+    """Drop the files that a later one would overwrite, so that the result doesn't depend on the order of tasks."""
     return files.join(contested, "object_path", "left").where(f"winner IS NULL OR winner = {rank}").drop("winner")

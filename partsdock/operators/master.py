@@ -99,15 +99,26 @@ def status_history(items: DataFrame) -> DataFrame:
     )
 
 
+def _current_barcodes(items: DataFrame) -> DataFrame:
+    coded = current_items(items, ["barcode_number"]).where(matches("barcode_number", "[0-9]{12}|[0-9]{14}"))
+    return coded.selectExpr(*PRODUCT_KEY, "lpad(barcode_number, 14, '0') AS gtin")
+
+
 def barcode_conflicts(items: DataFrame) -> DataFrame:
     """Current products whose barcode, padded to a 14-digit GTIN, another current product has too."""
-    coded = current_items(items, ["barcode_number"]).where(matches("barcode_number", "[0-9]{12}|[0-9]{14}"))
-    products = coded.selectExpr(*PRODUCT_KEY, "lpad(barcode_number, 14, '0') AS gtin")
+    products = _current_barcodes(items)
     claims = aggregate(products, ["gtin"], product_count="count(*)", vendor_count="count(DISTINCT vendor)")
     shared = lookup(products, claims.where("product_count > 1"), ["gtin"], "inner")
     return shared.select(*PRODUCT_KEY, "gtin", "product_count", "vendor_count")
 
 
+def wrong_check_digits(items: DataFrame) -> DataFrame:
+    """Current products whose barcode doesn't end in its GS1 check digit. Validation tests only the length."""
+    weighted = " + ".join(f"{3 if place % 2 else 1} * (ascii(substr(gtin, {place}, 1)) - 48)" for place in range(1, 14))
+    checked = _current_barcodes(items).selectExpr("*", f"pmod(-({weighted}), 10) AS check_digit")
+    return checked.where("right(gtin, 1) <> string(check_digit)")
+
+
 def sku_spelling_variants(items: DataFrame) -> DataFrame:
     """A vendor's SKUs that differ only in case, spaces or punctuation, with the spelling it uses most."""
     bare = "translate(sku, ' -._/', '')"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from partsdock.functions.dates import proper_date
 from partsdock.functions.lists import array_of
-from partsdock.functions.numbers import MONEY, is_plain
-from partsdock.functions.text import filled, matches, or_empty
+from partsdock.functions.numbers import MONEY, is_plain, to_double
+from partsdock.functions.text import any_of, filled, matches, or_empty
 from partsdock.model import PRICE_LINE_KEY, PRODUCT_KEY
 from partsdock.operators.groups import Groups, aggregate, greatest, latest, lookup, nearest, total
 from partsdock.session import shuffle_partitions
@@ -112,6 +112,25 @@ def overlapping_offers(prices: DataFrame) -> DataFrame:
     )
 
 
+def implausible_prices(prices: DataFrame) -> DataFrame:
+    """Prices that pass validation, which only asks for numbers and compares dates as text, but can't be meant."""
+    figures = {"net": "pricing_amount", "list": "list_price", "jobber": "jobber_price", "core": "core_cost"}
+    dates = ("effective_date", "start_date", "end_date")
+    # Spark ranks NaN above every number, so it is kept out of the comparisons.
+    flaws = {
+        "not_finite": any_of(f"abs({name}) >= double('inf')" for name in figures),
+        "negative": any_of(f"{name} < 0" for name in figures),
+        "zero_amount": "net = 0",
+        "net_above_list": "NOT isnan(net) AND net > list",
+        "jobber_above_list": "NOT isnan(jobber) AND jobber > list",
+        "improper_date": any_of(f"{name} <> '' AND {proper_date(name)} IS NULL" for name in dates),
+    }
+    place = ("submission_id", "pos", *PRODUCT_KEY)
+    typed = prices.selectExpr(*place, *dates, *(f"{to_double(column)} AS {name}" for name, column in figures.items()))
+    findings = array_of(f"if({condition}, '{name}', NULL)" for name, condition in flaws.items())
+    return typed.selectExpr(*place, f"explode(array_compact({findings})) AS finding").distinct()
+
+
 def tier_conflicts(prices: DataFrame) -> DataFrame:
     """Quantity tiers of one submission that are inverted, overlap earlier tiers or leave a gap after them."""
     ladder = ["submission_id", "pricing_method", "pricing_type", "currency"]

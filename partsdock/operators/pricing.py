@@ -1,12 +1,12 @@
 """The Pricing table: a row per price level, filled according to the level's pricing method."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
-from partsdock.functions.lists import length_of, let, struct_of
+from partsdock.functions.lists import length_of, let, named_struct
 from partsdock.functions.numbers import four_places, to_double
-from partsdock.functions.text import any_of, case_of, or_empty, quote, trimmed
+from partsdock.functions.text import any_of, case_of, is_member, or_empty, quote, trimmed
 from partsdock.model import EHC_FEES, PRICING
 from partsdock.operators.forms import OWNER, entry_at_i
 from partsdock.sources.codes import CodeLists
@@ -112,7 +112,7 @@ def _discounted(base: str, discount: str) -> str:
     """The net price to four places. An empty discount is none; if either is no number, the base stays as typed."""
     net = f"{to_double('given.base')} * (1 - if(given.discount = '', 0, {to_double('given.discount')}))"
     amount = f"coalesce({let('net', net, four_places('net'))}, given.base)"
-    return let("given", f"struct({base} AS base, {discount} AS discount)", amount)
+    return let("given", named_struct({"base": base, "discount": discount}), amount)
 
 
 def _method_cells(method: str) -> dict[str, str]:
@@ -125,45 +125,36 @@ def _method_cells(method: str) -> dict[str, str]:
     return cells
 
 
-def _by_method(methods: Sequence[str], columns: Sequence[str], shared: dict[str, str], others: bool) -> str:
-    """The level's row as a struct. Each method has its own branch, so a level touches only that method's lists."""
-
-    def row(cells: dict[str, str]) -> str:
-        return struct_of(f"{cells.get(column, quote(''))} AS {column}" for column in columns)
-
-    branches = {method: row(shared | _method_cells(method)) for method in methods}
-    return case_of("method", branches, otherwise=row(shared) if others else "NULL")
-
-
 def _method_columns(methods: Iterable[str]) -> list[str]:
     filled = {column for method in methods for column in _method_cells(method)}
     return [column for column in PRICING.columns if column in filled]
 
 
+def _level_rows(wanted: str, header: dict[str, str], methods: Collection[str]) -> str:
+    """A generator of the `wanted` levels: `pos`, the `header` cells and, in the struct `own`, the method's cells.
+
+    Each method has its own branch, so a level touches only that method's lists.
+    """
+    blank = dict.fromkeys(_method_columns(methods), "''")
+    branches = {method: named_struct(blank | _method_cells(method)) for method in methods}
+    row = named_struct({"pos": "i", **header, "own": case_of("method", branches, otherwise=named_struct(blank))})
+    return f"inline(array_compact({for_each_level(f'if({wanted}, {row}, NULL)')}))"
+
+
 def method_prices(forms: DataFrame, *methods: str) -> DataFrame:
     """The levels of some pricing methods with just the columns those fill. Other methods' lists aren't read."""
-    place = {"pos": "i", "method_code": "method"}
-    rows = for_each_level(_by_method(methods, [*place, *_method_columns(methods)], place, others=False))
-    return forms.selectExpr("submission_id", f"inline(array_compact({rows}))")
+    rows = _level_rows(is_member("method", methods), {"method_code": "method"}, methods)
+    return forms.selectExpr("submission_id", rows).selectExpr("* EXCEPT (own)", "own.*")
 
 
 def pricing_table(forms: DataFrame, codes: CodeLists) -> DataFrame:
     """All 35 Pricing columns for every level that holds something. Cells that a method doesn't fill are ''."""
-    header = _level_cells(HEADER_CELLS) | {"pos": "i", "pricing_method": codes.label("pricing_method", "method")}
-    own_columns = _method_columns(METHOD_CELLS)
-    fields = header | {"own": _by_method(list(METHOD_CELLS), own_columns, {}, others=True)}
-    rows = for_each_level(
-        f"if({_LEVEL_IS_PRICED}, {struct_of(f'{sql} AS {name}' for name, sql in fields.items())}, NULL)"
-    )
-    cells = {
-        **{column: f"own.{column}" for column in own_columns},
-        "pricing_change_type": "if(pricing_change_type = '', 'A', pricing_change_type)",
-        "multiplier": "''",
-    }
-    levels = forms.selectExpr(*OWNER, f"inline(array_compact({rows}))")
-    return levels.selectExpr(
-        "submission_id", "batch_id", "pos", *(f"{cells.get(name, name)} AS {name}" for name in PRICING.columns)
-    )
+    header = _level_cells(HEADER_CELLS)
+    header["pricing_method"] = codes.label("pricing_method", "method")
+    header["pricing_change_type"] = let("mark", header["pricing_change_type"], "if(mark = '', 'A', mark)")
+    levels = forms.selectExpr(*OWNER, _level_rows(_LEVEL_IS_PRICED, header, METHOD_CELLS))
+    flat = levels.selectExpr("*", "own.*", "'' AS multiplier")
+    return flat.selectExpr("submission_id", "batch_id", "pos", *PRICING.columns)
 
 
 def product_summary(forms: DataFrame, codes: CodeLists) -> DataFrame:

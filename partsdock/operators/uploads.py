@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partsdock.functions.dates import iso_time, path_time
-from partsdock.functions.lists import array_of
+from partsdock.functions.lists import array_of, named_struct
 from partsdock.functions.paths import (
     APPROVED,
     RAW,
@@ -164,8 +164,7 @@ def feed_files(uploads: DataFrame) -> DataFrame:
 
 
 def _documents(plan: DataFrame, path_column: str, members: dict[str, str]) -> DataFrame:
-    fields = ", ".join(f"{quote(name)}, {value}" for name, value in members.items())
-    document = f"binary(to_json(named_struct({fields}), map('ignoreNullFields', 'true')))"
+    document = f"binary(to_json({named_struct(members)}, map('ignoreNullFields', 'true')))"
     return plan.where(f"{path_column} IS NOT NULL").selectExpr(
         "upload_id", f"{path_column} AS object_path", f"{document} AS file_bytes"
     )

@@ -1,0 +1,79 @@
+"""Which batches get a workbook, under what name, and with which rows.
+
+Workbooks made in the same second have the same name, so each `workbook` path has a folder of its own.
+"""
+
+from pyspark.sql import DataFrame
+
+from partsdock.functions.dates import path_time
+from partsdock.functions.lists import array_of
+from partsdock.functions.text import quote
+from partsdock.model import ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS
+from partsdock.operators.groups import aggregate, lookup
+
+# An aggregate: the number of rows in each sheet, in workbook order.
+_SHEET_SIZES = array_of(f"count_if(sheet_no = {number})" for number in SHEET_NUMBERS.values())
+
+
+def _size_of(sheet_name: str) -> str:
+    return f"sheet_sizes[{SHEET_NUMBERS[sheet_name]}]"
+
+
+def _file_name(timestamp: str) -> str:
+    return f"concat('single_products_batch_', {path_time(timestamp)}, '.xlsx')"
+
+
+def _workbook(id_column: str) -> str:
+    return f"concat('workbooks/{id_column}=', {id_column}, '/', file_name) AS workbook"
+
+
+def plan_batch_workbooks(row_places: DataFrame, max_rows: int) -> DataFrame:
+    """Each stored batch with its `sheet_sizes` and `status`, and a `file_name` and `workbook` if it gets one."""
+    batches = aggregate(row_places, ["batch_id"], sheet_sizes=_SHEET_SIZES, stored_at="max(stored_at)")
+    judged = batches.selectExpr(
+        "*",
+        f"""CASE WHEN {_size_of(PRICING.name)} = 0 THEN 'no_prices'
+                 WHEN array_max(sheet_sizes) > {max_rows} THEN 'too_large'
+                 ELSE 'written' END AS status""",
+    )
+    named = judged.selectExpr("*", f"if(status = 'written', {_file_name('stored_at')}, NULL) AS file_name")
+    return named.selectExpr("*", _workbook("batch_id"))
+
+
+def sheet_report(books: DataFrame, digests: DataFrame) -> DataFrame:
+    """Eight rows for each planned batch, with the `digest` of every sheet that was written."""
+    sizes = f"map_from_arrays({array_of(map(quote, SHEET_NUMBERS))}, sheet_sizes)"
+    sheets = books.selectExpr("*", f"explode({sizes}) AS (sheet, data_rows)")
+    checked = sheets.join(digests, ["workbook", "sheet"], "left")
+    return checked.select("batch_id", "sheet", "status", "file_name", "data_rows", "digest")
+
+
+def exported_products(replayed: DataFrame) -> DataFrame:
+    """The products of generated batches. `event_id` is the generating request and `added_by` the adding one."""
+    batch = ["session_id", "batch_no"]
+    exports = replayed.where("outcome = 'exported'")
+    adds = replayed.where("outcome = 'accepted'")
+    return lookup(
+        adds.selectExpr(*batch, "event_id AS added_by", "submission_id", "vendor", "sku"),
+        exports.selectExpr(*batch, "event_id", f"{_file_name('event_at')} AS file_name"),
+        batch,
+        "inner",
+    )
+
+
+def plan_session_workbooks(products: DataFrame, rows: DataFrame, max_rows: int) -> DataFrame:
+    """Each generated batch with its row counts, its `workbook`, and whether that is small enough to be `written`."""
+    batches = aggregate(
+        products,
+        ["event_id", "session_id", "file_name", "vendor"],
+        first_sku="min_by(sku, added_by)",
+        last_sku="max_by(sku, added_by)",
+    )
+    return batches.join(aggregate(rows, ["event_id"], sheet_sizes=_SHEET_SIZES), "event_id").selectExpr(
+        *batches.columns,
+        f"{_size_of(ITEM_MASTER.name)} AS item_rows",
+        f"{' + '.join(_size_of(section.sheet_name) for section in SECTIONS)} AS detail_rows",
+        f"{_size_of(PRICING.name)} AS price_rows",
+        f"array_max(sheet_sizes) <= {max_rows} AS written",
+        _workbook("event_id"),
+    )

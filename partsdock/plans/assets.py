@@ -1,4 +1,4 @@
-"""Jobs that change the vendors' media archives. All record their plan first and delete only after uploading."""
+"""Jobs that change the vendors' media archives. None deletes anything before its uploads have succeeded."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from partsdock.operators import assets, inventory
 from partsdock.operators.groups import aggregate, union_all
 from partsdock.plans.landing import Landing
 from partsdock.sources.lake import Lake
-from partsdock.sources.scratch import materialize, scratch_space
+from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -33,7 +33,7 @@ def upload_archives(selections: DataFrame, uploads: DataFrame, lake: Lake) -> Da
 
     Returns the uploads that the storage refused, or None.
     """
-    last = materialize(
+    last = beside_content(
         aggregate(uploads, ["object_path"], file="max(struct(selection_id, pos))").select("object_path", "file.*")
     )
     contents = selections.selectExpr("selection_id", "posexplode(files.file_bytes) AS (pos, file_bytes)")
@@ -86,23 +86,19 @@ def push_archives(spark: SparkSession, source: str, output: str, lake: str) -> S
     """Push one archive per vendor unless its latest manifest has that hash, keep just one, and list the `pushes`."""
     tables, folder = Tables(spark, source), Lake(spark, lake)
     selections = tables["asset_selections"]
-    newest_logs = aggregate(
-        inventory.raw_folder(folder.list(kind="logs"), "logs"), ["vendor"], object_path="max(object_path)"
-    )
-    manifests = inventory.latest_manifests(folder.read(newest_logs.drop("vendor")))
-    pushes = materialize(assets.plan_pushes(selections, manifests))
+    logs = inventory.raw_folder(folder.list(kind="logs"), "logs")
+    newest_logs = aggregate(logs, ["vendor"], object_path="max(object_path)").drop("vendor")
+    pushes = materialize(assets.plan_pushes(selections, inventory.latest_manifests(folder.read(newest_logs))))
 
-    refused = upload_archives(
-        selections, pushes.where("outcome = 'uploaded'").selectExpr("selection_id", "0 AS pos", "object_path"), folder
-    )
+    changed = pushes.where("outcome = 'uploaded'").selectExpr("selection_id", "0 AS pos", "object_path")
+    refused = upload_archives(selections, changed, folder)
     if refused is not None:
         pushes = pushes.join(refused.select("selection_id", "refusal"), "selection_id", "left").selectExpr(
             "* EXCEPT (outcome, refusal)", "if(refusal IS NULL, outcome, 'failed') AS outcome"
         )
 
-    renewed = current_archives(tables, lake, hashed=False).join(
-        pushes.where("outcome = 'uploaded'"), "vendor", "left_semi"
-    )
+    archives = current_archives(tables, lake, hashed=False)
+    renewed = archives.join(pushes.where("outcome = 'uploaded'"), "vendor", "left_semi")
     folder.delete(assets.expire_old(renewed))
     survivors = aggregate(renewed, ["vendor"], kept_path="max(object_path)", deleted="count(*) - 1")
     report = pushes.join(survivors, "vendor", "left").selectExpr(
@@ -125,16 +121,14 @@ def submit_with_assets(spark: SparkSession, source: str, output: str, lake: str,
     actions = materialize(assets.file_actions(selections, current_archives(tables, lake if scan_lake else None)))
     gates = materialize(assets.gate_uploads(uploads, assets.screen_selections(selections), assets.keep_sets(actions)))
 
-    needed = _steps(actions, "upload").join(
-        gates.where("gate = 'passed'").select("selection_id").distinct(), "selection_id"
-    )
-    refused = upload_archives(selections, needed, folder)
+    passed = gates.where("gate = 'passed'").select("selection_id").distinct()
+    refused = upload_archives(selections, _steps(actions, "upload").join(passed, "selection_id"), folder)
     if refused is not None:
         keeps = assets.keep_sets(actions).join(refused, "selection_id", "left_anti")
         gates = materialize(assets.gate_uploads(uploads, assets.screen_selections(selections), keeps))
 
     held = gates.where("gate NOT IN ('exempt', 'passed')")
-    landing = Landing(uploads.join(held, "upload_id", "left_anti"), folder).run()
+    landing = Landing(uploads.join(beside_content(held.select("upload_id")), "upload_id", "left_anti"), folder).run()
     outcomes = union_all([landing.outcomes(), held.selectExpr("upload_id", "'held' AS outcome")])
     store = Store(spark, output)
     with store.commit() as commit:
@@ -160,14 +154,18 @@ def cleanup_stale_assets(
 ) -> Store:
     """Plan the `deletions` that the cleanup requests ask for, and make them only if told to `apply`.
 
-    An empty keep list wipes out a vendor's archives and is more often a mistake, so it must be allowed explicitly.
+    An empty keep list wipes out a vendor's archives and is more often a mistake. Unless that is allowed, such
+    requests show in the plan but aren't served; the vendor's other requests still are.
     """
     tables = Tables(spark, source)
     folder = _lake_to_change(spark, lake) if apply else None
-    deletions = assets.serve_cleanup_requests(tables["cleanup_requests"], current_archives(tables, lake, hashed=False))
-    store = _record_deletions(spark, deletions, output)
-    if apply:
-        folder.delete(store["deletions"] if allow_empty_keep_list else store["deletions"].where("NOT keeps_nothing"))
+    requests, archives = tables["cleanup_requests"], current_archives(tables, lake, hashed=False)
+    store = _record_deletions(spark, assets.serve_cleanup_requests(requests, archives), output)
+    if apply and allow_empty_keep_list:
+        folder.delete(store["deletions"])
+    elif apply:
+        planned = store["deletions"].select("vendor", "object_path", "size_bytes")
+        folder.delete(assets.serve_cleanup_requests(requests.where(f"NOT {assets.KEEPS_NOTHING}"), planned))
     return store
 
 
@@ -177,9 +175,8 @@ def expire_old_assets(
 ) -> Store:
     """Plan the `deletions` that leave each vendor one archive, and make them only if told to `apply`."""
     folder = _lake_to_change(spark, lake) if apply else None
-    store = _record_deletions(
-        spark, assets.expire_old(current_archives(Tables(spark, source), lake, hashed=False)), output
-    )
+    archives = current_archives(Tables(spark, source), lake, hashed=False)
+    store = _record_deletions(spark, assets.expire_old(archives), output)
     if apply:
         folder.delete(store["deletions"])
     return store

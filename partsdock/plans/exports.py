@@ -3,26 +3,17 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from partsdock.functions.lists import array_of
-from partsdock.functions.text import quote
-from partsdock.model import ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS, Sheet
-from partsdock.operators import catalog, sessions, validation
-from partsdock.operators.groups import aggregate, lookup
+from partsdock.model import SHEETS, Sheet
+from partsdock.operators import catalog, workbook_plans
+from partsdock.plans.sessions import answered_requests
 from partsdock.session import in_parallel
 from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import FILE_FORMATS, Store
 from partsdock.sources.tables import Tables
 from partsdock.sources.workbooks import MAX_DATA_ROWS, digest_workbooks, write_workbooks
 
-# An aggregate: the number of rows in each sheet, in workbook order.
-_SHEET_SIZES = array_of(f"count_if(sheet_no = {number})" for number in SHEET_NUMBERS.values())
-
-
-def _size_of(sheet_name: str) -> str:
-    return f"sheet_sizes[{SHEET_NUMBERS[sheet_name]}]"
-
 
 def export_catalog(spark: SparkSession, source: str, output: str, formats: Sequence[str] = FILE_FORMATS) -> Store:
     """Export all stored batches as eight tables per format, named like `csv/Pricing`, under their fixed headings."""
@@ -61,72 +52,26 @@ def export_batch_workbooks(spark: SparkSession, source: str, output: str, max_ro
     """
     tables, store = Tables(spark, source), Store(spark, output)
     stored = tables["stored_items"], tables["stored_prices"], tables["stored_details"]
-    status = f"""CASE WHEN {_size_of(PRICING.name)} = 0 THEN 'no_prices'
-                      WHEN array_max(sheet_sizes) > {min(max_rows, MAX_DATA_ROWS)} THEN 'too_large'
-                      ELSE 'written' END"""
-    books = materialize(
-        aggregate(
-            catalog.stored_row_places(*stored), ["batch_id"], sheet_sizes=_SHEET_SIZES, stored_at="max(stored_at)"
-        )
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr("*", f"if(status = 'written', {catalog.workbook_name('stored_at')}, NULL) AS file_name")
-        .selectExpr("*", "concat('workbooks/batch_id=', batch_id, '/', file_name) AS workbook")
-    )
-    rows = catalog.stored_sheet_rows(*stored).join(
-        books.where("status = 'written'").select("batch_id", "workbook"), "batch_id"
-    )
+    books = workbook_plans.plan_batch_workbooks(catalog.stored_row_places(*stored), min(max_rows, MAX_DATA_ROWS))
+    books = materialize(books)
+    targets = books.where("status = 'written'").select("batch_id", "workbook")
+    rows = catalog.stored_sheet_rows(*stored).join(targets, "batch_id")
     written = write_workbooks(rows, SHEETS, store.root, order=["submission_id", "pos"])
-
-    names = array_of(map(quote, SHEET_NUMBERS))
-    sheets = books.selectExpr("*", f"explode(map_from_arrays({names}, sheet_sizes)) AS (sheet, data_rows)")
-    report = sheets.join(digest_workbooks(written, store.root), ["workbook", "sheet"], "left")
     with store.commit() as commit:
-        commit.replace("sheets", report.select("batch_id", "sheet", "status", "file_name", "data_rows", "digest"))
+        commit.replace("sheets", workbook_plans.sheet_report(books, digest_workbooks(written, store.root)))
     return store
 
 
-def replay_sessions(tables: Tables) -> DataFrame:
-    """Every request in the source with its outcome."""
-    judged = validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes())
-    return sessions.replay(materialize(sessions.with_forms(tables["session_events"], judged)))
-
-
 @scratch_space()
 def export_session_workbooks(spark: SparkSession, source: str, output: str, max_rows: int = MAX_DATA_ROWS) -> Store:
     """Write each batch that a session generated to `workbooks/event_id=<id>/`, and list these `exports`."""
     tables, store = Tables(spark, source), Store(spark, output)
-    batch = ["session_id", "batch_no"]
-    replayed = materialize(replay_sessions(tables).where("outcome IN ('accepted', 'exported')"))
-    exports = replayed.where("outcome = 'exported'").selectExpr(
-        *batch, "event_id", f"{catalog.workbook_name('event_at')} AS file_name"
-    )
-    added = replayed.where("outcome = 'accepted'").selectExpr(
-        *batch, "event_id AS added_by", "submission_id", "vendor", "sku"
-    )
-    products = lookup(added, exports, batch, "inner")
-
+    effective = materialize(answered_requests(tables).where("outcome IN ('accepted', 'exported')").drop("batch_size"))
+    products = workbook_plans.exported_products(effective)
     form_rows = catalog.sheet_rows(catalog.catalog_tables(tables["product_forms"], tables.codes()))
-    rows = materialize(form_rows.join(products, "submission_id"))
-    totals = aggregate(
-        rows,
-        ["event_id", "session_id", "file_name", "vendor"],
-        first_sku="min_by(sku, added_by)",
-        last_sku="max_by(sku, added_by)",
-        sheet_sizes=_SHEET_SIZES,
-    )
+    rows = materialize(form_rows.join(products.select("submission_id", "event_id", "added_by"), "submission_id"))
     with store.commit() as commit:
-        report = commit.replace(
-            "exports",
-            totals.selectExpr(
-                "* EXCEPT (sheet_sizes)",
-                f"{_size_of(ITEM_MASTER.name)} AS item_rows",
-                f"{' + '.join(_size_of(section.sheet_name) for section in SECTIONS)} AS detail_rows",
-                f"{_size_of(PRICING.name)} AS price_rows",
-                f"array_max(sheet_sizes) <= {min(max_rows, MAX_DATA_ROWS)} AS written",
-            ),
-        )
-        books = report.where("written").selectExpr(
-            "event_id", "concat('workbooks/event_id=', event_id, '/', file_name) AS workbook"
-        )
-        write_workbooks(rows.join(books, "event_id"), SHEETS, store.root, order=["added_by", "pos"])
+        books = workbook_plans.plan_session_workbooks(products, rows, min(max_rows, MAX_DATA_ROWS))
+        targets = commit.replace("exports", books).where("written").select("event_id", "workbook")
+        write_workbooks(rows.join(targets, "event_id"), SHEETS, store.root, order=["added_by", "pos"])
     return store

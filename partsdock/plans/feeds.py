@@ -8,7 +8,7 @@ from partsdock.operators import catalog, feeds, inventory, lake_reports
 from partsdock.operators.groups import aggregate, latest, union_all
 from partsdock.plans.inventory import stored_objects
 from partsdock.sources.feeds import workbook_rows, xml_rows
-from partsdock.sources.scratch import materialize, scratch_space
+from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -31,9 +31,10 @@ def merge_feeds(objects: DataFrame, tables: Tables, store: Store) -> Store:
     if "feeds" in store:
         files = files.join(store["feeds"].where("status = 'parsed'"), "feed", "left_anti")
     files = materialize(files)
+    paths = beside_content(files.select("object_path"))
 
     def contents(extension: str) -> DataFrame:
-        return objects.where(f"endswith(object_path, '.{extension}')").join(files, "object_path", "left_semi")
+        return objects.where(f"endswith(object_path, '.{extension}')").join(paths, "object_path", "left_semi")
 
     rows = materialize(union_all([xml_rows(contents("xml")), workbook_rows(contents("xlsx"))]))
     with store.commit() as commit:
@@ -77,7 +78,7 @@ def publish_reviewed_prices(objects: DataFrame, store: Store) -> Store:
     """
     reviewed = lake_reports.price_files(objects).where("is_review")
     current = materialize(aggregate(reviewed, ["vendor"], object_path="max_by(object_path, seconds)"))
-    rows = materialize(workbook_rows(objects.join(current, "object_path", "left_semi")))
+    rows = materialize(workbook_rows(objects.join(beside_content(current.drop("vendor")), "object_path", "left_semi")))
     problems = rows.where("problem IS NOT NULL").select("object_path", "problem")
     with store.commit() as commit:
         reviews = commit.replace("reviews", current.join(problems, "object_path", "left"))

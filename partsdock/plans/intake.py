@@ -84,8 +84,11 @@ def intake_posted_fields(spark: SparkSession, source: str, output: str) -> Store
 
 
 def _copy_stored_batches(tables: Tables, store: Store) -> None:
-    stored = tables["stored_items"], tables["stored_prices"], tables["stored_details"]
-    copies = catalog.stored_tables(*stored) | {"entries": batches.stored_entries(*stored)}
+    items, prices, details = tables["stored_items"], tables["stored_prices"], tables["stored_details"]
+    copies = catalog.stored_tables(items, prices, details) | {
+        "entries": batches.stored_entries(items, prices, details),
+        "summary": batches.stored_summary(items, prices),
+    }
     with store.commit() as commit:
         commit.append_all({name: table.selectExpr("*", "0 AS arrival") for name, table in copies.items()})
 
@@ -94,8 +97,8 @@ def _copy_stored_batches(tables: Tables, store: Store) -> None:
 def append_to_batches(spark: SparkSession, source: str, output: str) -> Store:
     """Append forms to a copy of the stored batches, honouring each batch's vendor and the SKUs it already has.
 
-    `entries` lists all items. In every table `arrival` is 0 for stored rows and rises with each run. Forms that
-    an earlier run has appended or put in `quarantine` are skipped.
+    `entries` and `summary` list all items. In every table `arrival` is 0 for stored rows and rises with each run.
+    Forms that an earlier run has appended or put in `quarantine` are skipped.
     """
     tables, store = Tables(spark, source), Store(spark, output)
     if "entries" not in store:
@@ -110,7 +113,10 @@ def append_to_batches(spark: SparkSession, source: str, output: str) -> Store:
 
     entries = outcomes.where("outcome = 'accepted'").select(*ENTRY_COLUMNS)
     accepted = submitted.join(entries, "submission_id", "left_semi")
-    additions = catalog.catalog_tables(accepted, codes) | {"entries": entries}
+    additions = catalog.catalog_tables(accepted, codes) | {
+        "entries": entries,
+        "summary": pricing.product_summary(accepted, codes),
+    }
     with store.commit() as commit:
         commit.append_all(
             {name: table.selectExpr("*", f"{store.version} AS arrival") for name, table in additions.items()}

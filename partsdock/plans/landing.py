@@ -6,7 +6,7 @@ from partsdock.operators import uploads as upload_rules
 from partsdock.operators.groups import aggregate, union_all
 from partsdock.operators.inventory import contested_paths, without_losers
 from partsdock.sources.lake import Lake
-from partsdock.sources.scratch import materialize, scratch_space
+from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -26,7 +26,7 @@ class Landing:
             claims = union_all(
                 [claims, earlier.join(claims.select("object_path").distinct(), "object_path", "left_semi")]
             )
-        self._contested = materialize(contested_paths(claims, "upload_id"))
+        self._contested = beside_content(contested_paths(claims, "upload_id"))
 
     def store_files(self) -> "Landing":
         return self._put(upload_rules.feed_files(self._uploads))

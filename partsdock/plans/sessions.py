@@ -1,0 +1,24 @@
+"""Replaying the form-entry sessions of a source."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from partsdock.operators import sessions, validation
+from partsdock.sources.scratch import materialize, scratch_space
+from partsdock.sources.store import Store
+from partsdock.sources.tables import Tables
+
+
+def answered_requests(tables: Tables) -> DataFrame:
+    """Every request with its outcome; see `sessions.replay`."""
+    judged = validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes())
+    return sessions.replay(materialize(sessions.with_forms(tables["session_events"], judged)))
+
+
+@scratch_space()
+def replay_sessions(spark: SparkSession, source: str, output: str) -> Store:
+    """Write the `outcomes` of all session requests and the `batch_fates` that follow from them."""
+    store = Store(spark, output)
+    with store.commit() as commit:
+        outcomes = commit.replace("outcomes", answered_requests(Tables(spark, source)))
+        commit.replace("batch_fates", sessions.batch_fates(outcomes))
+    return store

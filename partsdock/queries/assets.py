@@ -50,6 +50,12 @@ def asset_keep_sets(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def false_hash_claims(spark: SparkSession, source: str) -> DataFrame:
+    """Chosen files whose claimed hash, which the sync trusts, doesn't fit their bytes."""
+    tables = Tables(spark, source)
+    return assets.false_hash_claims(tables["asset_selections"], jobs.current_archives(tables, lake=None))
+
+
 def detect_asset_changes(spark: SparkSession, source: str) -> DataFrame:
     """Whether each chosen file differs from the archive in its vendor's latest manifest."""
     tables = Tables(spark, source)

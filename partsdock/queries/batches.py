@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.operators import batches, intake_reports, sessions, validation
-from partsdock.plans import exports, intake
+from partsdock.plans import intake
+from partsdock.plans.sessions import answered_requests
 from partsdock.sources.scratch import materialize, work_folder
 from partsdock.sources.tables import Tables
 
@@ -49,12 +50,12 @@ def exportable_batches(spark: SparkSession, source: str) -> DataFrame:
 
 def replay_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Every session request with its outcome, its batch and that batch's size afterwards."""
-    return exports.replay_sessions(Tables(spark, source)).select(*sessions.OUTCOME_COLUMNS)
+    return answered_requests(Tables(spark, source)).select(*sessions.OUTCOME_COLUMNS)
 
 
 def session_batch_fates(spark: SparkSession, source: str) -> DataFrame:
     """Whether each batch typed in a session was exported, discarded or left open."""
-    return sessions.batch_fates(exports.replay_sessions(Tables(spark, source)))
+    return sessions.batch_fates(answered_requests(Tables(spark, source)))
 
 
 def vendor_intake_scorecard(spark: SparkSession, source: str) -> DataFrame:

@@ -49,4 +49,4 @@ def export_batch_workbooks(spark: SparkSession, source: str) -> DataFrame:
 
 def export_session_workbooks(spark: SparkSession, source: str) -> DataFrame:
     """Write a workbook per batch that a session generated; returns what each holds."""
-    return exports.export_session_workbooks(spark, source, work_folder(spark, "export"))["exports"]
+    return exports.export_session_workbooks(spark, source, work_folder(spark, "export"))["exports"].drop("workbook")

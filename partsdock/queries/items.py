@@ -35,6 +35,11 @@ def barcode_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return master.barcode_conflicts(Tables(spark, source)["stored_items"])
 
 
+def wrong_check_digits(spark: SparkSession, source: str) -> DataFrame:
+    """Current products whose barcode has the right length but a wrong check digit."""
+    return master.wrong_check_digits(Tables(spark, source)["stored_items"])
+
+
 def sku_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     """SKUs that slip past the exact duplicate check by case, spaces or punctuation."""
     return master.sku_spelling_variants(Tables(spark, source)["stored_items"])

@@ -39,6 +39,11 @@ def tier_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return price_review.tier_conflicts(_prices(spark, source))
 
 
+def implausible_prices(spark: SparkSession, source: str) -> DataFrame:
+    """Accepted prices that are infinite, negative, zero, above the list price or dated with no real day."""
+    return price_review.implausible_prices(_prices(spark, source))
+
+
 def price_outliers(spark: SparkSession, source: str) -> DataFrame:
     """Prices far from the median of their commodity class, such as misplaced decimal points."""
     return price_review.price_outliers(_prices(spark, source), Tables(spark, source)["stored_items"])

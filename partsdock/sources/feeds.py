@@ -15,13 +15,14 @@ Both readers give `object_path`, `sheet_no`, `row_no` and `cells`, or a row with
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from partsdock.arrow_rows import record_batches
 from partsdock.functions.lists import array_of
 from partsdock.functions.text import trimmed
 from partsdock.model import ITEM_MASTER, SECTIONS, SHEET_NUMBERS, SHEETS
@@ -36,7 +37,6 @@ _ROWS = pa.schema(
         ("problem", pa.string()),
     ]
 )
-_ROWS_PER_BATCH = 10_000
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -67,8 +67,7 @@ def _book_rows(path: str, content: pa.Buffer) -> Iterator[dict]:
 def _books_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = chain.from_iterable(zip(*batch.columns) for batch in batches)
     rows = chain.from_iterable(_book_rows(path.as_py(), content.as_buffer()) for path, content in files)
-    while part := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(part, _ROWS)
+    return record_batches(rows, _ROWS)
 
 
 def workbook_rows(files: DataFrame) -> DataFrame:

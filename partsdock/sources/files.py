@@ -61,9 +61,14 @@ class Folder:
         if self._has_folders:
             self._files.create_dir(posixpath.dirname(staged))
             self._files.create_dir(posixpath.dirname(target))
-        with self._files.open_output_stream(staged, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-            yield stream
-        self._files.move(staged, target)
+        output = self._files.open_output_stream(staged, compression=None, buffer_size=_BUFFER_BYTES)
+        try:
+            with output as stream:
+                yield stream
+            self._files.move(staged, target)
+        except Exception:
+            self._files.delete_file(staged)
+            raise
 
     def write(self, path: str, content: bytes) -> None:
         """Store a whole file at once. Object stores do that atomically and need no staging."""

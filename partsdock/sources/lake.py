@@ -9,12 +9,12 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from partsdock.arrow_rows import record_batches
 from partsdock.functions.paths import MARKERS, file_name_of, kind_of, vendor_of
 from partsdock.functions.text import quote
 from partsdock.session import shuffle_partitions
@@ -32,7 +32,6 @@ _LISTING = pa.schema(
     ]
 )
 _VENDOR_DEPTH = 3
-_ROWS_PER_BATCH = 10_000
 _CHUNK_BYTES = 4 << 20
 
 # Errors that no retry can cure. Any other error fails the task, and Spark runs it again.
@@ -68,14 +67,14 @@ def _may_hold(path: str, vendor: str | None, kind: str | None) -> bool:
     return vendor in (None, owner.removeprefix("vendor=")) and (folder_kind is None or kind in (None, folder_kind))
 
 
-def _walk(folder: Folder, path: str, depth: int | None, vendor: str | None, kind: str | None) -> Iterator[tuple]:
+def _walk(folder: Folder, path: str, depth: int | None, vendor: str | None, kind: str | None) -> Iterator[dict]:
     """The files below `path`. Folders `depth` levels below the lake's root are reported instead of entered."""
     for child, info in folder.children(path):
         if info.is_file:
-            yield child, info.mtime_ns // 1000, info.size, True
+            yield {"object_path": child, "modified_at": info.mtime, "size_bytes": info.size, "is_file": True}
         elif _may_hold(child, vendor, kind):
             if child.count("/") + 1 == depth:
-                yield child, None, None, False
+                yield {"object_path": child, "is_file": False}
             else:
                 yield from _walk(folder, child, depth, vendor, kind)
 
@@ -88,8 +87,7 @@ def _open_folders(
         yield batch.filter(batch["is_file"]).cast(_LISTING)
         rows = zip(batch["object_path"].to_pylist(), batch["is_file"].to_pylist())
         found = (entry for path, is_file in rows if not is_file for entry in _walk(folder, path, depth, vendor, kind))
-        while entries := list(islice(found, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*entries)], schema=_LISTING)
+        yield from record_batches(found, _LISTING)
 
 
 def _read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from partsdock.arrow_rows import tuples_of
 from partsdock.functions.text import quote
 from partsdock.model import Sheet
 from partsdock.session import shuffle_partitions
@@ -104,8 +105,7 @@ def _write_book(stream: BinaryIO, sheets: Sequence[Sheet], rows: Iterable[tuple[
 
 def _write_books(root: str, sheets: Sequence[Sheet], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder, written = Folder(root), []
-    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
-    for path, book_rows in groupby(rows, itemgetter(0)):
+    for path, book_rows in groupby(tuples_of(batches), itemgetter(0)):
         with folder.create(path) as stream:
             _write_book(stream, sheets, book_rows)
         written.append(path)

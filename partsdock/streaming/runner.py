@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from partsdock.sources.scratch import scratch_space
+from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Commit, Store
 
 
@@ -60,5 +60,7 @@ def unseen(batch: DataFrame, store: Store, table: str, id_column: str) -> DataFr
     """The rows whose id isn't in `table` yet. Ids mostly rise, so file statistics skip most of a long history."""
     if table not in store:
         return batch
-    lowest = batch.selectExpr(f"coalesce(min({id_column}), 0)").first()[0]
-    return batch.join(store[table].where(f"{id_column} >= {lowest}L").select(id_column), id_column, "left_anti")
+    ids = materialize(batch.select(id_column).distinct())
+    lowest = ids.selectExpr(f"coalesce(min({id_column}), 0)").first()[0]
+    repeats = ids.join(store[table].where(f"{id_column} >= {lowest}L"), id_column, "left_semi")
+    return batch.join(beside_content(repeats), id_column, "left_anti")

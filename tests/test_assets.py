@@ -92,16 +92,17 @@ def test_a_held_submission_leaves_nothing_in_the_lake(prepare, tmp_path):
 
 def test_an_empty_keep_list_deletes_only_if_allowed(prepare, listed):
     requests = [
+        {"request_id": 0, "received_at": NOON, "vendor": "Acme", "keep_blob_paths": []},
         {"request_id": 1, "received_at": NOON, "vendor": "Acme", "keep_blob_paths": [DATA.removeprefix("bronze/")]},
         {"request_id": 2, "received_at": NOON, "vendor": "Other", "keep_blob_paths": [None]},
     ]
     job = prepare(cleanup_requests=requests)
-    assert assets.cleanup_stale_assets(*job)["deletions"].count() == 2
+    assert assets.cleanup_stale_assets(*job)["deletions"].count() == 3
     assert listed() == {DATA, IMAGES, FOREIGN}
     assets.cleanup_stale_assets(*job, apply=True)
     assert listed() == {DATA, FOREIGN}
     assets.cleanup_stale_assets(*job, apply=True, allow_empty_keep_list=True)
-    assert listed() == {DATA}
+    assert listed() == set()
 
 
 def test_retention_finds_nothing_the_second_time(prepare, listed):

@@ -120,7 +120,8 @@ def test_session_workbooks_hold_their_batches_in_the_order_added(spark, messy, t
             )
             if max(sizes) <= max_rows:
                 expected_books[f"event_id={event['event_id']}", name] = body
-    assert bag(report) == bag(expected_report)
+    assert bag(report.drop("workbook")) == bag(expected_report)
+    assert all((tmp_path / row.workbook).exists() == row.written for row in report.collect())
     books = {path.parts[-2:]: [rows[1:] for rows in read_workbook(path).values()] for path in tmp_path.rglob("*.xlsx")}
     assert books == expected_books != {}
 

@@ -115,6 +115,7 @@ def test_appending_survives_a_stop_and_adds_nothing_twice(spark, tmp_path, stop_
     assert bag(batches.number_entries(store["entries"]).select("entry_no", "sku")) == bag(
         enumerate(["old", "foreign", "new", "newer"], 1)
     )
+    assert bag(store["summary"].select("pricing_methods")) == {("",): 2, ("Net Cost Provided",): 2}
     assert bag(store["Pricing"].select("sku")) == bag([["old"], ["new"], ["newer"]])
     assert bag(store["quarantine"].select("submission_id", "outcome", "blocked_by")) == bag(
         [(1, "vendor_mismatch", 2), (2, "duplicate_sku", 2), (4, "duplicate_sku", 9), (5, "duplicate_sku", 3)]

@@ -3,10 +3,8 @@
 from itertools import product
 
 from partsdock.operators import sessions
-from partsdock.plans import exports
+from partsdock.plans.sessions import replay_sessions
 from partsdock.queries import batches
-from partsdock.sources.scratch import materialize
-from partsdock.sources.tables import Tables
 from tests import one_by_one
 from tests.support import NOON, bag, form, read_rows, sql_dicts, write_tables
 
@@ -56,12 +54,12 @@ def test_every_session_of_seven_requests(spark, tmp_path):
     assert bag(batches.replay_sessions(spark, source)) == bag(expected_replay(source)[0])
 
 
-def test_messy_sessions(spark, messy, either_scale):
+def test_messy_sessions(spark, messy, tmp_path, either_scale):
     outcomes, history = expected_replay(messy)
     assert len({outcome for _, _, outcome, _, _ in outcomes}) == 10
-    replayed = materialize(exports.replay_sessions(Tables(spark, messy)))
-    assert bag(replayed.select(*sessions.OUTCOME_COLUMNS)) == bag(outcomes)
-    assert bag(sessions.batch_fates(replayed)) == bag(fates(history))
+    store = replay_sessions(spark, messy, tmp_path)
+    assert bag(store["outcomes"].select(*sessions.OUTCOME_COLUMNS)) == bag(outcomes)
+    assert bag(store["batch_fates"]) == bag(fates(history))
 
 
 def test_sample_sessions(spark, sample_data):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from partsdock.plans import inventory
+from partsdock.sources import scratch
 from partsdock.sources import store as store_module
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import materialize, scratch_space, work_folder
@@ -36,6 +37,15 @@ def test_a_job_removes_its_own_intermediate_results_and_nothing_else(spark):
     assert (before.exists(), outer.exists()) == (True, False)
 
 
+def test_only_a_table_of_measured_size_is_broadcast_to_content(spark, configured, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for path_length, broadcast in ((10, True), (100, False)):
+            paths = scratch.beside_content(spark.range(10).selectExpr("id", f"repeat('x', {path_length}) AS path"))
+            plan = spark.range(10).join(paths, "id")._jdf.queryExecution().executedPlan().toString()
+            assert ("Broadcast" in plan) == broadcast
+
+
 def test_a_cluster_gets_no_machine_local_work_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,21 @@ from partsdock.sources.tables import Tables
 from partsdock.streaming import assets, forms, uploads
 from partsdock.streaming.runner import Pace
 from tests import one_by_one
-from tests.support import STAMP, add_rows, bag, files_in, later, read_rows, run_sql, sha256, upload, write_tables
+from tests.support import (
+    STAMP,
+    add_rows,
+    bag,
+    chosen,
+    files_in,
+    lake_objects,
+    later,
+    read_rows,
+    run_sql,
+    selection,
+    sha256,
+    upload,
+    write_tables,
+)
 from tests.test_sessions import expected_replay
 
 PIECES = 4
@@ -127,6 +142,26 @@ def test_asset_sync(spark, feed, messy, messy_rows, tmp_path):
     assert dict(store["archives"].where("sha256 IS NOT NULL").select("object_path", "sha256").collect()) == archives
 
 
+def test_asset_sync_of_a_hot_vendor_that_keeps_sending_new_content(spark, tmp_path, configured, as_if_huge):
+    random = Random(3)
+
+    def recent_file(turn: int) -> dict:
+        content = str(turn - random.randrange(4)).encode()
+        return chosen(random.choice(["a.zip", "data.zip"]), content, file_bytes=random.choice([content] * 9 + [None]))
+
+    sent = [
+        selection(turn, *(recent_file(turn) for _ in range(random.randint(1, 3))), received_at=later(turn // 2))
+        for turn in range(300)
+    ]
+    files = {f"bronze/raw/vendor=Acme/assets/{turn}_data.zip": str(turn).encode() for turn in (-2, 0, 1, 999)}
+    source = write_tables(tmp_path, asset_selections=sent, lake_objects=lake_objects(files))
+    with configured(as_if_huge):
+        store = assets.stream_asset_sync(spark, source, tmp_path / "out", tmp_path / "lake")
+    assert bag(store["outcomes"]) == bag(one_by_one.sync_assets(sent, files))
+    assert files_in(tmp_path / "lake") == files
+    assert {row.object_path for row in store["archives"].where("sha256 IS NOT NULL").collect()} == files.keys()
+
+
 @pytest.mark.parametrize(
     "job, table", [(uploads.stream_marker_feed, "queue"), (forms.stream_rule_failures, "daily_failures")]
 )
