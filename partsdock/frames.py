@@ -1,0 +1,38 @@
+"""Short forms of the DataFrame steps that most jobs are made of."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from partsdock.functions.lists import struct_of
+
+
+def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
+    """Stack frames by column name, skipping None. A column that some frame lacks is null there."""
+    present = (frame for frame in frames if frame is not None)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
+    """Each group's last row by `order`, with further aggregates of the group. Combines before the shuffle."""
+    others = [column for column in rows.columns if column not in keys and column not in aggregates]
+    newest = aggregate(rows, keys, newest=f"max_by({struct_of(others)}, {struct_of(order)})", **aggregates)
+    return newest.select(*keys, "newest.*", *aggregates)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows`, which may crowd on one key, to a `table` of any size that has one row per key.
+
+    Spark broadcasts the table if it measures it as small, and otherwise splits crowded partitions, but it splits
+    only where both sides come straight from a shuffle. A table just aggregated by `keys` would skip its shuffle;
+    joining on a hash of the keys as well prevents that.
+    """
+    hashed = F.expr(f"xxhash64({', '.join(keys)})")
+    joined = rows.withColumn("_hash", hashed).join(table.withColumn("_hash", hashed), ["_hash", *keys], how)
+    return joined.drop("_hash")

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from partsdock.arrow_rows import record_batches
+from partsdock.frames import aggregate, lookup, union_all
 from partsdock.functions.paths import archive_blob_path, to_object_path
 from partsdock.operators.assets import reject_reason
-from partsdock.operators.groups import Groups, aggregate, lookup, total, union_all
+from partsdock.operators.groups import Groups, total
 from partsdock.sources.scratch import materialize
 
 # A task reports an outcome per selection, and the archives that the vendor is left with, whose outcome is null.
@@ -158,7 +159,7 @@ def sync_in_turn(selections: DataFrame, archives_of: Callable[[DataFrame], DataF
         ).distinct()
     )
     running = hashed.where("NOT rejected").drop("rejected")
-    archives = archives_of(running.select("vendor").distinct())
+    archives = archives_of(running.select("vendor"))
     stored = _archives_in_play(archives, running).selectExpr("*", "0L AS stretch")
     turns = union_all([stored, _in_stretches(running, archives)]).repartition("vendor", "stretch")
     in_order = turns.sortWithinPartitions("vendor", "stretch", "selection_id")

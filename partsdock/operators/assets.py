@@ -6,6 +6,7 @@
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate, latest, lookup, union_all
 from partsdock.functions.lists import length_of
 from partsdock.functions.paths import (
     archive_blob_path,
@@ -14,7 +15,7 @@ from partsdock.functions.paths import (
     to_object_path,
     vendor_problem,
 )
-from partsdock.operators.groups import Groups, aggregate, latest, lookup, total, union_all
+from partsdock.operators.groups import Groups, total
 from partsdock.sources.scratch import materialize
 
 # 1.98 GiB, the largest archive that a browser uploads reliably.

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate, union_all
 from partsdock.functions.text import filled
-from partsdock.operators.groups import Groups, aggregate, total, union_all
+from partsdock.operators.groups import Groups, total
 
 # Of two rows with this struct, the smaller came first: items a batch already holds, then new forms.
 _TURN = "is_new, submission_id"

@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import union_all
 from partsdock.functions.dates import proper_date
 from partsdock.functions.lists import array_of
 from partsdock.functions.numbers import to_money
 from partsdock.functions.text import case_of, filled, or_empty, quote, trimmed
 from partsdock.model import EHC_FEES, ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS, Section, Sheet
 from partsdock.operators.forms import item_master, section_table
-from partsdock.operators.groups import union_all
 from partsdock.operators.pricing import pricing_table
 from partsdock.sources.codes import CodeLists
 

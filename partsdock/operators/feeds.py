@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate
 from partsdock.functions.dates import path_time_seconds
 from partsdock.functions.lists import array_of
 from partsdock.functions.paths import feed_path
 from partsdock.functions.text import case_of, or_empty
 from partsdock.model import ITEM_FIELDS, ITEM_MASTER, LEVEL_LISTS, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS, Sheet
 from partsdock.operators.catalog import Catalog
-from partsdock.operators.groups import aggregate
 from partsdock.operators.pricing import HEADER_CELLS, METHOD_CELLS
 from partsdock.operators.uploads import REVIEW, ROUTES
 from partsdock.operators.validation import ERRORS, OK, with_violations

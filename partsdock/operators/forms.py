@@ -4,10 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate
 from partsdock.functions.lists import array_of, length_of, longest, shortest
 from partsdock.functions.text import all_of, any_of, or_empty, quote, trimmed
 from partsdock.model import FORM_LISTS, FORM_SCALARS, ITEM_FIELDS, LEVEL_LISTS, SECTIONS, Section
-from partsdock.operators.groups import aggregate
 from partsdock.sources.codes import CodeLists
 
 # The select list that says whose row it is.

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from partsdock.arrow_rows import record_batches, tuples_of
-from partsdock.operators.groups import Groups, aggregate, lookup, union_all
+from partsdock.frames import aggregate, lookup, union_all
+from partsdock.operators.groups import Groups
 from partsdock.sources.scratch import materialize, materialize_and_count
 
 BLOCK_LINKS_SETTING = "spark.partsdock.graphBlockLinks"

@@ -1,4 +1,4 @@
-"""Joins, totals and ordered scans that stay parallel when one group holds a large share of all rows.
+"""Totals and ordered scans that stay parallel when one group holds a large share of all rows.
 
 A window sends each group to a single task. That is the best plan for nearly all batches, sessions and products,
 and a hopeless one for a scripted session with a billion requests. `Groups` therefore finds the hot groups first.
@@ -6,13 +6,13 @@ All others get plain windows. Hot groups are cut into ordered slices that are sc
 from a summary of the slices before it. Both ways give the same rows.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsdock.frames import aggregate
 from partsdock.functions.lists import struct_of
 from partsdock.session import shuffle_partitions
 from partsdock.sources.scratch import materialize
@@ -24,34 +24,6 @@ DEFAULT_HOT_ROWS = 250_000
 MAX_HOT_GROUPS = 10_000
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that some frame lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-
-
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
-    """Each group's last row by `order`, with further aggregates of the group. Combines before the shuffle."""
-    others = [column for column in rows.columns if column not in keys and column not in aggregates]
-    newest = aggregate(rows, keys, newest=f"max_by({struct_of(others)}, {struct_of(order)})", **aggregates)
-    return newest.select(*keys, "newest.*", *aggregates)
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, which may crowd on one key, to a `table` of any size that has one row per key.
-
-    Spark broadcasts the table if it measures it as small, and otherwise splits crowded partitions, but it splits
-    only where both sides come straight from a shuffle. A table just aggregated by `keys` would skip its shuffle;
-    joining on a hash of the keys as well prevents that.
-    """
-    hashed = F.expr(f"xxhash64({', '.join(keys)})")
-    joined = rows.withColumn("_hash", hashed).join(table.withColumn("_hash", hashed), ["_hash", *keys], how)
-    return joined.drop("_hash")
-
-
 @dataclass(frozen=True)
 class Fold:
     """An associative summary of a run of rows. `merge` joins the summaries of a farther and a nearer run."""

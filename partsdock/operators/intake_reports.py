@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsdock.frames import aggregate
 from partsdock.functions.dates import utc_month
 from partsdock.functions.text import trimmed
 from partsdock.model import PRODUCT_KEY
-from partsdock.operators.groups import Groups, Timeline, aggregate, nearest, total
+from partsdock.operators.groups import Groups, Timeline, nearest, total
 from partsdock.operators.validation import broken_rules
 
 OUTCOMES = ("accepted", "invalid", "vendor_mismatch", "duplicate_sku")

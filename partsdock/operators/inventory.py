@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate, latest
 from partsdock.functions.documents import any_member, list_member, parse_object, text_member
 from partsdock.functions.paths import MARKERS, container_of, file_name_of, in_raw_folder, kind_of, vendor_of
-from partsdock.operators.groups import aggregate, latest
 
 # Manifest members and their columns. Only manifests of the older shape name an archive and its hash.
 MANIFEST_MEMBERS = {

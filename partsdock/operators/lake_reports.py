@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate, latest, lookup, union_all
 from partsdock.functions.dates import PATH_TIME_SHAPE, path_time_seconds, utc_month
 from partsdock.functions.paths import APPROVED, FEED_EXTENSIONS, RAW, marker_path
 from partsdock.functions.text import filled, matches, one_of, quote
-from partsdock.operators.groups import Groups, aggregate, greatest, latest, lookup, nearest, union_all
+from partsdock.operators.groups import Groups, greatest, nearest
 from partsdock.operators.inventory import locate_objects
 from partsdock.sources.scratch import materialize
 

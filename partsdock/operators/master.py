@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate, latest, lookup, union_all
 from partsdock.functions.lists import struct_of
 from partsdock.functions.text import ascii_upper, filled, matches, one_of, or_empty
 from partsdock.model import ATTRIBUTES, DESCRIPTIONS, EXTENDED_INFO, ITEM_MASTER, PRICE_LINE_KEY, PRODUCT_KEY
-from partsdock.operators.groups import Groups, Timeline, aggregate, latest, lookup, nearest, total, union_all
+from partsdock.operators.groups import Groups, Timeline, nearest, total
 
 ITEM_CELLS = tuple(column for column in ITEM_MASTER.columns if column not in PRODUCT_KEY)
 
@@ -71,7 +72,7 @@ def fold_marks(rows: DataFrame, key: Sequence[str], lines: DataFrame | None = No
 
     Only the last mark matters. Deleted lines stay as such, so that a late, older mark can't bring one back.
     """
-    history = union_all([rows.selectExpr("*", "1L AS changes"), *([] if lines is None else [lines])])
+    history = union_all([rows.selectExpr("*", "1L AS changes"), lines])
     return latest(history, key, ["submission_id", "pos"], changes="sum(changes)")
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate, latest, lookup, union_all
 from partsdock.model import PART_INTERCHANGE, PRODUCT_KEY
 from partsdock.operators.catalog import stored_section
 from partsdock.operators.graphs import connected_components, nearest_sources
-from partsdock.operators.groups import aggregate, latest, lookup, union_all
 from partsdock.operators.master import current_items
 from partsdock.sources.scratch import materialize, materialize_and_count
 

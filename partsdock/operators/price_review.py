@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate, latest, lookup
 from partsdock.functions.dates import proper_date
 from partsdock.functions.lists import array_of
 from partsdock.functions.numbers import MONEY, is_plain, to_double
 from partsdock.functions.text import any_of, filled, matches, or_empty
 from partsdock.model import PRICE_LINE_KEY, PRODUCT_KEY
-from partsdock.operators.groups import Groups, aggregate, greatest, latest, lookup, nearest, total
+from partsdock.operators.groups import Groups, greatest, nearest, total
 from partsdock.session import shuffle_partitions
 from partsdock.sources.scratch import materialize
 

@@ -11,7 +11,8 @@ aggregates, so one enormous session is spread over the cluster like any other da
 
 from pyspark.sql import DataFrame
 
-from partsdock.operators.groups import Groups, Timeline, aggregate, nearest, total, union_all
+from partsdock.frames import aggregate, union_all
+from partsdock.operators.groups import Groups, Timeline, nearest, total
 
 OUTCOME_COLUMNS = ("event_id", "session_id", "outcome", "batch_no", "batch_size")
 

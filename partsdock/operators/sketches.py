@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsdock.frames import aggregate
 from partsdock.functions.dates import utc_month
 from partsdock.functions.lists import array_of
 from partsdock.functions.numbers import MONEY
@@ -10,7 +11,6 @@ from partsdock.functions.text import filled
 from partsdock.model import ATTRIBUTES
 from partsdock.operators.catalog import stored_section
 from partsdock.operators.forms import OWNER
-from partsdock.operators.groups import aggregate
 from partsdock.operators.price_review import with_amounts
 
 # 2^14 retained hashes: exact up to that many products, with a standard error of 0.8% beyond.

@@ -12,12 +12,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsdock.frames import aggregate, lookup, union_all
 from partsdock.functions.dates import utc_day
 from partsdock.functions.numbers import is_plain
 from partsdock.functions.text import case_of, matches, or_empty, trimmed
 from partsdock.model import PACKAGES
 from partsdock.operators.catalog import stored_section
-from partsdock.operators.groups import aggregate, lookup, union_all
 from partsdock.sources.scratch import materialize
 
 CENTIMETRES = {"IN": 2.54, "CM": 1.0, "MM": 0.1}

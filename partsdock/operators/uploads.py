@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partsdock.frames import aggregate, lookup
 from partsdock.functions.dates import iso_time, path_time
 from partsdock.functions.lists import array_of, named_struct
 from partsdock.functions.paths import (
@@ -20,7 +21,6 @@ from partsdock.functions.paths import (
     vendor_problem,
 )
 from partsdock.functions.text import case_of, one_of, quote
-from partsdock.operators.groups import aggregate, lookup
 from partsdock.operators.inventory import contested_paths
 from partsdock.sources.scratch import materialize
 

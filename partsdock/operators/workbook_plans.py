@@ -5,11 +5,11 @@ Workbooks made in the same second have the same name, so each `workbook` path ha
 
 from pyspark.sql import DataFrame
 
+from partsdock.frames import aggregate, lookup
 from partsdock.functions.dates import path_time
 from partsdock.functions.lists import array_of
 from partsdock.functions.text import quote
 from partsdock.model import ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS
-from partsdock.operators.groups import aggregate, lookup
 
 # An aggregate: the number of rows in each sheet, in workbook order.
 _SHEET_SIZES = array_of(f"count_if(sheet_no = {number})" for number in SHEET_NUMBERS.values())

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import aggregate, union_all
 from partsdock.functions.paths import to_object_path
 from partsdock.operators import assets, inventory
-from partsdock.operators.groups import aggregate, union_all
 from partsdock.plans.landing import Landing
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import beside_content, materialize, scratch_space

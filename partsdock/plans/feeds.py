@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import aggregate, latest, union_all
 from partsdock.functions.paths import FEED_EXTENSIONS
 from partsdock.model import PRODUCT_KEY
 from partsdock.operators import catalog, feeds, inventory, lake_reports
-from partsdock.operators.groups import aggregate, latest, union_all
 from partsdock.plans.inventory import stored_objects
 from partsdock.sources.feeds import workbook_rows, xml_rows
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
@@ -47,8 +47,8 @@ def merge_feeds(objects: DataFrame, tables: Tables, store: Store) -> Store:
         commit.append("quarantine", judged.where("outcome <> 'accepted'"))
 
         offered = judged.where("outcome = 'accepted'").select(*product, "submitted_at")
-        known = store.get("products", matching=offered.select(*PRODUCT_KEY).distinct())
-        versions = offered if known is None else union_all([offered, known])
+        known = store.get("products", matching=offered.select(*PRODUCT_KEY))
+        versions = union_all([offered, known])
         newest = commit.upsert("products", latest(versions, PRODUCT_KEY, ["submitted_at", "feed"]), PRODUCT_KEY)
         winners = materialize(gathered.join(newest, product, "left_semi"))
         commit.replace_all(

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import union_all
 from partsdock.operators import batches, catalog, forms, pricing, validation
-from partsdock.operators.groups import union_all
 from partsdock.sources.codes import CodeLists
 from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Store

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import union_all
 from partsdock.operators import inventory
-from partsdock.operators.groups import union_all
 from partsdock.sources.lake import Lake, within
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import aggregate, union_all
 from partsdock.operators import uploads as upload_rules
-from partsdock.operators.groups import aggregate, union_all
 from partsdock.operators.inventory import contested_paths, without_losers
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
@@ -21,11 +21,10 @@ class Landing:
     def __init__(self, uploads: DataFrame, lake: Lake, earlier: DataFrame | None = None):
         self._uploads, self._lake = uploads, lake
         self.plan = materialize(upload_rules.plan_landing(uploads))
-        claims = self.claims()
+        claims = self._claims()
         if earlier is not None:
-            claims = union_all(
-                [claims, earlier.join(claims.select("object_path").distinct(), "object_path", "left_semi")]
-            )
+            paths = materialize(claims.select("object_path").distinct())
+            claims = union_all([claims, earlier.join(paths, "object_path", "left_semi")])
         self._contested = beside_content(contested_paths(claims, "upload_id"))
 
     def store_files(self) -> "Landing":
@@ -43,12 +42,12 @@ class Landing:
     def outcomes(self) -> DataFrame:
         return upload_rules.landing_outcomes(self.plan)
 
-    def claims(self) -> DataFrame:
-        return upload_rules.claimed_paths(self.plan).drop("step")
-
     def objects(self) -> DataFrame:
         """Each path, with the number of `writers` among these uploads and the highest of them as `upload_id`."""
-        return aggregate(self.claims(), ["object_path"], upload_id="max(upload_id)", writers="count(*)")
+        return aggregate(self._claims(), ["object_path"], upload_id="max(upload_id)", writers="count(*)")
+
+    def _claims(self) -> DataFrame:
+        return upload_rules.claimed_paths(self.plan).drop("step")
 
     def _put(self, files: DataFrame) -> "Landing":
         refused = self._lake.put(without_losers(files, self._contested, "upload_id"))

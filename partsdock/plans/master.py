@@ -39,7 +39,7 @@ def apply_marks(marks: master.Marks, store: Store) -> Store:
         fresh = fresh.join(store["seen"], list(marks.place), "left_anti")
     fresh = materialize(fresh.selectExpr(*marks.rows.columns, f"{marks.set_aside_reason} AS reason"))
     usable = fresh.where("reason IS NULL").drop("reason")
-    lines = master.fold_marks(usable, marks.key, store.get("lines", matching=usable.select(*marks.key).distinct()))
+    lines = master.fold_marks(usable, marks.key, store.get("lines", matching=usable.select(*marks.key)))
     with store.commit() as commit:
         writes = (
             lambda: commit.upsert("lines", lines, marks.key),

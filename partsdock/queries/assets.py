@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import aggregate
 from partsdock.functions.paths import in_raw_folder, to_object_path
 from partsdock.functions.text import any_of
 from partsdock.operators import assets, inventory
-from partsdock.operators.groups import aggregate
 from partsdock.plans import assets as jobs
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import work_folder

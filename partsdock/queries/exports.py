@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import aggregate, union_all
 from partsdock.functions.lists import array_of
 from partsdock.functions.text import one_of, or_empty
 from partsdock.model import SHEETS
 from partsdock.operators.catalog import AMOUNT_COLUMNS, DATE_COLUMNS
-from partsdock.operators.groups import aggregate, union_all
 from partsdock.plans import exports
 from partsdock.sources.scratch import work_folder
 from partsdock.sources.store import FILE_FORMATS

@@ -12,6 +12,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from partsdock.arrow_rows import record_batches
@@ -31,6 +32,7 @@ _LISTING = pa.schema(
         ("is_file", pa.bool_()),
     ]
 )
+_RECEIPTS = pa.schema([("object_path", pa.string()), ("refusal", pa.string())])
 _VENDOR_DEPTH = 3
 _CHUNK_BYTES = 4 << 20
 
@@ -54,9 +56,9 @@ def _store_file(folder: Folder, path: str, content: bytes) -> str | None:
 def _store_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
     for batch in batches:
-        paths, contents = batch.columns
-        refusals = [_store_file(folder, path.as_py(), content.as_buffer()) for path, content in zip(paths, contents)]
-        yield pa.record_batch({"object_path": paths, "refusal": pa.array(refusals, pa.string())})
+        files = dict(zip(batch["object_path"].to_pylist(), batch["file_bytes"]))
+        refusals = [_store_file(folder, path, content.as_buffer()) for path, content in files.items()]
+        yield pa.record_batch([list(files), refusals], schema=_RECEIPTS)
 
 
 def _may_hold(path: str, vendor: str | None, kind: str | None) -> bool:
@@ -146,7 +148,7 @@ class Lake:
         text, or None if it took them all.
         """
         attempts = files.select("object_path", "file_bytes").mapInArrow(
-            partial(_store_files, self.root), "object_path string, refusal string"
+            partial(_store_files, self.root), from_arrow_schema(_RECEIPTS)
         )
         receipts, refused = materialize_and_count(attempts, "refusal IS NOT NULL")
         deleted = self.deleted()
@@ -177,7 +179,7 @@ class Lake:
         listing = self.spark.range(1, numPartitions=1).selectExpr(
             "'' AS object_path", "timestamp(NULL) AS modified_at", "bigint(NULL) AS size_bytes", "false AS is_file"
         )
-        schema = "object_path string, modified_at timestamp, size_bytes bigint, is_file boolean"
+        schema = from_arrow_schema(_LISTING)
         listing = listing.mapInArrow(partial(_open_folders, self.root, _VENDOR_DEPTH, vendor, kind), schema)
         listing = self._spread(listing).mapInArrow(partial(_open_folders, self.root, None, vendor, kind), schema)
         listing = within(listing.drop("is_file"), vendor, kind)

@@ -13,14 +13,15 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partsdock.functions.lists import struct_of
+from partsdock.frames import latest
 from partsdock.session import in_parallel
 from partsdock.sources.files import Folder, qualify
+from partsdock.sources.scratch import materialize
 
 _COMMITS = "_commits"
+_FOLDER_VERSION = "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]*/[^/]*$'))"
 
 # A table is rewritten into one folder after this many appends or upserts, to keep reading it cheap.
 MAX_FOLDERS = 64
@@ -51,8 +52,8 @@ class Store:
         self.spark = spark
         self.root = qualify(spark, root)
         self._folder = Folder(self.root)
-        latest = max((path for path, _ in self._folder.children(_COMMITS)), default=None)
-        state = json.loads(self._folder.read(latest)) if latest else {"version": 0, "tables": {}, "notes": {}}
+        newest = max((path for path, _ in self._folder.children(_COMMITS)), default=None)
+        state = json.loads(self._folder.read(newest)) if newest else {"version": 0, "tables": {}, "notes": {}}
         self.version: int = state["version"]
         self.tables: dict[str, dict] = state["tables"]
         self.notes: dict = state["notes"]
@@ -72,24 +73,18 @@ class Store:
         return self.load(self.tables[name], matching) if name in self else None
 
     def load(self, table: dict, matching: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"])).options(
-            **_FORMAT_OPTIONS[table["format"]]
-        )
-        rows = reader.load([f"{self.root}/{folder}" for folder in table["folders"]], format=table["format"])
-        if table["format"] == "csv":
-            rows = rows.fillna("")
-        columns, has_versions = rows.columns, table["key"] and len(table["folders"]) > 1
+        folders = [f"{self.root}/{folder}" for folder in table["folders"]]
+        schema, file_format = StructType.fromJson(table["schema"]), table["format"]
+        rows = self.spark.read.load(folders, file_format, schema, **_FORMAT_OPTIONS[file_format])
+        has_versions = table["key"] and len(folders) > 1
         if has_versions:
-            rows = rows.selectExpr(
-                "*", "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]*/[^/]*$')) AS _version"
-            )
+            rows = rows.selectExpr("*", f"{_FOLDER_VERSION} AS _version")
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            # Once written, the keys have a known size, so Spark doesn't shuffle the table to find a few of them.
+            rows = rows.join(materialize(matching.distinct()), matching.columns, "left_semi").select(*rows.columns)
         if has_versions:
-            values = struct_of(column for column in columns if column not in table["key"])
-            rows = rows.groupBy(*table["key"]).agg(F.expr(f"max_by({values}, _version) AS newest"))
-            rows = rows.select(*table["key"], "newest.*")
-        return rows if matching is None and not has_versions else rows.select(*columns)
+            rows = latest(rows, table["key"], ["_version"]).select(*schema.names)
+        return rows.fillna("") if file_format == "csv" else rows
 
     @contextmanager
     def commit(self, **notes) -> Iterator["Commit"]:

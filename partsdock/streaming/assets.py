@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import union_all
 from partsdock.operators.asset_turns import sync_in_turn
-from partsdock.operators.groups import union_all
 from partsdock.plans.assets import current_archives, upload_archives
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import scratch_space

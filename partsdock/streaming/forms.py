@@ -6,11 +6,11 @@ in one state row per key. Each micro-batch looks up the keys it touches and runs
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import aggregate, latest, lookup, union_all
 from partsdock.functions.dates import utc_day
 from partsdock.functions.text import trimmed
 from partsdock.model import PRODUCT_KEY
 from partsdock.operators import batches, sessions, validation
-from partsdock.operators.groups import aggregate, latest, lookup, union_all
 from partsdock.plans.intake import QUARANTINE_COLUMNS
 from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Commit, Store
@@ -20,7 +20,10 @@ from partsdock.streaming.runner import Pace, run_stream, unseen
 
 @scratch_space()
 def stream_batches(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> Store:
-    """Answer session requests as they arrive, appending to `outcomes` and keeping where `sessions` stand."""
+    """Answer session requests as they arrive, appending to `outcomes` and keeping where `sessions` stand.
+
+    The forms that requests refer to are read and validated once, when the job starts.
+    """
     tables, store = Tables(spark, source), Store(spark, output)
     judged = materialize(
         validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes()).drop("errors")
@@ -30,7 +33,7 @@ def stream_batches(spark: SparkSession, source: str, output: str, pace: Pace = P
         requests = materialize(sessions.with_forms(unseen(events, store, "outcomes", "event_id"), judged))
         states = held = None
         if "sessions" in store:
-            states = materialize(store.get("sessions", matching=requests.select("session_id").distinct()))
+            states = materialize(store.get("sessions", matching=requests.select("session_id")))
             open_batches = states.selectExpr("session_id", "open_batch_no AS batch_no")
             held = materialize(
                 lookup(store["outcomes"].where("outcome = 'accepted'"), open_batches, open_batches.columns, "left_semi")
@@ -55,20 +58,16 @@ def stream_catalog_intake(spark: SparkSession, source: str, output: str, pace: P
 
     def admit(arrived: DataFrame, commit: Commit) -> None:
         arrived = materialize(arrived)
-        held = store.get("entries", matching=arrived.select("batch_id").distinct())
+        held = store.get("entries", matching=arrived.select("batch_id"))
         outcomes = materialize(batches.admit(arrived, held))
         accepted = outcomes.where("outcome = 'accepted'")
         versions = accepted.selectExpr(
             *PRODUCT_KEY, "submission_id", "batch_id", *shown, "submitted_at", "1L AS versions"
         )
-        known = store.get("products", matching=accepted.select(*PRODUCT_KEY).distinct())
-        if known is not None:
-            versions = union_all([versions, known])
-        commit.upsert(
-            "products",
-            latest(versions, PRODUCT_KEY, ["submitted_at", "submission_id"], versions="sum(versions)"),
-            PRODUCT_KEY,
-        )
+        known = store.get("products", matching=accepted.select(*PRODUCT_KEY))
+        history = union_all([versions, known])
+        current = latest(history, PRODUCT_KEY, ["submitted_at", "submission_id"], versions="sum(versions)")
+        commit.upsert("products", current, PRODUCT_KEY)
         commit.append_all(
             {
                 "entries": accepted.select("submission_id", "batch_id", *PRODUCT_KEY),

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partsdock.frames import aggregate, lookup, union_all
 from partsdock.functions.text import filled
 from partsdock.operators import inventory
-from partsdock.operators.groups import aggregate, lookup, union_all
 from partsdock.plans.landing import Landing
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import materialize
@@ -27,7 +27,7 @@ def stream_uploads(spark: SparkSession, source: str, output: str, lake: str, pac
 
     def land(uploads: DataFrame, commit: Commit) -> None:
         landing = Landing(unseen(uploads, store, "outcomes", "upload_id"), folder, earlier=store.get("claims")).run()
-        commit.append_all({"outcomes": landing.outcomes(), "claims": landing.claims()})
+        commit.append_all({"outcomes": landing.outcomes(), "claims": landing.objects().drop("writers")})
 
     return run_stream(Tables(spark, source).stream("feed_uploads", **pace.source_options), store, pace, land)
 
@@ -57,9 +57,9 @@ def stream_marker_feed(
     def enqueue(arrived: DataFrame, commit: Commit) -> None:
         arrived = materialize(arrived)
         work = arrived.where("reason IS NULL").drop("reason")
-        queued = store.get("queue", matching=work.select(*key).distinct())
+        queued = store.get("queue", matching=work.select(*key))
         merged = aggregate(
-            work if queued is None else union_all([work, queued]),
+            union_all([work, queued]),
             key,
             markers="sum(markers)",
             announced_files="sum(announced_files)",
@@ -93,7 +93,7 @@ def stream_upload_asset_pairs(spark: SparkSession, source: str, output: str, pac
         chosen = commit.upsert("selections", arrived.where("upload_id IS NULL").drop("upload_id"), ["selection_id"])
         if "pairs" in store:
             unpaired = store["pairs"].where("status = 'no_selection'").join(chosen, "selection_id", "left_semi")
-            earlier = store.get("selections", matching=waiting.select("selection_id").distinct())
+            earlier = store.get("selections", matching=waiting.select("selection_id"))
             waiting = union_all([waiting, unpaired.select(*waiting.columns)]).distinct()
             chosen = union_all([chosen, earlier]).distinct()
         met = lookup(

@@ -2,7 +2,8 @@
 
 import pytest
 
-from partsdock.operators.groups import HOT_ROWS_SETTING, Groups, aggregate, greatest, lookup, nearest, total
+from partsdock.frames import aggregate, lookup
+from partsdock.operators.groups import HOT_ROWS_SETTING, Groups, greatest, nearest, total
 from tests.support import bag
 
 
