@@ -42,10 +42,6 @@ def is_plain(text: str) -> str:
     return matches(text, "[0-9]{1,12}(?:[.][0-9]{1,4})?")
 
 
-def plain_amount(text: str) -> str:
-    return f"CASE WHEN {is_plain(text)} THEN try_cast({text} AS {MONEY}) END"
-
-
 def _ten_thousandths(fraction: str) -> str:
     """`fraction` times 10,000, rounded as if the product were exact.
 

@@ -108,18 +108,10 @@ def stored_row_places(items: DataFrame, prices: DataFrame, details: DataFrame) -
 def typed_prices(prices: DataFrame, place: Sequence[str] = ("submission_id", "batch_id", "pos")) -> DataFrame:
     """A Pricing table with decimals and dates, each `place` once. `lost` lists the cells that held something else."""
     converters = {**dict.fromkeys((*AMOUNT_COLUMNS, *EHC_FEES), to_money), **dict.fromkeys(DATE_COLUMNS, proper_date)}
-    texts = prices.selectExpr(
-        *place, *(
-            f"nullif({trimmed(name)}, '') AS {name}_text" if name in converters else name for name in PRICING.columns
-        )
-    ).distinct()
-    typed = texts.selectExpr(
-        "*",
-        *(
-            f"CASE WHEN {name}_text IS NOT NULL THEN {convert(f'{name}_text')} END AS {name}"
-            for name, convert in converters.items()
-        ),
-    )
+    other_columns = [name for name in PRICING.columns if name not in converters]
+    texts = [f"nullif({trimmed(name)}, '') AS {name}_text" for name in converters]
+    values = [f"{convert(f'{name}_text')} AS {name}" for name, convert in converters.items()]
+    typed = prices.selectExpr(*place, *other_columns, *texts).distinct().selectExpr("*", *values)
     losses = array_of(
         f"if({name} IS NULL AND {name}_text IS NOT NULL, struct('{name}' AS column_name, {name}_text AS value), NULL)"
         for name in converters

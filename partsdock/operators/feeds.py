@@ -34,6 +34,15 @@ def announced_files(markers: DataFrame) -> DataFrame:
     return files.where("object_path IS NOT NULL")
 
 
+def feed_statuses(files: DataFrame, objects: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each feed's `status`: 'missing_file', 'unreadable' or 'parsed', given the sheet `rows` read from its files."""
+    present = objects.selectExpr("object_path", "true AS present")
+    problems = rows.where("problem IS NOT NULL").select("object_path", "problem").distinct()
+    checked = files.join(present, "object_path", "left").join(problems, "object_path", "left")
+    status = "coalesce(min(if(present, problem, 'missing_file')), 'parsed')"
+    return aggregate(checked, ["feed", "vendor", "submitted_at"], status=status)
+
+
 def _cell(row: str, sheet: Sheet, column: str) -> str:
     return f"{row}[{sheet.columns.index(column)}]"
 

@@ -28,6 +28,11 @@ def entry_at_i(form_list: str) -> str:
     return f"get({form_list}, i)"
 
 
+def column_itself(name: str) -> str:
+    """The counterpart of `entry_at_i` for values that are plain columns."""
+    return name
+
+
 def assemble_forms(fields: DataFrame) -> DataFrame:
     """One form per submission, shaped like `product_forms`, plus the count of `unknown_fields`.
 
@@ -101,7 +106,7 @@ def _is_entered(section: Section, value: Callable[[str], str]) -> str:
 
 def section_table(forms: DataFrame, section: Section) -> DataFrame:
     """A detail table. Lists are cut to the shortest, blank entries are skipped and `pos` counts them anyway."""
-    entries = align_section(forms, section).where(_is_entered(section, str))
+    entries = align_section(forms, section).where(_is_entered(section, column_itself))
     cells = (f"{trimmed(name)} AS {column}" for name, column in zip(section.lists, section.columns))
     return entries.selectExpr("submission_id", "batch_id", "pos", "vendor", "sku", *cells)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from partsdock.arrow_rows import record_batches, tuples_of
 from partsdock.frames import aggregate, lookup, union_all
 from partsdock.operators.groups import Groups
-from partsdock.sources.scratch import materialize, materialize_and_count
+from partsdock.sources.scratch import materialize
 
 BLOCK_LINKS_SETTING = "spark.partsdock.graphBlockLinks"
 DEFAULT_BLOCK_LINKS = 1_000_000
@@ -72,14 +72,10 @@ def connected_components(links: DataFrame) -> DataFrame:
                 "node string, leader string, leader_rank bigint",
             )
         )
-        merged, torn = materialize_and_count(
-            aggregate(
-                stars, ["node"], component="min(struct(leader_rank, leader)).leader", torn="min(leader) <> max(leader)"
-            ),
-            "torn",
-        )
+        best, torn = "min(struct(leader_rank, leader)).leader", "min(leader) <> max(leader)"
+        merged = materialize(aggregate(stars, ["node"], component=best, torn=torn))
         merges.append(merged.drop("torn"))
-        if not torn:
+        if merged.where("torn").isEmpty():
             break
         moved = stars.join(merged, "node").selectExpr("component AS other", "leader AS node").distinct()
         links = lookup(moved, merged, ["node"]).where("component <> other").selectExpr(
@@ -126,10 +122,9 @@ def _search_by_joins(steps: DataFrame, nodes: DataFrame) -> DataFrame:
     while waiting:
         offers = steps.join(layers[-1].select("node", "source"), "node").selectExpr("other AS node", "source")
         reached = aggregate(offers, ["node"], source="min(source)").join(union_all(layers[-2:]), "node", "left_anti")
-        layer, found = materialize_and_count(
-            reached.selectExpr("*", f"{len(layers)} AS hops").join(seekers, "node", "left"), "is_seeker"
-        )
-        if not found and layer.isEmpty():
+        layer = materialize(reached.selectExpr("*", f"{len(layers)} AS hops").join(seekers, "node", "left"))
+        size, found = layer.selectExpr("count(*)", "count_if(is_seeker)").first()
+        if not size:
             break
         layers.append(layer)
         waiting -= found

@@ -91,7 +91,8 @@ class Timeline:
         # Slices are ranges, so there are no more summaries than hot groups plus shuffle partitions.
         carried = rows.join(F.broadcast(summaries.selectExpr("_group", "_slice", *far)), ["_group", "_slice"])
         merged = [f"{fold.merge.format(far=f'_{name}', near=near[name])} AS {name}" for name, fold in folds.items()]
-        return materialize(carried.selectExpr(*rows.columns, *merged))
+        one_task_per_slice = carried.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        return materialize(one_task_per_slice.selectExpr(*rows.columns, *merged))
 
 
 @dataclass(frozen=True)

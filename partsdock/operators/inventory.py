@@ -1,5 +1,7 @@
 """What lies in the lake: objects, their fingerprints, and the manifests and markers among them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from partsdock.frames import aggregate, latest
@@ -61,13 +63,17 @@ def raw_folder(objects: DataFrame, kind: str, vendor_column: str = "vendor") ->
     return inside.selectExpr("*", f"coalesce({vendor_of('object_path')}, '') AS {vendor_column}")
 
 
+def _parse(files: DataFrame, members: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    """Replace `file_bytes` by `readable` and `columns`, which are taken from the parsed `document`."""
+    # Filters aren't pushed through a generator, so none of them parses the document once more.
+    documents = files.selectExpr("*", f"explode(array({parse_object('file_bytes', members)})) AS document")
+    return documents.selectExpr("* EXCEPT (file_bytes, document)", "document IS NOT NULL AS readable", *columns)
+
+
 def parse_manifests(files: DataFrame) -> DataFrame:
     """Replace `file_bytes` by `readable` and the members of a manifest of either shape."""
-    documents = files.selectExpr(
-        "* EXCEPT (file_bytes)", f"explode(array({parse_object('file_bytes', MANIFEST_MEMBERS)})) AS document"
-    )
-    members = (f"{text_member('document', member)} AS {column}" for member, column in MANIFEST_MEMBERS.items())
-    return documents.selectExpr("* EXCEPT (document)", "document IS NOT NULL AS readable", *members)
+    columns = (f"{text_member('document', member)} AS {column}" for member, column in MANIFEST_MEMBERS.items())
+    return _parse(files, MANIFEST_MEMBERS, columns)
 
 
 def _manifest_files(objects: DataFrame) -> DataFrame:
@@ -89,12 +95,8 @@ def latest_manifests(objects: DataFrame) -> DataFrame:
 
 def read_markers(objects: DataFrame) -> DataFrame:
     """A row per file in the marker folder, with `readable` and a column for every member a marker can have."""
-    files = objects.where(f"startswith(object_path, '{MARKERS}')")
-    documents = files.selectExpr(
-        "* EXCEPT (file_bytes)", f"explode(array({parse_object('file_bytes', MARKER_MEMBERS)})) AS document"
-    )
-    members = (f"{read('document', member)} AS {member}" for member, read in MARKER_MEMBERS.items())
-    return documents.selectExpr("* EXCEPT (document)", "document IS NOT NULL AS readable", *members)
+    columns = (f"{read('document', member)} AS {member}" for member, read in MARKER_MEMBERS.items())
+    return _parse(objects.where(f"startswith(object_path, '{MARKERS}')"), MARKER_MEMBERS, columns)
 
 
 def contested_paths(claims: DataFrame, rank: str) -> DataFrame:

@@ -7,7 +7,7 @@ from partsdock.model import PART_INTERCHANGE, PRODUCT_KEY
 from partsdock.operators.catalog import stored_section
 from partsdock.operators.graphs import connected_components, nearest_sources
 from partsdock.operators.master import current_items
-from partsdock.sources.scratch import materialize, materialize_and_count
+from partsdock.sources.scratch import materialize
 
 # A brand and a part number make one node name that sorts like the pair: NUL is escaped and two NULs separate them.
 _NUL, _ESCAPED_NUL, _SEPARATOR = r"'\u0000'", r"'\u0000\u0001'", r"'\u0000\u0000'"
@@ -83,8 +83,8 @@ def core_part_chains(prices: DataFrame) -> DataFrame:
             *PRODUCT_KEY, "core_part_number", "core_part_number AS reached", "1L AS hops", "false AS ended"
         )
     )
-    finished, newly_ended = [], True
-    while newly_ended:
+    finished: list[DataFrame] = []
+    while not (finished and finished[-1].isEmpty()):
         onward = union_all([walking, *finished]).selectExpr(
             "vendor", "sku AS reached", "struct(reached, hops, ended) AS onward"
         )
@@ -95,7 +95,7 @@ def core_part_chains(prices: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.ended, true) AS ended",
         )
-        longer, newly_ended = materialize_and_count(longer, "ended")
+        longer = materialize(longer)
         finished.append(longer.where("ended"))
         walking = longer.where("NOT ended")
     return union_all([walking, *finished]).selectExpr(

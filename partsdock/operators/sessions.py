@@ -23,14 +23,12 @@ _ORDER = ("stage", "event_id")
 
 def with_forms(events: DataFrame, judged: DataFrame) -> DataFrame:
     """Each request once; an add of a valid form has that form's `vendor` and `sku`, all others have nulls."""
-    requests = events.selectExpr(
-        "event_id",
-        "session_id",
-        "event_at",
-        "coalesce(action_name, '') AS action",
-        "if(action_name = 'add', submission_id, NULL) AS submission_id",
-    ).distinct()
-    return requests.join(judged.where("ok").select("submission_id", "vendor", "sku"), "submission_id", "left")
+    request = ("event_id", "session_id", "event_at", "coalesce(action_name, '') AS action")
+    has_form = "action_name <=> 'add' AND submission_id IS NOT NULL"
+    adds = events.where(has_form).selectExpr(*request, "submission_id").distinct()
+    others = events.where(f"NOT ({has_form})").selectExpr(*request).distinct()
+    valid_forms = judged.where("ok").select("submission_id", "vendor", "sku")
+    return union_all([adds.join(valid_forms, "submission_id", "left"), others])
 
 
 def _track_batches(requests: DataFrame, timeline: Timeline) -> DataFrame:

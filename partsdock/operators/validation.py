@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from partsdock.functions.lists import array_of, length_of, struct_of
 from partsdock.functions.text import any_of, case_of, is_member, quote, trimmed
-from partsdock.operators.forms import OWNER, entry_at_i
+from partsdock.operators.forms import OWNER, column_itself, entry_at_i
 from partsdock.operators.pricing import LEVEL_IS_USED, for_each_level
 from partsdock.operators.rules import (
     ITEM_RULES,
@@ -92,7 +92,7 @@ def with_violations(
     the lists aren't shuffled if the registry outgrows a broadcast. `extra_rules` are a caller's own item rules.
     """
     item_rules = [*(rule for rule in ITEM_RULES if rule.topic in topics), *extra_rules]
-    parts = [_findings(item_rules, "0", str, codes)]
+    parts = [_findings(item_rules, "0", column_itself, codes)]
     if Topic.DESCRIPTION_LENGTH in topics:
         too_long = _violation("0", "desc_value", "'too_long'", "entry.value")
         parts.append(f"transform({_LONG_DESCRIPTIONS}, entry -> {too_long})")
@@ -123,7 +123,7 @@ def message(violation: str) -> str:
 
 def violation_rows(checked: DataFrame) -> DataFrame:
     """A row per violation of forms that went through `with_violations`; `error_no` is its order, from 1."""
-    # The outer form keeps the optimizer from adding an emptiness filter, which would run all rules a second time.
+    # An outer explode keeps the optimizer from adding an emptiness filter, which would run all rules a second time.
     exploded = checked.selectExpr("submission_id", "posexplode_outer(violations) AS (pos, violation)")
     return exploded.where("pos IS NOT NULL").selectExpr(
         "submission_id",

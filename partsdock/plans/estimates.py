@@ -46,7 +46,7 @@ def suggest_hazmat_flags(
     folder = store.notes["model"] if keep_model else f"model/{uuid.uuid4().hex}"
     if not keep_model:
         suggestions.learn_hazards(examples).save(f"{store.root}/{folder}")
-    # Scoring always uses the saved copy. A freshly fitted model holds on to its session, which tasks can't be sent.
+    # Scoring always uses the saved copy, which unlike a freshly fitted model doesn't drag its session into tasks.
     model = PipelineModel.load(f"{store.root}/{folder}")
     with store.commit(model=folder) as commit:
         scores = commit.replace("scores", suggestions.score_hazards(examples, model))

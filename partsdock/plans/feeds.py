@@ -9,16 +9,25 @@ from partsdock.operators import catalog, feeds, inventory, lake_reports
 from partsdock.plans.inventory import stored_objects
 from partsdock.sources.feeds import workbook_rows, xml_rows
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
-from partsdock.sources.store import Store
+from partsdock.sources.store import Commit, Store
 from partsdock.sources.tables import Tables
 
 
-def _feed_statuses(files: DataFrame, objects: DataFrame, rows: DataFrame) -> DataFrame:
-    checked = files.join(objects.selectExpr("object_path", "true AS present"), "object_path", "left").join(
-        rows.where("problem IS NOT NULL").select("object_path", "problem").distinct(), "object_path", "left"
+def _read_feeds(files: DataFrame, objects: DataFrame) -> DataFrame:
+    paths = beside_content(files.select("object_path"))
+    xml, xlsx = (
+        objects.where(f"endswith(object_path, '.{kind}')").join(paths, "object_path", "left_semi")
+        for kind in ("xml", "xlsx")
     )
-    status = "coalesce(min(if(present, problem, 'missing_file')), 'parsed')"
-    return aggregate(checked, ["feed", "vendor", "submitted_at"], status=status)
+    return materialize(union_all([xml_rows(xml), workbook_rows(xlsx)]))
+
+
+def _replace_products(products: DataFrame, store: Store, commit: Commit) -> None:
+    """Put the rows of these products in the place of all rows that the eight tables have for them."""
+    tables = feeds.product_tables(products)
+    for name in tables.keys() & store.tables.keys():
+        tables[name] = union_all([tables[name], store[name].join(products, list(PRODUCT_KEY), "left_anti")])
+    commit.replace_all(tables)
 
 
 def merge_feeds(objects: DataFrame, tables: Tables, store: Store) -> Store:
@@ -31,14 +40,9 @@ def merge_feeds(objects: DataFrame, tables: Tables, store: Store) -> Store:
     if "feeds" in store:
         files = files.join(store["feeds"].where("status = 'parsed'"), "feed", "left_anti")
     files = materialize(files)
-    paths = beside_content(files.select("object_path"))
-
-    def contents(extension: str) -> DataFrame:
-        return objects.where(f"endswith(object_path, '.{extension}')").join(paths, "object_path", "left_semi")
-
-    rows = materialize(union_all([xml_rows(contents("xml")), workbook_rows(contents("xlsx"))]))
+    rows = _read_feeds(files, objects)
     with store.commit() as commit:
-        statuses = commit.upsert("feeds", _feed_statuses(files, objects, rows), ["feed"])
+        statuses = commit.upsert("feeds", feeds.feed_statuses(files, objects, rows), ["feed"])
         whole = files.join(statuses.where("status = 'parsed'"), "feed", "left_semi")
         gathered = materialize(feeds.gather_products(rows.join(whole, "object_path")))
         product = ["feed", *PRODUCT_KEY]
@@ -50,15 +54,7 @@ def merge_feeds(objects: DataFrame, tables: Tables, store: Store) -> Store:
         known = store.get("products", matching=offered.select(*PRODUCT_KEY))
         versions = union_all([offered, known])
         newest = commit.upsert("products", latest(versions, PRODUCT_KEY, ["submitted_at", "feed"]), PRODUCT_KEY)
-        winners = materialize(gathered.join(newest, product, "left_semi"))
-        commit.replace_all(
-            {
-                name: union_all([table, store[name].join(winners, list(PRODUCT_KEY), "left_anti")])
-                if name in store
-                else table
-                for name, table in feeds.product_tables(winners).items()
-            }
-        )
+        _replace_products(materialize(gathered.join(newest, product, "left_semi")), store, commit)
     return store
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partsdock.frames import union_all
 from partsdock.operators import batches, catalog, forms, pricing, validation
 from partsdock.sources.codes import CodeLists
-from partsdock.sources.scratch import materialize, scratch_space
+from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -29,10 +29,12 @@ def assemble_forms(spark: SparkSession, source: str, output: str) -> Store:
     return store
 
 
+@scratch_space()
 def validate_products(spark: SparkSession, source: str, output: str) -> Store:
     """Sort forms into the folders `valid` and `quarantined` of the table `forms`, and list all `violations`."""
     tables = Tables(spark, source)
-    checked = validation.with_violations(tables["product_forms"], tables["vendor_registry"], tables.codes())
+    vendors = beside_content(tables["vendor_registry"].select("vendor"))
+    checked = validation.with_violations(tables["product_forms"], vendors, tables.codes())
     store = Store(spark, output)
     with store.commit() as commit:
         sorted_forms = checked.selectExpr("*", f"if({validation.OK}, 'valid', 'quarantined') AS verdict")

@@ -20,7 +20,7 @@ from partsdock.functions.paths import MARKERS, file_name_of, kind_of, vendor_of
 from partsdock.functions.text import quote
 from partsdock.session import shuffle_partitions
 from partsdock.sources.files import Folder, qualify
-from partsdock.sources.scratch import materialize_and_count
+from partsdock.sources.scratch import materialize
 from partsdock.sources.store import Store
 
 _LEDGER = "_deletions"
@@ -150,11 +150,12 @@ class Lake:
         attempts = files.select("object_path", "file_bytes").mapInArrow(
             partial(_store_files, self.root), from_arrow_schema(_RECEIPTS)
         )
-        receipts, refused = materialize_and_count(attempts, "refusal IS NOT NULL")
+        receipts = materialize(attempts)
         deleted = self.deleted()
         if deleted is not None:
             self._mark(deleted.join(receipts.where("refusal IS NULL"), "object_path", "left_semi"), deleted=False)
-        return receipts.where("refusal IS NOT NULL").distinct() if refused else None
+        refused = receipts.where("refusal IS NOT NULL")
+        return None if refused.isEmpty() else refused.distinct()
 
     def restore(self, objects: DataFrame) -> None:
         """Unpack a `lake_objects` table into this folder. Unlike `put`, it insists on every file."""

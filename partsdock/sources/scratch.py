@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from functools import cache
 from threading import Lock
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsdock.sources.files import open_location, qualify
@@ -50,25 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def _materialize_and_measure(rows: DataFrame, measure: str) -> tuple[DataFrame, int]:
-    seen = Observation()
-    written = materialize(rows.observe(seen, F.expr(f"{measure} AS measure")))
-    return written, seen.get["measure"] or 0
-
-
-def materialize_and_count(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """`materialize`, counting on the way the rows that meet `condition`."""
-    return _materialize_and_measure(rows, f"count_if({condition})")
-
-
 def beside_content(rows: DataFrame) -> DataFrame:
-    """Prepare a table of ids and paths for a join with file content, which is many thousand times larger.
+    """Prepare a table of ids and names for a join with files or whole forms, which are far larger.
 
-    Sparing the content a shuffle is worth a bigger broadcast than Spark would choose. So the table is measured, and
+    Sparing that content a shuffle is worth a bigger broadcast than Spark would choose. So the table is measured, and
     broadcast if it has at most `MAX_BROADCAST_BYTES`; beyond that the join shuffles like any other.
     """
     sizes = (f"16L + coalesce(octet_length({name}), 0)" if kind == "string" else "16L" for name, kind in rows.dtypes)
-    written, size = _materialize_and_measure(rows, f"sum({' + '.join(sizes)})")
+    written = materialize(rows)
+    size = written.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
     return F.broadcast(written) if size <= MAX_BROADCAST_BYTES else written
 
 

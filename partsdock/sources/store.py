@@ -23,8 +23,9 @@ from partsdock.sources.scratch import materialize
 _COMMITS = "_commits"
 _FOLDER_VERSION = "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]*/[^/]*$'))"
 
-# A table is rewritten into one folder after this many appends or upserts, to keep reading it cheap.
-MAX_FOLDERS = 64
+# So many folders of appends or upserts are merged into one, so many of those into one again, and so on.
+# A table thus stays cheap to read, while a row is rewritten only a few times however long a stream runs.
+MERGE_FACTOR = 16
 
 # With these, any text survives CSV: blanks, quotes and all kinds of line break. Only null becomes ''.
 # Such files can't be split for reading, so their length is limited instead.
@@ -100,7 +101,7 @@ class Store:
 
 
 class Commit:
-    """Writes that are not yet published. Each runs at once and returns the rows it wrote, read back from the files."""
+    """Unpublished writes, one per table. Each runs at once and returns the rows it wrote, read back from the files."""
 
     def __init__(self, store: Store):
         self.store = store
@@ -127,11 +128,13 @@ class Commit:
 
     def _extend(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         added = self._write(name, rows, key)
-        earlier = self.tables.get(name) or self.store.tables.get(name) or {"folders": []}
-        table = added | {"folders": earlier["folders"] + added["folders"]}
-        if len(table["folders"]) > MAX_FOLDERS:
-            table = self._write(name, self.store.load(table), key)
-        self.tables[name] = table
+        earlier = self.store.tables.get(name, {"folders": [], "writes": 0})
+        folders, writes = earlier["folders"] + added["folders"], earlier["writes"] + 1
+        due = writes
+        while due % MERGE_FACTOR == 0:
+            merged = self._write(name, self.store.load(added | {"folders": folders[-MERGE_FACTOR:]}), key)
+            folders, due = folders[:-MERGE_FACTOR] + merged["folders"], due // MERGE_FACTOR
+        self.tables[name] = added | {"folders": folders, "writes": writes}
         return self.store.load(added)
 
     def _write(
@@ -140,4 +143,10 @@ class Commit:
         folder = f"{name}/{self.store.version + 1:09d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.options(**_FORMAT_OPTIONS[file_format])
         writer.save(f"{self.store.root}/{folder}", format=file_format, partitionBy=list(partition_by) or None)
-        return {"format": file_format, "schema": rows.schema.jsonValue(), "key": list(key), "folders": [folder]}
+        return {
+            "format": file_format,
+            "schema": rows.schema.jsonValue(),
+            "key": list(key),
+            "folders": [folder],
+            "writes": 1,
+        }

@@ -12,7 +12,7 @@ from partsdock.functions.text import trimmed
 from partsdock.model import PRODUCT_KEY
 from partsdock.operators import batches, sessions, validation
 from partsdock.plans.intake import QUARANTINE_COLUMNS
-from partsdock.sources.scratch import materialize, scratch_space
+from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Commit, Store
 from partsdock.sources.tables import Tables
 from partsdock.streaming.runner import Pace, run_stream, unseen
@@ -25,9 +25,8 @@ def stream_batches(spark: SparkSession, source: str, output: str, pace: Pace = P
     The forms that requests refer to are read and validated once, when the job starts.
     """
     tables, store = Tables(spark, source), Store(spark, output)
-    judged = materialize(
-        validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes()).drop("errors")
-    )
+    judged = validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes())
+    judged = materialize(judged.drop("errors"))
 
     def answer(events: DataFrame, commit: Commit) -> None:
         requests = materialize(sessions.with_forms(unseen(events, store, "outcomes", "event_id"), judged))
@@ -35,9 +34,8 @@ def stream_batches(spark: SparkSession, source: str, output: str, pace: Pace = P
         if "sessions" in store:
             states = materialize(store.get("sessions", matching=requests.select("session_id")))
             open_batches = states.selectExpr("session_id", "open_batch_no AS batch_no")
-            held = materialize(
-                lookup(store["outcomes"].where("outcome = 'accepted'"), open_batches, open_batches.columns, "left_semi")
-            )
+            accepted = store["outcomes"].where("outcome = 'accepted'")
+            held = materialize(lookup(accepted, open_batches, open_batches.columns, "left_semi"))
         outcomes = commit.append("outcomes", sessions.replay(requests, states, held))
         commit.upsert("sessions", sessions.session_states(outcomes), ["session_id"])
 
@@ -78,15 +76,15 @@ def stream_catalog_intake(spark: SparkSession, source: str, output: str, pace: P
     return run_stream(judged, store, pace, admit)
 
 
+@scratch_space()
 def stream_rule_failures(spark: SparkSession, source: str, output: str, pace: Pace = Pace()) -> Store:
     """Keep `daily_failures` per rule up to date as forms arrive.
 
     There is no watermark, so a late form still counts for its day. The state is one row per day and rule.
     """
     tables = Tables(spark, source)
-    checked = validation.with_violations(
-        tables.stream("product_forms", **pace.source_options), tables["vendor_registry"], tables.codes()
-    )
+    vendors = beside_content(tables["vendor_registry"].select("vendor"))
+    checked = validation.with_violations(tables.stream("product_forms", **pace.source_options), vendors, tables.codes())
     key = ["intake_day", "field_name", "check_name"]
     counts = aggregate(
         validation.broken_rules(checked, "submission_id", f"{utc_day('submitted_at')} AS intake_day"),
@@ -95,10 +93,8 @@ def stream_rule_failures(spark: SparkSession, source: str, output: str, pace: Pa
         forms="count(*)",
         first_submission_id="min(submission_id)",
     )
-    return run_stream(
-        counts,
-        Store(spark, output),
-        pace,
-        lambda changed, commit: commit.upsert("daily_failures", changed, key),
-        "update",
-    )
+
+    def publish(changed: DataFrame, commit: Commit) -> None:
+        commit.upsert("daily_failures", changed, key)
+
+    return run_stream(counts, Store(spark, output), pace, publish, output_mode="update")

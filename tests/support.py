@@ -1,7 +1,7 @@
 """Building small input tables and comparing results."""
 
 import hashlib
-import uuid
+import os
 from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
@@ -91,11 +91,13 @@ def lake_objects(files: dict[str, bytes]) -> list[dict]:
 
 
 def add_rows(folder: Path | str, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table. Streams take files by their time, so each is a second younger than the last."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), table / f"part-{uuid.uuid4().hex}.parquet")
+    number = len(list(table.iterdir()))
+    file = table / f"part-{number}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))), file)
+    os.utime(file, (later(number).timestamp(),) * 2)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

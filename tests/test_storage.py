@@ -53,19 +53,19 @@ def test_a_cluster_gets_no_machine_local_work_folder():
 
 
 def test_appends_and_upserts_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
     root = tmp_path / "a b 100%"
-    for run in range(4):
+    for run in range(7):
         rows = spark.range(run, run + 2).selectExpr("id", f"{run} AS run")
         with Store(spark, root).commit(last_run=run) as commit:
             commit.replace("last", rows)
             commit.append("all", rows)
             commit.upsert("newest", rows, ["id"])
     store = Store(spark, f"file:{root}")
-    assert (store.notes, store["last"].count(), store["all"].count()) == ({"last_run": 3}, 2, 8)
-    assert len(store.tables["newest"]["folders"]) == 2
-    assert bag(store["newest"]) == bag([(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
-    assert bag(store.get("newest", matching=spark.range(3, 4))) == bag([(3, 3)])
+    assert (store.notes, store["last"].count(), store["all"].count()) == ({"last_run": 6}, 2, 14)
+    assert len(store.tables["newest"]["folders"]) == 3
+    assert bag(store["newest"]) == bag((number, min(number, 6)) for number in range(8))
+    assert bag(store.get("newest", matching=spark.range(4, 5))) == bag([(4, 4)])
 
 
 def test_a_failed_commit_leaves_the_old_tables(spark, tmp_path):
