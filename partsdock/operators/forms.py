@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from partsdock.frames import aggregate
 from partsdock.functions.lists import array_of, length_of, longest, shortest
-from partsdock.functions.text import all_of, any_of, or_empty, quote, trimmed
+from partsdock.functions.text import all_of, any_of, one_of, or_empty, quote, trimmed
 from partsdock.model import FORM_LISTS, FORM_SCALARS, ITEM_FIELDS, LEVEL_LISTS, SECTIONS, Section
 from partsdock.sources.codes import CodeLists
 
@@ -22,6 +22,10 @@ UNENFORCED_LISTS = {
     "asset_media_type": "media_type",
 }
 
+# The names under which fields are posted, numbered from 1.
+_SLOT_OF = {name: slot for slot, name in enumerate((*FORM_SCALARS, *(f"{name}[]" for name in FORM_LISTS)), start=1)}
+_SLOT = f"int(array_position({array_of(map(quote, _SLOT_OF))}, field_name))"
+
 
 def entry_at_i(form_list: str) -> str:
     """SQL: the list's entry inside a lambda whose index is `i`; null past its end."""
@@ -34,19 +38,16 @@ def column_itself(name: str) -> str:
 
 
 def assemble_forms(fields: DataFrame) -> DataFrame:
-    """One form per submission, shaped like `product_forms`, plus the count of `unknown_fields`.
+    """One form per submission, shaped like `product_forms`. Names that no form has are ignored.
 
     A scalar takes its first value; a list, posted as `name[]`, takes all its values in order. Names become small
     numbers before the one shuffle. Sorted by that number, a form's values lie in one array with a slice per field.
     """
-    posted_names = array_of(map(quote, (*FORM_SCALARS, *(f"{name}[]" for name in FORM_LISTS))))
-    slot_of = {name: slot for slot, name in enumerate((*FORM_SCALARS, *FORM_LISTS), start=1)}
-    slotted = fields.selectExpr("*", f"int(coalesce(array_position({posted_names}, field_name), 0)) AS slot")
     gathered = aggregate(
-        slotted,
+        fields.selectExpr("*", f"{_SLOT} AS slot", f"{or_empty('field_value')} AS value"),
         ["submission_id"],
         opening="min(struct(pos, batch_id, submitted_at))",
-        posts=f"sort_array(collect_set(struct(slot, pos, if(slot = 0, '', {or_empty('field_value')}) AS value)))",
+        posts="sort_array(collect_set(struct(slot, pos, value)) FILTER (WHERE slot > 0))",
     )
     runs = gathered.selectExpr(
         "submission_id",
@@ -54,7 +55,7 @@ def assemble_forms(fields: DataFrame) -> DataFrame:
         "opening.submitted_at",
         "posts.slot AS slots",
         "posts.value AS entries",
-        "filter(sequence(0, size(posts) - 1), i -> i = 0 OR posts[i].slot <> posts[i - 1].slot) AS starts",
+        "array_compact(transform(posts, (post, i) -> if(post.slot = get(posts, i - 1).slot, NULL, i))) AS starts",
     )
     run = "slice(entries, start + 1, coalesce(get(starts, n + 1), size(entries)) - start)"
     by_slot = runs.selectExpr(
@@ -63,14 +64,19 @@ def assemble_forms(fields: DataFrame) -> DataFrame:
     )
     return by_slot.selectExpr(
         "* EXCEPT (posted)",
-        *(f"coalesce(posted[{slot_of[name]}][0], '') AS {name}" for name in FORM_SCALARS),
-        *(f"coalesce(posted[{slot_of[name]}], array()) AS {name}" for name in FORM_LISTS),
-        f"bigint({length_of('posted[0]')}) AS unknown_fields",
+        *(f"coalesce(posted[{_SLOT_OF[name]}][0], '') AS {name}" for name in FORM_SCALARS),
+        *(f"coalesce(posted[{_SLOT_OF[f'{name}[]']}], array()) AS {name}" for name in FORM_LISTS),
     )
 
 
+def count_unknown_fields(fields: DataFrame) -> DataFrame:
+    """The submissions that posted names no form has, and how many such pairs."""
+    unknown = fields.where(f"{one_of('field_name', _SLOT_OF)} IS NOT TRUE").select("submission_id", "pos").distinct()
+    return aggregate(unknown, ["submission_id"], unknown_fields="count(*)")
+
+
 def outline_forms(forms: DataFrame) -> DataFrame:
-    """Assembled forms with their 81 lists counted and spelled out in one text, `name=a|b;name=c`."""
+    """Forms that have `unknown_fields`, with their 81 lists counted and spelled out in one text, `name=a|b;name=c`."""
     spelled = (f"if(size({name}) > 0, concat('{name}=', array_join({name}, '|')), NULL)" for name in FORM_LISTS)
     return forms.selectExpr(
         "submission_id",

@@ -32,15 +32,12 @@ def export_catalog(spark: SparkSession, source: str, output: str, formats: Seque
     return store
 
 
-@scratch_space()
 def export_typed_prices(spark: SparkSession, source: str, output: str) -> Store:
     """Publish the stored `prices` with decimals and dates, and the `lost_values` that are neither."""
-    typed = materialize(catalog.typed_prices(Tables(spark, source)["stored_prices"]))
     store = Store(spark, output)
     with store.commit() as commit:
-        commit.replace_all(
-            {"prices": typed.drop("lost"), "lost_values": typed.selectExpr("submission_id", "pos", "inline(lost)")}
-        )
+        typed = commit.replace("prices", catalog.typed_prices(Tables(spark, source)["stored_prices"]))
+        commit.replace("lost_values", typed.selectExpr("submission_id", "pos", "inline(lost)"))
     return store
 
 

@@ -14,17 +14,12 @@ QUARANTINE_COLUMNS = ("submission_id", "batch_id", "vendor", "sku", "outcome", "
 ENTRY_COLUMNS = ("submission_id", "batch_id", "vendor", "sku", "detail_rows", "price_rows")
 
 
-@scratch_space()
 def assemble_forms(spark: SparkSession, source: str, output: str) -> Store:
     """Gather posted name/value pairs into `product_forms`, and count the names no form has in `unknown_fields`."""
-    assembled = materialize(forms.assemble_forms(Tables(spark, source)["form_fields"]))
-    store = Store(spark, output)
+    fields, store = Tables(spark, source)["form_fields"], Store(spark, output)
     with store.commit() as commit:
         commit.replace_all(
-            {
-                "product_forms": assembled.drop("unknown_fields"),
-                "unknown_fields": assembled.select("submission_id", "unknown_fields").where("unknown_fields > 0"),
-            }
+            {"product_forms": forms.assemble_forms(fields), "unknown_fields": forms.count_unknown_fields(fields)}
         )
     return store
 

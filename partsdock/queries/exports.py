@@ -37,9 +37,9 @@ def export_catalog(spark: SparkSession, source: str) -> DataFrame:
 def export_typed_prices(spark: SparkSession, source: str) -> DataFrame:
     """Publish typed prices; returns each row's amounts and dates and how many of them didn't convert."""
     store = exports.export_typed_prices(spark, source, work_folder(spark, "export"))
-    place, shown = ["submission_id", "pos"], (*AMOUNT_COLUMNS, *DATE_COLUMNS)
-    lost = aggregate(store["lost_values"].where(one_of("column_name", shown)), place, lost="count(*)")
-    return store["prices"].join(lost, place, "left").selectExpr(*place, *shown, "int(coalesce(lost, 0)) AS lost_values")
+    shown = (*AMOUNT_COLUMNS, *DATE_COLUMNS)
+    lost_values = f"size(filter(lost.column_name, name -> {one_of('name', shown)})) AS lost_values"
+    return store["prices"].selectExpr("submission_id", "pos", *shown, lost_values)
 
 
 def export_batch_workbooks(spark: SparkSession, source: str) -> DataFrame:

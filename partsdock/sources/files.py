@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -43,6 +44,7 @@ class Folder:
     def __init__(self, location: str):
         self._files, self._root = open_location(location)
         self._has_folders = self._files.type_name in ("local", "hdfs")
+        self._make_folder = lru_cache(self._files.create_dir)
 
     def exists(self, path: str) -> bool:
         return self._files.get_file_info(f"{self._root}/{path}").is_file
@@ -59,8 +61,8 @@ class Folder:
         """A stream to a staged file that takes the place of `path` only once it is complete."""
         target, staged = f"{self._root}/{path}", f"{self._root}/{_STAGING}/{uuid.uuid4().hex}"
         if self._has_folders:
-            self._files.create_dir(posixpath.dirname(staged))
-            self._files.create_dir(posixpath.dirname(target))
+            self._make_folder(posixpath.dirname(staged))
+            self._make_folder(posixpath.dirname(target))
         output = self._files.open_output_stream(staged, compression=None, buffer_size=_BUFFER_BYTES)
         try:
             with output as stream:
