@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. None of them publishes a table or touches the lake."""
+"""Functions from DataFrames to DataFrames. None of them publishes a table or touches the lake.
+
+Most are lazy. Those that look for hot groups or iterate run jobs when called, and keep results in the work folder.
+"""

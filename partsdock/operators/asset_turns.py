@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from partsdock.arrow_rows import record_batches
 from partsdock.frames import aggregate, lookup, union_all
 from partsdock.functions.paths import archive_blob_path, to_object_path
-from partsdock.operators.assets import reject_reason
+from partsdock.operators.assets import match_existing, reject_reason
 from partsdock.operators.groups import Groups, total
 from partsdock.sources.scratch import materialize
 
@@ -138,12 +138,19 @@ def _in_stretches(running: DataFrame, archives: DataFrame) -> DataFrame:
 
 
 def _archives_in_play(archives: DataFrame, running: DataFrame) -> DataFrame:
-    """The archives that matter one by one, and per vendor one row without a path that counts the others."""
+    """The archives that matter one by one, and per vendor one row without a path that counts the others.
+
+    An archive matters if a file may overwrite it, or if it is some file's first match among all the rest. Later
+    matches never get their turn, since any cleanup that takes the first one takes them too. So however many copies
+    are stored, at most two archives per file are in play.
+    """
     files = running.selectExpr("vendor", "inline(files)")
-    claimed = files.selectExpr("vendor", "file_hash AS sha256", "true AS claimed").distinct()
-    targeted = files.selectExpr("target AS object_path", "true AS targeted").distinct()
-    marked = lookup(archives, claimed, ["vendor", "sha256"]).join(targeted, "object_path", "left")
-    shown = (f"if(claimed OR targeted, {column}, NULL) AS {column}" for column in ("object_path", "sha256"))
+    targets = files.selectExpr("target AS object_path", "true AS targeted").distinct()
+    marked = archives.join(targets, "object_path", "left")
+    matched = match_existing(files, marked.where("targeted IS NULL"))
+    firsts = matched.selectExpr(f"{to_object_path('existing')} AS object_path", "true AS first_match").distinct()
+    marked = marked.join(firsts, "object_path", "left")
+    shown = (f"if(first_match OR targeted, {column}, NULL) AS {column}" for column in ("object_path", "sha256"))
     return aggregate(marked.selectExpr("vendor", *shown), ["vendor", "object_path", "sha256"], archives="count(*)")
 
 

@@ -39,6 +39,7 @@ def _split(label: str, timestamp: str, cutoff: date) -> str:
 
 
 def code_examples(forms: DataFrame, cutoff: date) -> DataFrame:
+    """Each form's `split`, its `given_code` if that is well formed, and the `words` of its descriptions."""
     code = trimmed("unspsc_code")
     labelled = forms.selectExpr("*", f"CASE WHEN {matches(code, '[0-9]{8}')} THEN {code} END AS given_code")
     return labelled.selectExpr(
@@ -96,6 +97,7 @@ def code_accuracy(suggestions: DataFrame) -> DataFrame:
 
 
 def hazard_examples(forms: DataFrame, cutoff: date) -> DataFrame:
+    """Each form's `split`, `given_flag` and `words`, among which its commodity code counts as one."""
     flag = trimmed("hazmat_flag")
     labelled = forms.selectExpr("*", f"CASE WHEN {flag} IN ('Y', 'N') THEN {flag} END AS given_flag")
     evidence = f"array_append({_WORDS}, concat('unspsc:', {trimmed('unspsc_code')}))"
@@ -163,9 +165,8 @@ def package_examples(details: DataFrame, items: DataFrame, cutoff: date) -> Data
         f"{' * '.join(sides)} AS volume_cm3",
         f"{measure('weight', 'weight_uom', KILOGRAMS)} AS given_kg",
     )
-    classed = packages.where("volume_cm3 IS NOT NULL").distinct().join(
-        items.select("submission_id", "unspsc"), "submission_id", "left"
-    )
+    measured = packages.where("volume_cm3 IS NOT NULL").distinct()
+    classed = measured.join(items.select("submission_id", "unspsc"), "submission_id", "left")
     return classed.selectExpr(
         "* EXCEPT (stored_at, unspsc)", f"{or_empty('unspsc')} AS unspsc", _split("given_kg", "stored_at", cutoff)
     )
@@ -202,6 +203,7 @@ def estimate_weights(examples: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def weight_error(estimates: DataFrame) -> DataFrame:
+    """How far the estimates are from the given weights of the test rows, relative to those."""
     errors = estimates.where("split = 'test'").selectExpr("abs(estimated_kg / given_kg - 1) AS error")
     return errors.selectExpr(
         "count(*) AS test_rows",
