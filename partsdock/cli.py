@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,7 @@ JOBS: tuple[Callable[..., Store], ...] = (
     intake.validate_products,
     intake.build_catalog,
     intake.intake_posted_fields,
+    intake.store_catalog,
     intake.append_to_batches,
     sessions.replay_sessions,
     exports.export_catalog,
@@ -46,6 +47,7 @@ JOBS: tuple[Callable[..., Store], ...] = (
     assets.expire_old_assets,
     inventory.scan_objects,
     inventory.load_manifests,
+    inventory.audit_lake,
     feeds.parse_landed_feeds,
     feeds.load_reviewed_pricing,
     master.merge_item_master,
@@ -69,6 +71,7 @@ _PARSING = {
     int: {"type": int},
     int | None: {"type": int},
     date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 

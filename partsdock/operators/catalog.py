@@ -5,6 +5,7 @@ A catalog is a dict from sheet name to table. Besides its sheet's columns, every
 """
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,7 @@ from partsdock.functions.dates import proper_date
 from partsdock.functions.lists import array_of
 from partsdock.functions.numbers import to_money
 from partsdock.functions.text import case_of, filled, or_empty, quote, trimmed
-from partsdock.model import EHC_FEES, ITEM_MASTER, PRICING, SECTIONS, SHEET_NUMBERS, SHEETS, Section, Sheet
+from partsdock.model import EHC_FEES, ITEM_MASTER, PRICING, PRODUCT_KEY, SECTIONS, SHEET_NUMBERS, SHEETS, Section, Sheet
 from partsdock.operators.forms import item_master, section_table
 from partsdock.operators.pricing import pricing_table
 from partsdock.sources.codes import CodeLists
@@ -62,6 +63,26 @@ def stored_tables(items: DataFrame, prices: DataFrame, details: DataFrame) -> Ca
     }
 
 
+def to_stored(catalog: Catalog, stored_at: datetime) -> dict[str, DataFrame]:
+    """The reverse of `stored_tables`: a catalog as `stored_items`, `stored_prices` and `stored_details`."""
+    stamp = f"TIMESTAMP '{stored_at.replace(tzinfo=stored_at.tzinfo or UTC).isoformat()}' AS stored_at"
+    head = ("submission_id", "batch_id", stamp, *PRODUCT_KEY)
+
+    def cells(sheet: Sheet) -> list[str]:
+        return [column for column in sheet.columns if column not in PRODUCT_KEY]
+
+    def detail_rows(sheet: Sheet) -> DataFrame:
+        return catalog[sheet.name].selectExpr(
+            *head, f"{quote(sheet.name)} AS sheet", "pos", f"{array_of(cells(sheet))} AS cells"
+        )
+
+    return {
+        "stored_items": catalog[ITEM_MASTER.name].selectExpr(*head, *cells(ITEM_MASTER)),
+        "stored_prices": catalog[PRICING.name].selectExpr(*head, "pos", *cells(PRICING), "'' AS net_price"),
+        "stored_details": union_all(detail_rows(section.sheet) for section in SECTIONS),
+    }
+
+
 def with_headers(table: DataFrame, sheet: Sheet) -> DataFrame:
     """The sheet's columns under their headings, then the three columns that place a row."""
     headed = (f"{or_empty(column)} AS `{heading}`" for column, heading in sheet.headers.items())

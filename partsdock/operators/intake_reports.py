@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partsdock.frames import aggregate
+from partsdock.frames import aggregate, union_all
 from partsdock.functions.dates import utc_month
 from partsdock.functions.text import trimmed
 from partsdock.model import PRODUCT_KEY
 from partsdock.operators.groups import Groups, Timeline, nearest, total
 from partsdock.operators.validation import broken_rules
+from partsdock.sources.scratch import materialize
 
 OUTCOMES = ("accepted", "invalid", "vendor_mismatch", "duplicate_sku")
 
@@ -19,16 +20,24 @@ def intake_scorecard(admitted: DataFrame, vendors: DataFrame) -> DataFrame:
         "if(listed, vendor, '(unlisted)') AS vendor",
         f"{utc_month('submitted_at')} AS intake_month",
         "outcome",
-        "if(outcome = 'accepted', struct(vendor, sku), NULL) AS product",
+        "if(outcome = 'accepted', sku, NULL) AS accepted_sku",
+    )
+    figures = {
+        "forms": "count(*)",
+        **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
+        "accepted_products": "count(DISTINCT accepted_sku)",
+    }
+    grains = forms.groupingSets([["vendor", "intake_month"], ["vendor"]], "vendor", "intake_month")
+    by_vendor = materialize(grains.agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items())))
+    # An accepted product belongs to one registered vendor, so even the distinct counts add up over vendors.
+    overall = by_vendor.where("intake_month IS NULL").selectExpr(
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in figures)
+    )
+    return union_all([by_vendor, overall]).selectExpr(
+        "CASE WHEN vendor IS NULL THEN 'all' WHEN intake_month IS NULL THEN 'vendor' ELSE 'month' END AS grain",
+        "*",
+        "try_divide(accepted, forms) AS acceptance_rate",
     )
-    figures = [
-        "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'vendor' ELSE 'all' END AS grain",
-        "count(*) AS forms",
-        *(f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in OUTCOMES),
-        "count(DISTINCT product) AS accepted_products",
-    ]
-    totals = forms.rollup("vendor", "intake_month").agg(*map(F.expr, figures))
-    return totals.selectExpr("grain", "* EXCEPT (grain)", "accepted / forms AS acceptance_rate")
 
 
 def rank_rule_failures(checked: DataFrame, top: int = 3) -> DataFrame:

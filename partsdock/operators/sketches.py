@@ -1,9 +1,8 @@
 """Figures over the whole catalog that come from small, mergeable summaries."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from partsdock.frames import aggregate
+from partsdock.frames import aggregate, union_all
 from partsdock.functions.dates import utc_month
 from partsdock.functions.lists import array_of
 from partsdock.functions.numbers import MONEY
@@ -33,12 +32,13 @@ def product_sketches(forms: DataFrame) -> DataFrame:
 
 def distinct_products(sketches: DataFrame) -> DataFrame:
     """Estimates per vendor, per month and overall, from any number of `product_sketches` rows."""
-    grains = sketches.groupingSets([["vendor"], ["intake_month"], []], "vendor", "intake_month").agg(
-        F.expr("CASE grouping_id() WHEN 1 THEN 'vendor' WHEN 2 THEN 'month' ELSE 'all' END AS grain"),
-        F.expr("sum(forms) AS forms"),
-        F.expr(f"theta_sketch_estimate(theta_union_agg(products, {_SKETCH_BITS})) AS approx_products"),
-    )
-    return grains.selectExpr("grain", "* EXCEPT (grain)")
+    grains = {"vendor": ["vendor"], "month": ["intake_month"], "all": []}
+    figures = {
+        "forms": "coalesce(sum(forms), 0)",
+        "approx_products": f"theta_sketch_estimate(theta_union_agg(products, {_SKETCH_BITS}))",
+    }
+    totals = (aggregate(sketches, keys, grain=f"'{grain}'", **figures) for grain, keys in grains.items())
+    return union_all(totals).select("grain", "vendor", "intake_month", *figures)
 
 
 def price_quantiles(prices: DataFrame) -> DataFrame:

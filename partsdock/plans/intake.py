@@ -1,8 +1,11 @@
 """Product intake: from posted fields or forms to verdicts and the eight catalog tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.frames import union_all
+from partsdock.model import SHEETS
 from partsdock.operators import batches, catalog, forms, pricing, validation
 from partsdock.sources.codes import CodeLists
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
@@ -80,6 +83,17 @@ def intake_posted_fields(spark: SparkSession, source: str, output: str) -> Store
     return _publish_catalog(materialize(forms.assemble_forms(tables["form_fields"])), tables, output)
 
 
+def store_catalog(spark: SparkSession, source: str, output: str, stored_at: datetime) -> Store:
+    """Turn the output of `build_catalog` into stored batches, a source for exports, price reviews and merges.
+
+    A time without a zone is taken as UTC.
+    """
+    built, store = Store(spark, source), Store(spark, output)
+    with store.commit() as commit:
+        commit.replace_all(catalog.to_stored({sheet.name: built[sheet.name] for sheet in SHEETS}, stored_at))
+    return store
+
+
 def _copy_stored_batches(tables: Tables, store: Store) -> None:
     items, prices, details = tables["stored_items"], tables["stored_prices"], tables["stored_details"]
     copies = catalog.stored_tables(items, prices, details) | {

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.frames import union_all
-from partsdock.operators import inventory
+from partsdock.operators import inventory, lake_reports
 from partsdock.sources.lake import Lake, within
+from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
 
@@ -17,6 +18,15 @@ def stored_objects(tables: Tables, lake: str | None, *kinds: str) -> DataFrame:
     return folder.read(union_all(folder.list(kind=kind) for kind in kinds))
 
 
+def _take_stock(tables: Tables, lake: str | None, vendor: str | None = None, kind: str | None = None) -> DataFrame:
+    if lake is None:
+        objects = inventory.fingerprint_objects(within(tables["lake_objects"], vendor, kind))
+    else:
+        folder = Lake(tables.spark, lake)
+        objects = folder.fingerprint(folder.list(vendor, kind))
+    return inventory.locate_objects(objects)
+
+
 def scan_objects(
     spark: SparkSession,
     source: str,
@@ -26,14 +36,9 @@ def scan_objects(
     kind: str | None = None,
 ) -> Store:
     """Write the `inventory`: every object, or those of one vendor or kind, with its place, size and SHA-256."""
-    if lake is None:
-        objects = inventory.fingerprint_objects(within(Tables(spark, source)["lake_objects"], vendor, kind))
-    else:
-        folder = Lake(spark, lake)
-        objects = folder.fingerprint(folder.list(vendor, kind))
     store = Store(spark, output)
     with store.commit() as commit:
-        commit.replace("inventory", inventory.locate_objects(objects))
+        commit.replace("inventory", _take_stock(Tables(spark, source), lake, vendor, kind))
     return store
 
 
@@ -45,3 +50,21 @@ def load_manifests(spark: SparkSession, source: str, output: str, lake: str | No
         manifests = commit.replace("manifests", inventory.read_manifests(objects))
         commit.replace("quarantine", manifests.where("NOT readable").select("object_path", "folder_vendor"))
     return store
+
+
+@scratch_space()
+def audit_lake(spark: SparkSession, source: str, output: str, lake: str | None = None) -> Store:
+    """Read the lake once and write its `inventory`, `findings`, `duplicates`, `growth` and `review_lag`."""
+    tables, store = Tables(spark, source), Store(spark, output)
+    with store.commit() as commit:
+        objects = commit.replace("inventory", _take_stock(tables, lake))
+        manifests = materialize(inventory.read_manifests(stored_objects(tables, lake, "logs")))
+        commit.replace_all(
+            {
+                "findings": lake_reports.integrity_findings(objects.select("object_path"), manifests),
+                "duplicates": lake_reports.duplicate_content(objects),
+                "growth": lake_reports.storage_growth(objects),
+                "review_lag": lake_reports.review_lag(objects.select("object_path")),
+            }
+        )
+    return store

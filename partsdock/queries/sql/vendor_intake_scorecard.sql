@@ -5,7 +5,7 @@ SELECT ['month', 'vendor', NULL, 'all'][grouping(shown, intake_month) + 1] AS gr
        count(*) FILTER (outcome = 'vendor_mismatch') AS vendor_mismatch,
        count(*) FILTER (outcome = 'duplicate_sku') AS duplicate_sku,
        count(DISTINCT product) FILTER (outcome = 'accepted') AS accepted_products,
-       accepted / forms AS acceptance_rate
+       accepted / nullif(forms, 0) AS acceptance_rate
 FROM (
     SELECT if(vendor IN (SELECT vendor FROM vendor_registry), vendor, '(unlisted)') AS shown, outcome,
            strftime(submitted_at AT TIME ZONE 'UTC', '%Y-%m') AS intake_month, [vendor, sku] AS product

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from partsdock.model import FORM_LISTS, FORM_SCALARS, ITEM_MASTER, PRICING, PRODUCT_KEY
 from partsdock.session import tune
 from partsdock.sources.codes import CodeLists
+from partsdock.sources.store import Store
 
 
 def _typed(names, data_type: str = "string") -> str:
@@ -45,7 +47,10 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each input table as `<name>.parquet`, be it one file or a folder of files."""
+    """A folder that holds each input table as `<name>.parquet`, be it one file or a folder of files.
+
+    The output folder of another job serves as well, for the input tables that job has committed.
+    """
 
     spark: SparkSession
     folder: str
@@ -54,7 +59,12 @@ class Tables:
         tune(self.spark)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        try:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND" and name in (committed := Store(self.spark, self.folder)):
+                return committed[name]
+            raise
 
     def stream(self, name: str, **options) -> DataFrame:
         """The table as a stream of the files that arrive in it. `options` such as `maxFilesPerTrigger` pace it."""

@@ -3,7 +3,7 @@
 import pytest
 
 from partsdock.model import SHEETS
-from partsdock.operators import batches
+from partsdock.operators import batches, catalog
 from partsdock.plans import intake
 from partsdock.queries import products
 from partsdock.sources.store import Store
@@ -52,6 +52,16 @@ def test_the_written_tables_hold_exactly_the_accepted_forms(spark, messy, tmp_pa
     assert bag(store["quarantine"].select("submission_id", "outcome", "errors")) == bag(rejected)
 
 
+def test_a_built_catalog_becomes_a_source_for_the_jobs_on_stored_batches(spark, messy, tmp_path):
+    built = intake.build_catalog(spark, messy, tmp_path / "built")
+    intake.store_catalog(spark, tmp_path / "built", tmp_path / "stored", NOON.replace(tzinfo=None))
+    tables, names = Tables(spark, tmp_path / "stored"), ("stored_items", "stored_prices", "stored_details")
+    assert [tables[name].dtypes for name in names] == [Tables(spark, messy)[name].dtypes for name in names]
+    assert bag(tables["stored_items"].select("stored_at").distinct()) == bag([[NOON]])
+    for name, table in catalog.stored_tables(*(tables[name] for name in names)).items():
+        assert bag(table) == bag(built[name].select(*table.columns)), name
+
+
 def test_posted_fields_give_the_catalog_of_their_forms(spark, messy, messy_rows, tmp_path):
     gathered = intake.assemble_forms(spark, messy, tmp_path / "forms")["product_forms"]
     assert gathered.dtypes == Tables(spark, messy)["product_forms"].dtypes

@@ -6,7 +6,8 @@ from importlib.resources import files
 import pytest
 
 from partsdock import queries
-from tests.support import bag, run_sql
+from partsdock.queries import batches, estimates
+from tests.support import bag, run_sql, write_tables
 
 QUERIES = {
     name: query for name, query in queries.all_queries().items() if (files(queries) / "sql" / f"{name}.sql").is_file()
@@ -78,3 +79,9 @@ def test_messy_data(name, on_messy_data):
 @pytest.mark.parametrize("name", SCALE_SENSITIVE)
 def test_hot_groups(name, on_hot_groups):
     assert_same(*on_hot_groups[name].result())
+
+
+def test_reports_with_an_overall_row_have_it_without_any_forms(spark, tmp_path):
+    source = write_tables(tmp_path)
+    assert bag(batches.vendor_intake_scorecard(spark, source)) == bag(run_sql(source, "vendor_intake_scorecard")[1])
+    assert bag(estimates.approx_distinct_products(spark, source)) == bag([("all", None, None, 0, 0)])

@@ -12,7 +12,7 @@ from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import materialize, scratch_space, work_folder
 from partsdock.sources.store import Store
 from partsdock.sources.tables import Tables
-from tests.support import bag, files_in, sha256
+from tests.support import bag, files_in, run_sql, sha256
 
 
 def files(spark, contents: dict[str, bytes]):
@@ -116,6 +116,18 @@ def test_a_folder_gives_the_manifests_of_the_table(spark, messy, messy_lake, tmp
     assert from_folder["quarantine"].count() == from_table["manifests"].where("NOT readable").count() > 0
 
 
+def test_a_folder_can_be_audited(spark, messy, messy_lake, tmp_path):
+    store = inventory.audit_lake(spark, messy, tmp_path, messy_lake)
+    reports = {
+        "findings": "lake_integrity_audit",
+        "duplicates": "duplicate_content",
+        "review_lag": "pricing_review_lag",
+    }
+    for table, sql in reports.items():
+        assert bag(store[table]) == bag(run_sql(messy, sql)[1]), table
+    assert sum(row.file_count for row in store["growth"].collect()) == len(files_in(messy_lake))
+
+
 def test_large_files_are_hashed_whole(spark, tmp_path):
     content = bytes(range(251)) * 40_000
     lake = Lake(spark, tmp_path)
