@@ -89,16 +89,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(components) if merges else components
 
 
-def _search_component(rows: Iterable[tuple[str, str, str, bool, bool]]) -> Iterator[dict]:
-    neighbours, sources, seekers = defaultdict(list), set(), set()
-    for _, node, other, is_source, is_seeker in rows:
+def _search_component(rows: Iterable[tuple[str, str, str, str | None, bool]]) -> Iterator[dict]:
+    neighbours, sources, seekers = defaultdict(list), {}, set()
+    for _, node, other, source, is_seeker in rows:
         neighbours[node].append(other)
-        if is_source:
-            sources.add(node)
+        if source is not None:
+            sources[node] = source
         if is_seeker:
             seekers.add(node)
     # Sources enter the queue in order, so of equally near sources the smallest arrives first.
-    queue, seen = deque((source, source, 0) for source in sorted(sources)), set(sources)
+    queue, seen = deque((node, sources[node], 0) for node in sorted(sources, key=sources.get)), set(sources)
     while queue:
         node, source, hops = queue.popleft()
         if node in seekers:
@@ -114,36 +114,45 @@ def _search_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     return record_batches(chain.from_iterable(_search_component(links) for _, links in components), _NEAREST)
 
 
-def _search_by_joins(steps: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Breadth-first search with one join per hop. In an undirected graph a new layer can only touch the last two."""
+def _search_by_joins(steps: DataFrame, nodes: DataFrame, hops: int) -> DataFrame:
+    """Breadth-first search with one join per hop. In an undirected graph a new layer can only touch the last two.
+
+    Once its middle is searched, a giant component tends to fall apart into thin tails. So after `hops` layers the
+    search starts over on what is left, with the last layer standing in for the sources.
+    """
     seekers = nodes.where("is_seeker").select("node", "is_seeker")
     waiting = seekers.count()
-    layers = [nodes.where("is_source").selectExpr("node", "node AS source", "0 AS hops", "is_seeker")]
-    while waiting:
+    layers = [nodes.where("source IS NOT NULL").selectExpr("node", "source", "0 AS hops", "is_seeker")]
+    while waiting and len(layers) <= hops:
         offers = steps.join(layers[-1].select("node", "source"), "node").selectExpr("other AS node", "source")
         reached = aggregate(offers, ["node"], source="min(source)").join(union_all(layers[-2:]), "node", "left_anti")
-        layer = materialize(reached.selectExpr("*", f"{len(layers)} AS hops").join(seekers, "node", "left"))
-        size, found = layer.selectExpr("count(*)", "count_if(is_seeker)").first()
-        if not size:
-            break
-        layers.append(layer)
-        waiting -= found
-    return union_all(layers).where("is_seeker").select("node", "source", "hops")
+        layers.append(materialize(reached.selectExpr("*", f"{len(layers)} AS hops").join(seekers, "node", "left")))
+        waiting -= layers[-1].where("is_seeker").count()
+    found = union_all(layers).where("is_seeker").select("node", "source", "hops")
+    if not waiting:
+        return found
+
+    searched = union_all(layers[:-1]).select("node")
+    links = steps.where("node < other").join(searched, "node", "left_anti")
+    links = links.join(searched.selectExpr("node AS other"), "other", "left_anti")
+    roles = union_all([layers[-1].select("node", "source"), seekers.join(found, "node", "left_anti")])
+    farther = nearest_sources(materialize(links), materialize(roles), first_hops=2 * hops)
+    return found.unionByName(farther.selectExpr("node", "source", f"hops + {hops} AS hops"))
 
 
-def nearest_sources(links: DataFrame, roles: DataFrame) -> DataFrame:
+def nearest_sources(links: DataFrame, roles: DataFrame, first_hops: int = 4) -> DataFrame:
     """For each seeker that can reach a source: the nearest `source`, the smallest among equals, and its `hops`.
 
-    `roles` marks nodes as either `is_source` or `is_seeker`. Components without both are dropped. Those that fit
-    a task are searched there in one go, whatever their depth; hot ones are searched by the whole cluster.
+    `roles` gives a node either the name of a `source` or `is_seeker`. Components without both are dropped. Those
+    that fit a task are searched there in one go, whatever their depth. Hot ones are searched by the whole cluster,
+    which looks for small components again after `first_hops`.
     """
     nodes = materialize(connected_components(links).join(roles, "node", "left"))
-    mixed = aggregate(nodes, ["component"], has_both="bool_or(is_source) AND bool_or(is_seeker)").where("has_both")
+    mixed = aggregate(nodes, ["component"], has_both="count(source) > 0 AND bool_or(is_seeker)").where("has_both")
     nodes = lookup(nodes, mixed, ["component"], "left_semi")
     both_ways = links.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    steps = materialize(
-        lookup(both_ways, nodes, ["node"], "inner").select("component", "node", "other", "is_source", "is_seeker")
-    )
+    steps = lookup(both_ways, nodes, ["node"], "inner").select("component", "node", "other", "source", "is_seeker")
+    steps = materialize(steps)
 
     components = Groups.of(steps, "component")
     small = steps.where(f"NOT {components.is_hot}").repartition("component").sortWithinPartitions("component")
@@ -151,4 +160,4 @@ def nearest_sources(links: DataFrame, roles: DataFrame) -> DataFrame:
     if not components.hot:
         return found
     hot_steps = steps.where(components.is_hot).select("node", "other")
-    return found.unionByName(_search_by_joins(hot_steps, materialize(nodes.where(components.is_hot))))
+    return found.unionByName(_search_by_joins(hot_steps, materialize(nodes.where(components.is_hot)), first_hops))

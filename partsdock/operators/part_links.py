@@ -47,17 +47,11 @@ def interchange_groups(details: DataFrame) -> DataFrame:
 
 def active_substitutes(details: DataFrame, items: DataFrame) -> DataFrame:
     """For every obsolete product, the active one that the fewest cross-references lead to, if any."""
-    products = materialize(
-        current_items(items, ["product_status"])
-        .where("product_status IN ('Active', 'Obsolete')")
-        .selectExpr(
-            f"{_node('vendor', 'sku')} AS node",
-            "product_status = 'Active' AS is_source",
-            "product_status = 'Obsolete' AS is_seeker",
-        )
-    )
+    current = current_items(items, ["product_status"]).where("product_status IN ('Active', 'Obsolete')")
+    nodes = current.selectExpr(f"{_node('vendor', 'sku')} AS node", "product_status = 'Obsolete' AS is_seeker")
+    products = materialize(nodes.selectExpr("*", "if(is_seeker, NULL, node) AS source"))
     found = nearest_sources(interchange_links(details).distinct(), products)
-    return products.where("is_seeker").join(found, "node", "left").selectExpr(
+    return products.where("is_seeker").select("node").join(found, "node", "left").selectExpr(
         f"{_brand('node')} AS vendor",
         f"{_part_number('node')} AS sku",
         f"{_brand('source')} AS substitute_vendor",

@@ -49,9 +49,9 @@ def price_changes(prices: DataFrame) -> DataFrame:
     quoted = with_amounts(prices.where(_NOT_DELETED), *filled(*PRICE_LINE_KEY))
     final = latest(quoted, [*PRICE_LINE_KEY, "submission_id"], ["pos"])
     paired = Groups.of(quoted, *PRICE_LINE_KEY).in_order(
-        final, ["submission_id"], lambda rows, timeline: timeline.before(
-            rows, old=nearest("struct(submission_id, amount)")
-        )
+        final,
+        ["submission_id"],
+        lambda rows, timeline: timeline.before(rows, old=nearest("struct(submission_id, amount)")),
     )
     return paired.where("amount <> old.amount").selectExpr(
         "submission_id",

@@ -135,6 +135,7 @@ class Lake:
 
     Deleting is soft, as in a versioned bucket: the path enters a ledger and the object is gone from every listing
     until it is stored again. Its bytes stay until the owner of the storage purges the paths in `deleted()`.
+    Jobs that delete must take turns on a lake; jobs that only add files can run beside them.
     """
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike):
@@ -151,9 +152,10 @@ class Lake:
             partial(_store_files, self.root), from_arrow_schema(_RECEIPTS)
         )
         receipts = materialize(attempts)
-        deleted = self.deleted()
-        if deleted is not None:
-            self._mark(deleted.join(receipts.where("refusal IS NULL"), "object_path", "left_semi"), deleted=False)
+        if (deleted := self.deleted()) is not None:
+            revived = materialize(deleted.join(receipts.where("refusal IS NULL"), "object_path", "left_semi"))
+            if not revived.isEmpty():
+                self._mark(revived, deleted=False)
         refused = receipts.where("refusal IS NOT NULL")
         return None if refused.isEmpty() else refused.distinct()
 

@@ -25,29 +25,24 @@ def stream_asset_sync(
     """
     tables, store, folder = Tables(spark, source), Store(spark, output), Lake(spark, lake)
     if "archives" not in store:
+        stored = current_archives(tables, lake if scan_lake else None)
         with store.commit() as commit:
-            commit.upsert(
-                "archives",
-                current_archives(tables, lake if scan_lake else None).select(*_ARCHIVE_KEY, "sha256"),
-                _ARCHIVE_KEY,
-            )
+            commit.upsert("archives", stored.select(*_ARCHIVE_KEY, "sha256"), _ARCHIVE_KEY)
+
+    def archives_of(vendors: DataFrame) -> DataFrame:
+        return store.get("archives", matching=vendors).where("sha256 IS NOT NULL")
 
     def sync(selections: DataFrame, commit: Commit) -> None:
         selections = unseen(selections, store, "outcomes", "selection_id")
-        result = sync_in_turn(
-            selections, lambda vendors: store.get("archives", matching=vendors).where("sha256 IS NOT NULL")
-        )
-        refused = upload_archives(selections, result.uploads, folder)
-        uploads, deletions = result.uploads, result.deletions
+        outcomes, uploads, deletions = sync_in_turn(selections, archives_of)
+        refused = upload_archives(selections, uploads, folder)
         if refused is not None:
             refused = commit.append("refused", refused)
-            uploads, deletions = uploads.join(refused, "object_path", "left_anti"), deletions.join(
-                refused, "vendor", "left_anti"
-            )
-        changes = commit.upsert(
-            "archives", union_all([uploads.select(*_ARCHIVE_KEY, "sha256"), deletions]), _ARCHIVE_KEY
-        )
+            uploads = uploads.join(refused, "object_path", "left_anti")
+            deletions = deletions.join(refused, "vendor", "left_anti")
+        changes = union_all([uploads.select(*_ARCHIVE_KEY, "sha256"), deletions])
+        changes = commit.upsert("archives", changes, _ARCHIVE_KEY)
         folder.delete(changes.where("sha256 IS NULL"))
-        commit.append("outcomes", result.outcomes)
+        commit.append("outcomes", outcomes)
 
     return run_stream(tables.stream("asset_selections", **pace.source_options), store, pace, sync)

@@ -31,25 +31,31 @@ class Pace:
 
 
 def run_stream(
-    stream: DataFrame, store: Store, pace: Pace, handle: Callable[
-        [DataFrame, Commit], None
-    ], output_mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    pace: Pace,
+    handle: Callable[[DataFrame, Commit], None],
+    output_mode: str = "append",
 ) -> Store:
     """Call `handle` for each micro-batch and publish all it writes in one commit.
 
     The commit also notes the micro-batch's number. Spark repeats the last micro-batch after a crash, and the note
-    tells whether that one was already published.
+    tells whether that one was already published. An output belongs to one checkpoint; with another, the stream
+    would start over and count its rows twice.
     """
-    checkpoint = pace.checkpoint or f"{store.root}/_checkpoint"
 
     def publish(batch: DataFrame, number: int) -> None:
-        if store.notes.get("micro_batch") != [checkpoint, number]:
-            with scratch_space(), store.commit(micro_batch=[checkpoint, number]) as commit:
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.notes.get("query_id", query_id) != query_id:
+            raise ValueError(f"{store.root} was written with another checkpoint.")
+        if store.notes.get("micro_batch", -1) < number:
+            with scratch_space(), store.commit(query_id=query_id, micro_batch=number) as commit:
                 handle(batch, commit)
         else:
             # Spark's own state only advances if the micro-batch is computed.
             batch.write.format("noop").mode("append").save()
 
+    checkpoint = pace.checkpoint or f"{store.root}/_checkpoint"
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer.trigger(**trigger).start().awaitTermination()

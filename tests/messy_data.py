@@ -318,9 +318,8 @@ class _Maker:
                     **listed,
                     "assets_hash": self.pick([None, *map(sha256, CONTENTS)]),
                 }
-                files[
-                    f"{raw}/logs/{self.pick(['manifest-', 'manifest_'], ['sub/'])}{time}.json"
-                ] = self.document(manifest)
+                document = self.document(manifest)
+                files[f"{raw}/logs/{self.pick(['manifest-', 'manifest_'], ['sub/'])}{time}.json"] = document
                 if self.random.random() < 0.4:
                     files[f"silver/approved/vendor={vendor}/pricing/{time}_pricing.xlsx"] = self.pick(CONTENTS)
                 marker = {

@@ -59,7 +59,7 @@ def feed(spark, messy_rows, tmp_path, stop_before_publishing):
                 with pytest.raises(StreamingQueryException, match="stopped by the test"), stop_before_publishing(table):
                     start()
         store = start()
-        assert store.notes["micro_batch"][1] == PIECES - 1
+        assert store.notes["micro_batch"] == PIECES - 1
         return store
 
     return run
@@ -175,6 +175,12 @@ def test_a_micro_batch_that_was_published_is_not_applied_again(
     assert_matches_sql(store[table], messy, job.__name__)
 
 
+def test_an_output_refuses_a_stream_that_starts_over(spark, messy, tmp_path):
+    uploads.stream_marker_feed(spark, messy, tmp_path / "out")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        uploads.stream_marker_feed(spark, messy, tmp_path / "out", pace=Pace(checkpoint=str(tmp_path / "new")))
+
+
 def test_sample_data_in_one_piece(spark, sample_data):
     source = str(sample_data / "sf0.01")
     assert bag(streams.stream_batches(spark, source)) == bag(expected_replay(source)[0])
