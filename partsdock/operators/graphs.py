@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from partsdock.arrow_rows import record_batches, tuples_of
 from partsdock.frames import aggregate, lookup, union_all
-from partsdock.operators.groups import Groups
+from partsdock.operators.groups import MAX_HOT_ROWS, Groups
 from partsdock.sources.scratch import materialize
 
 BLOCK_LINKS_SETTING = "spark.partsdock.graphBlockLinks"
@@ -154,7 +154,7 @@ def nearest_sources(links: DataFrame, roles: DataFrame, first_hops: int = 4) ->
     steps = lookup(both_ways, nodes, ["node"], "inner").select("component", "node", "other", "source", "is_seeker")
     steps = materialize(steps)
 
-    components = Groups.of(steps, "component")
+    components = Groups.of(steps, "component", min_hot_rows=MAX_HOT_ROWS)
     small = steps.where(f"NOT {components.is_hot}").repartition("component").sortWithinPartitions("component")
     found = small.mapInArrow(_search_components, "node string, source string, hops int")
     if not components.hot:

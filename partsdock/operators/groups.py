@@ -17,8 +17,9 @@ from partsdock.functions.lists import struct_of
 from partsdock.session import shuffle_partitions
 from partsdock.sources.scratch import materialize
 
+# A group is hot if it exceeds one task's fair share of the rows, kept within these bounds, or else this setting.
 HOT_ROWS_SETTING = "spark.partsdock.hotGroupRows"
-DEFAULT_HOT_ROWS = 250_000
+MIN_HOT_ROWS, MAX_HOT_ROWS = 50_000, 500_000
 
 # Bounds what is collected and broadcast. A group outside the largest 10,000 has under 0.01% of the rows.
 MAX_HOT_GROUPS = 10_000
@@ -103,12 +104,15 @@ class Groups:
     hot: tuple[int, ...] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "Groups":
+    def of(cls, rows: DataFrame, *keys: str, min_hot_rows: int = MIN_HOT_ROWS) -> "Groups":
         """Count the groups of `rows`. This runs a job, which reads the key columns only."""
-        hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        fixed_limit = rows.sparkSession.conf.get(HOT_ROWS_SETTING, None)
+        limit = int(fixed_limit or min_hot_rows)
         sizes = rows.selectExpr(f"xxhash64({', '.join(keys)}) AS hash").groupBy("hash").count()
-        largest = sizes.where(f"count > {hot_rows}").orderBy("count", ascending=False).take(MAX_HOT_GROUPS)
-        return cls(keys, tuple(row["hash"] for row in largest))
+        largest = sizes.where(f"count > {limit}").orderBy("count", ascending=False).take(MAX_HOT_GROUPS)
+        if largest and not fixed_limit:
+            limit = min(rows.count() // shuffle_partitions(rows.sparkSession), MAX_HOT_ROWS)
+        return cls(keys, tuple(row["hash"] for row in largest if row["count"] > limit))
 
     def refined(self, rows: DataFrame, *more_keys: str) -> "Groups":
         """The same rows grouped more finely. Parts of groups that aren't hot need no counting."""

@@ -34,6 +34,12 @@ def test_sliced_groups_equal_plain_windows(rows, configured):
     assert bag(found.with_totals(rows, **totals)) == bag(plain.with_totals(rows, **totals))
 
 
+def test_a_group_is_hot_only_if_it_would_hold_up_its_stage(spark):
+    assert not Groups.of(spark.range(30_000).selectExpr("0 AS key"), "key").hot
+    assert not Groups.of(spark.range(1_000_000).selectExpr("id % 10 AS key"), "key").hot
+    assert len(Groups.of(spark.range(1_000_000).selectExpr("greatest(id % 10, 2) AS key"), "key").hot) == 1
+
+
 def test_no_slice_holds_much_of_a_hot_group(rows, configured):
     slice_sizes = []
 
