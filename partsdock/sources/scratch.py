@@ -38,33 +38,37 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return qualify(spark, f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
     """Compute `rows` once into a work folder.
 
     The result outlives any executor, has a known size for join planning and can be read a few columns at a time.
+    An enclosing `scratch_space` removes it in the end, unless it is a result to `keep`.
     """
     location = work_folder(rows.sparkSession, "rows")
-    rows.write.parquet(location, mode="errorifexists")
-    if (written := _written.get()) is not None:
+    rows.write.parquet(location, mode="errorifexists", compression="zstd")
+    if not keep and (written := _written.get()) is not None:
         written.append(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def beside_content(rows: DataFrame) -> DataFrame:
-    """Prepare a table of ids and names for a join with files or whole forms, which are far larger.
+    """Prepare a table of ids and names for a join with files, texts or whole forms, which are far larger.
 
     Sparing that content a shuffle is worth a bigger broadcast than Spark would choose. So the table is measured, and
     broadcast if it has at most `MAX_BROADCAST_BYTES`; beyond that the join shuffles like any other.
     """
-    sizes = (f"16L + coalesce(octet_length({name}), 0)" if kind == "string" else "16L" for name, kind in rows.dtypes)
+    row_bytes = F.lit(16 * len(rows.columns)).cast("long")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     written = materialize(rows)
-    size = written.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    size = written.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(written) if size <= MAX_BROADCAST_BYTES else written
 
 
 @contextmanager
 def scratch_space() -> Iterator[None]:
-    """A block, or a decorated job, after which its intermediate results are no longer needed.
+    """A block after which its intermediate results are no longer needed, whether it succeeds or fails.
 
     It ends by removing the randomly named folders that `materialize` itself created inside it, and nothing else.
     """
@@ -74,6 +78,6 @@ def scratch_space() -> Iterator[None]:
         yield
     finally:
         _written.reset(outer)
-    for location in written:
-        files, own_folder = open_location(location)
-        files.delete_dir(own_folder)
+        for location in written:
+            files, own_folder = open_location(location)
+            files.delete_dir(own_folder)
