@@ -97,7 +97,7 @@ def myers_search(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]
 
 
 def _suspect_stretches(words: Words, hashes: np.ndarray, index: _Index, sieve: np.ndarray) -> list[list[int]]:
-    """The stretches (text, item, start, stop) in which an item would lie if a piece hit is real. Overlaps are merged."""
+    """The stretches (text, item, start, stop) in which an item would lie if a piece hit is real. Overlaps merge."""
     hits = [np.empty((0, 4), np.int64)]
     for length, (piece_hashes, piece_items, piece_places) in index.pieces.items():
         grams = gram_hashes(hashes, length)

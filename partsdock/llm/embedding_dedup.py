@@ -221,7 +221,7 @@ def group_similar_vectors(
         distinct = materialize(
             rows.where(F.col("digest").isNotNull())
             .groupBy("digest")
-            .agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+            .agg(F.first(embedding).alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         centroids = _fit_cells(distinct, threshold, sample_bytes)

@@ -130,8 +130,8 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     """
     postings = sets.select("node", F.explode("shingles").alias("shingle"))
     # Written out, so that adaptive execution can split the join on a shingle that very many sets hold.
-    frequencies = materialize(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
-    ordered = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    frequencies = materialize(postings.groupBy("shingle").count().where(F.col("count") > 1))
+    ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     return (
         postings.join(frequencies, "shingle")
         .groupBy("node")
@@ -183,7 +183,8 @@ def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
     smaller = lists.where(F.col("smallest") <= F.col("largest_partner")).alias("a")
     return (
         smaller.join(lists.alias("b"), "shingle")
-        .where((F.col("a.smallest") <= F.col("b.largest_partner")) & (F.col("b.smallest") <= F.col("a.largest_partner")))
+        .where(F.col("a.smallest") <= F.col("b.largest_partner"))
+        .where(F.col("b.smallest") <= F.col("a.largest_partner"))
         .where((F.col("a.block") != F.col("b.block")) | (F.col("a.holders") > 1))
         .select(F.least("a.block", "b.block").alias("low"), F.greatest("a.block", "b.block").alias("high"))
         .distinct()
@@ -340,7 +341,8 @@ def group_similar_texts(
         # Ids only serve to find texts again, and the digest confirms a find. So a missing id can pass as 0.
         texts = texts.fillna({"doc_id": 0})
         unsettled = _may_have_partners(texts, worded.fillna({"doc_id": 0}), width, percent)
-        wanted = distinct.select(F.coalesce("first_id", F.lit(0)).alias("doc_id")).join(unsettled, "doc_id", "left_semi")
+        firsts = distinct.select(F.coalesce("first_id", F.lit(0)).alias("doc_id"))
+        wanted = firsts.join(unsettled, "doc_id", "left_semi")
         sets = materialize(
             texts.join(beside_content(wanted), "doc_id", "left_semi")
             .mapInArrow(partial(_shingle_sets, width=width, listed_percent=100), _SETS)
@@ -381,7 +383,8 @@ def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
     shared_ids = exceptions.where(F.col("stays"))
     if not shared_ids.isEmpty():
         repeated = rows.join(shared_ids, "doc_id", "left_semi")
-        staying = staying.unionByName(repeated.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row")))
+        smallest = repeated.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row"))
+        staying = staying.unionByName(smallest)
     return staying.select("row.*")
 
 

@@ -48,7 +48,7 @@ def _gram_text(key: int) -> str:
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text as sorted integer keys, and how often each occurs. Long texts go piece by piece."""
+    """The distinct n-grams of a text as sorted integer keys, and how often each occurs. Long texts go in pieces."""
     padded, parts = f" {text}  ", []
     for start in range(0, len(text) + 1, PIECE_SIGNS):
         points = np.frombuffer(padded[start : start + PIECE_SIGNS + 2].encode("utf-32-le"), "<u4").astype(np.int64)
@@ -156,6 +156,5 @@ def identify_document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = is_held_out(F.col("doc_id"))
     profiles = learn_profiles(documents.where(~held_out))
-    return documents.select("doc_id", held_out.alias("held_out"), identify(F.col("text"), profiles).alias("found")).select(
-        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
-    )
+    predicted = documents.withColumn("found", identify(F.col("text"), profiles))
+    return predicted.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")

@@ -200,7 +200,8 @@ def reshard(
         planned = _deal_blocks(blocks, plan_transfers(sizes, capacities)).toArrow()
 
     runs = spark.createDataFrame(planned)
-    runs.groupBy("old_shard", "shard").agg(F.sum("bytes").alias("bytes")).coalesce(1).write.parquet(f"{output}/transfers")
+    transfers = runs.groupBy("old_shard", "shard").agg(F.sum("bytes").alias("bytes"))
+    transfers.coalesce(1).write.parquet(f"{output}/transfers")
     rows.select("row.*").limit(0).write.parquet(f"{output}/columns")
 
     moving = runs.where(F.col("shard") != F.col("old_shard"))

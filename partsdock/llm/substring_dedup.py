@@ -37,6 +37,9 @@ MAX_WINDOWS = 16
 MASK_STRIDE = 64 - MAX_WINDOWS
 
 _PACKED = pa.schema([("minimiser", pa.int64()), ("packed", pa.binary()), ("doc_id", pa.int64()), ("start", pa.int64())])
+_CLEANED = (
+    "doc_id long, n_words long, n_removed long, removed array<struct<first_word long, last_word long>>, text string"
+)
 
 REPEATED_PASSAGES_SQL = r"""
 WITH split AS (
@@ -65,7 +68,7 @@ GROUP BY doc_id
 
 
 def super_kmers(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word, the number of windows and the minimiser of each run of windows whose minimiser is in one place."""
+    """The first word, number of windows and minimiser of each run of windows whose minimiser is in one place."""
     gram = max(window * 2 // 5, window - MAX_WINDOWS + 1, 1)
     grams = gram_hashes(words.hashes(), gram)
     count = max(len(words) - window + 1, 0)
@@ -188,12 +191,13 @@ def _cut_repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.
         spans = pa.StructArray.from_arrays(
             [first[goes] - text_start, end[goes] - text_start - 1], ["first_word", "last_word"]
         )
+        span_offsets = np.searchsorted(first[goes], words.offsets).astype(np.int32)
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
                 "n_words": words.counts,
                 "n_removed": np.diff(np.append(0, np.cumsum(removed))[words.offsets]),
-                "removed": pa.ListArray.from_arrays(np.searchsorted(first[goes], words.offsets).astype(np.int32), spans),
+                "removed": pa.ListArray.from_arrays(span_offsets, spans),
                 "text": pa.array([b" ".join(kept_runs[low:high]) for low, high in pairwise(kept_offsets)], pa.string()),
             }
         )
@@ -252,8 +256,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hot_count: int =
         .mapInArrow(partial(_sort_buckets, window=window), "doc_id long, start long, mask long")
     )
     return texts.join(unique.unionByName(firsts).groupBy("doc_id").agg(marks), "doc_id", "left").mapInArrow(
-        partial(_cut_repeats, window=window),
-        "doc_id long, n_words long, n_removed long, removed array<struct<first_word long, last_word long>>, text string",
+        partial(_cut_repeats, window=window), _CLEANED
     )
 
 
