@@ -1,4 +1,4 @@
-"""The command line: `python -m partsdock JOB SOURCE OUTPUT [LAKE] [options]`. A job's options are its parameters."""
+"""The command line: `python -m partsdock JOB SOURCE OUTPUT [options]`. A job's options are its parameters."""
 
 import argparse
 import dataclasses
@@ -8,68 +8,17 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from partsdock.plans import assets, estimates, exports, feeds, intake, inventory, landing, master, sessions
-from partsdock.queries import all_queries
-from partsdock.session import build_session
+from partsdock.jobs import all_jobs, intake, inventory
+from partsdock.jobs.streams import Pace
+from partsdock.session import SETTINGS
 from partsdock.sources.scratch import scratch_space
-from partsdock.sources.store import Store
-from partsdock.streaming import assets as asset_streams
-from partsdock.streaming import forms as form_streams
-from partsdock.streaming import uploads as upload_streams
-from partsdock.streaming.runner import Pace
-
-
-def save_query(spark: SparkSession, name: str, source: str, output: str) -> Store:
-    """Write the result of any query as a table of that name."""
-    store = Store(spark, output)
-    with scratch_space(), store.commit() as commit:
-        commit.replace(name, all_queries()[name](spark, source))
-    return store
-
-
-JOBS: tuple[Callable[..., Store], ...] = (
-    intake.assemble_forms,
-    intake.validate_products,
-    intake.build_catalog,
-    intake.intake_posted_fields,
-    intake.store_catalog,
-    intake.append_to_batches,
-    sessions.replay_sessions,
-    exports.export_catalog,
-    exports.export_typed_prices,
-    exports.export_batch_workbooks,
-    exports.export_session_workbooks,
-    landing.ingest_uploads,
-    assets.submit_with_assets,
-    assets.sync_assets,
-    assets.push_archives,
-    assets.cleanup_stale_assets,
-    assets.expire_old_assets,
-    inventory.scan_objects,
-    inventory.load_manifests,
-    inventory.audit_lake,
-    feeds.parse_landed_feeds,
-    feeds.load_reviewed_pricing,
-    master.merge_item_master,
-    master.apply_price_changes,
-    master.apply_detail_changes,
-    estimates.sketch_products,
-    estimates.suggest_commodity_codes,
-    estimates.suggest_hazmat_flags,
-    estimates.estimate_package_weights,
-    form_streams.stream_batches,
-    form_streams.stream_catalog_intake,
-    form_streams.stream_rule_failures,
-    upload_streams.stream_uploads,
-    upload_streams.stream_marker_feed,
-    upload_streams.stream_upload_asset_pairs,
-    asset_streams.stream_asset_sync,
-)
+from partsdock.sources.store import new_run
 
 _PARSING = {
     bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
@@ -81,7 +30,7 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
         parsing = _PARSING.get(parameter.annotation, {})
         if parameter.annotation is Pace:
             _add_parameters(command, Pace)
-        elif parameter.default is not parameter.empty:
+        elif parameter.default is not parameter.empty and name != "output":
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **parsing)
         elif name != "spark":
             command.add_argument(name, **parsing)
@@ -90,31 +39,32 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="partsdock", description="Supplier catalog intake on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-
-    def add_command(job: Callable, **options) -> argparse.ArgumentParser:
-        name, purpose = job.__name__.replace("_", "-"), inspect.getdoc(job)
-        layout = argparse.RawDescriptionHelpFormatter
+    for job in (*all_jobs().values(), intake.store_catalog, inventory.write_purge_list):
+        purpose = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=purpose.splitlines()[0], description=purpose, formatter_class=layout, **options
+            job.__name__.replace("_", "-"),
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
-        return command
-
-    for job in JOBS:
-        _add_parameters(add_command(job), job)
-    queries = all_queries()
-    saving = add_command(save_query, epilog="\n".join(f"{name:27} {query.__doc__}" for name, query in queries.items()))
-    saving.add_argument("name", choices=queries, metavar="name")
-    saving.add_argument("source")
-    saving.add_argument("output")
+        _add_parameters(command, job)
+        if "output" not in inspect.signature(job).parameters:
+            command.add_argument("output", help="where to write the returned rows, as a table named after the job")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
-    if "pace" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if "pace" in parameters:
         arguments["pace"] = Pace(**{field.name: arguments.pop(field.name) for field in dataclasses.fields(Pace)})
-    store = job(build_session(f"partsdock {job.__name__}"), **arguments)
-    for name, table in sorted(store.tables.items()):
-        print(f"{name}: {', '.join(f'{store.root}/{folder}' for folder in table['folders'])}")
+
+    spark = SparkSession.builder.appName(f"partsdock {job.__name__}").config(map=SETTINGS).getOrCreate()
+    with scratch_space():
+        if "output" in parameters:
+            job(spark, **arguments)
+        else:
+            with new_run(spark, arguments.pop("output")) as run:
+                job(spark, **arguments).write.parquet(f"{run}/{job.__name__}")

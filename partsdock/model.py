@@ -191,3 +191,20 @@ SHEET_NUMBERS = {sheet.name: number for number, sheet in enumerate(SHEETS)}
 PRODUCT_KEY = ("vendor", "sku")
 # What makes two price rows versions of the same price.
 PRICE_LINE_KEY = (*PRODUCT_KEY, "pricing_method", "pricing_type", "currency", "tier_min_qty")
+
+# The columns of an item and of a price besides those that name the product.
+ITEM_CELLS = tuple(column for column in ITEM_MASTER.columns if column not in PRODUCT_KEY)
+PRICE_CELLS = tuple(column for column in PRICING.columns if column not in PRODUCT_KEY)
+
+# The Pricing columns that hold numbers, apart from the fees, and those that hold days.
+AMOUNT_COLUMNS = (
+    "moq",
+    "list_price",
+    "jobber_price",
+    "discount_pct",
+    "pricing_amount",
+    "tier_min_qty",
+    "tier_max_qty",
+    "core_cost",
+)
+DATE_COLUMNS = ("effective_date", "start_date", "end_date")

@@ -1,4 +1,4 @@
-"""Session settings, and running several actions at once."""
+"""The settings that the jobs run best with, and running several actions at once."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,35 +8,20 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_ACTIONS = 8
 
-# Settings that change how fast the jobs run, never what they return.
-TUNING = {
+# For `SparkSession.builder.config(map=SETTINGS)`. They change how fast the jobs run, never what they return.
+SETTINGS = {
+    "spark.ui.enabled": "false",
     # HotSpot only interprets generated methods beyond 8,000 bytes, which makes a scan of forms three times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Forms compress to a few hundred bytes and take long to check, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rule book is thousands of Column calls, and noting the source line of each takes longer than the call.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "partsdock", master: str | None = None, settings: dict | None = None) -> SparkSession:
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
-    return tune((builder.master(master) if master else builder).getOrCreate())
-
-
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the `TUNING` settings for which the session has no value of its own."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run Spark actions side by side, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -1 +1 @@
-"""Where data comes from and goes to: input tables, committed output tables, the file lake and workbooks."""
+"""Where data comes from and goes to: code lists, published and scratch tables, the file lake and workbooks."""

@@ -1,13 +1,13 @@
-"""The controlled vocabularies: statuses, units, currencies, pricing methods and so on."""
+"""The controlled vocabularies: statuses, units, currencies, pricing methods and so on.
 
-from dataclasses import dataclass, field
+Code lists are settings, a few dozen rows whatever the size of the catalog, and become literals of the plan. Vendors,
+whose number grows, are joined instead.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
 
-from partsdock.functions.text import case_of, is_member, quote
-
-# Code lists are settings, a few dozen rows, and are compiled into expressions. Vendors, which grow, are joined.
-MAX_CODES = 10_000
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # The pricing methods and the labels under which the Pricing table shows them.
 STANDARD_METHODS = {
@@ -37,42 +37,44 @@ STANDARD_CODES = {
 }
 
 
+def _translated(text: Column, translations: dict[str, str]) -> Column:
+    """Null for any other text. Inside a lambda, where nothing is compiled, a map is far faster than `isin`."""
+    if not translations:
+        return F.lit(None).cast("string")
+    return F.map_from_arrays(F.lit(list(translations)), F.lit(list(translations.values())))[text]
+
+
 @dataclass(frozen=True)
 class CodeLists:
-    """For each list, its codes and their labels (None where a code has no label)."""
+    """The rows of a `code_lists` table: a list's name, one of its codes, and that code's label or None."""
 
-    lists: dict[str, dict[str, str | None]] = field(default_factory=dict)
+    entries: tuple[tuple[str, str, str | None], ...] = ()
 
     @classmethod
     def standard(cls) -> "CodeLists":
-        unlabelled = {name: dict.fromkeys(codes) for name, codes in STANDARD_CODES.items()}
-        return cls(unlabelled | {"pricing_method": dict(STANDARD_METHODS)})
+        methods = (("pricing_method", code, label) for code, label in STANDARD_METHODS.items())
+        return cls((*((name, code, None) for name, codes in STANDARD_CODES.items() for code in codes), *methods))
 
     @classmethod
-    def load(cls, table: DataFrame) -> "CodeLists":
-        rows = table.select("list_name", "code", "code_label").take(MAX_CODES + 1)
-        if len(rows) > MAX_CODES:
-            raise ValueError(f"The code lists hold more than {MAX_CODES} codes.")
-        lists: dict[str, dict[str, str | None]] = {}
-        for list_name, code, label in rows:
-            lists.setdefault(list_name, {})[code] = label
-        return cls(lists)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The rows of a `code_lists` table, to seed one that can then be edited."""
-        rows = [(name, code, label) for name, codes in self.lists.items() for code, label in codes.items()]
-        return spark.createDataFrame(rows, "list_name string, code string, code_label string")
-
-    def contains(self, list_name: str, text: str) -> str:
-        """SQL: whether `text` is a code of the list. Empty or padded codes, which no trimmed value has, don't count."""
-        return is_member(text, (code for code in self.lists.get(list_name, ()) if code and code == code.strip()))
-
-    def label(self, list_name: str, text: str) -> str:
-        """SQL: the label of the code `text`; a code without one is its own label."""
-        labels = {code: quote(label) for code, label in self.lists.get(list_name, {}).items() if label is not None}
-        return case_of(text, labels, otherwise=text)
-
-    def code(self, list_name: str, text: str) -> str:
-        """SQL: the code whose label is `text`; any other text is taken as a code already."""
-        codes = {label: quote(code) for code, label in self.lists.get(list_name, {}).items() if label is not None}
-        return case_of(text, codes, otherwise=text)
+    def load(cls, table: DataFrame, *list_names: str) -> "CodeLists":
+        """The named lists of a `code_lists` table. Its other lists aren't read."""
+        rows = table.where(F.col("list_name").isin(*list_names)).select("list_name", "code", "code_label").collect()
+        return cls(tuple(sorted(map(tuple, rows), key=lambda entry: entry[:2])))
+
+    def only(self, *list_names: str) -> "CodeLists":
+        return CodeLists(tuple(entry for entry in self.entries if entry[0] in list_names))
+
+    def contains(self, list_name: str, text: Column) -> Column:
+        """Whether `text` is a code of the list. Empty or padded codes, which no trimmed value has, don't count."""
+        codes = {code: code for name, code, _ in self.entries if name == list_name and code and code == code.strip()}
+        return _translated(text, codes).isNotNull()
+
+    def label(self, list_name: str, text: Column) -> Column:
+        """The label of the code `text`; a code without one is its own label."""
+        labels = {code: label for name, code, label in self.entries if name == list_name and label is not None}
+        return F.coalesce(_translated(text, labels), text)
+
+    def code(self, list_name: str, text: Column) -> Column:
+        """The code whose label is `text`; any other text is taken as a code already."""
+        codes = {label: code for name, code, label in self.entries if name == list_name and label is not None}
+        return F.coalesce(_translated(text, codes), text)

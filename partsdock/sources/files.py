@@ -1,12 +1,15 @@
 """Single files on any storage that Arrow can reach: a local or mounted disk, HDFS, S3, GCS or Azure."""
 
+import hashlib
 import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import lru_cache
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,6 +20,17 @@ _SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:/")
 _STAGING = "_staging"
 _BUFFER_BYTES = 64 << 10
 
+MAX_NAME_BYTES = 255
+_LONG_NAMES = "_long_names"
+_STAND_IN = re.compile("long-name-[0-9a-f]{64}")
+
+
+class Entry(NamedTuple):
+    path: str
+    is_file: bool
+    size: int | None
+    modified_at: datetime | None
+
 
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
     """`location` with the scheme Spark would assume, so that Spark and Arrow mean the same place by it."""
@@ -38,8 +52,22 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
 
 
+def _stored_name(name: str) -> str:
+    fits = len(name.encode()) <= MAX_NAME_BYTES and "\0" not in name
+    return name if fits else f"long-name-{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def stored_path(path: str) -> str:
+    """The relative path under which a `Folder` keeps `path`. They differ only where a name needs a stand-in."""
+    return "/".join(map(_stored_name, path.split("/")))
+
+
 class Folder:
-    """The files below a qualified location, addressed by relative path. Tasks open their own."""
+    """The files below a qualified location, addressed by relative path. Tasks open their own.
+
+    Any name can be stored. One that disks can't hold, because it is too long or has a NUL, is kept under the stand-in
+    `long-name-<its SHA-256>`. The file `_long_names/<stand-in>` spells it out, and listings show it in full.
+    """
 
     def __init__(self, location: str):
         self._files, self._root = open_location(location)
@@ -47,10 +75,10 @@ class Folder:
         self._make_folder = lru_cache(self._files.create_dir)
 
     def exists(self, path: str) -> bool:
-        return self._files.get_file_info(f"{self._root}/{path}").is_file
+        return self._files.get_file_info(f"{self._root}/{stored_path(path)}").is_file
 
     def open(self, path: str) -> pa.NativeFile:
-        return self._files.open_input_file(f"{self._root}/{path}")
+        return self._files.open_input_file(f"{self._root}/{stored_path(path)}")
 
     def read(self, path: str) -> bytes:
         with self.open(path) as stream:
@@ -59,7 +87,7 @@ class Folder:
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """A stream to a staged file that takes the place of `path` only once it is complete."""
-        target, staged = f"{self._root}/{path}", f"{self._root}/{_STAGING}/{uuid.uuid4().hex}"
+        target, staged = self._target(path), f"{self._root}/{_STAGING}/{uuid.uuid4().hex}"
         if self._has_folders:
             self._make_folder(posixpath.dirname(staged))
             self._make_folder(posixpath.dirname(target))
@@ -77,14 +105,34 @@ class Folder:
         if self._has_folders:
             output = self.create(path)
         else:
-            output = self._files.open_output_stream(f"{self._root}/{path}", compression=None)
+            output = self._files.open_output_stream(self._target(path), compression=None)
         with output as stream:
             stream.write(content)
 
-    def children(self, path: str = "") -> Iterator[tuple[str, fs.FileInfo]]:
+    def children(self, path: str = "") -> Iterator[Entry]:
         """The files and folders directly in `path`, hidden and empty ones too, with their relative paths."""
-        selector = fs.FileSelector(f"{self._root}/{path}".rstrip("/"), allow_not_found=True)
-        for info in self._files.get_file_info(selector):
-            child = posixpath.join(path, info.path.rpartition("/")[2])
-            if child != _STAGING:
-                yield child, info
+        for entry in self._entries(f"{self._root}/{stored_path(path)}".rstrip("/")):
+            name = self.read(f"{_LONG_NAMES}/{entry.path}").decode() if _STAND_IN.fullmatch(entry.path) else entry.path
+            if path or name not in (_STAGING, _LONG_NAMES):
+                yield entry._replace(path=posixpath.join(path, name))
+
+    def _entries(self, folder: str) -> Iterator[Entry]:
+        """A disk is read entry by entry. Of other storage, Arrow can only fetch one folder's whole listing."""
+        if self._files.type_name != "local":
+            for info in self._files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+                yield Entry(info.path.rpartition("/")[2], info.is_file, info.size, info.mtime)
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    status = entry.stat()
+                    modified_at = datetime.fromtimestamp(status.st_mtime, UTC)
+                    yield Entry(entry.name, entry.is_file(), status.st_size, modified_at)
+
+    def _target(self, path: str) -> str:
+        """Where to write `path`. Its long names are spelled out first, so that no listing meets an unknown stand-in."""
+        for name in path.split("/"):
+            if name in ("", ".", ".."):
+                raise ValueError(f"{path!r} doesn't name a file inside the folder.")
+            if _stored_name(name) != name:
+                self.write(f"{_LONG_NAMES}/{_stored_name(name)}", name.encode())
+        return f"{self._root}/{stored_path(path)}"

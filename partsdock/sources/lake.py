@@ -4,22 +4,20 @@ Spark's `binaryFile` source won't do here: it lists every file in one process, l
 and must hold a whole archive in memory to hash it.
 """
 
-import errno
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from partsdock.arrow_rows import record_batches
-from partsdock.functions.paths import MARKERS, file_name_of, kind_of, vendor_of
-from partsdock.functions.text import quote
-from partsdock.session import shuffle_partitions
-from partsdock.sources.files import Folder, qualify
+from partsdock.columns import kind_of, vendor_of
+from partsdock.sources.files import Entry, Folder, qualify
 from partsdock.sources.scratch import materialize
 from partsdock.sources.store import Store
 
@@ -27,38 +25,22 @@ _LEDGER = "_deletions"
 _LISTING = pa.schema(
     [
         ("object_path", pa.string()),
-        ("modified_at", pa.timestamp("us", tz="UTC")),
-        ("size_bytes", pa.int64()),
         ("is_file", pa.bool_()),
+        ("size_bytes", pa.int64()),
+        ("modified_at", pa.timestamp("us", tz="UTC")),
     ]
 )
-_RECEIPTS = pa.schema([("object_path", pa.string()), ("refusal", pa.string())])
-_VENDOR_DEPTH = 3
+_VENDOR_DEPTH, _KIND_DEPTH = 3, 4
+_ENTRIES_PER_BATCH = 10_000
 _CHUNK_BYTES = 4 << 20
 
-# Errors that no retry can cure. Any other error fails the task, and Spark runs it again.
-_BAD_NAME_ERRORS = {errno.ENAMETOOLONG, errno.EINVAL, errno.EILSEQ, errno.ENOTDIR, errno.EISDIR, errno.EEXIST}
-
-
-def _store_file(folder: Folder, path: str, content: bytes) -> str | None:
-    """Write one file; returns the reason if the storage can't hold a file of this name."""
-    if "\0" in path or {"", ".", ".."} & set(path.split("/")):
-        return "Unsafe path"
-    try:
-        folder.write(path, content)
-    except OSError as error:
-        if error.errno not in _BAD_NAME_ERRORS:
-            raise
-        return os.strerror(error.errno)
-    return None
-
 
 def _store_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
     for batch in batches:
-        files = dict(zip(batch["object_path"].to_pylist(), batch["file_bytes"]))
-        refusals = [_store_file(folder, path, content.as_buffer()) for path, content in files.items()]
-        yield pa.record_batch([list(files), refusals], schema=_RECEIPTS)
+        for path, content in zip(batch["object_path"].to_pylist(), batch["file_bytes"]):
+            folder.write(path, content.as_buffer())
+        yield batch.select(["object_path"])
 
 
 def _may_hold(path: str, vendor: str | None, kind: str | None) -> bool:
@@ -69,27 +51,25 @@ def _may_hold(path: str, vendor: str | None, kind: str | None) -> bool:
     return vendor in (None, owner.removeprefix("vendor=")) and (folder_kind is None or kind in (None, folder_kind))
 
 
-def _walk(folder: Folder, path: str, depth: int | None, vendor: str | None, kind: str | None) -> Iterator[dict]:
-    """The files below `path`. Folders `depth` levels below the lake's root are reported instead of entered."""
-    for child, info in folder.children(path):
-        if info.is_file:
-            yield {"object_path": child, "modified_at": info.mtime, "size_bytes": info.size, "is_file": True}
-        elif _may_hold(child, vendor, kind):
-            if child.count("/") + 1 == depth:
-                yield {"object_path": child, "is_file": False}
-            else:
-                yield from _walk(folder, child, depth, vendor, kind)
-
-
 def _open_folders(
     root: str, depth: int | None, vendor: str | None, kind: str | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Replace folders by the files below them. Folders `depth` levels below the root are reported, not entered."""
     folder = Folder(root)
+
+    def walk(path: str) -> Iterator[Entry]:
+        for entry in folder.children(path):
+            if entry.is_file:
+                yield entry
+            elif _may_hold(entry.path, vendor, kind):
+                yield from [entry] if entry.path.count("/") + 1 == depth else walk(entry.path)
+
     for batch in batches:
         yield batch.filter(batch["is_file"]).cast(_LISTING)
         rows = zip(batch["object_path"].to_pylist(), batch["is_file"].to_pylist())
-        found = (entry for path, is_file in rows if not is_file for entry in _walk(folder, path, depth, vendor, kind))
-        yield from record_batches(found, _LISTING)
+        found = (entry for path, is_file in rows if not is_file for entry in walk(path))
+        for entries in batched(found, _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(map(list, zip(*entries))), _LISTING)
 
 
 def _read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,9 +104,9 @@ def _hash_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 def within(objects: DataFrame, vendor: str | None = None, kind: str | None = None) -> DataFrame:
     """The objects of one vendor, of one kind, or both."""
     if vendor is not None:
-        objects = objects.where(f"{vendor_of('object_path')} = {quote(vendor)}")
+        objects = objects.where(vendor_of(F.col("object_path")) == vendor)
     if kind is not None:
-        objects = objects.where(f"{kind_of('object_path')} = {quote(kind)}")
+        objects = objects.where(kind_of(F.col("object_path")) == kind)
     return objects
 
 
@@ -141,83 +121,63 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | os.PathLike):
         self.spark = spark
         self.root = qualify(spark, root)
+        # A path is a tiny row that stands for much work, so the number of tasks is fixed rather than adaptive.
+        self.tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def put(self, files: DataFrame) -> DataFrame | None:
+    def put(self, files: DataFrame) -> None:
         """Store each row's `file_bytes` at its `object_path`, replacing what is there. Safe to repeat.
 
-        Rows with equal paths must have equal bytes. Returns the paths that the storage refused, with a `refusal`
-        text, or None if it took them all.
+        Rows with equal paths must have equal bytes. A path that leads outside the lake is an error.
         """
-        attempts = files.select("object_path", "file_bytes").mapInArrow(
-            partial(_store_files, self.root), from_arrow_schema(_RECEIPTS)
-        )
-        receipts = materialize(attempts)
-        if (deleted := self.deleted()) is not None:
-            revived = materialize(deleted.join(receipts.where("refusal IS NULL"), "object_path", "left_semi"))
-            if not revived.isEmpty():
-                self._mark(revived, deleted=False)
-        refused = receipts.where("refusal IS NOT NULL")
-        return None if refused.isEmpty() else refused.distinct()
-
-    def restore(self, objects: DataFrame) -> None:
-        """Unpack a `lake_objects` table into this folder. Unlike `put`, it insists on every file."""
-        refused = self.put(objects)
-        if refused is not None:
-            path, refusal = refused.first()
-            raise OSError(f"The lake can't hold {path!r}: {refusal}")
+        store = partial(_store_files, self.root)
+        stored = files.select("object_path", "file_bytes").mapInArrow(store, "object_path string")
+        if (deleted := self.deleted()) is None:
+            stored.write.format("noop").mode("append").save()
+            return
+        revived = materialize(deleted.join(materialize(stored), "object_path", "left_semi"))
+        if not revived.isEmpty():
+            self._mark(revived, deleted=False)
 
     def delete(self, objects: DataFrame) -> None:
         self._mark(objects.select("object_path").distinct(), deleted=True)
 
     def deleted(self) -> DataFrame | None:
         """The paths whose bytes may be purged; None if nothing was ever deleted."""
-        marks = self._ledger().get("marks")
-        return None if marks is None else marks.where("deleted").select("object_path")
+        ledger = Store(self.spark, f"{self.root}/{_LEDGER}")
+        return ledger["marks"].where(F.col("deleted")).select("object_path") if "marks" in ledger else None
 
-    def list(self, vendor: str | None = None, kind: str | None = None) -> DataFrame:
+    def list(self, vendor: str | None = None, kind: str | None = None, with_deleted: bool = False) -> DataFrame:
         """`object_path`, `modified_at` and `size_bytes` of every object. No file is opened.
 
-        The vendor folders are found first and then dealt out to all executors. Other vendors and kinds aren't entered.
+        The vendors' folders are dealt out to all executors, and the folders in those are dealt out again, so that
+        several tasks share a large vendor. Other vendors and kinds aren't entered.
         """
-        listing = self.spark.range(1, numPartitions=1).selectExpr(
-            "'' AS object_path", "timestamp(NULL) AS modified_at", "bigint(NULL) AS size_bytes", "false AS is_file"
+        listing = self.spark.range(1, numPartitions=1).select(
+            F.lit("").alias("object_path"),
+            F.lit(False).alias("is_file"),
+            F.lit(None).cast("long").alias("size_bytes"),
+            F.lit(None).cast("timestamp").alias("modified_at"),
         )
-        schema = from_arrow_schema(_LISTING)
-        listing = listing.mapInArrow(partial(_open_folders, self.root, _VENDOR_DEPTH, vendor, kind), schema)
-        listing = self._spread(listing).mapInArrow(partial(_open_folders, self.root, None, vendor, kind), schema)
-        listing = within(listing.drop("is_file"), vendor, kind)
-        deleted = self.deleted()
+        for depth in (_VENDOR_DEPTH, _KIND_DEPTH, None):
+            walk = partial(_open_folders, self.root, depth, vendor, kind)
+            listing = listing.mapInArrow(walk, from_arrow_schema(_LISTING))
+            if depth:
+                listing = listing.repartition(self.tasks, "object_path")
+        listing = within(listing.select("object_path", "modified_at", "size_bytes"), vendor, kind)
+        deleted = None if with_deleted else self.deleted()
         return listing if deleted is None else listing.join(deleted, "object_path", "left_anti")
 
     def read(self, objects: DataFrame) -> DataFrame:
         """Add the `file_bytes` stored at each row's `object_path`. A file must fit in memory."""
         schema = StructType([*objects.schema]).add("file_bytes", "binary")
-        return self._spread(objects).mapInArrow(partial(_read_files, self.root), schema)
+        return objects.repartition(self.tasks, "object_path").mapInArrow(partial(_read_files, self.root), schema)
 
     def fingerprint(self, objects: DataFrame) -> DataFrame:
         """Add `size_bytes` and `sha256` of the file at each row's `object_path`, which is read in chunks."""
         objects = objects.drop("size_bytes")
         schema = StructType([*objects.schema]).add("size_bytes", "long").add("sha256", "string")
-        return self._spread(objects).mapInArrow(partial(_hash_files, self.root), schema)
-
-    def watch_markers(self, **options) -> DataFrame:
-        """The marker folder as a stream of `object_path` and `file_bytes`.
-
-        This is Spark's own file source, which passes over empty files and names that begin with `_` or `.`.
-        """
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        markers = self.spark.readStream.load(f"{self.root}/{MARKERS}", "binaryFile", schema, **options)
-        return markers.selectExpr(
-            f"concat('{MARKERS}', {file_name_of('path')}) AS object_path", "content AS file_bytes"
-        )
-
-    def _spread(self, objects: DataFrame) -> DataFrame:
-        """A path is a tiny row that stands for much work, so the number of tasks is fixed rather than adaptive."""
-        return objects.repartition(shuffle_partitions(self.spark), "object_path")
-
-    def _ledger(self) -> Store:
-        return Store(self.spark, f"{self.root}/{_LEDGER}")
+        return objects.repartition(self.tasks, "object_path").mapInArrow(partial(_hash_files, self.root), schema)
 
     def _mark(self, paths: DataFrame, deleted: bool) -> None:
-        with self._ledger().commit() as commit:
-            commit.upsert("marks", paths.selectExpr("object_path", f"{deleted} AS deleted"), ["object_path"])
+        with Store(self.spark, f"{self.root}/{_LEDGER}").commit() as commit:
+            commit.upsert("marks", paths.withColumn("deleted", F.lit(deleted)), ["object_path"])

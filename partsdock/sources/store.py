@@ -1,63 +1,92 @@
-"""The output tables of a job, published together or not at all.
+"""Publishing a job's tables together or not at all, without ever deleting or overwriting earlier ones.
 
-Every write goes to a new folder, `<root>/<table>/<version>-<token>`. A commit then adds one small file to
-`<root>/_commits` that names the folders making up each table. A job that stops midway has published nothing,
-readers are never disturbed by a rerun, and nothing is ever deleted.
+A job that computes its tables afresh writes them into a folder of their own, `OUTPUT/run-<time>-<token>`, and then
+puts that folder's name in the plain file `OUTPUT/_CURRENT`. Any program can follow that file.
+
+A job that adds to its tables, such as a stream, uses a `Store`. Every write goes to a new folder,
+`OUTPUT/<table>/<version>-<token>`, and a commit adds one small file to `OUTPUT/_commits` that names the folders of
+each table.
+
+Either way a job that stops midway has published nothing, and readers are never disturbed by a rerun. A job that is
+given no output gets a new folder under `spark.checkpoint.dir`.
 """
 
 import json
 import os
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from partsdock.frames import latest
-from partsdock.session import in_parallel
 from partsdock.sources.files import Folder, qualify
-from partsdock.sources.scratch import materialize
+from partsdock.sources.scratch import materialize, work_folder
 
-_COMMITS = "_commits"
-_FOLDER_VERSION = "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]*/[^/]*$'))"
+CURRENT = "_CURRENT"
+_COMMIT = "_commits/{:09d}.json"
 
 # So many folders of appends or upserts are merged into one, so many of those into one again, and so on.
 # A table thus stays cheap to read, while a row is rewritten only a few times however long a stream runs.
 MERGE_FACTOR = 16
 
-# With these, any text survives CSV: blanks, quotes and all kinds of line break. Only null becomes ''.
-# Such files can't be split for reading, so their length is limited instead.
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        "header": "true",
-        "quoteAll": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "maxRecordsPerFile": "1000000",
-        "mode": "FAILFAST",
-    },
-}
-FILE_FORMATS = tuple(_FORMAT_OPTIONS)
+# So many of the smallest keys of a lookup are named to the scan one by one.
+NAMED_KEYS = 128
+
+
+@contextmanager
+def new_run(spark: SparkSession, output: str | os.PathLike | None) -> Iterator[str]:
+    """A new folder under `output`, which becomes the current one if the block ends without an error."""
+    root = qualify(spark, output or work_folder(spark, "output"))
+    name = f"run-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    yield f"{root}/{name}"
+    Folder(root).write(CURRENT, name.encode())
+
+
+def current_run(spark: SparkSession, output: str | os.PathLike) -> str:
+    """The folder with the tables of the last run that finished in `output`."""
+    root = qualify(spark, output)
+    return f"{root}/{Folder(root).read(CURRENT).decode()}"
+
+
+def rows_matching(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a long Parquet table that equal some row of `keys` in all its columns, reading few of its files.
+
+    The first column of `keys` should rise with arrival, like an id or a time. Most of its values are then recent, and
+    a lower bound lets file statistics skip all that is older. The smallest values are passed to the scan one by one,
+    so that a few stragglers don't drag that bound down.
+    """
+    keys = materialize(keys.dropna().distinct())
+    rising = F.col(keys.columns[0])
+    smallest = [row[0] for row in keys.select(rising).distinct().orderBy(rising).take(NAMED_KEYS)]
+    in_reach = rising.isin(smallest)
+    if len(smallest) == NAMED_KEYS:
+        in_reach |= rising > smallest[-1]
+    return history.where(in_reach).join(keys, keys.columns, "left_semi").select(*history.columns)
 
 
 class Store:
     """The latest committed tables under `root`. One job writes to a store at a time."""
 
-    def __init__(self, spark: SparkSession, root: str | os.PathLike):
+    def __init__(self, spark: SparkSession, root: str | os.PathLike | None):
         self.spark = spark
-        self.root = qualify(spark, root)
+        self.root = qualify(spark, root or work_folder(spark, "output"))
         self._folder = Folder(self.root)
-        newest = max((path for path, _ in self._folder.children(_COMMITS)), default=None)
-        state = json.loads(self._folder.read(newest)) if newest else {"version": 0, "tables": {}, "notes": {}}
-        self.version: int = state["version"]
-        self.tables: dict[str, dict] = state["tables"]
-        self.notes: dict = state["notes"]
+
+        def is_free(version: int) -> bool:
+            return not self._folder.exists(_COMMIT.format(version))
+
+        # Commits are numbered without gaps, so the newest is found by bisection instead of by listing them all.
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        self.version = bisect_left(range(1, bound), True, key=is_free)
+        state = json.loads(self._folder.read(_COMMIT.format(self.version))) if self.version else {}
+        self.tables: dict[str, dict] = state.get("tables", {})
+        self.notes: dict = state.get("notes", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -65,27 +94,23 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         return self.load(self.tables[name])
 
-    def get(self, name: str, matching: DataFrame | None = None) -> DataFrame | None:
-        """The table, or None before its first commit.
-
-        `matching` keeps the rows that equal one of its rows in all its columns, which must be key columns if the
-        table has a key. That filter comes before versions are compared, so a few keys are cheap to look up.
-        """
-        return self.load(self.tables[name], matching) if name in self else None
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The `rows_matching` some keys, which must be key columns if the table has a key."""
+        return self.load(self.tables[name], keys)
 
-    def load(self, table: dict, matching: DataFrame | None = None) -> DataFrame:
-        folders = [f"{self.root}/{folder}" for folder in table["folders"]]
-        schema, file_format = StructType.fromJson(table["schema"]), table["format"]
-        rows = self.spark.read.load(folders, file_format, schema, **_FORMAT_OPTIONS[file_format])
-        has_versions = table["key"] and len(folders) > 1
+    def load(self, table: dict, keys: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(table["schema"])
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in table["folders"]))
+        has_versions = table["key"] and len(table["folders"]) > 1
         if has_versions:
-            rows = rows.selectExpr("*", f"{_FOLDER_VERSION} AS _version")
-        if matching is not None:
-            # Once written, the keys have a known size, so Spark doesn't shuffle the table to find a few of them.
-            rows = rows.join(materialize(matching.distinct()), matching.columns, "left_semi").select(*rows.columns)
+            version = F.regexp_extract("_metadata.file_path", "/([0-9]+)-[^/]*/[^/]*$", 1).cast("int")
+            rows = rows.withColumn("_version", version)
+        if keys is not None:
+            rows = rows_matching(rows, keys)
         if has_versions:
-            rows = latest(rows, table["key"], ["_version"]).select(*schema.names)
-        return rows.fillna("") if file_format == "csv" else rows
+            newest_first = Window.partitionBy(*table["key"]).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
+        return rows.drop("_version", "_age")
 
     @contextmanager
     def commit(self, **notes) -> Iterator["Commit"]:
@@ -93,7 +118,7 @@ class Store:
         pending = Commit(self)
         yield pending
         state = {"version": self.version + 1, "tables": self.tables | pending.tables, "notes": self.notes | notes}
-        record = f"{_COMMITS}/{state['version']:09d}.json"
+        record = _COMMIT.format(state["version"])
         if self._folder.exists(record):
             raise FileExistsError(f"Another job has committed to {self.root} since this one began.")
         self._folder.write(record, json.dumps(state).encode())
@@ -107,46 +132,30 @@ class Commit:
         self.store = store
         self.tables: dict[str, dict] = {}
 
-    def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
-    ) -> DataFrame:
-        self.tables[name] = self._write(name, rows, (), partition_by, file_format)
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        self.tables[name] = self._write(name, rows, ())
         return self.store.load(self.tables[name])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self._extend(name, rows, ())
+        return self.upsert(name, rows, ())
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add rows that are unique by `key` and take the place of earlier rows with that key."""
-        return self._extend(name, rows, key)
-
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        in_parallel(self.store.spark, (partial(self.replace, *table) for table in tables.items()))
+        """Add rows that are unique by `key` and take the place of earlier rows with that key.
 
-    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
-        in_parallel(self.store.spark, (partial(self.append, *table) for table in tables.items()))
-
-    def _extend(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        added = self._write(name, rows, key)
+        Merged folders are sorted by the key, or else by the first column, so that lookups can skip within them.
+        """
+        added, order = self._write(name, rows, key), key or rows.columns[:1]
         earlier = self.store.tables.get(name, {"folders": [], "writes": 0})
         folders, writes = earlier["folders"] + added["folders"], earlier["writes"] + 1
         due = writes
         while due % MERGE_FACTOR == 0:
-            merged = self._write(name, self.store.load(added | {"folders": folders[-MERGE_FACTOR:]}), key)
+            recent = self.store.load(added | {"folders": folders[-MERGE_FACTOR:]})
+            merged = self._write(name, recent.orderBy(*order), key)
             folders, due = folders[:-MERGE_FACTOR] + merged["folders"], due // MERGE_FACTOR
         self.tables[name] = added | {"folders": folders, "writes": writes}
         return self.store.load(added)
 
-    def _write(
-        self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = (), file_format="parquet"
-    ) -> dict:
+    def _write(self, name: str, rows: DataFrame, key: Sequence[str]) -> dict:
         folder = f"{name}/{self.store.version + 1:09d}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.options(**_FORMAT_OPTIONS[file_format])
-        writer.save(f"{self.store.root}/{folder}", format=file_format, partitionBy=list(partition_by) or None)
-        return {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "key": list(key),
-            "folders": [folder],
-            "writes": 1,
-        }
+        rows.write.parquet(f"{self.store.root}/{folder}")
+        return {"schema": rows.schema.jsonValue(), "key": list(key), "folders": [folder], "writes": 1}

@@ -1,10 +1,15 @@
-"""XLSX workbooks of text cells, written and read by executors as streams."""
+"""XLSX workbooks, written and read by executors as streams of text cells."""
 
 import hashlib
+import lzma
+import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+import zlib
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from datetime import date, timedelta
+from decimal import Decimal
 from functools import partial
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -13,31 +18,47 @@ from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from partsdock.arrow_rows import tuples_of
-from partsdock.functions.text import quote
-from partsdock.model import Sheet
-from partsdock.session import shuffle_partitions
+from partsdock.model import SHEETS, Sheet
 from partsdock.sources.files import Folder, qualify
 from partsdock.sources.scratch import materialize
 
 MAX_DATA_ROWS = 1_048_575
 
+# What reading a damaged ZIP or XML file raises. Errors of the storage aren't among them, so Spark retries those.
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OverflowError,
+    RuntimeError,
+    TypeError,
+    ValueError,
+)
+
 # Namespaces and content types of the Office Open XML format.
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATION = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
-_TEXT_TAG, _VALUE_TAG = f"{{{_MAIN}}}t", f"{{{_MAIN}}}v"
+_TEXT_TAG, _RUN_TAG, _VALUE_TAG, _INLINE_TAG = (f"{{{_MAIN}}}{name}" for name in ("t", "r", "v", "is"))
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _CELL_START, _CELL_END = '<c t="inlineStr"><is><t xml:space="preserve">', "</t></is></c>"
 
 # The format spells characters that XML can't carry as _xHHHH_, and so must disarm text that looks like that.
 _UNCARRIED = r"\x00-\x08\x0b-\x1f\ufffe\uffff"
 _TO_SPELL = re.compile(f"[_{_UNCARRIED}](?:(?<!_)|(?=x[0-9A-Fa-f]{{4}}[_{_UNCARRIED}]))")
-_SPELLED = re.compile("_x([0-9A-Fa-f]{4})_")
+_SPELLED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
+
+# The day that the number 0 stands for, in the usual date system and in that of 1904.
+_DAY_ZERO, _DAY_ZERO_1904 = date(1899, 12, 30), date(1904, 1, 1)
 
 _READ_BYTES = 256 << 10
 _ROWS_PER_CHUNK = 2_000
@@ -90,7 +111,7 @@ def _add_part(book: zipfile.ZipFile, name: str, chunks: Iterator[bytes]) -> None
             part.write(chunk)
 
 
-def _write_book(stream: BinaryIO, sheets: Sequence[Sheet], rows: Iterable[tuple[str, int, str]]) -> None:
+def _write_book(stream: BinaryIO, sheets: Sequence[Sheet], rows: Iterable[tuple[int, int, str]]) -> None:
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as book:
         for name, markup in _package_parts(sheets).items():
             _add_part(book, name, iter([(_PROLOG + markup).encode()]))
@@ -103,40 +124,44 @@ def _write_book(stream: BinaryIO, sheets: Sequence[Sheet], rows: Iterable[tuple[
                 filled_no, filled_rows = next(filled, (None, ()))
 
 
-def _write_books(root: str, sheets: Sequence[Sheet], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_books(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder, written = Folder(root), []
-    for path, book_rows in groupby(tuples_of(batches), itemgetter(0)):
-        with folder.create(path) as stream:
-            _write_book(stream, sheets, book_rows)
-        written.append(path)
+    rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+    for _, book_rows in groupby(rows, itemgetter(0)):
+        _, sheet_no, path = next(book_rows)
+        if sheet_no is None:
+            with folder.create(path) as stream:
+                _write_book(stream, SHEETS, book_rows)
+            written.append(path)
     yield pa.record_batch({"workbook": pa.array(written, pa.string())})
 
 
-def write_workbooks(rows: DataFrame, sheets: Sequence[Sheet], root: str, order: Sequence[str]) -> DataFrame:
-    """Write a workbook for each distinct `workbook`, a path below `root`, and return those paths.
+def write_workbooks(books: DataFrame, rows: DataFrame, root: str) -> DataFrame:
+    """Write each of the `books` (batch_id, workbook) to its path below `root`, and return those paths.
 
-    A row has `sheet_no`, an index into `sheets`, and `cells`; `order` arranges the rows of a sheet. Spark sorts the
-    rows and builds their markup, and tasks only compress it, so no workbook is ever held in memory. The caller keeps
-    sheets within `MAX_DATA_ROWS`, which also bounds what a task gets for one workbook.
+    `rows` have `batch_id`, `sheet_no`, `submission_id`, `pos` and `cells`. They are shuffled once, by batch: repeats
+    are dropped where they arrive, and a workbook's path travels as a row that sorts first. Batches without such a row
+    are passed over. Spark builds the markup and tasks only compress it, so no workbook is ever held in memory. The
+    caller keeps sheets within `MAX_DATA_ROWS`, which also bounds what a task gets for one batch.
     """
-    text = "replace(replace(replace(cell, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-    cell = f"if(cell = '', '<c/>', concat({quote(_CELL_START)}, {text}, {quote(_CELL_END)}))"
-    markup = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), "workbook")
-        .sortWithinPartitions("workbook", "sheet_no", *order)
-        .selectExpr(
-            "workbook",
-            "sheet_no",
-            f"concat('<row>', array_join(transform(cells, cell -> {cell}), ''), '</row>') AS row",
-        )
-    )
-    write = partial(_write_books, qualify(rows.sparkSession, root), tuple(sheets))
-    return materialize(markup.mapInArrow(write, "workbook string"))
 
-
-def _text_of(holder: ElementTree.Element) -> str:
-    text = "".join([run.text or "" for run in holder.iter(_TEXT_TAG)])
-    return _SPELLED.sub(lambda found: chr(int(found.group(1), 16)), text) if "_x" in text else text
+    def cell_markup(cell: Column) -> Column:
+        text = cell
+        for sign in "&<>":
+            text = F.replace(text, F.lit(sign), F.lit(escape(sign)))
+        return F.when(cell == "", "<c/>").otherwise(F.concat(F.lit(_CELL_START), text, F.lit(_CELL_END)))
+
+    spark, place = rows.sparkSession, ["batch_id", "sheet_no", "submission_id", "pos"]
+    row_markup = F.concat(F.lit("<row>"), F.array_join(F.transform("cells", cell_markup), ""), F.lit("</row>"))
+    return materialize(
+        rows.select(*place, "cells")
+        .unionByName(books.select("batch_id", "workbook"), allowMissingColumns=True)
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch_id")
+        .dropDuplicates(place)
+        .sortWithinPartitions(*place)
+        .select("batch_id", "sheet_no", F.coalesce("workbook", row_markup).alias("content"))
+        .mapInArrow(partial(_write_books, qualify(spark, root)), "workbook string")
+    )
 
 
 def _children_of(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -156,32 +181,78 @@ def _children_of(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
     yield from () if parent is None else parent
 
 
-def _cells_of(row: ElementTree.Element, shared_texts: Sequence[str]) -> list[str]:
-    cells: list[str] = []
-    for cell in row:
-        if address := cell.get("r"):
-            column = 0
-            for letter in address.rstrip("0123456789")[:3]:
-                column = column * 26 + ord(letter) - ord("A") + 1
-            cells.extend([""] * (column - 1 - len(cells)))
-        kind = cell.get("t")
-        value = _text_of(cell) if kind == "inlineStr" else cell.findtext(_VALUE_TAG, "")
-        cells.append(shared_texts[int(value)] if kind == "s" else value)
-    return cells
+def _unspelled(text: str) -> str:
+    return _SPELLED.sub(lambda found: chr(int(found.group(1), 16)), text) if "_x" in text else text
+
+
+def _string_text(parts: Iterable[ElementTree.Element]) -> str:
+    """The plain text and the formatted runs of a string, without any phonetic hints."""
+    return _unspelled(
+        "".join(
+            [
+                part.findtext(_TEXT_TAG, "") if part.tag == _RUN_TAG else part.text or ""
+                for part in parts
+                if part.tag in (_TEXT_TAG, _RUN_TAG)
+            ]
+        )
+    )
 
 
-def read_sheets(stream: BinaryIO) -> Iterator[tuple[str, Iterator[list[str]]]]:
-    """Each sheet's name and its rows of cell texts, the header row included."""
+def _cell_text(cell: ElementTree.Element, shared_texts: Sequence[str], day_zero: date | None) -> str:
+    """A cell's stored value as text. A number has 15 significant digits, or given `day_zero` is a day if it can be."""
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        return _string_text(chain.from_iterable(cell.findall(_INLINE_TAG)))
+    if not (value := cell.findtext(_VALUE_TAG)):
+        return ""
+    if kind == "s":
+        return shared_texts[int(value)]
+    if kind == "b":
+        return "TRUE" if value in ("1", "true") else "FALSE"
+    if kind != "n":
+        return _unspelled(value)
+    number = float(value)
+    if day_zero and 0 <= number < (date.max - day_zero).days + 1:
+        return (day_zero + timedelta(math.floor(number))).isoformat()
+    return f"{Decimal(f'{number:z.15g}'):f}"
+
+
+def _sheet_rows(
+    rows: Iterable[ElementTree.Element], shared_texts: Sequence[str], day_zero: date, date_headings: Collection[str]
+) -> Iterator[tuple[int, list[str]]]:
+    row_no, date_columns = 0, {}
+    for row in rows:
+        row_no, cells = int(row.get("r", row_no + 1)), []
+        if not 0 < row_no <= MAX_DATA_ROWS + 1:
+            raise ValueError(f"No sheet has a row {row_no}.")
+        for cell in row:
+            if address := cell.get("r"):
+                column = 0
+                for letter in address.rstrip("0123456789")[:3]:
+                    column = column * 26 + ord(letter) - ord("A") + 1
+                cells.extend([""] * (column - 1 - len(cells)))
+            cells.append(_cell_text(cell, shared_texts, date_columns.get(len(cells))) if len(cell) else "")
+        if row_no == 1:
+            date_columns = {at: day_zero for at, heading in enumerate(cells) if heading.strip() in date_headings}
+        yield row_no, cells
+
+
+def read_sheets(
+    stream: BinaryIO, date_headings: Collection[str] = ()
+) -> Iterator[tuple[str, Iterator[tuple[int, list[str]]]]]:
+    """Each sheet's name, and its rows as their number and cell texts. Numbers under `date_headings` become days."""
     with zipfile.ZipFile(stream) as book:
         links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): posixpath.join("xl", link.get("Target")).lstrip("/") for link in links}
-        has_shared_texts = "xl/sharedStrings.xml" in book.namelist()
-        shared_texts = list(
-            map(_text_of, _children_of(book, "xl/sharedStrings.xml", "sst"))
-        ) if has_shared_texts else []
-        for tab in ElementTree.fromstring(book.read("xl/workbook.xml")).iter(f"{{{_MAIN}}}sheet"):
+        shared_texts = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            shared_texts = list(map(_string_text, _children_of(book, "xl/sharedStrings.xml", "sst")))
+        outline = ElementTree.fromstring(book.read("xl/workbook.xml"))
+        from_1904 = any(options.get("date1904") in ("1", "true") for options in outline.iter(f"{{{_MAIN}}}workbookPr"))
+        day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
+        for tab in outline.iter(f"{{{_MAIN}}}sheet"):
             rows = _children_of(book, parts[tab.get(f"{{{_RELATION}}}id")], "sheetData")
-            yield tab.get("name"), (_cells_of(row, shared_texts) for row in rows)
+            yield tab.get("name"), _sheet_rows(rows, shared_texts, day_zero, date_headings)
 
 
 _DIGESTS = pa.schema([("workbook", pa.string()), ("sheet", pa.string()), ("digest", pa.string())])
@@ -195,7 +266,7 @@ def _digest_books(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             with folder.open(path) as stream:
                 for name, rows in read_sheets(stream):
                     digest, separator = hashlib.sha256(), ""
-                    for cells in rows:
+                    for _, cells in rows:
                         digest.update((separator + "\x1f".join(cells)).encode())
                         separator = "\x1e"
                     found.append({"workbook": path, "sheet": name, "digest": digest.hexdigest()})
@@ -205,7 +276,5 @@ def _digest_books(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def digest_workbooks(workbooks: DataFrame, root: str) -> DataFrame:
     """Read workbooks back. A sheet's `digest` is the SHA-256 of its cells joined by U+001F and its rows by U+001E."""
     spark = workbooks.sparkSession
-    paths = workbooks.select("workbook").repartition(shuffle_partitions(spark), "workbook")
-    return paths.mapInArrow(
-        partial(_digest_books, qualify(spark, root)), "workbook string, sheet string, digest string"
-    )
+    paths = workbooks.select("workbook").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "workbook")
+    return paths.mapInArrow(partial(_digest_books, qualify(spark, root)), from_arrow_schema(_DIGESTS))

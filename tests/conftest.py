@@ -3,10 +3,11 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from partsdock.operators.graphs import BLOCK_LINKS_SETTING
-from partsdock.operators.groups import HOT_ROWS_SETTING
-from partsdock.session import build_session
+from partsdock.groups import HOT_ROWS_SETTING
+from partsdock.jobs.part_links import BLOCK_LINKS_SETTING
+from partsdock.session import SETTINGS
 from partsdock.sources.store import Store
 from tests.messy_data import messy_tables
 from tests.support import write_tables
@@ -22,13 +23,15 @@ def spark(tmp_path_factory):
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("partsdock tests", "local[*]", settings)
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS | settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample sets sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,6 +75,26 @@ def either_scale(request, configured, as_if_huge):
         yield
 
 
+@pytest.fixture(scope="session")
+def published(spark):
+    """Reads a table of the last run that finished in an output folder, the way any other program would."""
+    return lambda output, table: spark.read.parquet(str(output / (output / "_CURRENT").read_text() / table))
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configured):
+    """The physical plan of every Parquet table that is written during the test."""
+    plans, real_write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        real_write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    with configured({"spark.sql.maxMetadataStringLength": 10**6, "spark.sql.debug.maxToStringFields": 1000}):
+        yield plans
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """A context manager in which a job dies after doing all the work of a commit that includes the given table."""

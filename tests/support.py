@@ -14,9 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from partsdock.queries import duckdb_sql
+from partsdock import schemas
+from partsdock.jobs import duckdb_sql
 from partsdock.sources.codes import CodeLists
-from partsdock.sources.tables import SCHEMAS
+
+TABLES = (
+    "product_forms",
+    "form_fields",
+    "session_events",
+    "stored_items",
+    "stored_prices",
+    "stored_details",
+    "feed_uploads",
+    "asset_selections",
+    "cleanup_requests",
+    "lake_objects",
+    "landed_files",
+    "vendor_registry",
+    "code_lists",
+)
+SCHEMAS = {name: getattr(schemas, name.upper()) for name in TABLES}
 
 NOON = datetime(2025, 6, 1, 12, tzinfo=UTC)
 STAMP = "2025-06-01_12-00-00"
@@ -27,9 +44,7 @@ DEFAULT_TABLES = {
         {"vendor": "Bolt & Co", "feed_type": "non-opticat"},
     ],
     "code_lists": [
-        {"list_name": name, "code": code, "code_label": label}
-        for name, codes in CodeLists.standard().lists.items()
-        for code, label in codes.items()
+        {"list_name": name, "code": code, "code_label": label} for name, code, label in CodeLists.standard().entries
     ],
 }
 

@@ -1,16 +1,21 @@
 """The jobs that upload and delete archives, on real lake folders."""
 
+import io
+import zipfile
+
 import pytest
+from pyspark.sql import functions as F
 
-from partsdock.plans import assets
+from partsdock.jobs import assets, inventory
 from partsdock.sources.lake import Lake
-from partsdock.sources.tables import Tables
-from tests.support import NOON, bag, chosen, files_in, lake_objects, selection, upload, write_tables
+from tests.support import NOON, bag, chosen, files_in, lake_objects, selection, stored, upload, write_tables
 
 FOLDER = "bronze/raw/vendor=Acme/assets/"
 DATA, IMAGES = f"{FOLDER}20250101_000000_data.zip", f"{FOLDER}20250201_000000_img.zip"
 FOREIGN = "bronze/raw/vendor=Other/assets/.keep"
 NEW = f"{FOLDER}20250601_120000_new.zip"
+LONG_NAME = "x" * 250 + ".zip"
+LONG = f"{FOLDER}20250601_120000_{LONG_NAME}"
 
 
 @pytest.fixture
@@ -21,7 +26,7 @@ def prepare(spark, tmp_path):
         source = write_tables(
             tmp_path, lake_objects=lake_objects({DATA: b"one", IMAGES: b"two", FOREIGN: b""}), **tables
         )
-        Lake(spark, tmp_path / "lake").restore(Tables(spark, source)["lake_objects"])
+        Lake(spark, tmp_path / "lake").put(spark.read.parquet(f"{source}/lake_objects.parquet"))
         return spark, source, tmp_path / "out", tmp_path / "lake"
 
     return make
@@ -39,15 +44,13 @@ def test_a_sync_only_plans_unless_told_to_apply(prepare, listed):
             selection(2, chosen("a.zip", b"one"), chosen("new.zip", b"3")),
         ]
     )
-    steps = bag(
-        assets.sync_assets(*job)["plan"].selectExpr("selection_id", "plan_action", "concat('bronze/', blob_path)")
-    )
+    steps = bag(assets.sync_assets(*job).select("selection_id", "plan_action", F.concat(F.lit("bronze/"), "blob_path")))
     assert steps == bag([(1, "superseded", None), (2, "reuse", DATA), (2, "upload", NEW), (2, "delete", IMAGES)])
     assert listed() == {DATA, IMAGES, FOREIGN}
 
     assets.sync_assets(*job, apply=True)
     assert listed() == {DATA, NEW, FOREIGN}
-    assert assets.sync_assets(*job, apply=True)["plan"].isEmpty()
+    assert assets.sync_assets(*job, apply=True).isEmpty()
     assert listed() == {DATA, NEW, FOREIGN}
 
 
@@ -60,14 +63,30 @@ def test_a_sync_stopped_after_its_uploads_still_cleans_up(prepare, listed, stop_
     assert listed() == {NEW, FOREIGN}
 
 
-def test_nothing_is_deleted_if_the_storage_refuses_an_upload(prepare, listed):
-    job = prepare(asset_selections=[selection(1, chosen("new.zip", b"3"), chosen("x" * 300, b"4"))])
-    assert assets.sync_assets(*job, apply=True)["refused"].count() == 1
-    assert listed() == {DATA, IMAGES, NEW, FOREIGN}
+def test_nothing_is_deleted_if_the_storage_refuses_an_upload(prepare, listed, tmp_path):
+    job = prepare(asset_selections=[selection(1, chosen("new.zip", b"3"))])
+    (tmp_path / "lake" / NEW / "in the way").mkdir(parents=True)
+    with pytest.raises(Exception, match="Is a directory"):
+        assets.sync_assets(*job, apply=True)
+    assert listed() == {DATA, IMAGES, FOREIGN}
+
+
+def test_the_purge_list_names_the_deleted_files_that_still_lie_in_the_folder(spark, prepare, listed, tmp_path):
+    job, lake = prepare(asset_selections=[selection(1, chosen(LONG_NAME, b"3"), chosen("z", b"4"))]), tmp_path / "lake"
+    assert inventory.write_purge_list(spark, lake, tmp_path / "purge").isEmpty()
+    assets.sync_assets(*job, apply=True)
+    assert LONG in listed()
+    assets.expire_old_assets(*job, apply=True)
+
+    purge_list = inventory.write_purge_list(spark, lake, tmp_path / "purge").collect()
+    assert {row.object_path for row in purge_list} == {DATA, IMAGES, LONG}
+    for row in purge_list:
+        (lake / row.stored_path).unlink()
+    assert files_in(lake) == {f"{FOLDER}20250601_120000_z": b"4", FOREIGN: b""}
 
 
 def test_a_push_leaves_one_archive(prepare, listed, tmp_path):
-    assets.push_archives(*prepare(asset_selections=[selection(1, chosen("any", b"pushed"))]))
+    assets.push_asset_archives(*prepare(asset_selections=[selection(1, chosen("any", b"pushed"))]))
     assert listed() == {f"{FOLDER}assets.zip", FOREIGN}
     assert files_in(tmp_path / "lake")[f"{FOLDER}assets.zip"] == b"pushed"
 
@@ -77,11 +96,11 @@ def test_a_held_submission_leaves_nothing_in_the_lake(prepare, tmp_path):
         asset_selections=[
             selection(1, chosen("data.zip", b"one"), chosen("new.zip", b"3")),
             selection(2, chosen("first.zip", b"4"), chosen("lost.zip", None), vendor="Held"),
-            selection(3, chosen("x" * 300, b"5"), vendor="Held"),
+            selection(3, chosen("../up.zip", b"5"), vendor="Held"),
         ],
         feed_uploads=[upload(1, selection_id=1), *(upload(n, selection_id=n, vendor="Held") for n in (2, 3, 4))],
     )
-    outcomes = assets.submit_with_assets(*job, scan_lake=True)["outcomes"].select("upload_id", "gate", "outcome")
+    outcomes = assets.submit_with_assets(*job).select("upload_id", "gate", "outcome")
     assert bag(outcomes) == bag(
         [(1, "passed", "landed"), (2, "assets_failed", "held"), (3, "assets_failed", "held"), (4, "no_assets", "held")]
     )
@@ -90,6 +109,12 @@ def test_a_held_submission_leaves_nothing_in_the_lake(prepare, tmp_path):
     assert not any("Held" in path for path in lake)
 
 
+def test_a_very_long_file_name_passes_the_gate(prepare, listed):
+    job = prepare(asset_selections=[selection(1, chosen(LONG_NAME, b"3"))], feed_uploads=[upload(1, selection_id=1)])
+    assert bag(assets.submit_with_assets(*job)) == bag([(1, "passed", "landed", LONG.removeprefix("bronze/"))])
+    assert listed() == {DATA, IMAGES, LONG, FOREIGN}
+
+
 def test_an_empty_keep_list_deletes_only_if_allowed(prepare, listed):
     requests = [
         {"request_id": 0, "received_at": NOON, "vendor": "Acme", "keep_blob_paths": []},
@@ -97,7 +122,7 @@ def test_an_empty_keep_list_deletes_only_if_allowed(prepare, listed):
         {"request_id": 2, "received_at": NOON, "vendor": "Other", "keep_blob_paths": [None]},
     ]
     job = prepare(cleanup_requests=requests)
-    assert assets.cleanup_stale_assets(*job)["deletions"].count() == 3
+    assert assets.cleanup_stale_assets(*job).count() == 3
     assert listed() == {DATA, IMAGES, FOREIGN}
     assets.cleanup_stale_assets(*job, apply=True)
     assert listed() == {DATA, FOREIGN}
@@ -107,13 +132,52 @@ def test_an_empty_keep_list_deletes_only_if_allowed(prepare, listed):
 
 def test_retention_finds_nothing_the_second_time(prepare, listed):
     job = prepare()
-    assert bag(assets.expire_old_assets(*job)["deletions"]) == bag([(DATA, "Acme", IMAGES, 3)])
+    assert bag(assets.expire_old_assets(*job)) == bag([(DATA, "Acme", IMAGES, 3)])
     assert listed() == {DATA, IMAGES, FOREIGN}
     assets.expire_old_assets(*job, apply=True)
     assert listed() == {IMAGES, FOREIGN}
-    assert assets.expire_old_assets(*job)["deletions"].isEmpty()
+    assert assets.expire_old_assets(*job).isEmpty()
 
 
 def test_applying_needs_a_lake_folder(prepare):
     with pytest.raises(ValueError, match="lake folder"):
         assets.expire_old_assets(*prepare()[:3], apply=True)
+
+
+def test_media_files_are_matched_with_the_members_of_intact_archives(spark, tmp_path):
+    def archive(*names: str) -> bytes:
+        stream = io.BytesIO()
+        with zipfile.ZipFile(stream, "w") as packed:
+            for name in names:
+                packed.writestr(name, b"pixels")
+        return stream.getvalue()
+
+    def media(submission_id: int, sku: str, *cells: str, **changes) -> dict:
+        return stored(submission_id, sku=sku, sheet="Digital_Assets", cells=list(cells), **changes)
+
+    # The altered and the cut-off archive are made up for this test.
+    archives = {
+        IMAGES: archive("photos/", "photos/A.JPG", "old.jpg", "gone.jpg"),
+        DATA: archive("b.jpg").replace(b"pixels", b"pixelz"),
+        FOREIGN: archive("a.jpg")[:-10],
+    }
+    details = [
+        media(1, "a", "A", "MainImage", "old.jpg"),
+        *[media(2, "a", "M", "MainImage", " a.jpg")] * 2,
+        media(2, "a", "D", "Logo", "gone.jpg", pos=1),
+        media(3, "b", "A", "MainImage", "b.jpg"),
+        media(4, "a", "A", "MainImage", "a.jpg", vendor="Other"),
+        media(5, "c", "A", "MainImage"),
+    ]
+    source = write_tables(tmp_path, lake_objects=lake_objects(archives), stored_details=details)
+    expected = [
+        ("Acme", "missing_media", "b", "b.jpg", None),
+        ("Other", "missing_media", "a", "a.jpg", None),
+        ("Acme", "unreferenced_file", None, "old.jpg", IMAGES),
+        ("Acme", "unreferenced_file", None, "gone.jpg", IMAGES),
+        ("Acme", "damaged_archive", None, None, DATA),
+        ("Other", "damaged_archive", None, None, FOREIGN),
+    ]
+    assert bag(inventory.reconcile_media_files(spark, source)) == bag(expected)
+    lake = assets.copy_to_lake(spark, source, tmp_path / "lake", "assets")
+    assert bag(inventory.reconcile_media_files(spark, source, lake=lake)) == bag(expected)

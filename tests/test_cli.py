@@ -5,22 +5,10 @@ from partsdock.sources.store import Store
 from tests.support import files_in, upload, write_tables
 
 
-def test_a_streaming_job_from_the_command_line(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+def test_a_streaming_job_from_the_command_line(spark, tmp_path):
     source = write_tables(tmp_path, feed_uploads=[upload(1)])
-    cli.main(
-        [
-            "stream-uploads",
-            source,
-            f"{tmp_path}/out",
-            f"{tmp_path}/lake",
-            "--checkpoint",
-            f"{tmp_path}/progress",
-            "--max-files",
-            "5",
-        ]
-    )
-    assert f"outcomes: file://{tmp_path}/out/outcomes/" in capsys.readouterr().out
+    options = ["--lake", f"{tmp_path}/lake", "--checkpoint", f"{tmp_path}/progress", "--max-files", "5"]
+    cli.main(["stream-uploads", source, f"{tmp_path}/out", *options])
     assert Store(spark, tmp_path / "out")["outcomes"].first().outcome == "landed"
     assert len(files_in(tmp_path / "lake")) == 4
     assert (tmp_path / "progress" / "offsets").is_dir()
@@ -31,10 +19,9 @@ def test_options_get_the_types_of_the_parameters():
     assert not parse(["sync-assets", "in", "out"]).apply
     assert parse(["sync-assets", "in", "out", "--lake", "lake", "--apply"]).apply
     assert parse(["export-catalog", "in", "out", "--formats", "csv"]).formats == ["csv"]
-    assert parse(["suggest-hazmat-flags", "in", "out", "2025-07-01"]).cutoff == date(2025, 7, 1)
+    assert parse(["suggest-hazmat-flag", "in", "out", "--cutoff", "2025-08-01"]).cutoff == date(2025, 8, 1)
 
 
-def test_any_query_can_be_saved(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["save-query", "route_uploads", write_tables(tmp_path, feed_uploads=[upload(1)]), f"{tmp_path}/out"])
-    assert Store(spark, tmp_path / "out")["route_uploads"].collect() == [(1, "opticat", None)]
+def test_a_report_is_saved_under_its_name(spark, tmp_path, published):
+    cli.main(["route-uploads", write_tables(tmp_path, feed_uploads=[upload(1)]), f"{tmp_path}/out"])
+    assert published(tmp_path / "out", "route_uploads").collect() == [(1, "opticat", None)]

@@ -1,17 +1,16 @@
 """Exports are read back and compared cell by cell."""
 
+import csv
 import io
-import zipfile
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from partsdock.model import EHC_FEES, SHEETS
-from partsdock.operators.catalog import AMOUNT_COLUMNS, DATE_COLUMNS
-from partsdock.plans import exports
-from partsdock.queries import exports as export_queries
+from partsdock.jobs import exports
+from partsdock.model import AMOUNT_COLUMNS, DATE_COLUMNS, EHC_FEES, SHEETS
 from partsdock.sources.workbooks import read_sheets
 from tests.support import STAMP, bag, sql_dicts, stored, write_tables
 from tests.test_functions import as_money
@@ -21,35 +20,37 @@ from tests.test_sessions import expected_replay
 
 def read_workbook(path: Path) -> dict[str, list[list[str]]]:
     with path.open("rb") as stream:
-        return {name: list(rows) for name, rows in read_sheets(stream)}
+        return {name: [cells for _, cells in rows] for name, rows in read_sheets(stream)}
+
+
+def read_export(output: Path, file_format: str, sheet: str) -> list[list[str]]:
+    """The headings and rows of the current export, read without Spark."""
+    folder = output / (output / "_CURRENT").read_text() / file_format / sheet
+    if file_format == "parquet":
+        table = pq.read_table(folder)
+        return [table.column_names, *(list(map(str, row.values())) for row in table.to_pylist())]
+    parts = [list(csv.reader(io.StringIO(file.read_bytes().decode(), newline=""))) for file in folder.rglob("*.csv")]
+    return [parts[0][0], *(row for part in parts for row in part[1:])]
 
 
 def test_both_formats_keep_every_cell(spark, messy, tmp_path):
-    store = exports.export_catalog(spark, messy, tmp_path)
-    rows = sql_dicts(messy, "stored_sheet_rows")
+    exports.export_catalog(spark, messy, tmp_path)
+    rows, place = sql_dicts(messy, "stored_sheet_rows"), ["batch_id", "submission_id", "pos"]
     for layout in sql_dicts(messy, "sheet_headings"):
-        expected = bag(
-            [
-                *row["cells"],
-                row["batch_id"],
-                row["submission_id"],
-                row["pos"],
-            ] for row in rows if row["sheet"] == layout["sheet"]
-        )
+        own = [row for row in rows if row["sheet"] == layout["sheet"]]
+        expected = bag([*row["cells"], *(str(row[column]) for column in place)] for row in own)
         for file_format in ("parquet", "csv"):
-            table = store[f"{file_format}/{layout['sheet']}"]
-            assert table.columns == [*layout["headings"], "batch_id", "submission_id", "pos"]
-            assert bag(table) == expected, (file_format, layout["sheet"])
+            headings, *exported = read_export(tmp_path, file_format, layout["sheet"])
+            assert headings == [*layout["headings"], *place]
+            assert bag(exported) == expected, (file_format, layout["sheet"])
 
 
 def test_a_rerun_replaces_the_export_and_empty_tables_keep_their_header(spark, tmp_path):
     exports.export_catalog(spark, write_tables(tmp_path / "old", stored_prices=[stored(1)]), tmp_path / "out", ["csv"])
-    store = exports.export_catalog(
-        spark, write_tables(tmp_path / "new", stored_items=[stored(2)]), tmp_path / "out", ["csv"]
-    )
-    assert (store["csv/Item_Master"].count(), store["csv/Pricing"].count()) == (1, 0)
-    (file,) = (tmp_path / "out" / store.tables["csv/Pricing"]["folders"][0]).glob("*.csv")
-    assert file.read_text().startswith('"Vendor","Part Number","Pricing Method"')
+    exports.export_catalog(spark, write_tables(tmp_path / "new", stored_items=[stored(2)]), tmp_path / "out", ["csv"])
+    assert len(read_export(tmp_path / "out", "csv", "Item_Master")) == 2
+    headings = [*SHEETS[-1].headers.values(), "batch_id", "submission_id", "pos"]
+    assert read_export(tmp_path / "out", "csv", "Pricing") == [headings]
 
 
 def test_typed_prices(spark, messy, messy_rows):
@@ -65,21 +66,21 @@ def test_typed_prices(spark, messy, messy_rows):
         typed = {name: (as_date if name in DATE_COLUMNS else as_money)(value) for name, value in texts.items()}
         lost = sum(bool(texts[name]) and value is None for name, value in typed.items())
         expected.add((row["submission_id"], row["pos"], *typed.values(), lost))
-    assert bag(export_queries.export_typed_prices(spark, messy)) == bag(expected)
+    assert bag(exports.export_typed_prices(spark, messy)) == bag(expected)
 
 
-def test_fees_are_typed_and_their_losses_reported(spark, tmp_path):
+def test_fees_are_typed_and_their_losses_reported(spark, tmp_path, published):
     source = write_tables(tmp_path, stored_prices=[stored(1, ehc_bc_each=" n/a ", ehc_bc_case=".35")])
-    store = exports.export_typed_prices(spark, source, tmp_path / "out")
-    assert {kind for name, kind in store["prices"].dtypes if name in EHC_FEES} == {"decimal(18,4)"}
-    assert bag(store["lost_values"]) == bag([(1, 0, "ehc_bc_each", "n/a")])
+    exports.export_typed_prices(spark, source, tmp_path)
+    assert {kind for name, kind in published(tmp_path, "prices").dtypes if name in EHC_FEES} == {"decimal(18,4)"}
+    assert bag(published(tmp_path, "lost_values")) == bag([(1, 0, "ehc_bc_each", "n/a")])
 
 
 def test_batch_workbooks_on_disk(spark, tmp_path):
     awkward = "_x0041_ _x005F_ _x0041\x01 \r\n￿ ]]> &lt;"
     prices = [stored(1, notes=awkward), stored(2, batch_id=2), *(stored(3, batch_id=3, pos=pos) for pos in range(3))]
     source = write_tables(tmp_path, stored_prices=prices, stored_items=[stored(4, batch_id=4)])
-    sheets = exports.export_batch_workbooks(spark, source, tmp_path / "out", max_rows=2)["sheets"]
+    sheets = exports.export_batch_workbooks(spark, source, tmp_path / "out", max_rows=2)
     assert bag(sheets.select("batch_id", "status").distinct()) == bag(
         enumerate(["written", "written", "too_large", "no_prices"], 1)
     )
@@ -96,8 +97,8 @@ def test_batch_workbooks_on_disk(spark, tmp_path):
 
 
 @pytest.mark.parametrize("max_rows", [1_048_575, 4])
-def test_session_workbooks_hold_their_batches_in_the_order_added(spark, messy, tmp_path, max_rows):
-    report = exports.export_session_workbooks(spark, messy, tmp_path, max_rows)["exports"]
+def test_session_workbooks_hold_their_batches_in_the_order_added(spark, messy, tmp_path, published, max_rows):
+    report = exports.export_session_workbooks(spark, messy, tmp_path, max_rows)
     form_rows = defaultdict(list)
     for sheet in SHEETS:
         for row in sorted(sql_dicts(messy, TABLE_SQL[sheet.name]), key=lambda row: row.get("pos", 0)):
@@ -120,26 +121,7 @@ def test_session_workbooks_hold_their_batches_in_the_order_added(spark, messy, t
             )
             if max(sizes) <= max_rows:
                 expected_books[f"event_id={event['event_id']}", name] = body
-    assert bag(report.drop("workbook")) == bag(expected_report)
-    assert all((tmp_path / row.workbook).exists() == row.written for row in report.collect())
+    assert bag(report) == bag(expected_report)
+    assert all((tmp_path / row.workbook).exists() == row.written for row in published(tmp_path, "exports").collect())
     books = {path.parts[-2:]: [rows[1:] for rows in read_workbook(path).values()] for path in tmp_path.rglob("*.xlsx")}
     assert books == expected_books != {}
-
-
-def test_workbooks_saved_by_spreadsheet_programs_can_be_read():
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-    relation = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
-    stream = io.BytesIO()
-    with zipfile.ZipFile(stream, "w") as book:
-        book.writestr(
-            "xl/workbook.xml", f'<workbook {main} {relation}><sheets><sheet name="P" r:id="x"/></sheets></workbook>'
-        )
-        book.writestr(
-            "xl/_rels/workbook.xml.rels", '<Relationships><Relationship Id="x" Target="/xl/s.xml"/></Relationships>'
-        )
-        book.writestr(
-            "xl/sharedStrings.xml", f"<sst {main}><si><t>a</t></si><si><r><t>b</t></r><r><t>c</t></r></si></sst>"
-        )
-        cells = '<c r="B1" t="s"><v>1</v></c><c r="AB1"><v>2.5</v></c>'
-        book.writestr("xl/s.xml", f"<worksheet {main}><sheetData><row>{cells}</row></sheetData></worksheet>")
-    assert [(name, list(rows)) for name, rows in read_sheets(stream)] == [("P", [["", "bc", *[""] * 25, "2.5"]])]

@@ -1,19 +1,27 @@
-"""From landed feed files back to catalog rows."""
+"""From landed feed files back to catalog rows. All files here, the damaged ones too, are made up for the tests."""
 
+import io
 import json
+import zipfile
+from collections import Counter, defaultdict
+from datetime import date
 from decimal import Decimal
+from itertools import pairwise
+from xml.sax.saxutils import escape
 
 import pytest
 
-from partsdock.model import Sheet
-from partsdock.plans import feeds
-from partsdock.sources.workbooks import write_workbooks
+from partsdock.jobs import feeds
+from partsdock.model import PRICE_LINE_KEY, PRICING, SHEET_NUMBERS, SHEETS
+from partsdock.sources.lake import Lake
+from partsdock.sources.store import Store
 from tests.support import add_rows, bag, lake_objects, write_tables
+from tests.test_functions import as_money
 
-JUNE, JULY, AUGUST = (f"2025-{month:02}-01_00-00-00" for month in (6, 7, 8))
+MAY, JUNE, JULY, AUGUST = (f"2025-{month:02}-01_00-00-00" for month in (5, 6, 7, 8))
 PRICE_HEADINGS = [
     "Pricing Amount",
-    "Part Number",
+    "Part Number ",
     "Pricing Method",
     "Currency",
     "Pricing Type",
@@ -21,107 +29,262 @@ PRICE_HEADINGS = [
     "Effective Date",
     "Extra",
 ]
+NEW_YEAR_2000, NEW_YEAR_2026 = 36526, 46023
+MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+RELATIONS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
 
 
-def price(sku: str, amount: str) -> list[str]:
-    return [amount, sku, "Discount-Based Pricing", "CAD", "Each", "0.1", "2026-01-01", "ignored"]
+def workbook(options: str = "", **sheets: list[list]) -> bytes:
+    """A workbook as spreadsheet programs save it: with shared strings, number cells, and no empty cells or rows.
 
+    A cell given as a pair is its type and its markup.
+    """
+    stream, texts = io.BytesIO(), {}
 
-@pytest.fixture
-def workbook(spark, tmp_path):
-    def make(**tables: list[list[str]]) -> bytes:
-        sheets = [Sheet(name, dict(enumerate(rows[0]))) for name, rows in tables.items()]
-        body = [
-            ("book", number, pos, cells)
-            for number, rows in enumerate(tables.values())
-            for pos, cells in enumerate(rows[1:])
-        ]
-        write_workbooks(
-            spark.createDataFrame(body, "workbook string, sheet_no int, pos int, cells array<string>"),
-            sheets,
-            tmp_path,
-            ["pos"],
-        )
-        return (tmp_path / "book").read_bytes()
+    def cell(address: str, value) -> str:
+        if isinstance(value, str):
+            value = "s", f"<v>{texts.setdefault(value, len(texts))}</v>"
+        kind, markup = value if isinstance(value, tuple) else ("n", f"<v>{value:.17g}</v>")
+        return f'<c r="{address}" t="{kind}">{markup}</c>'
+
+    def row(number: int, values: list) -> str:
+        cells = (cell(f"{chr(ord('A') + at)}{number}", value) for at, value in enumerate(values) if value is not None)
+        return f'<row r="{number}">{"".join(cells)}</row>'
+
+    with zipfile.ZipFile(stream, "w") as book:
+        for name, rows in sheets.items():
+            markup = "".join(row(number, values) for number, values in enumerate(rows, 1) if values)
+            book.writestr(f"xl/{name}.xml", f"<worksheet {MAIN}><sheetData>{markup}</sheetData></worksheet>")
+        tabs = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
+        links = "".join(f'<Relationship Id="{name}" Target="/xl/{name}.xml"/>' for name in sheets)
+        shared = "".join(f"<si><t>{escape(text)}</t></si>" for text in texts)
+        book.writestr("xl/workbook.xml", f"<workbook {MAIN} {RELATIONS}>{options}<sheets>{tabs}</sheets></workbook>")
+        book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
+        book.writestr("xl/sharedStrings.xml", f"<sst {MAIN}>{shared}</sst>")
+    return stream.getvalue()
+
+
+def price(sku: str, amount: float | str, day: int = NEW_YEAR_2026) -> list:
+    return [amount, sku, "Discount-Based Pricing", "CAD", "Each", 0.1, day, "ignored"]
 
-    return make
+
+def unified(**amounts: float) -> bytes:
+    return workbook(
+        Pricing=[PRICE_HEADINGS, *(price(sku, amount) for sku, amount in amounts.items())],
+        Item_Master=[["Vendor", "Part Number"], *(["Impostor", sku] for sku in amounts)],
+    )
+
+
+def path_of(kind: str, time: str = JUNE, vendor: str = "Acme") -> str:
+    if kind == "review":
+        return f"silver/approved/vendor={vendor}/pricing/{time}_pricing.xlsx"
+    return f"bronze/raw/vendor={vendor}/{kind}/{time}_{kind}.{'xml' if kind == 'product' else 'xlsx'}"
 
 
 def feed(vendor: str, time: str, **files: bytes) -> dict[str, bytes]:
     marker = {
         "submission_type": "vendor_submission",
         "vendor": vendor,
+        "uploaded_at": time,
         "vendor_type": "non-opticat" if "unified" in files else "opticat",
     }
-    paths = {
-        f"bronze/raw/vendor={vendor}/{kind}/{time}_{kind}.{'xml' if kind == 'product' else 'xlsx'}": files[kind]
-        for kind in files
-    }
+    paths = {path_of(kind, time, vendor): content for kind, content in files.items()}
     return paths | {f"bronze/raw/notifymarker/{vendor}_{time}.json": json.dumps(marker).encode()}
 
 
-def test_feeds_are_validated_and_the_latest_version_of_a_product_stays(spark, tmp_path, workbook):
-    products = b"""<?xml version="1.0"?><Catalog>
-        <Product sku=" 007 "><Attributes attribute_name="Size" attribute_value="1 &lt; 2"/></Product>
-        <Product sku="kept" product_status="Active">
-            <Descriptions description_code="DES" description_value="Drum"/><Descriptions description_value="2"/>
-        </Product>
-        <Product sku="bad" hazmat_flag="maybe"/><Product sku="twice"/><Product sku="twice"/>
+def filled_cells(row) -> dict[str, str]:
+    cells = zip(SHEETS[SHEET_NUMBERS[row.sheet]].columns, row.cells.split("\x1f"), strict=True)
+    return {column: cell for column, cell in cells if cell}
+
+
+def test_cells_of_every_kind_become_their_text(spark, tmp_path):
+    runs = "inlineStr", "<is><r><t>bold </t></r><r><t>plain</t></r><rPh><t>hint</t></rPh></is>"
+    prices = workbook(
+        Notes=[["Part Number"], ["no data"]],
+        Pricing=[
+            ["Notes", "Part Number", "MOQ", "End Date", "MOQ", "Extra"],
+            [runs, 7, 12.3, 45717.75, "second MOQ"],
+            [],
+            [" ", None, None, None, None, "not a cell of the sheet"],
+            [("b", "<v>1</v>"), ("e", "<v>#N/A</v>"), 1e20, "soon"],
+            [("str", "<f>A1</f><v> a </v>"), None, ("n", "<f>1/3</f><v>3.3333333333333331E-5</v>")],
+        ],
+    )
+    reviewed = workbook('<workbookPr date1904="1"/>', Pricing=[["Part Number", "Start Date"], ["a", 44255]])
+    products = """<?xml version="1.0" encoding="UTF-16"?><c:Catalog xmlns:c="urn:any">
+        <Header><Product><PartNumber>not a child of the root</PartNumber></Product></Header><Product/>
+        <c:Product id="1"><PartNumber> é<!-- -->&#49; </PartNumber><PartNumber>second</PartNumber>
+            <Attributes><SKU>ignored</SKU><AttributeValue><![CDATA[1 < 2]]></AttributeValue></Attributes><Attributes/>
+        </c:Product></c:Catalog>"""
+    files = {path_of("pricing"): prices, path_of("review"): reviewed, path_of("product"): products.encode("utf-16")}
+
+    rows = feeds.read_feed_files(spark, write_tables(tmp_path, landed_files=lake_objects(files))).collect()
+    assert [(row.sheet, row.row_no, filled_cells(row)) for row in sorted(rows)] == [
+        ("Pricing", 2, {"sku": "7", "moq": "12.3", "end_date": "2025-03-01", "notes": "bold plain"}),
+        ("Pricing", 5, {"sku": "#N/A", "moq": "1" + "0" * 20, "end_date": "soon", "notes": "TRUE"}),
+        ("Pricing", 6, {"moq": "0.0000333333333333333", "notes": "a"}),
+        ("Attributes", 1, {"sku": "é1", "attribute_value": "1 < 2"}),
+        ("Attributes", 2, {"sku": "é1"}),
+        ("Item_Master", 2, {"sku": "é1"}),
+        ("Pricing", 2, {"sku": "a", "start_date": "2025-03-01"}),
+    ]
+
+
+def test_unusable_files_are_quarantined_alike_in_the_table_and_in_a_folder(spark, tmp_path, published):
+    rows = [["Part Number"], ["a"]]
+    cases = [
+        ("product", b"<Catalog><Product><PartNumber>a</PartNumber></Product><Prod", "unreadable"),
+        ("product", b"", "unreadable"),
+        ("product", b"<Catalog><Item/></Catalog>", "unknown_layout"),
+        ("product", b"<Items><Product><PartNumber>a</PartNumber></Product></Items>", "unknown_layout"),
+        ("pricing", workbook(Pricing=rows)[:-30], "unreadable"),
+        ("pricing", workbook(Pricing=rows, Other=[[("n", "<v>")]]), "unreadable"),
+        ("pricing", workbook(Sheet1=rows), "unknown_layout"),
+        ("pricing", workbook(Pricing=[[], *rows]), "unknown_layout"),
+        ("pricing", workbook(Pricing=rows[:1], Attributes=[["no data sheet here"]]), "read"),
+        ("unified", workbook(Pricing=rows), "unknown_layout"),
+        ("unified", workbook(Item_Master=rows, Pricing=rows, Attributes=rows), "unknown_layout"),
+    ]
+    paths = [path_of(kind, vendor=str(number)) for number, (kind, _, _) in enumerate(cases)]
+    strays = dict.fromkeys([path_of("pricing", "2025-02-30_00-00-00"), path_of("pricing", f"~${JUNE}")], b"")
+    files = dict(zip(paths, (content for _, content, _ in cases))) | strays
+    source = write_tables(tmp_path, landed_files=lake_objects(files))
+    Lake(spark, tmp_path / "lake").put(spark.read.parquet(f"{source}/landed_files.parquet"))
+
+    expected = bag((path, status, "", 0, None, None) for path, (_, _, status) in zip(paths, cases))
+    for lake in (None, tmp_path / "lake"):
+        assert bag(feeds.read_feed_files(spark, source, tmp_path / "out", lake)) == expected
+    assert published(tmp_path / "out", "quarantine").count() == len(cases) - 1
+
+
+def test_feeds_are_validated_and_the_latest_version_of_a_product_stays(spark, tmp_path):
+    products = b"""<Catalog>
+        <Product><PartNumber>moved</PartNumber><Attributes><AttributeName>Size</AttributeName></Attributes></Product>
+        <Product><PartNumber>kept</PartNumber><Attributes><AttributeName>Color</AttributeName></Attributes></Product>
+        <Product><PartNumber>bad</PartNumber><HazmatFlag>maybe</HazmatFlag></Product>
+        <Product><PartNumber>twice</PartNumber></Product><Product><PartNumber>twice</PartNumber></Product>
+        <Product><PartNumber>past</PartNumber></Product><Product><PartNumber>free</PartNumber></Product>
     </Catalog>"""
-    prices = workbook(Pricing=[PRICE_HEADINGS, *(price(sku, "9") for sku in ("007", "kept", "bad", "twice", "stray"))])
-    # The cut-off XML and the random bytes are made up for this test.
+    priced = [price(sku, 9) for sku in ("moved", "kept", "bad", "twice", "stray", "")]
+    prices = workbook(Pricing=[PRICE_HEADINGS, *priced, price("past", 9, NEW_YEAR_2000)])
     landed = (
-        feed("Acme", JULY, product=products, pricing=prices)
+        feed("Acme", JUNE, product=products, pricing=prices)
+        | feed("Bolt & Co", MAY, product=products, pricing=workbook(Sheet1=[PRICE_HEADINGS]))
         | feed("Bolt & Co", JUNE, product=products[:-20], pricing=prices)
         | feed("Bolt & Co", JULY, product=products)
-        | feed("Bolt & Co", AUGUST, unified=b"PK\x03\x04\xff")
+        | {f"bronze/raw/notifymarker/Cut_{JUNE}.json": b'{"vendor": '}
     )
-    source = write_tables(tmp_path, lake_objects=lake_objects(landed))
-    store = feeds.parse_landed_feeds(spark, source, tmp_path / "out")
-    assert [row.status for row in store["feeds"].orderBy("feed").collect()] == [
-        "parsed",
-        "unreadable",
-        "missing_file",
-        "unreadable",
+    older = feed("Bolt & Co", AUGUST, unified=b"PK\x03\x04\xff") | feed("Acme", JUNE, product=b"replaced")
+    source = write_tables(tmp_path, landed_files=lake_objects(landed), lake_objects=lake_objects(older))
+    report = feeds.parse_landed_feeds(spark, source, tmp_path / "out").orderBy("marker_path")
+    assert [(row.status, row.accepted_products, row.rejected_products) for row in report.collect()] == [
+        ("parsed", 2, 6),
+        *((status, 0, 0) for status in ("unknown_layout", "unreadable", "missing_file", "unreadable")),
+        ("unusable_marker", 0, 0),
     ]
-    assert bag(store["Attributes"].select("vendor", "sku", "attribute_value")) == bag([("Acme", "007", "1 < 2")])
-
-    def unified(sku: str, amount: str) -> bytes:
-        return workbook(
-            Pricing=[PRICE_HEADINGS, price(sku, amount)], Item_Master=[["Vendor", "Part Number"], ["Impostor", sku]]
-        )
-
-    add_rows(
-        source,
-        "lake_objects",
-        lake_objects(
-            feed("Acme", AUGUST, unified=unified("007", "8")) | feed("Acme", JUNE, unified=unified("kept", "7"))
-        ),
-    )
-    store = feeds.parse_landed_feeds(spark, source, tmp_path / "out")
-    assert bag(store["Pricing"].select("vendor", "sku", "pricing_amount")) == bag(
-        [("Acme", "007", "8"), ("Acme", "kept", "9")]
-    )
-    assert bag(store["Descriptions"].select("sku", "pos", "description_value")) == bag(
-        [("kept", 0, "Drum"), ("kept", 1, "2")]
+
+    late = feed("Acme", JULY, unified=unified(moved=8)) | feed("Acme", MAY, unified=unified(kept=7))
+    for arriving in (late, feed("Acme", AUGUST, unified=unified(moved=8))):
+        add_rows(source, "landed_files", lake_objects(arriving))
+        report = feeds.parse_landed_feeds(spark, source, tmp_path / "out")
+    catalog, store = feeds.merged_catalog(spark, tmp_path / "out"), Store(spark, tmp_path / "out")
+    assert bag(catalog["Pricing"].select("vendor", "sku", "pricing_amount", "effective_date")) == bag(
+        [("Acme", "moved", "8", "2026-01-01"), ("Acme", "kept", "9", "2026-01-01")]
     )
-    assert store["Attributes"].isEmpty()
-    assert bag(store["quarantine"].select("sku", "outcome", "errors")) == bag(
-        [("bad", "invalid", "0:hazmat_flag:not_listed"), ("twice", "duplicate_sku", ""), ("stray", "no_item", "")]
+    assert bag(catalog["Attributes"].select("sku", "attribute_name")) == bag([("kept", "Color")])
+    assert {row.marker_path[-24:-5] for row in report.collect() if row.current_products} == {JUNE, AUGUST}
+    assert store["Pricing"].count() == 3
+    assert dict(store["quarantine"].select("sku", "outcome").collect()) == {
+        "bad": "invalid",
+        "past": "invalid",
+        "twice": "duplicate_sku",
+        "free": "no_prices",
+        "stray": "no_item",
+        "": "no_sku",
+    }
+    assert bag(store["violations"].select("sku", "sheet", "row_no", "check_name", "bad_value")) == bag(
+        [("bad", "Item_Master", 3, "not_listed", "maybe"), ("past", "Pricing", 8, "in_past", "2000-01-01")]
     )
 
 
-def test_only_the_latest_review_counts(spark, tmp_path, workbook):
-    old, new = (workbook(Pricing=[PRICE_HEADINGS, price("a", amount), price("b", "call")]) for amount in ("1", "2.5"))
-    books = {("Acme", JUNE): old, ("Acme", JULY): new, ("Bolt & Co", JUNE): old, ("Bolt & Co", JULY): b""}
+def test_only_the_latest_review_counts_and_every_vendor_is_reported(spark, tmp_path):
+    old, new = (workbook(Pricing=[PRICE_HEADINGS, price("a", amount), price("b", "call")]) for amount in (1, 2.5))
     reviews = {
-        f"silver/approved/vendor={vendor}/pricing/{time}_pricing.xlsx": content
-        for (vendor, time), content in books.items()
+        path_of("review", JUNE): old,
+        path_of("review", JULY): new,
+        path_of("review", JUNE, "Bolt & Co"): old,
+        path_of("review", JULY, "Bolt & Co"): b"",
+        path_of("review", JULY, "Cog"): workbook(Sheet1=[PRICE_HEADINGS]),
     }
-    store = feeds.load_reviewed_pricing(
-        spark, write_tables(tmp_path, lake_objects=lake_objects(reviews)), tmp_path / "out"
-    )
-    assert bag(store["approved_prices"].selectExpr("vendor", "sku", "pricing_amount", "lost.value")) == bag(
-        [("Acme", "a", Decimal("2.5"), []), ("Acme", "b", None, ["call"])]
+    approved = feeds.load_reviewed_pricing(spark, write_tables(tmp_path, landed_files=lake_objects(reviews)))
+    assert bag(approved.select("vendor", "status", "sku", "pricing_amount", "effective_date", "lost_values")) == bag(
+        [
+            ("Acme", "read", "a", Decimal("2.5"), date(2026, 1, 1), 0),
+            ("Acme", "read", "b", None, date(2026, 1, 1), 1),
+            ("Bolt & Co", "unreadable", None, None, None, None),
+            ("Cog", "unknown_layout", None, None, None, None),
+        ]
     )
-    assert dict(store["reviews"].select("vendor", "problem").collect()) == {"Acme": None, "Bolt & Co": "unreadable"}
+
+
+@pytest.fixture(scope="module")
+def sample_files(spark, sample_data) -> dict[str, list]:
+    """The rows of each sample file that can be read."""
+    files = defaultdict(list)
+    for row in feeds.read_feed_files(spark, str(sample_data / "sf0.01")).orderBy("row_no").collect():
+        if row.status == "read":
+            files[row.object_path] += [row] if row.sheet else []
+    return dict(files)
+
+
+@pytest.fixture(scope="module")
+def sample_feeds(spark, sample_data, sample_files) -> dict[str, list[tuple[str, list]]]:
+    """Each vendor's parsed sample feeds in order, as their marker and their rows."""
+    parsed = defaultdict(list)
+    for row in sorted(feeds.parse_landed_feeds(spark, str(sample_data / "sf0.01")).collect()):
+        if row.status == "parsed":
+            paths = (path_of(kind, row.marker_path[-24:-5], row.vendor) for kind in ("product", "pricing", "unified"))
+            parsed[row.vendor].append((row.marker_path, [own for path in paths for own in sample_files.get(path, [])]))
+    return parsed
+
+
+def test_the_change_log_equals_a_comparison_feed_by_feed(spark, sample_data, sample_feeds):
+    def products_in(rows: list) -> dict[str, Counter]:
+        contents = {row.sku: Counter() for row in rows if row.sku and row.sheet == "Item_Master"}
+        for row in rows:
+            if row.sku in contents:
+                contents[row.sku][row.sheet, frozenset((filled_cells(row) | {"vendor": ""}).items())] += 1
+        return contents
+
+    expected = []
+    for vendor, own in sample_feeds.items():
+        for (previous, old_rows), (marker, new_rows) in pairwise([(None, []), *own]):
+            old, new = products_in(old_rows), products_in(new_rows)
+            expected += [(marker, vendor, previous, sku, "added", "") for sku in new.keys() - old.keys()]
+            expected += [(marker, vendor, previous, sku, "dropped", "") for sku in old.keys() - new.keys()]
+            for sku in old.keys() & new.keys():
+                if sheets := {sheet for sheet, _ in (old[sku] - new[sku]) + (new[sku] - old[sku])}:
+                    in_order = ",".join(sorted(sheets, key=SHEET_NUMBERS.get))
+                    expected.append((marker, vendor, previous, sku, "changed", in_order))
+    assert {row[4] for row in expected} == {"added", "dropped", "changed"}
+    assert bag(feeds.feed_change_log(spark, str(sample_data / "sf0.01"))) == bag(expected)
+
+
+def test_review_differences_equal_a_comparison_review_by_review(spark, sample_data, sample_files, sample_feeds):
+    def lines_in(rows: list) -> dict[tuple, Decimal | None]:
+        lines = {}
+        for cells in (defaultdict(str, filled_cells(row)) for row in rows if row.sku and row.sheet == PRICING.name):
+            amount = cells["core_cost" if cells["pricing_method"] == "Core Pricing" else "pricing_amount"]
+            lines[tuple(cells[column] for column in PRICE_LINE_KEY[1:])] = as_money(amount)
+        return lines
+
+    expected = []
+    for path in (path for path in sample_files if path.startswith("silver/")):
+        vendor, time = path.split("/")[2].removeprefix("vendor="), path.split("/")[-1][:19]
+        marker, rows = [(None, []), *(own for own in sample_feeds.get(vendor, []) if own[0][-24:-5] <= time)][-1]
+        sent, approved = lines_in(rows), lines_in(sample_files[path])
+        for line in {line for line, _ in sent.items() ^ approved.items()}:
+            finding = "added" if line not in sent else "dropped" if line not in approved else "repriced"
+            expected.append((path, vendor, marker, *line, finding, sent.get(line), approved.get(line)))
+    assert {row[8] for row in expected} == {"added", "dropped", "repriced"}
+    assert bag(feeds.reconcile_reviewed_prices(spark, str(sample_data / "sf0.01"))) == bag(expected)

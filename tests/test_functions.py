@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
@@ -9,8 +10,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from partsdock.functions import dates, documents, numbers, text
+from partsdock import columns
+from partsdock.jobs.inventory import json_text, parse_object
+from partsdock.jobs.pricing import four_places
 from tests.messy_data import NON_NUMBERS, NUMBERS, WILD_NUMBERS
 
 few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -18,9 +23,9 @@ few_large_examples = settings(max_examples=5, deadline=None, database=None, dera
 
 @pytest.fixture(scope="module")
 def evaluate(spark):
-    def run(expression: str, values: list, data_type=pa.string()) -> list:
+    def run(expression: Callable[[Column], Column], values: list, data_type=pa.string()) -> list:
         frame = spark.createDataFrame(pa.table({"x": pa.array(values, data_type)}))
-        return frame.selectExpr(f"{expression} AS result").toArrow()["result"].to_pylist()
+        return frame.select(expression(F.col("x")).alias("result")).toArrow()["result"].to_pylist()
 
     return run
 
@@ -43,17 +48,10 @@ def as_money(value: str) -> Decimal | None:
 
 @few_large_examples
 @given(
-    st.lists(st.text(text.WHITE_SPACE + "a\N{ZERO WIDTH SPACE}\U0001f600\0", max_size=6), min_size=100, max_size=100)
+    st.lists(st.text(columns.WHITE_SPACE + "a\N{ZERO WIDTH SPACE}\U0001f600\0", max_size=6), min_size=100, max_size=100)
 )
 def test_trimming_is_python_strip(evaluate, values):
-    assert evaluate(text.trimmed("x"), [*values, None]) == [*(value.strip() for value in values), ""]
-
-
-@pytest.mark.parametrize(
-    "value", ["", "it's", "back\\slash\\", "${spark.app.name}", "line\nbreak\0", "%_\\%", "\U0001f600é"]
-)
-def test_quoted_text_arrives_unchanged(evaluate, value):
-    assert evaluate(text.quote(value), [""]) == [value]
+    assert evaluate(columns.trimmed, [*values, None]) == [*(value.strip() for value in values), ""]
 
 
 number_like = st.lists(
@@ -68,9 +66,10 @@ def test_numeric_text_is_what_python_accepts(evaluate, values):
         "1" * 20_000,
         "1_" * 9_000 + "1",
     ]
-    assert evaluate(numbers.is_numeric("x"), values) == [as_float(value) is not None for value in values]
-    assert list(map(repr, evaluate(numbers.to_double("x"), values))) == [repr(as_float(value)) for value in values]
-    assert evaluate(numbers.to_money("x"), values) == list(map(as_money, values))
+    is_numeric = evaluate(lambda text: columns.matches(text, columns.NUMERIC), values)
+    assert is_numeric == [as_float(value) is not None for value in values]
+    assert list(map(repr, evaluate(columns.to_double, values))) == [repr(as_float(value)) for value in values]
+    assert evaluate(columns.to_money, values) == list(map(as_money, values))
 
 
 def test_money_rounds_the_exact_decimal(evaluate):
@@ -82,13 +81,13 @@ def test_money_rounds_the_exact_decimal(evaluate):
         "0." + "0" * 60 + "15e60",
         "1" + "0" * 60 + "e-59",
     ]
-    assert evaluate(numbers.to_money("x"), values) == list(map(as_money, values))
+    assert evaluate(columns.to_money, values) == list(map(as_money, values))
 
 
 def test_four_places_on_and_around_every_half(evaluate):
     halves = [whole + (step + 0.5) / 10_000 for whole in (0, 8) for step in range(10_000)]
     values = [math.nextafter(half, toward) for half in halves for toward in (0, half, 99)]
-    assert evaluate(numbers.four_places("x"), values, pa.float64()) == [f"{value:.4f}" for value in values]
+    assert evaluate(four_places, values, pa.float64()) == [f"{value:.4f}" for value in values]
 
 
 @few_large_examples
@@ -107,7 +106,7 @@ def test_four_places_for_any_double(evaluate, values):
         1.7976931348623157e308,
     ]
     values += [math.nextafter(2.0**power, toward) for power in (53, 63, 64, 500) for toward in (0, 2.0**power)]
-    assert evaluate(numbers.four_places("x"), values, pa.float64()) == [f"{value:.4f}" for value in values]
+    assert evaluate(four_places, values, pa.float64()) == [f"{value:.4f}" for value in values]
 
 
 def test_proper_dates(evaluate):
@@ -122,19 +121,14 @@ def test_proper_dates(evaluate):
         "",
         None,
     ]
-    assert evaluate(dates.proper_date("x"), ["2024-02-29", *odd]) == [date(2024, 2, 29)] + [None] * len(odd)
+    assert evaluate(columns.proper_date, ["2024-02-29", *odd]) == [date(2024, 2, 29)] + [None] * len(odd)
 
 
 def test_times_are_spelled_in_utc(evaluate):
     moments = [datetime(2025, 3, 9, 2, 30, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, 999_990, tzinfo=UTC)]
-    spellings = {
-        dates.path_time: "%Y-%m-%d_%H-%M-%S",
-        dates.compact_time: "%Y%m%d_%H%M%S",
-        dates.iso_time: "%Y-%m-%dT%H:%M:%S.%fZ",
-        dates.utc_month: "%Y-%m",
-    }
+    spellings = {columns.path_time: "%Y-%m-%d_%H-%M-%S", columns.utc_month: "%Y-%m"}
     for spell, pattern in spellings.items():
-        assert evaluate(spell("x"), moments, pa.timestamp("us", "UTC")) == [
+        assert evaluate(spell, moments, pa.timestamp("us", "UTC")) == [
             moment.strftime(pattern) for moment in moments
         ]
 
@@ -170,8 +164,10 @@ def test_only_one_whole_json_object_is_readable(evaluate):
         b'{"a": 01}',
         b"\xef\xbb\xbf{}",
     ]
-    document = documents.parse_object("x", ["a"])
-    assert evaluate(
-        f"{document} IS NOT NULL", whole + damaged, pa.binary()
-    ) == [True] * len(whole) + [False] * len(damaged)
-    assert evaluate(documents.text_member(document, "a"), whole, pa.binary()) == [None, "x", None, None, "\U0001f600\n"]
+
+    def member(content: Column) -> Column:
+        document = parse_object(content, ["a"])
+        return F.when(document.isNull(), "damaged").otherwise(json_text(document["a"]))
+
+    assert evaluate(member, whole, pa.binary()) == [None, "x", None, None, "\U0001f600\n"]
+    assert evaluate(member, damaged, pa.binary()) == ["damaged"] * len(damaged)

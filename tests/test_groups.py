@@ -1,43 +1,57 @@
 """Hot groups give the same rows as plain windows, and are really spread over tasks."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from partsdock.frames import aggregate, lookup
-from partsdock.operators.groups import HOT_ROWS_SETTING, Groups, greatest, nearest, total
+from partsdock import groups
+from partsdock.groups import HOT_ROWS_SETTING, Groups, greatest, nearest, total
 from tests.support import bag
 
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    return spark.range(3000).selectExpr(
-        "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 100) END AS key",
-        "id * 7919 % 3001 DIV 500 AS day",
-        "id",
-        "if(id % 401 = 0, hash(id), NULL) AS rare",
+    number = F.col("id")
+    return spark.range(3000).select(
+        F.when(number % 3 == 0, "hot").when(number % 3 == 2, (number % 100).cast("string")).alias("key"),
+        F.floor(number * 7919 % 3001 / 500).alias("day"),
+        number,
+        F.when(number % 401 == 0, F.hash(number)).alias("rare"),
     )
 
 
 def both_ways(rows, timeline):
-    folds = {"sum": total("rare"), "count": total("1"), "max": greatest("rare"), "near": nearest("rare")}
+    rare = F.col("rare")
+    folds = {"sum": total(rare), "count": total(F.lit(1)), "max": greatest(rare), "near": nearest(rare)}
     earlier = timeline.before(rows, **{f"{name}_before": fold for name, fold in folds.items()})
     return timeline.after(
-        earlier.where("count_before % 5 <> 1"), **{f"{name}_after": fold for name, fold in folds.items()}
+        earlier.where(F.col("count_before") % 5 != 1), **{f"{name}_after": fold for name, fold in folds.items()}
     )
 
 
 def test_sliced_groups_equal_plain_windows(rows, configured):
     with configured({HOT_ROWS_SETTING: 100}):
         found, plain = Groups.of(rows, "key"), Groups(("key",))
-    assert len(found.hot) == 2
+    assert found.hot.count() == 2
     assert bag(found.in_order(rows, ["day", "id"], both_ways)) == bag(plain.in_order(rows, ["day", "id"], both_ways))
-    totals = {"low": "min(struct(rare, id))", "size": "count(*)"}
+    totals = {"low": F.min(F.struct("rare", "id")), "size": F.count("*")}
     assert bag(found.with_totals(rows, **totals)) == bag(plain.with_totals(rows, **totals))
 
 
 def test_a_group_is_hot_only_if_it_would_hold_up_its_stage(spark):
-    assert not Groups.of(spark.range(30_000).selectExpr("0 AS key"), "key").hot
-    assert not Groups.of(spark.range(1_000_000).selectExpr("id % 10 AS key"), "key").hot
-    assert len(Groups.of(spark.range(1_000_000).selectExpr("greatest(id % 10, 2) AS key"), "key").hot) == 1
+    digit = F.col("id") % 10
+    assert Groups.of(spark.range(30_000).withColumn("key", F.lit(0)), "key").hot is None
+    assert Groups.of(spark.range(1_000_000).withColumn("key", digit), "key").hot is None
+    assert Groups.of(spark.range(1_000_000).withColumn("key", F.greatest(digit, F.lit(2))), "key").hot.count() == 1
+
+
+def test_any_number_of_hot_groups_is_split(spark, configured, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_GROUPS", 100)
+    pairs = spark.range(24_000).withColumn("key", F.col("id") % 12_000)
+    with configured({HOT_ROWS_SETTING: 1}):
+        found = Groups.of(pairs, "key")
+    counted = found.in_order(pairs, ["id"], lambda rows, timeline: timeline.before(rows, earlier=total(F.lit(1))))
+    assert (found.hot.count(), found.join_hint) == (12_000, "rebalance")
+    assert bag(counted.select("id", "earlier")) == bag((number, number // 12_000) for number in range(24_000))
 
 
 def test_no_slice_holds_much_of_a_hot_group(rows, configured):
@@ -54,9 +68,10 @@ def test_no_slice_holds_much_of_a_hot_group(rows, configured):
     assert max(slice_sizes) < 350
 
 
-def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark, configured):
-    crowded = spark.range(60_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, id, 0) AS key", "md5(string(id)) AS payload"
+def test_a_join_with_a_rebalanced_aggregate_lets_spark_split_the_hot_key(spark, configured):
+    number = F.col("id")
+    crowded = spark.range(60_000, numPartitions=8).select(
+        F.when(number % 3 == 0, number).otherwise(0).alias("key"), F.md5(number.cast("string")).alias("payload")
     )
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -64,6 +79,6 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark, configured
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with configured(small_limits):
-        joined = lookup(crowded, aggregate(crowded, ["key"], size="count(*)"), ["key"])
+        joined = crowded.join(crowded.groupBy("key").count().hint("rebalance"), "key", "left")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

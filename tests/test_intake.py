@@ -2,12 +2,9 @@
 
 import pytest
 
+from partsdock.jobs import intake, pricing, products
 from partsdock.model import SHEETS
-from partsdock.operators import batches, catalog
-from partsdock.plans import intake
-from partsdock.queries import products
-from partsdock.sources.store import Store
-from partsdock.sources.tables import Tables
+from partsdock.sources.store import Store, current_run
 from tests.support import NOON, add_rows, bag, form, run_sql, sql_dicts, stored, write_tables
 
 TABLE_SQL = {sheet.name: sheet.name.lower() for sheet in SHEETS} | {
@@ -16,10 +13,6 @@ TABLE_SQL = {sheet.name: sheet.name.lower() for sheet in SHEETS} | {
 }
 
 
-def contents(store: Store) -> dict:
-    return {name: bag(store[name]) for name in store.tables}
-
-
 def test_the_first_failing_gate_decides(spark, tmp_path, either_scale):
     other = {"vendor_name": "Bolt & Co"}
     forms = [
@@ -31,7 +24,7 @@ def test_the_first_failing_gate_decides(spark, tmp_path, either_scale):
         form(6, sku="b", **other),
         form(7, sku="a", batch_id=2),
     ]
-    outcomes = intake.build_catalog(spark, write_tables(tmp_path, product_forms=forms), tmp_path / "out")["outcomes"]
+    outcomes = intake.build_catalog(spark, write_tables(tmp_path, product_forms=forms), tmp_path / "out")
     assert [row[1:] for row in sorted(outcomes.select("submission_id", "outcome", "blocked_by").collect())] == [
         ("invalid", None),
         ("accepted", None),
@@ -41,35 +34,42 @@ def test_the_first_failing_gate_decides(spark, tmp_path, either_scale):
     ]
 
 
-def test_the_written_tables_hold_exactly_the_accepted_forms(spark, messy, tmp_path):
-    store = intake.build_catalog(spark, messy, tmp_path)
+@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
+def test_the_written_tables_hold_exactly_the_accepted_forms(
+    spark, messy, tmp_path, published, monkeypatch, max_broadcast_ids
+):
+    monkeypatch.setattr(intake, "MAX_BROADCAST_IDS", max_broadcast_ids)
+    intake.build_catalog(spark, messy, tmp_path)
     outcomes = {row["submission_id"]: row["outcome"] for row in sql_dicts(messy, "form_outcomes")}
     for table, sql in TABLE_SQL.items():
         columns, rows = run_sql(messy, sql)
-        assert bag(store[table].select(*columns)) == bag(row for row in rows if outcomes[row[0]] == "accepted"), table
+        accepted = bag(row for row in rows if outcomes[row[0]] == "accepted")
+        assert bag(published(tmp_path, table).select(*columns)) == accepted, table
     errors = {row["submission_id"]: row["errors"] for row in sql_dicts(messy, "form_verdicts")}
     rejected = [(number, outcome, errors[number]) for number, outcome in outcomes.items() if outcome != "accepted"]
-    assert bag(store["quarantine"].select("submission_id", "outcome", "errors")) == bag(rejected)
+    assert bag(published(tmp_path, "quarantine").select("submission_id", "outcome", "errors")) == bag(rejected)
 
 
-def test_a_built_catalog_becomes_a_source_for_the_jobs_on_stored_batches(spark, messy, tmp_path):
-    built = intake.build_catalog(spark, messy, tmp_path / "built")
+def test_a_built_catalog_becomes_a_source_for_the_jobs_on_stored_batches(spark, messy, tmp_path, published):
+    intake.build_catalog(spark, messy, tmp_path / "built")
     intake.store_catalog(spark, tmp_path / "built", tmp_path / "stored", NOON.replace(tzinfo=None))
-    tables, names = Tables(spark, tmp_path / "stored"), ("stored_items", "stored_prices", "stored_details")
-    assert [tables[name].dtypes for name in names] == [Tables(spark, messy)[name].dtypes for name in names]
-    assert bag(tables["stored_items"].select("stored_at").distinct()) == bag([[NOON]])
-    for name, table in catalog.stored_tables(*(tables[name] for name in names)).items():
-        assert bag(table) == bag(built[name].select(*table.columns)), name
-
-
-def test_posted_fields_give_the_catalog_of_their_forms(spark, messy, messy_rows, tmp_path):
-    gathered = intake.assemble_forms(spark, messy, tmp_path / "forms")["product_forms"]
-    assert gathered.dtypes == Tables(spark, messy)["product_forms"].dtypes
+    source, names = current_run(spark, tmp_path / "stored"), ("stored_items", "stored_prices", "stored_details")
+    tables = [spark.read.parquet(f"{source}/{name}.parquet") for name in names]
+    for name, table in zip(names, tables):
+        assert table.dtypes == spark.read.parquet(f"{messy}/{name}.parquet").dtypes
+    assert bag(tables[0].select("stored_at").distinct()) == bag([[NOON]])
+    for name, table in intake.catalog_of_stored_batches(*tables).items():
+        assert bag(table) == bag(published(tmp_path / "built", name).select(*table.columns)), name
+
+
+def test_posted_fields_give_the_catalog_of_their_forms(spark, messy, messy_rows, tmp_path, published):
+    products.assemble_forms(spark, messy, tmp_path / "forms")
+    gathered = published(tmp_path / "forms", "product_forms")
+    assert gathered.dtypes == spark.read.parquet(f"{messy}/product_forms.parquet").dtypes
     source = write_tables(
         tmp_path, product_forms=gathered.toArrow().to_pylist(), vendor_registry=messy_rows["vendor_registry"]
     )
-    outcomes = intake.intake_posted_fields(spark, messy, tmp_path / "out")["outcomes"]
-    assert bag(outcomes.select(*intake.OUTCOME_COLUMNS)) == bag(run_sql(source, "build_catalog")[1])
+    assert bag(intake.intake_posted_fields(spark, messy)) == bag(run_sql(source, "build_catalog")[1])
 
 
 def test_a_scalar_takes_its_first_value_and_a_list_all(spark, tmp_path):
@@ -95,11 +95,11 @@ def test_a_scalar_takes_its_first_value_and_a_list_all(spark, tmp_path):
 
 def test_a_core_charge_alone_makes_a_price_row_without_a_method(spark, tmp_path):
     source = write_tables(tmp_path, product_forms=[form(1, level_type=["Each", ""], level_core_list_price=["", "5"])])
-    rows = products.pricing_table(spark, source).select(
+    rows = pricing.pricing_table(spark, source).select(
         "pos", "pricing_method", "pricing_change_type", "pricing_amount", "core_cost"
     )
     assert bag(rows) == bag([(0, "Net Cost Provided", "A", "10", ""), (1, "", "A", "", "")])
-    assert products.product_summary(spark, source).first().pricing_methods == ", Net Cost Provided"
+    assert pricing.product_summary(spark, source).first().pricing_methods == ", Net Cost Provided"
 
 
 def test_appending_survives_a_stop_and_adds_nothing_twice(spark, tmp_path, stop_before_publishing):
@@ -116,15 +116,13 @@ def test_appending_survives_a_stop_and_adds_nothing_twice(spark, tmp_path, stop_
     )
     output = tmp_path / "out"
     with pytest.raises(InterruptedError), stop_before_publishing("quarantine"):
-        intake.append_to_batches(spark, source, output)
+        intake.append_to_batch(spark, source, output)
     assert Store(spark, output)["Item_Master"].count() == 2
 
-    intake.append_to_batches(spark, source, output)
+    intake.append_to_batch(spark, source, output)
     add_rows(source, "product_forms", [form(0, sku="newer"), form(5, sku="new")])
-    store = intake.append_to_batches(spark, source, output)
-    assert bag(batches.number_entries(store["entries"]).select("entry_no", "sku")) == bag(
-        enumerate(["old", "foreign", "new", "newer"], 1)
-    )
+    entries, store = intake.append_to_batch(spark, source, output), Store(spark, output)
+    assert bag(entries.select("entry_no", "sku")) == bag(enumerate(["old", "foreign", "new", "newer"], 1))
     assert bag(store["summary"].select("pricing_methods")) == {("",): 2, ("Net Cost Provided",): 2}
     assert bag(store["Pricing"].select("sku")) == bag([["old"], ["new"], ["newer"]])
     assert bag(store["quarantine"].select("submission_id", "outcome", "blocked_by")) == bag(
@@ -132,10 +130,13 @@ def test_appending_survives_a_stop_and_adds_nothing_twice(spark, tmp_path, stop_
     )
 
 
-def test_a_stopped_build_publishes_nothing_and_a_rerun_the_same(spark, tmp_path, stop_before_publishing):
-    source = write_tables(tmp_path, product_forms=[form(1), form(2, sku="")])
-    with pytest.raises(InterruptedError), stop_before_publishing("outcomes"):
-        intake.build_catalog(spark, source, tmp_path / "out")
-    assert not Store(spark, tmp_path / "out").tables
-    first = contents(intake.build_catalog(spark, source, tmp_path / "out"))
-    assert contents(intake.build_catalog(spark, source, tmp_path / "out")) == first
+def test_a_stopped_build_leaves_the_last_catalog_current(spark, tmp_path, published, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped by the test")
+
+    intake.build_catalog(spark, write_tables(tmp_path / "old", product_forms=[form(1)]), tmp_path / "out")
+    monkeypatch.setattr(intake, "in_parallel", stop)
+    with pytest.raises(InterruptedError):
+        intake.build_catalog(spark, write_tables(tmp_path / "new", product_forms=[form(2)]), tmp_path / "out")
+    for table in ("outcomes", "Item_Master"):
+        assert bag(published(tmp_path / "out", table).select("sku")) == bag([["S1"]])

@@ -1,9 +1,10 @@
 """Current items, prices and details come out the same however the changes are split into runs."""
 
+import json
+
 import pytest
 
-from partsdock.operators.master import existing_lines
-from partsdock.plans import master
+from partsdock.jobs import master
 from partsdock.sources.store import Store
 from tests.support import bag, form, run_sql, stored, write_tables
 
@@ -14,10 +15,11 @@ from tests.support import bag, form, run_sql, stored, write_tables
 def test_marks_in_overlapping_runs_and_any_order(spark, messy, messy_rows, tmp_path, job, table):
     rows = messy_rows[table]
     for run, part in enumerate([rows[::3], rows[::2], rows, rows]):
-        store = job(spark, write_tables(tmp_path / str(run), **{table: part}), tmp_path / "out")
-    columns, expected = run_sql(messy, job.__name__)
-    assert bag(existing_lines(store["lines"]).select(*columns)) == bag(expected)
-    assert bag(store["quarantine"]) == bag(job(spark, messy, tmp_path / "at once")["quarantine"]) != bag([])
+        lines = job(spark, write_tables(tmp_path / str(run), **{table: part}), tmp_path / "out")
+    assert bag(lines) == bag(run_sql(messy, job.__name__)[1])
+    job(spark, messy, tmp_path / "at once")
+    in_runs, at_once = (Store(spark, tmp_path / output)["quarantine"] for output in ("out", "at once"))
+    assert bag(in_runs) == bag(at_once) != bag([])
 
 
 def test_an_interrupted_merge_leaves_the_old_master_and_a_repeated_one_the_same(
@@ -33,6 +35,38 @@ def test_an_interrupted_merge_leaves_the_old_master_and_a_repeated_one_the_same(
         master.merge_item_master(spark, source, tmp_path / "out")
     assert bag(Store(spark, tmp_path / "out")["items"].select(*shown)) == bag([("a", 9, "Y"), ("b", 7, "")])
     for actions in (["updated", "inserted"], ["unchanged", "unchanged"]):
-        store = master.merge_item_master(spark, source, tmp_path / "out")
+        master.merge_item_master(spark, source, tmp_path / "out")
+        store = Store(spark, tmp_path / "out")
         assert bag(store["items"].select(*shown)) == bag([("a", 1, ""), ("b", 7, ""), ("c", 2, "")])
         assert bag(store["actions"].select("sku", "merge_action")) == bag(zip("ac", actions))
+
+
+def test_a_republished_catalog_has_one_nested_document_per_product(spark, tmp_path, published):
+    def detail(submission_id: int, sheet: str, *cells: str, **changes) -> dict:
+        return stored(submission_id, sku="a", sheet=sheet, cells=list(cells)) | changes
+
+    price = {"sku": "a", "pricing_method": "Net Cost Provided"}
+    source = write_tables(
+        tmp_path,
+        stored_items=[stored(1, sku="a"), stored(2, sku="a", product_status="Obsolete")],
+        stored_prices=[stored(1, **price, pricing_amount="9"), stored(2, **price, pricing_amount="08.0"), stored(3)],
+        stored_details=[
+            detail(1, "Descriptions", "A", "DES", 'A "drum"\n', "1"),
+            detail(1, "Attributes", "A", "Color", "Red"),
+            detail(2, "Attributes", "D", "Color"),
+            detail(1, "Digital_Assets", "A", "MainImage", "old.jpg"),
+            detail(2, "Digital_Assets", "D", "MainImage", "gone.jpg"),
+            *[detail(2, "Digital_Assets", "?", "MainImage", "new.jpg", pos=1)] * 2,
+            detail(4, "Packages", "A", sku="orphan"),
+        ],
+    )
+    for _ in range(2):
+        report = master.publish_current_catalog(spark, source, tmp_path)
+    assert bag(report) == bag([("Acme", "a", 2, "Obsolete", 'A "drum"\n', "new.jpg", 1, 0, 0, 0, 0, 1, 1)])
+
+    files = (tmp_path / (tmp_path / "_CURRENT").read_text() / "products").glob("*.json")
+    (document,) = (json.loads(line) for file in files for line in file.read_text().splitlines())
+    assert document["prices"][0]["pricing_amount"] == "08.0"
+    assert document["descriptions"][0]["description_sequence"] == "1"
+    assert bag(published(tmp_path, "quarantine/prices").select("sku")) == bag([["S3"]])
+    assert bag(published(tmp_path, "quarantine/details").select("sku")) == bag([["orphan"]])

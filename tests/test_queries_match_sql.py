@@ -5,13 +5,11 @@ from importlib.resources import files
 
 import pytest
 
-from partsdock import queries
-from partsdock.queries import batches, estimates
+from partsdock import jobs
+from partsdock.jobs import estimates, intake
 from tests.support import bag, run_sql, write_tables
 
-QUERIES = {
-    name: query for name, query in queries.all_queries().items() if (files(queries) / "sql" / f"{name}.sql").is_file()
-}
+QUERIES = {name: job for name, job in jobs.all_jobs().items() if (files(jobs) / "sql" / f"{name}.sql").is_file()}
 
 # The queries that have a path of their own for hot groups.
 SCALE_SENSITIVE = (
@@ -83,5 +81,5 @@ def test_hot_groups(name, on_hot_groups):
 
 def test_reports_with_an_overall_row_have_it_without_any_forms(spark, tmp_path):
     source = write_tables(tmp_path)
-    assert bag(batches.vendor_intake_scorecard(spark, source)) == bag(run_sql(source, "vendor_intake_scorecard")[1])
+    assert bag(intake.vendor_intake_scorecard(spark, source)) == bag(run_sql(source, "vendor_intake_scorecard")[1])
     assert bag(estimates.approx_distinct_products(spark, source)) == bag([("all", None, None, 0, 0)])

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from partsdock.operators import validation
-from partsdock.queries import assets, checks, lake, prices, products, uploads
-from partsdock.sources.tables import Tables
+from partsdock.jobs import assets, exports, intake, inventory, price_review, pricing, products, uploads, validation
+from partsdock.sources.codes import CodeLists
+from tests.support import bag, run_sql
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture
@@ -22,13 +25,33 @@ def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))
 
 
+def shuffles_of(column: str, plans: list[str]) -> int:
+    """How many shuffles lie above a scan that reads the column, in all plans together."""
+    count = 0
+    for plan in plans:
+        open_shuffles, found = {}, set()
+        for number, line in enumerate(plan.splitlines()):
+            depth = len(line) - len(line.lstrip(" :+-"))
+            open_shuffles = {above: own for above, own in open_shuffles.items() if above < depth}
+            if "Exchange hashpartitioning" in line:
+                open_shuffles[depth] = number
+            if column in columns_read(line):
+                found |= set(open_shuffles.values())
+        count += len(found)
+    return count
+
+
 def all_verdicts(spark, source):
-    tables = Tables(spark, source)
-    levels = "size(level_type) AS levels"
-    return validation.judge(tables["product_forms"], tables["vendor_registry"], tables.codes(), levels).where("ok")
+    forms, vendors = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("product_forms", "vendor_registry"))
+    levels = F.size("level_type").alias("levels")
+    return validation.judge(forms, vendors, CodeLists.standard(), levels).where(F.col("ok"))
+
+
+def newest_manifests(spark, source):
+    return inventory.latest_manifests(spark, source, None)
 
 
-@pytest.mark.parametrize("query", [all_verdicts, products.pricing_table, products.product_summary, products.packages])
+@pytest.mark.parametrize("query", [all_verdicts, pricing.pricing_table, pricing.product_summary, products.packages])
 def test_work_within_a_form_is_one_scan_without_shuffle_or_python(plan_of, query):
     plan = plan_of(query)
     assert not re.search("Exchange hashpartitioning|Python|Arrow", plan)
@@ -36,26 +59,26 @@ def test_work_within_a_form_is_one_scan_without_shuffle_or_python(plan_of, query
 
 
 def test_a_registry_too_big_to_broadcast_shuffles_no_lists(plan_of, configured):
-    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(NO_BROADCASTS):
         above_the_shuffle, shuffle, _ = plan_of(all_verdicts).partition("Exchange hashpartitioning")
     assert shuffle
     assert "level_type#" not in above_the_shuffle
 
 
-@pytest.mark.parametrize("query", [all_verdicts, checks.check_barcode])
+@pytest.mark.parametrize("query", [all_verdicts, validation.check_barcode])
 def test_rules_are_evaluated_once(plan_of, query):
     assert plan_of(query).count("upc_length") == 1
 
 
-@pytest.mark.parametrize("query, costly", [(assets.match_existing_assets, "sha2("), (lake.latest_manifest, "md5(")])
+@pytest.mark.parametrize("query, costly", [(assets.match_existing_assets, "sha2("), (newest_manifests, "md5(")])
 def test_content_is_not_hashed_or_parsed_again_for_a_filter(plan_of, query, costly):
     assert sum(costly in step for step in plan_of(query).splitlines()) == 1
 
 
 def test_scans_read_only_what_is_asked_for(plan_of):
-    assert columns_read(plan_of(checks.check_barcode)) == {"submission_id", "barcode_type", "barcode_number"}
-    assert not any(column.startswith("level_ehc") for column in columns_read(plan_of(products.price_discount)))
-    assert columns_read(plan_of(lake.pricing_review_lag)) == {"object_path"}
+    assert columns_read(plan_of(validation.check_barcode)) == {"submission_id", "barcode_type", "barcode_number"}
+    assert not any(column.startswith("level_ehc") for column in columns_read(plan_of(pricing.price_discount)))
+    assert columns_read(plan_of(inventory.pricing_review_lag)) == {"object_path"}
 
 
 @pytest.mark.parametrize("query", [uploads.route_uploads, uploads.screen_file_types, assets.screen_asset_selections])
@@ -64,9 +87,26 @@ def test_screening_reads_no_file_content(plan_of, query):
 
 
 def test_folder_filters_reach_the_scan(plan_of):
-    assert "StringStartsWith(object_path,bronze/raw/vendor=)" in plan_of(lake.latest_manifest)
+    assert "StringStartsWith(object_path,bronze/raw/vendor=)" in plan_of(newest_manifests)
+
+
+@pytest.mark.parametrize(
+    "query", [price_review.overlapping_offers, assets.match_existing_assets, inventory.pricing_review_lag]
+)
+def test_range_and_suffix_matches_are_equi_joins(plan_of, written_plans, query):
+    assert not re.search("CartesianProduct|NestedLoop", "".join([plan_of(query), *written_plans]))
+
+
+@pytest.mark.parametrize("job", [intake.build_catalog, intake.append_to_batch])
+def test_a_large_intake_shuffles_the_form_lists_once(spark, messy, configured, monkeypatch, written_plans, job):
+    monkeypatch.setattr(intake, "MAX_BROADCAST_IDS", 0)
+    with configured(NO_BROADCASTS):
+        assert bag(job(spark, messy)) == bag(run_sql(messy, job.__name__)[1])
+    assert shuffles_of("level_qt_number", written_plans) == 1
+    assert sum("product_forms.parquet" in plan for plan in written_plans) == 2
 
 
-@pytest.mark.parametrize("query", [prices.overlapping_offers, assets.match_existing_assets, lake.pricing_review_lag])
-def test_range_and_suffix_matches_are_equi_joins(plan_of, query):
-    assert not re.search("CartesianProduct|NestedLoop", plan_of(query))
+def test_workbook_cells_are_shuffled_once(spark, messy, configured, written_plans):
+    with configured(NO_BROADCASTS):
+        exports.export_batch_workbooks(spark, messy)
+    assert shuffles_of("cells", written_plans) == shuffles_of("pricing_amount", written_plans) == 1

@@ -2,9 +2,7 @@
 
 from itertools import product
 
-from partsdock.operators import sessions
-from partsdock.plans.sessions import replay_sessions
-from partsdock.queries import batches
+from partsdock.jobs import sessions
 from tests import one_by_one
 from tests.support import NOON, bag, form, read_rows, sql_dicts, write_tables
 
@@ -51,19 +49,18 @@ def test_every_session_of_seven_requests(spark, tmp_path):
         form(4, sku="S1", vendor_name="Bolt & Co"),
     ]
     source = write_tables(tmp_path, session_events=events, product_forms=forms)
-    assert bag(batches.replay_sessions(spark, source)) == bag(expected_replay(source)[0])
+    assert bag(sessions.replay_sessions(spark, source)) == bag(expected_replay(source)[0])
 
 
-def test_messy_sessions(spark, messy, tmp_path, either_scale):
+def test_messy_sessions(spark, messy, either_scale):
     outcomes, history = expected_replay(messy)
     assert len({outcome for _, _, outcome, _, _ in outcomes}) == 10
-    store = replay_sessions(spark, messy, tmp_path)
-    assert bag(store["outcomes"].select(*sessions.OUTCOME_COLUMNS)) == bag(outcomes)
-    assert bag(store["batch_fates"]) == bag(fates(history))
+    assert bag(sessions.replay_sessions(spark, messy)) == bag(outcomes)
+    assert bag(sessions.session_batch_fates(spark, messy)) == bag(fates(history))
 
 
 def test_sample_sessions(spark, sample_data):
     source = str(sample_data / "sf0.01")
     outcomes, history = expected_replay(source)
-    assert bag(batches.replay_sessions(spark, source)) == bag(outcomes)
-    assert bag(batches.session_batch_fates(spark, source)) == bag(fates(history))
+    assert bag(sessions.replay_sessions(spark, source)) == bag(outcomes)
+    assert bag(sessions.session_batch_fates(spark, source)) == bag(fates(history))

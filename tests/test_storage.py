@@ -4,14 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from partsdock.plans import inventory
+from partsdock.jobs import inventory
 from partsdock.sources import scratch
 from partsdock.sources import store as store_module
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import materialize, scratch_space, work_folder
 from partsdock.sources.store import Store
-from partsdock.sources.tables import Tables
 from tests.support import bag, files_in, run_sql, sha256
 
 
@@ -37,11 +37,18 @@ def test_a_job_removes_its_own_intermediate_results_and_nothing_else(spark):
     assert (before.exists(), outer.exists()) == (True, False)
 
 
+def test_a_job_that_fails_removes_its_intermediate_results_too(spark):
+    with pytest.raises(InterruptedError), scratch_space():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        raise InterruptedError("stopped by the test")
+    assert not Path(file.removeprefix("file://")).parent.exists()
+
+
 def test_only_a_table_of_measured_size_is_broadcast_to_content(spark, configured, monkeypatch):
     monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000)
     with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
         for path_length, broadcast in ((10, True), (100, False)):
-            paths = scratch.beside_content(spark.range(10).selectExpr("id", f"repeat('x', {path_length}) AS path"))
+            paths = scratch.beside_content(spark.range(10).withColumn("path", F.lit("x" * path_length)))
             plan = spark.range(10).join(paths, "id")._jdf.queryExecution().executedPlan().toString()
             assert ("Broadcast" in plan) == broadcast
 
@@ -56,7 +63,7 @@ def test_appends_and_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MERGE_FACTOR", 2)
     root = tmp_path / "a b 100%"
     for run in range(7):
-        rows = spark.range(run, run + 2).selectExpr("id", f"{run} AS run")
+        rows = spark.range(run, run + 2).withColumn("run", F.lit(run))
         with Store(spark, root).commit(last_run=run) as commit:
             commit.replace("last", rows)
             commit.append("all", rows)
@@ -65,15 +72,24 @@ def test_appends_and_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     assert (store.notes, store["last"].count(), store["all"].count()) == ({"last_run": 6}, 2, 14)
     assert len(store.tables["newest"]["folders"]) == 3
     assert bag(store["newest"]) == bag((number, min(number, 6)) for number in range(8))
-    assert bag(store.get("newest", matching=spark.range(4, 5))) == bag([(4, 4)])
+    assert bag(store.matching("newest", spark.range(4, 5))) == bag([(4, 4)])
+
+
+def test_a_lookup_finds_stragglers_and_recent_keys_alike(spark):
+    wanted = [3, 70, *range(500, 1200)]
+    keys = spark.createDataFrame([(None,), *((number,) for number in wanted)], "id long")
+    found = store_module.rows_matching(materialize(spark.range(1000)), keys)
+    assert bag(found) == bag([number] for number in wanted if number < 1000)
 
 
 def test_a_failed_commit_leaves_the_old_tables(spark, tmp_path):
     store = Store(spark, tmp_path)
     with store.commit() as commit:
-        commit.replace_all({"a": spark.range(1), "b": spark.range(1)})
+        commit.replace("a", spark.range(1))
+        commit.replace("b", spark.range(1))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"), store.commit() as commit:
-        commit.replace_all({"a": spark.range(5), "b": spark.range(5).selectExpr("1 / id AS id")})
+        commit.replace("a", spark.range(5))
+        commit.replace("b", spark.range(5).withColumn("id", 1 / F.col("id")))
     assert [Store(spark, tmp_path)[name].count() for name in "ab"] == [1, 1]
 
 
@@ -89,7 +105,7 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 @pytest.fixture(scope="module")
 def messy_lake(spark, messy, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("lake")
-    Lake(spark, folder).restore(Tables(spark, messy)["lake_objects"])
+    Lake(spark, folder).put(spark.read.parquet(f"{messy}/lake_objects.parquet"))
     return folder
 
 
@@ -100,52 +116,58 @@ def test_a_restored_lake_has_every_byte(messy_lake, messy_rows):
 @pytest.mark.parametrize(
     "limit", [{}, {"vendor": "Acme"}, {"kind": "notifymarker"}, {"vendor": "Pièces 100% #2", "kind": "logs"}], ids=str
 )
-def test_a_folder_scans_like_the_table(spark, messy, messy_lake, tmp_path, limit):
-    from_table = inventory.scan_objects(spark, messy, tmp_path / "a", **limit)["inventory"].drop("modified_at")
-    from_folder = inventory.scan_objects(
-        spark, messy, tmp_path / "b", messy_lake, **limit
-    )["inventory"].drop("modified_at")
-    assert bag(from_folder) == bag(from_table) != bag([])
+def test_a_folder_scans_like_the_table(spark, messy, messy_lake, limit):
+    from_folder = inventory.scan_objects(spark, messy, lake=messy_lake, **limit)
+    assert bag(from_folder) == bag(inventory.scan_objects(spark, messy, **limit)) != bag([])
     assert all(row[column] == value for row in from_folder.collect() for column, value in limit.items())
 
 
-def test_a_folder_gives_the_manifests_of_the_table(spark, messy, messy_lake, tmp_path):
-    from_table = inventory.load_manifests(spark, messy, tmp_path / "a")
-    from_folder = inventory.load_manifests(spark, messy, tmp_path / "b", messy_lake)
-    assert bag(from_folder["manifests"]) == bag(from_table["manifests"])
-    assert from_folder["quarantine"].count() == from_table["manifests"].where("NOT readable").count() > 0
+def test_several_tasks_list_one_vendor(spark, messy_lake):
+    assert Lake(spark, messy_lake).list(vendor="Acme").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_folder_gives_the_manifests_of_the_table(spark, messy, messy_lake, tmp_path, published):
+    manifests = inventory.read_manifests(spark, messy, tmp_path, messy_lake)
+    assert bag(manifests) == bag(inventory.read_manifests(spark, messy))
+    assert published(tmp_path, "quarantine").count() == manifests.where(~F.col("readable")).count() > 0
+
+
+@pytest.mark.parametrize(
+    "audit",
+    [
+        inventory.lake_integrity_audit,
+        inventory.duplicate_content,
+        inventory.pricing_review_lag,
+        inventory.latest_manifest,
+        inventory.feed_snapshot_as_of,
+    ],
+)
+def test_a_folder_can_be_audited(spark, messy, messy_lake, audit):
+    assert bag(audit(spark, messy, lake=messy_lake)) == bag(run_sql(messy, audit.__name__)[1])
 
 
-def test_a_folder_can_be_audited(spark, messy, messy_lake, tmp_path):
-    store = inventory.audit_lake(spark, messy, tmp_path, messy_lake)
-    reports = {
-        "findings": "lake_integrity_audit",
-        "duplicates": "duplicate_content",
-        "review_lag": "pricing_review_lag",
-    }
-    for table, sql in reports.items():
-        assert bag(store[table]) == bag(run_sql(messy, sql)[1]), table
-    assert sum(row.file_count for row in store["growth"].collect()) == len(files_in(messy_lake))
+def test_the_growth_of_a_folder_counts_every_file(spark, messy, messy_lake):
+    growth = inventory.lake_storage_growth(spark, messy, messy_lake).collect()
+    assert sum(row.file_count for row in growth) == len(files_in(messy_lake))
 
 
 def test_large_files_are_hashed_whole(spark, tmp_path):
     content = bytes(range(251)) * 40_000
     lake = Lake(spark, tmp_path)
-    lake.restore(files(spark, {"bronze/big.gz": content}))
+    lake.put(files(spark, {"bronze/big.gz": content}))
     assert lake.fingerprint(lake.list()).first()[-2:] == (len(content), sha256(content))
 
 
-def test_paths_that_leave_the_lake_or_do_not_fit_are_refused(spark, tmp_path):
-    bad = ["../outside", "/absolute", "a/../../b", "a//b", "nul\0", "a/" + "x" * 300]
-    refused = Lake(spark, tmp_path / "lake").put(files(spark, dict.fromkeys([*bad, "a/fine"], b"x")))
-    assert sorted(row.object_path for row in refused.collect()) == sorted(bad)
-    assert [path.name for path in tmp_path.iterdir()] == ["lake"]
-    assert files_in(tmp_path / "lake") == {"a/fine": b"x"}
+@pytest.mark.parametrize("path", ["../outside", "/absolute", "a/../../b", "a//b"])
+def test_paths_that_leave_the_lake_are_refused(spark, tmp_path, path):
+    with pytest.raises(Exception, match="inside the folder"):
+        Lake(spark, tmp_path / "lake").put(files(spark, {path: b"x"}).coalesce(1))
+    assert not any(tmp_path.iterdir())
 
 
 def test_a_deleted_object_is_gone_until_it_is_stored_again(spark, tmp_path):
     lake = Lake(spark, tmp_path)
-    lake.restore(files(spark, {"c/a": b"1", "c/b": b"2", "c/c": b"3"}))
+    lake.put(files(spark, {"c/a": b"1", "c/b": b"2", "c/c": b"3"}))
     lake.delete(files(spark, {"c/a": b"", "c/b": b""}))
     assert bag(lake.list().select("object_path")) == bag([["c/c"]])
     lake.put(files(spark, {"c/a": b"again"}))

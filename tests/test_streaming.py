@@ -2,26 +2,27 @@
 
 from collections.abc import Callable
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from partsdock.operators.sessions import OUTCOME_COLUMNS
-from partsdock.plans import landing
-from partsdock.queries import streams
+from partsdock.jobs import asset_stream, streams, uploads
+from partsdock.jobs.sessions import OUTCOME_COLUMNS
+from partsdock.jobs.streams import Pace
 from partsdock.sources.lake import Lake
 from partsdock.sources.store import Store
-from partsdock.sources.tables import Tables
-from partsdock.streaming import assets, forms, uploads
-from partsdock.streaming.runner import Pace
 from tests import one_by_one
 from tests.support import (
+    NOON,
     STAMP,
     add_rows,
     bag,
     chosen,
     files_in,
+    form,
     lake_objects,
     later,
     read_rows,
@@ -46,7 +47,7 @@ def cut(rows: list[dict], repeats: int = 0) -> list[list[dict]]:
 def feed(spark, messy_rows, tmp_path, stop_before_publishing):
     """Run a job on the first piece, let it die on the second, and have it catch up with the rest file by file."""
 
-    def run(job: Callable[..., Store], table: str, **pieces: list[list[dict]]) -> Store:
+    def run(job: Callable[..., DataFrame], table: str, **pieces: list[list[dict]]) -> Store:
         source = write_tables(tmp_path / "in", **(messy_rows | {name: parts[0] for name, parts in pieces.items()}))
         start = partial(
             job, spark, source, tmp_path / "out", pace=Pace(checkpoint=str(tmp_path / "progress"), max_files=1)
@@ -58,7 +59,8 @@ def feed(spark, messy_rows, tmp_path, stop_before_publishing):
             if number == 1:
                 with pytest.raises(StreamingQueryException, match="stopped by the test"), stop_before_publishing(table):
                     start()
-        store = start()
+        start()
+        store = Store(spark, tmp_path / "out")
         assert store.notes["micro_batch"] == PIECES - 1
         return store
 
@@ -72,34 +74,34 @@ def assert_matches_sql(table, source: str, name: str) -> None:
 
 def test_sessions(feed, messy, messy_rows):
     events = one_by_one.in_id_order(messy_rows["session_events"], "event_id")
-    store = feed(forms.stream_batches, "outcomes", session_events=cut(events, repeats=20))
+    store = feed(streams.stream_batches, "outcomes", session_events=cut(events, repeats=20))
     assert bag(store["outcomes"].select(*OUTCOME_COLUMNS)) == bag(expected_replay(messy)[0])
 
 
 def test_catalog_intake(feed, messy, messy_rows):
     submitted = one_by_one.in_id_order(messy_rows["product_forms"], "submission_id")
-    store = feed(forms.stream_catalog_intake, "products", product_forms=cut(submitted))
+    store = feed(streams.stream_catalog_intake, "products", product_forms=cut(submitted))
     assert_matches_sql(store["products"], messy, "stream_catalog_intake")
     columns, outcomes = run_sql(messy, "build_catalog")
     assert bag(store["quarantine"].select(*columns[:6])) == bag(row[:6] for row in outcomes if row[4] != "accepted")
 
 
 def test_rule_failures(feed, messy, messy_rows):
-    store = feed(forms.stream_rule_failures, "daily_failures", product_forms=cut(messy_rows["product_forms"]))
+    store = feed(streams.stream_rule_failures, "daily_failures", product_forms=cut(messy_rows["product_forms"]))
     assert_matches_sql(store["daily_failures"], messy, "stream_rule_failures")
 
 
 def test_uploads_in_any_order_leave_the_lake_of_the_batch_job(spark, feed, messy, messy_rows, tmp_path):
-    job = partial(uploads.stream_uploads, lake=tmp_path / "lake")
+    job = partial(streams.stream_uploads, lake=tmp_path / "lake")
     store = feed(job, "outcomes", feed_uploads=cut(messy_rows["feed_uploads"], repeats=9))
     assert_matches_sql(store["outcomes"], messy, "ingest_uploads")
-    landing.ingest_uploads(spark, messy, tmp_path / "batch", tmp_path / "batch lake")
+    uploads.ingest_uploads(spark, messy, tmp_path / "batch", tmp_path / "batch lake")
     assert files_in(tmp_path / "lake") == files_in(tmp_path / "batch lake")
 
 
 def test_marker_feed(feed, messy, messy_rows):
     store = feed(
-        uploads.stream_marker_feed, "queue", lake_objects=[messy_rows["lake_objects"][n::PIECES] for n in range(PIECES)]
+        streams.stream_marker_feed, "queue", lake_objects=[messy_rows["lake_objects"][n::PIECES] for n in range(PIECES)]
     )
     assert_matches_sql(store["queue"], messy, "stream_marker_feed")
     markers = sum("/notifymarker/" in row["object_path"] for row in messy_rows["lake_objects"])
@@ -111,25 +113,39 @@ def test_the_marker_folder_of_a_lake_can_be_watched(spark, tmp_path):
         source = write_tables(
             tmp_path / route, feed_uploads=[upload(number, route, vendor="é 100% #2", received_at=later(-number))]
         )
-        landing.ingest_uploads(spark, source, tmp_path / "landed", tmp_path / "lake")
-        queue = uploads.stream_marker_feed(spark, source, tmp_path / "out", tmp_path / "lake")["queue"]
+        uploads.ingest_uploads(spark, source, tmp_path / "landed", tmp_path / "lake")
+        queue = streams.stream_marker_feed(spark, source, tmp_path / "out", tmp_path / "lake")
     latest_marker = f"bronze/raw/notifymarker/é 100% #2_{STAMP}.json"
     assert bag(queue.select("markers", "announced_files", "latest_marker")) == bag([(2, 3, latest_marker)])
 
 
+def test_hidden_and_empty_markers_count_in_a_folder_as_in_the_table(spark, tmp_path):
+    sent = [upload(number, vendor=vendor) for number, vendor in enumerate(["A", "_B", ".C"])]
+    uploads.ingest_uploads(spark, write_tables(tmp_path / "sent", feed_uploads=sent), lake=tmp_path / "lake")
+    empty = f"bronze/raw/notifymarker/D_{STAMP}.json"
+    (tmp_path / "lake" / empty).touch()
+    source = write_tables(tmp_path / "in", lake_objects=lake_objects(files_in(tmp_path / "lake")))
+
+    from_folder = streams.stream_marker_feed(spark, source, tmp_path / "folder", tmp_path / "lake")
+    assert bag(from_folder) == bag(streams.stream_marker_feed(spark, source, tmp_path / "table"))
+    assert {row.vendor for row in from_folder.collect()} == {"A", "_B", ".C"}
+    for output in ("folder", "table"):
+        assert bag(Store(spark, tmp_path / output)["quarantine"]) == bag([(empty, "unreadable")])
+
+
 def test_uploads_meet_selections_that_come_earlier_or_later(feed, messy, messy_rows):
     pieces = {name: cut(messy_rows[name], repeats=5) for name in ("feed_uploads", "asset_selections")}
     assert_matches_sql(
-        feed(uploads.stream_upload_asset_pairs, "pairs", **pieces)["pairs"], messy, "stream_upload_asset_pairs"
+        feed(streams.stream_upload_asset_pairs, "pairs", **pieces)["pairs"], messy, "stream_upload_asset_pairs"
     )
 
 
 def test_asset_sync(spark, feed, messy, messy_rows, tmp_path):
     lake = Lake(spark, tmp_path / "lake")
-    lake.restore(Tables(spark, messy)["lake_objects"])
+    lake.put(spark.read.parquet(f"{messy}/lake_objects.parquet"))
     selections = one_by_one.in_id_order(messy_rows["asset_selections"], "selection_id")
     store = feed(
-        partial(assets.stream_asset_sync, lake=lake.root, scan_lake=True),
+        partial(asset_stream.stream_asset_sync, lake=lake.root),
         "outcomes",
         asset_selections=cut(selections, repeats=5),
     )
@@ -142,6 +158,43 @@ def test_asset_sync(spark, feed, messy, messy_rows, tmp_path):
     assert dict(store["archives"].where("sha256 IS NOT NULL").select("object_path", "sha256").collect()) == archives
 
 
+def assert_synced_one_by_one(spark, tmp_path: Path, pieces: list[list[dict]], files: dict[str, bytes]) -> None:
+    source = write_tables(tmp_path, asset_selections=pieces[0], lake_objects=lake_objects(files))
+    for piece in pieces[1:]:
+        add_rows(source, "asset_selections", piece)
+    outcomes = asset_stream.stream_asset_sync(spark, source, tmp_path / "out", pace=Pace(max_files=1))
+    assert bag(outcomes) == bag(one_by_one.sync_assets([row for piece in pieces for row in piece], files))
+
+    lake, inventory = Lake(spark, tmp_path / "out/lake"), Store(spark, tmp_path / "out")["archives"].dropna()
+    hashes = {path: sha256(content) for path, content in files.items()}
+    for archives in (lake.fingerprint(lake.list()), inventory):
+        assert dict(archives.select("object_path", "sha256").collect()) == hashes
+
+
+@pytest.mark.parametrize("cut_at", [1, 2])
+def test_a_very_long_archive_name_syncs_alike_wherever_the_stream_is_cut(spark, tmp_path, cut_at):
+    sent = [selection(turn, chosen("x" * 250 + ".zip", b"new"), received_at=later(turn)) for turn in range(2)]
+    pieces = list(filter(None, [sent[:cut_at], sent[cut_at:]]))
+    assert_synced_one_by_one(spark, tmp_path, pieces, {"bronze/raw/vendor=Acme/assets/old.zip": b"old"})
+
+
+def test_a_hot_vendor_that_keeps_reusing_an_archive_is_spread_over_tasks(
+    spark, tmp_path, configured, as_if_huge, monkeypatch
+):
+    reports, real_sync = [], asset_stream._sync_stretches
+    monkeypatch.setattr(asset_stream, "_sync_stretches", lambda *rows: reports.append(real_sync(*rows)) or reports[-1])
+
+    def files_of(turn: int) -> list[dict]:
+        logo = [] if turn == 500 else [chosen("logo.zip", b"logo")]
+        return [*logo, chosen("new.zip", b"%d" % min(turn, 900))]
+
+    sent = [selection(turn, *files_of(turn), received_at=later(turn)) for turn in range(1000)]
+    with configured(as_if_huge):
+        assert_synced_one_by_one(spark, tmp_path, [sent], {"bronze/raw/vendor=Acme/assets/old_logo.zip": b"logo"})
+    assert len(reports) == 2
+    assert len(reports[-1].inputFiles()) >= 8
+
+
 def test_asset_sync_of_a_hot_vendor_that_keeps_sending_new_content(spark, tmp_path, configured, as_if_huge):
     random = Random(3)
 
@@ -154,31 +207,76 @@ def test_asset_sync_of_a_hot_vendor_that_keeps_sending_new_content(spark, tmp_pa
         for turn in range(300)
     ]
     files = {f"bronze/raw/vendor=Acme/assets/{turn}_data.zip": str(turn).encode() for turn in (-2, 0, 1, 999)}
-    source = write_tables(tmp_path, asset_selections=sent, lake_objects=lake_objects(files))
     with configured(as_if_huge):
-        store = assets.stream_asset_sync(spark, source, tmp_path / "out", tmp_path / "lake")
-    assert bag(store["outcomes"]) == bag(one_by_one.sync_assets(sent, files))
-    assert files_in(tmp_path / "lake") == files
-    assert {row.object_path for row in store["archives"].where("sha256 IS NOT NULL").collect()} == files.keys()
+        assert_synced_one_by_one(spark, tmp_path, [sent], files)
+
+
+def piece_of_work(piece: int) -> dict[str, list[dict]]:
+    """Requests that leave nothing open, under ids and times that rise from piece to piece."""
+    numbers = range(200 * piece, 200 * piece + 200)
+    request = {"session_id": "scripted", "event_at": NOON}
+    return {
+        "product_forms": [form(number, batch_id=number // 2) for number in numbers],
+        "session_events": [
+            request | {"event_id": number, "action_name": ["add", "generate"][number % 2], "submission_id": number}
+            for number in numbers
+        ],
+        "feed_uploads": [upload(number, received_at=later(number), selection_id=number) for number in numbers],
+        "asset_selections": [selection(number, received_at=later(number)) for number in numbers],
+    }
+
+
+def spoil_rows(table: Path) -> None:
+    """Overwrite all rows of a table's files but keep their footers, so that a reader can only skip them."""
+    for file in table.rglob("*.parquet"):
+        content = file.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        file.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+        file.with_name(f".{file.name}.crc").unlink()
+
+
+@pytest.mark.parametrize(
+    "job, history",
+    [
+        (streams.stream_batches, ["outcomes", "open_products"]),
+        (streams.stream_catalog_intake, ["entries", "openers", "quarantine"]),
+        (streams.stream_uploads, ["outcomes", "claims"]),
+        (streams.stream_upload_asset_pairs, ["pairs", "selections", "waiting"]),
+    ],
+)
+def test_a_micro_batch_reads_no_row_of_closed_history(spark, tmp_path, job, history):
+    source, output = write_tables(tmp_path, **piece_of_work(0)), tmp_path / "out"
+    job(spark, source, output)
+    for table in history:
+        spoil_rows(output / table)
+    for name, rows in piece_of_work(1).items():
+        add_rows(source, name, rows)
+    job(spark, source, output)
+
+    old, new = (str(output / folder) for folder in Store(spark, output).tables[history[0]]["folders"])
+    assert len(spark.read.parquet(new).collect()) == 200
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        spark.read.parquet(old).collect()
 
 
 @pytest.mark.parametrize(
-    "job, table", [(uploads.stream_marker_feed, "queue"), (forms.stream_rule_failures, "daily_failures")]
+    "job, table", [(streams.stream_marker_feed, "queue"), (streams.stream_rule_failures, "daily_failures")]
 )
 def test_a_micro_batch_that_was_published_is_not_applied_again(
     spark, messy, tmp_path, stop_after_publishing, job, table
 ):
     with pytest.raises(StreamingQueryException, match="stopped by the test"), stop_after_publishing():
         job(spark, messy, tmp_path)
-    store = job(spark, messy, tmp_path)
+    job(spark, messy, tmp_path)
+    store = Store(spark, tmp_path)
     assert store.version == 1
     assert_matches_sql(store[table], messy, job.__name__)
 
 
 def test_an_output_refuses_a_stream_that_starts_over(spark, messy, tmp_path):
-    uploads.stream_marker_feed(spark, messy, tmp_path / "out")
+    streams.stream_marker_feed(spark, messy, tmp_path / "out")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        uploads.stream_marker_feed(spark, messy, tmp_path / "out", pace=Pace(checkpoint=str(tmp_path / "new")))
+        streams.stream_marker_feed(spark, messy, tmp_path / "out", pace=Pace(checkpoint=str(tmp_path / "new")))
 
 
 def test_sample_data_in_one_piece(spark, sample_data):
@@ -186,6 +284,6 @@ def test_sample_data_in_one_piece(spark, sample_data):
     assert bag(streams.stream_batches(spark, source)) == bag(expected_replay(source)[0])
     assert_matches_sql(streams.stream_uploads(spark, source), source, "ingest_uploads")
     files = {row["object_path"]: row["file_bytes"] for row in read_rows(source, "lake_objects")}
-    assert bag(streams.stream_asset_sync(spark, source)) == bag(
+    assert bag(asset_stream.stream_asset_sync(spark, source)) == bag(
         one_by_one.sync_assets(read_rows(source, "asset_selections"), files)
     )
