@@ -45,11 +45,15 @@ WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 MAGIC = b"S8BTOK01"
 HEADER = "<8s4Q"
 BLOCK_IDS = 512
-SEGMENT_TEXT_BYTES = 20 << 20
+SEGMENT_TEXT_BYTES = 8 << 20
+REMEMBERED_WORD_BYTES = 16 << 20
 IDS_AT_ONCE = 1024 * BLOCK_IDS
 WORDS_PER_LINE = 256
 LINE_SEPARATOR = "~"
 
+_SEGMENTS = "part long, file string, offset long, length long, n_ids long"
+_WORD_IDS = pa.schema([("word", pa.string()), ("ids", pa.list_(pa.uint32()))])
+
 
 class Coded(NamedTuple):
     """Coded ids. Row b of `offsets` holds the first word and the first escape of block b."""
@@ -148,22 +152,41 @@ def _tokenise_line(tokenizer: Tokenizer, words: tuple[str, ...], separator: list
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, cuts))
 
 
-def _tokenise(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and the number of ids up to the end of each text."""
-    if not by_word:
+def _tokenise_words(tokenizer: Tokenizer, words: pa.Array, memory: dict) -> pa.Array:
+    """The ids of each of some distinct words. Only those that aren't in `memory` reach the tokenizer.
+
+    The memory keeps the most recently seen words with their ids, up to `REMEMBERED_WORD_BYTES`.
+    """
+    known = memory.get("words", pa.RecordBatch.from_pylist([], _WORD_IDS))
+    places = pc.index_in(known["word"], words)
+    found = places.drop_null().to_numpy()
+    new = np.delete(np.arange(len(words)), found)
+
+    separator = tokenizer.encode(LINE_SEPARATOR, add_special_tokens=False).ids
+    lines = batched(words.take(new).to_numpy(zero_copy_only=False), WORDS_PER_LINE)
+    lists = [known["ids"].filter(places.is_valid()), *(_tokenise_line(tokenizer, line, separator) for line in lines)]
+    ids = pa.concat_arrays(lists).take(np.argsort(np.concatenate([found, new])))
+
+    recent = pa.concat_batches([pa.record_batch([words, ids], _WORD_IDS), known.filter(places.is_null())])
+    sizes = np.cumsum(pc.binary_length(recent["word"]).to_numpy())
+    memory["words"] = recent.slice(0, np.searchsorted(sizes, REMEMBERED_WORD_BYTES))
+    return ids
+
+
+def _tokenise(tokenizer: Tokenizer, texts: pa.Array, memory: dict | None) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and the number of ids up to the end of each text. Word by word with a `memory`."""
+    if memory is None:
         lists = _tokenise_each(tokenizer, texts.to_pylist())
         return lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
 
     split = pc.ascii_split_whitespace(texts)
     text_ends, words = split.offsets.to_numpy()[1:], split.flatten().dictionary_encode()
-    separator = tokenizer.encode(LINE_SEPARATOR, add_special_tokens=False).ids
-    lines = batched(words.dictionary.to_numpy(zero_copy_only=False), WORDS_PER_LINE)
-    lists = pa.concat_arrays([_tokenise_line(tokenizer, line, separator) for line in lines]).take(words.indices)
+    lists = _tokenise_words(tokenizer, words.dictionary, memory).take(words.indices)
     return lists.values.to_numpy(), lists.offsets.to_numpy()[text_ends]
 
 
 def _write_segments(
-    batches: Iterable[pa.RecordBatch], location: str, vocabulary: Broadcast, end_id: int, by_word: bool
+    batches: Iterable[pa.RecordBatch], location: str, vocabulary: Broadcast, memory: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's sorted documents as one file, and describe its segments."""
     slices = text_slices(batches, SEGMENT_TEXT_BYTES)
@@ -179,7 +202,7 @@ def _write_segments(
 
     with Folder(location).create(name) as file:
         for docs in chain([first], slices):
-            ids, ends = _tokenise(tokenizer, docs["text"].fill_null(""), by_word)
+            ids, ends = _tokenise(tokenizer, docs["text"].fill_null(""), memory.value)
             ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
             coded, offset = encode_ids(ids), file.tell()
             counts = len(docs), docs["doc_id"].null_count, len(coded.words), len(coded.escapes)
@@ -198,7 +221,7 @@ def write_token_files(docs: DataFrame, output: str, tokenizer_file: str, end_id:
     """Tokenise every whole text, append `end_id`, and write all ids in `doc_id` order to the new folder `output`.
 
     `tokenizer_file` is a file of the tokenizers library that Spark's driver can read. Set `by_word` for a tokenizer
-    that drops white space and never looks across it: the distinct words of a segment are then tokenised only once.
+    that drops white space and never looks across it: a word that a worker has seen lately isn't tokenised again.
 
     A null text counts as empty and gives just the end id. Every row is written, repeated ones too: rows without an id
     come first, and equal ids are ordered by text. A very long text makes its segment longer. Other columns are
@@ -207,7 +230,9 @@ def write_token_files(docs: DataFrame, output: str, tokenizer_file: str, end_id:
     spark = docs.sparkSession
     location = qualify(spark, output)
     vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    write = partial(_write_segments, location=location, vocabulary=vocabulary, end_id=end_id, by_word=by_word)
+    # Each Python worker keeps its own copy of a broadcast from task to task, which makes this one its word memory.
+    memory = spark.sparkContext.broadcast({} if by_word else None)
+    write = partial(_write_segments, location=location, vocabulary=vocabulary, memory=memory, end_id=end_id)
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -215,9 +240,11 @@ def write_token_files(docs: DataFrame, output: str, tokenizer_file: str, end_id:
         .sortWithinPartitions("doc_id", "text")
     )
     with scratch_space():
-        segments = materialize(ordered.mapInArrow(write, "part long, file string, offset long, length long, n_ids long"))
+        segments = materialize(ordered.mapInArrow(write, _SEGMENTS))
         index = totals_before(segments, ["part", "offset"], start=F.col("n_ids")).drop("part")
         index.write.parquet(f"{location}/index")
+    vocabulary.destroy()
+    memory.destroy()
 
 
 def _read_segments(batches: Iterable[pa.RecordBatch], location: str, as_bytes: bool) -> Iterator[pa.RecordBatch]:

@@ -77,6 +77,17 @@ def test_files_give_back_the_ids_of_whole_texts_in_id_order(spark, tmp_path, con
     assert list(map(tuple, stored)) == expected_rows(rows, vocabulary(name), 7)
 
 
+def test_ids_are_the_same_when_words_are_remembered_and_forgotten_between_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "SEGMENT_TEXT_BYTES", 300)
+    monkeypatch.setattr(token_files, "REMEMBERED_WORD_BYTES", 1000)
+    random = Random(4)
+    rows = list(enumerate([*AWKWARD, *(" ".join(prose(random, 40)) for _ in range(60)), *AWKWARD, "the " * 99, "the"]))
+    token_files.write_token_files(spark.createDataFrame(rows, DOCUMENTS), str(tmp_path), vocabulary(), 1, by_word=True)
+    assert spark.read.parquet(str(tmp_path / "index")).count() > 30
+    stored = token_files.read_token_files(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, stored)) == expected_rows(rows, vocabulary(), 1)
+
+
 def test_a_file_that_was_cut_off_is_noticed(spark, tmp_path):
     token_files.write_token_files(spark.createDataFrame([(1, "some words")], DOCUMENTS), str(tmp_path), vocabulary(), 1)
     (file,) = tmp_path.glob("*.s8b")
