@@ -232,8 +232,9 @@ def _plan_sync(selections: DataFrame, source: str, lake: str | None, store: Stor
     screened = selections.select("selection_id", "vendor", reject_reason().isNull().alias("acceptable"))
     running = screened.where(F.col("acceptable")).groupBy("vendor").agg(F.max("selection_id").alias("selection_id"))
     if "applied" in store:
-        screened = screened.join(store["applied"], "selection_id", "left_anti")
-        running = running.join(store["applied"], "selection_id", "left_anti")
+        applied = store["applied"].select("selection_id").distinct()
+        screened = screened.join(applied, "selection_id", "left_anti")
+        running = running.join(applied, "selection_id", "left_anti")
     running = beside_content(running)
     idle = (
         screened.join(running, "selection_id", "left_anti")

@@ -112,7 +112,9 @@ class Folder:
     def children(self, path: str = "") -> Iterator[Entry]:
         """The files and folders directly in `path`, hidden and empty ones too, with their relative paths."""
         for entry in self._entries(f"{self._root}/{stored_path(path)}".rstrip("/")):
-            name = self.read(f"{_LONG_NAMES}/{entry.path}").decode() if _STAND_IN.fullmatch(entry.path) else entry.path
+            name, spelled_out = entry.path, f"{_LONG_NAMES}/{entry.path}"
+            if _STAND_IN.fullmatch(name) and self.exists(spelled_out):
+                name = self.read(spelled_out).decode()
             if path or name not in (_STAGING, _LONG_NAMES):
                 yield entry._replace(path=posixpath.join(path, name))
 
