@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets are reduced to one set.
 2. Sets that own too many shingles alone are proven to have no partner, and leave.
 3. The others keep only shingles that some other set has, rarest first. Two similar sets then share an early one.
-4. Alike sets are gathered into blocks of bounded size, and blocks that share an early shingle are paired.
+4. Alike sets are gathered into blocks of bounded size, and blocks that share an early shingle are paired. In a crowd
+   of near copies, those close to its centre are provably all linked; they are counted and never meet each other.
 5. A task joins two blocks. Its index lists are grouped by set size and ordered by position, so a probe skips the rest
    of a group at the first entry that stands too late. A set that is very like one already answered gets its overlaps
    from that one's, corrected for the few shingles in which the two differ.
@@ -141,53 +142,86 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _into_blocks(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Add a `block`. Any grouping gives the same links; one that keeps similar sets together gives few block pairs.
+def _place_crowds(anchored: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """The `block` of every set in a crowd, which is a group of one anchor that exceeds a block and is salted.
 
-    Sets are grouped by the smallest hash in the middle of their order, which avoids both a set's own edits at the
-    front and boilerplate at the back. A group that exceeds a block is salted.
+    A crowd's centre holds the shingles that most of its sets have, and draws in all sets whose anchor is among them.
+    Charge a set 100 for each shingle of the centre that it lacks and `percent` for each other shingle that it has. Two
+    sets are then linked if together they cost at most `100 - percent` per shingle of the centre. So the sets that cost
+    at most half of that form a `core` in which all are linked: each to `other`, and with `links` rows in all.
     """
-    count = F.size("shared")
-    middle = F.slice("shared", F.floor(count / 4).cast("int") + 1, F.ceil(count / 3).cast("int"))
-    anchored = materialize(sets.withColumns({"anchor": F.array_min(middle), "load": count + SET_OVERHEAD_SHINGLES}))
-    crowded = beside_content(
-        anchored.groupBy("anchor").agg(F.ceil(F.sum("load") / block_shingles).alias("pieces")).where(F.col("pieces") > 1)
+    load = F.size("shared") + SET_OVERHEAD_SHINGLES
+    crowds = beside_content(
+        anchored.groupBy("anchor")
+        .agg(F.count("*").alias("members"), F.sum(load).alias("load"))
+        .where(F.col("load") > block_shingles)
+    )
+    centres = materialize(
+        anchored.join(crowds, "anchor")
+        .select(F.struct("members", "anchor").alias("crowd"), F.explode("shared").alias("shingle"))
+        .groupBy("crowd", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("crowd.members"))
+        .groupBy("crowd")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    claims = centres.select(F.explode("centre").alias("anchor"), "crowd")
+    largest_crowds = beside_content(claims.groupBy("anchor").agg(F.max("crowd").alias("crowd")))
+
+    whole, common = F.size("centre").cast("long"), F.col("common")
+    cost = 100 * (whole - common) + percent * (F.col("size") - common)
+    members = materialize(
+        anchored.join(largest_crowds, "anchor")
+        .join(centres, "crowd")
+        .withColumn("common", F.size(F.array_intersect("shared", "centre")))
+        .withColumn("core", F.when(2 * cost <= (100 - percent) * whole, F.xxhash64("crowd")))
+        .select("node", "copies", "core", F.xxhash64("crowd", "core").alias("group"), load.alias("load"))
+    )
+    totals = members.groupBy("group").agg(
+        F.ceil(F.sum("load") / block_shingles).alias("pieces"),
+        F.sum("copies").alias("all_copies"),
+        F.min("node").alias("other"),
+    )
+    return members.join(beside_content(totals), "group").select(
+        "node",
+        F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("pieces"))).alias("block"),
+        "core",
+        "other",
+        (F.col("all_copies") - F.col("copies")).alias("links"),
     )
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("pieces")))
-    return anchored.join(crowded, "anchor", "left").select(block.alias("block"), "node", "copies", "size", "shared")
 
 
 def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
     """The pairs of blocks (low, high) between which a link is possible. A block may pair with itself.
 
     If the first shingle that two sets share has `rest` shingles from it on in one of them, they overlap in at most
-    `rest`, which bounds the size of the partner. The smaller of two linked sets must allow one of its own size.
+    `rest`, which bounds the size of the partner. The smaller of two linked sets must allow one of its own size. The
+    blocks of a core look for partners as one party, which needn't meet itself.
     """
     prefix_length = F.size("shared") - F.floor((F.col("size") * percent + 99) / 100).cast("int") + 1
     rest = F.col("n_shared").cast("long") - F.col("position")
     lists = materialize(
-        blocks.select(
-            "block",
-            "size",
-            F.size("shared").alias("n_shared"),
-            F.slice("shared", 1, prefix_length).alias("prefix"),
-        )
-        .select("block", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
-        .groupBy("shingle", "block")
+        blocks.withColumns({"n_shared": F.size("shared"), "prefix": F.slice("shared", 1, prefix_length)})
+        .select("core", "block", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
+        .groupBy("shingle", F.coalesce("core", "block").alias("party"))
         .agg(
-            F.count("*").alias("holders"),
+            (F.count_if(F.col("core").isNull()) > 1).alias("meets_itself"),
             F.min("size").alias("smallest"),
             F.max(F.floor(rest * (100 + percent) / percent) - F.col("size")).alias("largest_partner"),
         )
     )
     smaller = lists.where(F.col("smallest") <= F.col("largest_partner")).alias("a")
+    pieces = materialize(blocks.select("core", "block").dropna().distinct())
     return (
         smaller.join(lists.alias("b"), "shingle")
         .where(F.col("a.smallest") <= F.col("b.largest_partner"))
         .where(F.col("b.smallest") <= F.col("a.largest_partner"))
-        .where((F.col("a.block") != F.col("b.block")) | (F.col("a.holders") > 1))
-        .select(F.least("a.block", "b.block").alias("low"), F.greatest("a.block", "b.block").alias("high"))
+        .where((F.col("a.party") != F.col("b.party")) | F.col("a.meets_itself"))
+        .select(F.least("a.party", "b.party").alias("low"), F.greatest("a.party", "b.party").alias("high"))
         .distinct()
+        .join(pieces.toDF("low", "low_piece"), "low", "left")
+        .join(pieces.toDF("high", "high_piece"), "high", "left")
+        .select(F.coalesce("low_piece", "low").alias("low"), F.coalesce("high_piece", "high").alias("high"))
     )
 
 
@@ -307,6 +341,33 @@ def _join_blocks(low: int, high: int, rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": nodes, "other": nodes[root], "links": links}).filter(links > 0)
 
 
+def _find_links(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """The links between distinct sets, as counts and a spanning forest (node, other, links).
+
+    Any grouping into blocks gives the same links; one that keeps similar sets together gives few block pairs. A set's
+    anchor is the smallest hash in the middle of its order, which avoids both its own edits at the front and
+    boilerplate at the back.
+    """
+    count = F.size("shared")
+    middle = F.slice("shared", F.floor(count / 4).cast("int") + 1, F.ceil(count / 3).cast("int"))
+    anchored = materialize(_rarest_first(sets, percent).withColumn("anchor", F.array_min(middle)))
+    in_crowds = beside_content(_place_crowds(anchored, percent, block_shingles))
+    blocks = anchored.join(in_crowds, "node", "left").select(
+        "node", "copies", "size", "shared", "core", F.coalesce("block", "anchor").alias("block")
+    )
+
+    sides = _block_pairs(blocks, percent).withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    between_blocks = (
+        blocks.join(beside_content(sides), "block")
+        .groupBy("low", "high")
+        .applyInArrow(
+            lambda key, rows: _join_blocks(key[0].as_py(), key[1].as_py(), rows, percent),
+            "node long, other long, links long",
+        )
+    )
+    return between_blocks.unionByName(in_crowds.where(F.col("core").isNotNull()).select("node", "other", "links"))
+
+
 def group_similar_texts(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
@@ -351,17 +412,7 @@ def group_similar_texts(
             .select("node", "copies", "size", "shingles")
         )
 
-        blocks = _into_blocks(_rarest_first(sets, percent), block_shingles)
-        sides = _block_pairs(blocks, percent).withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-        found = (
-            blocks.join(beside_content(sides), "block")
-            .groupBy("low", "high")
-            .applyInArrow(
-                lambda key, rows: _join_blocks(key[0].as_py(), key[1].as_py(), rows, percent),
-                "node long, other long, links long",
-            )
-        )
-
+        found = _find_links(sets, percent, block_shingles)
         linked = worded.join(duplicate_groups(distinct, found), "digest")
         wordless = members.where(F.col("size") == 0).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
         result = linked.unionByName(wordless).withColumnRenamed("size", "n_shingles")

@@ -47,6 +47,14 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, width, percent, block_
     assert bag(found) == bag(brute_force(rows, width, percent))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_any_two(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_join_blocks", None)
+    words = [f"w{place}" for place in range(200)]
+    rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(3000)]
+    found = jaccard_join.group_similar_texts(spark.createDataFrame(rows, DOCUMENTS), block_shingles=50_000)
+    assert bag(found) == bag((doc_id, 196, 0, 2999) for doc_id in range(3000))
+
+
 def test_a_tie_at_the_threshold_very_long_texts_odd_ids_and_clashing_columns(spark):
     long_text = [f"w{number}" for number in range(200_000)]
     rows = [
