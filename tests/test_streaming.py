@@ -155,7 +155,7 @@ def test_asset_sync(spark, feed, messy, messy_rows, tmp_path):
     hashes = {path: sha256(content) for path, content in files.items()}
     assert dict(lake.fingerprint(lake.list()).select("object_path", "sha256").collect()) == hashes
     archives = {path: digest for path, digest in hashes.items() if path.startswith("bronze/") and "/assets/" in path}
-    assert dict(store["archives"].where("sha256 IS NOT NULL").select("object_path", "sha256").collect()) == archives
+    assert dict(store["archives"].dropna().select("object_path", "sha256").collect()) == archives
 
 
 def assert_synced_one_by_one(spark, tmp_path: Path, pieces: list[list[dict]], files: dict[str, bytes]) -> None:
@@ -227,7 +227,7 @@ def piece_of_work(piece: int) -> dict[str, list[dict]]:
 
 
 def spoil_rows(table: Path) -> None:
-    """Overwrite all rows of a table's files but keep their footers, so that a reader can only skip them."""
+    """Damage made up for the test: all rows are overwritten but the footers stay, so a reader can only skip them."""
     for file in table.rglob("*.parquet"):
         content = file.read_bytes()
         footer = int.from_bytes(content[-8:-4], "little") + 8
