@@ -36,7 +36,13 @@ COMBINED_STRINGS = 200_000
 MAX_WINDOWS = 16
 MASK_STRIDE = 64 - MAX_WINDOWS
 
-_PACKED = pa.schema([("minimiser", pa.int64()), ("packed", pa.binary()), ("doc_id", pa.int64()), ("start", pa.int64())])
+# What names a document and orders it. The hash tells apart, and spreads over tasks, texts that share or lack an id.
+_DOCUMENT = ["doc_id", "text_hash"]
+
+_MINIMISERS = "doc_id long, text_hash long, minimiser long, extent long"
+_PACKED = pa.schema(
+    [("minimiser", pa.int64()), ("packed", pa.binary()), *((name, pa.int64()) for name in (*_DOCUMENT, "start"))]
+)
 _CLEANED = (
     "doc_id long, n_words long, n_removed long, removed array<struct<first_word long, last_word long>>, text string"
 )
@@ -90,7 +96,8 @@ def _list_minimisers(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
         starts, n_windows, minimisers = super_kmers(words, window)
         texts = words.text_of(starts)
         extents = (starts - words.offsets[texts]) * MAX_WINDOWS + n_windows - 1
-        yield pa.record_batch({"minimiser": minimisers, "doc_id": docs["doc_id"].take(texts), "extent": extents})
+        owners = {name: docs[name].take(texts) for name in _DOCUMENT}
+        yield pa.record_batch({**owners, "minimiser": minimisers, "extent": extents})
 
 
 def _marked(words: Words, marks: pa.ListArray) -> np.ndarray:
@@ -107,17 +114,17 @@ def _marked(words: Words, marks: pa.ListArray) -> np.ndarray:
 
 def _pack_super_kmers(batches: Iterable[pa.RecordBatch], window: int, hot: frozenset) -> Iterator[pa.RecordBatch]:
     """The super-k-mers not yet proven unique, each distinct one with the first place at which this task saw it."""
-    earliest: dict[bytes, tuple[int, int, int]] = {}
+    earliest: dict[bytes, tuple[int, int, int, int]] = {}
 
     def flush() -> pa.RecordBatch:
         rows = []
-        for packed, (doc_id, start, minimiser) in earliest.items():
+        for packed, (doc_id, text_hash, start, minimiser) in earliest.items():
             if minimiser in hot:
                 parts = packed.split(b" ")
-                shifts = range(len(parts) - window + 1)
-                rows += [(None, b" ".join(parts[shift : shift + window]), doc_id, start + shift) for shift in shifts]
+                for shift in range(len(parts) - window + 1):
+                    rows.append((None, b" ".join(parts[shift : shift + window]), doc_id, text_hash, start + shift))
             else:
-                rows.append((minimiser, packed, doc_id, start))
+                rows.append((minimiser, packed, doc_id, text_hash, start))
         earliest.clear()
         return pa.record_batch(list(map(list, zip(*rows))), _PACKED)
 
@@ -127,8 +134,8 @@ def _pack_super_kmers(batches: Iterable[pa.RecordBatch], window: int, hot: froze
         travels = ~_marked(words, docs["marks"])[starts]
         starts, n_windows, minimisers = starts[travels], n_windows[travels], minimisers[travels]
         texts = words.text_of(starts)
-        doc_ids = docs["doc_id"].to_numpy()[texts]
-        places = zip(doc_ids.tolist(), (starts - words.offsets[texts]).tolist(), minimisers.tolist())
+        owners = (docs[name].to_numpy()[texts].tolist() for name in _DOCUMENT)
+        places = zip(*owners, (starts - words.offsets[texts]).tolist(), minimisers.tolist())
         for packed, place in zip(words.joined(starts, starts + n_windows + window - 1), places):
             if place < earliest.setdefault(packed, place):
                 earliest[packed] = place
@@ -145,16 +152,16 @@ def _first_windows(rows: pa.Table, window: int) -> pa.RecordBatch:
     offsets = split.offsets.to_numpy().astype(np.int64)
     counts = np.diff(offsets) - window + 1
     row, at = np.repeat(np.arange(len(rows)), counts), ranges(offsets[:-1], counts)
-    doc_ids, starts, shifts = rows["doc_id"].to_numpy(), rows["start"].to_numpy(), at - offsets[row]
+    places, shifts = {name: rows[name].to_numpy() for name in (*_DOCUMENT, "start")}, at - offsets[row]
 
-    in_corpus_order = np.lexsort((starts[row] + shifts, doc_ids[row]))
+    in_corpus_order = np.lexsort((places["start"][row] + shifts, places["text_hash"][row], places["doc_id"][row]))
     windows = np.lib.stride_tricks.sliding_window_view(codes, window)[at[in_corpus_order]]
     _, first = np.unique(windows.view(f"S{window * codes.itemsize}").ravel(), return_index=True)
     first = in_corpus_order[first]
 
     masks = np.zeros(len(rows), np.int64)
     np.add.at(masks, row[first], 1 << shifts[first])
-    return pa.record_batch({"doc_id": doc_ids, "start": starts, "mask": masks}).filter(masks != 0)
+    return pa.record_batch({**places, "mask": masks}).filter(masks != 0)
 
 
 def _sort_buckets(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -211,16 +218,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hot_count: int =
     not on what is left. Spans are (first_word, last_word) from 0, and the kept words are joined by one space.
 
     Null and empty texts have no words and come out empty; texts of any length count whole. A row without an id has no
-    place in the order, so it loses nothing and takes nothing from others. Rows that share an id tie: repeated rows
-    each get the result of one, and where their texts differ a place that is a first in one of them is spared in all.
-    Other columns are ignored, and an empty table gives an empty result.
+    place in the order, so it loses nothing and takes nothing from others. Repeated rows each get the result of one,
+    and different texts that share an id are documents of their own, in the order of their `xxhash64`. Other columns
+    are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text)
 
     counted = (
-        texts.mapInArrow(partial(_list_minimisers, window=window), "minimiser long, doc_id long, extent long")
+        texts.mapInArrow(partial(_list_minimisers, window=window), _MINIMISERS)
         .groupBy("minimiser")
-        .agg(F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("extent").alias("extent"))
+        .agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in (*_DOCUMENT, "extent")))
     )
     is_unique, is_hot = F.col("uses") == 1, F.col("uses") >= max(hot_count, 2)
     start, n_windows = F.floor(F.col("extent") / MAX_WINDOWS), F.col("extent") % MAX_WINDOWS + 1
@@ -229,13 +237,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hot_count: int =
     census = materialize(
         counted.where(is_unique | is_hot)
         .groupBy(
-            F.when(is_unique, F.col("doc_id")).alias("doc_id"),
+            *(F.when(is_unique, F.col(name)).alias(name) for name in _DOCUMENT),
             F.when(is_unique, start - start % MASK_STRIDE).alias("start"),
             F.when(is_hot, F.col("minimiser")).alias("minimiser"),
         )
         .agg(F.bit_or(mask).alias("mask"), F.max("uses").alias("uses"))
     )
-    unique = census.where(F.col("minimiser").isNull()).select("doc_id", "start", "mask")
+    unique = census.where(F.col("minimiser").isNull()).select(*_DOCUMENT, "start", "mask")
 
     # Any minimiser that misses this list has less than a sixteenth of one partition's share of the super-k-mers.
     most = HOT_MINIMISERS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -245,17 +253,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hot_count: int =
     # Both joins with `texts` read the same shuffle.
     marks = F.collect_list(F.struct("start", "mask")).alias("marks")
     firsts = (
-        texts.join(unique.groupBy("doc_id").agg(marks), "doc_id", "left")
+        texts.join(unique.groupBy(_DOCUMENT).agg(marks), _DOCUMENT, "left")
         .mapInArrow(partial(_pack_super_kmers, window=window, hot=hot), from_arrow_schema(_PACKED))
-        .select(F.coalesce("minimiser", F.xxhash64("packed")).alias("bucket"), "packed", "doc_id", "start")
+        .select(F.coalesce("minimiser", F.xxhash64("packed")).alias("bucket"), "packed", *_DOCUMENT, "start")
         .repartition("bucket")
         .groupBy("bucket", "packed")
-        .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+        .agg(F.min(F.struct(*_DOCUMENT, "start")).alias("earliest"))
         .select("bucket", "packed", "earliest.*")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_sort_buckets, window=window), "doc_id long, start long, mask long")
+        .mapInArrow(partial(_sort_buckets, window=window), "doc_id long, text_hash long, start long, mask long")
     )
-    return texts.join(unique.unionByName(firsts).groupBy("doc_id").agg(marks), "doc_id", "left").mapInArrow(
+    return texts.join(unique.unionByName(firsts).groupBy(_DOCUMENT).agg(marks), _DOCUMENT, "left").mapInArrow(
         partial(_cut_repeats, window=window), _CLEANED
     )
 

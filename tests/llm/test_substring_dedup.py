@@ -52,6 +52,19 @@ def test_very_long_texts_odd_ids_and_clashing_columns(spark):
     )
 
 
+@pytest.mark.parametrize("hot_count", [2, 256])
+def test_different_texts_that_share_an_id_are_judged_apart(spark, hot_count):
+    random = Random(9)
+    old, new = prose(random, 40), prose(random, 40)
+    lists = [(1, old), (2, old), (2, prose(random, 60)), (2, prose(random, 5) + new), (2, new + old), (3, new)]
+    docs = spark.createDataFrame([(doc_id, " ".join(words)) for doc_id, words in lists], DOCUMENTS)
+
+    in_order = docs.orderBy("doc_id", F.xxhash64("text")).collect()
+    expected = brute_force([(place, row.text) for place, row in enumerate(in_order)], 20)
+    found = substring_dedup.remove_repeats(docs, hot_count=hot_count).collect()
+    assert sorted(map(tuple, found)) == sorted((in_order[place].doc_id, *rest) for place, *rest in expected)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert substring_dedup.remove_repeats(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
