@@ -2,7 +2,8 @@
 
 One scan measures blocks of consecutive rows. The old shards' sizes and the new shards' capacities make a flow network
 whose solution says how many bytes go from where to where; each old shard's blocks are then dealt out to its transfers.
-Only the files that lose a block are read again and rewritten, without a shuffle. All other files stay where they are.
+Only the files that lose a block are read again and rewritten; all others stay where they are. Rows are not shuffled
+unless the list of files measures too large to broadcast.
 
 The output folder gets `files` (the rewritten ones), `transfers`, `columns` (an empty table with the rows' schema) and,
 last, a `manifest` of the files that make up each shard. Old files are never changed or removed. Spark's driver holds
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partsdock.sources.scratch import materialize, scratch_space, work_folder
+from partsdock.sources.scratch import beside_content, materialize, scratch_space, work_folder
 
 BLOCKS_PER_SHARD = 1024
 DOCUMENT_SHARDS = 8
@@ -150,13 +151,34 @@ def _deal_blocks(blocks: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
     along = Window.partitionBy("old_shard").orderBy("file", "first_row")
     return (
         blocks.withColumn("middle", F.sum("bytes").over(along) - F.col("bytes") / 2)
-        .join(F.broadcast(planned), "old_shard")
+        .join(planned, "old_shard")
         .where((F.col("low") <= F.col("middle")) & (F.col("middle") < F.col("high")))
         .groupBy("file", "old_shard", "shard")
         .agg(F.min("first_row").alias("first_row"), F.max("last_row").alias("last_row"), F.sum("bytes").alias("bytes"))
     )
 
 
+def _rewrite_files(spark: SparkSession, files: Sequence[str], runs: DataFrame, folder: str) -> DataFrame:
+    """Write each run of rows of `files` into its shard's part of `folder`. Gives the new (file, n_rows, shard)."""
+    rows = _located_rows(spark, files)
+    folder_column = "shard"
+    while folder_column in map(str.lower, rows.select("row.*").columns):
+        folder_column += "_"
+    (
+        rows.join(beside_content(runs), "file")
+        .where(F.col("row_index").between(F.col("first_row"), F.col("last_row")))
+        .select("row.*", F.col("shard").alias(folder_column))
+        .write.partitionBy(folder_column)
+        .parquet(folder)
+    )
+    return (
+        _located_rows(spark, spark.read.parquet(folder).inputFiles())
+        .groupBy("file")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("shard", F.regexp_extract("file", r"=(\d+)/[^/]*$", 1).cast("int"))
+    )
+
+
 def reshard(
     spark: SparkSession,
     layout: Mapping[str, int],
@@ -188,7 +210,7 @@ def reshard(
                 F.max("row_index").alias("last_row"),
                 F.sum(F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1).alias("bytes"),
             )
-            .join(F.broadcast(old_files), "file", "left")
+            .join(old_files, "file", "left")
         )
         sizes = dict(blocks.groupBy("old_shard").agg(F.sum("bytes")).collect())
         if None in sizes:
@@ -197,37 +219,18 @@ def reshard(
             shares = list(accumulate(map(Fraction, capacities), initial=0))
             ends = [sum(sizes.values()) * share // shares[-1] for share in shares]
             capacities = [end - start for start, end in pairwise(ends)]
-        planned = _deal_blocks(blocks, plan_transfers(sizes, capacities)).toArrow()
-
-    runs = spark.createDataFrame(planned)
-    transfers = runs.groupBy("old_shard", "shard").agg(F.sum("bytes").alias("bytes"))
-    transfers.coalesce(1).write.parquet(f"{output}/transfers")
-    rows.select("row.*").limit(0).write.parquet(f"{output}/columns")
-
-    moving = runs.where(F.col("shard") != F.col("old_shard"))
-    files = runs.join(moving, "file", "left_anti").select("file", "shard", (F.col("last_row") + 1).alias("n_rows"))
-    if affected := sorted({run.file for run in moving.collect()}):
-        folder_column = "shard"
-        while folder_column in map(str.lower, rows.select("row.*").columns):
-            folder_column += "_"
-        (
-            _located_rows(spark, affected)
-            .join(F.broadcast(runs), "file")
-            .where(F.col("row_index").between(F.col("first_row"), F.col("last_row")))
-            .select("row.*", F.col("shard").alias(folder_column))
-            .write.partitionBy(folder_column)
-            .parquet(f"{output}/files")
-        )
-        rewritten = (
-            _located_rows(spark, spark.read.parquet(f"{output}/files").inputFiles())
-            .groupBy("file")
-            .agg(F.count("*").alias("n_rows"))
-            .withColumn("shard", F.regexp_extract("file", r"=(\d+)/[^/]*$", 1).cast("int"))
-        )
-        files = files.unionByName(rewritten)
+        runs = materialize(_deal_blocks(blocks, plan_transfers(sizes, capacities)))
+
+        runs.groupBy("old_shard", "shard").agg(F.sum("bytes").alias("bytes")).write.parquet(f"{output}/transfers")
+        rows.select("row.*").limit(0).write.parquet(f"{output}/columns")
+
+        losing = runs.where(F.col("shard") != F.col("old_shard")).select("file").distinct()
+        files = runs.join(losing, "file", "left_anti").select("file", "shard", (F.col("last_row") + 1).alias("n_rows"))
+        if affected := sorted(row.file for row in losing.collect()):
+            files = files.unionByName(_rewrite_files(spark, affected, runs, f"{output}/files"))
 
-    first_slot = F.sum("n_rows").over(Window.partitionBy("shard").orderBy("file")) - F.col("n_rows")
-    files.withColumn("first_slot", first_slot).coalesce(1).write.parquet(f"{output}/manifest")
+        first_slot = F.sum("n_rows").over(Window.partitionBy("shard").orderBy("file")) - F.col("n_rows")
+        files.withColumn("first_slot", first_slot).write.parquet(f"{output}/manifest")
 
 
 def read_layout(spark: SparkSession, folder: str) -> dict[str, int]:
@@ -237,10 +240,10 @@ def read_layout(spark: SparkSession, folder: str) -> dict[str, int]:
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of a resharded table, with `shard` and a gapless `slot` from 0 in place of any columns so named."""
-    manifest = spark.read.parquet(f"{folder}/manifest")
+    manifest = beside_content(spark.read.parquet(f"{folder}/manifest"))
     files = list(read_layout(spark, folder)) or spark.read.parquet(f"{folder}/columns").inputFiles()
     placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("first_slot") + F.col("row_index"))
-    return _located_rows(spark, files).join(F.broadcast(manifest), "file").select(placed.alias("row")).select("row.*")
+    return _located_rows(spark, files).join(manifest, "file").select(placed.alias("row")).select("row.*")
 
 
 def reshard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from partsdock.llm import resharding
+from partsdock.sources import scratch
 from tests.support import bag
 
 COLUMNS = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", "file", "row", "_metadata"))])
@@ -85,6 +86,19 @@ def test_a_column_named_shard_is_carried_in_the_files(spark, tmp_path):
     assert bag(spark.read.parquet(*files)) == bag([("a", "mine"), ("b", "mine")])
 
 
+def test_lists_of_files_are_not_broadcast_beyond_the_limit(spark, tmp_path, configured, monkeypatch, written_plans):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    pq.write_table(pa.table({"doc_id": range(80), "text": ["words"] * 80}), tmp_path / "documents.parquet")
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        resharding.reshard_documents(spark, str(tmp_path)).write.parquet(str(tmp_path / "report"))
+    assert not any("Broadcast" in plan for plan in written_plans)
+
+    stored = spark.read.parquet(str(tmp_path / "report")).collect()
+    assert sorted(row.doc_id for row in stored) == list(range(80))
+    assert Counter(row.shard for row in stored) == dict.fromkeys(range(8), 10)
+    assert_gapless_slots(stored)
+
+
 def test_an_empty_table_gives_empty_shards(spark, tmp_path):
     pq.write_table(COLUMNS.empty_table(), tmp_path / "documents.parquet")
     assert resharding.reshard_documents(spark, str(tmp_path)).collect() == []
