@@ -48,6 +48,7 @@ BLOCK_IDS = 512
 SEGMENT_TEXT_BYTES = 8 << 20
 REMEMBERED_WORD_BYTES = 16 << 20
 IDS_AT_ONCE = 1024 * BLOCK_IDS
+RANGE_BOUND_SIGNS = 32
 WORDS_PER_LINE = 256
 LINE_SEPARATOR = "~"
 
@@ -234,9 +235,10 @@ def write_token_files(docs: DataFrame, output: str, tokenizer_file: str, end_id:
     memory = spark.sparkContext.broadcast({} if by_word else None)
     write = partial(_write_segments, location=location, vocabulary=vocabulary, memory=memory, end_id=end_id)
 
+    # Ranges may also end between texts of one id. Their bounds pass through Spark's driver, so they are kept short.
     ordered = (
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, RANGE_BOUND_SIGNS))
         .sortWithinPartitions("doc_id", "text")
     )
     with scratch_space():

@@ -88,6 +88,18 @@ def test_ids_are_the_same_when_words_are_remembered_and_forgotten_between_segmen
     assert sorted(map(tuple, stored)) == expected_rows(rows, vocabulary(), 1)
 
 
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_many_texts_under_one_id_are_written_by_several_tasks(spark, tmp_path, configured, doc_id):
+    random = Random(5)
+    rows = [(doc_id, " ".join(prose(random, 30, language))) for language in ["de", "ru"] * 100]
+    rows += [(doc_id, f"{'same start ' * 50}{ending}") for ending in "cab"] + [(doc_id, None), (9, "last")]
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        token_files.write_token_files(spark.createDataFrame(rows, DOCUMENTS), str(tmp_path), vocabulary(), 1)
+    assert len(list(tmp_path.glob("*.s8b"))) > 4
+    stored = token_files.read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert list(map(tuple, stored)) == expected_rows(rows, vocabulary(), 1)
+
+
 def test_a_file_that_was_cut_off_is_noticed(spark, tmp_path):
     token_files.write_token_files(spark.createDataFrame([(1, "some words")], DOCUMENTS), str(tmp_path), vocabulary(), 1)
     (file,) = tmp_path.glob("*.s8b")
