@@ -24,8 +24,8 @@ class Mix(NamedTuple):
     """What a mix takes, and in which order.
 
     `schedule` has a row per entry: `position` from 0, `words_before`, `finish_time`, `epoch`, `key`, `doc_id`, `source`
-    and `size`. `documents` has a row per document: `key`, `doc_id`, `size`, its source's `source`, `weight`,
-    `source_size` and `target`, the `copies` in the mix, and the words they add up to, `taken`.
+    and `size`. `documents` has a row per document: `key`, `doc_id`, `size`, the `n_rows` that hold it, its source's
+    `source`, `weight`, `source_size` and `target`, the `copies` in the mix, and the words they add up to, `taken`.
     """
 
     schedule: DataFrame
@@ -69,7 +69,11 @@ def plan_mix(
     with scratch_space():
         queue = F.struct("source").alias("queue")
         size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-        sizes = materialize(docs.select(_document_key().alias("key"), queue, size.alias("size")).distinct())
+        sizes = materialize(
+            docs.select(_document_key().alias("key"), queue, size.alias("size"))
+            .groupBy("key", "queue", "size")
+            .agg(F.count("*").alias("n_rows"))
+        )
 
         shuffled = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
         queued = materialize(totals_before(shuffled, ["queue", "draw", "key"], offset=F.col("size")))
@@ -98,7 +102,7 @@ def plan_mix(
         documents = (
             queued.join(schedule.groupBy("key").agg(F.count("*").alias("copies")), "key", "left")
             .fillna({"copies": 0})
-            .select("key", "doc_id", "size", "source", "weight", "source_size", "target", "copies")
+            .select("key", "doc_id", "size", "n_rows", "source", "weight", "source_size", "target", "copies")
             .withColumn("taken", F.col("copies") * F.col("size"))
         )
         return Mix(schedule, materialize(documents, keep=True))
@@ -107,9 +111,12 @@ def plan_mix(
 def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each document as often as the mix takes it, with the columns of `docs` whatever their names, in no set order.
 
-    A text is shuffled once and repeated afterwards. Of rows that count once, any one stands for all.
+    A text is shuffled at most once and repeated afterwards. Of rows that count once, any one stands for all.
     """
-    rows = docs.select(_document_key().alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    rows = docs.select(_document_key().alias("key"), F.struct("*").alias("row"))
+    # Choosing among equal rows sorts all texts before and after the shuffle, which a deduplicated corpus is spared.
+    if not mix.documents.where(F.col("n_rows") > 1).isEmpty():
+        rows = rows.dropDuplicates(["key"])
     taken = mix.documents.where(F.col("copies") > 0).select("key", "copies")
     return rows.join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
