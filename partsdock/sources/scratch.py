@@ -8,12 +8,15 @@ from contextvars import ContextVar
 from functools import cache
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from partsdock.sources.files import open_location, qualify
 
 MAX_BROADCAST_BYTES = 200 << 20
+# What a join's hash table spends on a row beyond its values: slots, headers and a copy of the key.
+HASH_ENTRY_BYTES = 112
 
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 _local_root_lock = Lock()
@@ -51,16 +54,30 @@ def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """A generous estimate of what a value takes in one of Spark's rows, with all that is nested in it."""
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), nothing)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, nothing, lambda total, item: total + _bytes_in_memory(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _bytes_in_memory(F.map_entries(value), ArrayType(entry))
+    else:
+        content = nothing
+    return 16 + F.coalesce(content, nothing)
+
+
 def beside_content(rows: DataFrame) -> DataFrame:
     """Prepare a table of ids and names for a join with files, texts or whole forms, which are far larger.
 
     Sparing that content a shuffle is worth a bigger broadcast than Spark would choose. So the table is measured, and
-    broadcast if it has at most `MAX_BROADCAST_BYTES`; beyond that the join shuffles like any other.
+    broadcast if its hash table takes at most `MAX_BROADCAST_BYTES`; beyond that the join shuffles like any other.
     """
-    row_bytes = F.lit(16 * len(rows.columns)).cast("long")
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    row_bytes = HASH_ENTRY_BYTES + sum(_bytes_in_memory(F.col(field.name), field.dataType) for field in rows.schema)
     written = materialize(rows)
     size = written.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(written) if size <= MAX_BROADCAST_BYTES else written

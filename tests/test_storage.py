@@ -45,7 +45,7 @@ def test_a_job_that_fails_removes_its_intermediate_results_too(spark):
 
 
 def test_only_a_table_of_measured_size_is_broadcast_to_content(spark, configured, monkeypatch):
-    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1000 + 10 * scratch.HASH_ENTRY_BYTES)
     with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
         for path_length, broadcast in ((10, True), (100, False)):
             paths = scratch.beside_content(spark.range(10).withColumn("path", F.lit("x" * path_length)))
@@ -53,6 +53,20 @@ def test_only_a_table_of_measured_size_is_broadcast_to_content(spark, configured
             assert ("Broadcast" in plan) == broadcast
 
 
+def test_many_narrow_rows_and_nested_values_count_against_a_broadcast(spark, configured, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 2000)
+
+    def is_broadcast(rows) -> bool:
+        joined = spark.range(10).join(scratch.beside_content(rows), "id")
+        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not is_broadcast(spark.range(100))
+        for name, fits in ((None, True), ("x", True), ("x" * 2000, False)):
+            nested = F.struct(F.array(F.create_map(F.lit("name"), F.lit(name).cast("string"))).alias("files"))
+            assert is_broadcast(spark.range(1).withColumn("nested", nested)) == fits
+
+
 def test_a_cluster_gets_no_machine_local_work_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
