@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from partsdock.llm import decontamination, jaccard_join, language_id, mixing, token_files
 from partsdock.sources.scratch import scratch_space, work_folder
 
+# Texts reach Python in Arrow batches of 64 MB by default, and a task holds several copies of one off the heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn language profiles from the labelled documents, and drop the texts that fit none of them.
 
     Null and empty texts and those without a letter go. A missing label, id or source is no reason to go.
     """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     profiles = language_id.learn_profiles(docs.where(~language_id.is_held_out(F.col("doc_id"))))
     return language_id.keep_identified(docs, profiles)
 
@@ -29,6 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows leave one row, rows without an id go, and texts without words are groups of their own.
     """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return jaccard_join.keep_first_of_groups(docs, jaccard_join.group_similar_texts(docs))
 
 
@@ -37,6 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Each row is judged by its text alone, so null and empty texts stay and repeated rows share one fate.
     """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return decontamination.drop_leaks(docs, decontamination.find_leaks(docs, benchmark))
 
@@ -54,6 +60,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Each copy that the mix made is written and reported. A null text gives just the end id.
     """
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return token_files.write_and_verify(docs, work_folder(spark, "tokens"))
 
 
