@@ -6,8 +6,10 @@ entries by that time interleaves the sources in proportion to their weights alon
 the budget. A source that runs dry stops taking turns, so its share passes to the others by weight.
 
 Only ids and sizes are sorted, and by ranges, so a source that holds most of the corpus is spread like any other.
+The cut leaves a prefix of every queue, so one row per source says how often each text is taken, wherever it lies.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +28,12 @@ class Mix(NamedTuple):
     `schedule` has a row per entry: `position` from 0, `words_before`, `finish_time`, `epoch`, `key`, `doc_id`, `source`
     and `size`. `documents` has a row per document: `key`, `doc_id`, `size`, the `n_rows` that hold it, its source's
     `source`, `weight`, `source_size` and `target`, the `copies` in the mix, and the words they add up to, `taken`.
+    `seed` is that of the shuffled order.
     """
 
     schedule: DataFrame
     documents: DataFrame
+    seed: int
 
 
 def _document_key() -> Column:
@@ -37,6 +41,11 @@ def _document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("source", F.col("source").isNull(), "text").alias("content"))
 
 
+def _place_in_queue(seed: int) -> Column:
+    """Orders the documents of a source: by a seeded hash of their `key`, then by the key itself."""
+    return F.struct(F.xxhash64(F.lit(seed), "key").alias("draw"), "key")
+
+
 def _targets(sources: DataFrame, budget: int, max_repeats: int) -> DataFrame:
     """Share `budget` by weight, stopping each source at `max_repeats` times its size and resharing the excess.
 
@@ -62,9 +71,9 @@ def plan_mix(
     Documents are taken whole: the entry that crosses the budget is taken if at least half of it fits. The shuffle is a
     hash of the document and `seed`, and ties in time go by document, so reruns agree however the input is laid out.
 
-    Null is a source and an id like any other. A source without a positive weight gives nothing, and one that is listed
-    twice has the sum. Null and empty texts have size 0 and are never taken; a text of any length is counted whole. Rows
-    equal in id, source and text count once. Other columns are ignored, and an empty table gives an empty mix.
+    Null is a source and an id like any other. A source without a positive, finite weight gives nothing, and one that is
+    listed twice has the sum. Null and empty texts have size 0 and are never taken; a text of any length is counted
+    whole. Rows equal in id, source and text count once. Other columns are ignored; an empty table gives an empty mix.
     """
     with scratch_space():
         queue = F.struct("source").alias("queue")
@@ -75,9 +84,9 @@ def plan_mix(
             .agg(F.count("*").alias("n_rows"))
         )
 
-        shuffled = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
+        shuffled = sizes.withColumn("draw", _place_in_queue(seed)["draw"])
         queued = materialize(totals_before(shuffled, ["queue", "draw", "key"], offset=F.col("size")))
-        weights = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
+        weights = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
         sources = materialize(
             queued.groupBy("queue")
             .agg(F.sum("size").alias("source_size"), F.min("offset").alias("source_offset"))
@@ -105,20 +114,33 @@ def plan_mix(
             .select("key", "doc_id", "size", "n_rows", "source", "weight", "source_size", "target", "copies")
             .withColumn("taken", F.col("copies") * F.col("size"))
         )
-        return Mix(schedule, materialize(documents, keep=True))
+        return Mix(schedule, materialize(documents, keep=True), seed)
 
 
 def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Each document as often as the mix takes it, with the columns of `docs` whatever their names, in no set order.
+    """Each of the `docs` that `mix` was planned for, as often as it is taken, with all its columns, in no set order.
 
-    A text is shuffled at most once and repeated afterwards. Of rows that count once, any one stands for all.
+    A source's documents up to its last entry in the mix are taken as often as that one, and those after it once less.
+    Texts therefore stay in their tasks, unless the sources measure too large to broadcast or rows repeat. Of rows that
+    count once, any one stands for all.
     """
-    rows = docs.select(_document_key().alias("key"), F.struct("*").alias("row"))
-    # Choosing among equal rows sorts all texts before and after the shuffle, which a deduplicated corpus is spared.
+    queue, place = F.struct("source").alias("queue"), _place_in_queue(mix.seed)
+    last_entries = (
+        mix.documents.where(F.col("copies") > 0)
+        .groupBy(queue)
+        .agg(F.max(F.struct("copies", place.alias("place"))).alias("last"))
+    )
+
+    rows = docs.where(F.col("text").rlike(WORD)).select(_document_key().alias("key"), queue, F.struct("*").alias("row"))
     if not mix.documents.where(F.col("n_rows") > 1).isEmpty():
-        rows = rows.dropDuplicates(["key"])
-    taken = mix.documents.where(F.col("copies") > 0).select("key", "copies")
-    return rows.join(taken, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        rows = rows.dropDuplicates(["key", "queue"])
+
+    copies = F.col("last.copies").cast("int") - (place > F.col("last.place")).cast("int")
+    return (
+        rows.join(beside_content(last_entries), "queue")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        .select("row.*")
+    )
 
 
 def rotating_weights(docs: DataFrame, period: int = 3) -> DataFrame:
