@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
+# What `AS_WRITTEN` calls a word, as a pattern for built-in functions.
+WORD = r"[^\x20\x09-\x0D]+"
+
 _SPACE = ord(" ")
 _WHITE_SPACE = string.whitespace.encode()
 _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
