@@ -28,15 +28,14 @@ SCALE_SENSITIVE = (
 
 
 def run_selected(request, spark, source: str) -> dict:
-    """Run side by side the queries of all selected tests that use the requesting fixture."""
+    """Run side by side the queries of this module's selected tests that use the requesting fixture."""
 
     def run(name: str) -> tuple:
         result, (columns, rows) = QUERIES[name](spark, source), run_sql(source, name)
         return (result.columns, bag(result)), (columns, bag(rows))
 
-    selected = [
-        item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames
-    ]
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params["name"] for item in own_tests if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in selected}
 
