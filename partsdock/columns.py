@@ -3,6 +3,8 @@
 These are Column expressions of built-in functions, and none depends on the session's time zone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,15 @@ _VENDOR_FOLDER = "^[^/]*/(?:raw|approved)/vendor=([^/]*)/"
 FEED_EXTENSIONS = {"product": "xml", "pricing": "xlsx", "unified": "xlsx"}
 
 
+def record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """`result(value)`. As the only entry of a list, the value is computed once however often the result uses it."""
+    return F.transform(F.array(value), lambda known: result(known))[0]
+
+
 def trimmed(text: Column | str) -> Column:
     """`text` without Unicode white space at its ends. Missing text is empty."""
     return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
