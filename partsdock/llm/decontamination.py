@@ -26,12 +26,13 @@ from partsdock.llm.words import LOWER_CASE_ALPHANUMERIC, Words, gram_hashes, ran
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
 
 ERROR_PERCENT = 20
-VERBATIM_BELOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
 SIEVE_MASK = (1 << 22) - 1
 
 # The punctuation and spaces of Latin-1, of General Punctuation and of CJK text.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Scripts that are written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 _LEAKS = pa.schema(
     (name, pa.int64())
@@ -50,13 +51,14 @@ class _Index(NamedTuple):
 
 
 def _normal_words(texts: pa.Array) -> Words:
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), LOWER_CASE_ALPHANUMERIC)
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+    return Words(pc.replace_substring_regex(plain, _UNSPACED, r" \0 "), LOWER_CASE_ALPHANUMERIC)
 
 
-def _index_items(items: pa.Table, error_percent: int, verbatim_below: int) -> _Index:
+def _index_items(items: pa.Table, error_percent: int) -> _Index:
     words = _normal_words(items["text"].combine_chunks())
     hashes = words.hashes()
-    budgets = np.where(words.counts < verbatim_below, 0, words.counts * error_percent // 100)
+    budgets = words.counts * error_percent // 100
 
     by_length = defaultdict(list)
     for item, (count, budget) in enumerate(zip(words.counts.tolist(), budgets.tolist())):
@@ -151,19 +153,16 @@ def _search(batches: Iterable[pa.RecordBatch], shared_index: Broadcast) -> Itera
 
 
 def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_percent: int = ERROR_PERCENT,
-    verbatim_below: int = VERBATIM_BELOW_WORDS,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """A row for each document (doc_id, text) and each item of `benchmark` (item_id, text) that it contains.
 
-    Words are runs of letters and digits, whatever their case. An item is contained if some passage differs from it by
-    at most `error_percent` of its `item_words` in inserted, deleted or replaced words; an item of fewer than
-    `verbatim_below` words must stand unchanged. The row gives the smallest `distance`, and the `first_word` and
-    `last_word`, from 0, of that passage: on a tie the one that ends first, and of those the shortest. `text_hash`
-    tells apart documents that share an id.
+    Words are runs of letters and digits, whatever their case; in a script without spaces each sign is a word. An item
+    of any length is contained if some passage differs from it by at most `error_percent` of its `item_words`, rounded
+    down, in inserted, deleted or replaced words. An item of one word is thus found wherever that word stands, so leave
+    out items too short to mean anything. The row gives the smallest `distance`, and the `first_word` and `last_word`,
+    from 0, of that passage: on a tie the one that ends first, and of those the shortest. `text_hash` tells apart
+    documents that share an id.
 
     Null and empty texts and items match nothing, and texts of any length are searched whole. Null ids are reported as
     they are. A repeated document gets its rows again; a repeated item counts once. Other columns are ignored, and
@@ -180,7 +179,7 @@ def find_leaks(
         items = materialize(placed.withColumn("block", F.floor(F.col("bytes_before") / block_bytes)))
         leaks = []
         for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
-            index = _index_items(items.where(F.col("block") == block).toArrow(), error_percent, verbatim_below)
+            index = _index_items(items.where(F.col("block") == block).toArrow(), error_percent)
             shared_index = docs.sparkSession.sparkContext.broadcast(tuple(index))
             found = texts.mapInArrow(partial(_search, shared_index=shared_index), from_arrow_schema(_LEAKS))
             leaks.append(materialize(found, keep=True))

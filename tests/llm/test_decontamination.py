@@ -32,18 +32,18 @@ def test_bit_parallel_distance_equals_the_full_matrix(pattern, text):
 
 def test_pieces_miss_nothing_within_the_error_budget(spark):
     random = Random(6)
-    items = [prose(random, size) for size in (4, 9, 10, 15, 24, 40, 70)] + [["la"] * 12]
+    items = [prose(random, size) for size in (1, 4, 5, 9, 10, 15, 24, 40, 70)] + [["la"] * 12]
     texts = [prose(random, 30) for _ in range(5)]
     for item in items:
         for edits in (0, 1, len(item) // 5, len(item) // 5 + 1, len(item) // 2):
             texts.append(prose(random, random.randrange(8)) + edited(random, item, edits) + prose(random, edits % 3))
-    texts += [items[4][:12], items[4][12:], edited(random, items[5], 5) + items[3] + items[5]]
+    texts += [items[6][:12], items[6][12:], edited(random, items[7], 5) + items[5] + items[7]]
 
     expected = [
         (doc_id, item_id, min(distances), distances.index(min(distances)) - 1)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if min(distances := distances_by_end(item, text)) <= (len(item) // 5 if len(item) >= 10 else 0)
+        if min(distances := distances_by_end(item, text)) <= len(item) // 5
     ]
     docs = spark.createDataFrame(list(enumerate(map(" ".join, texts))), DOCUMENTS).coalesce(2)
     benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK)
@@ -51,6 +51,15 @@ def test_pieces_miss_nothing_within_the_error_budget(spark):
     assert bag(leaks.select("doc_id", "item_id", "distance", "last_word")) == bag(expected)
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["one two three four five six seven eight nine", "yes", "哪条河流经这座古城"]
+    texts = ["one two three four FIFTH six seven eight nine", "Oh YES, eyes.", "请问哪条河流经这座古城呢", "哪条路", "eyes"]
+    docs = spark.createDataFrame(enumerate(texts), DOCUMENTS)
+    benchmark = spark.createDataFrame(enumerate(items), BENCHMARK)
+    leaks = decontamination.find_leaks(docs, benchmark).select("doc_id", "item_id", "distance", "first_word")
+    assert bag(leaks) == bag([(0, 0, 1, 0), (1, 1, 0, 1), (2, 2, 0, 2)])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     item = "Which of these rivers flows through the old town of Ürgüp today?"
     leaking = [
