@@ -5,12 +5,15 @@ each word, the longest stretch ending there that some template holds. Long match
 and in one template are chained into a span, and a span that covers enough of its template gives the text that
 licence's label. Names, years and reworded bits only leave gaps in a chain.
 
-The automaton is built once and sent along with the tasks. It depends on the templates alone, and nothing is shuffled.
+The automaton depends on the templates alone and is sent along with the tasks, so nothing is shuffled. A long list of
+templates is scanned in blocks of bounded size, and overlapping spans are settled after the last.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -20,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from partsdock.llm.words import LOWER_CASE_ALPHANUMERIC, Words, text_slices
+from partsdock.sources.scratch import materialize
 
 MIN_MATCH_WORDS = 4
 MAX_GAP_WORDS = 15
 MIN_COVERAGE = 0.8
-MAX_TEMPLATE_WORDS = 250_000
+WHOLE = 1.0
+BLOCK_SIGNS = 1 << 20
 
 # Labels and phrases that count wherever their words stand consecutively.
 PHRASES = (
@@ -44,9 +49,10 @@ _GNU_NOTICE = """is free software: you can redistribute it and/or modify it unde
     as published by the Free Software Foundation"""
 
 # Labels with the published wording of common licences: their standard notices, and the usual short references to them.
+# Every word of a reference matters, so those ask to be covered whole.
 TEMPLATES = (
     ("agpl", _GNU_NOTICE.format("Affero General")),
-    ("agpl", "GNU Affero General Public"),
+    ("agpl", "GNU Affero General Public", WHOLE),
     (
         "apache-2.0",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -54,26 +60,26 @@ TEMPLATES = (
         agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
         WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
     ),
-    ("apache-2.0", "Apache License, Version 2.0"),
+    ("apache-2.0", "Apache License, Version 2.0", WHOLE),
     ("bsd-2-clause", _BSD_TERMS),
     ("bsd-3-clause", f"{_BSD_TERMS} {_BSD_ENDORSEMENT}"),
-    ("cc-by", "Creative Commons Attribution"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by", "Creative Commons Attribution", WHOLE),
+    ("cc-by-nc", "CC BY-NC", WHOLE),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial", WHOLE),
+    ("cc-by-nd", "CC BY-ND", WHOLE),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives", WHOLE),
+    ("cc-by-sa", "CC BY-SA", WHOLE),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike", WHOLE),
     ("gpl", _GNU_NOTICE.format("General")),
-    ("gpl-2.0", "GNU General Public License, version 2"),
-    ("gpl-3.0", "GNU General Public License, version 3"),
+    ("gpl-2.0", "GNU General Public License, version 2", WHOLE),
+    ("gpl-3.0", "GNU General Public License, version 3", WHOLE),
     (
         "isc",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
     ("lgpl", _GNU_NOTICE.format("Lesser General")),
-    ("lgpl", "GNU Lesser General Public"),
+    ("lgpl", "GNU Lesser General Public", WHOLE),
     (
         "mit",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -83,7 +89,7 @@ TEMPLATES = (
         copyright notice and this permission notice shall be included in all copies or substantial portions of the
         Software.""",
     ),
-    ("mit", "under the MIT License"),
+    ("mit", "under the MIT License", WHOLE),
     (
         "mpl-2.0",
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
@@ -96,12 +102,11 @@ TEMPLATES = (
         for any purpose, commercial or non-commercial, and by any means.""",
     ),
 )
-# Every word of a template this short matters, so it must be covered whole.
-SHORT_TEMPLATE_WORDS = 10
 
 _SPAN = pa.struct(
     [("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("coverage", pa.float64())]
 )
+_CANDIDATE = pa.struct([*_SPAN, ("covered", pa.int64())])
 _FINDINGS = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -111,6 +116,16 @@ _FINDINGS = pa.schema(
         ("score", pa.float64()),
     ]
 )
+# Between two blocks of templates a row still has its text, and its spans may overlap.
+_UNSETTLED = _FINDINGS.set(3, pa.field("spans", pa.list_(_CANDIDATE))).append(pa.field("text", pa.string()))
+
+
+class Template(NamedTuple):
+    """A label, its wording, and the share of those words that a span must cover. None stands for a plain phrase."""
+
+    label: str
+    wording: str
+    coverage: float | None
 
 
 class Match(NamedTuple):
@@ -231,14 +246,11 @@ def chain_matches(matches: Sequence[Match], max_gap: int) -> list[Chain]:
 
 
 class _Scanner:
-    """The automaton of phrases and templates, in that order, and the rules that turn its matches into findings."""
-
-    def __init__(self, phrases: Sequence, templates: Sequence, min_match: int, max_gap: int, min_coverage: float):
-        self.labels = [label for label, _ in (*phrases, *templates)]
-        self.n_phrases, self.max_gap, self.min_coverage = len(phrases), max_gap, min_coverage
-        words = Words(pa.array([text for _, text in (*phrases, *templates)], pa.string()), LOWER_CASE_ALPHANUMERIC)
-        if len(words) > MAX_TEMPLATE_WORDS:
-            raise ValueError(f"Every task holds the templates; scan for at most {MAX_TEMPLATE_WORDS} words at a time.")
+    """The automaton of a block of templates, and the rules that turn its matches into findings."""
+
+    def __init__(self, templates: Sequence[Template], min_match: int, max_gap: int):
+        self.templates, self.max_gap = templates, max_gap
+        words = Words(pa.array([template.wording for template in templates], pa.string()), LOWER_CASE_ALPHANUMERIC)
         self.vocabulary, tokens = np.unique(words.hashes(), return_inverse=True)
         self.automaton = SuffixAutomaton([part.tolist() for part in np.split(tokens, words.offsets[1:-1])], min_match)
 
@@ -257,66 +269,82 @@ class _Scanner:
             found[int(texts[match.end - 1])][template].append(match._replace(end=int(places[match.end - 1]) + 1))
         return found
 
-    def findings(self, matches: dict[int, list[Match]], n_words: int) -> dict:
-        phrases, candidates, score = [], [], 0.0
-        for template, found in matches.items():
-            size, label = len(self.automaton.sequences[template]), self.labels[template]
-            if template < self.n_phrases:
-                phrases += [(label, match.end - size, match.end - 1, 1.0) for match in found if match.length == size]
+    def add_findings(self, row: dict, matches: dict[int, list[Match]]) -> None:
+        def span(start: int, end: int, covered: int) -> dict:
+            return dict(zip(_CANDIDATE.names, (label, start, end - 1, covered / size, covered)))
+
+        for number, found in matches.items():
+            (label, _, coverage), size = self.templates[number], len(self.automaton.sequences[number])
+            if coverage is None:
+                row["phrases"] += [span(match.end - size, match.end, size) for match in found if match.length == size]
                 continue
             for covered, start, end in chain_matches(found, self.max_gap):
-                score = max(score, covered / size)
-                if covered / size >= (1 if size <= SHORT_TEMPLATE_WORDS else self.min_coverage):
-                    candidates.append((-covered, size, start, end, label))
-
-        # Licences quote each other, so of overlapping spans only the one that explains the most words stays.
-        spans, explained = [], np.zeros(n_words if candidates else 0, bool)
-        for less_covered, size, start, end, label in sorted(candidates):
-            if not explained[start:end].any():
-                explained[start:end] = True
-                spans.append((label, start, end - 1, -less_covered / size))
-        return {
-            "n_words": n_words,
-            "phrases": sorted(phrases, key=lambda span: span[1]),
-            "spans": sorted(spans, key=lambda span: span[1]),
-            "score": 1.0 if phrases else score,
-        }
-
-
-def _scan(batches: Iterable[pa.RecordBatch], scanner: _Scanner) -> Iterator[pa.RecordBatch]:
+                row["score"] = max(row["score"], covered / size)
+                if covered / size >= coverage:
+                    row["spans"].append(span(start, end, covered))
+
+
+def _settle(row: dict) -> dict:
+    """Licences quote each other, so of overlapping spans only the one that explains the most words stays."""
+    in_text_order = itemgetter("first_word", "label")
+    spans, explained = [], np.zeros(row["n_words"] if row["spans"] else 0, bool)
+    for span in sorted(row["spans"], key=lambda span: (-span["covered"], -span["coverage"], in_text_order(span))):
+        if not (words := explained[span["first_word"] : span["last_word"] + 1]).any():
+            words[:] = True
+            spans.append(span)
+    findings = {"phrases": sorted(row["phrases"], key=in_text_order), "spans": sorted(spans, key=in_text_order)}
+    return row | findings | {"score": 1.0 if row["phrases"] else row["score"]}
+
+
+def _scan(batches: Iterable[pa.RecordBatch], scanner: _Scanner, is_last: bool) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches):
         words = Words(docs["text"], LOWER_CASE_ALPHANUMERIC)
-        matches = scanner.matches(words)
+        earlier = (docs.drop_columns("text") if is_last else docs).to_pylist()
         rows = [
-            {"doc_id": doc_id, **scanner.findings(matches.get(text, {}), n_words)}
-            for text, (doc_id, n_words) in enumerate(zip(docs["doc_id"].to_pylist(), words.counts.tolist()))
+            {"n_words": n_words, "phrases": [], "spans": [], "score": 0.0} | row
+            for row, n_words in zip(earlier, words.counts.tolist())
         ]
-        yield pa.RecordBatch.from_pylist(rows, _FINDINGS)
+        for text, matches in scanner.matches(words).items():
+            scanner.add_findings(rows[text], matches)
+        rows, schema = (list(map(_settle, rows)), _FINDINGS) if is_last else (rows, _UNSETTLED)
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def scan_licences(
     docs: DataFrame,
     phrases: Sequence[tuple[str, str]] = PHRASES,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Sequence[tuple[str, str] | tuple[str, str, float]] = TEMPLATES,
     min_match: int = MIN_MATCH_WORDS,
     max_gap: int = MAX_GAP_WORDS,
     min_coverage: float = MIN_COVERAGE,
+    block_signs: int = BLOCK_SIGNS,
 ) -> DataFrame:
     """For each row of `docs` (doc_id, text): `n_words`, the `phrases` and template `spans` found, and a `score`.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. Findings are lists of
     (label, first_word, last_word, coverage) in text order, with words counted from 0. `phrases` has every place of
-    every phrase. `spans` has the chains that cover `min_coverage` of a template; of overlapping ones that cover equally
-    many words, the shorter template wins, then the earlier start, then the first label. `score` is the best coverage
-    of any chain, even one too thin for a label, and 1 where a phrase stands.
+    every phrase. `spans` has the chains that cover enough of a template (label, wording): the share that it names as a
+    third value, or else `min_coverage`. Of overlapping ones that cover equally many words, the shorter template wins,
+    then the earlier start, then the first label. `score` is the best coverage of any chain, even one too thin for a
+    label, and 1 where a phrase stands. There may be any number of templates; each `block_signs` of them cost one scan.
 
     Each row is scanned whole and on its own, however long: repeated rows repeat their result and a null id is passed
     on. Null and empty texts have no words, no findings and score 0. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    scanner = _Scanner(phrases, templates, min_match, max_gap, min_coverage)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(partial(_scan, scanner=scanner), from_arrow_schema(_FINDINGS))
+    wanted = [Template(*phrase, None) for phrase in phrases]
+    wanted += [Template(label, wording, *(own or [min_coverage])) for label, wording, *own in templates]
+    ends = accumulate(len(template.wording) for template in wanted)
+    blocks = [list(block) for _, block in groupby(wanted, lambda _: next(ends) // block_signs)] or [[]]
+
+    def scanned(rows: DataFrame, block: list[Template], is_last: bool) -> DataFrame:
+        scan = partial(_scan, scanner=_Scanner(block, min_match, max_gap), is_last=is_last)
+        return rows.mapInArrow(scan, from_arrow_schema(_FINDINGS if is_last else _UNSETTLED))
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    for block in blocks[:-1]:
+        rows = materialize(scanned(rows, block, is_last=False))
+    return scanned(rows, blocks[-1], is_last=True)
 
 
 def scan_document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+from itertools import combinations, pairwise, product
 from random import Random
 
 import pytest
@@ -14,7 +15,7 @@ TOKENS = st.lists(st.integers(0, 2), max_size=12)
 
 
 def wording(label: str) -> str:
-    return max((text for own, text in licences.TEMPLATES if own == label), key=len)
+    return max((text for own, text, *_ in licences.TEMPLATES if own == label), key=len)
 
 
 def phrase_findings(doc_id: int | None, text: str | None) -> tuple:
@@ -88,5 +89,40 @@ def test_matches_are_chained_across_names_and_rewording(spark):
     assert (found[3].score, found[5].score) == (pytest.approx(1 / 3, abs=0.05), 0)
 
 
+@given(st.lists(TOKENS, max_size=3), st.lists(st.integers(0, 3), max_size=20))
+def test_maximal_matches_equal_those_found_by_trying_every_alignment(sequences, text):
+    expected = set()
+    for number, own in enumerate(sequences):
+        for end, own_end in product(range(1, len(text) + 1), range(1, len(own) + 1)):
+            length = sum(text[end - n : end] == own[own_end - n : own_end] for n in range(1, min(end, own_end) + 1))
+            if length >= min(2, len(own)) and (end == len(text) or text[end : end + 1] != own[own_end : own_end + 1]):
+                expected.add((number, (end, own_end, length)))
+    assert sorted(licences.SuffixAutomaton(sequences, 2).maximal_matches(text)) == sorted(expected)
+
+
+@given(st.lists(st.builds(licences.Match, st.integers(5, 30), st.integers(5, 30), st.integers(1, 5)), max_size=7))
+def test_chains_cover_as_much_as_the_best_choice_of_matches(matches):
+    matches, best = sorted(set(matches)), {}
+    for chain in (chain for size in range(len(matches)) for chain in combinations(matches, size + 1)):
+        steps = [(b.end - a.end, b.template_end - a.template_end, b.length) for a, b in pairwise(chain)]
+        if all(0 < advance <= length + 4 for *advances, length in steps for advance in advances):
+            best[chain[-1]] = max(best.get(chain[-1], 0), chain[0].length + sum(map(min, steps)))
+    assert [chain.covered for chain in licences.chain_matches(matches, 4)] == list(map(best.get, matches))
+
+
+def test_the_coverage_that_a_template_needs_does_not_depend_on_its_length(spark):
+    words = [f"w{number}" for number in range(10)]
+    docs = spark.createDataFrame([(1, " ".join(words[:9]))], DOCUMENTS)
+    for own, least, labelled in (((), 0.8, True), ((), 0.95, False), ((1.0,), 0.8, False), ((0.9,), 0.95, True)):
+        found = licences.scan_licences(docs, templates=[("ten", " ".join(words), *own)], min_coverage=least).first()
+        assert (found.spans, found.score) == ([("ten", 0, 8, 0.9)] * labelled, 0.9)
+
+
+def test_templates_in_blocks_give_the_findings_of_one_scan(spark):
+    texts = [None, "", *(text for _, text, *_ in licences.TEMPLATES), f"{wording('mit')} CC BY-SA {wording('gpl')}"]
+    docs = spark.createDataFrame([(None, text) for text in texts * 2], DOCUMENTS).coalesce(2)
+    assert bag(licences.scan_licences(docs, block_signs=500)) == bag(licences.scan_licences(docs))
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert licences.scan_licences(spark.createDataFrame([], DOCUMENTS)).collect() == []
