@@ -12,12 +12,13 @@ Words are separated by ASCII white space, with A to Z lower-cased. A text of one
 """
 
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partsdock.columns import given
 from partsdock.llm.words import WORD
 
 SKETCH_SIZE = 128
@@ -29,11 +30,6 @@ _LARGEST_HASH = (1 << 63) - 1
 _HEX_DIGITS = 16
 
 
-def _given(value: Column, result: Callable[[Column], Column]) -> Column:
-    """`result(value)`. As the only entry of a list, the value is computed once however often the result uses it."""
-    return F.transform(F.array(value), lambda known: result(known))[0]
-
-
 def _no_hashes() -> Column:
     return F.array().cast("array<bigint>")
 
@@ -79,11 +75,11 @@ class BottomK:
         edge = self.shingle_words - 1
 
         def joined(left: Column, right: Column) -> Column:
-            across = _given(F.concat(left["tail"], right["head"]), self._shingles)
+            across = given(F.concat(left["tail"], right["head"]), self._shingles)
             return _sketch(
                 self._smallest(F.concat(left["hashes"], right["hashes"], across)),
                 F.slice(F.concat(left["head"], right["head"]), 1, edge),
-                _given(F.concat(left["tail"], right["tail"]), self._tail),
+                given(F.concat(left["tail"], right["tail"]), self._tail),
             )
 
         return F.aggregate(sketches, _sketch(_no_hashes(), _no_hashes(), _no_hashes()), joined)
@@ -95,7 +91,7 @@ class BottomK:
             is_short = (F.size(known["hashes"]) == 0) & (F.size(known["head"]) > 0)
             return F.when(is_short, F.array(F.xxhash64(known["head"]))).otherwise(known["hashes"])
 
-        return _given(sketch, hashes)
+        return given(sketch, hashes)
 
     def fingerprint(self, text: Column) -> Column:
         return self.finished(self.sketch(text))
@@ -130,7 +126,7 @@ class BottomK:
     def _sampled(self, hashes: Column, one: Column, other: Column) -> Column:
         """How many of `hashes` lie where both fingerprints are complete. All that they have in common lies there."""
         limit = F.least(self._limit(one), self._limit(other))
-        return _given(limit, lambda known: F.size(F.filter(hashes, lambda value: value <= known)))
+        return given(limit, lambda known: F.size(F.filter(hashes, lambda value: value <= known)))
 
     def _smallest(self, hashes: Column) -> Column:
         return F.slice(F.sort_array(F.array_distinct(hashes)), 1, self.size)
@@ -151,7 +147,7 @@ class BottomK:
 
         lower_case = F.translate(part, string.ascii_uppercase, string.ascii_lowercase)
         words = F.regexp_extract_all(lower_case, F.lit(WORD), 0)
-        return _given(F.transform(words, lambda word: F.xxhash64(word)), of_words)
+        return given(F.transform(words, lambda word: F.xxhash64(word)), of_words)
 
 
 def fingerprint_texts(docs: DataFrame, sketcher: BottomK = BottomK()) -> DataFrame:

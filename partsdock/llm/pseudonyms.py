@@ -8,14 +8,17 @@ shuffled.
 """
 
 import datetime
-import string
+import unicodedata
 from collections.abc import Callable
-from functools import reduce
+from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partsdock.columns import given, record
+
 KEY_SETTING = "spark.partsdock.pseudonyms.secret"
 DEMONSTRATION_KEY = "set a key of your own"
 FEISTEL_ROUNDS = 10
@@ -24,6 +27,30 @@ FEISTEL_ROUNDS = 10
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 DAY_RADICES = [17, 4297]
 
+# The countries of the IBAN registry by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+CANDIDATES_AT_ONCE = 256
+
 
 class Reading(NamedTuple):
     valid: Column
@@ -51,22 +78,38 @@ def _refill(value: Column, pattern: str, parts: Column) -> Column:
     return F.array_join(pieces, "")
 
 
-def _luhn_remainder(digits: Column) -> Column:
+def _luhn_remainder(from_the_right: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    weighted = F.transform(F.reverse(digits), lambda digit, i: F.when(i % 2 == 1, doubled[digit]).otherwise(digit))
+    weighted = F.transform(from_the_right, lambda digit, i: F.when(i % 2 == 1, doubled[digit]).otherwise(digit))
     return F.aggregate(weighted, F.lit(0), lambda total, digit: total + digit) % 10
 
 
 def _read_card(value: Column) -> Reading:
-    """The first digit, which names the card network, stays."""
-    digits = _numbers(value)
-    return _decimal(_luhn_remainder(digits) == 0, F.slice(digits, 2, F.size(digits) - 2))
+    """The first digit, which names the card network, stays, and so does what each group of four adds to the checksum.
+
+    Where a card stands among other numbers, the same groups therefore make a valid card before and after.
+    """
+    digits = F.reverse(_numbers(value))
+    free = F.filter(F.slice(digits, 1, F.size(digits) - 1), lambda _, place: place % 4 != 0)
+    return _decimal(_luhn_remainder(digits) == 0, free)
 
 
 def _write_card(value: Column, digits: Column) -> Column:
-    body = F.concat(F.slice(_numbers(value), 1, 1), digits)
-    check = (10 - _luhn_remainder(F.array_append(body, 0))) % 10
-    return _refill(value, "[0-9]", F.array_append(body, check))
+    def rewritten(old: Column) -> Column:
+        def unbalanced(digit: Column, place: Column) -> Column:
+            free = F.get(digits, place - F.shiftright(place, 2) - 1)
+            return F.when(place % 4 == 0, 0).otherwise(F.coalesce(free, digit))
+
+        def balanced(new: Column) -> Column:
+            def lacking(place: Column) -> Column:
+                before, after = (_luhn_remainder(F.slice(card, place + 1, 4)) for card in (old, new))
+                return (before - after + 10) % 10
+
+            return F.transform(new, lambda digit, place: F.when(place % 4 == 0, lacking(place)).otherwise(digit))
+
+        return given(F.transform(old, unbalanced), balanced)
+
+    return _refill(value, "[0-9]", F.reverse(given(F.reverse(_numbers(value)), rewritten)))
 
 
 def _iban_check(value: Column) -> Column:
@@ -141,30 +184,62 @@ def _write_date(value: Column, digits: Column) -> Column:
     )
 
 
+@cache
+def alphabets() -> list[range]:
+    """The runs of letters or digits in the basic plane of Unicode 3.2, which never changes. Latin-1 goes by case."""
+
+    def kind(code: int) -> str:
+        category = unicodedata.ucd_3_2_0.category(chr(code))
+        return "L" if category.startswith("L") and code > 0xFF else category
+
+    runs = (list(run) for own, run in groupby(range(0x10000), kind) if own in ("L", "Lu", "Ll", "Nd"))
+    return [range(run[0], run[-1] + 1) for run in runs]
+
+
 def _mailbox_signs(value: Column) -> Column:
-    return F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("[0-9A-Za-z]"), 0)
+    """Each `sign` of the mailbox, with the `start` and `size` of its `alphabet` if it has one."""
+    table = F.expr(f"array({', '.join(f'struct({run.start} AS start, {len(run)} AS size)' for run in alphabets())})")
 
+    def placed(sign: Column) -> Column:
+        def holding(code: Column) -> Column:
+            return F.get(F.filter(table, lambda run: (run["start"] <= code) & (code < run["start"] + run["size"])), 0)
 
-def _alphabet_start(sign: Column) -> Column:
-    return F.when(sign >= "a", ord("a")).when(sign >= "A", ord("A")).otherwise(ord("0"))
+        return F.struct(sign.alias("sign"), given(F.ascii(sign), holding).alias("alphabet"))
+
+    return F.transform(F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("."), 0), placed)
 
 
 def _read_email(value: Column) -> Reading:
-    """Letters of the mailbox become letters of the same case, and digits become digits. The domain stays."""
+    """Each letter or digit of the mailbox becomes one of the same alphabet. Other signs and the domain stay."""
     signs = _mailbox_signs(value)
-    radices = F.transform(signs, lambda sign: F.when(sign >= "A", len(string.ascii_lowercase)).otherwise(10))
-    return Reading(F.size(signs) > 0, F.transform(signs, lambda sign: F.ascii(sign) - _alphabet_start(sign)), radices)
+    digits = F.transform(signs, lambda own: F.coalesce(F.ascii(own["sign"]) - own["alphabet"]["start"], F.lit(0)))
+    radices = F.transform(signs, lambda own: F.coalesce(own["alphabet"]["size"], F.lit(1)))
+    return Reading(value.rlike(r"[\p{L}\p{Nd}].*@"), digits, radices)
 
 
 def _write_email(value: Column, digits: Column) -> Column:
-    signs = F.zip_with(_mailbox_signs(value), digits, lambda sign, digit: F.char(_alphabet_start(sign) + digit))
-    mailbox = _refill(F.substring_index(value, "@", 1), "[0-9A-Za-z]", signs)
+    def written(own: Column, digit: Column) -> Column:
+        code = F.lpad(F.hex(own["alphabet"]["start"] + digit), 4, "0")
+        return F.coalesce(F.decode(F.unhex(code), "UTF-16BE"), own["sign"])
+
+    mailbox = F.array_join(F.zip_with(_mailbox_signs(value), digits, written), "")
     return F.concat_ws("@", mailbox, F.substring_index(value, "@", -1))
 
 
+# A mailbox has at most 64 signs by the mail standards. Thai, Lao and East Asian prose has no spaces around an address,
+# so the letters of those scripts don't run together with any others.
+_UNSPACED = r"[\p{L}\p{M}&&[\x{E00}-\x{EFF}\x{3000}-\x{D7FF}]]"
+_LETTER = r"[\p{L}\p{M}&&[^\x{E00}-\x{EFF}\x{3000}-\x{D7FF}]]"
+_MAILBOX = rf"(?:[\w.%+\-\p{{N}}{_LETTER}]{{1,64}}+|{_UNSPACED}{{1,64}}+)"
+_DOMAIN = "|".join(rf"[.\-\p{{N}}{signs}]+\.(?:{_LETTER}{{2,}}+|{_UNSPACED}{{2,}}+)" for signs in (_LETTER, _UNSPACED))
+
+# An IBAN ends where its country's do, whatever follows. That of an unknown country takes all the groups it finds.
+_IBANS = [rf"(?:{'|'.join(own.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, own in IBAN_COUNTRIES.items()]
+_IBANS.append(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?")
+
 FORMATS = {
-    "email": Format(r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _read_email, _write_email),
-    "iban": Format(r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _read_iban, _write_iban),
+    "email": Format(f"{_MAILBOX}@(?:{_DOMAIN})", _read_email, _write_email),
+    "iban": Format(rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})", _read_iban, _write_iban),
     "card": Format(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _read_card, _write_card),
     "phone": Format(
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ .-]?\d){7,14}",
@@ -207,6 +282,25 @@ def feistel(digits: Column, radices: Column, tweak: Column, key: str, reverse: b
     return F.aggregate(F.lit(rounds[::-1] if reverse else rounds), digits, one_round)
 
 
+def _signs_taken(items: Column) -> Column:
+    """For each candidate, how many signs of its `piece` of the text belong to a value that was replaced before it.
+
+    A valid candidate that starts in the clear takes all its signs. The list grows in steps, to be copied less often.
+    """
+
+    def one_more(taken: Column, item: Column) -> Column:
+        last = F.element_at(taken, -1)
+        reach = F.when((last == 0) & item["reading"].isNotNull(), F.length(item["value"])).otherwise(last)
+        return F.array_append(taken, F.greatest(reach - F.length(item["piece"]), F.lit(0)))
+
+    def some_more(taken: Column, first: Column) -> Column:
+        following = F.aggregate(F.slice(items, first, CANDIDATES_AT_ONCE), F.slice(taken, -1, 1), one_more)
+        return F.concat(F.slice(taken, 1, first - 1), following)
+
+    firsts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(CANDIDATES_AT_ONCE))
+    return F.slice(F.aggregate(firsts, F.lit([0]), some_more), 1, F.size(items))
+
+
 def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     """`docs` with every valid value of the `FORMATS` in `text` replaced by its pseudonym, or restored if `reverse`.
 
@@ -216,14 +310,20 @@ def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     own, so repeated rows stay repeated and an empty table stays empty. Null and empty texts are unchanged and have no
     pseudonyms; texts of any length are searched whole.
 
+    Every place where a value could start is tried, from left to right, so a look-alike hides no value that overlaps it.
+    Of two valid values that overlap, the first is replaced. In the rare case that a pseudonym makes an overlapping
+    look-alike of another layout valid by chance, `reverse` takes that one and doesn't restore the text.
+
     The key is a literal of the query plan, so treat plans and event logs of this job as secret.
     """
     text = F.col("text")
-    candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(CANDIDATE), 0))
+    candidates = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(f"(?=({CANDIDATE}))"), 1))
+    # The text is cut where each candidate starts. The added space makes sure of a piece before the first.
+    pieces = F.split(F.concat(F.lit(" "), text), f"(?={CANDIDATE})")
 
-    def classified(value: Column) -> Column:
+    def classified(value: Column, piece: Column) -> Column:
         kind = F.coalesce(*(F.when(value.rlike(f"^(?:{found.pattern})$"), name) for name, found in FORMATS.items()))
-        return F.struct(value.alias("value"), kind.alias("kind"))
+        return F.struct(value.alias("value"), piece.alias("piece"), kind.alias("kind"))
 
     def validated(item: Column) -> Column:
         def reading(found: Format) -> Column:
@@ -232,22 +332,31 @@ def pseudonymise(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
 
         return item.withField("reading", _by_kind(item["kind"], reading))
 
-    def permuted(item: Column) -> Column:
+    def permuted(item: Column, taken: Column) -> Column:
         digits = feistel(item["reading"]["digits"], item["reading"]["radices"], item["kind"], key, reverse)
-        return item.withField("digits", F.when(item["reading"].isNotNull(), digits))
+        is_replaced = (taken == 0) & item["reading"].isNotNull()
+        return item.withField("taken", taken).withField("digits", F.when(is_replaced, digits))
 
     def written(item: Column) -> Column:
         pseudonym = _by_kind(item["kind"], lambda found: found.write(item["value"], item["digits"]))
         return item.withField("pseudonym", F.when(item["digits"].isNotNull(), pseudonym))
 
-    steps = [classified, validated, permuted, written]
+    def new_piece(item: Column) -> Column:
+        gone = F.when(item["pseudonym"].isNull(), item["taken"]).otherwise(F.length(item["value"]))
+        return F.concat_ws("", item["pseudonym"], F.substr(item["piece"], gone + 1))
+
+    def settled(values: Column) -> Column:
+        own_pieces = F.when(F.size(values) > 0, F.slice(pieces, 2, F.size(values))).otherwise(F.array())
+        checked = F.transform(F.zip_with(values, own_pieces, classified), validated)
+        return F.transform(given(checked, lambda items: F.zip_with(items, _signs_taken(items), permuted)), written)
+
     items = F.col("pseudonyms")
-    replacements = F.transform(items, lambda item: F.coalesce(item["pseudonym"], item["value"]))
+    opening = F.left(text, F.length(text) - F.length(F.array_join(items["piece"], "")))
     replaced = F.filter(items, lambda item: item["pseudonym"].isNotNull())
-    return docs.withColumn("pseudonyms", reduce(F.transform, steps, F.coalesce(candidates, F.array()))).withColumns(
+    return docs.withColumn("pseudonyms", given(F.coalesce(candidates, F.array()), settled)).withColumns(
         {
-            "text": F.when(F.size(items) > 0, _refill(text, CANDIDATE, replacements)).otherwise(text),
-            "pseudonyms": F.transform(replaced, lambda item: item.dropFields("value", "reading", "digits")),
+            "text": F.when(F.size(items) > 0, F.concat_ws("", opening, F.transform(items, new_piece))).otherwise(text),
+            "pseudonyms": F.transform(replaced, lambda item: record(kind=item["kind"], pseudonym=item["pseudonym"])),
         }
     )
 

@@ -2,11 +2,13 @@
 
 import datetime
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from partsdock.llm import pseudonyms
+from tests.llm import plain_pseudonyms
 from tests.llm.corpus import DOCUMENTS
 
 KEY = "a key for tests"
@@ -79,6 +81,37 @@ def test_the_key_undoes_the_replacement_and_another_key_does_not(replace):
     assert not set(texts) & {row.text for row in replace(hidden, "another key", reverse=True)}
 
 
+def test_a_value_is_replaced_alike_whatever_stands_beside_it(replace):
+    cases = [
+        ("IBAN ", "BE68 5390 0754 7034", " BIC GKCCBEBB"),
+        ("", "ES91 2100 0418 4502 0005 1332", " EUR"),
+        ("", "AT611904300234573201", " 100 EUR"),
+        ("2024 ", "4111 1111 1111 1111", " 1225"),
+        ("AB12 ", "4111 1111 1111 1111", ""),
+        ("", "ada@a.b.c.d.e.f.g.h.i.com", "."),
+        ("", "ada@" + "a." * 20_000 + "com", ""),
+        ("an ", "jürgen.müller@example.de", ""),
+        ("<", "иван@пример.рф", ">"),
+        ("请" * 99, "ada@example.com", "或来电"),
+    ]
+    texts = list(map("".join, cases))
+    alone, hidden = replace([value for _, value, _ in cases]), [row.text for row in replace(texts)]
+    assert hidden == [before + row.text + after for (before, _, after), row in zip(cases, alone)]
+    assert not any(value[2:7] == row.text[2:7] for (_, value, _), row in zip(cases, alone))
+    assert [row.text for row in replace(hidden, reverse=True)] == texts
+
+
+def test_texts_equal_those_of_a_plain_scanner_and_network(replace):
+    random = Random(8)
+    parts = [*VALUES, *LOOK_ALIKES, "BE68 5390 0754 7034", "EUR", "2024", "7", "é", "zoë_1@bücher.example.org"]
+    gaps = ["", *"    -.,\n"]
+    mixed = ["".join(part + random.choice(gaps) for part in random.choices(parts, k=9)) for _ in range(200)]
+    tables = [" ".join(f"{random.randrange(10_000):04}" for _ in range(size)) for size in (5, 9, 40, 255, 259, 700)]
+    hidden = [row.text for row in replace(mixed + tables)]
+    assert hidden == [plain_pseudonyms.pseudonymise(text, KEY) for text in mixed + tables]
+    assert [row.text for row in replace(hidden[len(mixed) :], reverse=True)] == tables != hidden[len(mixed) :]
+
+
 def test_equal_values_stay_linked_across_documents_and_layouts(replace):
     rows = replace(["4111111111111111", "é 4111 1111 1111 1111", "2001-09-08T10:00", "09/08/2001", "08.09.2001"])
     plain, spaced, *days = (row.pseudonyms[0].pseudonym for row in rows)
