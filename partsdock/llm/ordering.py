@@ -12,8 +12,8 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts: Col
     """Add, under each given name, the sum of that amount over all rows that come earlier in `order`.
 
     Rows are range-partitioned, summed within their range, and raised by the totals of the ranges before it. The
-    ranges are written out first, because Spark draws their bounds from a sample and a rerun could draw others. What
-    is broadcast has one row per shuffle partition.
+    ranges are written out first, because Spark draws their bounds from a sample and a rerun could draw others. The
+    carried totals have one row per shuffle partition.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
 
@@ -28,4 +28,4 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], **amounts: Col
     totals = {
         name: F.col(name) + F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0)) for name, amount in amounts.items()
     }
-    return ranged.join(F.broadcast(carried), "_range").withColumns(totals).drop("_range")
+    return ranged.join(carried, "_range").withColumns(totals).drop("_range")

@@ -1,7 +1,8 @@
 """Resharding Parquet files by minimum-cost flow, so that the fewest bytes change shards.
 
-One scan measures blocks of consecutive rows. The old shards' sizes and the new shards' capacities make a flow network
-whose solution says how many bytes go from where to where; each old shard's blocks are then dealt out to its transfers.
+One scan measures the rows, which are gathered into blocks of about equal bytes. The old shards' sizes and the new
+shards' capacities make a flow network whose solution says how many bytes go from where to where; each old shard's
+blocks are then dealt out to its transfers.
 Only the files that lose a block are read again and rewritten; all others stay where they are. Rows are not shuffled
 unless the list of files measures too large to broadcast.
 
@@ -12,23 +13,31 @@ a few numbers per file and shard, as it does to plan any scan.
 
 import math
 import re
-from collections import Counter, deque
-from collections.abc import Iterable, Mapping, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from partsdock.llm.ordering import totals_before
 from partsdock.sources.scratch import beside_content, materialize, scratch_space, work_folder
 
 BLOCKS_PER_SHARD = 1024
 DOCUMENT_SHARDS = 8
 
+# Old shards that have no successor keep nothing, so they all enter the flow network as this one.
+RETIRED = -1
+
+_BLOCKS = "file string, first_row long, last_row long, bytes long"
+
 # Spark spells a location without a host both as "file:///a" and as "file:/a".
 _NO_HOST = r"(?<=:)///"
 
@@ -136,23 +145,44 @@ def _located_rows(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     )
 
 
+def _cut_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Gather rows (file, row_index, bytes) that follow each other in a file into blocks of about `block_bytes`.
+
+    A row of that size or more is a block of its own.
+    """
+    for rows in filter(len, batches):
+        files, numbers, sizes = rows["file"], rows["row_index"].to_numpy(), rows["bytes"].to_numpy()
+        is_apart = (np.diff(numbers) != 1) | (np.diff(files.dictionary_encode().indices) != 0)
+        is_full = (np.diff((np.cumsum(sizes) - sizes) // block_bytes) > 0) | (sizes[1:] >= block_bytes)
+        firsts = np.flatnonzero(np.append(True, is_apart | is_full))
+        lasts = np.append(firsts[1:], len(rows)) - 1
+        columns = [files.take(firsts), numbers[firsts], numbers[lasts], np.add.reduceat(sizes, firsts)]
+        yield pa.record_batch(columns, ["file", "first_row", "last_row", "bytes"])
+
+
 def _deal_blocks(blocks: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
     """The runs of rows (file, old_shard, shard, first_row, last_row, bytes) that carry out the transfers.
 
-    An old shard's blocks and its transfers are laid along the same line of bytes, what stays first. A block goes with
-    the transfer that covers its middle, so few files are cut and every shard ends within about a block of its plan.
+    Blocks and transfers are laid along the same line of bytes by their `origin`, what stays first. A block goes with
+    the transfer that covers its middle, so few files are cut and every transfer ends within half a block of its plan.
+    The line is divided into as many cells as there are transfers, and a block meets only those of its cell.
     """
-    dealt, stretches = Counter(), []
-    for old_shard, shard, amount in transfers:
-        stretches.append((old_shard, shard, dealt[old_shard], dealt[old_shard] + amount))
-        dealt[old_shard] += amount
-    planned = blocks.sparkSession.createDataFrame(stretches, "old_shard int, shard int, low long, high long")
+    in_line = sorted(transfers, key=lambda transfer: transfer.old_shard)
+    ends = list(accumulate((transfer.bytes for transfer in in_line), initial=0))
+    cell_bytes = ends[-1] // len(ends) + 1
+    stretches = [
+        (cell, transfer.shard, low, high)
+        for transfer, (low, high) in zip(in_line, pairwise(ends))
+        for cell in range(low // cell_bytes, (high - 1) // cell_bytes + 1)
+    ]
+    planned = blocks.sparkSession.createDataFrame(stretches, "cell long, shard int, low long, high long")
 
-    along = Window.partitionBy("old_shard").orderBy("file", "first_row")
+    middle = F.col("bytes_before") + F.shiftright("bytes", 1)
     return (
-        blocks.withColumn("middle", F.sum("bytes").over(along) - F.col("bytes") / 2)
-        .join(planned, "old_shard")
-        .where((F.col("low") <= F.col("middle")) & (F.col("middle") < F.col("high")))
+        totals_before(blocks, ["origin", "file", "first_row"], bytes_before=F.col("bytes"))
+        .withColumn("cell", F.call_function("div", middle, F.lit(cell_bytes)))
+        .join(planned, "cell")
+        .where((F.col("low") <= middle) & (middle < F.col("high")))
         .groupBy("file", "old_shard", "shard")
         .agg(F.min("first_row").alias("first_row"), F.max("last_row").alias("last_row"), F.sum("bytes").alias("bytes"))
     )
@@ -192,7 +222,7 @@ def reshard(
     `layout` gives each file's URI with its present shard. The `capacities` are shares of the whole, or bytes if they
     aren't `relative`. A row's size is the UTF-8 bytes of its `text` plus one, so null and empty texts weigh 1. Blocks
     move whole, and there are about `blocks_per_shard` of them for each new shard: a shard can miss its capacity by
-    about a block, or by one very long text.
+    half a block, or half a very long text, for each place where its share of an old shard is cut.
 
     Rows are told apart by their place in a file. Repeated rows, equal texts, nulls and columns of any name are all
     carried as they are, and copies may land in different shards. Files without rows give an empty manifest.
@@ -200,19 +230,18 @@ def reshard(
     rows = _located_rows(spark, layout)
     names = [re.sub(_NO_HOST, "/", file) for file in layout]
     old_files = spark.createDataFrame(pa.table({"file": names, "old_shard": pa.array(layout.values(), pa.int32())}))
-    block_rows = max(rows.count() // (len(capacities) * blocks_per_shard), 1)
+    old_shard, size = F.col("old_shard"), F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long") + 1
+    origin = F.when(~old_shard.between(0, len(capacities) - 1), RETIRED).otherwise(old_shard)
 
     with scratch_space():
+        measured = materialize(rows.select("file", "row_index", size.alias("bytes")))
+        block_bytes = (measured.agg(F.sum("bytes")).first()[0] or 0) // (len(capacities) * blocks_per_shard) + 1
         blocks = materialize(
-            rows.groupBy("file", F.floor(F.col("row_index") / block_rows).alias("block"))
-            .agg(
-                F.min("row_index").alias("first_row"),
-                F.max("row_index").alias("last_row"),
-                F.sum(F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1).alias("bytes"),
-            )
+            measured.mapInArrow(partial(_cut_blocks, block_bytes=block_bytes), _BLOCKS)
             .join(old_files, "file", "left")
+            .withColumn("origin", origin)
         )
-        sizes = dict(blocks.groupBy("old_shard").agg(F.sum("bytes")).collect())
+        sizes = dict(blocks.groupBy("origin").agg(F.sum("bytes")).collect())
         if None in sizes:
             raise ValueError("The layout must name single files by their URIs, as `DataFrame.inputFiles` does.")
         if relative:

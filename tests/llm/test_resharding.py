@@ -1,6 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import accumulate, permutations
 from random import Random
 
 import pyarrow as pa
@@ -78,6 +78,35 @@ def test_rows_are_kept_whole_and_only_files_that_lose_rows_are_rewritten(spark,
             assert [shard for file, shard in layout.items() if "/old" in file] == [1]
 
 
+def test_long_texts_that_lie_together_are_placed_as_if_row_by_row(spark, tmp_path):
+    texts = ["x" * 500_000] * 48 + ["ten bytes!"] * 400_000
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "old.parquet")
+    resharding.reshard(spark, {(tmp_path / "old.parquet").as_uri(): 0}, str(tmp_path / "new"), [1] * 8)
+    shards = resharding.read_shards(spark, str(tmp_path / "new")).orderBy("doc_id").select("shard").toArrow()["shard"]
+
+    sizes, held, misplaced = list(map(size_of, texts)), Counter(), 0
+    share = sum(sizes) / 8
+    for shard, size, end in zip(shards.to_pylist(), sizes, accumulate(sizes), strict=True):
+        held[shard] += size
+        misplaced += size * (shard != (end - size / 2) // share)
+    assert all(abs(held[shard] - share) <= max(sizes) for shard in range(8))
+    assert misplaced <= 7 * share / resharding.BLOCKS_PER_SHARD
+    assert bag(spark.read.parquet(str(tmp_path / "new/transfers"))) == bag((0, *placed) for placed in held.items())
+
+
+def test_retired_shards_are_one_node_of_the_network_but_keep_their_names(spark, tmp_path, monkeypatch):
+    networks, real_plan = [], resharding.plan_transfers
+    monkeypatch.setattr(resharding, "plan_transfers", lambda *given: networks.append(given) or real_plan(*given))
+    for shard in range(30):
+        pq.write_table(pa.table({"text": ["nine byte"] * 4}), tmp_path / f"{shard:02}.parquet")
+    layout = {(tmp_path / f"{shard:02}.parquet").as_uri(): shard for shard in range(30)}
+    resharding.reshard(spark, layout, str(tmp_path / "new"), [1, 1])
+    assert networks == [({0: 40, 1: 40, resharding.RETIRED: 28 * 40}, [600, 600])]
+    assert bag(spark.read.parquet(str(tmp_path / "new/transfers"))) == bag(
+        (shard, shard if shard < 2 else shard // 16, 40) for shard in range(30)
+    )
+
+
 def test_a_column_named_shard_is_carried_in_the_files(spark, tmp_path):
     pq.write_table(pa.table({"text": ["a", "b"], "shard": ["mine", "mine"]}), tmp_path / "old.parquet")
     resharding.reshard(spark, {(tmp_path / "old.parquet").as_uri(): 0}, str(tmp_path / "new"), [2, 2], relative=False)
