@@ -22,7 +22,7 @@ from partsdock.llm.words import ranges, text_slices
 
 UNDETERMINED = "und"
 PROFILE_GRAMS = 400
-MAX_LANGUAGES = 1000
+MAX_LANGUAGES_SETTING, MAX_LANGUAGES = "spark.partsdock.maxLanguages", 1000
 MIN_SCORE = 0.1
 PIECE_SIGNS = 1 << 18
 
@@ -76,13 +76,14 @@ def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
                 yield pa.record_batch({"lang": pa.repeat(language, len(keys)), "gram": keys, "uses": counts})
 
 
-def learn_profiles(docs: DataFrame, size: int = PROFILE_GRAMS, max_languages: int = MAX_LANGUAGES) -> Profiles:
+def learn_profiles(docs: DataFrame, size: int = PROFILE_GRAMS, max_languages: int | None = None) -> Profiles:
     """The `size` most frequent n-grams of each language, counted over all of `docs` (text, lang).
 
     Equally frequent n-grams go by length, then by code points. Rows without a text or a language teach nothing, and a
     language without any letter gets no profile. Repeated rows count each time. As every task will hold the profiles,
-    more than `max_languages` labels are refused.
+    more than `max_languages` labels are refused. That defaults to the setting `spark.partsdock.maxLanguages`, or 1,000.
     """
+    max_languages = max_languages or int(docs.sparkSession.conf.get(MAX_LANGUAGES_SETTING, str(MAX_LANGUAGES)))
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("uses"), "gram")
     ranked = (
@@ -96,7 +97,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_GRAMS, max_languages: in
     )
     rows = ranked.orderBy("lang").limit(max_languages + 1).collect()
     if len(rows) > max_languages:
-        raise ValueError(f"The column lang has more than {max_languages} labels; raise max_languages if that is meant.")
+        raise ValueError(f"The column lang has more than {max_languages} labels; if so, raise {MAX_LANGUAGES_SETTING}.")
     return {row.lang: [_gram_text(key) for key in row.grams] for row in rows}
 
 
@@ -151,10 +152,10 @@ def is_held_out(doc_id: Column) -> Column:
     return (F.crc32(doc_id.cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
-def identify_document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def identify_document_languages(spark: SparkSession, sf_dir: str, max_languages: int | None = None) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict that of every document from its text alone."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = is_held_out(F.col("doc_id"))
-    profiles = learn_profiles(documents.where(~held_out))
+    profiles = learn_profiles(documents.where(~held_out), max_languages=max_languages)
     predicted = documents.withColumn("found", identify(F.col("text"), profiles))
     return predicted.select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")

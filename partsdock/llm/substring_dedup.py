@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from partsdock.llm.words import AS_WRITTEN, Words, gram_hashes, ranges, text_slices
-from partsdock.sources.scratch import materialize
+from partsdock.sources.scratch import materialize, scratch_space
 
 WINDOW_WORDS = 20
 HOT_MINIMISER_COUNT = 256
@@ -270,5 +270,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hot_count: int =
 
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the words lost to 20-word passages that stand earlier in the corpus, and the rest's digest."""
-    cleaned = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    with scratch_space():
+        cleaned = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+        digests = cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+        return materialize(digests, keep=True)
