@@ -8,12 +8,14 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from partsdock.jobs import all_jobs, intake, inventory
+from partsdock.jobs import all_jobs, intake, purge, uploads
 from partsdock.jobs.streams import Pace
 from partsdock.session import SETTINGS
 from partsdock.sources.scratch import scratch_space
 from partsdock.sources.store import new_run
 
+_JOBS_WITHOUT_SOURCE = (intake.store_catalog, purge.purge_planned, purge.write_purge_list, uploads.log_all_markers)
+
 _PARSING = {
     bool: {"action": "store_true"},
     int: {"type": int},
@@ -39,7 +41,7 @@ def _add_parameters(command: argparse.ArgumentParser, target: Callable) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="partsdock", description="Supplier catalog intake on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (*all_jobs().values(), intake.store_catalog, inventory.write_purge_list):
+    for job in (*all_jobs().values(), *_JOBS_WITHOUT_SOURCE):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__.replace("_", "-"),

@@ -22,6 +22,9 @@ MIN_HOT_ROWS, MAX_HOT_ROWS = 50_000, 500_000
 # Tables with a row per hot group are broadcast up to this many groups, and shuffled beyond it.
 MAX_BROADCAST_GROUPS = 100_000
 
+# So many values are combined in one step of a prefix scan.
+SCAN_FAN = 1024
+
 
 class Fold(NamedTuple):
     """An associative summary of `value` over a run of rows.
@@ -170,3 +173,29 @@ class Groups:
         marked = self.with_heat(rows)
         hot = marked.where(F.col("is_hot")).drop("is_hot").withColumn("_group", F.struct(*self.keys))
         return marked.where(~F.col("is_hot")).drop("is_hot"), hot
+
+
+def combined_before(rows: DataFrame, keys: Sequence[str], combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """A prefix scan with any associative `combine`, for summaries that no window function computes.
+
+    `rows` is a written table with `keys`, a `place` from 0 that is unique in its group, and a `value`. They get
+    `before`: the group's earlier values combined in order, or null. Blocks of places are combined side by side, their
+    totals are scanned the same way, and each block then continues from what came before it.
+    """
+
+    def then(earlier: Column, later: Column) -> Column:
+        return F.when(earlier.isNull(), later).otherwise(combine(earlier, later))
+
+    nothing = F.lit(None).cast(rows.schema["value"].dataType.simpleString())
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value"))).alias("items")
+    blocks = rows.groupBy(*keys, F.floor(F.col("place") / SCAN_FAN).alias("place")).agg(in_order)
+    if rows.where(F.col("place") >= SCAN_FAN).isEmpty():
+        blocks = blocks.withColumn("before", nothing)
+    else:
+        totals = materialize(blocks.select(*keys, "place", F.aggregate("items.value", nothing, then).alias("value")))
+        blocks = blocks.join(combined_before(totals, keys, combine), [*keys, "place"])
+    running = F.aggregate(
+        "items.value", F.array("before"), lambda seen, value: F.array_append(seen, then(F.element_at(seen, -1), value))
+    )
+    items = F.zip_with("items", running, lambda item, before: item.withField("before", before))
+    return blocks.select(*keys, F.inline(F.array_compact(items)))

@@ -1,215 +1,334 @@
 """The asset sync as a stream, in which every selection sees what the vendor's earlier ones uploaded and deleted.
 
 Whether a file is reused depends on the exact paths and hashes present at that moment, so a vendor's selections are a
-true sequence. Joins and running aggregates settle all that doesn't depend on that order:
-
-- A selection that brings content never seen before, and can't fail, is sure to clean up. Only its own files are left
-  after it, so it closes a stretch of a hot vendor's sequence, and the stretches run side by side.
-- Which stored copy stands for each file of such a selection is traced back through the stretches that reused it, and
-  confirmed against what the stretch before it really ends with.
-- Selections that find all their files among the archives that their stretch starts with change nothing.
-- Stored archives that no arriving file can match or overwrite are only counted.
-
-What is left of a stretch is walked in order by one task, as a sorted stream of names and hashes.
+true sequence. It is run as a parallel prefix scan, in built-in functions only:
+
+1. The sequence is cut into stretches of a bounded number of files. Given the few archives that its files could match
+   or overwrite, a stretch folds to its outcomes and one *change*: whether it cleans up, and what it leaves or adds.
+2. Changes compose. What a stretch starts with is what the last cleaning stretch left, plus what was added since.
+3. All stretches are folded at once from an assumption about the changes before them, at first that there are none.
+   When every fold gives the change that was assumed for it, the result is exactly that of running them in turn.
+4. Otherwise two scans over the changes improve the assumption. One finds the runs of stretches that have all they need
+   and so change nothing, and one traces a reused archive back to the copy that was really uploaded.
+
+A vendor with one stretch takes one pass, and a longer sequence usually two to four. Each pass settles at least one more
+stretch of every vendor, and no task ever holds more than a stretch.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import itemgetter
+from functools import reduce
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from partsdock import schemas
-from partsdock.groups import Groups, Timeline, nearest, total
+from partsdock.columns import given, record
+from partsdock.groups import Groups, Timeline, combined_before, greatest, nearest, total
 from partsdock.jobs import assets
 from partsdock.jobs.streams import Pace, run_stream, unseen
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import materialize, scratch_space
 from partsdock.sources.store import Commit, Store
 
-COUNTS = ("reused", "uploaded", "deleted")
-_STRETCH = ["vendor", "stretch"]
+STRETCH_FILES_SETTING, STRETCH_FILES = "spark.partsdock.stretchFiles", 1024
 
+_STRETCH = ["vendor", "stretch"]
+# The time from one cleaning stretch to the next, named after the first. The archives stored at the start open epoch -1.
+_EPOCH = ["vendor", "epoch"]
+_CLAIM = ["filename", "file_hash"]
 # An archive, with the selection and the file that uploaded it. Those are null for one that was stored before.
-_ARCHIVE = pa.struct(
-    [("object_path", pa.string()), ("sha256", pa.string()), ("uploaded_by", pa.int64()), ("pos", pa.int32())]
-)
-# A walk reports each selection's outcome. It ends with the archives of the closing selection's files, each with its
-# `file_no`, or in a vendor's last stretch with all archives that are left.
-_REPORT = pa.schema(
-    [
-        ("vendor", pa.string()),
-        ("stretch", pa.int64()),
-        ("selection_id", pa.int64()),
-        ("outcome", pa.string()),
-        *((name, pa.int64()) for name in COUNTS),
-        ("file_no", pa.int32()),
-        ("archive", _ARCHIVE),
-    ]
-)
-
-
-def _walk_stretch(rows: Iterable[dict]) -> Iterator[dict]:
-    """Rows without `files` come first, and give an archive to start with or the number of all the others."""
-    archives, paths_by_hash, others = {}, defaultdict(set), 0
-
-    def put(archive: dict) -> None:
-        if (path := archive["object_path"]) in archives:
-            paths_by_hash[archives[path]["sha256"]].remove(path)
-        archives[path] = archive
-        paths_by_hash[archive["sha256"]].add(path)
-
-    for row in rows:
-        if row["files"] is None:
-            others += row["others"] or 0
-            if row["archive"]:
-                put(row["archive"])
-            continue
-
-        report, used = {"selection_id": row["selection_id"], "outcome": "unchanged"} | dict.fromkeys(COUNTS, 0), []
-        for file in row["files"]:
-            same_bytes = paths_by_hash.get(file["file_hash"], ()) if file["filename"] else ()
-            if path := min((path for path in same_bytes if path.endswith(file["filename"])), default=None):
-                report["reused"] += 1
-            elif file["upload"]:
-                put(file["upload"])
-                report |= {"outcome": "synced", "uploaded": report["uploaded"] + 1}
-            else:
-                report["outcome"] = "failed"
-                break
-            used.append(path or file["upload"]["object_path"])
-
-        if report["outcome"] == "synced":
-            kept, report["deleted"], others = list(map(archives.get, used)), others + len(archives) - len(set(used)), 0
-            archives.clear()
-            paths_by_hash.clear()
-            for archive in kept:
-                put(archive)
-        yield report
-        if row["closes"]:
-            yield from ({"file_no": number, "archive": archives[path]} for number, path in enumerate(used))
-            return
-    yield from ({"archive": archive} for archive in archives.values())
-
-
-def _walk_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stretches = groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter(*_STRETCH))
-    reports = (report | dict(zip(_STRETCH, key)) for key, rows in stretches for report in _walk_stretch(rows))
-    for part in batched(reports, 10_000):
-        yield pa.RecordBatch.from_pylist(part, _REPORT)
-
-
-def _sync_stretches(selections: DataFrame, starts: DataFrame) -> DataFrame:
-    """The report of every stretch, given the archives that it `starts` with."""
-    files = selections.select(*_STRETCH, "selection_id", F.inline("files"))
-    first_changes = (
-        assets.match_existing(files, starts.select(*_STRETCH, "archive.*"), _STRETCH)
-        .where(F.col("existing").isNull())
-        .groupBy(*_STRETCH)
-        .agg(F.min("selection_id").alias("first_change"))
+_ARCHIVES = "array<struct<object_path string, sha256 string, uploaded_by bigint, pos int>>"
+_NEVER, _ALWAYS = -(1 << 63), (1 << 63) - 1
+
+
+class Synced(NamedTuple):
+    """Each selection's `outcomes`, and the net effect: `uploads` that are still there, and `stale` stored archives."""
+
+    outcomes: DataFrame
+    uploads: DataFrame
+    stale: DataFrame
+
+
+def _archive(object_path: Column, sha256: Column, uploaded_by: Column, pos: Column) -> Column:
+    return record(object_path=object_path, sha256=sha256, uploaded_by=uploaded_by.cast("long"), pos=pos.cast("int"))
+
+
+def _no_change() -> Column:
+    return record(cleans=F.lit(False), archives=F.array().cast(_ARCHIVES))
+
+
+def _take_file(state: Column, file: Column) -> Column:
+    """A selection under way, after it has reused or uploaded one more file, or has `failed` to."""
+
+    def fits(archive: Column) -> Column:
+        has_name = (file["filename"] != "") & archive["object_path"].endswith(file["filename"])
+        return (archive["sha256"] == file["file_hash"]) & has_name
+
+    def taken(match: Column) -> Column:
+        archive = F.coalesce(match, file["upload"])
+        others = F.filter(state["archives"], lambda held: held["object_path"] != archive["object_path"])
+        going_on = record(
+            archives=F.when(match.isNull(), F.array_append(others, archive)).otherwise(state["archives"]),
+            used=F.array_append(state["used"], archive["object_path"]),
+            uploaded=state["uploaded"] + match.isNull().cast("long"),
+            failed=F.lit(False),
+        )
+        return F.when(state["failed"] | archive.isNull(), state.withField("failed", F.lit(True))).otherwise(going_on)
+
+    return given(F.array_min(F.filter(state["archives"], fits)), taken)
+
+
+def _run_selection(state: Column, selection: Column) -> Column:
+    """A stretch under way, after one more selection. `others` counts the archives that are present but not in play."""
+
+    def finished(done: Column) -> Column:
+        cleans = ~done["failed"] & (done["uploaded"] > 0)
+        kept = F.filter(done["archives"], lambda held: F.array_contains(done["used"], held["object_path"]))
+        outcome = record(
+            selection_id=selection["selection_id"],
+            outcome=F.when(cleans, "synced").when(done["failed"], "failed").otherwise("unchanged"),
+            reused=F.size(done["used"]) - done["uploaded"],
+            uploaded=done["uploaded"],
+            deleted=F.when(cleans, state["others"] + F.size(done["archives"]) - F.size(kept)).otherwise(0),
+        )
+        return record(
+            archives=F.when(cleans, kept).otherwise(done["archives"]),
+            others=F.when(cleans, 0).otherwise(state["others"]),
+            cleaned_at=F.when(cleans, selection["selection_id"]).otherwise(state["cleaned_at"]),
+            outcomes=F.array_append(state["outcomes"], outcome),
+        )
+
+    no_paths, none = F.array().cast("array<string>"), F.lit(0).cast("long")
+    start = record(archives=state["archives"], used=no_paths, uploaded=none, failed=F.lit(False))
+    return F.aggregate(selection["files"], start, _take_file, finished)
+
+
+def _cut(selections: DataFrame) -> DataFrame:
+    """A row per stretch with its `selections` in order, and whether it `is_last`. A selection is never divided."""
+    size = int(selections.sparkSession.conf.get(STRETCH_FILES_SETTING, str(STRETCH_FILES)))
+
+    def placed(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.after(timeline.before(rows, files_before=total(F.size("files"))), later=total(F.lit(1)))
+
+    in_order = F.array_sort(
+        F.collect_list(F.struct("selection_id", "files")),
+        lambda one, other: F.when(one["selection_id"] < other["selection_id"], -1).otherwise(1),
     )
-    selections = materialize(selections.join(first_changes.hint("rebalance"), _STRETCH, "left"))
-    is_idle = F.col("first_change").isNull() | (F.col("selection_id") < F.col("first_change"))
-    idle = selections.where(is_idle).select(
-        *_STRETCH, "selection_id", F.lit("unchanged").alias("outcome"), F.size("files").alias("reused")
+    return (
+        Groups.of(selections, "vendor")
+        .in_order(selections, ["selection_id"], placed)
+        .groupBy("vendor", F.floor(F.col("files_before") / size).alias("stretch"))
+        .agg(in_order.alias("selections"), (F.min("later") == 0).alias("is_last"))
     )
-    walked = (
-        selections.where(~is_idle)
-        .unionByName(starts, allowMissingColumns=True)
-        .repartition(int(selections.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_STRETCH)
-        .sortWithinPartitions(*_STRETCH, "selection_id", "archive")
-        .mapInArrow(_walk_stretches, from_arrow_schema(_REPORT))
+
+
+def _compose(stored: DataFrame, changes: DataFrame, vendors: Groups) -> tuple[DataFrame, DataFrame]:
+    """The `epoch` in which each stretch starts if all make their `change`, and every `archive` of each epoch.
+
+    An archive is there for the stretches after `since`, and up to `until` if that one overwrites it.
+    """
+    opens = F.when(F.col("change.cleans"), F.col("stretch"))
+    epochs = vendors.in_order(changes, ["stretch"], lambda rows, line: line.before(rows, epoch=greatest(opens)))
+    epochs = epochs.fillna({"epoch": -1})
+    added = epochs.select(
+        "vendor",
+        F.coalesce(opens, "epoch").alias("epoch"),
+        F.col("stretch").alias("since"),
+        F.explode("change.archives").alias("archive"),
     )
-    return materialize(walked.unionByName(idle, allowMissingColumns=True))
-
-
-def _in_stretches(selections: DataFrame, archives: DataFrame, vendors: Groups) -> DataFrame:
-    """Add `stretch`, and whether the selection `closes` it. Only hot vendors have more than one."""
-    if vendors.hot is None:
-        return selections.withColumns({"closes": F.lit(False), "stretch": F.lit(0).cast("long")})
-    files = vendors.with_heat(selections).where(F.col("is_hot")).select("vendor", "selection_id", F.inline("files"))
-    first_seen = (
-        files.select("vendor", "upload.sha256", "selection_id")
-        .unionByName(archives.select("vendor", "sha256"), allowMissingColumns=True)
-        .groupBy("vendor", F.col("sha256").alias("file_hash"))
-        .agg(F.bool_or(F.col("selection_id").isNull()).alias("is_stored"), F.min("selection_id").alias("since"))
+    archives = added.unionByName(stored.withColumns({"epoch": F.lit(-1), "since": F.lit(-1)}))
+    archives = archives.withColumn("object_path", F.col("archive.object_path"))
+    lives = vendors.refined(archives, "epoch", "object_path").in_order(
+        archives, ["since"], lambda rows, line: line.after(rows, until=nearest(F.col("since")))
     )
-    is_new = F.col("is_stored").isNull() | (~F.col("is_stored") & (F.col("since") >= F.col("selection_id")))
-    closers = (
-        files.join(first_seen.hint("rebalance"), ["vendor", "file_hash"], "left")
-        .groupBy("selection_id")
-        .agg((F.bool_or(is_new) & F.bool_and(F.col("upload").isNotNull())).alias("closes"))
+    return epochs.select(*_STRETCH, "epoch"), materialize(lives)
+
+
+def _archives_in_play(files: DataFrame, lives: DataFrame) -> DataFrame:
+    """For each stretch, the archives at its `start` that can make a difference to it.
+
+    An archive can if a file may overwrite it, or if it is some file's first match among all the rest. Later matches
+    never get their turn, since any cleanup that takes the first one takes them too. So however many copies are
+    stored, at most two archives per file are in play.
+    """
+    stretch, life = F.col("stretch"), [*_EPOCH, "object_path", "since"]
+    is_there = (F.col("since") < stretch) & (F.coalesce("until", stretch) >= stretch)
+    targets = files.select(*_EPOCH, stretch, "upload.object_path").distinct()
+    targeted = targets.join(lives, [*_EPOCH, "object_path"]).where(is_there)
+    threats = targeted.groupBy(*life).agg(F.sort_array(F.collect_set(stretch)).alias("targeted_in"))
+
+    claims = files.select(*_EPOCH, stretch, *_CLAIM).distinct()
+    hashed = lives.join(threats, life, "left").withColumn("file_hash", F.col("archive.sha256"))
+    offers = (
+        assets.name_endings(hashed, claims, [*_EPOCH, "file_hash"])
+        .groupBy(*_EPOCH, *_CLAIM, "since", "until", "targeted_in")
+        .agg(F.min("archive").alias("archive"))
     )
-    return vendors.in_order(
-        materialize(selections.join(closers, "selection_id", "left")),
-        ["selection_id"],
-        lambda rows, timeline: timeline.before(rows, stretch=total(F.col("closes").cast("int"))),
+    matched = (
+        claims.join(offers, [*_EPOCH, *_CLAIM])
+        .where(is_there & ~F.array_contains("targeted_in", stretch).eqNullSafe(True))
+        .groupBy(*_STRETCH, *_CLAIM)
+        .agg(F.min("archive").alias("archive"))
+    )
+    in_play = targeted.select(*_STRETCH, "archive").unionByName(matched.drop(*_CLAIM))
+    return in_play.groupBy(*_STRETCH).agg(F.collect_set("archive").alias("start"))
+
+
+def _fold(stretches: DataFrame, stored: DataFrame, vendors: Groups) -> DataFrame:
+    """Add each stretch's `outcomes`, `change` and last cleanup, `cleaned_at`, if all before it do as `assumed`."""
+    epochs, lives = _compose(stored, stretches.select(*_STRETCH, F.col("assumed").alias("change")), vendors)
+    files = stretches.join(epochs, _STRETCH).select(*_STRETCH, "epoch", F.inline(F.flatten("selections.files")))
+    # Only the last stretch of an epoch deletes anything, and it meets all that the epoch hasn't overwritten.
+    present = lives.where(F.col("until").isNull()).groupBy(*_EPOCH).agg(F.count("*").alias("present"))
+
+    start, end = F.coalesce("start", F.array().cast(_ARCHIVES)), F.col("end")
+    outcomes = "array<struct<selection_id bigint, outcome string, reused bigint, uploaded bigint, deleted bigint>>"
+    state = record(
+        archives=start,
+        others=F.coalesce("present", F.lit(0)) - F.size(start),
+        cleaned_at=F.lit(None).cast("long"),
+        outcomes=F.array().cast(outcomes),
+    )
+    cleans, first_id = end["cleaned_at"].isNotNull(), F.col("selections")[0]["selection_id"]
+    own_uploads = F.filter(end["archives"], lambda held: held["uploaded_by"] >= first_id)
+    change = record(cleans=cleans, archives=F.sort_array(F.when(cleans, end["archives"]).otherwise(own_uploads)))
+    return materialize(
+        stretches.repartition(int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_STRETCH)
+        .join(epochs.join(present, _EPOCH, "left").join(_archives_in_play(files, lives), _STRETCH, "left"), _STRETCH)
+        .withColumn("end", F.explode(F.array(F.aggregate("selections", state, _run_selection))))
+        .select(*stretches.columns, "end.outcomes", "end.cleaned_at", change.alias("change"))
     )
 
 
-def _stored_archives_in_play(archives: DataFrame, selections: DataFrame) -> DataFrame:
-    """What first stretches start with: each `archive` that matters, and per vendor the number of `others`.
+def _idle_stretches(runs: DataFrame, vendors: Groups) -> DataFrame:
+    """The unsettled stretches that cleaned up, but would have found all their files in what came before them.
 
-    An archive matters if a file may overwrite it, or if it is some file's first match among all the rest. Later
-    matches never get their turn, since any cleanup that takes the first one takes them too. So however many copies
-    are stored, at most two archives per file are in play.
+    An archive is there if it was reused or truthfully uploaded in or after the last cleanup. So a stretch passes the
+    time of the last cleanup on unchanged if that isn't after `oldest`, the longest ago that one of its files was last
+    seen, and else replaces it by its own. Two such steps make another such step, so they can be scanned.
     """
-    files = selections.where(F.col("stretch") == 0).select("vendor", F.inline("files"))
-    targets = files.select("upload.object_path", F.lit(True).alias("is_target")).distinct()
-    marked = archives.join(targets, "object_path", "left")
-    matched = assets.match_existing(files, marked.where(F.col("is_target").isNull()))
-    firsts = matched.select(F.col("existing").alias("object_path"), F.lit(True).alias("is_match")).distinct()
-    no_origin = F.lit(None).cast("long").alias("uploaded_by"), F.lit(None).cast("int").alias("pos")
-    archive = F.when(F.col("is_target") | F.col("is_match"), F.struct("object_path", "sha256", *no_origin))
-    return (
-        marked.join(firsts, "object_path", "left")
-        .withColumns({"stretch": F.lit(0).cast("long"), "archive": archive})
-        .groupBy(*_STRETCH, "archive")
-        .agg(F.count_if(F.col("archive").isNull()).alias("others"))
+    outcome, file = F.col("turn.outcomes"), F.col("file")
+    is_truthful = (outcome["uploaded"] == 0) | (F.coalesce("file.upload.sha256", "file.file_hash") == file["file_hash"])
+    is_seen = (F.col("pos") < outcome["reused"] + outcome["uploaded"]) & is_truthful
+    claims = (
+        runs.select(*_STRETCH, F.explode(F.arrays_zip("selections", "outcomes")).alias("turn"))
+        .select("*", F.posexplode("turn.selections.files").alias("pos", "file"))
+        .groupBy(*_STRETCH, *(file[name].alias(name) for name in _CLAIM))
+        .agg(
+            F.max(F.when(is_seen, outcome["selection_id"])).alias("seen_at"),
+            F.bool_or(outcome["outcome"] != "failed").alias("is_needed"),
+        )
     )
+    needs = (
+        vendors.refined(claims, *_CLAIM)
+        .in_order(claims, ["stretch"], lambda rows, line: line.before(rows, last_seen=nearest(F.col("seen_at"))))
+        .where(F.col("is_needed"))
+        .groupBy(*_STRETCH)
+        .agg(F.min(F.coalesce("last_seen", F.lit(_NEVER))).alias("oldest"))
+    )
+
+    def in_turn(first: Column, second: Column) -> Column:
+        stands = F.when(first["cleaned_at"] <= second["oldest"], first["cleaned_at"])
+        oldest = F.least(first["oldest"], second["oldest"])
+        return record(oldest=oldest, cleaned_at=F.coalesce(stands, second["cleaned_at"]))
+
+    oldest = F.when(~F.col("change.cleans"), _ALWAYS).when(F.col("is_settled"), _NEVER).otherwise(F.col("oldest"))
+    steps = runs.join(needs, _STRETCH, "left").select(
+        "vendor", F.col("stretch").alias("place"), record(oldest=oldest, cleaned_at=F.col("cleaned_at")).alias("value")
+    )
+    last_cleanup = F.when(F.col("before.oldest") == _NEVER, F.col("before.cleaned_at")).otherwise(_NEVER + 1)
+    is_idle = F.col("value.cleaned_at").isNotNull() & (last_cleanup <= F.col("value.oldest"))
+    scanned = combined_before(materialize(steps), ["vendor"], in_turn)
+    return scanned.where(is_idle).select("vendor", F.col("place").alias("stretch"))
 
 
-def _trace_archives(files: DataFrame, timeline: Timeline) -> DataFrame:
-    """Correct the assumed `archive` of closing files with one name and hash, given the one that each was `found` with.
+def _traced_archives(runs: DataFrame, vendors: Groups) -> DataFrame:
+    """What each cleaning stretch leaves, as `traced`, once the copies it took over are corrected.
 
-    A file that found just what was assumed for the one before it took that over, and so shares its correction. A whole
-    run of stretches that reuse one archive is thus put right at once.
+    A stretch that was found to leave just the copies of some content that were assumed for the one before it took them
+    over, and so shares that one's correction. A whole run of stretches that reuse one archive is put right at once.
     """
-    own = F.when(~F.col("found").eqNullSafe(F.col("assumed_before")), F.col("found"))
-    compared = timeline.before(files, assumed_before=nearest(F.col("archive")))
-    return timeline.before(compared, taken_over=nearest(own)).withColumn("archive", F.coalesce(own, "taken_over"))
 
+    def copies(change: str) -> DataFrame:
+        archives = runs.where(F.col(change)["cleans"]).select(*_STRETCH, F.explode(f"{change}.archives").alias("copy"))
+        return archives.groupBy(*_STRETCH, "copy.sha256").agg(F.sort_array(F.collect_list("copy")).alias(change))
 
-def sync_in_turn(selections: DataFrame, archives: DataFrame) -> DataFrame:
-    """Run acceptable selections in `selection_id` order against their vendors' archives, and give the `_REPORT`.
+    def trace(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        found = F.coalesce("change", F.array().cast(_ARCHIVES))
+        own = F.when(F.col("is_settled") | ~found.eqNullSafe(F.col("assumed_before")), found)
+        compared = timeline.before(rows, assumed_before=nearest(F.col("assumed")))
+        return timeline.before(compared, taken_over=nearest(own)).withColumn("traced", F.coalesce(own, "taken_over"))
 
-    At first every file of a closing selection is assumed to have been uploaded. Stretches are run until each one ends
-    with what the next was assumed to start with. That usually takes two passes, and each settles at least one file.
-    """
-    vendors = Groups.of(selections, "vendor")
-    selections = _in_stretches(selections, archives, vendors)
-    stored = materialize(_stored_archives_in_play(archives, selections))
-    if vendors.hot is None:
-        return _sync_stretches(selections, stored)
-
-    assumed = (
-        selections.where(F.col("closes"))
-        .select(*_STRETCH, F.posexplode("files").alias("file_no", "file"))
-        .select(*_STRETCH, "file_no", "file.filename", "file.file_hash", F.col("file.upload").alias("archive"))
+    contents = copies("change").join(copies("assumed"), [*_STRETCH, "sha256"], "full")
+    contents = contents.join(runs.select(*_STRETCH, "is_settled"), _STRETCH)
+    traced = vendors.refined(contents, "sha256").in_order(contents, ["stretch"], trace)
+    return traced.groupBy(*_STRETCH).agg(F.sort_array(F.flatten(F.collect_list("traced"))).alias("traced"))
+
+
+def _assume_anew(runs: DataFrame, vendors: Groups) -> DataFrame:
+    """The stretches with a better `assumed` change. Whatever it is, the next fold confirms it or shows it wrong."""
+    idle = _idle_stretches(runs, vendors).withColumn("no_change", _no_change())
+    changes = materialize(
+        runs.join(idle, _STRETCH, "left").select(
+            *_STRETCH, "is_settled", "assumed", F.coalesce("no_change", "change").alias("change")
+        )
+    )
+    change = F.col("change")
+    corrected = F.when(change["cleans"], change.withField("archives", F.col("traced"))).otherwise(change)
+    return materialize(
+        runs.select(*_STRETCH, "selections", "is_last")
+        .join(changes.join(_traced_archives(changes, vendors), _STRETCH, "left"), _STRETCH)
+        .withColumn("assumed", F.when(F.col("is_last"), _no_change()).otherwise(corrected))
+        .select(*_STRETCH, "selections", "is_last", "assumed")
     )
+
+
+def sync_in_turn(selections: DataFrame, archives: DataFrame) -> Synced:
+    """Run acceptable selections in `selection_id` order against their vendors' archives (vendor, object_path, sha256).
+
+    A selection's `files` have `filename`, `file_hash` and the archive that their `upload` would make, if it can.
+    """
+    archive = _archive(F.col("object_path"), F.col("sha256"), F.lit(None), F.lit(None))
+    stored = archives.select("vendor", archive.alias("archive"))
+    pending = materialize(_cut(selections).withColumn("assumed", _no_change()))
+    vendors, confirmed, in_play = Groups.of(pending, "vendor"), [], stored
     while True:
-        handed_on = assumed.select("vendor", (F.col("stretch") + 1).alias("stretch"), "archive")
-        report = _sync_stretches(selections, stored.unionByName(handed_on, allowMissingColumns=True))
-        found = report.select(*_STRETCH, "file_no", F.col("archive").alias("found"))
-        compared = materialize(assumed.join(found, [*_STRETCH, "file_no"]))
-        if compared.where(F.col("found") != F.col("archive")).isEmpty():
-            return report
-        claims = Groups.of(compared, "vendor", "filename", "file_hash")
-        assumed = claims.in_order(compared, ["stretch", "file_no"], _trace_archives).select(*assumed.columns)
+        runs = _fold(pending, in_play, vendors)
+        surprises = runs.where(~F.col("is_last") & (F.col("change") != F.col("assumed")))
+        if surprises.isEmpty():
+            break
+        # Up to a vendor's first surprise, every stretch started from the truth.
+        doubted = materialize(surprises.groupBy("vendor").agg(F.min("stretch").alias("first_surprise")))
+        confirmed.append(runs.join(doubted, "vendor", "left_anti"))
+        runs = runs.join(doubted, "vendor").withColumn("is_settled", F.col("stretch") <= F.col("first_surprise"))
+        pending, in_play = _assume_anew(runs, vendors), stored.join(doubted, "vendor", "left_semi")
+
+    runs = reduce(DataFrame.unionByName, confirmed, runs)
+    _, lives = _compose(stored, runs.select(*_STRETCH, "change"), vendors)
+    last_epochs = runs.where(F.col("change.cleans")).groupBy("vendor").agg(F.max("stretch").alias("last_epoch"))
+    left = materialize(
+        lives.join(last_epochs.hint("rebalance"), "vendor", "left")
+        .where(F.col("until").isNull() & (F.col("epoch") == F.coalesce("last_epoch", F.lit(-1))))
+        .select("vendor", "archive.*")
+    )
+    return Synced(
+        runs.select(F.inline("outcomes")),
+        left.where(F.col("uploaded_by").isNotNull()).withColumnRenamed("uploaded_by", "selection_id"),
+        archives.join(left, "object_path", "left_anti"),
+    )
+
+
+def without_bytes(selections: DataFrame) -> DataFrame:
+    """Each selection once, with the `files` that `sync_in_turn` needs and whether it is `acceptable`."""
+
+    def described(file: Column, pos: Column) -> Column:
+        path, content = assets.target_path(file["filename"]), file["file_bytes"]
+        archive = _archive(path, F.sha2(content, 256), F.col("selection_id"), pos)
+        upload = F.when(path.isNotNull() & content.isNotNull(), archive)
+        return record(filename=file["filename"], file_hash=file["file_hash"], upload=upload)
+
+    files, acceptable = F.transform("files", described), assets.reject_reason().isNull()
+    return selections.select("selection_id", "vendor", files.alias("files"), acceptable.alias("acceptable")).distinct()
 
 
 def stream_asset_sync(
@@ -228,37 +347,22 @@ def stream_asset_sync(
         with scratch_space(), store.commit() as commit:
             if lake is None:
                 assets.copy_to_lake(spark, source, folder.root, "assets")
-            commit.upsert("archives", assets.stored_archives(spark, source, folder.root).select(*key, "sha256"), key)
-
-    def without_bytes(file: Column, pos: Column) -> Column:
-        """A file's name and claimed hash, and the archive that its `upload` would make if it can make one."""
-        path, content = assets.target_path(file["filename"]), file["file_bytes"]
-        values = path, F.sha2(content, 256), F.col("selection_id"), pos
-        archive = F.struct(*(value.alias(field.name) for value, field in zip(values, _ARCHIVE)))
-        upload = F.when(path.isNotNull() & content.isNotNull(), archive).alias("upload")
-        return F.struct(file["filename"].alias("filename"), file["file_hash"].alias("file_hash"), upload)
+            stored = assets.stored_archives(spark, source, folder.root).hashed()
+            commit.upsert("archives", stored.select(*key, "sha256"), key, bucket_by=["vendor"])
 
     def sync(arrived: DataFrame, commit: Commit) -> None:
         arrived, acceptable = unseen(arrived, store, "selection_id"), F.col("acceptable")
-        files, is_acceptable = F.transform("files", without_bytes), assets.reject_reason().isNull()
-        hashed = materialize(
-            arrived.select("selection_id", "vendor", files.alias("files"), is_acceptable.alias("acceptable")).distinct()
-        )
+        hashed = materialize(without_bytes(arrived))
         running = hashed.where(acceptable).drop("acceptable")
         archives = materialize(store.matching("archives", running.select("vendor")).where(F.col("sha256").isNotNull()))
-        report = sync_in_turn(running, archives)
+        outcomes, uploads, stale = sync_in_turn(running, archives)
 
         # Only the net change reaches the lake: an archive that is uploaded and deleted again is never written.
-        left = report.where(F.col("outcome").isNull() & F.col("file_no").isNull()).select("vendor", "archive.*")
-        uploads = left.where(F.col("uploaded_by").isNotNull()).withColumnRenamed("uploaded_by", "selection_id")
-        cleaned = report.where(F.col("outcome") == "synced").select("vendor").distinct()
-        stale = archives.join(cleaned.hint("rebalance"), "vendor", "left_semi").join(left, key, "left_anti")
         assets.upload_archives(arrived, uploads, folder)
         changes = uploads.select(*key, "sha256").unionByName(stale.select(*key), allowMissingColumns=True)
-        folder.delete(commit.upsert("archives", changes, key).where(F.col("sha256").isNull()))
+        folder.delete(commit.upsert("archives", changes, key, bucket_by=["vendor"]).where(F.col("sha256").isNull()))
 
         rejected = hashed.where(~acceptable).select("selection_id", F.lit("rejected").alias("outcome"))
-        outcomes = report.where(F.col("outcome").isNotNull()).select("selection_id", "outcome", *COUNTS)
         commit.append("outcomes", outcomes.unionByName(rejected, allowMissingColumns=True).fillna(0))
 
     run_stream(selections, store, pace, sync)

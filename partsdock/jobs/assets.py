@@ -2,13 +2,17 @@
 
 `archives` always means the objects under the vendors' `assets` folders, with `vendor` and `object_path`, and
 `sha256` or `size_bytes` where those matter. Plans are made from names and hashes, so no archive's content is
-shuffled, and no job deletes anything before its uploads have succeeded.
+shuffled, and only archives whose name fits a chosen file are hashed. No job deletes anything before its uploads have
+succeeded, and a deletion holds only for the version that was planned. `jobs.purge` takes deletions further.
 
 A job that is given no `lake` folder takes the archives from the source's `lake_objects` table. If it has to change
-them, it works on a new folder under `spark.checkpoint.dir` into which they are copied.
+them, it works on a new folder under `spark.checkpoint.dir` into which they are copied. With an `index` (see
+`sources.digests`) the archives of a folder are hashed only when they are new or have changed.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,29 +22,70 @@ from partsdock.columns import BRONZE, RAW, in_raw_folder, path_time, vendor_of,
 from partsdock.groups import Groups, total
 from partsdock.jobs.inventory import fingerprint_objects, latest_manifests
 from partsdock.jobs.uploads import land, landing_outcomes, plan_landing, with_routes
-from partsdock.sources.lake import Lake
-from partsdock.sources.scratch import beside_content, materialize, scratch_space, work_folder
+from partsdock.sources.digests import with_digests
+from partsdock.sources.lake import VERSION, Lake
+from partsdock.sources.scratch import beside_content, materialize, scratch_space, sieved, work_folder
 from partsdock.sources.store import Store, new_run
 
 # 1.98 GiB, the largest archive that a browser uploads reliably.
 MAX_ARCHIVE_BYTES = 2_126_008_811
 
 
+def name_endings(archives: DataFrame, files: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add `filename`: the ending of an archive's path, once in each length that a file's name in its `scope` has.
+
+    Testing every file against every archive would pair up all of a large vendor's. Endings are joined on equality.
+    """
+    name_lengths = (
+        files.where(vendor_problem(F.col("vendor")).isNull() & (F.col("filename") != ""))
+        .groupBy(*scope)
+        .agg(F.collect_set(F.length("filename")).alias("lengths"))
+    )
+    fitting = F.filter("lengths", lambda length: length <= F.length("object_path"))
+    endings = F.transform(fitting, lambda length: F.right("object_path", length))
+    return archives.join(name_lengths.hint("rebalance"), list(scope)).withColumn("filename", F.explode(endings))
+
+
+@dataclass(frozen=True)
+class Archives:
+    """Stored archives. `listed` has their `vendor` and version; those of a table also have `file_bytes`."""
+
+    listed: DataFrame
+    lake: Lake | None = None
+    index: str | None = None
+
+    def hashed(self) -> DataFrame:
+        if self.lake is None:
+            return fingerprint_objects(self.listed)
+        return materialize(with_digests(self.lake, self.listed, self.index))
+
+    def candidates(self, files: DataFrame) -> DataFrame:
+        """The archives that end with the name of one of their vendor's `files`, hashed. No other one is read."""
+        names = files.select("vendor", "filename").distinct()
+        fitting = (
+            name_endings(self.listed.select("vendor", "object_path"), names, ["vendor"])
+            .join(names.hint("rebalance"), ["vendor", "filename"], "left_semi")
+            .select("object_path")
+        )
+        if self.lake is None:
+            return Archives(sieved(self.listed, fitting)).hashed()
+        return Archives(self.listed.join(fitting, "object_path", "left_semi"), self.lake, self.index).hashed()
+
+
 def stored_archives(
-    spark: SparkSession, source: str, lake: str | None, hashed: bool = True, vendors: DataFrame | None = None
-) -> DataFrame:
-    """The archives of all or some vendors, in the lake folder or else in `lake_objects`. Only these are hashed."""
-    if lake is None:
-        objects = spark.read.schema(schemas.LAKE_OBJECTS).parquet(f"{source}/lake_objects.parquet")
-    else:
-        objects = Lake(spark, lake).list(kind="assets")
+    spark: SparkSession, source: str, lake: str | None, vendors: DataFrame | None = None, index: str | None = None
+) -> Archives:
+    """The archives in `lake_objects`, or in the lake folder, where only those of the given `vendors` are listed."""
     path = F.col("object_path")
-    archives = objects.where(in_raw_folder(path, "assets")).withColumn("vendor", F.coalesce(vendor_of(path), F.lit("")))
-    if vendors is not None:
-        archives = archives.join(vendors, "vendor", "left_semi")
-    if lake is None:
-        return fingerprint_objects(archives) if hashed else fingerprint_objects(archives).drop("sha256")
-    return materialize(Lake(spark, lake).fingerprint(archives) if hashed else archives)
+
+    def of_vendors(objects: DataFrame) -> DataFrame:
+        return objects.where(in_raw_folder(path, "assets")).withColumn("vendor", F.coalesce(vendor_of(path), F.lit("")))
+
+    if lake is not None:
+        folder = Lake(spark, lake)
+        return Archives(materialize(of_vendors(folder.list(kind="assets", vendors=vendors))), folder, index)
+    objects = spark.read.schema(schemas.LAKE_OBJECTS).parquet(f"{source}/lake_objects.parquet")
+    return Archives(of_vendors(objects).withColumn("size_bytes", F.octet_length("file_bytes").cast("long")))
 
 
 def copy_to_lake(spark: SparkSession, source: str, lake: str, *kinds: str) -> str:
@@ -89,28 +134,17 @@ def chosen_files(selections: DataFrame, **from_bytes: Column) -> DataFrame:
 
 
 def match_existing(files: DataFrame, archives: DataFrame, scope: Sequence[str] = ("vendor",)) -> DataFrame:
-    """Add `existing`: the first archive in the file's `scope` that has the claimed hash and ends with the file's name.
-
-    Testing every file against every archive with its hash would pair up all copies of a popular archive. Instead,
-    an archive offers its ending in each length that some name has, and endings are joined on equality.
-    """
+    """Add `existing`: the first archive in the file's `scope` with the claimed hash that ends with the file's name."""
     claim = [*scope, "file_hash"]
-    name_lengths = (
-        files.where(vendor_problem(F.col("vendor")).isNull() & (F.col("filename") != ""))
-        .groupBy(*claim)
-        .agg(F.collect_set(F.length("filename")).alias("lengths"))
-    )
     first_matches = (
-        archives.select(*scope, F.col("sha256").alias("file_hash"), "object_path")
-        .join(name_lengths.hint("rebalance"), claim)
-        .withColumn("filename", F.explode(F.transform("lengths", lambda length: F.right("object_path", length))))
+        name_endings(archives.select(*scope, F.col("sha256").alias("file_hash"), "object_path"), files, claim)
         .groupBy(*claim, "filename")
         .agg(F.min("object_path").alias("existing"))
     )
     return files.join(first_matches.hint("rebalance"), [*claim, "filename"], "left")
 
 
-def file_actions(selections: DataFrame, archives: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def file_actions(selections: DataFrame, archives: Archives, only: DataFrame | None = None) -> DataFrame:
     """Each file's `plan_action` ('reuse', 'upload' or 'failed') and `object_path`, up to the first failure.
 
     `only` restricts this to some values of `selection_id`.
@@ -118,13 +152,14 @@ def file_actions(selections: DataFrame, archives: DataFrame, only: DataFrame | N
     files = chosen_files(selections, arrives=F.col("file_bytes").isNotNull())
     if only is not None:
         files = files.join(only, "selection_id", "left_semi")
+    files = materialize(files.distinct())
 
     path, pos = F.col("object_path"), F.col("pos")
     action = F.when(F.col("existing").isNotNull(), "reuse").when(path.isNotNull(), "upload").otherwise("failed")
     # A selection is one input row, so this window is as small as that row.
     first_failure = F.min(F.when(path.isNull(), pos)).over(Window.partitionBy("selection_id"))
     return (
-        match_existing(materialize(files.distinct()), archives)
+        match_existing(files, archives.candidates(files))
         .withColumn("object_path", F.coalesce("existing", F.when(F.col("arrives"), F.col("target"))))
         .withColumn("failed_at", first_failure)
         .where(F.col("failed_at").isNull() | (pos <= F.col("failed_at")))
@@ -165,35 +200,41 @@ def screen_asset_selections(spark: SparkSession, source: str, limit: int = MAX_A
     ).distinct()
 
 
-def match_existing_assets(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+def match_existing_assets(
+    spark: SparkSession, source: str, lake: str | None = None, index: str | None = None
+) -> DataFrame:
     """For each chosen file, the identical archive already stored, or else its new path."""
     selections = spark.read.schema(schemas.ASSET_SELECTIONS).parquet(f"{source}/asset_selections.parquet")
-    existing = F.col("existing")
-    return match_existing(chosen_files(selections).distinct(), stored_archives(spark, source, lake)).select(
-        "selection_id",
-        "pos",
-        existing.isNotNull().alias("skip_upload"),
-        _blob_path(existing).alias("existing_blob_path"),
-        F.when(existing.isNull(), _blob_path(F.col("target"))).alias("new_blob_path"),
-    )
+    files, existing = chosen_files(selections).distinct(), F.col("existing")
+    with scratch_space():
+        report = match_existing(files, stored_archives(spark, source, lake, files, index).candidates(files)).select(
+            "selection_id",
+            "pos",
+            existing.isNotNull().alias("skip_upload"),
+            _blob_path(existing).alias("existing_blob_path"),
+            F.when(existing.isNull(), _blob_path(F.col("target"))).alias("new_blob_path"),
+        )
+        return report if lake is None else materialize(report, keep=True)
 
 
-def asset_keep_sets(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+def asset_keep_sets(spark: SparkSession, source: str, lake: str | None = None, index: str | None = None) -> DataFrame:
     """The archives that each acceptable selection would keep, and whether it would set off a cleanup."""
     selections = spark.read.schema(schemas.ASSET_SELECTIONS).parquet(f"{source}/asset_selections.parquet")
+    acceptable = selections.where(reject_reason().isNull())
     with scratch_space():
-        actions = file_actions(selections.where(reject_reason().isNull()), stored_archives(spark, source, lake))
+        actions = file_actions(acceptable, stored_archives(spark, source, lake, acceptable, index))
         return materialize(keep_sets(actions), keep=True)
 
 
-def false_hash_claims(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+def false_hash_claims(spark: SparkSession, source: str, lake: str | None = None, index: str | None = None) -> DataFrame:
     """Files whose claimed hash, which the sync trusts, isn't that of their bytes, and what it would wrongly reuse."""
     selections = spark.read.schema(schemas.ASSET_SELECTIONS).parquet(f"{source}/asset_selections.parquet")
     claimed, real = F.coalesce("file_hash", F.lit("")), F.col("sha256")
     finding = F.when(claimed == "", "missing").when(F.lower(claimed) == real, "upper_case").otherwise("other_content")
     with scratch_space():
         files = materialize(chosen_files(selections, sha256=F.sha2("file_bytes", 256)).distinct())
-        report = match_existing(files.where(real != claimed), stored_archives(spark, source, lake)).select(
+        false = files.where(real != claimed)
+        report = match_existing(false, stored_archives(spark, source, lake, false, index).candidates(false)).select(
             "selection_id", "pos", finding.alias("finding"), _blob_path(F.col("existing")).alias("wrongly_reused")
         )
         return materialize(report, keep=True)
@@ -215,6 +256,10 @@ def detect_asset_changes(spark: SparkSession, source: str, lake: str | None = No
         return materialize(report, keep=True)
 
 
+def _dated(plan: DataFrame) -> DataFrame:
+    return plan.withColumn("planned_at", F.lit(datetime.now(UTC)))
+
+
 def _apply_sync(selections: DataFrame, store: Store, lake: Lake) -> None:
     plan, action = store["plan"], F.col("plan_action")
     upload_archives(selections, plan.where(action == "upload"), lake)
@@ -223,7 +268,7 @@ def _apply_sync(selections: DataFrame, store: Store, lake: Lake) -> None:
         commit.append("applied", plan)
 
 
-def _plan_sync(selections: DataFrame, source: str, lake: str | None, store: Store) -> DataFrame:
+def _plan_sync(selections: DataFrame, source: str, lake: str | None, index: str | None, store: Store) -> DataFrame:
     """The steps that bring each vendor's archives in line with its latest acceptable selection.
 
     Stale archives are deleted only if something was uploaded and nothing failed. Selections that were applied before
@@ -243,19 +288,24 @@ def _plan_sync(selections: DataFrame, source: str, lake: str | None, store: Stor
         .drop("acceptable")
     )
 
-    archives = stored_archives(selections.sparkSession, source, lake, vendors=running)
+    archives = stored_archives(selections.sparkSession, source, lake, running, index)
     actions = materialize(file_actions(selections, archives, only=running))
     cleaning = keep_sets(actions).where(F.col("cleans_up")).select("vendor", "selection_id")
     stale = (
-        archives.join(cleaning, "vendor")
+        archives.listed.join(cleaning, "vendor")
         .join(actions, "object_path", "left_anti")
-        .select("selection_id", "vendor", F.lit("delete").alias("plan_action"), "object_path")
+        .select("selection_id", "vendor", F.lit("delete").alias("plan_action"), *VERSION)
     )
-    return actions.unionByName(stale, allowMissingColumns=True).unionByName(idle, allowMissingColumns=True)
+    return _dated(actions.unionByName(stale, allowMissingColumns=True).unionByName(idle, allowMissingColumns=True))
 
 
 def sync_assets(
-    spark: SparkSession, source: str, output: str | None = None, lake: str | None = None, apply: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    lake: str | None = None,
+    apply: bool = False,
+    index: str | None = None,
 ) -> DataFrame:
     """Write and return the `plan` of every vendor's asset sync, and carry it out only if told to `apply` it.
 
@@ -271,31 +321,55 @@ def sync_assets(
             _apply_sync(selections, store, Lake(spark, lake))
         if not store.notes.get("applying"):
             with store.commit(applying=apply) as commit:
-                commit.replace("plan", _plan_sync(selections, source, lake, store))
+                commit.replace("plan", _plan_sync(selections, source, lake, index, store))
         if apply:
             _apply_sync(selections, store, Lake(spark, lake))
-    return store["plan"].withColumn("blob_path", _blob_path(F.col("object_path"))).drop("object_path")
+    return store["plan"].withColumn("blob_path", _blob_path(F.col("object_path"))).drop(*VERSION, "planned_at")
 
 
-def apply_asset_sync(spark: SparkSession, source: str, output: str | None = None, lake: str | None = None) -> DataFrame:
+def apply_asset_sync(
+    spark: SparkSession, source: str, output: str | None = None, lake: str | None = None, index: str | None = None
+) -> DataFrame:
     """Carry out the asset sync, and return the archives in the lake afterwards with where each came from."""
     lake = lake or copy_to_lake(spark, source, work_folder(spark, "lake"), "assets")
     action = F.col("plan_action")
     origins = (
-        sync_assets(spark, source, output, lake, apply=True)
+        sync_assets(spark, source, output, lake, apply=True, index=index)
         .where(action.isin("upload", "reuse"))
         .groupBy(F.concat(F.lit(BRONZE), "blob_path").alias("object_path"))
         .agg(F.when(F.bool_or(action == "upload"), "uploaded").otherwise("reused").alias("origin"))
     )
-    remaining = stored_archives(spark, source, lake).join(origins, "object_path", "left")
-    return remaining.fillna({"origin": "untouched"}).select("object_path", "vendor", "origin", "size_bytes", "sha256")
+    with scratch_space():
+        remaining = stored_archives(spark, source, lake, index=index).hashed().join(origins, "object_path", "left")
+        remaining = remaining.fillna({"origin": "untouched"})
+        return materialize(remaining.select("object_path", "vendor", "origin", "size_bytes", "sha256"), keep=True)
 
 
 def _expired(archives: DataFrame) -> DataFrame:
     """Keep-latest retention: all of a vendor's archives but `kept_path`, the one with the greatest name."""
     newest = archives.groupBy("vendor").agg(F.max("object_path").alias("kept_path"))
     expired = archives.join(newest.hint("rebalance"), "vendor").where(F.col("object_path") != F.col("kept_path"))
-    return expired.select("object_path", "vendor", "kept_path", "size_bytes")
+    return expired.select("object_path", "vendor", "kept_path", "size_bytes", "modified_at")
+
+
+def store_pushes(spark: SparkSession, source: str, lake: str) -> DataFrame:
+    """The first half of a push: store each changed archive, and give every vendor's `selection_id` and `outcome`."""
+    selections = spark.read.schema(schemas.ASSET_SELECTIONS).parquet(f"{source}/asset_selections.parquet")
+    offer = F.struct("selection_id", F.sha2(F.get("files.file_bytes", 0), 256).alias("new_hash"))
+    new_hash = F.col("offer.new_hash")
+    outcome = F.when(new_hash.isNull(), "failed").when(new_hash == F.col("assets_hash"), "unchanged")
+    pushes = materialize(
+        selections.where(vendor_problem(F.col("vendor")).isNull() & (F.size("files") > 0))
+        .select("vendor", offer.alias("offer"))
+        .groupBy("vendor")
+        .agg(F.max("offer").alias("offer"))
+        .join(latest_manifests(spark, source, lake), "vendor", "left")
+        .select("vendor", "offer.selection_id", outcome.otherwise("uploaded").alias("outcome"))
+    )
+    changed = pushes.where(F.col("outcome") == "uploaded")
+    path = F.concat(F.lit(RAW), "vendor", F.lit("/assets/assets.zip"))
+    upload_archives(selections, changed.withColumns({"pos": F.lit(0), "object_path": path}), Lake(spark, lake))
+    return pushes
 
 
 def push_asset_archives(
@@ -305,26 +379,10 @@ def push_asset_archives(
 
     The archive is the first file of the vendor's latest selection.
     """
-    selections = spark.read.schema(schemas.ASSET_SELECTIONS).parquet(f"{source}/asset_selections.parquet")
     lake = lake or copy_to_lake(spark, source, work_folder(spark, "lake"), "assets", "logs")
-    offer = F.struct("selection_id", F.sha2(F.get("files.file_bytes", 0), 256).alias("new_hash"))
-    new_hash = F.col("offer.new_hash")
-    outcome = F.when(new_hash.isNull(), "failed").when(new_hash == F.col("assets_hash"), "unchanged")
-
     with scratch_space(), new_run(spark, output) as run:
-        pushes = materialize(
-            selections.where(vendor_problem(F.col("vendor")).isNull() & (F.size("files") > 0))
-            .select("vendor", offer.alias("offer"))
-            .groupBy("vendor")
-            .agg(F.max("offer").alias("offer"))
-            .join(latest_manifests(spark, source, lake), "vendor", "left")
-            .select("vendor", "offer.selection_id", outcome.otherwise("uploaded").alias("outcome"))
-        )
-        changed = pushes.where(F.col("outcome") == "uploaded")
-        path = F.concat(F.lit(RAW), "vendor", F.lit("/assets/assets.zip"))
-        upload_archives(selections, changed.withColumns({"pos": F.lit(0), "object_path": path}), Lake(spark, lake))
-
-        renewed = stored_archives(spark, source, lake, hashed=False, vendors=changed)
+        pushes = store_pushes(spark, source, lake)
+        renewed = stored_archives(spark, source, lake, pushes.where(F.col("outcome") == "uploaded")).listed
         Lake(spark, lake).delete(_expired(renewed))
         survivors = renewed.groupBy("vendor").agg(
             F.max("object_path").alias("kept_path"), (F.count("*") - 1).alias("deleted_files")
@@ -334,7 +392,7 @@ def push_asset_archives(
 
 
 def submit_with_assets(
-    spark: SparkSession, source: str, output: str | None = None, lake: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, lake: str | None = None, index: str | None = None
 ) -> DataFrame:
     """Land each vendor submission only once its archives are in place, and write and return all `outcomes`.
 
@@ -352,7 +410,8 @@ def submit_with_assets(
     has_passed, is_held = F.col("gate") == "passed", F.col("gate").isin("no_assets", "assets_failed")
 
     with scratch_space(), new_run(spark, output) as run:
-        actions = materialize(file_actions(selections, stored_archives(spark, source, lake)))
+        named = uploads.where(F.col("submission_type") == "vendor").select("selection_id").distinct()
+        actions = materialize(file_actions(selections, stored_archives(spark, source, lake, selections, index), named))
         screened = selections.select("selection_id", reject_reason().isNull().alias("acceptable")).distinct()
         results = screened.join(keep_sets(actions), "selection_id", "left")
         gates = materialize(
@@ -368,8 +427,7 @@ def submit_with_assets(
 
         held = beside_content(gates.where(is_held).select("upload_id"))
         routed = with_routes(uploads.join(held, "upload_id", "left_anti"))
-        plan = materialize(plan_landing(routed))
-        land(routed, plan, Lake(spark, lake))
+        plan, _ = land(routed, materialize(plan_landing(routed)), Lake(spark, lake))
         (
             gates.join(landing_outcomes(plan), "upload_id", "left")
             .fillna({"outcome": "held"})
@@ -412,7 +470,7 @@ def _serve_cleanup_requests(requests: DataFrame, archives: DataFrame) -> DataFra
         archives.join(reprieves, place, "left")
         .fillna({"turn": 0})
         .join(turns, ["vendor", "turn"])
-        .select("object_path", "vendor", "size_bytes", "request_id", "keeps_nothing")
+        .select("object_path", "vendor", "size_bytes", "request_id", "keeps_nothing", "modified_at")
     )
 
 
@@ -434,16 +492,17 @@ def cleanup_stale_assets(
     requests = spark.read.schema(schemas.CLEANUP_REQUESTS).parquet(f"{source}/cleanup_requests.parquet")
     with scratch_space():
         with new_run(spark, output) as run:
-            deletions = _serve_cleanup_requests(requests, stored_archives(spark, source, lake, hashed=False))
+            archives = stored_archives(spark, source, lake, requests).listed
+            deletions = _dated(_serve_cleanup_requests(requests, archives))
             deletions.write.parquet(f"{run}/deletions")
         deletions = spark.read.schema(deletions.schema).parquet(f"{run}/deletions")
 
         if apply and allow_empty_keep_list:
             Lake(spark, lake).delete(deletions)
         elif apply:
-            planned = deletions.select("vendor", "object_path", "size_bytes")
+            planned = deletions.select("vendor", *VERSION)
             Lake(spark, lake).delete(_serve_cleanup_requests(requests.where(~_keeps_nothing()), planned))
-    return deletions
+    return deletions.drop("modified_at", "planned_at")
 
 
 def expire_old_assets(
@@ -453,8 +512,8 @@ def expire_old_assets(
     if apply and lake is None:
         raise ValueError("A plan can only be applied to a lake folder.")
     with scratch_space(), new_run(spark, output) as run:
-        _expired(stored_archives(spark, source, lake, hashed=False)).write.parquet(f"{run}/deletions")
+        _dated(_expired(stored_archives(spark, source, lake).listed)).write.parquet(f"{run}/deletions")
     deletions = spark.read.parquet(f"{run}/deletions")
     if apply:
         Lake(spark, lake).delete(deletions)
-    return deletions
+    return deletions.drop("modified_at", "planned_at")

@@ -1,20 +1,14 @@
 """Taking stock of the file lake and auditing it. Nothing here changes the lake.
 
-Jobs with a `lake` option read that folder, and without one the source's `lake_objects` table.
+Jobs with a `lake` option read that folder, and without one the source's `lake_objects` table. Those that hash a
+folder's files can keep the digests in an `index` (see `sources.digests`), and then hash only what has changed.
 """
 
-import io
-import posixpath
-import zipfile
-from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import batched
+from collections.abc import Iterable
+from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from partsdock import schemas
 from partsdock.columns import (
@@ -28,18 +22,14 @@ from partsdock.columns import (
     marker_path,
     matches,
     path_time_seconds,
-    trimmed,
     utc_month,
     vendor_of,
 )
 from partsdock.groups import Groups, greatest, nearest
-from partsdock.jobs.products import stored_section
-from partsdock.model import DIGITAL_ASSETS, PRODUCT_KEY
-from partsdock.sources.files import Folder, stored_path
+from partsdock.sources.digests import with_digests
 from partsdock.sources.lake import Lake, within
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import new_run
-from partsdock.sources.workbooks import DAMAGE
 
 # Manifest members and their columns. Only manifests of the older shape name an archive and its hash.
 MANIFEST_MEMBERS = {
@@ -69,7 +59,6 @@ MARKER_MEMBERS = (
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-_ARCHIVE_MEMBERS = pa.schema([("object_path", pa.string()), ("member", pa.string()), ("file_name", pa.string())])
 
 
 def parse_object(content: Column, members: Iterable[str]) -> Column:
@@ -161,14 +150,19 @@ def fingerprint_objects(objects: DataFrame) -> DataFrame:
 
 
 def _inventory(
-    spark: SparkSession, source: str, lake: str | None, vendor: str | None = None, kind: str | None = None
+    spark: SparkSession,
+    source: str,
+    lake: str | None,
+    index: str | None,
+    vendor: str | None = None,
+    kind: str | None = None,
 ) -> DataFrame:
     if lake is None:
         objects = spark.read.schema(schemas.LAKE_OBJECTS).parquet(f"{source}/lake_objects.parquet")
         objects = fingerprint_objects(within(objects, vendor, kind))
     else:
         folder = Lake(spark, lake)
-        objects = folder.fingerprint(folder.list(vendor, kind))
+        objects = with_digests(folder, folder.list(vendor, kind), index)
     path = F.col("object_path")
     return objects.select(
         path,
@@ -197,10 +191,14 @@ def scan_objects(
     lake: str | None = None,
     vendor: str | None = None,
     kind: str | None = None,
+    index: str | None = None,
 ) -> DataFrame:
-    """Write and return the `inventory`: all objects, or those of one vendor or kind, with place, size and SHA-256."""
-    inventory = _inventory(spark, source, lake, vendor, kind)
-    with new_run(spark, output) as run:
+    """Write and return the `inventory`: all objects, or those of one vendor or kind, with place, size and SHA-256.
+
+    The digests of a lake folder are kept in `index`, by default `OUTPUT/_digests`.
+    """
+    with scratch_space(), new_run(spark, output) as run:
+        inventory = _inventory(spark, source, lake, index or output and f"{output}/_digests", vendor, kind)
         inventory.write.parquet(f"{run}/inventory")
     return spark.read.schema(inventory.schema).parquet(f"{run}/inventory").drop("modified_at")
 
@@ -250,21 +248,23 @@ def lake_integrity_audit(spark: SparkSession, source: str, lake: str | None = No
         return materialize(reduce(DataFrame.unionByName, findings), keep=True)
 
 
-def duplicate_content(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+def duplicate_content(spark: SparkSession, source: str, lake: str | None = None, index: str | None = None) -> DataFrame:
     """Bytes that a vendor stores more than once within one kind, and the space that the extra copies take."""
-    return (
-        _inventory(spark, source, lake)
-        .where((F.col("size_bytes") > 0) & F.col("vendor").isNotNull() & F.col("kind").isNotNull())
-        .groupBy("container", "vendor", "kind", "sha256")
-        .agg(
-            F.count("*").alias("copies"),
-            F.max("size_bytes").alias("size_bytes"),
-            F.min("object_path").alias("first_path"),
-            F.max("object_path").alias("last_path"),
+    with scratch_space():
+        duplicates = (
+            _inventory(spark, source, lake, index)
+            .where((F.col("size_bytes") > 0) & F.col("vendor").isNotNull() & F.col("kind").isNotNull())
+            .groupBy("container", "vendor", "kind", "sha256")
+            .agg(
+                F.count("*").alias("copies"),
+                F.max("size_bytes").alias("size_bytes"),
+                F.min("object_path").alias("first_path"),
+                F.max("object_path").alias("last_path"),
+            )
+            .where(F.col("copies") > 1)
+            .withColumn("reclaimable_bytes", F.col("size_bytes") * (F.col("copies") - 1))
         )
-        .where(F.col("copies") > 1)
-        .withColumn("reclaimable_bytes", F.col("size_bytes") * (F.col("copies") - 1))
-    )
+        return materialize(duplicates, keep=True)
 
 
 def lake_storage_growth(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
@@ -354,88 +354,3 @@ def feed_snapshot_as_of(
             .agg(F.count("*").alias("skipped_newer"))
         )
         return materialize(chosen.join(skipped, "vendor", "left").fillna(0), keep=True)
-
-
-def _list_members(root: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files in ZIP archives whose checksums all fit. A damaged archive gives one row without a member."""
-
-    def members(batch: pa.RecordBatch) -> Iterator[dict]:
-        for number, path in enumerate(batch["object_path"].to_pylist()):
-            with Folder(root).open(path) if root else io.BytesIO(batch["file_bytes"][number].as_py()) as stream:
-                try:
-                    with zipfile.ZipFile(stream) as archive:
-                        names = [None] if archive.testzip() else archive.namelist()
-                except DAMAGE:
-                    names = [None]
-            for name in names:
-                file_name = name and posixpath.basename(name.replace("\\", "/"))
-                if file_name != "":
-                    yield {"object_path": path, "member": name, "file_name": file_name}
-
-    for batch in batches:
-        for rows in batched(members(batch), 10_000):
-            yield pa.RecordBatch.from_pylist(rows, _ARCHIVE_MEMBERS)
-
-
-def reconcile_media_files(
-    spark: SparkSession, source: str, output: str | None = None, lake: str | None = None
-) -> DataFrame:
-    """Match the files in each vendor's archives with its products' media, and write and return the `findings`.
-
-    A product's media are the Digital_Assets rows of its latest submission on that sheet that aren't deletions. They
-    match by vendor and file name, whatever the folder or the case. 'missing_media' names a product's file that no
-    intact archive holds, 'unreferenced_file' a file that no product names, and 'damaged_archive' an archive that is no
-    ZIP file or fails its checksums. Nothing in a damaged archive counts as present.
-    """
-    details = spark.read.schema(schemas.STORED_DETAILS).parquet(f"{source}/stored_details.parquet")
-    path, name = F.col("object_path"), F.lower(trimmed("file_name")).alias("name")
-    if lake is None:
-        objects = spark.read.schema(schemas.LAKE_OBJECTS).parquet(f"{source}/lake_objects.parquet")
-        archives, root = objects.select(path, "file_bytes"), None
-    else:
-        folder = Lake(spark, lake)
-        archives, root = folder.list(kind="assets").select(path).repartition(folder.tasks, path), folder.root
-
-    newest_first = Window.partitionBy(*PRODUCT_KEY).orderBy(F.desc("submission_id"))
-    with scratch_space(), new_run(spark, output) as run:
-        members = materialize(
-            archives.where(in_raw_folder(path, "assets"))
-            .mapInArrow(partial(_list_members, root), from_arrow_schema(_ARCHIVE_MEMBERS))
-            .select(vendor_of(path).alias("vendor"), name, F.col("member").alias("file_name"), path)
-        )
-        media = materialize(
-            stored_section(details, DIGITAL_ASSETS)
-            .withColumn("age", F.rank().over(newest_first))
-            .where((F.col("age") == 1) & (F.col("change_type") != "D") & (trimmed("file_name") != ""))
-            .select(*PRODUCT_KEY, name, "file_name")
-            .distinct()
-        )
-        stored, key = members.where(F.col("file_name").isNotNull()), ["vendor", "name"]
-        findings = {
-            "missing_media": media.join(stored.select(*key).distinct().hint("rebalance"), key, "left_anti"),
-            "unreferenced_file": stored.join(media.select(*key).distinct().hint("rebalance"), key, "left_anti"),
-            "damaged_archive": members.where(F.col("file_name").isNull()),
-        }
-        labelled = (rows.withColumn("finding", F.lit(finding)) for finding, rows in findings.items())
-        report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-        report.select("vendor", "finding", "sku", "file_name", path).distinct().write.parquet(f"{run}/findings")
-    return spark.read.parquet(f"{run}/findings")
-
-
-def write_purge_list(spark: SparkSession, lake: str, output: str) -> DataFrame:
-    """Write and return the `purge_list`: the deleted objects whose bytes still lie in the lake folder.
-
-    No job erases a file. Hand the `stored_path` of these, which is relative to the lake, to the storage's own tooling
-    while no other job is running on the lake.
-    """
-
-    @F.pandas_udf("string")
-    def on_disk(paths: pd.Series) -> pd.Series:
-        return paths.map(stored_path)
-
-    folder = Lake(spark, lake)
-    files, deleted = folder.list(with_deleted=True), folder.deleted()
-    purgeable = files.limit(0) if deleted is None else files.join(deleted, "object_path", "left_semi")
-    with new_run(spark, output) as run:
-        purgeable.withColumn("stored_path", on_disk("object_path")).write.parquet(f"{run}/purge_list")
-    return spark.read.parquet(f"{run}/purge_list")

@@ -2,8 +2,8 @@
 
 They resume after a stop without losing or repeating a row. A batch or a session never expires and may be of any size,
 so what is known about it is kept in tables rather than in one state row per key. Each micro-batch looks up only the
-keys it touches, by a column that rises with arrival so that the files of closed history are skipped, and then runs
-the same steps as the batch jobs.
+keys it touches, and then runs the same steps as the batch jobs. A key that rises with arrival skips the files of closed
+history, and any other key reads only its hash bucket.
 """
 
 from collections.abc import Callable
@@ -26,6 +26,9 @@ from partsdock.sources.store import Commit, Store, rows_matching
 # Archives chosen longer than this before the submission are stale.
 MAX_WAIT_SECONDS = 3600
 
+SWEEP_EVERY = 1000
+MARKER_ENDING = len("2025-01-01_00-00-00.json")
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -110,8 +113,8 @@ def stream_batches(spark: SparkSession, source: str, output: str | None = None,
             .select("opened_by", "session_id", "event_id", *PRODUCT_KEY)
         )
         writes = (
-            partial(commit.upsert, "sessions", states, ["session_id"]),
-            partial(commit.append, "open_products", still_open),
+            partial(commit.upsert, "sessions", states, ["session_id"], bucket_by=["session_id"]),
+            partial(commit.append, "open_products", still_open, bucket_by=["opened_by"]),
         )
         in_parallel(spark, writes)
 
@@ -157,9 +160,10 @@ def stream_catalog_intake(
             versions = versions.unionByName(store.matching("products", accepted.select(*PRODUCT_KEY)))
         latest = F.max_by(F.struct(*version), F.struct("submitted_at", "submission_id")).alias("latest")
         current = versions.groupBy(*PRODUCT_KEY).agg(latest, F.sum("versions").alias("versions"))
+        current = current.select(*PRODUCT_KEY, "latest.*", "versions")
 
         writes = (
-            partial(commit.upsert, "products", current.select(*PRODUCT_KEY, "latest.*", "versions"), PRODUCT_KEY),
+            partial(commit.upsert, "products", current, PRODUCT_KEY, bucket_by=PRODUCT_KEY),
             partial(commit.append, "entries", accepted.select("batch_id", "submission_id", *PRODUCT_KEY)),
             partial(commit.append, "openers", openers),
             partial(commit.append, "quarantine", rejected.select(*intake.QUARANTINE_COLUMNS)),
@@ -215,7 +219,8 @@ def stream_uploads(
 ) -> DataFrame:
     """Land uploads as they arrive, in any order, appending to `outcomes`. The default lake is `OUTPUT/lake`.
 
-    `claims` remembers who wrote which path, so that a late upload doesn't overwrite one with a higher id.
+    `claims` remembers who wrote which path, so that a late upload doesn't overwrite one with a higher id. `writes`
+    has the status of every file, and the stored outcomes also give the `failure` of failed uploads.
     """
     reader = spark.readStream.schema(schemas.FEED_UPLOADS).options(**pace.source_options)
     requests = reader.parquet(f"{source}/{{feed_uploads.parquet}}")
@@ -225,23 +230,53 @@ def stream_uploads(
     def land(arrived: DataFrame, commit: Commit) -> None:
         routed = uploads.with_routes(unseen(arrived, store, "upload_id"))
         plan = materialize(uploads.plan_landing(routed))
-        claims = commit.append("claims", uploads.claimed_paths(plan))
-        earlier = store.matching("claims", claims.drop("upload_id")) if "claims" in store else None
-        uploads.land(routed, plan, folder, earlier)
+        earlier = store.matching("claims", uploads.claimed_paths(plan).drop("upload_id")) if "claims" in store else None
+        plan, writes = uploads.land(routed, plan, folder, earlier)
+        commit.append("claims", uploads.claimed_paths(plan))
+        commit.append("writes", writes)
         commit.append("outcomes", uploads.landing_outcomes(plan))
 
     run_stream(requests, store, pace, land)
-    return store["outcomes"]
+    return store["outcomes"].drop("failure")
+
+
+def _new_markers(lake: Lake, store: Store, commit: Commit, sweep_every: int) -> DataFrame:
+    """The paths of the markers that aren't `seen` yet, which they become. The commit notes how far the log was read.
+
+    Usually only the log's new entries are read. The whole folder is swept at the start, if it has changed in a way
+    that the log doesn't explain, and every so often in case the storage can't tell.
+    """
+    log, last = lake.marker_log, store.notes.get("marker_log")
+    stamp = log.folder_stamp()
+    entries = log.entries_after(last["offset"]) if last else []
+    offset = last["offset"] + len(entries) if last else log.end()
+    sweeps = not last or last["since_sweep"] + 1 >= sweep_every or not log.explains(entries, last["stamp"], stamp)
+    since_sweep = 0 if sweeps else last["since_sweep"] + 1
+    commit.notes["marker_log"] = {"offset": offset, "stamp": stamp, "since_sweep": since_sweep}
+
+    # A marker's name ends with its time, which lets the lookup skip the files of older markers.
+    found = lake.paths(kind="notifymarker") if sweeps else log.markers(entries)
+    found = found.select(F.right("object_path", F.lit(MARKER_ENDING)).alias("ending"), "object_path")
+    if "seen" in store:
+        seen = store["seen"] if sweeps else store.matching("seen", found)
+        found = found.join(seen, "object_path", "left_anti").select(*found.columns)
+    return commit.append("seen", found).select("object_path")
 
 
 def stream_marker_feed(
-    spark: SparkSession, source: str, output: str | None = None, lake: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    lake: str | None = None,
+    pace: Pace = Pace(),
+    sweep_every: int = SWEEP_EVERY,
 ) -> DataFrame:
     """Keep a work `queue` per vendor and kind of submission as markers arrive; unusable ones go to `quarantine`.
 
     Markers come from the `lake` folder, or without one from the source's `lake_objects` table. Spark's file source
     passes over empty files and names that begin with `_` or `.`, as a vendor's may. So for a folder the stream only
-    gives the beat, and each micro-batch lists the markers and reads those that aren't `seen` yet.
+    gives the beat, and each micro-batch continues the lake's marker log from its last offset. Markers that bypass the
+    log are found too, at the latest after `sweep_every` micro-batches.
     """
     if lake is None:
         reader = spark.readStream.schema(schemas.LAKE_OBJECTS).options(**pace.source_options)
@@ -253,10 +288,8 @@ def stream_marker_feed(
 
     def enqueue(markers: DataFrame, commit: Commit) -> None:
         if lake is not None:
-            paths = Lake(spark, lake).list(kind="notifymarker").select("object_path")
-            if "seen" in store:
-                paths = paths.join(store["seen"], "object_path", "left_anti")
-            markers = inventory.parse_markers(Lake(spark, lake).read(commit.append("seen", paths)))
+            folder = Lake(spark, lake)
+            markers = inventory.parse_markers(folder.read(_new_markers(folder, store, commit, sweep_every)))
         markers = materialize(markers)
         commit.append("quarantine", markers.where(F.col("problem").isNotNull()).select("object_path", "problem"))
 
@@ -277,7 +310,7 @@ def stream_marker_feed(
             F.max("last_uploaded_at").alias("last_uploaded_at"),
             F.max(F.struct("last_uploaded_at", "latest_marker"))["latest_marker"].alias("latest_marker"),
         )
-        commit.upsert("queue", queue, key)
+        commit.upsert("queue", queue, key, bucket_by=key)
 
     run_stream(arrivals, store, pace, enqueue)
     return store["queue"]

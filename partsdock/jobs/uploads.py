@@ -1,12 +1,14 @@
 """Bulk uploads: their route, the files each route needs, and landing them in the lake.
 
 Landing stores an upload's files, then its manifest, then the marker that sets others to work. It is planned in full
-first, without any content; each step is then one Spark job over all uploads. Jobs that are given no `lake` folder
-land in a new, empty one under `spark.checkpoint.dir`.
+first, without any content; each step is then one Spark job over all uploads. Where the storage keeps refusing a file,
+that upload stops and the others go on. Jobs that are given no `lake` folder land in a new, empty one under
+`spark.checkpoint.dir`.
 """
 
 import string
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pandas as pd
@@ -28,6 +30,7 @@ from partsdock.columns import (
     vendor_problem,
 )
 from partsdock.jobs.inventory import FEED_MEMBERS, MARKER_MEMBERS, parse_manifests, parse_markers
+from partsdock.session import in_parallel
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import beside_content, materialize, scratch_space, work_folder
 from partsdock.sources.store import new_run
@@ -43,6 +46,13 @@ class NeededFile(NamedTuple):
     manifest_member: str | None = None
 
 
+class Landing(NamedTuple):
+    """The `plan` as far as it was carried out, and the `status`, `attempts` and `error` of all `writes`."""
+
+    plan: DataFrame
+    writes: DataFrame
+
+
 # The files that each route needs, in the order in which they are stored.
 FEED_ROUTES = {
     "opticat": (
@@ -96,12 +106,16 @@ def with_routes(uploads: DataFrame) -> DataFrame:
 
 
 def plan_landing(routed: DataFrame) -> DataFrame:
-    """A row per upload, without any content: the `stored_paths` and `sizes` of its files, and what follows them."""
+    """A row per upload, without any content: the `stored_paths` and `sizes` of its files, and what follows them.
+
+    An upload that stops short of its marker has the reason as `failure`.
+    """
     vendor, time = F.col("vendor"), path_time("received_at")
     stored_paths = F.when(F.col("reject_reason").isNull(), F.slice("file_paths", 1, F.col("arriving")))
     is_complete = F.size("stored_paths") == F.array_size("filenames")
     spelled = F.translate(trimmed(vendor), " ", "_")
     manifest_path = F.concat(F.lit(RAW), vendor, F.lit("/logs/manifest-"), spelled, F.lit("-"), time, F.lit(".json"))
+    lost_file = F.when(F.col("reject_reason").isNull(), F.get("filenames", F.size("stored_paths")))
     return (
         routed.withColumn("stored_paths", stored_paths.otherwise(F.array()))
         .withColumn("sizes", F.transform("contents", lambda content: F.octet_length(content).cast("long")))
@@ -109,14 +123,18 @@ def plan_landing(routed: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("manifest_path", F.when(is_complete & (F.col("route") != REVIEW), manifest_path))
         .withColumn("marker_path", F.when(is_complete, marker_path(vendor, time)))
+        .withColumn("failure", F.concat(F.lit("The transfer of "), lost_file, F.lit(" failed.")))
     )
 
 
+def _paths_in_order() -> Column:
+    return F.array_compact(F.concat("stored_paths", F.array("manifest_path", "marker_path")))
+
+
 def claimed_paths(plan: DataFrame) -> DataFrame:
     """Every object that an upload writes. Paths hold the time, so only uploads of one `second` can share one."""
-    paths = F.array_compact(F.concat("stored_paths", F.array("manifest_path", "marker_path")))
     second = F.unix_seconds("received_at").alias("second")
-    return plan.select(second, F.explode(paths).alias("object_path"), "upload_id")
+    return plan.select(second, F.explode(_paths_in_order()).alias("object_path"), "upload_id")
 
 
 def _documents(plan: DataFrame, path: Column, members: dict[str, Column]) -> DataFrame:
@@ -153,29 +171,77 @@ def _markers(plan: DataFrame) -> DataFrame:
     return _documents(plan, F.col("marker_path"), members)
 
 
-def land(routed: DataFrame, plan: DataFrame, lake: Lake, earlier: DataFrame | None = None) -> None:
-    """Store the files of uploads that went through `with_routes`, then their manifests, then their markers.
-
-    Paths and contents depend on the uploads alone, so repeating a step changes nothing. Where uploads share a path
-    the highest `upload_id` wins, also against the `earlier` claims of other landings.
-    """
+def _contested_paths(plan: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The paths that several uploads claim, each with its `winner`."""
     claims = claimed_paths(plan) if earlier is None else claimed_paths(plan).unionByName(earlier)
-    contested = beside_content(
+    return beside_content(
         claims.groupBy("object_path")
         .agg(F.max("upload_id").alias("winner"), F.count("*").alias("writers"))
         .where(F.col("writers") > 1)
     )
+
+
+def _cut_short(plan: DataFrame, writes: DataFrame) -> DataFrame:
+    """The plan with every upload stopped at the first of its paths that nobody could store."""
+    unwritten = (
+        writes.groupBy("object_path")
+        .agg(F.bool_or(F.col("status") == "stored").alias("is_stored"), F.max("error").alias("error"))
+        .where(~F.col("is_stored"))
+    )
+    reason = F.concat_ws(": ", F.concat(F.lit("The storage refused "), "object_path"), "error")
+    stops = (
+        plan.select("upload_id", F.posexplode(_paths_in_order()).alias("step", "object_path"))
+        .join(unwritten.hint("rebalance"), "object_path")
+        .groupBy("upload_id")
+        .agg(F.min("step").alias("stop"), F.min_by(reason, "step").alias("refusal"))
+    )
+    stop, n_files = F.col("stop"), F.size("stored_paths")
+    shortened = {
+        "stored_paths": F.slice("stored_paths", 1, F.coalesce(stop, n_files)),
+        "manifest_path": F.when(stop.isNull() | (stop > n_files), F.col("manifest_path")),
+        "marker_path": F.when(stop.isNull(), F.col("marker_path")),
+        "failure": F.coalesce("refusal", "failure"),
+    }
+    return plan.join(stops, "upload_id", "left").withColumns(shortened).select(*plan.columns)
+
+
+def land(routed: DataFrame, plan: DataFrame, lake: Lake, earlier: DataFrame | None = None) -> Landing:
+    """Store the files of uploads that went through `with_routes`, then their manifests, then their markers.
+
+    Paths and contents depend on the uploads alone, so repeating a step changes nothing. Where uploads share a path
+    the highest `upload_id` wins, also against the `earlier` claims of other landings. An upload whose file is refused
+    takes no further step and gives up its later paths. The new markers end up in the lake's marker log.
+    """
     arrived = F.slice(F.arrays_zip("file_paths", "contents"), 1, F.col("arriving"))
     feed_files = routed.where(F.col("reject_reason").isNull()).select(
         "upload_id", F.inline(arrived).alias("object_path", "file_bytes")
     )
-    wins = F.col("winner").isNull() | (F.col("winner") == F.col("upload_id"))
-    for files in (feed_files, _manifests(plan), _markers(plan)):
-        lake.put(files.join(contested, "object_path", "left").where(wins))
+    wins, is_stored = F.col("winner").isNull() | (F.col("winner") == F.col("upload_id")), F.col("status") == "stored"
+    contested, writes = _contested_paths(plan, earlier), []
+
+    def store(files: DataFrame) -> DataFrame:
+        nonlocal plan, contested
+        writes.append(lake.try_put(files.join(contested, "object_path", "left").where(wins), "upload_id"))
+        if not writes[-1].where(~is_stored).isEmpty():
+            plan = materialize(_cut_short(plan, writes[-1]))
+            contested = _contested_paths(plan, earlier)
+        return writes[-1].where(is_stored)
+
+    store(feed_files)
+    store(_manifests(plan))
+    stamp_before = lake.marker_log.folder_stamp()
+    lake.marker_log.append(store(_markers(plan)), stamp_before)
+    return Landing(plan, reduce(DataFrame.unionByName, writes))
+
+
+def _land_all(routed: DataFrame, lake: Lake) -> DataFrame:
+    """Plan and land, and give the plan as it was carried out."""
+    with scratch_space():
+        return materialize(land(routed, materialize(plan_landing(routed)), lake).plan, keep=True)
 
 
 def landing_outcomes(plan: DataFrame) -> DataFrame:
-    """Each upload's fate. One that `failed` stopped at a file whose transfer failed."""
+    """Each upload's fate. One that `failed` stopped at a file that didn't arrive or that the storage refused."""
     outcome = F.when(F.col("reject_reason").isNotNull(), "rejected").when(F.col("marker_path").isNull(), "failed")
     sizes = F.coalesce(F.slice("sizes", 1, F.size("stored_paths")), F.array())
     return plan.select(
@@ -187,6 +253,7 @@ def landing_outcomes(plan: DataFrame) -> DataFrame:
         F.aggregate(sizes, F.lit(0).cast("long"), lambda landed, size: landed + size).alias("bytes_landed"),
         "manifest_path",
         "marker_path",
+        "failure",
     )
 
 
@@ -197,15 +264,18 @@ def _landed_objects(plan: DataFrame, *kinds: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, source: str, output: str | None = None, lake: str | None = None) -> DataFrame:
-    """Land all uploads with their manifests and markers, and write and return their `outcomes`."""
+    """Land all uploads with their manifests and markers, and write and return their `outcomes`.
+
+    The written outcomes also give the `failure` of failed uploads, and `writes` has the status of every file. Running
+    the job again lands the uploads that the storage refused, if it now takes them.
+    """
     uploads = spark.read.schema(schemas.FEED_UPLOADS).parquet(f"{source}/feed_uploads.parquet")
     routed = with_routes(uploads)
     with scratch_space(), new_run(spark, output) as run:
-        plan = materialize(plan_landing(routed))
-        land(routed, plan, Lake(spark, lake or work_folder(spark, "lake")))
-        outcomes = landing_outcomes(plan)
-        outcomes.write.parquet(f"{run}/outcomes")
-    return spark.read.schema(outcomes.schema).parquet(f"{run}/outcomes")
+        plan, writes = land(routed, materialize(plan_landing(routed)), Lake(spark, lake or work_folder(spark, "lake")))
+        tables = {"outcomes": landing_outcomes(plan), "writes": writes}
+        in_parallel(spark, (partial(table.write.parquet, f"{run}/{name}") for name, table in tables.items()))
+    return spark.read.schema(tables["outcomes"].schema).parquet(f"{run}/outcomes").drop("failure")
 
 
 def land_feed_files(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
@@ -213,9 +283,7 @@ def land_feed_files(spark: SparkSession, source: str, lake: str | None = None) -
     uploads = spark.read.schema(schemas.FEED_UPLOADS).parquet(f"{source}/feed_uploads.parquet")
     feeds = with_routes(uploads).where(F.col("route") != REVIEW)
     folder = Lake(spark, lake or work_folder(spark, "lake"))
-    with scratch_space():
-        plan = materialize(plan_landing(feeds), keep=True)
-        land(feeds, plan, folder)
+    plan = _land_all(feeds, folder)
     return folder.fingerprint(_landed_objects(plan, *FEED_EXTENSIONS))
 
 
@@ -224,9 +292,7 @@ def promote_reviewed_pricing(spark: SparkSession, source: str, lake: str | None
     uploads = spark.read.schema(schemas.FEED_UPLOADS).parquet(f"{source}/feed_uploads.parquet")
     reviews = with_routes(uploads.where(F.col("submission_type") == REVIEW))
     folder = Lake(spark, lake or work_folder(spark, "lake"))
-    with scratch_space():
-        plan = materialize(plan_landing(reviews), keep=True)
-        land(reviews, plan, folder)
+    plan = _land_all(reviews, folder)
     senders = plan.select("upload_id", "vendor", F.get("filenames", 0).alias("filename"), "marker_path")
     stored = folder.fingerprint(_landed_objects(plan, "pricing").join(senders, "upload_id"))
     return stored.select("object_path", "upload_id", "vendor", "filename", "size_bytes", "sha256", "marker_path")
@@ -237,9 +303,7 @@ def write_manifests(spark: SparkSession, source: str, lake: str | None = None) -
     uploads = spark.read.schema(schemas.FEED_UPLOADS).parquet(f"{source}/feed_uploads.parquet")
     feeds = with_routes(uploads).where(F.col("route") != REVIEW)
     folder = Lake(spark, lake or work_folder(spark, "lake"))
-    with scratch_space():
-        plan = materialize(plan_landing(feeds), keep=True)
-        land(feeds, plan, folder)
+    plan = _land_all(feeds, folder)
     manifests = parse_manifests(folder.read(_landed_objects(plan, "logs")))
     return manifests.select("object_path", "upload_id", "vendor", "manifest_time", *FEED_MEMBERS, "assets_uploaded_via")
 
@@ -248,14 +312,27 @@ def emit_markers(spark: SparkSession, source: str, lake: str | None = None) -> D
     """Land all uploads, and return the marker of every complete one as read back."""
     uploads = spark.read.schema(schemas.FEED_UPLOADS).parquet(f"{source}/feed_uploads.parquet")
     routed, folder = with_routes(uploads), Lake(spark, lake or work_folder(spark, "lake"))
-    with scratch_space():
-        plan = materialize(plan_landing(routed), keep=True)
-        land(routed, plan, folder)
+    plan = _land_all(routed, folder)
     markers = parse_markers(folder.read(_landed_objects(plan, "notifymarker")))
     markers = markers.withColumn("uploaded_files", F.array_join("uploaded_files", "|"))
     return markers.select("object_path", "upload_id", *MARKER_MEMBERS)
 
 
+def log_all_markers(spark: SparkSession, lake: str) -> DataFrame:
+    """Enter the whole marker folder in the lake's marker log, and return the markers that the log didn't have.
+
+    Run this after other programs have written markers, and now and then to keep the log quick to read.
+    """
+    folder = Lake(spark, lake)
+    log = folder.marker_log
+    with scratch_space():
+        covered, stamp = log.end(), log.folder_stamp()
+        markers = materialize(folder.paths(kind="notifymarker", from_log=False))
+        unlogged = materialize(markers.join(log.all_markers(), "object_path", "left_anti"), keep=True)
+        log.append(markers, stamp, covers=covered)
+    return unlogged
+
+
 def route_uploads(spark: SparkSession, source: str) -> DataFrame:
     """Each upload's route, or why it is turned away."""
     uploads = spark.read.schema(schemas.FEED_UPLOADS).parquet(f"{source}/feed_uploads.parquet")

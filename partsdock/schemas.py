@@ -30,7 +30,7 @@ ASSET_SELECTIONS = (
     "files array<struct<filename string, size_bytes bigint, file_hash string, file_bytes binary>>"
 )
 CLEANUP_REQUESTS = f"request_id bigint, {_RECEIVED}, keep_blob_paths array<string>"
-LAKE_OBJECTS = LANDED_FILES = "object_path string, modified_at timestamp, file_bytes binary"
+LAKE_OBJECTS = LANDED_FILES = MEDIA_ARCHIVES = "object_path string, modified_at timestamp, file_bytes binary"
 
 VENDOR_REGISTRY = "vendor string, feed_type string"
 CODE_LISTS = "list_name string, code string, code_label string"

@@ -1,13 +1,14 @@
 """Single files on any storage that Arrow can reach: a local or mounted disk, HDFS, S3, GCS or Azure."""
 
 import hashlib
+import io
 import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, suppress
 from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import quote
@@ -26,10 +27,50 @@ _STAND_IN = re.compile("long-name-[0-9a-f]{64}")
 
 
 class Entry(NamedTuple):
+    """A file or folder. Its details, the size and the time in microseconds since 1970, are None unless known."""
+
     path: str
     is_file: bool
-    size: int | None
-    modified_at: datetime | None
+    size: int | None = None
+    modified_at: int | None = None
+
+
+def _entry(path: str, info: fs.FileInfo) -> Entry:
+    return Entry(path, info.is_file, info.size, info.mtime_ns and info.mtime_ns // 1000)
+
+
+class StorageError(Exception):
+    """Reading has failed for a reason that says nothing about the file's content."""
+
+
+class _Guarded(io.RawIOBase):
+    """Parsers take an OSError for damage and a StorageError for none, so a passing outage fails the task instead."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._position = file, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = os.SEEK_SET) -> int:
+        if whence == os.SEEK_SET and offset < 0:
+            raise ValueError("A file has no negative positions.")
+        self._position = max(offset + (0, self._position, self._file.size())[whence], 0)
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if (count := min(len(buffer), self._file.size() - self._position)) <= 0:
+            return 0
+        try:
+            content = self._file.read_at(count, self._position)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
 
 
 def qualify(spark: SparkSession, location: str | os.PathLike) -> str:
@@ -77,9 +118,30 @@ class Folder:
     def exists(self, path: str) -> bool:
         return self._files.get_file_info(f"{self._root}/{stored_path(path)}").is_file
 
+    def details(self, paths: Sequence[str]) -> list[Entry]:
+        """What lies at each path. Where nothing does, the entry is no file and has no details."""
+        found = self._files.get_file_info([f"{self._root}/{stored_path(path)}" for path in paths])
+        return list(map(_entry, paths, found))
+
+    def count_numbered(self, pattern: str) -> int:
+        """How many files are numbered from 1 without gaps by `pattern`. They are found by bisection, not listed."""
+
+        def is_free(number: int) -> bool:
+            return not self.exists(pattern.format(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_free)
+
     def open(self, path: str) -> pa.NativeFile:
         return self._files.open_input_file(f"{self._root}/{stored_path(path)}")
 
+    @contextmanager
+    def open_for_parsing(self, path: str) -> Iterator[io.BufferedReader]:
+        with self.open(path) as file:
+            yield io.BufferedReader(_Guarded(file), _BUFFER_BYTES)
+
     def read(self, path: str) -> bytes:
         with self.open(path) as stream:
             return stream.read()
@@ -109,8 +171,38 @@ class Folder:
         with output as stream:
             stream.write(content)
 
+    def write_new(self, path: str, content: bytes) -> bool:
+        """Store a file unless the path is taken, and tell whether it was stored.
+
+        On a disk with hard links exactly one of several writers succeeds. Elsewhere the file is looked for first and
+        read back afterwards, which leaves a short moment in which two may.
+        """
+        if self._files.type_name == "local":
+            staged, target = f"{_STAGING}/{uuid.uuid4().hex}", self._target(path)
+            self.write(staged, content)
+            try:
+                self._make_folder(posixpath.dirname(target))
+                with suppress(OSError):
+                    os.link(f"{self._root}/{staged}", target)
+                    return True
+            finally:
+                self._files.delete_file(f"{self._root}/{staged}")
+        if self.exists(path):
+            return False
+        self.write(path, content)
+        return self.read(path) == content
+
+    def check_writable(self) -> None:
+        """Raise unless the storage takes a new file at all."""
+        probe = f"{_STAGING}/{uuid.uuid4().hex}"
+        self.write(probe, b"probe")
+        self._files.delete_file(f"{self._root}/{probe}")
+
     def children(self, path: str = "") -> Iterator[Entry]:
-        """The files and folders directly in `path`, hidden and empty ones too, with their relative paths."""
+        """The files and folders directly in `path`, hidden and empty ones too, with their relative paths.
+
+        Details come along only where the storage gives them unasked.
+        """
         for entry in self._entries(f"{self._root}/{stored_path(path)}".rstrip("/")):
             name, spelled_out = entry.path, f"{_LONG_NAMES}/{entry.path}"
             if _STAND_IN.fullmatch(name) and self.exists(spelled_out):
@@ -119,16 +211,13 @@ class Folder:
                 yield entry._replace(path=posixpath.join(path, name))
 
     def _entries(self, folder: str) -> Iterator[Entry]:
-        """A disk is read entry by entry. Of other storage, Arrow can only fetch one folder's whole listing."""
+        """A disk is read name by name. Of other storage, Arrow can only fetch one folder's whole listing."""
         if self._files.type_name != "local":
             for info in self._files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-                yield Entry(info.path.rpartition("/")[2], info.is_file, info.size, info.mtime)
+                yield _entry(info.path.rpartition("/")[2], info)
         elif os.path.isdir(folder):
             with os.scandir(folder) as entries:
-                for entry in entries:
-                    status = entry.stat()
-                    modified_at = datetime.fromtimestamp(status.st_mtime, UTC)
-                    yield Entry(entry.name, entry.is_file(), status.st_size, modified_at)
+                yield from (Entry(entry.name, entry.is_file()) for entry in entries)
 
     def _target(self, path: str) -> str:
         """Where to write `path`. Its long names are spelled out first, so that no listing meets an unknown stand-in."""

@@ -5,22 +5,33 @@ and must hold a whole archive in memory to hash it.
 """
 
 import hashlib
+import io
 import os
-from collections.abc import Iterable, Iterator
+import posixpath
+import time
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched
+from itertools import batched, count
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from partsdock.columns import kind_of, vendor_of
+from partsdock.columns import MARKERS, kind_of, vendor_of
 from partsdock.sources.files import Entry, Folder, qualify
+from partsdock.sources.marker_log import LOG, MarkerLog
 from partsdock.sources.scratch import materialize
 from partsdock.sources.store import Store
 
+# An object is replaced as a whole, so these columns name one version of it.
+VERSION = ["object_path", "modified_at", "size_bytes"]
+
+WRITE_ATTEMPTS_SETTING, WRITE_ATTEMPTS = "spark.partsdock.writeAttempts", 4
+FIRST_PAUSE_SECONDS = 0.1
+
 _LEDGER = "_deletions"
 _LISTING = pa.schema(
     [
@@ -30,11 +41,18 @@ _LISTING = pa.schema(
         ("modified_at", pa.timestamp("us", tz="UTC")),
     ]
 )
+_WRITES = pa.schema(
+    [("object_path", pa.string()), ("status", pa.string()), ("attempts", pa.int32()), ("error", pa.string())]
+)
 _VENDOR_DEPTH, _KIND_DEPTH = 3, 4
 _ENTRIES_PER_BATCH = 10_000
 _CHUNK_BYTES = 4 << 20
 
 
+def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(list(map(list, zip(*part))), schema) for part in batched(rows, _ENTRIES_PER_BATCH))
+
+
 def _store_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder(root)
     for batch in batches:
@@ -43,16 +61,50 @@ def _store_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         yield batch.select(["object_path"])
 
 
+def write_patiently(folder: Folder, files: Iterable[tuple[object, str, bytes]], attempts: int) -> Iterator[tuple]:
+    """Write files (unit, path, content) with growing pauses between attempts, and give each one's row of `_WRITES`.
+
+    A folder that has just refused a file for good gets one attempt per file until it takes one again, so that a
+    vendor whose folder is locked doesn't hold up the others.
+    """
+    refusing, stopped = set(), object()
+    for unit, path, content in files:
+        if unit == stopped:
+            yield path, "skipped", 0, None
+            continue
+        for attempt in count(1):
+            try:
+                folder.write(path, content)
+            except OSError as error:
+                if attempt < attempts and posixpath.dirname(path) not in refusing:
+                    time.sleep(FIRST_PAUSE_SECONDS * 2 ** (attempt - 1))
+                    continue
+                folder.check_writable()
+                refusing.add(posixpath.dirname(path))
+                stopped = unit
+                yield path, "refused", attempt, os.strerror(error.errno) if error.errno else str(error)
+            else:
+                refusing.discard(posixpath.dirname(path))
+                yield path, "stored", attempt, None
+            break
+
+
+def _try_files(root: str, attempts: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    files = ((unit.as_py(), path.as_py(), content.as_buffer()) for unit, path, content in rows)
+    return _in_batches(write_patiently(Folder(root), files, attempts), _WRITES)
+
+
 def _may_hold(path: str, vendor: str | None, kind: str | None) -> bool:
     """False for a folder that lies outside the wanted vendor or kind."""
     _, _, owner, folder_kind = (path.split("/") + [None] * 3)[:4]
     if owner is None or not owner.startswith("vendor="):
-        return path != _LEDGER and (owner is None or (vendor is None and kind in (None, owner)))
+        return owner is None or (vendor is None and kind in (None, owner))
     return vendor in (None, owner.removeprefix("vendor=")) and (folder_kind is None or kind in (None, folder_kind))
 
 
 def _open_folders(
-    root: str, depth: int | None, vendor: str | None, kind: str | None, batches: Iterable[pa.RecordBatch]
+    root: str, enters: Callable[[str], bool], depth: int | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Replace folders by the files below them. Folders `depth` levels below the root are reported, not entered."""
     folder = Folder(root)
@@ -61,15 +113,31 @@ def _open_folders(
         for entry in folder.children(path):
             if entry.is_file:
                 yield entry
-            elif _may_hold(entry.path, vendor, kind):
+            elif enters(entry.path):
                 yield from [entry] if entry.path.count("/") + 1 == depth else walk(entry.path)
 
     for batch in batches:
         yield batch.filter(batch["is_file"]).cast(_LISTING)
         rows = zip(batch["object_path"].to_pylist(), batch["is_file"].to_pylist())
-        found = (entry for path, is_file in rows if not is_file for entry in walk(path))
-        for entries in batched(found, _ENTRIES_PER_BATCH):
-            yield pa.record_batch(list(map(list, zip(*entries))), _LISTING)
+        yield from _in_batches((entry for path, is_file in rows if not is_file for entry in walk(path)), _LISTING)
+
+
+def _fetch_details(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Complete the entries that are only a name so far. Those that aren't files by now are left out."""
+    folder = Folder(root)
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid()).cast(_LISTING)
+        entries = folder.details(batch["object_path"].filter(batch["size_bytes"].is_null()).to_pylist())
+        yield from _in_batches((entry for entry in entries if entry.is_file), _LISTING)
+
+
+def _bare_entry(path: Column, is_file: bool) -> list[Column]:
+    return [
+        path.alias("object_path"),
+        F.lit(is_file).alias("is_file"),
+        F.lit(None).cast("long").alias("size_bytes"),
+        F.lit(None).cast("timestamp").alias("modified_at"),
+    ]
 
 
 def _read_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,59 +181,94 @@ def within(objects: DataFrame, vendor: str | None = None, kind: str | None = Non
 class Lake:
     """A lake folder whose first level is the containers.
 
-    Deleting is soft, as in a versioned bucket: the path enters a ledger and the object is gone from every listing
-    until it is stored again. Its bytes stay until the owner of the storage purges the paths in `deleted()`.
-    Jobs that delete must take turns on a lake; jobs that only add files can run beside them.
+    Deleting is soft, as in a versioned bucket: one version of an object enters a ledger and is gone from every listing.
+    Its bytes stay until the owner of the storage purges them. Whoever stores the path again makes a new version, which
+    no earlier deletion touches. Jobs that delete must take turns on a lake; jobs that only add can run beside them.
     """
 
     def __init__(self, spark: SparkSession, root: str | os.PathLike):
         self.spark = spark
         self.root = qualify(spark, root)
+        self.marker_log = MarkerLog(spark, self.root)
         # A path is a tiny row that stands for much work, so the number of tasks is fixed rather than adaptive.
         self.tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def put(self, files: DataFrame) -> None:
-        """Store each row's `file_bytes` at its `object_path`, replacing what is there. Safe to repeat.
+        """Store each row's `file_bytes` at its `object_path`, replacing what is there, or fail. Safe to repeat.
 
         Rows with equal paths must have equal bytes. A path that leads outside the lake is an error.
         """
         store = partial(_store_files, self.root)
         stored = files.select("object_path", "file_bytes").mapInArrow(store, "object_path string")
-        if (deleted := self.deleted()) is None:
+        if self.deleted() is None:
             stored.write.format("noop").mode("append").save()
-            return
-        revived = materialize(deleted.join(materialize(stored), "object_path", "left_semi"))
-        if not revived.isEmpty():
-            self._mark(revived, deleted=False)
+        else:
+            self.restore(materialize(stored))
+
+    def try_put(self, files: DataFrame, unit: str) -> DataFrame:
+        """Like `put`, but give each file's `status`, `attempts` and `error` rather than fail on one.
+
+        A file is 'stored', or 'refused' after several attempts. The rows that directly follow a refused one and have
+        its value in the column `unit` are 'skipped'. Storage that takes no file at all still fails the job, because
+        that says nothing about any one file.
+        """
+        attempts = int(self.spark.conf.get(WRITE_ATTEMPTS_SETTING, str(WRITE_ATTEMPTS)))
+        rows = files.select(unit, "object_path", "file_bytes")
+        writes = materialize(rows.mapInArrow(partial(_try_files, self.root, attempts), from_arrow_schema(_WRITES)))
+        self.restore(writes.where(F.col("status") == "stored"))
+        return writes
 
     def delete(self, objects: DataFrame) -> None:
-        self._mark(objects.select("object_path").distinct(), deleted=True)
+        """Delete the listed `VERSION` of each object, or given only paths, the version that is stored now."""
+        versions = objects.select(*VERSION) if "modified_at" in objects.columns else self.describe(objects)
+        self._mark(versions.dropDuplicates(["object_path"]), deleted=True)
+
+    def restore(self, objects: DataFrame) -> None:
+        """Take back any deletion of these paths."""
+        if (deleted := self.deleted()) is not None:
+            revived = materialize(deleted.join(objects, "object_path", "left_semi"))
+            if not revived.isEmpty():
+                self._mark(revived, deleted=False)
 
     def deleted(self) -> DataFrame | None:
-        """The paths whose bytes may be purged; None if nothing was ever deleted."""
+        """Each `VERSION` whose bytes may be purged; None if nothing was ever deleted."""
         ledger = Store(self.spark, f"{self.root}/{_LEDGER}")
-        return ledger["marks"].where(F.col("deleted")).select("object_path") if "marks" in ledger else None
-
-    def list(self, vendor: str | None = None, kind: str | None = None, with_deleted: bool = False) -> DataFrame:
-        """`object_path`, `modified_at` and `size_bytes` of every object. No file is opened.
-
-        The vendors' folders are dealt out to all executors, and the folders in those are dealt out again, so that
-        several tasks share a large vendor. Other vendors and kinds aren't entered.
+        if "marks" not in ledger:
+            return None
+        no_versions = self.spark.range(0).select(_bare_entry(F.lit(""), True))
+        marks = ledger["marks"].where(F.col("deleted"))
+        return marks.unionByName(no_versions, allowMissingColumns=True).select(*VERSION)
+
+    def paths(self, kind: str | None = None, from_log: bool = True) -> DataFrame:
+        """The `object_path` of every file, deleted or not. Markers may come `from_log` if that is trusted."""
+        return self._entries(None, kind, None, from_log and self.marker_log.is_trusted).select("object_path")
+
+    def list(
+        self,
+        vendor: str | None = None,
+        kind: str | None = None,
+        vendors: DataFrame | None = None,
+        deleted: bool = False,
+    ) -> DataFrame:
+        """The `VERSION` of every object, or of every `deleted` one whose bytes are still there. No file is opened.
+
+        The vendors' folders are dealt out to all executors, then the folders in those, and last the files' names, so
+        that all tasks share a large vendor and the details of a large folder. The folders of another `vendor` or
+        `kind`, or of a vendor that isn't in the table `vendors`, aren't entered. Nor is the marker folder if the
+        marker log is trusted to name its files.
         """
-        listing = self.spark.range(1, numPartitions=1).select(
-            F.lit("").alias("object_path"),
-            F.lit(False).alias("is_file"),
-            F.lit(None).cast("long").alias("size_bytes"),
-            F.lit(None).cast("timestamp").alias("modified_at"),
-        )
-        for depth in (_VENDOR_DEPTH, _KIND_DEPTH, None):
-            walk = partial(_open_folders, self.root, depth, vendor, kind)
-            listing = listing.mapInArrow(walk, from_arrow_schema(_LISTING))
-            if depth:
-                listing = listing.repartition(self.tasks, "object_path")
-        listing = within(listing.select("object_path", "modified_at", "size_bytes"), vendor, kind)
-        deleted = None if with_deleted else self.deleted()
-        return listing if deleted is None else listing.join(deleted, "object_path", "left_anti")
+        listing = self._with_details(self._entries(vendor, kind, vendors, self.marker_log.is_trusted))
+        if (marks := self.deleted()) is None:
+            return listing.limit(0) if deleted else listing
+        # A mark that names no version holds for any.
+        marks = marks.toDF("marked_path", "marked_time", "marked_size")
+        is_same = (F.col("modified_at") == F.col("marked_time")) & (F.col("size_bytes") == F.col("marked_size"))
+        is_marked = (F.col("object_path") == F.col("marked_path")) & F.coalesce(is_same, F.lit(True))
+        return listing.join(marks, is_marked, "left_semi" if deleted else "left_anti")
+
+    def describe(self, objects: DataFrame) -> DataFrame:
+        """The `VERSION` that is stored now at each row's `object_path`, deleted or not, if there is one."""
+        return self._with_details(objects.select(_bare_entry(F.col("object_path"), True)))
 
     def read(self, objects: DataFrame) -> DataFrame:
         """Add the `file_bytes` stored at each row's `object_path`. A file must fit in memory."""
@@ -178,6 +281,58 @@ class Lake:
         schema = StructType([*objects.schema]).add("size_bytes", "long").add("sha256", "string")
         return objects.repartition(self.tasks, "object_path").mapInArrow(partial(_hash_files, self.root), schema)
 
-    def _mark(self, paths: DataFrame, deleted: bool) -> None:
+    def _entries(self, vendor: str | None, kind: str | None, vendors: DataFrame | None, from_log: bool) -> DataFrame:
+        path, shut = F.col("object_path"), {_LEDGER, LOG, *([MARKERS.rstrip("/")] if from_log else [])}
+
+        def enters(folder: str) -> bool:
+            return folder not in shut and _may_hold(folder, vendor, kind)
+
+        def opened(folders: DataFrame, depth: int | None) -> DataFrame:
+            return folders.mapInArrow(partial(_open_folders, self.root, enters, depth), from_arrow_schema(_LISTING))
+
+        entries = opened(self.spark.range(1, numPartitions=1).select(_bare_entry(F.lit(""), False)), _VENDOR_DEPTH)
+        if vendors is not None:
+            owner = vendor_of(F.concat(path, F.lit("/")))
+            entries = entries.join(vendors.select("vendor").distinct(), owner == F.col("vendor"), "left_semi")
+        for depth in (_KIND_DEPTH, None):
+            entries = opened(entries.repartition(self.tasks, path), depth)
+        if from_log and vendors is None and _may_hold(MARKERS.rstrip("/"), vendor, kind):
+            entries = entries.unionByName(self.marker_log.all_markers().select(_bare_entry(path, True)))
+        return within(entries, vendor, kind)
+
+    def _with_details(self, entries: DataFrame) -> DataFrame:
+        dealt = entries.repartition(self.tasks, "object_path")
+        return dealt.mapInArrow(partial(_fetch_details, self.root), from_arrow_schema(_LISTING)).select(*VERSION)
+
+    def _mark(self, versions: DataFrame, deleted: bool) -> None:
         with Store(self.spark, f"{self.root}/{_LEDGER}").commit() as commit:
-            commit.upsert("marks", paths.withColumn("deleted", F.lit(deleted)), ["object_path"])
+            commit.upsert("marks", versions.withColumn("deleted", F.lit(deleted)), ["object_path"])
+
+
+def _opened(root: str | None, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, BinaryIO]]:
+    folder = root and Folder(root)
+    for batch in batches:
+        if folder:
+            for row in batch.to_pylist():
+                with folder.open_for_parsing(row["object_path"]) as stream:
+                    yield row, stream
+        else:
+            rows = batch.drop_columns("file_bytes").to_pylist()
+            yield from ((row, io.BytesIO(content.as_py())) for row, content in zip(rows, batch["file_bytes"]))
+
+
+def map_files(
+    files: DataFrame,
+    lake: str | None,
+    work: Callable[[Iterable[tuple[dict, BinaryIO]]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like `mapInArrow`, but `work` gets each row with a seekable stream of its file, open until the next is taken.
+
+    The file is streamed from `object_path` in the `lake` folder, or without one is the row's `file_bytes`.
+    """
+    root = None
+    if lake is not None:
+        folder = Lake(files.sparkSession, lake)
+        root, files = folder.root, files.repartition(folder.tasks, *files.columns)
+    return files.mapInArrow(lambda batches: work(_opened(root, batches)), schema)

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, reduce
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,9 @@ MAX_BROADCAST_BYTES = 200 << 20
 # What a join's hash table spends on a row beyond its values: slots, headers and a copy of the key.
 HASH_ENTRY_BYTES = 112
 
+# A sieve has at most 2**20 cells of 64 bits, and a key sets four bits in one of them.
+SIEVE_CELL_BITS, SIEVE_BITS_PER_KEY = 20, 4
+
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 _local_root_lock = Lock()
 
@@ -83,6 +86,21 @@ def beside_content(rows: DataFrame) -> DataFrame:
     return F.broadcast(written) if size <= MAX_BROADCAST_BYTES else written
 
 
+def sieved(content: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `content` that equal a row of `keys` in all its columns, and by chance a few others.
+
+    The keys are broadcast as a Bloom filter of bounded size, so the content is never shuffled. With a million keys one
+    stranger in 3,000 gets through, and with ten million one in twenty.
+    """
+    value, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    cell = F.shiftrightunsigned(value, 64 - SIEVE_CELL_BITS)
+    places = (F.shiftright(value, 6 * number).bitwiseAND(63).cast("int") for number in range(SIEVE_BITS_PER_KEY))
+    bits = reduce(lambda some, more: some.bitwiseOR(more), (F.call_function("shiftleft", one, at) for at in places))
+    sieve = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return content.join(F.broadcast(sieve), passes, "left_semi")
+
+
 @contextmanager
 def scratch_space() -> Iterator[None]:
     """A block after which its intermediate results are no longer needed, whether it succeeds or fails.

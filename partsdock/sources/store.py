@@ -14,7 +14,6 @@ given no output gets a new folder under `spark.checkpoint.dir`.
 import json
 import os
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from partsdock.sources.buckets import buckets_holding, write_buckets
 from partsdock.sources.files import Folder, qualify
 from partsdock.sources.scratch import materialize, work_folder
 
@@ -75,15 +75,7 @@ class Store:
         self.spark = spark
         self.root = qualify(spark, root or work_folder(spark, "output"))
         self._folder = Folder(self.root)
-
-        def is_free(version: int) -> bool:
-            return not self._folder.exists(_COMMIT.format(version))
-
-        # Commits are numbered without gaps, so the newest is found by bisection instead of by listing them all.
-        bound = 1
-        while not is_free(bound):
-            bound *= 2
-        self.version = bisect_left(range(1, bound), True, key=is_free)
+        self.version = self._folder.count_numbered(_COMMIT)
         state = json.loads(self._folder.read(_COMMIT.format(self.version))) if self.version else {}
         self.tables: dict[str, dict] = state.get("tables", {})
         self.notes: dict = state.get("notes", {})
@@ -95,16 +87,19 @@ class Store:
         return self.load(self.tables[name])
 
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The `rows_matching` some keys, which must be key columns if the table has a key."""
+        """The `rows_matching` some keys. They must be key columns if the table has a key, and include its buckets'."""
         return self.load(self.tables[name], keys)
 
     def load(self, table: dict, keys: DataFrame | None = None) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in table["folders"]))
+        folders = table["folders"]
+        if keys is not None:
+            folders = buckets_holding(self._folder, folders, keys, table.get("bucket_by", ()))
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"])).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
         has_versions = table["key"] and len(table["folders"]) > 1
         if has_versions:
-            version = F.regexp_extract("_metadata.file_path", "/([0-9]+)-[^/]*/[^/]*$", 1).cast("int")
-            rows = rows.withColumn("_version", version)
+            version = F.regexp_extract("_metadata.file_path", "/([0-9]+)-[^/]*(/_bucket=[0-9]+)?/[^/]*$", 1)
+            rows = rows.withColumn("_version", version.cast("int"))
         if keys is not None:
             rows = rows_matching(rows, keys)
         if has_versions:
@@ -115,47 +110,50 @@ class Store:
     @contextmanager
     def commit(self, **notes) -> Iterator["Commit"]:
         """Collect writes and publish them, along with `notes`, when the block ends without an error."""
-        pending = Commit(self)
+        pending = Commit(self, self.notes | notes)
         yield pending
-        state = {"version": self.version + 1, "tables": self.tables | pending.tables, "notes": self.notes | notes}
-        record = _COMMIT.format(state["version"])
-        if self._folder.exists(record):
+        state = {"version": self.version + 1, "tables": self.tables | pending.tables, "notes": pending.notes}
+        if not self._folder.write_new(_COMMIT.format(state["version"]), json.dumps(state).encode()):
             raise FileExistsError(f"Another job has committed to {self.root} since this one began.")
-        self._folder.write(record, json.dumps(state).encode())
         self.version, self.tables, self.notes = state["version"], state["tables"], state["notes"]
 
 
 class Commit:
     """Unpublished writes, one per table. Each runs at once and returns the rows it wrote, read back from the files."""
 
-    def __init__(self, store: Store):
-        self.store = store
+    def __init__(self, store: Store, notes: dict):
+        self.store, self.notes = store, notes
         self.tables: dict[str, dict] = {}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        self.tables[name] = self._write(name, rows, ())
+        self.tables[name] = self._write(name, rows, (), ())
         return self.store.load(self.tables[name])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.upsert(name, rows, ())
+    def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+        return self.upsert(name, rows, (), bucket_by)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], bucket_by: Sequence[str] = ()) -> DataFrame:
         """Add rows that are unique by `key` and take the place of earlier rows with that key.
 
-        Merged folders are sorted by the key, or else by the first column, so that lookups can skip within them.
+        Merged folders are sorted by the key, or else by the first column, so that lookups can skip within them. A table
+        that is looked up by columns that don't rise with arrival should always name them as `bucket_by`.
         """
-        added, order = self._write(name, rows, key), key or rows.columns[:1]
+        added, order = self._write(name, rows, key, bucket_by), key or rows.columns[:1]
         earlier = self.store.tables.get(name, {"folders": [], "writes": 0})
         folders, writes = earlier["folders"] + added["folders"], earlier["writes"] + 1
         due = writes
         while due % MERGE_FACTOR == 0:
             recent = self.store.load(added | {"folders": folders[-MERGE_FACTOR:]})
-            merged = self._write(name, recent.orderBy(*order), key)
+            merged = self._write(name, recent if bucket_by else recent.orderBy(*order), key, bucket_by)
             folders, due = folders[:-MERGE_FACTOR] + merged["folders"], due // MERGE_FACTOR
         self.tables[name] = added | {"folders": folders, "writes": writes}
         return self.store.load(added)
 
-    def _write(self, name: str, rows: DataFrame, key: Sequence[str]) -> dict:
+    def _write(self, name: str, rows: DataFrame, key: Sequence[str], bucket_by: Sequence[str]) -> dict:
         folder = f"{name}/{self.store.version + 1:09d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.store.root}/{folder}")
-        return {"schema": rows.schema.jsonValue(), "key": list(key), "folders": [folder], "writes": 1}
+        if bucket_by:
+            folder = write_buckets(rows, self.store.root, folder, bucket_by)
+        else:
+            rows.write.parquet(f"{self.store.root}/{folder}")
+        layout = {"key": list(key), "bucket_by": list(bucket_by), "folders": [folder], "writes": 1}
+        return {"schema": rows.schema.jsonValue()} | layout

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from partsdock.groups import HOT_ROWS_SETTING
+from partsdock.jobs.asset_stream import STRETCH_FILES_SETTING
 from partsdock.jobs.part_links import BLOCK_LINKS_SETTING
 from partsdock.session import SETTINGS
+from partsdock.sources.lake import Lake
 from partsdock.sources.store import Store
 from tests.messy_data import messy_tables
 from tests.support import write_tables
@@ -66,7 +68,8 @@ def configured(spark):
 @pytest.fixture(scope="session")
 def as_if_huge() -> dict[str, object]:
     """Settings under which a few rows take the paths meant for hot groups and tables too big to broadcast."""
-    return {HOT_ROWS_SETTING: 3, BLOCK_LINKS_SETTING: 16, "spark.sql.autoBroadcastJoinThreshold": -1}
+    limits = {HOT_ROWS_SETTING: 3, BLOCK_LINKS_SETTING: 16, STRETCH_FILES_SETTING: 16}
+    return limits | {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -95,6 +98,19 @@ def written_plans(monkeypatch, configured):
         yield plans
 
 
+@pytest.fixture
+def hashed_paths(monkeypatch):
+    """The path of every file of a lake folder that is hashed during the test, as often as it is."""
+    paths, real_fingerprint = [], Lake.fingerprint
+
+    def watched_fingerprint(lake, objects):
+        paths.extend(row.object_path for row in objects.collect())
+        return real_fingerprint(lake, objects)
+
+    monkeypatch.setattr(Lake, "fingerprint", watched_fingerprint)
+    return paths
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """A context manager in which a job dies after doing all the work of a commit that includes the given table."""

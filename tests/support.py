@@ -30,6 +30,7 @@ TABLES = (
     "cleanup_requests",
     "lake_objects",
     "landed_files",
+    "media_archives",
     "vendor_registry",
     "code_lists",
 )

@@ -1,14 +1,11 @@
 """The jobs that upload and delete archives, on real lake folders."""
 
-import io
-import zipfile
-
 import pytest
 from pyspark.sql import functions as F
 
-from partsdock.jobs import assets, inventory
+from partsdock.jobs import assets
 from partsdock.sources.lake import Lake
-from tests.support import NOON, bag, chosen, files_in, lake_objects, selection, stored, upload, write_tables
+from tests.support import NOON, bag, chosen, files_in, lake_objects, selection, sha256, upload, write_tables
 
 FOLDER = "bronze/raw/vendor=Acme/assets/"
 DATA, IMAGES = f"{FOLDER}20250101_000000_data.zip", f"{FOLDER}20250201_000000_img.zip"
@@ -71,20 +68,6 @@ def test_nothing_is_deleted_if_the_storage_refuses_an_upload(prepare, listed, tm
     assert listed() == {DATA, IMAGES, FOREIGN}
 
 
-def test_the_purge_list_names_the_deleted_files_that_still_lie_in_the_folder(spark, prepare, listed, tmp_path):
-    job, lake = prepare(asset_selections=[selection(1, chosen(LONG_NAME, b"3"), chosen("z", b"4"))]), tmp_path / "lake"
-    assert inventory.write_purge_list(spark, lake, tmp_path / "purge").isEmpty()
-    assets.sync_assets(*job, apply=True)
-    assert LONG in listed()
-    assets.expire_old_assets(*job, apply=True)
-
-    purge_list = inventory.write_purge_list(spark, lake, tmp_path / "purge").collect()
-    assert {row.object_path for row in purge_list} == {DATA, IMAGES, LONG}
-    for row in purge_list:
-        (lake / row.stored_path).unlink()
-    assert files_in(lake) == {f"{FOLDER}20250601_120000_z": b"4", FOREIGN: b""}
-
-
 def test_a_push_leaves_one_archive(prepare, listed, tmp_path):
     assets.push_asset_archives(*prepare(asset_selections=[selection(1, chosen("any", b"pushed"))]))
     assert listed() == {f"{FOLDER}assets.zip", FOREIGN}
@@ -144,40 +127,53 @@ def test_applying_needs_a_lake_folder(prepare):
         assets.expire_old_assets(*prepare()[:3], apply=True)
 
 
-def test_media_files_are_matched_with_the_members_of_intact_archives(spark, tmp_path):
-    def archive(*names: str) -> bytes:
-        stream = io.BytesIO()
-        with zipfile.ZipFile(stream, "w") as packed:
-            for name in names:
-                packed.writestr(name, b"pixels")
-        return stream.getvalue()
-
-    def media(submission_id: int, sku: str, *cells: str, **changes) -> dict:
-        return stored(submission_id, sku=sku, sheet="Digital_Assets", cells=list(cells), **changes)
-
-    # The altered and the cut-off archive are made up for this test.
-    archives = {
-        IMAGES: archive("photos/", "photos/A.JPG", "old.jpg", "gone.jpg"),
-        DATA: archive("b.jpg").replace(b"pixels", b"pixelz"),
-        FOREIGN: archive("a.jpg")[:-10],
-    }
-    details = [
-        media(1, "a", "A", "MainImage", "old.jpg"),
-        *[media(2, "a", "M", "MainImage", " a.jpg")] * 2,
-        media(2, "a", "D", "Logo", "gone.jpg", pos=1),
-        media(3, "b", "A", "MainImage", "b.jpg"),
-        media(4, "a", "A", "MainImage", "a.jpg", vendor="Other"),
-        media(5, "c", "A", "MainImage"),
-    ]
-    source = write_tables(tmp_path, lake_objects=lake_objects(archives), stored_details=details)
-    expected = [
-        ("Acme", "missing_media", "b", "b.jpg", None),
-        ("Other", "missing_media", "a", "a.jpg", None),
-        ("Acme", "unreferenced_file", None, "old.jpg", IMAGES),
-        ("Acme", "unreferenced_file", None, "gone.jpg", IMAGES),
-        ("Acme", "damaged_archive", None, None, DATA),
-        ("Other", "damaged_archive", None, None, FOREIGN),
-    ]
-    assert bag(inventory.reconcile_media_files(spark, source)) == bag(expected)
-    lake = assets.copy_to_lake(spark, source, tmp_path / "lake", "assets")
-    assert bag(inventory.reconcile_media_files(spark, source, lake=lake)) == bag(expected)
+DECOYS = {
+    f"{FOLDER}20250301_000000_other.zip": b"one",
+    f"{FOLDER}data.zip/inner.txt": b"one",
+    "bronze/raw/vendor=Other/assets/20250101_000000_data.zip": b"one",
+}
+
+
+@pytest.fixture
+def with_decoys(spark, tmp_path):
+    """A source and its lake folder in which only DATA has the vendor and the name ending of a chosen file."""
+    source = write_tables(
+        tmp_path,
+        lake_objects=lake_objects({DATA: b"one"} | DECOYS),
+        asset_selections=[selection(1, chosen("a.zip", b"one", file_bytes=b"not what it claims"), chosen("", b"one"))],
+        feed_uploads=[upload(1, selection_id=1)],
+    )
+    return source, assets.copy_to_lake(spark, source, tmp_path / "lake", "assets")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        assets.match_existing_assets,
+        assets.asset_keep_sets,
+        assets.false_hash_claims,
+        assets.sync_assets,
+        assets.submit_with_assets,
+    ],
+)
+def test_an_archive_that_fits_no_chosen_file_is_never_hashed(spark, with_decoys, hashed_paths, job):
+    source, lake = with_decoys
+    from_folder = bag(job(spark, source, lake=lake))
+    assert hashed_paths == [DATA]
+    assert from_folder == bag(job(spark, source))
+
+
+def test_a_table_is_sieved_before_its_content_is_hashed_and_is_not_shuffled(spark, with_decoys, configured):
+    files = assets.chosen_files(spark.read.parquet(f"{with_decoys[0]}/asset_selections.parquet"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        candidates = assets.stored_archives(spark, with_decoys[0], None).candidates(files)
+        plan = candidates._jdf.queryExecution().executedPlan().toString()
+    assert bag(candidates.select("object_path", "sha256")) == bag([(DATA, sha256(b"one"))])
+    assert plan.rindex("sha2(") < plan.index("BroadcastHashJoin") < plan.index("FileScan") < plan.index("Exchange")
+
+
+def test_an_index_spares_the_next_job_the_hashing(spark, with_decoys, hashed_paths, tmp_path):
+    source, lake = with_decoys
+    for job in (assets.match_existing_assets, assets.false_hash_claims):
+        assert job(spark, source, lake, tmp_path / "index").orderBy("pos").first()[3] == DATA.removeprefix("bronze/")
+    assert hashed_paths == [DATA]

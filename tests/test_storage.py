@@ -1,5 +1,9 @@
 """The work folder, committed tables and the lake folder."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +13,8 @@ from pyspark.sql import functions as F
 from partsdock.jobs import inventory
 from partsdock.sources import scratch
 from partsdock.sources import store as store_module
+from partsdock.sources.buckets import BUCKET_ROWS_SETTING
+from partsdock.sources.files import Folder, StorageError
 from partsdock.sources.lake import Lake
 from partsdock.sources.scratch import materialize, scratch_space, work_folder
 from partsdock.sources.store import Store
@@ -186,5 +192,98 @@ def test_a_deleted_object_is_gone_until_it_is_stored_again(spark, tmp_path):
     assert bag(lake.list().select("object_path")) == bag([["c/c"]])
     lake.put(files(spark, {"c/a": b"again"}))
     assert bag(lake.list().select("object_path", "size_bytes")) == bag([("c/a", 5), ("c/c", 1)])
-    assert bag(lake.deleted()) == bag([["c/b"]])
+    assert bag(lake.deleted()) == bag(lake.list(deleted=True))
+    assert bag(lake.deleted().select("object_path", "size_bytes")) == bag([("c/b", 1)])
     assert files_in(tmp_path)["c/b"] == b"2"
+
+
+def test_a_sieve_passes_every_key_and_few_strangers_even_when_crowded(spark, monkeypatch):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 100)
+    assert bag(scratch.sieved(rows, keys)) == bag(keys)
+    monkeypatch.setattr(scratch, "SIEVE_CELL_BITS", 7)
+    passed = bag(scratch.sieved(rows, keys))
+    assert bag(keys) <= passed and 1000 < passed.total() < 6000
+
+
+def test_the_details_of_one_flat_folder_are_fetched_by_all_tasks(spark, tmp_path):
+    markers = {f"bronze/raw/notifymarker/{number}.json": b"x" * (number % 7) for number in range(800)}
+    lake = Lake(spark, tmp_path)
+    lake.put(files(spark, markers))
+    assert {entry[2:] for entry in Folder(lake.root).children("bronze/raw/notifymarker")} == {(None, None)}
+
+    listing = lake.list(kind="notifymarker")
+    by_task = listing.groupBy(F.spark_partition_id()).count().collect()
+    assert len(by_task) == lake.tasks and max(row["count"] for row in by_task) < 2 * len(markers) / lake.tasks
+    assert bag(listing.select("object_path", "size_bytes", F.unix_micros("modified_at"))) == bag(
+        (path, len(content), (tmp_path / path).stat().st_mtime_ns // 1000) for path, content in markers.items()
+    )
+
+
+def test_only_the_folders_of_the_given_vendors_are_listed(spark, messy_lake):
+    lake, vendors = Lake(spark, messy_lake), spark.createDataFrame([("Acme",), ("Acme",), (None,)], "vendor string")
+    assert bag(lake.list(vendors=vendors)) == bag(lake.list(vendor="Acme")) != bag([])
+
+
+def test_a_second_scan_hashes_only_new_and_changed_files(spark, tmp_path, hashed_paths):
+    lake, output = Lake(spark, tmp_path / "lake"), tmp_path / "out"
+    lake.put(files(spark, {"c/same": b"1", "c/rewritten": b"2", "c/grown": b"3", "c/lost": b"4"}))
+    inventory.scan_objects(spark, "unused", output, lake.root)
+    assert len(hashed_paths) == 4
+
+    first_written = (tmp_path / "lake/c/grown").stat().st_mtime_ns
+    lake.put(files(spark, {"c/rewritten": b"5", "c/grown": b"33", "c/new": b"6"}))
+    os.utime(tmp_path / "lake/c/grown", ns=(first_written, first_written))
+    (tmp_path / "lake/c/lost").unlink()
+    for hashed_again in (["c/grown", "c/new", "c/rewritten"], []):
+        hashed_paths.clear()
+        scanned = inventory.scan_objects(spark, "unused", output, lake.root).select("object_path", "sha256")
+        assert sorted(hashed_paths) == hashed_again
+        assert bag(scanned) == bag((path, sha256(content)) for path, content in files_in(tmp_path / "lake").items())
+
+
+def test_the_digest_of_a_file_that_could_change_unnoticed_is_not_kept(spark, tmp_path):
+    lake, this_second = Lake(spark, tmp_path / "lake"), int(time.time()) + 600
+    for content in (b"1", b"2"):
+        lake.put(files(spark, {"c/busy": content}))
+        os.utime(tmp_path / "lake/c/busy", (this_second, this_second))
+        assert inventory.scan_objects(spark, "unused", tmp_path / "out", lake.root).first().sha256 == sha256(content)
+
+
+def test_lakes_that_share_an_index_do_not_share_digests(spark, tmp_path):
+    for name in ("a", "b"):
+        Lake(spark, tmp_path / name).put(files(spark, {"c/file": name.encode()}))
+        os.utime(tmp_path / name / "c/file", (1, 1))
+        scanned = inventory.scan_objects(spark, "unused", lake=tmp_path / name, index=tmp_path / "index")
+        assert scanned.first().sha256 == sha256(name.encode())
+
+
+def test_a_lookup_in_buckets_reads_few_files_and_finds_the_newest_rows(spark, tmp_path, configured, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FACTOR", 3)
+    store, sizes = Store(spark, tmp_path), (2000, 30, 700, 300, 0)
+    with configured({BUCKET_ROWS_SETTING: 50}):
+        for run, size in enumerate(sizes):
+            with store.commit() as commit:
+                commit.upsert("state", spark.range(size).withColumn("run", F.lit(run)), ["id"], bucket_by=["id"])
+    found = store.matching("state", spark.createDataFrame([(5,), (500,), (1500,), (9999,), (None,)], "id int"))
+    assert bag(found) == bag([(5, 3), (500, 2), (1500, 0)])
+    assert bag(store["state"].groupBy("run").count()) == bag([(3, 300), (2, 400), (0, 1300)])
+    assert 3 * sum("/state/" in file for file in found.inputFiles()) < len(store["state"].inputFiles())
+    assert store.matching("state", spark.range(0)).isEmpty()
+
+
+def test_only_one_of_many_writers_gets_a_new_path(tmp_path):
+    folder = Folder(tmp_path.as_uri())
+    with ThreadPoolExecutor(16) as pool:
+        won = list(pool.map(lambda writer: folder.write_new("log/1", b"%d" % writer), range(64)))
+    assert (won.count(True), folder.read("log/1")) == (1, b"%d" % won.index(True))
+    assert not any((tmp_path / "_staging").iterdir())
+
+
+def test_a_failing_read_is_not_mistaken_for_a_damaged_file(tmp_path, monkeypatch):
+    def lose_the_connection(count: int, position: int):
+        raise ConnectionResetError("made up for the test")
+
+    flaky = nullcontext(SimpleNamespace(size=lambda: 9, read_at=lose_the_connection))
+    monkeypatch.setattr(Folder, "open", lambda folder, path: flaky)
+    with pytest.raises(StorageError), Folder(tmp_path.as_uri()).open_for_parsing("any") as stream:
+        stream.read()

@@ -8,10 +8,12 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from partsdock.jobs import asset_stream, streams, uploads
 from partsdock.jobs.sessions import OUTCOME_COLUMNS
 from partsdock.jobs.streams import Pace
+from partsdock.sources.buckets import BUCKET_ROWS_SETTING
 from partsdock.sources.lake import Lake
 from partsdock.sources.store import Store
 from tests import one_by_one
@@ -178,23 +180,6 @@ def test_a_very_long_archive_name_syncs_alike_wherever_the_stream_is_cut(spark,
     assert_synced_one_by_one(spark, tmp_path, pieces, {"bronze/raw/vendor=Acme/assets/old.zip": b"old"})
 
 
-def test_a_hot_vendor_that_keeps_reusing_an_archive_is_spread_over_tasks(
-    spark, tmp_path, configured, as_if_huge, monkeypatch
-):
-    reports, real_sync = [], asset_stream._sync_stretches
-    monkeypatch.setattr(asset_stream, "_sync_stretches", lambda *rows: reports.append(real_sync(*rows)) or reports[-1])
-
-    def files_of(turn: int) -> list[dict]:
-        logo = [] if turn == 500 else [chosen("logo.zip", b"logo")]
-        return [*logo, chosen("new.zip", b"%d" % min(turn, 900))]
-
-    sent = [selection(turn, *files_of(turn), received_at=later(turn)) for turn in range(1000)]
-    with configured(as_if_huge):
-        assert_synced_one_by_one(spark, tmp_path, [sent], {"bronze/raw/vendor=Acme/assets/old_logo.zip": b"logo"})
-    assert len(reports) == 2
-    assert len(reports[-1].inputFiles()) >= 8
-
-
 def test_asset_sync_of_a_hot_vendor_that_keeps_sending_new_content(spark, tmp_path, configured, as_if_huge):
     random = Random(3)
 
@@ -259,6 +244,28 @@ def test_a_micro_batch_reads_no_row_of_closed_history(spark, tmp_path, job, hist
         spark.read.parquet(old).collect()
 
 
+def test_a_micro_batch_of_many_old_sessions_reads_only_their_buckets(spark, tmp_path, configured):
+    def adds(sessions: range, first_id: int) -> list[dict]:
+        request = {"event_at": NOON, "action_name": "add", "submission_id": 1}
+        return [request | {"event_id": first_id + number, "session_id": f"s{number}"} for number in sessions]
+
+    returning, output = adds(range(0, 3000, 20), 10_000), tmp_path / "out"
+    source = write_tables(tmp_path, product_forms=[form(1)], session_events=adds(range(3000), 0))
+    with configured({BUCKET_ROWS_SETTING: 8}):
+        streams.stream_batches(spark, source, output)
+
+    sessions = spark.createDataFrame([(event["session_id"],) for event in returning], "session_id string")
+    touched = {f"_bucket={row[0]}" for row in sessions.select(F.shiftrightunsigned(F.xxhash64("*"), 64 - 9)).collect()}
+    untouched = [bucket for bucket in output.glob("sessions/*-9bits/_bucket=*") if bucket.name not in touched]
+    assert len(returning) > 128 and len(untouched) > 2 * len(touched)
+    for bucket in untouched:
+        spoil_rows(bucket)
+
+    add_rows(source, "session_events", returning)
+    outcomes = streams.stream_batches(spark, source, output).where("event_id >= 10000")
+    assert bag(outcomes.select("outcome", "batch_no", "batch_size")) == {("duplicate_sku", 1, 1): len(returning)}
+
+
 @pytest.mark.parametrize(
     "job, table", [(streams.stream_marker_feed, "queue"), (streams.stream_rule_failures, "daily_failures")]
 )
