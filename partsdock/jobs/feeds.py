@@ -13,14 +13,14 @@ are elements named like the headings without their spaces:
 
 A feed is what a marker announces, and is known by that marker's path. Tasks only turn files into rows of text, as
 they read them. Everything else is done on those rows, so a huge feed is spread over the cluster like many small ones.
-Jobs read the `lake` folder if given one, and else the source's tables of files.
+Jobs read the `lake` folder if given one, and else the source's table `landed_files`.
 """
 
-import io
 from collections import Counter
 from collections.abc import Generator, Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched, chain
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -30,12 +30,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from partsdock import schemas
 from partsdock.columns import MARKERS, feed_path, marker_path, path_time_seconds, to_money
-from partsdock.groups import Groups, Timeline, nearest
+from partsdock.groups import Groups, Timeline, nearest, total
 from partsdock.jobs.exports import typed_prices
 from partsdock.jobs.inventory import parse_markers, timed_feed_files
 from partsdock.jobs.pricing import HEADER_CELLS, METHOD_CELLS
 from partsdock.jobs.uploads import FEED_ROUTES, REVIEW
-from partsdock.jobs.validation import ENFORCED_LISTS, violation_rows, with_violations
+from partsdock.jobs.validation import ENFORCED_LISTS, errors_text, violation_rows, with_violations
 from partsdock.model import (
     DATE_COLUMNS,
     DESCRIPTIONS,
@@ -52,7 +52,7 @@ from partsdock.model import (
 )
 from partsdock.session import in_parallel
 from partsdock.sources.codes import CodeLists
-from partsdock.sources.lake import Lake
+from partsdock.sources.lake import Lake, map_files
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Commit, Store, new_run
 from partsdock.sources.workbooks import DAMAGE, read_sheets
@@ -68,11 +68,14 @@ _UNPACKED = pa.schema(
     ]
 )
 
+# Where a vendor's latest review can't be read, so many times as many are tried in each further pass.
+FALLBACK_FACTOR = 8
+
 # A reader gives each row's sheet, number and cells, and returns whether the file had the layout it expects.
 Reader = Generator[tuple[Sheet, int, list[str]], None, bool]
 
 
-def _read_workbook(stream: io.BytesIO, is_unified: bool) -> Reader:
+def _read_workbook(stream: BinaryIO, is_unified: bool) -> Reader:
     wanted = {sheet.name: sheet for sheet in (SHEETS if is_unified else [PRICING])}
     lacking = {ITEM_MASTER.name, PRICING.name} & wanted.keys()
     for name, rows in read_sheets(stream, [PRICING.headers[column] for column in DATE_COLUMNS]):
@@ -90,7 +93,7 @@ def _read_workbook(stream: io.BytesIO, is_unified: bool) -> Reader:
     return not lacking
 
 
-def _read_product_xml(stream: io.BytesIO) -> Reader:
+def _read_product_xml(stream: BinaryIO) -> Reader:
     details, rows, depth = {section.sheet_name: section.sheet for section in SECTIONS}, Counter(), 0
 
     def name_of(element: ElementTree.Element) -> str:
@@ -115,9 +118,9 @@ def _read_product_xml(stream: io.BytesIO) -> Reader:
     return bool(rows)
 
 
-def _unpack_file(path: str, content: bytes) -> Iterator[tuple]:
+def _unpack_file(path: str, stream: BinaryIO) -> Iterator[tuple]:
     """A file's rows that aren't blank, and last its status with their number. Damage may show only after some rows."""
-    stream, count = io.BytesIO(content), 0
+    count = 0
     rows = _read_product_xml(stream) if path.endswith(".xml") else _read_workbook(stream, path.endswith("unified.xlsx"))
     try:
         while True:
@@ -132,9 +135,8 @@ def _unpack_file(path: str, content: bytes) -> Iterator[tuple]:
     yield path, status, None, count, None, None
 
 
-def _unpack_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = chain.from_iterable(zip(*batch.columns) for batch in batches)
-    rows = chain.from_iterable(_unpack_file(path.as_py(), content.as_py()) for path, content in files)
+def _unpack_files(files: Iterable[tuple[dict, BinaryIO]]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(_unpack_file(file["object_path"], stream) for file, stream in files)
     for part in batched(rows, 10_000):
         yield pa.record_batch(list(map(list, zip(*part))), _UNPACKED)
 
@@ -145,10 +147,8 @@ def unpack(objects: DataFrame, lake: str | None) -> tuple[DataFrame, DataFrame]:
     A file is 'unreadable' if it is no well-formed XML or no workbook with intact sheets. Its layout is unknown if it
     has no products, lacks Pricing or, if unified, Item_Master, or if a sheet lacks the heading that holds the SKU.
     """
-    files = objects if lake is None else Lake(objects.sparkSession, lake).read(objects)
-    unpacked = materialize(
-        files.select("object_path", "file_bytes").mapInArrow(_unpack_files, from_arrow_schema(_UNPACKED))
-    )
+    files = objects.select("object_path", "file_bytes") if lake is None else objects.select("object_path")
+    unpacked = materialize(map_files(files, lake, _unpack_files, from_arrow_schema(_UNPACKED)))
     status = F.col("status")
     data_rows = F.when(status == "read", F.col("row_no")).otherwise(0).alias("data_rows")
     statuses = materialize(unpacked.where(status.isNotNull()).select("object_path", status, data_rows))
@@ -173,16 +173,6 @@ def _landed_files(spark: SparkSession, source: str, lake: str | None) -> DataFra
     return materialize(Lake(spark, lake).list())
 
 
-def _all_files(spark: SparkSession, source: str, lake: str | None) -> DataFrame:
-    """The `_landed_files`, and in a source also the older `lake_objects` whose paths they don't take."""
-    landed = _landed_files(spark, source, lake)
-    if lake is not None:
-        return landed
-    older = spark.read.schema(schemas.LAKE_OBJECTS).parquet(f"{source}/lake_objects.parquet")
-    replaced = beside_content(older.select("object_path").join(landed, "object_path", "left_semi"))
-    return older.join(replaced, "object_path", "left_anti").unionByName(landed)
-
-
 def read_feed_files(spark: SparkSession, source: str, output: str | None = None, lake: str | None = None) -> DataFrame:
     """Unpack every feed and reviewed price list, announced or not, into one table per sheet with file and row number.
 
@@ -233,18 +223,19 @@ def _announced_files(objects: DataFrame, lake: str | None) -> DataFrame:
     )
     is_usable = F.col("problem").isNull() & F.col("seconds").isNotNull() & (path == marker_path(vendor, time))
     return (
-        markers.where(~F.col("submission_type").eqNullSafe(REVIEW))
+        markers.where(F.col("problem").isNotNull() | (F.col("submission_type") != REVIEW))
         .withColumnRenamed("object_path", "marker_path")
         .withColumn("seconds", path_time_seconds(time))
         .select(path, vendor, "seconds", F.explode_outer(F.when(is_usable, files)).alias("object_path"))
+        .withColumn("vendor", F.when(F.col("object_path").isNotNull(), vendor))
     )
 
 
 def _feed_statuses(announced: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Each feed's `status`: 'unusable_marker', 'missing_file', 'unreadable', 'unknown_layout' or else 'parsed'."""
+    """Each feed's `status`: 'bad_marker', 'missing_file', 'unreadable', 'unknown_layout' or else 'parsed'."""
     status = F.col("status")
     worst = (
-        F.when(F.count("object_path") == 0, "unusable_marker")
+        F.when(F.count("object_path") == 0, "bad_marker")
         .when(F.bool_or(status.isNull()), "missing_file")
         .when(F.bool_or(status == "unreadable"), "unreadable")
         .when(F.bool_or(status == "unknown_layout"), "unknown_layout")
@@ -254,10 +245,11 @@ def _feed_statuses(announced: DataFrame, statuses: DataFrame) -> DataFrame:
     return files.groupBy("marker_path", "vendor", "seconds").agg(worst.alias("status"))
 
 
-def _row_violations(rows: DataFrame, vendors: DataFrame, codes: CodeLists) -> DataFrame:
-    """Where feed rows break the rules for forms. The vendor is whoever sent the feed, whatever its cells say.
+def _with_row_violations(rows: DataFrame, vendors: DataFrame, codes: CodeLists) -> DataFrame:
+    """Add the `violations` of the rules for forms that concern each row. The vendor is whoever sent the feed.
 
-    Each row is checked as a form that holds nothing else, so no product's rows need to be gathered.
+    Each row is checked as a form that holds nothing else, so no product's rows need to be gathered. An item row
+    therefore always lacks prices, until it meets those of its product.
     """
     is_item, is_price = F.col("sheet") == ITEM_MASTER.name, F.col("sheet") == PRICING.name
     is_description = F.col("sheet") == DESCRIPTIONS.sheet_name
@@ -271,43 +263,120 @@ def _row_violations(rows: DataFrame, vendors: DataFrame, codes: CodeLists) -> Da
     for cells in (HEADER_CELLS, *METHOD_CELLS.values()):
         fields |= {field: F.when(is_price, F.array(_cell(PRICING, column))) for column, field in cells.items()}
     fields["level_pricing_method"] = F.array(codes.code("pricing_method", _cell(PRICING, "pricing_method")))
+    # Every Pricing row is a level in use, as a form's is once a price holds even white space.
+    fields["level_td_price"] = F.array(F.concat(_cell(PRICING, "pricing_amount"), F.lit(" ")))
 
-    checked = with_violations(rows.where(is_item | is_description | is_price).withColumns(fields), vendors, codes)
-    violations = violation_rows(checked, "marker_path", "sku", "sheet", "row_no")
-    concerns_the_product = F.col("field_name").isin("vendor_name", "sku")
-    return (
-        violations.where(~F.col("check_name").isin("no_levels", "none_used") & (is_item | ~concerns_the_product))
-        .drop("error_no", "level_no", "message")
-    )
+    def concerns_the_row(violation: Column) -> Column:
+        return is_item | (violation["level_no"] > 0) | (violation["field_name"] == "desc_value")
 
+    def located(violation: Column) -> Column:
+        return violation.withField("sheet", F.col("sheet")).withField("sheet_row_no", F.col("row_no"))
 
-def _judge_products(rows: DataFrame, violations: DataFrame) -> DataFrame:
-    """A row per feed and SKU with its `outcome`, and a digest of its `content` that ignores the order of rows."""
-    sheet = F.col("sheet")
-    errors = violations.groupBy("marker_path", "sku").agg(F.count("*").alias("errors"))
-    outcome = (
-        F.when(F.col("sku") == "", "no_sku")
-        .when(F.col("item_rows") == 0, "no_item")
-        .when(F.col("item_rows") > 1, "duplicate_sku")
-        .when(F.col("errors") > 0, "invalid")
-        .when(F.col("price_rows") == 0, "no_prices")
-        .otherwise("accepted")
-    )
-    return (
-        rows.groupBy("marker_path", *PRODUCT_KEY, "seconds")
+    checked = with_violations(rows.withColumns(fields), vendors, codes)
+    own = F.transform(F.filter("violations", concerns_the_row), located)
+    return checked.select(*rows.columns, own.alias("violations"))
+
+
+def _judge_products(rows: DataFrame, vendors: DataFrame, codes: CodeLists) -> DataFrame:
+    """A row per Item_Master row with the `violations` and `outcome` of the product it makes with its SKU's other rows.
+
+    It also has their numbers, `detail_rows` and `price_rows`, and a digest of the `content` that ignores their order.
+    """
+    key, row_no, violations = ["marker_path", "sku"], F.col("row_no"), F.col("violations")
+    is_item, is_price = F.col("sheet") == ITEM_MASTER.name, F.col("sheet") == PRICING.name
+    content = F.xxhash64("sheet", F.array_join("cells", "\x1f")).cast("decimal(28,0)")
+    checked = materialize(_with_row_violations(rows, vendors, codes).withColumn("content", content).drop("cells"))
+    products = Groups.of(checked, *key)
+
+    def on_its_level(violation: Column) -> Column:
+        return violation.withField("level_no", F.when(is_price, F.col("prices_before") + 1).otherwise(0).cast("int"))
+
+    in_order = F.struct(is_price, row_no, F.transform(violations, on_its_level).alias("violations"))
+    shared = (
+        products.in_order(
+            checked.where(~is_item & (F.col("sku") != "")),
+            ["sheet", "row_no"],
+            lambda own, timeline: timeline.before(own, prices_before=total(is_price.cast("int"))),
+        )
+        .groupBy(*key)
         .agg(
-            F.count_if(sheet == ITEM_MASTER.name).alias("item_rows"),
-            F.count_if((sheet == PRICING.name) & (_cell(PRICING, "pricing_type") != "")).alias("price_rows"),
-            F.sum(F.xxhash64(sheet, F.array_join("cells", "\x1f")).cast("decimal(28,0)")).alias("content"),
+            F.count_if(~is_price).alias("detail_rows"),
+            F.count_if(is_price).alias("price_rows"),
+            F.sum("content").alias("shared_content"),
+            F.sort_array(F.collect_list(F.when(F.size(violations) > 0, in_order)))["violations"].alias("shared"),
         )
-        .join(errors, ["marker_path", "sku"], "left")
-        .select("marker_path", *PRODUCT_KEY, "seconds", "content", outcome.alias("outcome"))
     )
 
+    unpriced = F.filter(violations, lambda found: (found["check_name"] == "no_levels") & (F.col("price_rows") == 0))
+    of_the_item = F.filter(violations, lambda found: found["check_name"] != "no_levels")
+    items = materialize(
+        checked.where(is_item)
+        .join(shared.hint("rebalance"), key, "left")
+        .fillna(0, ["detail_rows", "price_rows", "shared_content"])
+        .withColumn("violations", F.concat(of_the_item, F.coalesce(F.flatten("shared"), F.array()), unpriced))
+        .withColumn("content", F.col("content") + F.col("shared_content"))
+        .select("marker_path", row_no, *PRODUCT_KEY, "seconds", "content", "detail_rows", "price_rows", violations)
+    )
+    is_valid = F.size(violations) == 0
+    outcome = F.when(~is_valid, "invalid").when(row_no > F.col("first_valid"), "duplicate_sku").otherwise("accepted")
+    ranked = products.with_totals(items, first_valid=F.min(F.when(is_valid, row_no)))
+    return materialize(ranked.withColumn("outcome", outcome).drop("first_valid"))
+
+
+class _Judged(NamedTuple):
+    """All `feeds` with their status, the `rows` of the parsed ones, and the `products` that these make."""
+
+    feeds: DataFrame
+    rows: DataFrame
+    products: DataFrame
+
+    def verdicts(self) -> DataFrame:
+        errors = F.size("violations").alias("error_count"), errors_text().alias("errors")
+        return self.products.select("marker_path", "row_no", *PRODUCT_KEY, "outcome", *errors)
+
+    def violations(self) -> DataFrame:
+        return violation_rows(self.products, "marker_path", "row_no", *PRODUCT_KEY)
+
+
+def _judge_feeds(spark: SparkSession, source: str, lake: str | None, done: DataFrame | None = None) -> _Judged:
+    """Read and validate the feeds that markers announce, but for those whose `marker_path` is `done`."""
+    vendors = spark.read.schema(schemas.VENDOR_REGISTRY).parquet(f"{source}/vendor_registry.parquet")
+    code_lists = spark.read.schema(schemas.CODE_LISTS).parquet(f"{source}/code_lists.parquet")
+    objects = _landed_files(spark, source, lake)
+    markers = objects.where(F.col("object_path").startswith(MARKERS))
+    if done is not None:
+        markers = markers.join(done.select(F.col("marker_path").alias("object_path")), "object_path", "left_anti")
+
+    announced = materialize(_announced_files(markers, lake))
+    chosen = objects.join(beside_content(announced.select("object_path")), "object_path", "left_semi")
+    statuses, rows = unpack(timed_feed_files(chosen), lake)
+    feeds = materialize(_feed_statuses(announced, statuses))
+    whole = beside_content(announced.join(feeds.where(F.col("status") == "parsed"), "marker_path", "left_semi"))
+    rows = materialize(rows.join(whole, "object_path").drop("object_path"))
+    registry, codes = beside_content(vendors.select("vendor")), CodeLists.load(code_lists, *ENFORCED_LISTS)
+    return _Judged(feeds, rows, _judge_products(rows, registry, codes))
+
+
+def validate_feed_products(
+    spark: SparkSession, source: str, output: str | None = None, lake: str | None = None
+) -> DataFrame:
+    """Write and return the `verdicts` on all products of the parsed feeds, and list their `violations` in words.
+
+    A product is an Item_Master row with all rows of its feed that have its SKU. It is judged like a form sent at the
+    feed's time, whose price levels are its Pricing rows. Of a feed's valid products with one SKU the first is
+    'accepted' and the others are 'duplicate_sku'. A violation names the `sheet` and `sheet_row_no` to correct.
+    """
+    with scratch_space(), new_run(spark, output) as run:
+        judged = _judge_feeds(spark, source, lake)
+        tables = {"verdicts": judged.verdicts(), "violations": judged.violations()}
+        in_parallel(spark, (partial(table.write.parquet, f"{run}/{name}") for name, table in tables.items()))
+    return spark.read.parquet(f"{run}/verdicts")
+
 
 def _merge_products(accepted: DataFrame, rows: DataFrame, store: Store, commit: Commit) -> None:
     """Make each product's latest version the current one. Its rows are written only if they differ from those held."""
-    key, version = list(PRODUCT_KEY), F.struct("seconds", "marker_path", "content")
+    key = list(PRODUCT_KEY)
+    version = F.struct("seconds", "marker_path", "row_no", "content", "detail_rows", "price_rows")
     newest = accepted.groupBy(*key).agg(F.max(version).alias("new")).withColumn("rows_from", F.col("new.marker_path"))
     if "products" in store:
         held = store.matching("products", accepted.select(*key))
@@ -318,10 +387,11 @@ def _merge_products(accepted: DataFrame, rows: DataFrame, store: Store, commit:
             .where(F.col("old").isNull() | (F.col("old") < F.col("new")))
             .withColumn("rows_from", F.coalesce(unchanged_rows, "rows_from"))
         )
-    newest = commit.upsert("products", newest.select(*key, "new.*", "rows_from"), key)
+    newest = commit.upsert("products", newest.select(*key, "new.*", "rows_from"), key, bucket_by=key)
 
     changed = newest.where(F.col("rows_from") == F.col("marker_path"))
-    rows = materialize(rows.join(changed, ["marker_path", "sku"], "left_semi"))
+    rows = rows.join(changed.select("marker_path", "sku", F.col("row_no").alias("item_row")), ["marker_path", "sku"])
+    rows = materialize(rows.where((F.col("sheet") != ITEM_MASTER.name) | (F.col("row_no") == F.col("item_row"))))
     tables = {sheet.name: _sheet_table(rows, sheet, "marker_path", "row_no", *key) for sheet in SHEETS}
     in_parallel(store.spark, (partial(commit.append, name, table) for name, table in tables.items()))
 
@@ -331,75 +401,105 @@ def parse_landed_feeds(
 ) -> DataFrame:
     """Read the feeds that markers announce, validate their products and merge them into the eight catalog tables.
 
-    A product's latest valid version replaces all its rows; read the result with `merged_catalog`. Other products go to
-    `quarantine`, and the rules that their rows break to `violations`. A feed with a missing, damaged or foreign file
-    is left out whole and tried again next time; a parsed one isn't opened again. Returns a status row for every feed.
+    A product's latest accepted version replaces all its rows; read the result with `merged_catalog`. Other products
+    go to `quarantine` with their `violations`, and rows without a product to `orphans`. A feed with a bad marker or a
+    missing, damaged or foreign file goes to `unusable_feeds` and is tried again next time; a parsed one isn't opened
+    again. Returns every feed's status, the outcomes of its products, and how many of its rows are still current.
     """
-    vendors = spark.read.schema(schemas.VENDOR_REGISTRY).parquet(f"{source}/vendor_registry.parquet")
-    code_lists = spark.read.schema(schemas.CODE_LISTS).parquet(f"{source}/code_lists.parquet")
-    codes, store = CodeLists.load(code_lists, *ENFORCED_LISTS), Store(spark, output)
-    is_parsed, is_accepted = F.col("status") == "parsed", F.col("outcome") == "accepted"
+    store, outcome, is_parsed = Store(spark, output), F.col("outcome"), F.col("status") == "parsed"
+    outcomes = ("accepted", "invalid", "duplicate_sku")
 
     with scratch_space(), store.commit() as commit:
-        objects = _all_files(spark, source, lake)
-        markers = objects.where(F.col("object_path").startswith(MARKERS))
-        if "feeds" in store:
-            done = store["feeds"].where(is_parsed).select(F.col("marker_path").alias("object_path"))
-            markers = markers.join(done, "object_path", "left_anti")
-        announced = materialize(_announced_files(markers, lake))
-        chosen = objects.join(beside_content(announced.select("object_path")), "object_path", "left_semi")
-        statuses, rows = unpack(chosen, lake)
-        feeds = materialize(_feed_statuses(announced, statuses))
-
-        whole = beside_content(announced.join(feeds.where(is_parsed), "marker_path", "left_semi"))
-        rows = materialize(rows.join(whole, "object_path"))
-        violations = commit.append("violations", _row_violations(rows, vendors, codes))
-        judged = materialize(_judge_products(rows, violations))
-        commit.append("quarantine", judged.where(~is_accepted).drop("seconds", "content"))
-        _merge_products(judged.where(is_accepted), rows, store, commit)
-
-        counts = judged.groupBy("marker_path").agg(
-            F.count_if(is_accepted).alias("accepted_products"), F.count_if(~is_accepted).alias("rejected_products")
+        judged = _judge_feeds(spark, source, lake, store["feeds"].where(is_parsed) if "feeds" in store else None)
+        _merge_products(judged.products.where(outcome == "accepted"), judged.rows, store, commit)
+
+        listed = judged.products.where(F.col("sku") != "").select("marker_path", "sku").distinct().hint("rebalance")
+        others = judged.rows.where(F.col("sheet") != ITEM_MASTER.name).drop("seconds")
+        orphans = commit.append("orphans", others.join(listed, listed.columns, "left_anti"))
+        counts = (
+            judged.products.select("marker_path", outcome)
+            .unionByName(orphans.select("marker_path", F.lit("orphan_rows").alias("outcome")))
+            .groupBy("marker_path")
+            .agg(*(F.count_if(outcome == name).alias(name) for name in (*outcomes, "orphan_rows")))
+        )
+        writes = (
+            partial(commit.upsert, "feeds", judged.feeds.join(counts, "marker_path", "left"), ["marker_path"]),
+            partial(commit.replace, "unusable_feeds", judged.feeds.where(~is_parsed).drop("seconds")),
+            partial(commit.append, "quarantine", judged.verdicts().where(outcome != "accepted")),
+            partial(commit.append, "violations", judged.violations()),
         )
-        commit.upsert("feeds", feeds.join(counts, "marker_path", "left"), ["marker_path"])
+        in_parallel(spark, writes)
 
-    current = store["products"].groupBy("marker_path").agg(F.count("*").alias("current_products"))
-    report = store["feeds"].withColumn("submitted_at", F.timestamp_seconds("seconds")).drop("seconds")
-    return report.join(current, "marker_path", "left").fillna(0)
+    current = store["products"].groupBy("marker_path")
+    current = current.agg(
+        F.count("*").alias("current_items"),
+        F.sum("detail_rows").alias("current_details"),
+        F.sum("price_rows").alias("current_prices"),
+    )
+    return store["feeds"].drop("seconds").join(current, "marker_path", "left").fillna(0)
 
 
 def merged_catalog(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The eight tables of `parse_landed_feeds`, with only the current version of every product."""
+    """The eight tables of `parse_landed_feeds`, with only the current version of every product.
+
+    A row names the feed and the place that it was read from. Later feeds may have repeated the product unchanged.
+    """
     store = Store(spark, output)
     current = store["products"].select(F.col("rows_from").alias("marker_path"), "sku")
     return {sheet.name: store[sheet.name].join(current, current.columns, "left_semi") for sheet in SHEETS}
 
 
+def _newest_readable(objects: DataFrame, lake: str | None) -> tuple[DataFrame, DataFrame]:
+    """Each vendor's reviews down to the first that can be read, with `status` and `skipped_newer`, and their rows.
+
+    A vendor's latest review is opened first, and older ones, in ever larger numbers, only while none could be read.
+    """
+    reviews = materialize(timed_feed_files(objects.select("object_path")).where(F.col("is_review")))
+    waiting = Groups.of(reviews, "vendor").in_order(
+        reviews, ["seconds"], lambda own, timeline: timeline.after(own, skipped_newer=total(F.lit(1)))
+    )
+    waiting, age, is_read = materialize(waiting), F.col("skipped_newer"), F.col("status") == "read"
+    opened, contents, reach = [], [], 1
+    while not opened or not waiting.isEmpty():
+        due = beside_content(waiting.where(age < reach).select("object_path", "vendor", age))
+        statuses, rows = unpack(objects.join(due, "object_path", "left_semi"), lake)
+        opened.append(statuses.join(due, "object_path"))
+        contents.append(rows)
+        served = opened[-1].where(is_read).select("vendor").distinct().hint("rebalance")
+        waiting = materialize(waiting.where(age >= reach).join(served, "vendor", "left_anti"))
+        reach *= FALLBACK_FACTOR
+
+    opened = reduce(DataFrame.unionByName, opened)
+    chosen = opened.where(is_read).groupBy("vendor").agg(F.min(age).alias("chosen")).hint("rebalance")
+    needed = opened.join(chosen, "vendor", "left").where(F.col("chosen").isNull() | (age <= F.col("chosen")))
+    return needed.drop("chosen"), reduce(DataFrame.unionByName, contents)
+
+
 def load_reviewed_pricing(
     spark: SparkSession, source: str, output: str | None = None, lake: str | None = None
 ) -> DataFrame:
-    """Load each vendor's latest reviewed workbook from the silver layer as its typed `approved_prices`.
+    """Write and return the `approved_prices`: each vendor's latest readable reviewed workbook, with real types.
 
-    `reviews` lists those workbooks. A vendor whose latest one can't be used has no approved prices: an older list has
-    been withdrawn and must not stand in for it. Returns the prices with their workbook's status, and one row without
-    a price for each vendor that has none.
+    A review is the whole list, even if it is empty. A row is `in_force` if it is the last of its price line and no
+    deletion. `reviews` has the status of the workbooks that were used or skipped as unusable, `quarantine` the rows
+    without a SKU, and `lost_values` the cells that are no number or date.
     """
+    place = ["vendor", "review_path", "skipped_newer", "row_no"]
     with scratch_space(), new_run(spark, output) as run:
-        objects = _all_files(spark, source, lake)
-        latest = beside_content(
-            timed_feed_files(objects.select("object_path"))
-            .where(F.col("is_review"))
-            .groupBy("vendor")
-            .agg(F.max_by("object_path", "seconds").alias("object_path"))
-        )
-        statuses, rows = unpack(objects.join(latest, "object_path", "left_semi"), lake)
-        statuses.join(latest, "object_path").write.parquet(f"{run}/reviews")
-        prices = _sheet_table(rows.join(latest, "object_path"), PRICING, "object_path", "row_no", "vendor")
-        typed_prices(prices, ["object_path", "row_no"]).write.parquet(f"{run}/approved_prices")
-
-    reviews, prices = spark.read.parquet(f"{run}/reviews"), spark.read.parquet(f"{run}/approved_prices")
-    report = reviews.join(prices, ["vendor", "object_path"], "left")
-    return report.withColumn("lost_values", F.array_size("lost")).drop("data_rows", "lost")
+        reviews, rows = _newest_readable(_landed_files(spark, source, lake), lake)
+        reviews.withColumnRenamed("object_path", "review_path").write.parquet(f"{run}/reviews")
+        used = beside_content(spark.read.parquet(f"{run}/reviews").where(F.col("status") == "read"))
+        prices = materialize(_sheet_table(rows.join(used, F.col("object_path") == used.review_path), PRICING, *place))
+        prices.where(F.col("sku") == "").write.parquet(f"{run}/quarantine")
+
+        prices = prices.where(F.col("sku") != "")
+        in_force = (F.col("row_no") == F.col("last_row")) & (F.col("pricing_change_type") != "D")
+        lines = Groups.of(prices, *PRICE_LINE_KEY).with_totals(prices, last_row=F.max("row_no"))
+        typed = materialize(typed_prices(lines.withColumn("in_force", in_force), [*place[1:], "in_force"]))
+        typed.select("vendor", "review_path", "row_no", F.inline("lost")).write.parquet(f"{run}/lost_values")
+        approved = typed.select(*place, *PRICING.columns[1:], F.size("lost").alias("lost_values"), "in_force")
+        approved.write.parquet(f"{run}/approved_prices")
+    return spark.read.parquet(f"{run}/approved_prices")
 
 
 def feed_change_log(spark: SparkSession, source: str, output: str | None = None, lake: str | None = None) -> DataFrame:
@@ -433,7 +533,8 @@ def feed_change_log(spark: SparkSession, source: str, output: str | None = None,
 
         files = beside_content(announced.join(feeds, "marker_path").select("object_path", marker, "next_marker"))
         (
-            rows.join(files, "object_path")
+            rows.where(F.col("sku") != "")
+            .join(files, "object_path")
             .select("sku", sheet, content.alias("content"), F.posexplode(F.array(marker, "next_marker")))
             .where(F.col("col").isNotNull())
             .groupBy(F.col("col").alias("marker_path"), "sku", sheet, "content")

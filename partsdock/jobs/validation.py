@@ -308,7 +308,9 @@ def _message(violation: Column) -> Column:
     return F.concat(place, F.lit(": "), F.printf(wording, violation["field_name"], trimmed(violation["value"])))
 
 
-def _errors() -> Column:
+def errors_text() -> Column:
+    """A row's `violations` as `level:field:check`, joined by semicolons."""
+
     def spelled(violation: Column) -> Column:
         return F.concat_ws(":", violation["level_no"].cast("string"), violation["field_name"], violation["check_name"])
 
@@ -319,14 +321,12 @@ def violation_rows(checked: DataFrame, *place: str) -> DataFrame:
     """A row per violation, after the columns that name its `place`. `error_no` is its order, from 1."""
     # An outer explode keeps the optimizer from adding an emptiness filter, which would run all rules a second time.
     exploded = checked.select(*place, F.posexplode_outer("violations").alias("pos", "violation"))
-    return exploded.where(F.col("pos").isNotNull()).select(
-        *place,
-        (F.col("pos") + 1).alias("error_no"),
-        "violation.level_no",
-        "violation.field_name",
-        "violation.check_name",
-        trimmed("violation.value").alias("bad_value"),
-        _message(F.col("violation")).alias("message"),
+    return (
+        exploded.where(F.col("pos").isNotNull())
+        .withColumns({"error_no": F.col("pos") + 1, "message": _message(F.col("violation"))})
+        .select(*place, "error_no", "violation.*", "message")
+        .withColumn("value", trimmed("value"))
+        .withColumnRenamed("value", "bad_value")
     )
 
 
@@ -336,7 +336,7 @@ def verdicts(checked: DataFrame) -> DataFrame:
         "submission_id",
         (F.size("violations") == 0).alias("ok"),
         F.size("violations").alias("error_count"),
-        _errors().alias("errors"),
+        errors_text().alias("errors"),
         _message(F.get("violations", 0)).alias("first_message"),
     )
 
@@ -344,7 +344,7 @@ def verdicts(checked: DataFrame) -> DataFrame:
 def judge(forms: DataFrame, vendors: DataFrame, codes: CodeLists, *carried: Column | str) -> DataFrame:
     """Reduce each form to its owner, `ok`, `errors` and the `carried` expressions: all that later shuffles need."""
     checked = with_violations(forms.withColumn("carried", F.struct(*owner_columns(), *carried)), vendors, codes)
-    return checked.select("carried.*", (F.size("violations") == 0).alias("ok"), _errors().alias("errors"))
+    return checked.select("carried.*", (F.size("violations") == 0).alias("ok"), errors_text().alias("errors"))
 
 
 def broken_rules(checked: DataFrame, *carried: Column | str) -> DataFrame:

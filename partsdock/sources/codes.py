@@ -75,6 +75,7 @@ class CodeLists:
         return F.coalesce(_translated(text, labels), text)
 
     def code(self, list_name: str, text: Column) -> Column:
-        """The code whose label is `text`; any other text is taken as a code already."""
-        codes = {label: code for name, code, label in self.entries if name == list_name and label is not None}
+        """The least code whose label is `text`; empty or any other text is taken as a code already."""
+        labelled = ((label, code) for name, code, label in self.entries if name == list_name and label)
+        codes = dict(sorted(labelled, reverse=True))
         return F.coalesce(_translated(text, codes), text)

@@ -4,18 +4,29 @@ import io
 import json
 import zipfile
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
 from xml.sax.saxutils import escape
 
 import pytest
 
-from partsdock.jobs import feeds
-from partsdock.model import PRICE_LINE_KEY, PRICING, SHEET_NUMBERS, SHEETS
+from partsdock.jobs import feeds, validation
+from partsdock.jobs.pricing import HEADER_CELLS, METHOD_CELLS
+from partsdock.model import (
+    DESCRIPTIONS,
+    FORM_LISTS,
+    ITEM_FIELDS,
+    LEVEL_LISTS,
+    PRICE_LINE_KEY,
+    PRICING,
+    SHEET_NUMBERS,
+    SHEETS,
+)
+from partsdock.sources.codes import STANDARD_METHODS
 from partsdock.sources.lake import Lake
 from partsdock.sources.store import Store
-from tests.support import add_rows, bag, lake_objects, write_tables
+from tests.support import add_rows, bag, lake_objects, read_rows, write_tables
 from tests.test_functions import as_money
 
 MAY, JUNE, JULY, AUGUST = (f"2025-{month:02}-01_00-00-00" for month in (5, 6, 7, 8))
@@ -172,15 +183,19 @@ def test_feeds_are_validated_and_the_latest_version_of_a_product_stays(spark, tm
         | feed("Bolt & Co", MAY, product=products, pricing=workbook(Sheet1=[PRICE_HEADINGS]))
         | feed("Bolt & Co", JUNE, product=products[:-20], pricing=prices)
         | feed("Bolt & Co", JULY, product=products)
+        | feed("Bolt & Co", AUGUST, unified=b"PK\x03\x04\xff")
         | {f"bronze/raw/notifymarker/Cut_{JUNE}.json": b'{"vendor": '}
+        | {f"bronze/raw/notifymarker/Half_{JUNE}.json": b'{"vendor": "Half", "submission_type": "pricing_review"}'}
+        | feed("Sub/folder", JUNE, unified=unified(a=1))
     )
-    older = feed("Bolt & Co", AUGUST, unified=b"PK\x03\x04\xff") | feed("Acme", JUNE, product=b"replaced")
-    source = write_tables(tmp_path, landed_files=lake_objects(landed), lake_objects=lake_objects(older))
+    source = write_tables(tmp_path, landed_files=lake_objects(landed))
     report = feeds.parse_landed_feeds(spark, source, tmp_path / "out").orderBy("marker_path")
-    assert [(row.status, row.accepted_products, row.rejected_products) for row in report.collect()] == [
-        ("parsed", 2, 6),
-        *((status, 0, 0) for status in ("unknown_layout", "unreadable", "missing_file", "unreadable")),
-        ("unusable_marker", 0, 0),
+    nothing = (0,) * 7
+    assert [row[1:] for row in report.collect()] == [
+        ("Acme", "parsed", 3, 3, 1, 2, 3, 2, 3),
+        *(("Bolt & Co", status, *nothing) for status in ("unknown_layout", "unreadable", "missing_file", "unreadable")),
+        *[(None, "bad_marker", *nothing)] * 2,
+        ("Sub/folder", "missing_file", *nothing),
     ]
 
     late = feed("Acme", JULY, unified=unified(moved=8)) | feed("Acme", MAY, unified=unified(kept=7))
@@ -189,42 +204,88 @@ def test_feeds_are_validated_and_the_latest_version_of_a_product_stays(spark, tm
         report = feeds.parse_landed_feeds(spark, source, tmp_path / "out")
     catalog, store = feeds.merged_catalog(spark, tmp_path / "out"), Store(spark, tmp_path / "out")
     assert bag(catalog["Pricing"].select("vendor", "sku", "pricing_amount", "effective_date")) == bag(
-        [("Acme", "moved", "8", "2026-01-01"), ("Acme", "kept", "9", "2026-01-01")]
+        ("Acme", sku, amount, "2026-01-01") for sku, amount in [("moved", "8"), ("kept", "9"), ("twice", "9")]
     )
     assert bag(catalog["Attributes"].select("sku", "attribute_name")) == bag([("kept", "Color")])
-    assert {row.marker_path[-24:-5] for row in report.collect() if row.current_products} == {JUNE, AUGUST}
-    assert store["Pricing"].count() == 3
+    assert bag(catalog["Item_Master"].select("sku", "row_no")) == bag([("moved", 2), ("kept", 2), ("twice", 4)])
+    current = {row.marker_path[-24:-5]: row[-3:] for row in report.collect() if row.current_items}
+    assert current == {JUNE: (2, 1, 2), AUGUST: (1, 0, 1)}
+    assert (store["Pricing"].count(), store["unusable_feeds"].count()) == (4, 7)
     assert dict(store["quarantine"].select("sku", "outcome").collect()) == {
         "bad": "invalid",
         "past": "invalid",
         "twice": "duplicate_sku",
-        "free": "no_prices",
-        "stray": "no_item",
-        "": "no_sku",
+        "free": "invalid",
     }
-    assert bag(store["violations"].select("sku", "sheet", "row_no", "check_name", "bad_value")) == bag(
-        [("bad", "Item_Master", 3, "not_listed", "maybe"), ("past", "Pricing", 8, "in_past", "2000-01-01")]
+    assert bag(store["orphans"].select("sku", "sheet", "row_no")) == bag([("stray", "Pricing", 6), ("", "Pricing", 7)])
+    assert bag(store["violations"].select("sku", "sheet", "sheet_row_no", "check_name", "bad_value")) == bag(
+        [
+            ("bad", "Item_Master", 3, "not_listed", "maybe"),
+            ("past", "Pricing", 8, "in_past", "2000-01-01"),
+            ("free", "Item_Master", 7, "no_levels", ""),
+        ]
+    )
+
+
+def test_a_product_is_judged_across_its_sheets_with_errors_in_the_order_of_a_form(
+    spark, tmp_path, published, either_scale
+):
+    book = workbook(
+        Pricing=[PRICE_HEADINGS, price("a", 1), price("b", 1), [None, "a"], price("a", "call"), price("", "call")],
+        Descriptions=[["SKU", "Description Code", "Description Value"], *[[sku, "DES", "x" * 41] for sku in "aac"]],
+        Item_Master=[["Part Number", "HazmatFlag"], ["a", "?"], ["b", "?"], ["b"], ["b", "Y"], ["c"], [None, "N"]],
     )
+    landed = feed("Acme", JUNE, unified=book) | feed("Nobody", JUNE, unified=unified(z=1))
+    source = write_tables(tmp_path, landed_files=lake_objects(landed))
+    too_long = "0:desc_value:too_long"
+    blank_level = "2:level_type:required;2:level_pricing_method:required;2:level_currency:required"
+    of_a = f"0:hazmat_flag:not_listed;{too_long};{too_long};{blank_level};3:level_db_base_price:not_numeric"
+    assert [row[1:] for row in sorted(feeds.validate_feed_products(spark, source, tmp_path / "out").collect())] == [
+        (2, "Acme", "a", "invalid", 7, of_a),
+        (3, "Acme", "b", "invalid", 1, "0:hazmat_flag:not_listed"),
+        (4, "Acme", "b", "accepted", 0, ""),
+        (5, "Acme", "b", "duplicate_sku", 0, ""),
+        (6, "Acme", "c", "invalid", 2, f"{too_long};0:level_type:no_levels"),
+        (7, "Acme", "", "invalid", 2, "0:sku:required;0:level_type:no_levels"),
+        (2, "Nobody", "z", "invalid", 1, "0:vendor_name:not_listed"),
+    ]
+    last = published(tmp_path / "out", "violations").where("error_no = 7").first()
+    assert (last.sheet, last.sheet_row_no) == ("Pricing", 5)
+    assert last.message == 'Price level 3: level_db_base_price "call" is not a number.'
 
 
-def test_only_the_latest_review_counts_and_every_vendor_is_reported(spark, tmp_path):
-    old, new = (workbook(Pricing=[PRICE_HEADINGS, price("a", amount), price("b", "call")]) for amount in (1, 2.5))
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_the_latest_readable_review_is_the_whole_price_list(spark, tmp_path, published, in_folder):
+    old = workbook(Pricing=[PRICE_HEADINGS, price("old", 1)])
+    withdrawn = [*price("c", 4)[:-1], "D"]
+    rows = [price("a", 2), price("b", "call"), price("a", 2.5), price("", 3), price("c", 4)[:-1], withdrawn]
     reviews = {
         path_of("review", JUNE): old,
-        path_of("review", JULY): new,
+        path_of("review", JULY): workbook(Pricing=[[*PRICE_HEADINGS[:-1], "Pricing Change Type"], *rows]),
+        path_of("review", MAY, "Bolt & Co"): workbook(Pricing=[PRICE_HEADINGS, price("older", 1)]),
         path_of("review", JUNE, "Bolt & Co"): old,
-        path_of("review", JULY, "Bolt & Co"): b"",
+        **{path_of("review", f"2025-07-{day}_00-00-00", "Bolt & Co"): b"" for day in range(10, 20)},
         path_of("review", JULY, "Cog"): workbook(Sheet1=[PRICE_HEADINGS]),
+        path_of("review", JUNE, "Emptied"): old,
+        path_of("review", JULY, "Emptied"): workbook(Pricing=[PRICE_HEADINGS]),
     }
-    approved = feeds.load_reviewed_pricing(spark, write_tables(tmp_path, landed_files=lake_objects(reviews)))
-    assert bag(approved.select("vendor", "status", "sku", "pricing_amount", "effective_date", "lost_values")) == bag(
+    source, output = write_tables(tmp_path, landed_files=lake_objects(reviews)), tmp_path / "out"
+    Lake(spark, tmp_path / "lake").put(spark.read.parquet(f"{source}/landed_files.parquet"))
+    approved = feeds.load_reviewed_pricing(spark, source, output, tmp_path / "lake" if in_folder else None)
+    assert bag(approved.select("vendor", "skipped_newer", "sku", "pricing_amount", "lost_values", "in_force")) == bag(
         [
-            ("Acme", "read", "a", Decimal("2.5"), date(2026, 1, 1), 0),
-            ("Acme", "read", "b", None, date(2026, 1, 1), 1),
-            ("Bolt & Co", "unreadable", None, None, None, None),
-            ("Cog", "unknown_layout", None, None, None, None),
+            ("Acme", 0, "a", Decimal(2), 0, False),
+            ("Acme", 0, "b", None, 1, True),
+            ("Acme", 0, "a", Decimal("2.5"), 0, True),
+            *[("Acme", 0, "c", Decimal(4), 0, False)] * 2,
+            ("Bolt & Co", 10, "old", Decimal(1), 0, True),
         ]
     )
+    assert approved.first().effective_date == date(2026, 1, 1)
+    skipped = published(output, "reviews").where("status != 'read'").select("vendor", "status")
+    assert bag(skipped) == {("Bolt & Co", "unreadable"): 10, ("Cog", "unknown_layout"): 1}
+    assert bag(published(output, "quarantine").select("vendor", "row_no")) == bag([("Acme", 5)])
+    assert bag(published(output, "lost_values").drop("review_path")) == bag([("Acme", 3, "pricing_amount", "call")])
 
 
 @pytest.fixture(scope="module")
@@ -248,6 +309,66 @@ def sample_feeds(spark, sample_data, sample_files) -> dict[str, list[tuple[str,
     return parsed
 
 
+def as_form(number: int, vendor: str, marker: str, item, own_rows: list) -> dict:
+    """The form that a vendor would have typed for a feed's product."""
+    cells = defaultdict(str, filled_cells(item)) | {"vendor": vendor}
+    form = {field: cells[column] for field, column, _ in ITEM_FIELDS} | {name: [] for name in FORM_LISTS}
+    codes = {label: code for code, label in STANDARD_METHODS.items()}
+    for row in own_rows:
+        cells, typed = defaultdict(str, filled_cells(row)), {}
+        if row.sheet == DESCRIPTIONS.sheet_name:
+            typed = {field: cells[column] for field, column in zip(DESCRIPTIONS.lists, DESCRIPTIONS.columns)}
+        elif row.sheet == PRICING.name:
+            method = codes.get(cells["pricing_method"], cells["pricing_method"])
+            typed = dict.fromkeys(LEVEL_LISTS, " ") | {"level_pricing_method": method}
+            typed |= {field: cells[column] for column, field in (HEADER_CELLS | METHOD_CELLS.get(method, {})).items()}
+        for field, value in typed.items():
+            form[field].append(value)
+    submitted_at = datetime.strptime(marker[-24:-5] + "Z", "%Y-%m-%d_%H-%M-%S%z")
+    return form | {"submission_id": number, "batch_id": 0, "submitted_at": submitted_at}
+
+
+def test_feed_products_fare_like_whole_forms_and_merge_feed_by_feed(spark, sample_data, sample_feeds, tmp_path):
+    source = str(sample_data / "sf0.01")
+    products = [
+        (vendor, marker, item, [row for row in rows if row.sku == item.sku != "" and row.sheet != "Item_Master"])
+        for vendor, own in sample_feeds.items()
+        for marker, rows in own
+        for item in rows
+        if item.sheet == "Item_Master"
+    ]
+    forms = [as_form(number, *product) for number, product in enumerate(products)]
+    typed = write_tables(tmp_path, product_forms=forms, vendor_registry=read_rows(source, "vendor_registry"))
+    verdicts = sorted(validation.validate_products(spark, typed).collect())
+
+    expected, counts, current = [], defaultdict(Counter), {}
+    for (vendor, marker, item, rows), verdict in zip(products, verdicts, strict=True):
+        is_repeat = current.get((vendor, item.sku), [None])[0] == marker
+        outcome = "invalid" if not verdict.ok else "duplicate_sku" if is_repeat else "accepted"
+        expected.append((marker, item.row_no, vendor, item.sku, outcome, verdict.error_count, verdict.errors))
+        counts[marker][outcome] += 1
+        if outcome == "accepted":
+            current[vendor, item.sku] = marker, rows
+    assert {row[4] for row in expected} == {"accepted", "invalid", "duplicate_sku"}
+    assert bag(feeds.validate_feed_products(spark, source)) == bag(expected)
+
+    for marker, rows in current.values():
+        counts[marker].update("current_prices" if row.sheet == "Pricing" else "current_details" for row in rows)
+        counts[marker]["current_items"] += 1
+    for marker, rows in (one for own in sample_feeds.values() for one in own):
+        listed = {row.sku for row in rows if row.sheet == "Item_Master" and row.sku}
+        counts[marker]["orphan_rows"] = sum(row.sheet != "Item_Master" and row.sku not in listed for row in rows)
+    report = feeds.parse_landed_feeds(spark, source)
+    for row in report.collect():
+        assert row[3:] == tuple(counts[row.marker_path][column] for column in report.columns[3:])
+
+
+def test_a_blank_sku_is_no_product_of_the_change_log(spark, tmp_path):
+    book = workbook(Item_Master=[["Part Number", "HazmatFlag"], ["a"], [None, "N"]], Pricing=[PRICE_HEADINGS])
+    source = write_tables(tmp_path, landed_files=lake_objects(feed("Acme", JUNE, unified=book)))
+    assert bag(feeds.feed_change_log(spark, source).select("sku", "change_kind")) == bag([("a", "added")])
+
+
 def test_the_change_log_equals_a_comparison_feed_by_feed(spark, sample_data, sample_feeds):
     def products_in(rows: list) -> dict[str, Counter]:
         contents = {row.sku: Counter() for row in rows if row.sku and row.sheet == "Item_Master"}
