@@ -3,8 +3,9 @@
 1. Documents with equal shingle sets are reduced to one set.
 2. Sets that own too many shingles alone are proven to have no partner, and leave.
 3. The others keep only shingles that some other set has, rarest first. Two similar sets then share an early one.
-4. Alike sets are gathered into blocks of bounded size, and blocks that share an early shingle are paired. In a crowd
-   of near copies, those close to its centre are provably all linked; they are counted and never meet each other.
+4. Alike sets are gathered into clans, which are cut into blocks of bounded size. In a crowd of near copies, those
+   close to its centre are provably all linked; they are counted and never meet each other. A set that shares an early
+   shingle with another clan also goes, alone, to that shingle's home. Homes are packed or cut into blocks too.
 5. A task joins two blocks. Its index lists are grouped by set size and ordered by position, so a probe skips the rest
    of a group at the first entry that stands too late. A set that is very like one already answered gets its overlaps
    from that one's, corrected for the few shingles in which the two differ.
@@ -21,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partsdock.llm.components import duplicate_groups
@@ -33,6 +34,7 @@ SIMILARITY_PERCENT = 80
 SCREEN_MARGIN_PERCENT = 10
 BLOCK_SHINGLES = 1 << 20
 SET_OVERHEAD_SHINGLES = 256
+HALLS_PER_BLOCK = 4
 
 _SETS = "doc_id long, size long, digest binary, shingles array<long>"
 
@@ -143,7 +145,7 @@ def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _place_crowds(anchored: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """The `block` of every set in a crowd, which is a group of one anchor that exceeds a block and is salted.
+    """The `clan` and `block` of every set in a crowd, which is a group of one anchor that exceeds a block.
 
     A crowd's centre holds the shingles that most of its sets have, and draws in all sets whose anchor is among them.
     Charge a set 100 for each shingle of the centre that it lacks and `percent` for each other shingle that it has. Two
@@ -175,7 +177,8 @@ def _place_crowds(anchored: DataFrame, percent: int, block_shingles: int) -> Dat
         .join(centres, "crowd")
         .withColumn("common", F.size(F.array_intersect("shared", "centre")))
         .withColumn("core", F.when(2 * cost <= (100 - percent) * whole, F.xxhash64("crowd")))
-        .select("node", "copies", "core", F.xxhash64("crowd", "core").alias("group"), load.alias("load"))
+        .withColumns({"clan": F.xxhash64("crowd"), "group": F.xxhash64("crowd", "core")})
+        .select("node", "copies", "core", "clan", "group", load.alias("load"))
     )
     totals = members.groupBy("group").agg(
         F.ceil(F.sum("load") / block_shingles).alias("pieces"),
@@ -184,6 +187,7 @@ def _place_crowds(anchored: DataFrame, percent: int, block_shingles: int) -> Dat
     )
     return members.join(beside_content(totals), "group").select(
         "node",
+        "clan",
         F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("pieces"))).alias("block"),
         "core",
         "other",
@@ -191,29 +195,30 @@ def _place_crowds(anchored: DataFrame, percent: int, block_shingles: int) -> Dat
     )
 
 
-def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks (low, high) between which a link is possible. A block may pair with itself.
+def _prefixes(blocks: DataFrame, percent: int) -> DataFrame:
+    """A row per set and early `shingle`, one that can be the first it shares with a partner of up to `largest_partner`.
 
-    If the first shingle that two sets share has `rest` shingles from it on in one of them, they overlap in at most
-    `rest`, which bounds the size of the partner. The smaller of two linked sets must allow one of its own size. The
-    blocks of a core look for partners as one party, which needn't meet itself.
+    If that shingle has `rest` shingles from it on in one of two sets, they overlap in at most `rest`.
     """
     prefix_length = F.size("shared") - F.floor((F.col("size") * percent + 99) / 100).cast("int") + 1
     rest = F.col("n_shared").cast("long") - F.col("position")
-    lists = materialize(
+    return (
         blocks.withColumns({"n_shared": F.size("shared"), "prefix": F.slice("shared", 1, prefix_length)})
-        .select("core", "block", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
-        .groupBy("shingle", F.coalesce("core", "block").alias("party"))
-        .agg(
-            (F.count_if(F.col("core").isNull()) > 1).alias("meets_itself"),
-            F.min("size").alias("smallest"),
-            F.max(F.floor(rest * (100 + percent) / percent) - F.col("size")).alias("largest_partner"),
-        )
+        .select("*", F.posexplode("prefix").alias("position", "shingle"))
+        .withColumn("largest_partner", F.floor(rest * (100 + percent) / percent) - F.col("size"))
     )
+
+
+def _block_pairs(lists: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The pairs of a clan's blocks (low, high) between which a link is possible. A block may pair with itself.
+
+    The smaller of two linked sets must allow a partner of its own size. The blocks of a core look for partners as one
+    party, which needn't meet itself.
+    """
     smaller = lists.where(F.col("smallest") <= F.col("largest_partner")).alias("a")
     pieces = materialize(blocks.select("core", "block").dropna().distinct())
     return (
-        smaller.join(lists.alias("b"), "shingle")
+        smaller.join(lists.alias("b"), ["shingle", "clan"])
         .where(F.col("a.smallest") <= F.col("b.largest_partner"))
         .where(F.col("b.smallest") <= F.col("a.largest_partner"))
         .where((F.col("a.party") != F.col("b.party")) | F.col("a.meets_itself"))
@@ -225,6 +230,58 @@ def _block_pairs(blocks: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _visits(prefixes: DataFrame, lists: DataFrame, block_shingles: int) -> DataFrame:
+    """Where sets meet those of other clans: `node`, its `block`, the pair (low, high), and its shingles `homed` there.
+
+    A shingle's home is named after its holder with the smallest hash, so shingles with much the same holders, such as
+    those of a stock paragraph, share one, and a set visits few homes however many sets there are. Small homes are
+    packed into halls, and a large hall is cut into blocks. There a crowd has blocks of its own, which needn't meet.
+    """
+    smallest, largest_partner, size = F.col("smallest"), F.col("largest_partner"), F.col("size")
+    # Written out, so that adaptive execution can split the join on a shingle that very many sets hold.
+    homes = materialize(
+        lists.groupBy("shingle")
+        .agg(
+            F.min("leader").alias("home"),
+            F.min(smallest).alias("least_size"),
+            F.max(largest_partner).alias("greatest_size"),
+            ((F.min("clan") < F.max("clan")) & F.bool_or(smallest <= largest_partner)).alias("may_link"),
+        )
+        .where(F.col("may_link"))
+    )
+    guest = ["node", F.when(F.col("clan") != F.col("block"), F.col("clan")).alias("crowd"), "load"]
+    calls = materialize(
+        prefixes.join(homes, "shingle")
+        .where((size <= F.col("greatest_size")) & (F.col("least_size") <= largest_partner))
+        .withColumn("load", F.col("n_shared") + SET_OVERHEAD_SHINGLES)
+        .groupBy("home", *guest)
+        .agg(F.collect_list("shingle").alias("homed"))
+    )
+    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_halls = max(HALLS_PER_BLOCK * (calls.agg(F.sum("load")).first()[0] or 0) // block_shingles, tasks)
+    guests = materialize(
+        calls.groupBy(F.pmod(F.xxhash64("home"), F.lit(n_halls)).alias("hall"), "node", "crowd", "load")
+        .agg(F.flatten(F.collect_list("homed")).alias("homed"))
+        .withColumn("side", F.xxhash64("hall", "crowd"))
+    )
+
+    first, n_blocks, whole_hall = F.col("first_block"), F.col("n_blocks"), Window.partitionBy("hall")
+    layout = beside_content(
+        guests.groupBy("hall", "side")
+        .agg(F.least(F.ceil(F.sum("load") / block_shingles), F.count("*")).alias("n_blocks"))
+        .withColumn("first_block", F.sum(n_blocks).over(whole_hall.orderBy("side")) - n_blocks)
+        .withColumn("last_block", F.sum(n_blocks).over(whole_hall) - 1)
+    )
+    own, partner = first + F.pmod(F.xxhash64("node"), n_blocks), F.col("partner")
+    places = {"block": own, "low": F.least(own, partner), "high": F.greatest(own, partner)}
+    return (
+        guests.join(layout, ["hall", "side"])
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), "last_block")))
+        .where(F.col("crowd").isNull() | (partner < first) | (partner >= first + n_blocks))
+        .select("node", "homed", *(F.xxhash64("hall", place).alias(name) for name, place in places.items()))
+    )
+
+
 class SkippingJoin:
     """The links between some sets of a task and those among them that are `indexed`.
 
@@ -325,10 +382,38 @@ class SkippingJoin:
                 yield member, candidates[(100 * overlap >= self.percent * union) & (candidates != member)]
 
 
+class _HallJoin(SkippingJoin):
+    """Only the links between sets of different `clans` whose first common shingle is `homed` here."""
+
+    def __init__(self, clans: np.ndarray, homed: pa.Array, shared: pa.ListArray, *others):
+        self.clans, self.is_homed = clans, pc.is_in(shared.flatten().unique(), homed).to_numpy(zero_copy_only=False)
+        super().__init__(shared, *others)
+
+    def _prefixes(self, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        entries = super()._prefixes(sets)
+        return tuple(values[self.is_homed[entries[0]]] for values in entries)
+
+    def candidates(self, family: np.ndarray) -> np.ndarray:
+        found, clans = super().candidates(family), self.clans[family]
+        return found[self.clans[found] != clans[0]] if (clans == clans[0]).all() else found
+
+    def links(self, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        places = np.full(self.n_tokens, self.scale)
+        for probe, partners in super().links(probes):
+            if len(partners := partners[self.clans[partners] != self.clans[probe]]):
+                own, (theirs, owners, _) = self._tokens_of(probe), super()._prefixes(partners)
+                places[own] = np.arange(len(own))
+                first_common = own[np.minimum.reduceat(places[theirs], np.searchsorted(owners, partners))]
+                places[own] = self.scale
+                yield probe, partners[self.is_homed[first_common]]
+
+
 def _join_blocks(low: int, high: int, rows: pa.Table, percent: int) -> pa.Table:
     """The links between two blocks, or within one, as counts and a spanning forest."""
     nodes, copies, sizes, blocks = (rows[name].to_numpy() for name in ("node", "copies", "size", "block"))
-    join = SkippingJoin(rows["shared"].combine_chunks(), sizes, np.flatnonzero(blocks == high), percent)
+    homed = rows["homed"].combine_chunks().flatten()
+    kind = partial(_HallJoin, rows["clan"].to_numpy(), homed) if len(homed) else SkippingJoin
+    join = kind(rows["shared"].combine_chunks(), sizes, np.flatnonzero(blocks == high), percent)
     links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for probe, partners in join.links(np.flatnonzero(blocks == low)):
         links[probe] += copies[partners].sum()
@@ -344,7 +429,7 @@ def _join_blocks(low: int, high: int, rows: pa.Table, percent: int) -> pa.Table:
 def _find_links(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """The links between distinct sets, as counts and a spanning forest (node, other, links).
 
-    Any grouping into blocks gives the same links; one that keeps similar sets together gives few block pairs. A set's
+    Any grouping into clans gives the same links; one that keeps similar sets together needs few visits. A set's
     anchor is the smallest hash in the middle of its order, which avoids both its own edits at the front and
     boilerplate at the back.
     """
@@ -352,13 +437,23 @@ def _find_links(sets: DataFrame, percent: int, block_shingles: int) -> DataFrame
     middle = F.slice("shared", F.floor(count / 4).cast("int") + 1, F.ceil(count / 3).cast("int"))
     anchored = materialize(_rarest_first(sets, percent).withColumn("anchor", F.array_min(middle)))
     in_crowds = beside_content(_place_crowds(anchored, percent, block_shingles))
-    blocks = anchored.join(in_crowds, "node", "left").select(
-        "node", "copies", "size", "shared", "core", F.coalesce("block", "anchor").alias("block")
+    places = (F.coalesce(name, "anchor").alias(name) for name in ("clan", "block"))
+    blocks = anchored.join(in_crowds, "node", "left").select("node", "copies", "size", "shared", "core", *places)
+    prefixes = _prefixes(blocks, percent)
+    lists = materialize(
+        prefixes.groupBy("shingle", "clan", F.coalesce("core", "block").alias("party")).agg(
+            (F.count_if(F.col("core").isNull()) > 1).alias("meets_itself"),
+            F.min("size").alias("smallest"),
+            F.max("largest_partner").alias("largest_partner"),
+            F.min(F.xxhash64("node")).alias("leader"),
+        )
     )
 
-    sides = _block_pairs(blocks, percent).withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    sides = _block_pairs(lists, blocks).withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    visiting = blocks.drop("block").join(beside_content(_visits(prefixes, lists, block_shingles)), "node")
     between_blocks = (
         blocks.join(beside_content(sides), "block")
+        .unionByName(visiting, allowMissingColumns=True)
         .groupBy("low", "high")
         .applyInArrow(
             lambda key, rows: _join_blocks(key[0].as_py(), key[1].as_py(), rows, percent),

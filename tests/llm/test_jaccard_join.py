@@ -55,6 +55,32 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_any_two(spark, monk
     assert bag(found) == bag((doc_id, 196, 0, 2999) for doc_id in range(3000))
 
 
+def templated(n_texts: int, n_paragraphs: int, n_chosen: int) -> list[tuple[int, str]]:
+    random = Random(n_texts)
+    paragraphs = [" ".join(prose(random, 40)) for _ in range(n_paragraphs)]
+    return [(number, " ".join(random.sample(paragraphs, n_chosen))) for number in range(n_texts)]
+
+
+@pytest.mark.parametrize("block_shingles", [1 << 20, 12_000])
+def test_texts_made_of_stock_paragraphs_are_linked_once_across_clans(spark, block_shingles):
+    rows = templated(400, 12, 8)
+    found = jaccard_join.group_similar_texts(spark.createDataFrame(rows, DOCUMENTS), 5, 65, block_shingles)
+    assert bag(found) == bag(brute_force(rows, 5, 65))
+
+
+def test_a_text_of_five_stock_paragraphs_visits_fewer_than_four_halls_on_average(spark, monkeypatch):
+    visits, real_visits = [], jaccard_join._visits
+
+    def counted_visits(*arguments):
+        visits.append((rows := real_visits(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "_visits", counted_visits)
+    for n_texts in (2000, 8000):
+        jaccard_join.group_similar_texts(spark.createDataFrame(templated(n_texts, 300, 5), DOCUMENTS))
+        assert visits[-1] < 4 * n_texts
+
+
 def test_a_tie_at_the_threshold_very_long_texts_odd_ids_and_clashing_columns(spark):
     long_text = [f"w{number}" for number in range(200_000)]
     rows = [
