@@ -3,13 +3,16 @@
 1. Equal vectors are reduced to one, which remembers how many copies it stands for.
 2. Spherical k-means is fitted on a bounded sample, with about the square root of the vectors as cells.
 3. Every vector enters its `probes` nearest cells, so that a pair astride a border still meets.
-4. A cell is cut into blocks, and each pair of blocks is one matrix product. No cell is capped.
-5. A product gives link counts and a spanning forest, never pairs. The forests are joined into components.
+4. A cell of more than a block gets centroids of its own, fitted on an executor, and so on down. A vector keeps only its
+   nearest few of all the cells it reaches, so it is copied about as often in a huge table as in a small one.
+5. A cell is cut into blocks, and each pair of blocks is one matrix product. No cell is capped.
+6. A product gives link counts and a spanning forest, never pairs. The forests are joined into components.
 
 Vectors within half the threshold angle of a centroid, its core, are all linked by the triangle inequality. A core
 of more than a block is therefore linked by counting, and a huge group of near copies costs linear work.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -20,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from partsdock.llm.components import duplicate_groups
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
@@ -33,6 +37,15 @@ ITERATIONS = 8
 SCORES_AT_ONCE = 1 << 21
 NO_CORE = -1
 
+# Finer cells part more near pairs, so each level down a vector keeps so many more of them.
+PROBES_PER_LEVEL = 2
+MAX_CHILDREN = 1024
+PIECE_BLOCKS = 4
+
+_DESCENDED = pa.schema(
+    {"node": pa.int64(), "cell": pa.int64(), "children": pa.list_(pa.int64()), "cosines": pa.list_(pa.float64())}
+)
+
 
 def _comparable(embedding: Column) -> Column:
     finite = F.forall(embedding, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
@@ -55,6 +68,19 @@ def _cosines(units: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
     return (units[start : start + step] @ others.T for start in range(0, len(units), step))
 
 
+def _nearest(units: np.ndarray, centroids: np.ndarray, probes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the numbers of its nearest centroids, the very nearest first, and its cosines with them."""
+    count, numbers, cosines = min(probes, len(centroids)), [], []
+    for part in _cosines(units, centroids):
+        numbers.append(np.argpartition(-part, [0, count - 1], axis=1)[:, :count])
+        cosines.append(np.take_along_axis(part, numbers[-1], axis=1))
+    return np.concatenate(numbers), np.concatenate(cosines)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def spherical_kmeans(units: np.ndarray, cells: int, threshold: float) -> np.ndarray:
     """At most `cells` unit centroids for unit vectors that come in random order.
 
@@ -95,19 +121,83 @@ def _assign(
         for rows, units in _by_length(batch["embedding"]):
             length = units.shape[1]
             known = centroids.value.get(length, np.eye(1, length))
-            count, first_cell = min(probes, len(known)), length << 32
-            cells, cores = [], []
-            for cosines in _cosines(units, known):
-                cells.append(first_cell + np.argpartition(-cosines, count - 1, axis=1)[:, :count])
-                cores.append(np.where(cosines.max(axis=1) >= core_cosine, first_cell + cosines.argmax(axis=1), NO_CORE))
-            offsets = np.arange(len(rows) + 1, dtype=np.int32) * count
+            cells, cosines = _nearest(units, known, probes)
+            cells += length << 32
             yield (
                 batch.take(rows)
-                .append_column("cells", pa.ListArray.from_arrays(offsets, np.concatenate(cells).ravel()))
-                .append_column("core", pa.array(np.concatenate(cores)))
+                .append_column("cells", _lists(cells))
+                .append_column("cosines", _lists(cosines))
+                .append_column("core", pa.array(np.where(cosines[:, 0] >= core_cosine, cells[:, 0], NO_CORE)))
             )
 
 
+def _fit_children(sample: pa.Table, threshold: float) -> pa.Table:
+    """The `centroids` into which a cell is split, from a sample of its vectors."""
+    _, units = next(_by_length(sample.sort_by("draw")["embedding"].combine_chunks()))
+    centroids = spherical_kmeans(units, sample["children"][0].as_py(), threshold)
+    return pa.table({"cell": sample["cell"][:1], "centroids": [centroids.tobytes()]})
+
+
+def _descend(members: pa.Table, fitted: pa.Table, probes: int) -> pa.Table:
+    """The nearest `children` of some vectors of a cell, with their `cosines`."""
+    if not len(members):
+        return _DESCENDED.empty_table()
+    _, units = next(_by_length(members["embedding"].combine_chunks()))
+    centroids = np.frombuffer(fitted["centroids"][0].as_buffer()).reshape(-1, units.shape[1])
+    children, cosines = _nearest(units, centroids, probes)
+    return pa.table([members["node"], members["cell"], _lists(children), _lists(cosines)], schema=_DESCENDED)
+
+
+def _split_large_cells(
+    placed: DataFrame, threshold: float, probes: int, block_rows: int, sample_bytes: int
+) -> DataFrame:
+    """Replace the `cells` that hold more than a block by finer ones, level by level.
+
+    Cores are left out of the count. A cell with over half of its parent, or of the table, stays: no split will thin it.
+    """
+    cell, size, draw = F.col("cell"), F.col("size"), F.xxhash64("node", "cell")
+    entries = placed.select("node", "core", F.inline(F.arrays_zip("cells", "cosines")).alias("cell", "cosine"))
+    entries, vectors = entries.withColumn("parent_size", F.lit(placed.count())), placed.select("node", "embedding")
+    sample_rows = max(sample_bytes // (8 * (placed.agg(F.max(F.size("embedding"))).first()[0] or 1)), 1)
+    for level in itertools.count(1):
+        kept = probes + level * PROBES_PER_LEVEL
+        children = F.least(F.greatest(F.ceil(2 * size / block_rows), F.lit(2 * kept)), F.lit(MAX_CHILDREN))
+        large = beside_content(
+            entries.where(F.col("core") == NO_CORE)
+            .groupBy(cell)
+            .agg(F.count("*").alias("size"), F.max("parent_size").alias("parent_size"))
+            .where((size > block_rows) & (2 * size <= F.col("parent_size")))
+            .select(cell, size, children.alias("children"), F.ceil(size / (PIECE_BLOCKS * block_rows)).alias("pieces"))
+        )
+        if large.isEmpty():
+            break
+        members = materialize(entries.join(large, "cell").join(vectors, "node").withColumn("draw", draw))
+        fitted = materialize(
+            members.where(F.pmod("draw", size) < F.least(F.col("children") * SAMPLE_ROWS_PER_CELL, F.lit(sample_rows)))
+            .groupBy(cell)
+            .applyInArrow(lambda sample: _fit_children(sample, threshold), "cell long, centroids binary")
+        )
+        split = beside_content(fitted.join(large, "cell").select(cell, size.alias("parent_size"), "pieces"))
+        copies = fitted.join(split, "cell").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        finer = (
+            members.join(split.select(cell), "cell")
+            .groupBy(cell, F.pmod("draw", "pieces").alias("piece"))
+            .cogroup(copies.groupBy(cell, "piece"))
+            .applyInArrow(lambda own, centroids: _descend(own, centroids, kept), from_arrow_schema(_DESCENDED))
+            .join(split, "cell")
+            .select("node", "parent_size", cell, F.inline(F.arrays_zip("children", "cosines")).alias("child", "cosine"))
+            .select("node", "parent_size", F.xxhash64(cell, "child").alias("cell"), "cosine")
+            .join(placed.select("node", "core"), "node")
+        )
+        nearness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("cosine"), cell))
+        finer = finer.withColumn("nearness", nearness).where(F.col("nearness") <= kept).drop("nearness")
+        entries = materialize(entries.join(split, "cell", "left_anti").unionByName(finer))
+    if level == 1:
+        return placed
+    cells = entries.groupBy("node").agg(F.collect_list(cell).alias("cells"))
+    return materialize(placed.drop("cells").join(cells, "node"))
+
+
 def _compare_blocks(cell: int, low: int, high: int, rows: pa.Table, threshold: float) -> pa.Table:
     """The links between blocks `low` and `high` of a cell, as counts and a spanning forest."""
     nodes, copies, cores, blocks = (rows[name].to_numpy() for name in ("node", "copies", "core", "block"))
@@ -120,7 +210,9 @@ def _compare_blocks(cell: int, low: int, high: int, rows: pa.Table, threshold: f
     left, right, linked = left[has_right], right[has_left], linked[has_right][:, has_left]
 
     # A pair counts once: in its core if it has one, else in the first cell that it shares.
-    cells = pc.list_flatten(rows["cells"]).to_numpy().reshape(len(rows), -1)
+    most = pc.max(pc.list_value_length(rows["cells"])).as_py()
+    padded = pc.list_slice(rows["cells"], 0, most, return_fixed_size_list=True)
+    cells = pc.list_flatten(padded).fill_null(cell).to_numpy().reshape(len(rows), most)
     linked &= (cores[left, None] != cores[right]) | (cores[right] == NO_CORE)
     for mine in cells[left].T:
         for theirs in cells[right].T:
@@ -137,15 +229,13 @@ def _compare_blocks(cell: int, low: int, high: int, rows: pa.Table, threshold: f
     return pa.table({"node": nodes, "other": nodes[root], "links": links}).filter(links > 0)
 
 
-def _find_links(
-    distinct: DataFrame, centroids: dict[int, np.ndarray], threshold: float, probes: int, block_rows: int
-) -> DataFrame:
-    shared_centroids = distinct.sparkSession.sparkContext.broadcast(centroids)
+def _find_links(distinct: DataFrame, threshold: float, probes: int, block_rows: int, sample_bytes: int) -> DataFrame:
+    shared_centroids = distinct.sparkSession.sparkContext.broadcast(_fit_cells(distinct, threshold, sample_bytes))
     vectors = distinct.select("node", "copies", "embedding")
     placed = materialize(
         vectors.mapInArrow(
             partial(_assign, centroids=shared_centroids, threshold=threshold, probes=probes),
-            f"{vectors.schema.toDDL()}, cells array<long>, core long",
+            f"{vectors.schema.toDDL()}, cells array<long>, cosines array<double>, core long",
         )
     )
 
@@ -158,14 +248,20 @@ def _find_links(
     in_cores = placed.join(crowded_cores, "core").select(
         "node", "other", (F.col("core_copies") - F.col("copies")).alias("links")
     )
-    entries = placed.join(crowded_cores, "core", "left").select(
-        "node",
-        "copies",
-        "embedding",
-        "cells",
-        F.when(F.col("members").isNull(), NO_CORE).otherwise(F.col("core")).alias("core"),
-        F.explode("cells").alias("cell"),
+    core = F.when(F.col("members").isNull(), NO_CORE).otherwise(F.col("core"))
+    placed = placed.join(crowded_cores, "core", "left").withColumn("core", core).select(*placed.columns)
+    refined = _split_large_cells(placed, threshold, probes, block_rows, sample_bytes)
+    in_tiles = _tiles(refined, block_rows).groupBy("cell", "low", "high")
+    compared = in_tiles.applyInArrow(
+        lambda key, rows: _compare_blocks(*(part.as_py() for part in key), rows, threshold),
+        "node long, other long, links long",
     )
+    return compared.unionByName(in_cores)
+
+
+def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """A copy of each vector for every pair of blocks (cell, low, high) that it is compared in."""
+    entries = placed.withColumn("cell", F.explode("cells"))
 
     # Within a cell, each crowded core gets blocks of its own, which need not meet each other.
     whole_cell = Window.partitionBy("cell")
@@ -180,18 +276,13 @@ def _find_links(
         F.sequence(F.lit(0), F.col("all_blocks") - 1),
         lambda block: (F.col("core") == NO_CORE) | (block < first) | (block >= end),
     )
-    tiles = (
+    return (
         entries.join(layout, ["cell", "core"])
         .withColumn("block", first + F.pmod(F.xxhash64("node"), F.col("own_blocks")))
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("cell", "low", "high", "block", "node", "copies", "core", "cells", "embedding")
     )
-    in_tiles = tiles.groupBy("cell", "low", "high").applyInArrow(
-        lambda key, rows: _compare_blocks(*(part.as_py() for part in key), rows, threshold),
-        "node long, other long, links long",
-    )
-    return in_tiles.unionByName(in_cores)
 
 
 def group_similar_vectors(
@@ -205,8 +296,8 @@ def group_similar_vectors(
 
     Vectors that share a cell are linked if their cosine, in double precision, is at least `threshold`. No link lies
     below it; more `probes` miss fewer pairs, and `measure_recall` tells how many are found. `component_id` is the
-    smallest id reachable by links, and that vector is kept. The centroids are fitted on at most `sample_bytes` of
-    vectors; all rows are indexed and compared.
+    smallest id reachable by links, and that vector is kept. Each set of centroids is fitted on at most about
+    `sample_bytes` of vectors; all rows are indexed and compared.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, and neither do vectors
     of different lengths. Repeated rows are copies, each with a result row. A row without an id links like any other but
@@ -224,8 +315,7 @@ def group_similar_vectors(
             .agg(F.first(embedding).alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        centroids = _fit_cells(distinct, threshold, sample_bytes)
-        groups = duplicate_groups(distinct, _find_links(distinct, centroids, threshold, probes, block_rows))
+        groups = duplicate_groups(distinct, _find_links(distinct, threshold, probes, block_rows, sample_bytes))
 
         members = materialize(rows.drop("embedding"))
         alone = members.where(F.col("digest").isNull()).select(

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,23 @@ def test_copies_near_the_threshold_give_no_false_link_and_a_high_recall(spark, s
     assert sum(row.n_links for row in found) >= 0.95 * sum(links for links, _ in expected.values()) > 0
 
 
+def test_sixteen_times_the_vectors_are_not_each_copied_more_often(spark, monkeypatch):
+    copies, real_tiles = [], embedding_dedup._tiles
+
+    def counted_tiles(placed, block_rows):
+        copies.append((tiles := real_tiles(placed, block_rows)).count() / placed.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted_tiles)
+    for n_pairs in (750, 12_000):
+        originals, noise = np.random.default_rng(n_pairs).normal(size=(2, n_pairs, 48))
+        matrix = np.concatenate([originals, originals + 0.44 * noise])
+        vectors = spark.createDataFrame(pa.table({"vec_id": range(len(matrix)), "embedding": list(matrix)}))
+        found = embedding_dedup.group_similar_vectors(vectors, block_rows=128)
+        assert embedding_dedup.measure_recall(vectors, found, every=10) >= 0.9
+    assert copies[1] < 1.5 * copies[0] < 15
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [
