@@ -7,6 +7,8 @@ costs at most part of one stage. All stages but the last return the columns of t
 """
 
 import argparse
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,51 +19,81 @@ from partsdock.sources.scratch import scratch_space, work_folder
 # Texts reach Python in Arrow batches of 64 MB by default, and a task holds several copies of one off the heap.
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
+# A mixed table notes under this key, in the metadata of its column `source`, where the weights of its mix lie.
+MIX_WEIGHTS = "mix_weights"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(ARROW_BATCH_SETTING, None)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(ARROW_BATCH_SETTING)
+        else:
+            spark.conf.set(ARROW_BATCH_SETTING, before)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn language profiles from the labelled documents, and drop the texts that fit none of them.
 
-    Null and empty texts and those without a letter go. A missing label, id or source is no reason to go.
+    Null and empty texts and those without a letter go. A missing label, id or source is no reason to go, nor is a tie
+    between languages. Texts of any length are judged whole, and repeated rows share one fate. For more than 1,000
+    labels, raise the setting `spark.partsdock.maxLanguages`.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    profiles = language_id.learn_profiles(docs.where(~language_id.is_held_out(F.col("doc_id"))))
+    with _small_batches(spark):
+        profiles = language_id.learn_profiles(docs.where(~language_id.is_held_out(F.col("doc_id"))))
     return language_id.keep_identified(docs, profiles)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group linked by a five-word Jaccard similarity of 0.8.
+    """Keep the document with the smallest id of each group linked by a five-word Jaccard similarity of 0.8 or more.
 
-    Repeated rows leave one row, rows without an id go, and texts without words are groups of their own.
+    Texts of any length are compared whole. Repeated rows leave one row, rows without an id go, and null texts and
+    those without words are groups of their own.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    return jaccard_join.keep_first_of_groups(docs, jaccard_join.group_similar_texts(docs))
+    with _small_batches(spark):
+        return jaccard_join.keep_first_of_groups(docs, jaccard_join.group_similar_texts(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item with at most a fifth of its words edited.
 
-    Each row is judged by its text alone, so null and empty texts stay and repeated rows share one fate.
+    Each row is judged by its whole text alone, however long, so null and empty texts stay and repeated rows share one
+    fate.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.drop_leaks(docs, decontamination.find_leaks(docs, benchmark))
+    with _small_batches(spark):
+        return decontamination.drop_leaks(docs, decontamination.find_leaks(docs, benchmark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw as many words as there are from sources that weigh 1, 2, 3 in turn.
+    """Draw as many words as there are from sources that weigh 1, 2, 3 in turn, null being the last source.
 
-    A document comes out up to three times, or not at all. Texts without words go, and repeated rows count once.
+    A document comes out whole, however long, up to three times or not at all. Ties in the queue go by id. Null texts
+    and those without words go, and repeated rows count once.
     """
-    return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.rotating_weights(docs)))
+    weights = work_folder(spark, "weights")
+    mixing.rotating_weights(docs).write.parquet(weights)
+    mixed = mixing.apply_mix(docs, mixing.plan_mix(docs, spark.read.parquet(weights)))
+    return mixed.withMetadata("source", {MIX_WEIGHTS: weights})
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row as token ids to a new `tokens-` folder under `spark.checkpoint.dir`, and report what it holds.
 
-    Each copy that the mix made is written and reported. A null text gives just the end id.
+    The files are in the order of the ids, equal ids by text. The report, which also lies beside them as
+    `reading_order`, gives each row's `position` in the schedule of the mix. A table that wasn't mixed is scheduled as
+    if it had been.
+
+    Each copy that the mix made is written whole, however long, and reported. A null text gives just the end id.
     """
-    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    return token_files.write_and_verify(docs, work_folder(spark, "tokens"))
+    folder, weights = work_folder(spark, "tokens"), docs.schema["source"].metadata.get(MIX_WEIGHTS)
+    with _small_batches(spark), scratch_space():
+        order = mixing.schedule_of(docs, spark.read.parquet(weights) if weights else mixing.rotating_weights(docs))
+        return token_files.write_reading_order(token_files.write_and_verify(docs, folder), order, folder)
 
 
 STAGES = [
@@ -78,7 +110,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = work_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        with scratch_space():
+        with _small_batches(spark), scratch_space():
             stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs

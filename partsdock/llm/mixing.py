@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsdock.llm.ordering import totals_before
+from partsdock.llm.words import WORD
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
 
-WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
 
 
@@ -46,6 +46,21 @@ def _place_in_queue(seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), "key").alias("draw"), "key")
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    """Each document's `key`, its source as `queue`, its `size` in words and the `n_rows` that hold it."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return materialize(
+        docs.select(_document_key().alias("key"), F.struct("source").alias("queue"), size.alias("size"))
+        .groupBy("key", "queue", "size")
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
+def _queue_weights(weights: DataFrame) -> DataFrame:
+    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
+    return usable.groupBy(F.struct("source").alias("queue")).agg(F.sum("weight").cast("double").alias("weight"))
+
+
 def _targets(sources: DataFrame, budget: int, max_repeats: int) -> DataFrame:
     """Share `budget` by weight, stopping each source at `max_repeats` times its size and resharing the excess.
 
@@ -76,21 +91,12 @@ def plan_mix(
     whole. Rows equal in id, source and text count once. Other columns are ignored; an empty table gives an empty mix.
     """
     with scratch_space():
-        queue = F.struct("source").alias("queue")
-        size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-        sizes = materialize(
-            docs.select(_document_key().alias("key"), queue, size.alias("size"))
-            .groupBy("key", "queue", "size")
-            .agg(F.count("*").alias("n_rows"))
-        )
-
-        shuffled = sizes.withColumn("draw", _place_in_queue(seed)["draw"])
+        shuffled = _sizes(docs).withColumn("draw", _place_in_queue(seed)["draw"])
         queued = materialize(totals_before(shuffled, ["queue", "draw", "key"], offset=F.col("size")))
-        weights = weights.where((F.col("weight") > 0) & (F.col("weight") < math.inf))
         sources = materialize(
             queued.groupBy("queue")
             .agg(F.sum("size").alias("source_size"), F.min("offset").alias("source_offset"))
-            .join(weights.groupBy(queue).agg(F.sum("weight").cast("double").alias("weight")), "queue", "left")
+            .join(_queue_weights(weights), "queue", "left")
             .fillna({"weight": 0.0})
         )
         if budget is None:
@@ -143,6 +149,23 @@ def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def schedule_of(mixed: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame:
+    """The `doc_id`, `epoch` and `position` of every row of a table that `apply_mix` made and that has lost its order.
+
+    A mix holds a prefix of each queue, so its rows alone give their finish times again. With the mix's own weights and
+    seed this is its schedule. Rows of a source without a weight come last.
+    """
+    epochs = F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1))
+    entries = _sizes(mixed).withColumn("epoch", epochs).withColumn("draw", _place_in_queue(seed)["draw"])
+    queued = materialize(totals_before(entries, ["queue", "epoch", "draw", "key"], offset=F.col("size")))
+    sources = queued.groupBy("queue").agg(F.min("offset").alias("source_offset"))
+    finish_time = (F.col("offset") - F.col("source_offset") + F.col("size")) / F.col("weight")
+    timed = queued.join(beside_content(sources.join(_queue_weights(weights), "queue", "left")), "queue")
+    timed = timed.select(F.coalesce(finish_time, F.lit(math.inf)).alias("finish_time"), "key", "epoch")
+    ordered = totals_before(timed, ["finish_time", "key", "epoch"], position=F.lit(1))
+    return ordered.select("key.doc_id", "epoch", "position")
+
+
 def rotating_weights(docs: DataFrame, period: int = 3) -> DataFrame:
     """Weights 1, 2, ... `period`, 1, 2, ... for the sources of `docs` in code point order, null last."""
     ranked = totals_before(docs.select("source").distinct(), [F.asc_nulls_last("source")], rank=F.lit(1))

@@ -16,14 +16,15 @@ A code is an id plus one. Code 0 stands for the next escape, so that a rare larg
 Blocks start on a word of their own. They are coded side by side, and any range of them is decoded in one go.
 """
 
+from __future__ import annotations
+
 import os
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, chain, pairwise
-from pathlib import Path
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,15 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from partsdock.llm.ordering import totals_before
 from partsdock.llm.words import text_slices
 from partsdock.sources.files import Folder, qualify
 from partsdock.sources.scratch import materialize, scratch_space, work_folder
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 # The sixteen Simple-8b selectors: how many codes a word holds, and how many bits each has.
 COUNTS = np.array([240, 120, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -51,6 +54,7 @@ IDS_AT_ONCE = 1024 * BLOCK_IDS
 RANGE_BOUND_SIGNS = 32
 WORDS_PER_LINE = 256
 LINE_SEPARATOR = "~"
+PLAIN_WORD = r"^\pL+[.,]?$"
 
 _SEGMENTS = "part long, file string, offset long, length long, n_ids long"
 _WORD_IDS = pa.schema([("word", pa.string()), ("ids", pa.list_(pa.uint32()))])
@@ -153,6 +157,27 @@ def _tokenise_line(tokenizer: Tokenizer, words: tuple[str, ...], separator: list
     return pa.ListArray.from_arrays(offsets.astype(np.int32), np.delete(ids, cuts))
 
 
+def _tokenise_plain_line(tokenizer: Tokenizer, words: tuple[str, ...], ends_piece: np.ndarray) -> pa.Array | None:
+    """The ids of words that are letters with at most a final full stop or comma, without any separators.
+
+    Each such run is at least one piece for a vocabulary that marks the token at which a piece ends. So if there are
+    just as many marks as runs, they show where the words end. Else this gives None.
+    """
+    ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+    runs, ends = np.cumsum([1 + (word[-1] in ".,") for word in words]), np.flatnonzero(ends_piece[ids]) + 1
+    if len(ends) != runs[-1]:
+        return None
+    return pa.ListArray.from_arrays(np.append(0, ends[runs - 1]).astype(np.int32), ids)
+
+
+def _piece_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each id, whether its token ends a piece. None does unless the tokenizer parts letters from punctuation."""
+    suffix, tokens = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    ends_piece = np.zeros(max(tokens.values()) + 1, bool)
+    ends_piece[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
+    return ends_piece & (ends_piece[tokenizer.encode("a. a,", add_special_tokens=False).ids].sum() == 4)
+
+
 def _tokenise_words(tokenizer: Tokenizer, words: pa.Array, memory: dict) -> pa.Array:
     """The ids of each of some distinct words. Only those that aren't in `memory` reach the tokenizer.
 
@@ -163,10 +188,17 @@ def _tokenise_words(tokenizer: Tokenizer, words: pa.Array, memory: dict) -> pa.A
     found = places.drop_null().to_numpy()
     new = np.delete(np.arange(len(words)), found)
 
-    separator = tokenizer.encode(LINE_SEPARATOR, add_special_tokens=False).ids
-    lines = batched(words.take(new).to_numpy(zero_copy_only=False), WORDS_PER_LINE)
-    lists = [known["ids"].filter(places.is_valid()), *(_tokenise_line(tokenizer, line, separator) for line in lines)]
-    ids = pa.concat_arrays(lists).take(np.argsort(np.concatenate([found, new])))
+    if "ends_piece" not in memory:
+        memory["ends_piece"] = _piece_ends(tokenizer)
+    ends_piece, separator = memory["ends_piece"], tokenizer.encode(LINE_SEPARATOR, add_special_tokens=False).ids
+    is_plain = pc.match_substring_regex(words.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False) & ends_piece.any()
+
+    lists = [known["ids"].filter(places.is_valid())]
+    for numbers, plain in ((new[is_plain], True), (new[~is_plain], False)):
+        for line in batched(words.take(numbers).to_numpy(zero_copy_only=False), WORDS_PER_LINE):
+            quickly = _tokenise_plain_line(tokenizer, line, ends_piece) if plain else None
+            lists.append(_tokenise_line(tokenizer, line, separator) if quickly is None else quickly)
+    ids = pa.concat_arrays(lists).take(np.argsort(np.concatenate([found, new[is_plain], new[~is_plain]])))
 
     recent = pa.concat_batches([pa.record_batch([words, ids], _WORD_IDS), known.filter(places.is_null())])
     sizes = np.cumsum(pc.binary_length(recent["word"]).to_numpy())
@@ -193,6 +225,8 @@ def _write_segments(
     slices = text_slices(batches, SEGMENT_TEXT_BYTES)
     if (first := next(slices, None)) is None:
         return
+    from tokenizers import Tokenizer
+
     # A task has one core, and the library would start a thread for each core of the machine.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary.value)
@@ -221,8 +255,8 @@ def _write_segments(
 def write_token_files(docs: DataFrame, output: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
     """Tokenise every whole text, append `end_id`, and write all ids in `doc_id` order to the new folder `output`.
 
-    `tokenizer_file` is a file of the tokenizers library that Spark's driver can read. Set `by_word` for a tokenizer
-    that drops white space and never looks across it: a word that a worker has seen lately isn't tokenised again.
+    `tokenizer_file` is a file of the tokenizers library: a URI, or a path on Spark's driver. Set `by_word` for a
+    tokenizer that drops white space and never looks across it: a word seen lately isn't tokenised again.
 
     A null text counts as empty and gives just the end id. Every row is written, repeated ones too: rows without an id
     come first, and equal ids are ordered by text. A very long text makes its segment longer. Other columns are
@@ -230,7 +264,9 @@ def write_token_files(docs: DataFrame, output: str, tokenizer_file: str, end_id:
     """
     spark = docs.sparkSession
     location = qualify(spark, output)
-    vocabulary = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    uri = tokenizer_file if ":/" in str(tokenizer_file) else f"file://{os.path.abspath(tokenizer_file)}"
+    place, _, name = uri.rpartition("/")
+    vocabulary = spark.sparkContext.broadcast(Folder(place).read(name).decode())
     # Each Python worker keeps its own copy of a broadcast from task to task, which makes this one its word memory.
     memory = spark.sparkContext.broadcast({} if by_word else None)
     write = partial(_write_segments, location=location, vocabulary=vocabulary, memory=memory, end_id=end_id)
@@ -294,6 +330,20 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     return index.mapInArrow(partial(_read_segments, location=location, as_bytes=as_bytes), schema)
 
 
+def write_reading_order(stored: DataFrame, order: DataFrame, folder: str) -> DataFrame:
+    """Write beside the token files the table `reading_order`: the `stored` documents with their `position` in `order`.
+
+    `stored` has `doc_id` and `start`, and `order` a row (doc_id, position) for each of its rows. Rows that share an id
+    take its positions in the order in which they are stored. A trainer goes by position and seeks to each `start`.
+    """
+    with scratch_space():
+        places = totals_before(materialize(stored), ["start"], rank=F.lit(1))
+        turns = totals_before(materialize(order.select("doc_id", "position")), ["doc_id", "position"], rank=F.lit(1))
+        ordered = places.join(turns.select("rank", "position"), "rank").drop("rank").orderBy("position")
+        ordered.write.parquet(f"{folder}/reading_order")
+    return stored.sparkSession.read.parquet(f"{folder}/reading_order")
+
+
 def write_and_verify(docs: DataFrame, output: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write `docs` with the 49k word vocabulary and end id 1, and give each document's checksum as read back."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -1,11 +1,13 @@
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from partsdock.llm import mixing, token_files
 from tests.llm.corpus import edited, prose, words_of
 from tests.support import bag
 
@@ -74,8 +76,24 @@ def test_every_copy_in_the_mix_is_written(results):
     assert [row.start for row in written] == list(accumulate((row.n_tokens for row in written[:-1]), initial=0))
 
 
-def test_a_run_equals_its_stages(spark, tables, results):
+def test_a_run_equals_its_stages_and_its_files_read_back_in_the_order_of_the_mix(spark, tables, results):
+    work = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(work.glob("tokens-*"))
     assert bag(corpus_pipeline.run(spark, tables)) == bag(results["token_files"])
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) is None
+
+    (folder,) = map(str, set(work.glob("tokens-*")) - earlier)
+    order = spark.read.parquet(f"{folder}/reading_order").select("start", "position")
+    read_back = token_files.read_token_files(spark, folder).join(order, "start")
+    clean = spark.read.parquet(f"{tables}/decontamination")
+    schedule = mixing.plan_mix(clean, mixing.rotating_weights(clean)).schedule
+    assert bag(read_back.select("position", "doc_id")) == bag(schedule.select("position", "doc_id"))
+
+
+def test_the_limit_on_language_labels_is_a_setting(spark, tables, configured):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    with configured({"spark.partsdock.maxLanguages": 2}), pytest.raises(ValueError, match="maxLanguages"):
+        corpus_pipeline.keep_known_languages(spark, docs, tables)
 
 
 def test_empty_tables_give_an_empty_report(spark, tables, tmp_path):

@@ -88,6 +88,14 @@ def test_ids_are_the_same_when_words_are_remembered_and_forgotten_between_segmen
     assert sorted(map(tuple, stored)) == expected_rows(rows, vocabulary(), 1)
 
 
+def test_plain_words_that_fall_into_more_pieces_and_a_vocabulary_given_by_uri(spark, tmp_path):
+    rows = [(1, "İstanbul, ŉ. plain words, Only. ſ 日本語. ǅ"), (2, "other. plain, words")]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    token_files.write_token_files(docs, str(tmp_path), f"file://{vocabulary()}", 1, by_word=True)
+    stored = token_files.read_token_files(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, stored)) == expected_rows(rows, vocabulary(), 1)
+
+
 @pytest.mark.parametrize("doc_id", [None, 5])
 def test_many_texts_under_one_id_are_written_by_several_tasks(spark, tmp_path, configured, doc_id):
     random = Random(5)
