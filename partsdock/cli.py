@@ -8,13 +8,19 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from partsdock.jobs import all_jobs, intake, purge, uploads
+from partsdock.jobs import all_jobs, intake, inventory, purge, uploads
 from partsdock.jobs.streams import Pace
 from partsdock.session import SETTINGS
 from partsdock.sources.scratch import scratch_space
 from partsdock.sources.store import new_run
 
-_JOBS_WITHOUT_SOURCE = (intake.store_catalog, purge.purge_planned, purge.write_purge_list, uploads.log_all_markers)
+_JOBS_WITHOUT_SOURCE = (
+    intake.store_catalog,
+    inventory.lake_changes,
+    purge.purge_planned,
+    purge.write_purge_list,
+    uploads.log_all_markers,
+)
 
 _PARSING = {
     bool: {"action": "store_true"},

@@ -240,6 +240,30 @@ def false_hash_claims(spark: SparkSession, source: str, lake: str | None = None,
         return materialize(report, keep=True)
 
 
+def revised_archives(spark: SparkSession, source: str, lake: str | None = None, index: str | None = None) -> DataFrame:
+    """Chosen files that bring new content under a name the vendor has stored before, so that the old media are stale.
+
+    `stored_versions` counts the archives that end with the name, and the one with the greatest path is the previous.
+    """
+    selections = spark.read.schema(schemas.ASSET_SELECTIONS).parquet(f"{source}/asset_selections.parquet")
+    previous = F.max(F.struct("object_path", "sha256"))
+    with scratch_space():
+        files = materialize(chosen_files(selections).distinct())
+        candidates = materialize(stored_archives(spark, source, lake, files, index).candidates(files))
+        namesakes = (
+            name_endings(candidates, files, ["vendor"])
+            .groupBy("vendor", "filename")
+            .agg(
+                F.count("*").alias("stored_versions"),
+                _blob_path(previous["object_path"]).alias("previous_blob_path"),
+                previous["sha256"].alias("previous_hash"),
+            )
+        )
+        unmatched = match_existing(files, candidates).where(F.col("existing").isNull())
+        report = unmatched.join(namesakes.hint("rebalance"), ["vendor", "filename"])
+        return materialize(report.select("selection_id", "pos", *namesakes.columns), keep=True)
+
+
 def detect_asset_changes(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
     """Whether each file's real hash is the one in its vendor's latest manifest. Without either, it has changed."""
     selections = spark.read.schema(schemas.ASSET_SELECTIONS).parquet(f"{source}/asset_selections.parquet")

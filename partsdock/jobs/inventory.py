@@ -29,7 +29,7 @@ from partsdock.groups import Groups, greatest, nearest
 from partsdock.sources.digests import with_digests
 from partsdock.sources.lake import Lake, within
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
-from partsdock.sources.store import new_run
+from partsdock.sources.store import current_run, new_run
 
 # Manifest members and their columns. Only manifests of the older shape name an archive and its hash.
 MANIFEST_MEMBERS = {
@@ -203,6 +203,38 @@ def scan_objects(
     return spark.read.schema(inventory.schema).parquet(f"{run}/inventory").drop("modified_at")
 
 
+def lake_changes(spark: SparkSession, lake: str, output: str, index: str | None = None) -> DataFrame:
+    """Write a lake folder's `inventory`, and write and return the `changes` since the last one in the same output.
+
+    An object is 'added', 'removed', 'changed', or 'rewritten' with the bytes it had. At first all are added. Only
+    files that are new or were written again are hashed; `index` is by default `OUTPUT/_digests`.
+    """
+    digest, earlier = F.col("sha256"), F.col("previous_sha256")
+    change_kind = (
+        F.when(earlier.isNull(), "added")
+        .when(digest.isNull(), "removed")
+        .when(digest != earlier, "changed")
+        .when(F.col("modified_at") != F.col("previous_time"), "rewritten")
+    )
+    with scratch_space(), new_run(spark, output) as run:
+        _inventory(spark, "", lake, index or f"{output}/_digests").write.parquet(f"{run}/inventory")
+        now = spark.read.parquet(f"{run}/inventory")
+        try:
+            before = spark.read.parquet(f"{current_run(spark, output)}/inventory")
+        except FileNotFoundError:
+            before = now.limit(0)
+        path = F.col("object_path")
+        before = before.select(path, digest.alias("previous_sha256"), F.col("modified_at").alias("previous_time"))
+        (
+            now.join(before, "object_path", "full")
+            .withColumns({"vendor": vendor_of(path), "kind": kind_of(path), "change_kind": change_kind})
+            .where(change_kind.isNotNull())
+            .select(path, "vendor", "kind", "change_kind", "size_bytes", digest, earlier)
+            .write.parquet(f"{run}/changes")
+        )
+    return spark.read.parquet(f"{run}/changes")
+
+
 def read_manifests(spark: SparkSession, source: str, output: str | None = None, lake: str | None = None) -> DataFrame:
     """Load all `manifests`, of either shape, into one table and return it. Damaged ones are listed in `quarantine`."""
     _, manifests = _listing_and_manifests(spark, source, lake)

@@ -108,22 +108,25 @@ def with_routes(uploads: DataFrame) -> DataFrame:
 def plan_landing(routed: DataFrame) -> DataFrame:
     """A row per upload, without any content: the `stored_paths` and `sizes` of its files, and what follows them.
 
-    An upload that stops short of its marker has the reason as `failure`.
+    An upload that stops short of its `intended_paths` has the reason as `failure`.
     """
     vendor, time = F.col("vendor"), path_time("received_at")
     stored_paths = F.when(F.col("reject_reason").isNull(), F.slice("file_paths", 1, F.col("arriving")))
     is_complete = F.size("stored_paths") == F.array_size("filenames")
     spelled = F.translate(trimmed(vendor), " ", "_")
     manifest_path = F.concat(F.lit(RAW), vendor, F.lit("/logs/manifest-"), spelled, F.lit("-"), time, F.lit(".json"))
+    has_manifest = F.col("route") != REVIEW
+    documents = {"manifest_path": F.when(has_manifest, manifest_path), "marker_path": marker_path(vendor, time)}
     lost_file = F.when(F.col("reject_reason").isNull(), F.get("filenames", F.size("stored_paths")))
     return (
         routed.withColumn("stored_paths", stored_paths.otherwise(F.array()))
         .withColumn("sizes", F.transform("contents", lambda content: F.octet_length(content).cast("long")))
-        .select("upload_id", "vendor", "received_at", "route", "reject_reason", "filenames", "stored_paths", "sizes")
+        .drop("file_roles", "contents", "arriving")
         .distinct()
-        .withColumn("manifest_path", F.when(is_complete & (F.col("route") != REVIEW), manifest_path))
-        .withColumn("marker_path", F.when(is_complete, marker_path(vendor, time)))
+        .withColumn("intended_paths", F.array_compact(F.concat("file_paths", F.array(*documents.values()))))
+        .withColumns({name: F.when(is_complete, path) for name, path in documents.items()})
         .withColumn("failure", F.concat(F.lit("The transfer of "), lost_file, F.lit(" failed.")))
+        .drop("file_paths")
     )
 
 
@@ -278,6 +281,31 @@ def ingest_uploads(spark: SparkSession, source: str, output: str | None = None,
     return spark.read.schema(tables["outcomes"].schema).parquet(f"{run}/outcomes").drop("failure")
 
 
+def upload_file_statuses(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
+    """Land all uploads, and tell what became of each file, manifest and marker of those that weren't rejected.
+
+    These are an upload's steps, from 1. A step is 'stored', 'overwritten' by an upload with a higher id, 'failed' for
+    the given `failure`, or 'skipped' after that.
+    """
+    uploads = spark.read.schema(schemas.FEED_UPLOADS).parquet(f"{source}/feed_uploads.parquet")
+    plan = _land_all(with_routes(uploads), Lake(spark, lake or work_folder(spark, "lake")))
+    winners = claimed_paths(plan).groupBy("object_path").agg(F.max("upload_id").alias("winner"))
+    steps_late = F.col("pos") - F.coalesce(F.array_size(_paths_in_order()), F.lit(0))
+    status = (
+        F.when(steps_late > 0, "skipped")
+        .when(steps_late == 0, "failed")
+        .when(F.col("winner") > F.col("upload_id"), "overwritten")
+        .otherwise("stored")
+    )
+    return (
+        plan.where(F.col("reject_reason").isNull())
+        .select("*", F.posexplode("intended_paths").alias("pos", "object_path"))
+        .join(winners.hint("rebalance"), "object_path", "left")
+        .withColumns({"step": F.col("pos") + 1, "status": status, "failure": F.when(steps_late == 0, F.col("failure"))})
+        .select("upload_id", "step", "object_path", "status", "failure")
+    )
+
+
 def land_feed_files(spark: SparkSession, source: str, lake: str | None = None) -> DataFrame:
     """Land the split and unified feeds in the bronze layer, and return each feed file as read back."""
     uploads = spark.read.schema(schemas.FEED_UPLOADS).parquet(f"{source}/feed_uploads.parquet")

@@ -235,6 +235,7 @@ class Lake:
         ledger = Store(self.spark, f"{self.root}/{_LEDGER}")
         if "marks" not in ledger:
             return None
+        # Older ledgers lack the columns that name a version.
         no_versions = self.spark.range(0).select(_bare_entry(F.lit(""), True))
         marks = ledger["marks"].where(F.col("deleted"))
         return marks.unionByName(no_versions, allowMissingColumns=True).select(*VERSION)

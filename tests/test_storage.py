@@ -8,6 +8,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from partsdock.jobs import inventory
@@ -241,6 +242,30 @@ def test_a_second_scan_hashes_only_new_and_changed_files(spark, tmp_path, hashed
         assert bag(scanned) == bag((path, sha256(content)) for path, content in files_in(tmp_path / "lake").items())
 
 
+def test_changes_are_told_from_one_scan_to_the_next(spark, tmp_path):
+    def changes() -> dict[str, str]:
+        report = inventory.lake_changes(spark, lake.root, tmp_path / "out")
+        return dict(report.select("object_path", "change_kind").collect())
+
+    lake = Lake(spark, tmp_path / "lake")
+    first = dict.fromkeys(["c/same", "c/rewritten", "c/changed", "c/removed"], b"1")
+    lake.put(files(spark, first))
+    assert changes() == dict.fromkeys(first, "added")
+    lake.put(files(spark, {"c/rewritten": b"1", "c/changed": b"2", "c/added": b""}))
+    lake.delete(files(spark, {"c/removed": b""}))
+    assert changes() == {f"c/{kind}": kind for kind in ("rewritten", "changed", "added", "removed")}
+
+
+def test_storage_that_is_no_local_disk_lists_with_details_and_refuses_a_taken_path(tmp_path, monkeypatch):
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr("partsdock.sources.files.open_location", lambda location: (remote, "bucket"))
+    (tmp_path / "bucket/c").mkdir(parents=True)
+    folder = Folder("any://bucket")
+    assert [folder.write_new("c/a", content) for content in (b"first", b"second")] == [True, False]
+    (listed,), (described, missing) = folder.children("c"), folder.details(["c/a", "c/b"])
+    assert listed == described and listed[:3] == ("c/a", True, 5) and missing == ("c/b", False, None, None)
+
+
 def test_the_digest_of_a_file_that_could_change_unnoticed_is_not_kept(spark, tmp_path):
     lake, this_second = Lake(spark, tmp_path / "lake"), int(time.time()) + 600
     for content in (b"1", b"2"):
