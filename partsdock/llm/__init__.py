@@ -1,5 +1,5 @@
 """Preparing a text corpus for training language models.
 
-Documents are rows with an integer `doc_id` and a `text`. Each module holds one operator and ends with the job that
+Documents are rows with an integer `doc_id` and a `text`. Each module holds one operator, and most end with a job that
 applies it to a folder of tables. `words`, `components` and `ordering` hold what several operators need.
 """
