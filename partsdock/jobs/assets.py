@@ -60,7 +60,10 @@ class Archives:
         return materialize(with_digests(self.lake, self.listed, self.index))
 
     def candidates(self, files: DataFrame) -> DataFrame:
-        """The archives that end with the name of one of their vendor's `files`, hashed. No other one is read."""
+        """The archives that end with the name of one of their vendor's `files`, hashed.
+
+        In a folder no other one is opened. A table is `sieved`, so with millions of candidates a few others come too.
+        """
         names = files.select("vendor", "filename").distinct()
         fitting = (
             name_endings(self.listed.select("vendor", "object_path"), names, ["vendor"])

@@ -20,6 +20,7 @@ from partsdock.model import PRODUCT_KEY
 from partsdock.session import in_parallel
 from partsdock.sources.codes import CodeLists
 from partsdock.sources.lake import Lake
+from partsdock.sources.marker_log import Position
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Commit, Store, rows_matching
 
@@ -240,19 +241,11 @@ def stream_uploads(
     return store["outcomes"].drop("failure")
 
 
-def _new_markers(lake: Lake, store: Store, commit: Commit, sweep_every: int) -> DataFrame:
-    """The paths of the markers that aren't `seen` yet, which they become. The commit notes how far the log was read.
-
-    Usually only the log's new entries are read. The whole folder is swept at the start, if it has changed in a way
-    that the log doesn't explain, and every so often in case the storage can't tell.
-    """
+def _new_markers(lake: Lake, store: Store, commit: Commit, sweep_every: int, may_wait: bool) -> DataFrame:
+    """The paths of the markers that aren't `seen` yet, which they become. The commit notes how far the log was read."""
     log, last = lake.marker_log, store.notes.get("marker_log")
-    stamp = log.folder_stamp()
-    entries = log.entries_after(last["offset"]) if last else []
-    offset = last["offset"] + len(entries) if last else log.end()
-    sweeps = not last or last["since_sweep"] + 1 >= sweep_every or not log.explains(entries, last["stamp"], stamp)
-    since_sweep = 0 if sweeps else last["since_sweep"] + 1
-    commit.notes["marker_log"] = {"offset": offset, "stamp": stamp, "since_sweep": since_sweep}
+    position, entries = log.advance(last and Position(**last), sweep_every, may_wait)
+    commit.notes["marker_log"], sweeps = position._asdict(), entries is None
 
     # A marker's name ends with its time, which lets the lookup skip the files of older markers.
     found = lake.paths(kind="notifymarker") if sweeps else log.markers(entries)
@@ -289,7 +282,8 @@ def stream_marker_feed(
     def enqueue(markers: DataFrame, commit: Commit) -> None:
         if lake is not None:
             folder = Lake(spark, lake)
-            markers = inventory.parse_markers(folder.read(_new_markers(folder, store, commit, sweep_every)))
+            paths = _new_markers(folder, store, commit, sweep_every, may_wait=pace.every is not None)
+            markers = inventory.parse_markers(folder.read(paths))
         markers = materialize(markers)
         commit.append("quarantine", markers.where(F.col("problem").isNotNull()).select("object_path", "problem"))
 

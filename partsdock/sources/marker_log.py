@@ -34,6 +34,15 @@ class LogEntry(NamedTuple):
     covers: int
 
 
+class Position(NamedTuple):
+    """A reader has seen all up to this `offset` and `stamp` of the folder, and has gone so many `steps` unswept."""
+
+    offset: int
+    stamp: int | None
+    steps: int = 0
+    waits: bool = False
+
+
 class MarkerLog:
     """The marker log of the lake at a qualified location. Offsets count from 1 and have no gaps."""
 
@@ -61,10 +70,24 @@ class MarkerLog:
     def entries_after(self, offset: int) -> list[LogEntry]:
         return list(map(self._entry, range(offset + 1, self.end() + 1)))
 
-    def explains(self, entries: Sequence[LogEntry], earlier_stamp: int | None, later_stamp: int | None) -> bool:
-        """Whether these entries account for all that happened to the marker folder between two stamps."""
-        expected = [earlier_stamp, *(entry.stamp_after for entry in entries)]
-        return self.is_trusted or expected == [*(entry.stamp_before for entry in entries), later_stamp]
+    def advance(
+        self, last: Position | None, sweep_every: int, may_wait: bool
+    ) -> tuple[Position, list[LogEntry] | None]:
+        """A reader's next position, and the entries that lead there. None means that it must sweep the whole folder.
+
+        It must at its start, after `sweep_every` steps, and if the folder has changed in a way that no entry explains.
+        A reader that `may_wait` first gives a landing that could still be under way one more step to append its entry.
+        """
+        stamp = self.folder_stamp()
+        if last is None:
+            return Position(self.end(), stamp), None
+        entries = self.entries_after(last.offset)
+        *expected, explained = last.stamp, *(entry.stamp_after for entry in entries)
+        waits = stamp != explained and may_wait and (bool(entries) or not last.waits)
+        is_whole = expected == [entry.stamp_before for entry in entries] and (stamp == explained or waits)
+        if last.steps + 1 < sweep_every and (is_whole or self.is_trusted):
+            return Position(last.offset + len(entries), explained, last.steps + 1, waits), entries
+        return Position(last.offset + len(entries), stamp), None
 
     def markers(self, entries: Sequence[LogEntry]) -> DataFrame:
         """The `object_path` of each marker of these entries, once."""

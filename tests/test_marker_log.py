@@ -10,6 +10,7 @@ from partsdock.sources.lake import Lake
 from partsdock.sources.marker_log import TRUST_SETTING, MarkerLog
 from partsdock.sources.store import Store
 from tests.support import bag, files_in, later, upload, write_tables
+from tests.test_storage import files
 from tests.test_streaming import spoil_rows
 
 FOREIGN = "bronze/raw/notifymarker/from another program.json"
@@ -80,6 +81,27 @@ def test_where_folders_have_no_time_a_regular_sweep_finds_it(land, watch, add_fo
     assert [watch(sweep_every=2), watch(sweep_every=2)] == [(1, False), (2, True)]
 
 
+def test_a_running_feed_waits_one_step_for_a_landing_that_is_under_way(spark, tmp_path):
+    lake, positions = Lake(spark, tmp_path), [None]
+
+    def step() -> int | None:
+        position, entries = lake.marker_log.advance(positions[-1], 1000, may_wait=True)
+        positions.append(position)
+        return None if entries is None else len(entries)
+
+    def store(name: str):
+        markers, stamp = files(spark, {f"bronze/raw/notifymarker/{name}": b""}), lake.marker_log.folder_stamp()
+        lake.put(markers)
+        return markers, stamp
+
+    assert step() is None
+    first = store("first")
+    assert step() == 0
+    lake.marker_log.append(*first)
+    store("never logged")
+    assert [step(), step(), step()] == [1, None, 0]
+
+
 def test_a_trusted_log_stands_in_for_the_marker_folder(spark, land, add_foreign_marker, configured, tmp_path):
     def scanned(trusted: bool):
         with configured({TRUST_SETTING: trusted}):
