@@ -19,6 +19,8 @@ def test_options_get_the_types_of_the_parameters():
     assert not parse(["sync-assets", "in", "out"]).apply
     assert parse(["sync-assets", "in", "out", "--lake", "lake", "--apply"]).apply
     assert parse(["export-catalog", "in", "out", "--formats", "csv"]).formats == ["csv"]
+    purge = parse(["purge-planned", "lake", "cleanup", "retention", "out", "--syncs", "sync"])
+    assert (purge.plans, purge.output, purge.syncs, purge.apply) == (["cleanup", "retention"], "out", ["sync"], False)
     assert parse(["suggest-hazmat-flag", "in", "out", "--cutoff", "2025-08-01"]).cutoff == date(2025, 8, 1)
 
 
