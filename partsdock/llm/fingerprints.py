@@ -11,6 +11,7 @@ how a long text is sketched in bounded memory, and those of a group of documents
 Words are separated by ASCII white space, with A to Z lower-cased. A text of one to four words is one shingle.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partsdock.columns import given
-from partsdock.llm.words import WORD
 
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
 PART_CHARS = 1 << 16
 PARTS_PER_MERGE = 256
 
+# In Java's patterns only ASCII white space separates these.
+_WORD = r"\S+"
 _LARGEST_HASH = (1 << 63) - 1
 _HEX_DIGITS = 16
 
@@ -66,7 +68,7 @@ class BottomK:
 
     def sketch(self, text: Column) -> Column:
         """The sketch of a text or of a part that is cut between words. Null is empty."""
-        parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{self.part_chars}}}+(?:{WORD})?+"), 0)
+        parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{self.part_chars}}}+(?:{_WORD})?+"), 0)
         parts = F.when(F.octet_length(text) > self.part_chars, parts).otherwise(F.array(F.coalesce(text, F.lit(""))))
         return self.concatenated(F.transform(parts, self._sketch_part))
 
@@ -131,10 +133,22 @@ class BottomK:
     def _smallest(self, hashes: Column) -> Column:
         return F.slice(F.sort_array(F.array_distinct(hashes)), 1, self.size)
 
+    def _smallest_of_many(self, hashes: Column) -> Column:
+        """`_smallest` with less sorting. Hashes are uniform, so their number tells a bound that k of them stay under.
+
+        The bound leaves five standard deviations to spare. Where repeated shingles use those up, all are sorted.
+        """
+        expected = self.size + 5 * math.sqrt(self.size)
+        bound = ((expected / F.size(hashes) - 0.5) * 2.0**64).try_cast("long")
+        lowest = given(bound, lambda known: self._smallest(F.filter(hashes, lambda value: value <= known)))
+        if_enough = given(lowest, lambda known: F.when(F.size(known) == self.size, known))
+        return F.coalesce(F.when(F.size(hashes) > expected, if_enough), self._smallest(hashes))
+
     def _shingles(self, words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - self.shingle_words + 1)
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, self.shingle_words)))
-        return F.when(F.size(words) >= self.shingle_words, hashes).otherwise(_no_hashes())
+        def shingle(first: Column, at: Column) -> Column:
+            return F.xxhash64(first, *(F.get(words, at + step) for step in range(1, self.shingle_words)))
+
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - self.shingle_words + 1, F.lit(0))), shingle)
 
     def _tail(self, words: Column) -> Column:
         edge = self.shingle_words - 1
@@ -143,10 +157,10 @@ class BottomK:
     def _sketch_part(self, part: Column) -> Column:
         def of_words(words: Column) -> Column:
             head = F.slice(words, 1, self.shingle_words - 1)
-            return _sketch(self._smallest(self._shingles(words)), head, self._tail(words))
+            return _sketch(given(self._shingles(words), self._smallest_of_many), head, self._tail(words))
 
         lower_case = F.translate(part, string.ascii_uppercase, string.ascii_lowercase)
-        words = F.regexp_extract_all(lower_case, F.lit(WORD), 0)
+        words = F.regexp_extract_all(lower_case, F.lit(_WORD), 0)
         return given(F.transform(words, lambda word: F.xxhash64(word)), of_words)
 
 
@@ -200,18 +214,27 @@ def merge_fingerprints(rows: DataFrame, keys: Sequence[str], sketcher: BottomK =
     return merged.select("group.*", "fingerprint", estimate.alias("distinct_shingles"))
 
 
+def compare_fingerprints(rows: DataFrame, others: Sequence[str], sketcher: BottomK = BottomK()) -> DataFrame:
+    """For each NAME of `others`, how `fingerprint` compares with NAME_fingerprint, such as one stored earlier.
+
+    Adds the resemblance near_NAME, and within_NAME: the share of the row's text that the other text holds. No text is
+    needed. Both are null where a fingerprint is null. Columns of those names are replaced, and all rows and other
+    columns pass through.
+    """
+    own, measures = F.col("fingerprint"), {}
+    for name in others:
+        other = F.col(f"{name}_fingerprint")
+        are_known = own.isNotNull() & other.isNotNull()
+        measures[f"near_{name}"] = F.when(are_known, sketcher.resemblance(own, other))
+        measures[f"within_{name}"] = F.when(are_known, sketcher.containment(own, other))
+    return rows.withColumns(measures)
+
+
 def compare_texts(docs: DataFrame, others: Sequence[str], sketcher: BottomK = BottomK()) -> DataFrame:
     """`fingerprint_texts`, and for each NAME of `others` how the column NAME_text, such as a revision, compares.
 
-    Adds NAME_fingerprint, the resemblance near_NAME, and within_NAME: the share of `text` that the other text holds.
-    The other texts may be null, empty or long, just like `text`.
+    Adds NAME_fingerprint and the columns of `compare_fingerprints`. The other texts may be null, empty or long, just
+    like `text`.
     """
-    compared, own = fingerprint_texts(docs, sketcher), F.col("fingerprint")
-    for name in others:
-        other, other_text = F.col(f"{name}_fingerprint"), F.col(f"{name}_text").cast("string")
-        compared = (
-            compared.withColumn(f"{name}_fingerprint", sketcher.fingerprint(other_text))
-            .withColumn(f"near_{name}", sketcher.resemblance(own, other))
-            .withColumn(f"within_{name}", sketcher.containment(own, other))
-        )
-    return compared
+    sketched = {f"{name}_fingerprint": sketcher.fingerprint(F.col(f"{name}_text").cast("string")) for name in others}
+    return compare_fingerprints(fingerprint_texts(docs, sketcher).withColumns(sketched), others, sketcher)

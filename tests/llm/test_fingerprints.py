@@ -28,6 +28,7 @@ def shingles(text: str | None, width: int = 5) -> set[int]:
 @pytest.mark.parametrize("sketcher", [BottomK(), BottomK(16, 5, 1), BottomK(16, 1, 40), BottomK(4, 3, 23)], ids=str)
 def test_a_fingerprint_is_the_smallest_shingle_hashes_however_the_text_is_cut(spark, sketcher):
     texts = [*ODD_TEXTS, *(" ".join(prose(Random(n), n, "de")) for n in (4, 5, 9, 30, 131, 132, 133, 900))]
+    texts.append("a\vb\fc\rd\x1ce\x85f\xa0g\u2028h\u3000i j k")
     marked = fingerprints.fingerprint_texts(spark.createDataFrame(enumerate(texts), DOCUMENTS), sketcher)
     for row in marked.collect():
         expected = sorted(shingles(row.text, sketcher.shingle_words))
@@ -35,6 +36,13 @@ def test_a_fingerprint_is_the_smallest_shingle_hashes_however_the_text_is_cut(sp
         assert len(expected) >= sketcher.size or row.distinct_shingles == len(expected)
 
 
+@pytest.mark.parametrize("size", [2, 16, 128])
+def test_repeated_shingles_cost_a_fingerprint_none_of_its_hashes(spark, size):
+    texts = [" ".join(prose(Random(n), n) * times) for n in (3, 20, 140, 190, 400) for times in (1, 2, 3, 9)]
+    marked = fingerprints.fingerprint_texts(spark.createDataFrame(enumerate(texts), DOCUMENTS), BottomK(size))
+    assert all(row.fingerprint == sorted(shingles(row.text))[:size] for row in marked.collect())
+
+
 def test_a_very_long_text_is_sketched_to_its_end(spark):
     texts = ["same words again " * 300_000 + "and a last one", "𝒳x" * 1_000_000]
     marked = fingerprints.fingerprint_texts(spark.createDataFrame(enumerate(texts), DOCUMENTS)).orderBy("doc_id")
@@ -70,6 +78,14 @@ def test_likeness_of_empty_equal_and_very_unequal_texts(spark):
     assert {(row.text, row.b_text): (row.near_b, row.within_b) for row in compared.collect()} == pairs
 
 
+def test_stored_fingerprints_are_compared_without_their_texts(spark):
+    rows = [([1, 2], [2, 3, 4]), ([1], None), (None, []), ([], None)]
+    stored = spark.createDataFrame(rows, "fingerprint array<long>, old_fingerprint array<long>")
+    compared = fingerprints.compare_fingerprints(stored.withColumn("near_old", F.lit("stale")), ["old"])
+    assert compared.select("near_old", "within_old").collect() == [(0.25, 0.5)] + [(None, None)] * 3
+    assert fingerprints.compare_fingerprints(stored.limit(0), ["old"]).isEmpty()
+
+
 def test_parts_in_separate_rows_merge_to_the_fingerprint_of_the_whole(spark):
     random, rows, wholes = Random(3), [], {}
     for doc_id, n_parts in ((1, 1), (2, 3), (3, 200), (None, 2)):
