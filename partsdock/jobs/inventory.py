@@ -28,6 +28,7 @@ from partsdock.columns import (
 from partsdock.groups import Groups, greatest, nearest
 from partsdock.sources.digests import with_digests
 from partsdock.sources.lake import Lake, within
+from partsdock.sources.reports import list_reported
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import current_run, new_run
 
@@ -156,13 +157,16 @@ def _inventory(
     index: str | None,
     vendor: str | None = None,
     kind: str | None = None,
+    report: str | None = None,
+    prefix: str | None = None,
 ) -> DataFrame:
     if lake is None:
         objects = spark.read.schema(schemas.LAKE_OBJECTS).parquet(f"{source}/lake_objects.parquet")
         objects = fingerprint_objects(within(objects, vendor, kind))
     else:
         folder = Lake(spark, lake)
-        objects = with_digests(folder, folder.list(vendor, kind), index)
+        listed = folder.list(vendor, kind) if report is None else list_reported(folder, report, prefix, vendor, kind)
+        objects = with_digests(folder, listed, index)
     path = F.col("object_path")
     return objects.select(
         path,
@@ -192,13 +196,19 @@ def scan_objects(
     vendor: str | None = None,
     kind: str | None = None,
     index: str | None = None,
+    report: str | None = None,
+    prefix: str | None = None,
 ) -> DataFrame:
     """Write and return the `inventory`: all objects, or those of one vendor or kind, with place, size and SHA-256.
 
-    The digests of a lake folder are kept in `index`, by default `OUTPUT/_digests`.
+    The digests of a lake folder are kept in `index`, by default `OUTPUT/_digests`. Given the storage's `report` (see
+    `sources.reports`), the job scans the files that it names and lists no folder.
     """
+    if report is not None and lake is None:
+        raise ValueError("A report can only stand in for the listing of a lake folder.")
+    index = index or output and f"{output}/_digests"
     with scratch_space(), new_run(spark, output) as run:
-        inventory = _inventory(spark, source, lake, index or output and f"{output}/_digests", vendor, kind)
+        inventory = _inventory(spark, source, lake, index, vendor, kind, report, prefix)
         inventory.write.parquet(f"{run}/inventory")
     return spark.read.schema(inventory.schema).parquet(f"{run}/inventory").drop("modified_at")
 

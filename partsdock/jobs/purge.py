@@ -134,3 +134,19 @@ def write_purge_list(spark: SparkSession, lake: str, output: str) -> DataFrame:
     with new_run(spark, output) as run:
         _purge_list(Lake(spark, lake).list(deleted=True)).write.parquet(f"{run}/purge_list")
     return spark.read.parquet(f"{run}/purge_list")
+
+
+def settle_deletions(spark: SparkSession, lake: str, output: str, apply: bool = False) -> DataFrame:
+    """Write and return the `settlements`: what has become of every file that a job has deleted from the lake.
+
+    It is 'erased' if the storage's tooling has removed it, 'stored_again' if another version has taken its place, and
+    else 'pending'; `purge_list` names the pending ones. Only the ledger's paths are looked up, and no folder is listed.
+
+    Every listing is joined with the ledger. So `apply` this now and then: the ledger then keeps only the pending files
+    and stays as small as the backlog, however many deletions the lake has seen. No job sees a different lake for it.
+    """
+    with scratch_space(), new_run(spark, output) as run:
+        judged = Lake(spark, lake).settle(apply).withColumn("vendor", vendor_of(F.col("object_path")))
+        judged.select("object_path", "vendor", "state", "size_bytes").write.parquet(f"{run}/settlements")
+        _purge_list(judged.where(F.col("state") == "pending")).write.parquet(f"{run}/purge_list")
+    return spark.read.parquet(f"{run}/settlements")

@@ -32,6 +32,7 @@ from partsdock.columns import (
 from partsdock.jobs.inventory import FEED_MEMBERS, MARKER_MEMBERS, parse_manifests, parse_markers
 from partsdock.session import in_parallel
 from partsdock.sources.lake import Lake
+from partsdock.sources.reports import reported_paths
 from partsdock.sources.scratch import beside_content, materialize, scratch_space, work_folder
 from partsdock.sources.store import new_run
 
@@ -346,16 +347,22 @@ def emit_markers(spark: SparkSession, source: str, lake: str | None = None) -> D
     return markers.select("object_path", "upload_id", *MARKER_MEMBERS)
 
 
-def log_all_markers(spark: SparkSession, lake: str) -> DataFrame:
+def log_all_markers(spark: SparkSession, lake: str, report: str | None = None, prefix: str | None = None) -> DataFrame:
     """Enter the whole marker folder in the lake's marker log, and return the markers that the log didn't have.
 
-    Run this after other programs have written markers, and now and then to keep the log quick to read.
+    Run this after other programs have written markers, and now and then to keep the log quick to read. Given the
+    storage's `report` (see `sources.reports`), the folder isn't listed: all tasks look up the markers that the report
+    or the log names. Those that other programs have written since the report are then left for the next one.
     """
     folder = Lake(spark, lake)
     log = folder.marker_log
     with scratch_space():
         covered, stamp = log.end(), log.folder_stamp()
-        markers = materialize(folder.paths(kind="notifymarker", from_log=False))
+        if report is None:
+            markers = materialize(folder.paths(kind="notifymarker", from_log=False))
+        else:
+            named = reported_paths(folder, report, prefix, kind="notifymarker").union(log.all_markers()).distinct()
+            markers = materialize(folder.describe(named).select("object_path"))
         unlogged = materialize(markers.join(log.all_markers(), "object_path", "left_anti"), keep=True)
         log.append(markers, stamp, covers=covered)
     return unlogged

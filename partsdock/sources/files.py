@@ -18,12 +18,13 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _SCHEME = re.compile("[A-Za-z][A-Za-z0-9+.-]*:/")
-_STAGING = "_staging"
+STAGING = "_staging"
 _BUFFER_BYTES = 64 << 10
 
 MAX_NAME_BYTES = 255
-_LONG_NAMES = "_long_names"
-_STAND_IN = re.compile("long-name-[0-9a-f]{64}")
+LONG_NAMES = "_long_names"
+STAND_IN_PREFIX = "long-name-"
+_STAND_IN = re.compile(STAND_IN_PREFIX + "[0-9a-f]{64}")
 
 
 class Entry(NamedTuple):
@@ -95,7 +96,7 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
 
 def _stored_name(name: str) -> str:
     fits = len(name.encode()) <= MAX_NAME_BYTES and "\0" not in name
-    return name if fits else f"long-name-{hashlib.sha256(name.encode()).hexdigest()}"
+    return name if fits else STAND_IN_PREFIX + hashlib.sha256(name.encode()).hexdigest()
 
 
 def stored_path(path: str) -> str:
@@ -149,7 +150,7 @@ class Folder:
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """A stream to a staged file that takes the place of `path` only once it is complete."""
-        target, staged = self._target(path), f"{self._root}/{_STAGING}/{uuid.uuid4().hex}"
+        target, staged = self._target(path), f"{self._root}/{STAGING}/{uuid.uuid4().hex}"
         if self._has_folders:
             self._make_folder(posixpath.dirname(staged))
             self._make_folder(posixpath.dirname(target))
@@ -178,7 +179,7 @@ class Folder:
         read back afterwards, which leaves a short moment in which two may.
         """
         if self._files.type_name == "local":
-            staged, target = f"{_STAGING}/{uuid.uuid4().hex}", self._target(path)
+            staged, target = f"{STAGING}/{uuid.uuid4().hex}", self._target(path)
             self.write(staged, content)
             try:
                 self._make_folder(posixpath.dirname(target))
@@ -194,7 +195,7 @@ class Folder:
 
     def check_writable(self) -> None:
         """Raise unless the storage takes a new file at all."""
-        probe = f"{_STAGING}/{uuid.uuid4().hex}"
+        probe = f"{STAGING}/{uuid.uuid4().hex}"
         self.write(probe, b"probe")
         self._files.delete_file(f"{self._root}/{probe}")
 
@@ -204,12 +205,18 @@ class Folder:
         Details come along only where the storage gives them unasked.
         """
         for entry in self._entries(f"{self._root}/{stored_path(path)}".rstrip("/")):
-            name, spelled_out = entry.path, f"{_LONG_NAMES}/{entry.path}"
-            if _STAND_IN.fullmatch(name) and self.exists(spelled_out):
-                name = self.read(spelled_out).decode()
-            if path or name not in (_STAGING, _LONG_NAMES):
+            name = self._full_name(entry.path)
+            if path or name not in (STAGING, LONG_NAMES):
                 yield entry._replace(path=posixpath.join(path, name))
 
+    def spelled_out(self, stored: str) -> str:
+        """The path that is kept under a `stored_path`."""
+        return stored if stored.startswith(f"{LONG_NAMES}/") else "/".join(map(self._full_name, stored.split("/")))
+
+    def _full_name(self, name: str) -> str:
+        is_stand_in = _STAND_IN.fullmatch(name) and self.exists(f"{LONG_NAMES}/{name}")
+        return self.read(f"{LONG_NAMES}/{name}").decode() if is_stand_in else name
+
     def _entries(self, folder: str) -> Iterator[Entry]:
         """A disk is read name by name. Of other storage, Arrow can only fetch one folder's whole listing."""
         if self._files.type_name != "local":
@@ -225,5 +232,5 @@ class Folder:
             if name in ("", ".", ".."):
                 raise ValueError(f"{path!r} doesn't name a file inside the folder.")
             if _stored_name(name) != name:
-                self.write(f"{_LONG_NAMES}/{_stored_name(name)}", name.encode())
+                self.write(f"{LONG_NAMES}/{_stored_name(name)}", name.encode())
         return f"{self._root}/{stored_path(path)}"

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from partsdock.columns import MARKERS, kind_of, vendor_of
-from partsdock.sources.files import Entry, Folder, qualify
+from partsdock.sources.files import LONG_NAMES, STAGING, Entry, Folder, qualify
 from partsdock.sources.marker_log import LOG, MarkerLog
 from partsdock.sources.scratch import materialize
 from partsdock.sources.store import Store
@@ -33,6 +33,8 @@ WRITE_ATTEMPTS_SETTING, WRITE_ATTEMPTS = "spark.partsdock.writeAttempts", 4
 FIRST_PAUSE_SECONDS = 0.1
 
 _LEDGER = "_deletions"
+OWN_FOLDERS = (_LEDGER, LOG, LONG_NAMES, STAGING)
+
 _LISTING = pa.schema(
     [
         ("object_path", pa.string()),
@@ -232,13 +234,27 @@ class Lake:
 
     def deleted(self) -> DataFrame | None:
         """Each `VERSION` whose bytes may be purged; None if nothing was ever deleted."""
-        ledger = Store(self.spark, f"{self.root}/{_LEDGER}")
-        if "marks" not in ledger:
-            return None
-        # Older ledgers lack the columns that name a version.
-        no_versions = self.spark.range(0).select(_bare_entry(F.lit(""), True))
-        marks = ledger["marks"].where(F.col("deleted"))
-        return marks.unionByName(no_versions, allowMissingColumns=True).select(*VERSION)
+        ledger = self._ledger()
+        return self._marks(ledger) if "marks" in ledger else None
+
+    def settle(self, apply: bool) -> DataFrame:
+        """Each deleted `VERSION` with its `state`: 'pending' while its bytes are there, 'stored_again' or 'erased'.
+
+        Only the pending ones still hide anything, and if told to `apply`, the ledger forgets the others. That fails,
+        and changes nothing, if another job has written to the ledger meanwhile.
+        """
+        ledger, version, stored = self._ledger(), F.struct("modified_at", "size_bytes"), F.col("stored")
+        marks = materialize(self._marks(ledger))
+        files = self.describe(marks).select("object_path", version.alias("stored"))
+        is_newer = F.col("modified_at").isNotNull() & (stored != version)
+        state = F.when(stored.isNull(), "erased").when(is_newer, "stored_again").otherwise("pending")
+        judged = materialize(marks.join(files, "object_path", "left").select(*VERSION, state.alias("state")))
+
+        is_pending = F.col("state") == "pending"
+        if apply and not judged.where(~is_pending).isEmpty():
+            with ledger.commit() as commit:
+                commit.replace("marks", judged.where(is_pending).select(*VERSION, F.lit(True).alias("deleted")))
+        return judged
 
     def paths(self, kind: str | None = None, from_log: bool = True) -> DataFrame:
         """The `object_path` of every file, deleted or not. Markers may come `from_log` if that is trusted."""
@@ -258,14 +274,12 @@ class Lake:
         `kind`, or of a vendor that isn't in the table `vendors`, aren't entered. Nor is the marker folder if the
         marker log is trusted to name its files.
         """
-        listing = self._with_details(self._entries(vendor, kind, vendors, self.marker_log.is_trusted))
-        if (marks := self.deleted()) is None:
-            return listing.limit(0) if deleted else listing
-        # A mark that names no version holds for any.
-        marks = marks.toDF("marked_path", "marked_time", "marked_size")
-        is_same = (F.col("modified_at") == F.col("marked_time")) & (F.col("size_bytes") == F.col("marked_size"))
-        is_marked = (F.col("object_path") == F.col("marked_path")) & F.coalesce(is_same, F.lit(True))
-        return listing.join(marks, is_marked, "left_semi" if deleted else "left_anti")
+        entries = self._entries(vendor, kind, vendors, self.marker_log.is_trusted)
+        return self._by_ledger(self._with_details(entries), deleted)
+
+    def among(self, objects: DataFrame) -> DataFrame:
+        """The rows of `list` for these paths alone, which are looked up one by one."""
+        return self._by_ledger(self.describe(objects), deleted=False)
 
     def describe(self, objects: DataFrame) -> DataFrame:
         """The `VERSION` that is stored now at each row's `object_path`, deleted or not, if there is one."""
@@ -305,8 +319,27 @@ class Lake:
         dealt = entries.repartition(self.tasks, "object_path")
         return dealt.mapInArrow(partial(_fetch_details, self.root), from_arrow_schema(_LISTING)).select(*VERSION)
 
+    def _by_ledger(self, listing: DataFrame, deleted: bool) -> DataFrame:
+        if (marks := self.deleted()) is None:
+            return listing.limit(0) if deleted else listing
+        # A mark that names no version holds for any.
+        marks = marks.toDF("marked_path", "marked_time", "marked_size")
+        is_same = (F.col("modified_at") == F.col("marked_time")) & (F.col("size_bytes") == F.col("marked_size"))
+        is_marked = (F.col("object_path") == F.col("marked_path")) & F.coalesce(is_same, F.lit(True))
+        return listing.join(marks, is_marked, "left_semi" if deleted else "left_anti")
+
+    def _ledger(self) -> Store:
+        return Store(self.spark, f"{self.root}/{_LEDGER}")
+
+    def _marks(self, ledger: Store) -> DataFrame:
+        # Older ledgers lack the columns that name a version.
+        marks = self.spark.range(0).select(_bare_entry(F.lit(""), True))
+        if "marks" in ledger:
+            marks = ledger["marks"].where(F.col("deleted")).unionByName(marks, allowMissingColumns=True)
+        return marks.select(*VERSION)
+
     def _mark(self, versions: DataFrame, deleted: bool) -> None:
-        with Store(self.spark, f"{self.root}/{_LEDGER}").commit() as commit:
+        with self._ledger().commit() as commit:
             commit.upsert("marks", versions.withColumn("deleted", F.lit(deleted)), ["object_path"])
 
 
