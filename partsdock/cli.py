@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from partsdock.jobs import all_jobs, intake, inventory, purge, uploads
+from partsdock.jobs import all_jobs, intake, inventory, purge, upkeep, uploads
 from partsdock.jobs.streams import Pace
 from partsdock.session import SETTINGS
 from partsdock.sources.scratch import scratch_space
@@ -18,7 +18,10 @@ _JOBS_WITHOUT_SOURCE = (
     intake.store_catalog,
     inventory.lake_changes,
     purge.purge_planned,
+    purge.settle_deletions,
     purge.write_purge_list,
+    upkeep.billed_storage,
+    upkeep.scrub_lake,
     uploads.log_all_markers,
 )
 

@@ -1,7 +1,7 @@
 """A stored index of the SHA-256 digests of a lake's files, so that a file is hashed once and not on every run.
 
 A digest counts for as long as its file has the same path, size and time of modification. The index is only a memory:
-it lies outside the lake, any job may use and extend it, and losing it costs nothing but time.
+it lies outside the lake, any job may use and extend it, and losing it costs only time and the means to `scrub`.
 """
 
 import hashlib
@@ -19,16 +19,18 @@ from partsdock.sources.store import Store
 COARSEST_CLOCK = timedelta(seconds=2)
 
 
-def with_digests(lake: Lake, objects: DataFrame, index: str | None) -> DataFrame:
-    """Add `sha256` to listed objects. Given an `index`, only the versions that it lacks are read, and it learns them.
+def table_of(lake: Lake, content: str = "digests") -> str:
+    """Each lake has tables of its own in an index."""
+    return f"{content}-{hashlib.sha256(lake.root.encode()).hexdigest()[:16]}"
 
-    Each lake has a table of its own in the index.
-    """
+
+def with_digests(lake: Lake, objects: DataFrame, index: str | None) -> DataFrame:
+    """Add `sha256` to listed objects. Given an `index`, only the versions that it lacks are read and learned."""
     if index is None:
         return lake.fingerprint(objects)
     store, objects, time = Store(lake.spark, index), materialize(objects), F.col("modified_at")
     is_settled = (F.unix_micros(time) % 1_000_000 != 0) | (time < datetime.now(UTC) - COARSEST_CLOCK)
-    name = f"digests-{hashlib.sha256(lake.root.encode()).hexdigest()[:16]}"
+    name = table_of(lake)
 
     if name in store:
         looked_up = materialize(objects.join(store.matching(name, objects.select("object_path")), VERSION, "left"))
@@ -43,3 +45,29 @@ def with_digests(lake: Lake, objects: DataFrame, index: str | None) -> DataFrame
         with suppress(FileExistsError), store.commit() as commit:
             commit.upsert(name, learned, ["object_path"], bucket_by=["object_path"])
     return hashed.unionByName(looked_up.where(is_known))
+
+
+def scrub(lake: Lake, index: str) -> DataFrame:
+    """Each `VERSION` of the index that is still in the lake, with its `sha256` now and its `original_sha256`.
+
+    The index is then cut down to these rows. It keeps a damaged file's original digest apart, for later scrubs. A file
+    that is stored again while it is read is a new version, not a damaged one. What other jobs add to the index
+    meanwhile is forgotten, and hashed again when it is next needed.
+    """
+    store, digests, originals = Store(lake.spark, index), table_of(lake), table_of(lake, "originals")
+    if digests not in store:
+        raise FileNotFoundError(f"{store.root} holds no digests of {lake.root}.")
+    known = store[digests].withColumnRenamed("sha256", "original_sha256")
+    if originals in store:
+        known = known.join(store[originals], VERSION, "left_anti").unionByName(store[originals])
+
+    def still_stored(versions: DataFrame) -> DataFrame:
+        versions = materialize(versions)
+        return versions.join(lake.among(versions), VERSION, "left_semi")
+
+    checked = materialize(still_stored(lake.fingerprint(still_stored(known))))
+    damaged = checked.where(F.col("sha256") != F.col("original_sha256"))
+    with Store(lake.spark, index).commit() as commit:
+        commit.replace(digests, checked.select(*VERSION, "sha256"), bucket_by=["object_path"])
+        commit.replace(originals, damaged.select(*VERSION, "original_sha256"))
+    return checked

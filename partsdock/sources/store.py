@@ -125,8 +125,8 @@ class Commit:
         self.store, self.notes = store, notes
         self.tables: dict[str, dict] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        self.tables[name] = self._write(name, rows, (), ())
+    def replace(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+        self.tables[name] = self._write(name, rows, (), bucket_by)
         return self.store.load(self.tables[name])
 
     def append(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
