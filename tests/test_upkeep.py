@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from partsdock import cli
 from partsdock.jobs import assets, inventory, purge, upkeep, uploads
+from partsdock.sources.buckets import BUCKET_ROWS_SETTING
 from partsdock.sources.digests import table_of
 from partsdock.sources.files import Folder
 from partsdock.sources.lake import Lake
@@ -217,3 +218,16 @@ def test_a_scrub_reports_rotted_files_until_they_are_mended(spark, lake, folder,
     (folder / FIRST).write_bytes(STORED[FIRST])
     assert bag(upkeep.scrub_lake(spark, folder, index, output)) == bag([third])
     assert {row.object_path for row in Store(spark, index)[table_of(lake)].collect()} == STORED.keys() - {FIRST, MARKER}
+
+
+def test_a_scrubbed_index_still_spares_unchanged_files(spark, folder, tmp_path, configured, hashed_paths):
+    index = f"{tmp_path}/index"
+    with configured({BUCKET_ROWS_SETTING: 2}):
+        inventory.scan_objects(spark, "", lake=folder, index=index)
+        assert upkeep.scrub_lake(spark, folder, index, tmp_path / "out").isEmpty()
+        (folder / FIRST).write_bytes(b"new")
+        hashed_paths.clear()
+        for _ in range(2):
+            digests = inventory.scan_objects(spark, "", lake=folder, index=index).select("object_path", "sha256")
+            assert bag(digests) == bag((path, sha256(content)) for path, content in (STORED | {FIRST: b"new"}).items())
+    assert hashed_paths == [FIRST]
