@@ -4,15 +4,21 @@ Letters are hashed to a few symbols. Words that are one edit apart then have red
 apart, and over so few symbols a reduced word's full neighbourhood is small enough to generate. The neighbourhoods are
 joined with the reduced vocabulary, and the original words behind each hit are verified letter by letter.
 
+The hash is fitted to the vocabulary: it keeps the commonest letters apart and loads all symbols evenly. Where many
+words still share a reduced word the alphabet is doubled, if need be until each of up to 128 letters has its own symbol.
+So the candidates of such a vocabulary grow in proportion to it, however densely its words lie.
+
 A reduced word is known by a polynomial hash, its `key`, from which each neighbour's key follows in a few operations,
 so a word costs time in proportion to its length. Keys that collide only add candidates. The words of one reduced word
 are held in blocks of bounded size, and a task reduces each pair of blocks to one row per word rather than to pairs.
 """
 
+import heapq
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partsdock.llm.words import gram_hashes, ranges
+from partsdock.llm.words import ranges
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
 
 LETTERS = r"[A-Za-zÀ-ÿ]+"
@@ -31,7 +37,7 @@ FORM_RATIO = 2
 
 # More symbols mean larger neighbourhoods but fewer false candidates. The first of these alphabets is used in which a
 # word shares its reduced word with at most so many words on average, itself included, or else the last.
-ALPHABET_SIZES = (8, 16, 32)
+ALPHABET_SIZES = (8, 16, 32, 64, 128)
 MAX_CROWDING = 4
 
 BLOCK_LETTERS = 2048
@@ -70,12 +76,31 @@ class _Spellings:
         self.starts = np.cumsum(self.lengths) - self.lengths
 
 
+class _Alphabet(NamedTuple):
+    """The hash of letters to the symbols 1 to `size`, as a table by code point. Unicode bounds it to 1.1 MB."""
+
+    size: int
+    symbols: np.ndarray
+
+    @classmethod
+    def fitted(cls, letters: Sequence[tuple[int, int]], size: int) -> "_Alphabet":
+        """Deal out `letters` (code point, count), the commonest first, each to the symbol that is lightest so far."""
+        size = min(size, len(letters))
+        loads = [(0, symbol) for symbol in range(1, size + 1)]
+        symbols = np.zeros(max((code for code, _ in letters), default=0) + 1, np.uint8)
+        for code, count in sorted(letters, key=lambda letter: (-letter[1], letter[0])):
+            load, symbol = loads[0]
+            symbols[code] = symbol
+            heapq.heapreplace(loads, (load + count, symbol))
+        return cls(size, symbols)
+
+
 class _Reduced:
-    """Words over the symbols 1 to `n_symbols`. A word's key is the sum of its symbols times their place's weight."""
+    """Words over the symbols of an alphabet. A word's key is the sum of its symbols times their place's weight."""
 
-    def __init__(self, words: _Spellings, n_symbols: int):
-        self.words, self.n_symbols = words, n_symbols
-        self.symbols = gram_hashes(words.codes.astype(np.uint64), 1).view(np.uint64) % np.uint64(n_symbols) + 1
+    def __init__(self, words: _Spellings, alphabet: _Alphabet):
+        self.words, self.n_symbols = words, alphabet.size
+        self.symbols = alphabet.symbols[words.codes].astype(np.uint64)
         self.owners = np.repeat(np.arange(len(words.lengths)), words.lengths)
         self.places = np.arange(len(self.owners)) - words.starts[self.owners]
         self.powers = np.cumprod(np.full(words.lengths.max() + 1, _BACK))
@@ -106,22 +131,30 @@ def _word_slices(batches: Iterable[pa.RecordBatch], letters: int) -> Iterator[pa
             yield batch.slice(start, stop - start)
 
 
-def _reduce(batches: Iterable[pa.RecordBatch], n_symbols: int) -> Iterator[pa.RecordBatch]:
+def _count_letters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in _word_slices(batches, LETTERS_AT_A_TIME):
+        counts = np.bincount(_Spellings(words["word"]).codes)
+        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["code", "n"])
+
+
+def _reduce(batches: Iterable[pa.RecordBatch], alphabet: _Alphabet) -> Iterator[pa.RecordBatch]:
     for words in _word_slices(batches, LETTERS_AT_A_TIME):
-        reduced = _Reduced(_Spellings(words["word"]), n_symbols)
+        reduced = _Reduced(_Spellings(words["word"]), alphabet)
         offsets = np.append(reduced.words.starts, len(reduced.symbols)).astype(np.int32)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(reduced.symbols.astype(np.uint8))]
         spelled = words.append_column("reduced", pa.Array.from_buffers(pa.binary(), len(words), buffers))
         yield spelled.append_column("key", pa.array(reduced.keys.view(np.int64)))
 
 
-def _generate(batches: Iterable[pa.RecordBatch], n_symbols: int, shared_sieve: Broadcast) -> Iterator[pa.RecordBatch]:
+def _generate(
+    batches: Iterable[pa.RecordBatch], alphabet: _Alphabet, shared_sieve: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """For each `block_id`, given one `word` of it, the distinct neighbouring keys that pass the sieve."""
     sieve = shared_sieve.value
     shift = np.uint64(65 - (len(sieve) * 64).bit_length())
-    for blocks in _word_slices(batches, LETTERS_AT_A_TIME // (2 * n_symbols)):
+    for blocks in _word_slices(batches, LETTERS_AT_A_TIME // (2 * alphabet.size + 1)):
         found = []
-        for owners, keys in _Reduced(_Spellings(blocks["word"]), n_symbols).neighbourhoods():
+        for owners, keys in _Reduced(_Spellings(blocks["word"]), alphabet).neighbourhoods():
             bits = keys >> shift
             passes = np.flatnonzero(sieve[bits >> 6] >> (bits & 63) & 1)
             block_ids = blocks["block_id"].take(owners[passes])
@@ -165,17 +198,19 @@ def _verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(columns), ["word", "n_near", "best", "best_n"])
 
 
-def _reduced_vocabulary(vocabulary: DataFrame, alphabet_sizes: Sequence[int]) -> tuple[int, DataFrame, DataFrame]:
-    """The chosen number of symbols, the words with their `reduced` word and `key`, and the `letters` under each key."""
-    for n_symbols in alphabet_sizes:
-        schema = "word string, n long, reduced binary, key long"
-        words = materialize(vocabulary.mapInArrow(partial(_reduce, n_symbols=n_symbols), schema))
+def _reduced_vocabulary(vocabulary: DataFrame, alphabet_sizes: Sequence[int]) -> tuple[_Alphabet, DataFrame, DataFrame]:
+    """The chosen alphabet, the words with their `reduced` word and `key`, and each key's `size` and `letters`."""
+    # At most one row per code point, whatever the size of the vocabulary.
+    letter_counts = vocabulary.mapInArrow(_count_letters, "code long, n long").groupBy("code").sum("n").collect()
+    for size in alphabet_sizes:
+        alphabet, schema = _Alphabet.fitted(letter_counts, size), "word string, n long, reduced binary, key long"
+        words = materialize(vocabulary.mapInArrow(partial(_reduce, alphabet=alphabet), schema))
         letters = F.sum(F.length("word")).alias("letters")
         keys = materialize(words.groupBy("key").agg(F.count("*").alias("size"), letters))
         crowding = keys.agg(F.sum(F.pow("size", 2)) / F.sum("size")).first()[0] or 0
         if crowding <= MAX_CROWDING:
             break
-    return n_symbols, words, keys
+    return alphabet, words, keys
 
 
 def _sieve(keys: DataFrame) -> np.ndarray:
@@ -193,7 +228,7 @@ def _near_words(vocabulary: DataFrame, alphabet_sizes: Sequence[int], block_lett
     """Each `word` that has near words, with `n_near` and the commonest of them, `best`, which occurs `best_n` times."""
     spark = vocabulary.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_symbols, words, keys = _reduced_vocabulary(vocabulary, alphabet_sizes)
+    alphabet, words, keys = _reduced_vocabulary(vocabulary, alphabet_sizes)
     n_blocks = F.least(F.ceil(F.col("letters") / block_letters), "size").alias("n_blocks")
     crowded = beside_content(keys.select("key", n_blocks).where(F.col("n_blocks") > 1))
 
@@ -211,7 +246,7 @@ def _near_words(vocabulary: DataFrame, alphabet_sizes: Sequence[int], block_lett
     near = materialize(
         blocks.select("block_id", F.col("words")[0].alias("word"))
         .repartition(tasks, "block_id")
-        .mapInArrow(partial(_generate, n_symbols=n_symbols, shared_sieve=shared_sieve), "block_id long, key long")
+        .mapInArrow(partial(_generate, alphabet=alphabet, shared_sieve=shared_sieve), "block_id long, key long")
         .join(crowded, "key", "left")
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1)))
         .join(blocks.select("key", "block", F.col("words").alias("others"), "counts"), ["key", "block"])

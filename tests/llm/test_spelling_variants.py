@@ -1,6 +1,6 @@
 """Spelling variants, against comparing every word with every other."""
 
-from itertools import product
+from itertools import combinations, product
 from random import Random
 
 import pyarrow as pa
@@ -32,10 +32,12 @@ def group_by_brute_force(counts: dict[str, int]) -> list[tuple]:
 
 
 def test_the_generated_keys_are_those_of_the_full_neighbourhood():
+    words, letters = ["ab", "aaa", "abcde", "ééx"], "abcdefghijklmnop"
+    alphabet = spelling_variants._Alphabet.fitted([(ord(letter), 1) for letter in letters + "éx"], 3)
+
     def reduced(words: list[str]):
-        return spelling_variants._Reduced(spelling_variants._Spellings(pa.array(words)), 3)
+        return spelling_variants._Reduced(spelling_variants._Spellings(pa.array(words)), alphabet)
 
-    words, letters = ["ab", "aaa", "abcde", "ééx"], "abcdefghijklmnop"
     assert set(reduced([letters]).symbols) == {1, 2, 3}
     generated = {pair for owners, keys in reduced(words).neighbourhoods() for pair in zip(owners, keys)}
     for number, word in enumerate(words):
@@ -55,6 +57,21 @@ def test_variants_equal_brute_force_whatever_the_alphabet_and_the_blocks(spark,
     assert bag(grouped) == bag(group_by_brute_force(counts))
 
 
+def test_the_commonest_letters_stay_apart_and_the_others_fill_up_the_lightest_symbols():
+    counts = {"e": 10, "t": 6, "a": 5, "𝒳": 4, "q": 3}
+    alphabet = spelling_variants._Alphabet.fitted([(ord(letter), n) for letter, n in counts.items()], 3)
+    assert [alphabet.symbols[ord(letter)] for letter in counts] == [1, 2, 3, 3, 2]
+
+
+def test_no_choice_of_letters_crowds_the_reduced_words(spark):
+    """Any hash of these 40 letters to 32 symbols merges a pair, and with it all 256 words that are spelled with it."""
+    letters = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìí"
+    words = {"".join(word) for pair in combinations(letters, 2) for word in product(pair, repeat=8)}
+    vocabulary = spark.createDataFrame(pa.table({"word": sorted(words), "n": [1] * len(words)}))
+    _, _, keys = spelling_variants._reduced_vocabulary(vocabulary, spelling_variants.ALPHABET_SIZES)
+    assert keys.agg(F.sum(F.pow("size", 2))).first()[0] <= spelling_variants.MAX_CROWDING * len(words)
+
+
 def test_a_full_sieve_and_a_long_chain_of_forms(spark, monkeypatch):
     monkeypatch.setattr(spelling_variants, "MAX_SIEVE_BITS", 6)
     counts = {"ab" * 20 + "c" * step: 2**step for step in range(40)} | {"swapped": 1, "sawpped": 9}
