@@ -24,7 +24,7 @@ from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -56,33 +56,41 @@ from partsdock.sources.lake import Lake, map_files
 from partsdock.sources.scratch import beside_content, materialize, scratch_space
 from partsdock.sources.store import Commit, Store, new_run
 from partsdock.sources.workbooks import DAMAGE, read_sheets
+from partsdock.sources.xml_records import name_of, read_records
 
 _UNPACKED = pa.schema(
     [
         ("object_path", pa.string()),
+        ("piece", pa.int32()),
         ("status", pa.string()),
         ("sheet", pa.string()),
         ("row_no", pa.int32()),
         ("sku", pa.string()),
         ("cells", pa.list_(pa.string())),
+        ("last_rows", pa.map_(pa.string(), pa.int32())),
     ]
 )
 
+# One task parses about so many bytes of a feed's XML. A workbook unpacks to some ten times its size.
+PIECE_BYTES_SETTING, PIECE_BYTES = "spark.partsdock.feedPieceBytes", 32 << 20
+WORKBOOK_EXPANSION = 10
+
 # Where a vendor's latest review can't be read, so many times as many are tried in each further pass.
 FALLBACK_FACTOR = 8
 
-# A reader gives each row's sheet, number and cells, and returns whether the file had the layout it expects.
+# A reader gives each row's sheet, number and cells, and returns whether its piece had the layout it expects.
 Reader = Generator[tuple[Sheet, int, list[str]], None, bool]
 
 
-def _read_workbook(stream: BinaryIO, is_unified: bool) -> Reader:
+def _read_workbook(stream: BinaryIO, is_unified: bool, piece: int, n_pieces: int) -> Reader:
+    """The sheets are dealt out to the pieces in turn."""
     wanted = {sheet.name: sheet for sheet in (SHEETS if is_unified else [PRICING])}
     lacking = {ITEM_MASTER.name, PRICING.name} & wanted.keys()
-    for name, rows in read_sheets(stream, [PRICING.headers[column] for column in DATE_COLUMNS]):
-        sheet, places = wanted.pop(name, None), []
+    for tab, (name, rows) in enumerate(read_sheets(stream, [PRICING.headers[column] for column in DATE_COLUMNS])):
+        sheet, places, is_own = wanted.pop(name, None), [], tab % n_pieces == piece
         if sheet:
-            lacking.add(name)
-        for row_no, cells in rows:
+            lacking = lacking | {name} if is_own else lacking - {name}
+        for row_no, cells in rows if is_own else ():
             if row_no > 1 and places:
                 yield sheet, row_no, [cells[at] if at is not None and at < len(cells) else "" for at in places]
             elif row_no == 1 and sheet:
@@ -93,67 +101,117 @@ def _read_workbook(stream: BinaryIO, is_unified: bool) -> Reader:
     return not lacking
 
 
-def _read_product_xml(stream: BinaryIO) -> Reader:
-    details, rows, depth = {section.sheet_name: section.sheet for section in SECTIONS}, Counter(), 0
-
-    def name_of(element: ElementTree.Element) -> str:
-        return element.tag.rpartition("}")[2]
+def _read_product_xml(stream: BinaryIO, start: int, stop: int | None) -> Reader:
+    """The products that start within a range of bytes, with their rows numbered from there."""
+    details, rows = {section.sheet_name: section.sheet for section in SECTIONS}, Counter()
 
     def cells_of(row: ElementTree.Element, sheet: Sheet) -> dict[str, str]:
         first = {name_of(cell): "".join([cell.text or "", *(inner.tail or "" for inner in cell)]) for cell in row[::-1]}
         return {column: first.get(heading.replace(" ", ""), "") for column, heading in sheet.headers.items()}
 
-    events = ElementTree.iterparse(stream, ("start", "end"))
-    _, root = next(events)
-    for event, element in events:
-        depth += 1 if event == "start" else -1
-        if depth == 0 and (name_of(root), name_of(element)) == ("Catalog", "Product"):
-            sku = cells_of(element, ITEM_MASTER)["sku"]
-            for sheet, row in [(ITEM_MASTER, element), *((details.get(name_of(child)), child) for child in element)]:
-                if sheet:
-                    rows[sheet.name] += 1
-                    yield sheet, rows[sheet.name], list((cells_of(row, sheet) | {"sku": sku}).values())
-        if depth == 0:
-            root.remove(element)
+    for product in read_records(stream, "Catalog", "Product", start, stop):
+        sku = cells_of(product, ITEM_MASTER)["sku"]
+        for sheet, row in [(ITEM_MASTER, product), *((details.get(name_of(child)), child) for child in product)]:
+            if sheet:
+                rows[sheet.name] += 1
+                yield sheet, rows[sheet.name], list((cells_of(row, sheet) | {"sku": sku}).values())
     return bool(rows)
 
 
-def _unpack_file(path: str, stream: BinaryIO) -> Iterator[tuple]:
-    """A file's rows that aren't blank, and last its status with their number. Damage may show only after some rows."""
-    count = 0
-    rows = _read_product_xml(stream) if path.endswith(".xml") else _read_workbook(stream, path.endswith("unified.xlsx"))
+def _unpack_piece(stream: BinaryIO, piece_bytes: int, object_path: str, piece: int, n_pieces: int) -> Iterator[tuple]:
+    """A piece's rows that aren't blank, and last its status with their number. Damage may show only after some rows."""
+    count, last_rows = 0, {}
+    if object_path.endswith(".xml"):
+        stop = (piece + 1) * piece_bytes if piece + 1 < n_pieces else None
+        rows = _read_product_xml(stream, piece * piece_bytes, stop)
+    else:
+        rows = _read_workbook(stream, object_path.endswith("unified.xlsx"), piece, n_pieces)
     try:
         while True:
             sheet, row_no, cells = next(rows)
+            last_rows[sheet.name] = row_no
             if any(cells := [cell.strip() for cell in cells]):
                 count += 1
-                yield path, None, sheet.name, row_no, cells[sheet.columns.index("sku")], cells
+                yield object_path, piece, None, sheet.name, row_no, cells[sheet.columns.index("sku")], cells, None
     except StopIteration as end:
         status = "read" if end.value else "unknown_layout"
     except (*DAMAGE, OSError):
         status = "unreadable"
-    yield path, status, None, count, None, None
+    yield object_path, piece, status, None, count, None, None, list(last_rows.items())
 
 
-def _unpack_files(files: Iterable[tuple[dict, BinaryIO]]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(_unpack_file(file["object_path"], stream) for file, stream in files)
+def _unpack_pieces(piece_bytes: int, pieces: Iterable[tuple[dict, BinaryIO]]) -> Iterator[pa.RecordBatch]:
+    rows = chain.from_iterable(_unpack_piece(stream, piece_bytes, **piece) for piece, stream in pieces)
     for part in batched(rows, 10_000):
         yield pa.record_batch(list(map(list, zip(*part))), _UNPACKED)
 
 
+def _unpacked(pieces: DataFrame, lake: str | None, piece_bytes: int) -> DataFrame:
+    return materialize(map_files(pieces, lake, partial(_unpack_pieces, piece_bytes), from_arrow_schema(_UNPACKED)))
+
+
+def _unpacked_in_pieces(objects: DataFrame, lake: str, piece_bytes: int) -> DataFrame:
+    """Unpack a folder's files, sharing a large XML file among tasks by byte ranges and a large workbook by sheets.
+
+    An XML file is read once more from its first failing piece to its end, because that piece may only have been cut
+    in a wrong place. Each piece numbers its rows from 1, and they are then raised by those of the pieces before it.
+    """
+    path, piece, size = F.col("object_path"), F.col("piece"), F.col("size_bytes")
+    n_pieces = (
+        F.when(path.endswith(".xml") & (size > piece_bytes), F.ceil(size / piece_bytes).cast("int"))
+        .when(path.endswith("unified.xlsx") & (size * WORKBOOK_EXPANSION > piece_bytes), len(SHEETS))
+        .otherwise(1)
+    )
+    files = objects.select(path, n_pieces.alias("n_pieces"))
+    pieces = files.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+    unpacked = _unpacked(pieces, lake, piece_bytes)
+    cut = files.where(path.endswith(".xml") & (F.col("n_pieces") > 1))
+    if cut.isEmpty():
+        return unpacked
+
+    failed = unpacked.where(F.col("status") == "unreadable").join(cut, "object_path")
+    doubtful = beside_content(failed.where(piece + 1 < F.col("n_pieces")).groupBy(path).agg(F.min(piece).alias("from")))
+    proven = unpacked.join(doubtful, "object_path", "left").where(F.col("from").isNull() | (piece < F.col("from")))
+    rests = doubtful.select(path, F.col("from").alias("piece"), (F.col("from") + 1).alias("n_pieces"))
+    unpacked = proven.drop("from").unionByName(_unpacked(rests, lake, piece_bytes))
+
+    earlier = Window.partitionBy(path, "sheet").orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
+    ends = unpacked.where(F.col("status").isNotNull() & path.endswith(".xml"))
+    offsets = beside_content(
+        ends.select(path, piece, F.explode("last_rows").alias("sheet", "last_row"))
+        .select(path, piece, "sheet", F.sum("last_row").over(earlier).cast("int").alias("rows_before"))
+        .where(F.col("rows_before") > 0)
+    )
+    placed = unpacked.join(offsets, ["object_path", "piece", "sheet"], "left")
+    return placed.withColumn("row_no", F.col("row_no") + F.coalesce("rows_before", F.lit(0))).drop("rows_before")
+
+
 def unpack(objects: DataFrame, lake: str | None) -> tuple[DataFrame, DataFrame]:
     """Each file's `status` and `data_rows`, and the rows (sheet, row_no, sku, cells) of those that could be read.
 
     A file is 'unreadable' if it is no well-formed XML or no workbook with intact sheets. Its layout is unknown if it
     has no products, lacks Pricing or, if unified, Item_Master, or if a sheet lacks the heading that holds the SKU.
+    A large file in a `lake` folder is shared by several tasks, which changes no result.
     """
-    files = objects.select("object_path", "file_bytes") if lake is None else objects.select("object_path")
-    unpacked = materialize(map_files(files, lake, _unpack_files, from_arrow_schema(_UNPACKED)))
-    status = F.col("status")
-    data_rows = F.when(status == "read", F.col("row_no")).otherwise(0).alias("data_rows")
-    statuses = materialize(unpacked.where(status.isNotNull()).select("object_path", status, data_rows))
-    unusable = beside_content(statuses.where(status != "read"))
-    return statuses, unpacked.where(status.isNull()).drop("status").join(unusable, "object_path", "left_anti")
+    path, status = F.col("object_path"), F.col("status")
+    piece_bytes = int(objects.sparkSession.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))
+    if lake is None:
+        whole = objects.select(path, "file_bytes", F.lit(0).alias("piece"), F.lit(1).alias("n_pieces"))
+        unpacked = _unpacked(whole, lake, piece_bytes)
+    else:
+        unpacked = _unpacked_in_pieces(objects, lake, piece_bytes)
+
+    # One product makes a catalog, while a workbook needs all its sheets in order.
+    is_known = F.when(path.endswith(".xml"), F.bool_or(status == "read")).otherwise(F.bool_and(status == "read"))
+    overall = F.when(F.bool_or(status == "unreadable"), "unreadable").when(is_known, "read").otherwise("unknown_layout")
+    statuses = materialize(
+        unpacked.where(status.isNotNull())
+        .groupBy(path)
+        .agg(overall.alias("status"), F.sum("row_no").cast("int").alias("data_rows"))
+        .withColumn("data_rows", F.when(status == "read", F.col("data_rows")).otherwise(0))
+    )
+    rows = unpacked.where(status.isNull()).select(path, "sheet", "row_no", "sku", "cells")
+    return statuses, rows.join(beside_content(statuses.where(status != "read")), "object_path", "left_anti")
 
 
 def _cell(sheet: Sheet, column: str) -> Column:

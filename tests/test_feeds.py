@@ -168,6 +168,38 @@ def test_unusable_files_are_quarantined_alike_in_the_table_and_in_a_folder(spark
     assert published(tmp_path / "out", "quarantine").count() == len(cases) - 1
 
 
+def test_files_shared_by_many_tasks_give_the_rows_and_statuses_of_whole_files(spark, tmp_path, configured):
+    def catalog(*parts: str) -> str:
+        return f"<Catalog><Header>{' ' * 500}</Header>{''.join(parts)}</Catalog>"
+
+    colour = "<Attributes><AttributeName>Color</AttributeName></Attributes><Attributes/>"
+    products = [f"<Product><PartNumber>P{n}</PartNumber>{colour * (n % 3)}</Product><Product/>" for n in range(30)]
+    items, prices = [["Part Number"], ["a"], [], ["b"]], [PRICE_HEADINGS, price("a", 1)]
+    contents = {
+        ("product", "plain"): catalog(*products).encode(),
+        ("product", "wide"): catalog(*products).encode("utf-16"),
+        ("product", "commented"): catalog(*products[:10], "<!--", *products[10:20], "-->", *products[20:]).encode(),
+        ("product", "cut off"): catalog(*products).encode()[:-5],
+        ("product", "broken"): catalog(*products[:10], "</Oops>", *products[10:]).encode(),
+        ("product", "foreign"): catalog(*products).replace("Catalog", "Other").encode(),
+        ("unified", "plain"): workbook(Notes=items, Pricing=prices, Item_Master=items),
+        ("unified", "unpriced"): workbook(Notes=items, Item_Master=items),
+        ("unified", "keyless"): workbook(Item_Master=items, Pricing=prices, Attributes=[["Name"], ["a"]]),
+        ("unified", "broken"): workbook(Item_Master=items, Pricing=prices, Notes=[[("n", "<v>")]]),
+    }
+    files = {path_of(kind, vendor=vendor): content for (kind, vendor), content in contents.items()}
+    table = spark.read.parquet(f"{write_tables(tmp_path, landed_files=lake_objects(files))}/landed_files.parquet")
+    lake = Lake(spark, tmp_path / "lake")
+    lake.put(table)
+
+    whole_statuses, whole_rows = map(bag, feeds.unpack(table, None))
+    with configured({feeds.PIECE_BYTES_SETTING: 300}):
+        statuses, rows = map(bag, feeds.unpack(lake.among(table), tmp_path / "lake"))
+    assert (statuses, rows) == (whole_statuses, whole_rows)
+    assert Counter(status for _, status, _ in statuses) == {"read": 4, "unreadable": 3, "unknown_layout": 3}
+    assert (path_of("product", vendor="commented"), "Item_Master", 21, "P20") in {row[:4] for row in rows}
+
+
 def test_feeds_are_validated_and_the_latest_version_of_a_product_stays(spark, tmp_path):
     products = b"""<Catalog>
         <Product><PartNumber>moved</PartNumber><Attributes><AttributeName>Size</AttributeName></Attributes></Product>
