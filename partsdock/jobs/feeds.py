@@ -12,12 +12,14 @@ are elements named like the headings without their spaces:
     </Catalog>
 
 A feed is what a marker announces, and is known by that marker's path. Tasks only turn files into rows of text, as
-they read them. Everything else is done on those rows, so a huge feed is spread over the cluster like many small ones.
+they read them, and share a large file piece by piece. Everything else is done on those rows, so a huge feed is spread
+over the cluster like many small ones.
+
 Jobs read the `lake` folder if given one, and else the source's table `landed_files`.
 """
 
 from collections import Counter
-from collections.abc import Generator, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 from functools import partial, reduce
 from itertools import batched, chain
 from typing import BinaryIO, NamedTuple
@@ -52,8 +54,9 @@ from partsdock.model import (
 )
 from partsdock.session import in_parallel
 from partsdock.sources.codes import CodeLists
+from partsdock.sources.files import Folder
 from partsdock.sources.lake import Lake, map_files
-from partsdock.sources.scratch import beside_content, materialize, scratch_space
+from partsdock.sources.scratch import beside_content, materialize, scratch_folder, scratch_space
 from partsdock.sources.store import Commit, Store, new_run
 from partsdock.sources.workbooks import DAMAGE, read_sheets
 from partsdock.sources.xml_records import name_of, read_records
@@ -62,6 +65,7 @@ _UNPACKED = pa.schema(
     [
         ("object_path", pa.string()),
         ("piece", pa.int32()),
+        ("n_pieces", pa.int32()),
         ("status", pa.string()),
         ("sheet", pa.string()),
         ("row_no", pa.int32()),
@@ -80,6 +84,7 @@ FALLBACK_FACTOR = 8
 
 # A reader gives each row's sheet, number and cells, and returns whether its piece had the layout it expects.
 Reader = Generator[tuple[Sheet, int, list[str]], None, bool]
+Opened = Iterable[tuple[dict, BinaryIO]]
 
 
 def _read_workbook(stream: BinaryIO, is_unified: bool, piece: int, n_pieces: int) -> Reader:
@@ -120,7 +125,7 @@ def _read_product_xml(stream: BinaryIO, start: int, stop: int | None) -> Reader:
 
 def _unpack_piece(stream: BinaryIO, piece_bytes: int, object_path: str, piece: int, n_pieces: int) -> Iterator[tuple]:
     """A piece's rows that aren't blank, and last its status with their number. Damage may show only after some rows."""
-    count, last_rows = 0, {}
+    place, count, last_rows = (object_path, piece, n_pieces), 0, {}
     if object_path.endswith(".xml"):
         stop = (piece + 1) * piece_bytes if piece + 1 < n_pieces else None
         rows = _read_product_xml(stream, piece * piece_bytes, stop)
@@ -132,51 +137,68 @@ def _unpack_piece(stream: BinaryIO, piece_bytes: int, object_path: str, piece: i
             last_rows[sheet.name] = row_no
             if any(cells := [cell.strip() for cell in cells]):
                 count += 1
-                yield object_path, piece, None, sheet.name, row_no, cells[sheet.columns.index("sku")], cells, None
+                yield *place, None, sheet.name, row_no, cells[sheet.columns.index("sku")], cells, None
     except StopIteration as end:
         status = "read" if end.value else "unknown_layout"
     except (*DAMAGE, OSError):
         status = "unreadable"
-    yield object_path, piece, status, None, count, None, None, list(last_rows.items())
+    yield *place, status, None, count, None, None, list(last_rows.items())
 
 
-def _unpack_pieces(piece_bytes: int, pieces: Iterable[tuple[dict, BinaryIO]]) -> Iterator[pa.RecordBatch]:
-    rows = chain.from_iterable(_unpack_piece(stream, piece_bytes, **piece) for piece, stream in pieces)
-    for part in batched(rows, 10_000):
-        yield pa.record_batch(list(map(list, zip(*part))), _UNPACKED)
+def _unpack_pieces(piece_bytes: int, pieces: Opened) -> Iterator[tuple]:
+    return chain.from_iterable(_unpack_piece(stream, piece_bytes, **piece) for piece, stream in pieces)
 
 
-def _unpacked(pieces: DataFrame, lake: str | None, piece_bytes: int) -> DataFrame:
-    return materialize(map_files(pieces, lake, partial(_unpack_pieces, piece_bytes), from_arrow_schema(_UNPACKED)))
+def _unpack_small_files(piece_bytes: int, aside: str, files: Opened) -> Iterator[tuple]:
+    """Unpack the files of one piece. The others are only copied to the folder `aside`, where all tasks reach them."""
+    folder = Folder(aside)
+    for file, stream in files:
+        if file["n_pieces"] == 1:
+            yield from _unpack_piece(stream, piece_bytes, piece=0, **file)
+        else:
+            folder.write(file["object_path"], stream.read())
+            yield file["object_path"], None, file["n_pieces"], "set_aside", None, None, None, None, None
 
 
-def _unpacked_in_pieces(objects: DataFrame, lake: str, piece_bytes: int) -> DataFrame:
-    """Unpack a folder's files, sharing a large XML file among tasks by byte ranges and a large workbook by sheets.
+def _unpacked(files: DataFrame, lake: str | None, rows_of: Callable[[Opened], Iterator[tuple]]) -> DataFrame:
+    def in_batches(opened: Opened) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(map(list, zip(*part))), _UNPACKED) for part in batched(rows_of(opened), 10_000))
 
-    An XML file is read once more from its first failing piece to its end, because that piece may only have been cut
-    in a wrong place. Each piece numbers its rows from 1, and they are then raised by those of the pieces before it.
-    """
-    path, piece, size = F.col("object_path"), F.col("piece"), F.col("size_bytes")
-    n_pieces = (
+    return materialize(map_files(files, lake, in_batches, from_arrow_schema(_UNPACKED)))
+
+
+def _n_pieces(size: Column, piece_bytes: int) -> Column:
+    """A large XML file is shared by byte ranges, and a large workbook by its sheets, whose rows are bounded."""
+    path = F.col("object_path")
+    return (
         F.when(path.endswith(".xml") & (size > piece_bytes), F.ceil(size / piece_bytes).cast("int"))
-        .when(path.endswith("unified.xlsx") & (size * WORKBOOK_EXPANSION > piece_bytes), len(SHEETS))
+        .when(path.endswith("unified.xlsx") & (size > piece_bytes / WORKBOOK_EXPANSION), len(SHEETS))
         .otherwise(1)
+        .alias("n_pieces")
     )
-    files = objects.select(path, n_pieces.alias("n_pieces"))
-    pieces = files.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-    unpacked = _unpacked(pieces, lake, piece_bytes)
-    cut = files.where(path.endswith(".xml") & (F.col("n_pieces") > 1))
-    if cut.isEmpty():
+
+
+def _unpacked_from_folder(files: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
+    """Unpack all `n_pieces` of each file at once.
+
+    An XML file is read once more from its first failing piece to its end, because that piece may only have been cut
+    in a wrong place. Each piece numbers its rows from 1, and they are then raised by those of the pieces before it.
+    """
+    path, piece, rows_of = F.col("object_path"), F.col("piece"), partial(_unpack_pieces, piece_bytes)
+    last_piece = F.col("n_pieces") - 1
+    is_cut = path.endswith(".xml") & (last_piece > 0)
+    unpacked = _unpacked(files.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece))), folder, rows_of)
+    if files.where(is_cut).isEmpty():
         return unpacked
 
-    failed = unpacked.where(F.col("status") == "unreadable").join(cut, "object_path")
-    doubtful = beside_content(failed.where(piece + 1 < F.col("n_pieces")).groupBy(path).agg(F.min(piece).alias("from")))
+    failed = unpacked.where(is_cut & (F.col("status") == "unreadable") & (piece < last_piece))
+    doubtful = beside_content(failed.groupBy(path).agg(F.min(piece).alias("from")))
     proven = unpacked.join(doubtful, "object_path", "left").where(F.col("from").isNull() | (piece < F.col("from")))
     rests = doubtful.select(path, F.col("from").alias("piece"), (F.col("from") + 1).alias("n_pieces"))
-    unpacked = proven.drop("from").unionByName(_unpacked(rests, lake, piece_bytes))
+    unpacked = proven.drop("from").unionByName(_unpacked(rests, folder, rows_of))
 
     earlier = Window.partitionBy(path, "sheet").orderBy(piece).rowsBetween(Window.unboundedPreceding, -1)
-    ends = unpacked.where(F.col("status").isNotNull() & path.endswith(".xml"))
+    ends = unpacked.where(is_cut & F.col("status").isNotNull())
     offsets = beside_content(
         ends.select(path, piece, F.explode("last_rows").alias("sheet", "last_row"))
         .select(path, piece, "sheet", F.sum("last_row").over(earlier).cast("int").alias("rows_before"))
@@ -186,20 +208,30 @@ def _unpacked_in_pieces(objects: DataFrame, lake: str, piece_bytes: int) -> Data
     return placed.withColumn("row_no", F.col("row_no") + F.coalesce("rows_before", F.lit(0))).drop("rows_before")
 
 
+def _unpacked_from_table(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Unpack small files where they are read, and large ones by way of a shared folder. The table is read once."""
+    aside, is_large = scratch_folder(files.sparkSession), F.col("status").eqNullSafe("set_aside")
+    unpacked = _unpacked(files, None, partial(_unpack_small_files, piece_bytes, aside))
+    if (large := unpacked.where(is_large).select("object_path", "n_pieces")).isEmpty():
+        return unpacked
+    return unpacked.where(~is_large).unionByName(_unpacked_from_folder(large, aside, piece_bytes))
+
+
 def unpack(objects: DataFrame, lake: str | None) -> tuple[DataFrame, DataFrame]:
     """Each file's `status` and `data_rows`, and the rows (sheet, row_no, sku, cells) of those that could be read.
 
     A file is 'unreadable' if it is no well-formed XML or no workbook with intact sheets. Its layout is unknown if it
     has no products, lacks Pricing or, if unified, Item_Master, or if a sheet lacks the heading that holds the SKU.
-    A large file in a `lake` folder is shared by several tasks, which changes no result.
+    A large file is shared by several tasks, which changes no result.
     """
     path, status = F.col("object_path"), F.col("status")
     piece_bytes = int(objects.sparkSession.conf.get(PIECE_BYTES_SETTING, str(PIECE_BYTES)))
     if lake is None:
-        whole = objects.select(path, "file_bytes", F.lit(0).alias("piece"), F.lit(1).alias("n_pieces"))
-        unpacked = _unpacked(whole, lake, piece_bytes)
+        files = objects.select(path, "file_bytes", _n_pieces(F.octet_length("file_bytes"), piece_bytes))
+        unpacked = _unpacked_from_table(files, piece_bytes)
     else:
-        unpacked = _unpacked_in_pieces(objects, lake, piece_bytes)
+        files = objects.select(path, _n_pieces(F.col("size_bytes"), piece_bytes))
+        unpacked = _unpacked_from_folder(files, lake, piece_bytes)
 
     # One product makes a catalog, while a workbook needs all its sheets in order.
     is_known = F.when(path.endswith(".xml"), F.bool_or(status == "read")).otherwise(F.bool_and(status == "read"))

@@ -57,6 +57,16 @@ def materialize(rows: DataFrame, keep: bool = False) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Create an empty work folder for files that tasks hand to each other. An enclosing `scratch_space` removes it."""
+    location = work_folder(spark, "files")
+    files, own_folder = open_location(location)
+    files.create_dir(own_folder)
+    if (written := _written.get()) is not None:
+        written.append(location)
+    return location
+
+
 def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     """A generous estimate of what a value takes in one of Spark's rows, with all that is nested in it."""
     nothing = F.lit(0).cast("long")
@@ -105,7 +115,8 @@ def sieved(content: DataFrame, keys: DataFrame) -> DataFrame:
 def scratch_space() -> Iterator[None]:
     """A block after which its intermediate results are no longer needed, whether it succeeds or fails.
 
-    It ends by removing the randomly named folders that `materialize` itself created inside it, and nothing else.
+    It ends by removing the randomly named folders that `materialize` and `scratch_folder` themselves created inside it,
+    and nothing else.
     """
     written: list[str] = []
     outer = _written.set(written)

@@ -194,8 +194,9 @@ def test_files_shared_by_many_tasks_give_the_rows_and_statuses_of_whole_files(sp
 
     whole_statuses, whole_rows = map(bag, feeds.unpack(table, None))
     with configured({feeds.PIECE_BYTES_SETTING: 300}):
-        statuses, rows = map(bag, feeds.unpack(lake.among(table), tmp_path / "lake"))
-    assert (statuses, rows) == (whole_statuses, whole_rows)
+        for objects, folder in [(table, None), (lake.among(table), lake.root)]:
+            statuses, rows = map(bag, feeds.unpack(objects, folder))
+            assert (statuses, rows) == (whole_statuses, whole_rows)
     assert Counter(status for _, status, _ in statuses) == {"read": 4, "unreadable": 3, "unknown_layout": 3}
     assert (path_of("product", vendor="commented"), "Item_Master", 21, "P20") in {row[:4] for row in rows}
 
