@@ -183,10 +183,13 @@ def fingerprint_parts(parts: DataFrame, sketcher: BottomK = BottomK(), fan: int
     Of several parts under one number one counts, the same in every run. Null texts are empty, null is an id like any
     other, other columns are ignored, and an empty table gives no rows.
     """
+    if fan < 2:
+        raise ValueError("A merge takes at least two parts.")
     number = F.coalesce(F.col("part_no").cast("long"), F.lit(0))
     first, last = parts.agg(F.min(number), F.max(number)).first()
-    place, sketch = (number - (first or 0)).alias("place"), sketcher.sketch(F.col("text").cast("string"))
-    sketches = parts.select("doc_id", place, sketch.alias("sketch"))
+    # Two numbers may lie further apart than a long can say.
+    place = (number.cast("decimal(20,0)") - (first or 0)).alias("place")
+    sketches = parts.select("doc_id", place, sketcher.sketch(F.col("text").cast("string")).alias("sketch"))
     sketches = sketches.groupBy("doc_id", "place").agg(F.min("sketch").alias("sketch"))
     span = (last or 0) - (first or 0)
     while span:

@@ -97,6 +97,14 @@ def test_parts_in_separate_rows_merge_to_the_fingerprint_of_the_whole(spark):
     assert fingerprints.fingerprint_parts(parts.limit(0)).isEmpty()
 
 
+def test_part_numbers_may_span_all_longs_and_a_merge_must_make_progress(spark):
+    rows = [(1, 2**63 - 1, "f g"), (1, -(2**63), "a b c"), (1, -1, "d e")]
+    parts = spark.createDataFrame(rows, "doc_id long, part_no long, text string")
+    assert fingerprints.fingerprint_parts(parts, fan=1 << 22).collect() == [(1, sorted(shingles("a b c d e f g")))]
+    with pytest.raises(ValueError):
+        fingerprints.fingerprint_parts(parts, fan=1)
+
+
 def test_groups_merge_to_the_fingerprint_of_all_their_shingles(spark):
     random, sketcher = Random(4), BottomK(32)
     rows = [(random.choice(["hot", "hot", None]), " ".join(prose(random, 50))) for _ in range(60)] * 2
