@@ -99,7 +99,10 @@ def audit_orders(
     """
     if not filters:
         raise ValueError("Name at least one filter.")
-    names, n_filters, losses = list(filters), len(filters), losses or {}
+    names, n_filters = list(filters), len(filters)
+    # Losses go by their number until the end, so that their names can't clash with a working column.
+    loss_names = {f"loss_{number}": name for number, name in enumerate(losses or {})}
+    losses = {numbered: losses[name] for numbered, name in loss_names.items()}
     mask, n_rows, removed = F.col("mask"), F.col("n_rows"), F.col("removed")
     bits = sum(F.when(fails, 1 << number).otherwise(0) for number, fails in enumerate(filters.values()))
     tallies = {"removed": n_rows} | {name: F.col(name) for name in losses}
@@ -147,7 +150,7 @@ def audit_orders(
                 removed,
                 (fails["all"] - removed).alias("redundant"),
                 fails["alone"].alias("unique_fails"),
-                *losses,
+                *(F.col(numbered).alias(name) for numbered, name in loss_names.items()),
                 F.sum(removed).over(Window.partitionBy("part", number)).alias("shapley"),
                 F.lit(names)[number].alias("filter"),
                 F.col("rank").alias("order_rank"),

@@ -100,3 +100,11 @@ def test_the_job_matches_its_sql(spark, sample_data):
         expected = connection.sql(filter_audit.FILTER_ORDERS_SQL)
         report = filter_audit.audit_document_filters(spark, str(folder))
         assert (report.columns, bag(report)) == (expected.columns, bag(expected.fetchall()))
+
+
+def test_losses_may_be_named_like_the_working_columns(spark):
+    number = F.col("id")
+    losses = {"mask": number == 0, "rank": number < 4, "n_rows": number > 7, "a.b": F.lit(None).cast("boolean")}
+    report = filter_audit.audit_orders(spark.range(10), {"even": number % 2 == 0, "low": number < 3}, F.lit(""), losses)
+    steps = report.where(F.col("filter_order") == "low,even").select("step", "removed", *(f"`{n}`" for n in losses))
+    assert sorted(steps.collect()) == [(1, 3, 1, 3, 0, 0), (2, 3, 0, 0, 1, 0)]
