@@ -20,9 +20,9 @@ from partsdock.jobs.pricing import price_row_count, price_table, summary_table
 from partsdock.jobs.products import detail_row_count, gather_forms, item_table, section_table, stored_section
 from partsdock.jobs.validation import ENFORCED_LISTS, judge
 from partsdock.model import ITEM_CELLS, ITEM_MASTER, PRICE_CELLS, PRICING, PRODUCT_KEY, SECTIONS, SHEETS
-from partsdock.session import in_parallel
+from partsdock.session import compiled_scans, in_parallel
 from partsdock.sources.codes import CodeLists
-from partsdock.sources.scratch import materialize, scratch_space
+from partsdock.sources.scratch import MARKS_PER_WORD, materialize, picked, scratch_space
 from partsdock.sources.store import Store, current_run, new_run
 
 Catalog = dict[str, DataFrame]
@@ -94,6 +94,9 @@ def _row_counts() -> list[Column]:
 
 
 def _outcomes(judged: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Run the rules behind `judged` once, and admit its forms."""
+    with compiled_scans(judged.sparkSession):
+        judged = materialize(judged)
     is_accepted = F.col("outcome") == "accepted"
     written = (F.when(is_accepted, F.col(rows)).otherwise(0).alias(rows) for rows in ("detail_rows", "price_rows"))
     return admit(judged, held).select(*QUARANTINE_COLUMNS, *written)
@@ -102,14 +105,18 @@ def _outcomes(judged: DataFrame, held: DataFrame | None = None) -> DataFrame:
 def _accepted_tables(forms: DataFrame, outcomes: DataFrame, codes: CodeLists) -> Catalog:
     """The catalog and the `summary` of the accepted forms.
 
-    A few ids are broadcast to the scan of each table. With more, the join shuffles the forms, so it is done once and
-    all tables are projected from its written result.
+    A few ids are broadcast to the scan of each table. With more, a bit per form is broadcast in their place, which
+    spares a copy of all the lists. Only if even the bits outgrow that room does the join shuffle the forms, so it is
+    then done once and all tables are projected from its written result.
     """
     ids = outcomes.where(F.col("outcome") == "accepted").select("submission_id")
     if ids.count() <= MAX_BROADCAST_IDS:
         accepted = forms.join(F.broadcast(ids), "submission_id", "left_semi")
+    elif forms.count() <= MAX_BROADCAST_IDS * MARKS_PER_WORD:
+        accepted = picked(forms, ids)
     else:
-        accepted = materialize(forms.join(ids, "submission_id", "left_semi"))
+        with compiled_scans(forms.sparkSession):
+            accepted = materialize(forms.join(ids, "submission_id", "left_semi"))
     return catalog_of_forms(accepted, codes) | {"summary": summary_table(accepted, codes)}
 
 
@@ -119,7 +126,7 @@ def _write_catalog(forms: DataFrame, source: str, run: str) -> DataFrame:
     code_lists = spark.read.schema(schemas.CODE_LISTS).parquet(f"{source}/code_lists.parquet")
     codes = CodeLists.load(code_lists, *ENFORCED_LISTS)
 
-    outcomes = _outcomes(materialize(judge(forms, vendors, codes, *_row_counts())))
+    outcomes = _outcomes(judge(forms, vendors, codes, *_row_counts()))
     outcomes.write.parquet(f"{run}/outcomes")
     outcomes = spark.read.schema(outcomes.schema).parquet(f"{run}/outcomes")
 
@@ -216,7 +223,7 @@ def append_to_batch(spark: SparkSession, source: str, output: str | None = None)
         if "quarantine" in store:
             judged = judged.join(store["entries"].where(F.col("arrival") > 0), "submission_id", "left_anti")
             judged = judged.join(store["quarantine"], "submission_id", "left_anti")
-        outcomes = materialize(_outcomes(materialize(judged), held=store["entries"]))
+        outcomes = materialize(_outcomes(judged, held=store["entries"]))
 
         tables = _accepted_tables(forms, outcomes, codes)
         tables["entries"] = outcomes.where(F.col("outcome") == "accepted").select(*ENTRY_COLUMNS)

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partsdock import schemas
-from partsdock.columns import to_double, trimmed
+from partsdock.columns import record, to_double, trimmed
 from partsdock.jobs.products import owner_columns
-from partsdock.model import EHC_FEES, PRICING
+from partsdock.model import EHC_FEES, PRICING, PRODUCT_KEY
 from partsdock.sources.codes import CodeLists
 
 # Pricing columns that every level fills, and the form lists they come from.
@@ -188,24 +188,48 @@ def _method_cells(method: Column, i: Column, methods: Sequence[str]) -> Column:
 
 
 @cache
-def _priced_levels(codes: CodeLists) -> Column:
-    def level(method: Column, i: Column) -> Column:
-        header = {column: trimmed(F.get(field, i)) for column, field in HEADER_CELLS.items()}
-        mark = header["pricing_change_type"]
-        header["pricing_change_type"] = F.when(mark == "", "A").otherwise(mark)
-        header["pricing_method"] = codes.label("pricing_method", method)
-        header["own"] = _method_cells(method, i, list(METHOD_CELLS))
-        cells = (value.alias(column) for column, value in header.items())
-        return F.when(_level_is_priced(i), F.struct(i.alias("pos"), *cells))
+def _level_cells() -> Column:
+    """The trimmed cells of the level `pos`, whose method is `method`. Cells that the method doesn't fill are ''."""
+    method, i = F.col("method"), F.col("pos")
+    cells = {column: trimmed(F.get(field, i)) for column, field in HEADER_CELLS.items()}
+    for column in PRICING.columns:
+        fields = {name: filled[column] for name, filled in METHOD_CELLS.items() if column in filled}
+        if fields:
+            cells[column] = trimmed(F.coalesce(*(F.when(method == name, F.get(fields[name], i)) for name in fields)))
+    return record(**cells)
+
 
-    return F.array_compact(for_each_level(level))
+@cache
+def _derived_cells(codes: CodeLists) -> dict[str, Column]:
+    """The Pricing columns that hold more than a level's trimmed cell."""
+    method, mark, amount, number = map(F.col, ("method", "pricing_change_type", "pricing_amount", "notes"))
+    notes = (
+        F.when((method == name) & ((number != "") | ("notes" not in METHOD_CELLS[name])), F.concat(F.lit(text), number))
+        for name, text in NOTES.items()
+    )
+    discounted = _discounted(amount, F.col("discount_pct"))
+    return {
+        "pricing_method": codes.label("pricing_method", method),
+        "pricing_change_type": F.when(mark == "", "A").otherwise(mark),
+        "pricing_amount": F.when(method == "discount_based", discounted).otherwise(amount),
+        "multiplier": F.lit(""),
+        "notes": F.coalesce(*notes, F.lit("")),
+    }
 
 
 def price_table(forms: DataFrame, codes: CodeLists) -> DataFrame:
     """All 35 Pricing columns for every level that holds something. Cells that a method doesn't fill are ''."""
+    i = F.col("pos")
+    lists = (field for cells in (HEADER_CELLS, *METHOD_CELLS.values()) for field in cells.values())
+    # A projection with a lambda gets a copy of every list it names. `inline` keeps the picking of cells apart from
+    # the discount's lambdas, so that it reads single entries straight from the scan.
     return (
-        forms.select(*owner_columns(), F.inline(_priced_levels(codes.only("pricing_method"))))
-        .select("*", "own.*", F.lit("").alias("multiplier"))
+        forms.select(*owner_columns(), "level_pricing_method", *lists)
+        .select("*", F.posexplode("level_type").alias("pos", "level"))
+        .where(_level_is_priced(i))
+        .withColumn("method", trimmed(F.get("level_pricing_method", i)))
+        .select("submission_id", "batch_id", "pos", *PRODUCT_KEY, "method", F.inline(F.array(_level_cells())))
+        .withColumns(_derived_cells(codes.only("pricing_method")))
         .select("submission_id", "batch_id", "pos", *PRICING.columns)
     )
 

@@ -1,18 +1,20 @@
 """The settings that the jobs run best with, and running several actions at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_ACTIONS = 8
+METHOD_BYTES_SETTING = "spark.sql.codegen.hugeMethodLimit"
 
 # For `SparkSession.builder.config(map=SETTINGS)`. They change how fast the jobs run, never what they return.
 SETTINGS = {
     "spark.ui.enabled": "false",
     # HotSpot only interprets generated methods beyond 8,000 bytes, which makes a scan of forms three times slower.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    METHOD_BYTES_SETTING: "8000",
     # Forms compress to a few hundred bytes and take long to check, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even if the next step then needs a shuffle of its own.
@@ -22,6 +24,19 @@ SETTINGS = {
 }
 
 
+@contextmanager
+def compiled_scans(spark: SparkSession) -> Iterator[None]:
+    """A block for scans of whole forms. A session without a limit on generated methods borrows that of `SETTINGS`."""
+    if spark.conf.get(METHOD_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(METHOD_BYTES_SETTING, SETTINGS[METHOD_BYTES_SETTING])
+    try:
+        yield
+    finally:
+        spark.conf.unset(METHOD_BYTES_SETTING)
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run Spark actions side by side, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -21,6 +21,9 @@ HASH_ENTRY_BYTES = 112
 # A sieve has at most 2**20 cells of 64 bits, and a key sets four bits in one of them.
 SIEVE_CELL_BITS, SIEVE_BITS_PER_KEY = 20, 4
 
+# Picked rows are marked by a bit each. The marks of a file are broadcast in blocks of words, to name it less often.
+MARKS_PER_WORD, WORDS_PER_BLOCK = 64, 64
+
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 _local_root_lock = Lock()
 
@@ -111,6 +114,33 @@ def sieved(content: DataFrame, keys: DataFrame) -> DataFrame:
     return content.join(F.broadcast(sieve), passes, "left_semi")
 
 
+def picked(content: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows of `content`, a plain read of Parquet files, that equal a row of `keys` in all its columns.
+
+    Only the key columns are shuffled, and only once. That marks the wanted rows by their place in the files, and the
+    marks are broadcast to every scan of the result. They take a few bits per row of `content`, whatever the keys are.
+    """
+    row = F.col("_metadata.row_index")
+    word = F.call_function("div", row, F.lit(MARKS_PER_WORD))
+    place = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.call_function("div", word, F.lit(WORDS_PER_BLOCK)),
+        "_word": (word % WORDS_PER_BLOCK).cast("int"),
+        "_bit": F.call_function("shiftleft", F.lit(1).cast("long"), (row % MARKS_PER_WORD).cast("int")),
+    }
+    placed = content.withColumns(place)
+    marks = materialize(
+        placed.join(keys, keys.columns, "left_semi")
+        .groupBy("_file", "_block", "_word")
+        .agg(F.bit_or("_bit").alias("_bits"))
+        .groupBy("_file", "_block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    )
+    in_block = (placed["_file"] == marks["_file"]) & (placed["_block"] == marks["_block"])
+    is_marked = F.try_element_at("_words", "_word").bitwiseAND(F.col("_bit")) != 0
+    return placed.join(F.broadcast(marks), in_block & is_marked, "left_semi").drop(*place)
+
+
 @contextmanager
 def scratch_space() -> Iterator[None]:
     """A block after which its intermediate results are no longer needed, whether it succeeds or fails.

@@ -4,6 +4,7 @@ import pytest
 
 from partsdock.jobs import intake, pricing, products
 from partsdock.model import SHEETS
+from partsdock.session import METHOD_BYTES_SETTING
 from partsdock.sources.store import Store, current_run
 from tests.support import NOON, add_rows, bag, form, run_sql, sql_dicts, stored, write_tables
 
@@ -34,7 +35,7 @@ def test_the_first_failing_gate_decides(spark, tmp_path, either_scale):
     ]
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
+@pytest.mark.parametrize("max_broadcast_ids", [0, 40, 1000])
 def test_the_written_tables_hold_exactly_the_accepted_forms(
     spark, messy, tmp_path, published, monkeypatch, max_broadcast_ids
 ):
@@ -130,6 +131,25 @@ def test_appending_survives_a_stop_and_adds_nothing_twice(spark, tmp_path, stop_
     )
 
 
+@pytest.mark.parametrize("own_limit, used_limit", [(None, "8000"), ("65535", "65535")])
+def test_forms_are_judged_in_compiled_code_and_the_session_keeps_its_own_limit(
+    spark, tmp_path, configured, monkeypatch, own_limit, used_limit
+):
+    limits = []
+
+    def stop(_):
+        limits.append(spark.conf.get(METHOD_BYTES_SETTING))
+        raise InterruptedError("stopped by the test")
+
+    monkeypatch.setattr(intake, "materialize", stop)
+    with configured({METHOD_BYTES_SETTING: "65535"}):
+        if own_limit is None:
+            spark.conf.unset(METHOD_BYTES_SETTING)
+        with pytest.raises(InterruptedError):
+            intake.build_catalog(spark, write_tables(tmp_path, product_forms=[form(1)]))
+        assert (limits, spark.conf.get(METHOD_BYTES_SETTING, None)) == ([used_limit], own_limit)
+
+
 def test_a_stopped_build_leaves_the_last_catalog_current(spark, tmp_path, published, monkeypatch):
     def stop(*_):
         raise InterruptedError("stopped by the test")

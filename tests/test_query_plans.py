@@ -106,6 +106,24 @@ def test_a_large_intake_shuffles_the_form_lists_once(spark, messy, configured, m
     assert sum("product_forms.parquet" in plan for plan in written_plans) == 2
 
 
+@pytest.mark.parametrize("job", [intake.build_catalog, intake.append_to_batch])
+def test_forms_whose_ids_outgrow_a_broadcast_are_neither_shuffled_nor_copied(
+    spark, messy, messy_rows, configured, monkeypatch, written_plans, job
+):
+    monkeypatch.setattr(intake, "MAX_BROADCAST_IDS", len(messy_rows["product_forms"]) // 32)
+    with configured(NO_BROADCASTS):
+        assert bag(job(spark, messy)) == bag(run_sql(messy, job.__name__)[1])
+    assert any("row_index" in plan for plan in written_plans)
+    assert shuffles_of("level_qt_number", written_plans) == 0
+    # No rule and no table needs this list, so only a copy of whole forms would read it.
+    assert "level_ehc_upc_each" not in columns_read("\n".join(written_plans))
+
+
+def test_price_cells_are_picked_without_lambdas_over_the_lists(plan_of):
+    steps = plan_of(pricing.pricing_table).splitlines()
+    assert not any("lambdafunction" in step and re.search(r"level_\w+#", step) for step in steps)
+
+
 def test_workbook_cells_are_shuffled_once(spark, messy, configured, written_plans):
     with configured(NO_BROADCASTS):
         exports.export_batch_workbooks(spark, messy)

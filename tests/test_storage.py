@@ -206,6 +206,16 @@ def test_a_sieve_passes_every_key_and_few_strangers_even_when_crowded(spark, mon
     assert bag(keys) <= passed and 1000 < passed.total() < 6000
 
 
+def test_picking_is_exact_across_files_row_groups_and_repeated_or_missing_keys(spark, tmp_path, configured):
+    rows = spark.range(0, 30_000, 1, 3).select(F.nullif(F.col("id") % 20_000, F.lit(7)).alias("key"), "id")
+    rows.write.option("parquet.block.size", 16_384).parquet(str(tmp_path / "rows"))
+    keys = rows.where(F.col("key").isNull() | (F.xxhash64("key") % 3 == 0)).select("key")
+    with configured({"spark.sql.files.maxPartitionBytes": "32k"}), scratch_space():
+        content = spark.read.parquet(str(tmp_path / "rows"))
+        assert bag(scratch.picked(content, keys)) == bag(rows.join(keys, "key", "left_semi"))
+        assert scratch.picked(content, keys.limit(0)).isEmpty()
+
+
 def test_the_details_of_one_flat_folder_are_fetched_by_all_tasks(spark, tmp_path):
     markers = {f"bronze/raw/notifymarker/{number}.json": b"x" * (number % 7) for number in range(800)}
     lake = Lake(spark, tmp_path)
